@@ -17,7 +17,7 @@ def snap_to_zero(value: Column) -> Column:
 
 def highest_first(score: str) -> Column:
     """Sort order for a computed score, in which scores that differ only by noise tie."""
-    return F.round(score, DECIMALS).desc()
+    return F.expr(f"floor({score} * 1e{DECIMALS} + 0.5D)").desc()
 
 
 def pearson(x: str, y: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators import joins
-from reelkin.operators.joins import lookup_join, spread
+from reelkin.operators.joins import fits_broadcast, lookup_join, spread
 from reelkin.operators.ordering import top_per_group, top_rows
 from reelkin.operators.pairs import PAIR, smaller_first
 from reelkin.sources.scratch import materialize
@@ -23,7 +23,7 @@ _GROUP_COLUMNS = ["group_id", "group_id", "group_size", "group_size"]
 
 
 class CopyGroups:
-    """The users of a stored table, grouped by all its columns other than ``user_id``.
+    """The users of a stored table, grouped by its columns other than ``user_id``, none null.
 
     `groups` has those columns, ``group_id`` (the smallest member) and ``group_size``. A pair of
     groups has the `GROUP_PAIR` columns; a group paired with itself stands for the pairs within it.
@@ -72,18 +72,19 @@ class CopyGroups:
         carried = [name for name in group_pairs.columns if name not in GROUP_PAIR]
         chunk = f"pmod(xxhash64(user_id), ceil(group_size / {joins.TILE_ROWS})) AS chunk"
         chunks = materialize(
-            self._copy_ids.groupBy("group_id", F.expr(chunk)).agg(F.collect_list("user_id"))
+            self.copies().groupBy("group_id", F.expr(chunk)).agg(F.collect_list("user_id"))
         )
-        units = group_pairs
+        units = group_pairs if fits_broadcast(chunks) else materialize(group_pairs)
         for n in "12":
             numbers = f"explode(sequence(0, ceil(group_size{n} / {joins.TILE_ROWS}) - 1))"
             units = units.withColumn(f"chunk{n}", F.expr(numbers))
-        units = spread(materialize(units), "group1", "group2", "chunk1", "chunk2")
+        units = spread(units, "group1", "group2", "chunk1", "chunk2")
         for n in "12":
             keys = [f"group{n}", f"chunk{n}"]
             units = lookup_join(units, chunks.toDF(*keys, f"users{n}"), keys, "left")
         for n in "12":
-            units = units.withColumn(f"user{n}", F.expr(f"explode(coalesce(users{n}, array(group{n})))"))
+            members = f"if(group_size{n} = 1, array(group{n}), users{n})"
+            units = units.selectExpr("*", f"explode({members}) AS user{n}")
         return _once_per_pair(units).select(*PAIR, *carried)
 
     def top_user_pairs(self, search: Callable[[DataFrame], DataFrame], k: int) -> DataFrame:

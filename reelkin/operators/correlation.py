@@ -95,33 +95,58 @@ def recommend_from_neighbours(paired: PairedRatings, k: int = SHORT_LIST_LENGTH)
     Gives ``user_id, movie_id, n_neighbours, predicted, pos``. The prediction is the user's mean
     plus the r-weighted mean of how far each neighbour rated the movie above their own mean.
 
-    A hub's long history is not copied to each of its partners. A movie that only a user's most
-    active neighbour rated ranks by that neighbour's rating alone, so the head of that neighbour's
-    ranking is enough: `k` movies, plus as many as the user and the other neighbours could displace.
+    A hub's long history is not copied to each of its partners. A user's most active neighbour,
+    the main one, only adds a vote to candidates that are found as `_candidates` describes.
     """
     agreeing = paired.correlations().where(f"r > {NOISE}").select(*PAIR, "r")
     edges = both_directions(agreeing, "user", ["own", "other"]).toDF(*PAIR, "r")
-    edges = materialize(attach_to_pairs(edges, paired.users).withColumnRenamed("user1", "user_id"))
+    edges = attach_to_pairs(edges, paired.users)
+    edges = materialize(edges.withColumnsRenamed({"user1": "user_id", "user2": "neighbour"}))
+    displaced = "max(n_movies1) + sum(n_movies2) - max(n_movies2)"
     mains = materialize(
-        edges.groupBy("user_id").agg(
-            F.expr("max(struct(n_movies2, user2, r, mean_rating1, mean_rating2)) AS main"),
-            F.expr(f"int(least({k} + max(n_movies1) + sum(n_movies2) - max(n_movies2), max(n_movies2))) AS depth"),
-        ).select("user_id", "depth", "main.*")
+        edges.groupBy("user_id")
+        .agg(
+            F.expr("max(struct(n_movies2, neighbour, r, mean_rating1, mean_rating2)) AS main"),
+            F.expr(f"int(least({k} + {displaced}, max(n_movies2))) AS depth"),
+        )
+        .select("user_id", "depth", "main.*")
     )
-    rated = paired.ratings.withColumnRenamed("user_id", "user2")
+    minor_edges = edges.join(mains, ["user_id", "neighbour"], "left_anti")
+    voted = lookup_join(
+        _candidates(paired.ratings, mains, minor_edges).join(mains, "user_id"),
+        paired.ratings.withColumnRenamed("user_id", "neighbour"),
+        ["neighbour", "movie_id"],
+        "left",
+        skewed_like=mains.select("neighbour"),
+    )
+    lift = "lift + coalesce(r * (rating - mean_rating2), 0)"
+    weight = "weight + if(rating IS NULL, 0, r)"
+    predictions = voted.selectExpr(
+        *LINK,
+        "n_votes + int(rating IS NOT NULL) AS n_neighbours",
+        f"mean_rating1 + ({lift}) / ({weight}) AS predicted",
+    )
+    return top_per_group(predictions, ["user_id"], [highest_first("predicted"), "movie_id"], k)
 
-    minor_edges = lookup_join(edges, mains, ["user_id", "user2"], "left_anti")
-    minor_votes = lookup_join(spread(minor_edges, "user_id", "user2"), rated, "user2").selectExpr(
+
+def _candidates(ratings: DataFrame, mains: DataFrame, minor_edges: DataFrame) -> DataFrame:
+    """The unseen movies that can reach a user's list, with the votes of the minor neighbours.
+
+    A movie that only the main neighbour rated ranks by that rating alone. So the first ``depth``
+    movies of that neighbour's ranking are enough: the list's length, plus as many as the user and
+    the other neighbours could displace.
+    """
+    rated = ratings.withColumnRenamed("user_id", "neighbour")
+    votes = lookup_join(spread(minor_edges, "user_id", "neighbour"), rated, "neighbour").selectExpr(
         *LINK, "r AS weight", "r * (rating - mean_rating2) AS lift"
     )
-    rankings = materialize(rated.groupBy("user2").agg(list_in_order("movie_id", "-rating").alias("best")))
-    heads = lookup_join(spread(mains, "user_id"), rankings, "user2").selectExpr(
+    rankings = rated.groupBy("neighbour").agg(list_in_order("movie_id", by="-rating").alias("best"))
+    heads = lookup_join(spread(mains, "user_id"), materialize(rankings), "neighbour").selectExpr(
         "user_id", "explode(slice(best, 1, depth)) AS movie_id"
     )
-    seen = paired.ratings.selectExpr(*LINK, "true AS seen")
-    candidates = (
-        minor_votes.unionByName(heads, allowMissingColumns=True)
-        .unionByName(seen, allowMissingColumns=True)
+    return (
+        votes.unionByName(heads, allowMissingColumns=True)
+        .unionByName(ratings.selectExpr(*LINK, "true AS seen"), allowMissingColumns=True)
         .groupBy(LINK)
         .agg(
             F.expr("count(weight) AS n_votes"),
@@ -131,12 +156,3 @@ def recommend_from_neighbours(paired: PairedRatings, k: int = SHORT_LIST_LENGTH)
         )
         .where("n_seen = 0")
     )
-    candidates = candidates.join(mains, "user_id")
-    main_weight = "if(rating IS NULL, 0, r)"
-    main_lift = "coalesce(r * (rating - mean_rating2), 0)"
-    predictions = lookup_join(candidates, rated, ["user2", "movie_id"], "left").selectExpr(
-        *LINK,
-        "n_votes + int(rating IS NOT NULL) AS n_neighbours",
-        f"mean_rating1 + (lift + {main_lift}) / (weight + {main_weight}) AS predicted",
-    )
-    return top_per_group(predictions, ["user_id"], [highest_first("predicted"), "movie_id"], k)

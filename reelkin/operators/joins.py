@@ -65,43 +65,48 @@ def _estimated_key_rows(rows: DataFrame, keys: list[str], name: str) -> DataFram
     return profile.groupBy(keys).agg((F.count("*") / PROFILE_SHARE).alias(name))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored list of at most `MAX_HOT_KEYS` keys that are too frequent for one task."""
-    hot = _estimated_key_rows(rows, keys, "_rows").where(f"_rows > {HOT_KEY_ROWS}")
-    return materialize(hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(keys))
-
-
-def _split_join(facts: DataFrame, lookup: DataFrame, hot_keys: DataFrame, how: str) -> DataFrame:
-    """Join the rows of `hot_keys` by broadcast and the others by shuffle."""
-    keys = hot_keys.columns
-    keyed = facts.dropna(subset=keys)
-    if hot_keys.isEmpty():
-        joined = keyed.join(lookup, keys, how)
-    else:
-        hot_keys = F.broadcast(hot_keys)
-        hot_lookup = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
-        hot = keyed.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
-        joined = keyed.join(hot_keys, keys, "left_anti").join(lookup, keys, how).unionByName(hot)
-    if how in ("left", "left_anti"):
-        keyless = facts.where(" OR ".join(f"`{key}` IS NULL" for key in keys))
-        joined = joined.unionByName(keyless, allowMissingColumns=True)
-    return joined
+def _hot_keys(rows: DataFrame) -> DataFrame:
+    """The stored list of at most `MAX_HOT_KEYS` distinct rows that are too frequent for one task."""
+    hot = _estimated_key_rows(rows, rows.columns, "_rows").where(f"_rows > {HOT_KEY_ROWS}")
+    return materialize(hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows"))
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, whose keys may be very skewed, to a table with a bounded number of rows per key.
 
     `lookup` should be a stored table (see `materialize`), possibly projected or filtered, because
     its files decide the method. A small one is broadcast. Otherwise the rows of hot and null keys
     stay where they are and meet a broadcast of just their lookup rows, and the rest is shuffled.
-    `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If `facts` is costly to compute,
+    `skewed_like` can name a cheaper table, of some of the key columns, in which to find hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    return _split_join(facts, lookup, _hot_keys(facts, keys), how)
+
+    hot_keys = _hot_keys(facts.select(keys) if skewed_like is None else skewed_like)
+    keyed = facts.dropna(subset=keys)
+    if hot_keys.isEmpty():
+        joined = keyed.join(lookup, keys, how)
+    else:
+        hot_facts, hot_lookup = (
+            rows.join(F.broadcast(hot_keys), hot_keys.columns, "left_semi") for rows in (keyed, lookup)
+        )
+        others = keyed.join(F.broadcast(hot_keys), hot_keys.columns, "left_anti")
+        joined = others.join(lookup, keys, how).unionByName(
+            hot_facts.join(F.broadcast(hot_lookup), keys, how)
+        )
+    if how in ("left", "left_anti"):
+        keyless = facts.where(" OR ".join(f"`{key}` IS NULL" for key in keys))
+        joined = joined.unionByName(keyless, allowMissingColumns=True)
+    return joined
 
 
 def attach_to_pairs(
@@ -117,14 +122,10 @@ def attach_to_pairs(
         pairs = materialize(pairs)
         named = pairs.select(F.explode(F.array(*members)).alias(key)).distinct()
         table = materialize(table.join(materialize(named), key, "left_semi"))
-    small = fits_broadcast(table)
     attached = pairs
     for member, suffix in zip(members, "12"):
         lookup = table.toDF(*(member if name == key else name + suffix for name in table.columns))
-        if small:
-            attached = attached.join(F.broadcast(lookup), member)
-        else:
-            attached = _split_join(attached, lookup, _hot_keys(pairs, [member]), "inner")
+        attached = lookup_join(attached, lookup, member, skewed_like=pairs.select(member))
     return attached
 
 
@@ -144,16 +145,15 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
         .groupBy(keys)
         .agg(*(F.ceil(F.max(side) / TILE_ROWS).alias(side) for side in ("_left", "_right")))
     )
-    if grids.isEmpty():
-        return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys)
-
-    tile = [*keys, "_left", "_right"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup_join(rows, grids, keys, "left").fillna(1, ["_left", "_right"])
+        sized = lookup_join(rows, grids, keys, "left").fillna(1, [own, other])
         placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return spread(copied, *tile)
-
-    matches = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
-    return matches.drop("_left", "_right")
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    tile = keys
+    if not grids.isEmpty():
+        left, right = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+        tile = [*keys, "_left", "_right"]
+    # Exploded rows outgrow the planner's size estimate, so it must not choose a broadcast.
+    return spread(left, *tile).join(spread(right, *tile).hint("merge"), tile).drop("_left", "_right")

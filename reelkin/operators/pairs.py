@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import SEED, TOP_PAIRS
-from reelkin.operators.joins import attach_to_pairs, lookup_join, spread
+from reelkin.operators.joins import attach_to_pairs, fits_broadcast, lookup_join, spread
 from reelkin.operators.ordering import number_rows, top_per_group
 from reelkin.operators.ratings import LINK, distinct_keys
+from reelkin.sources.scratch import materialize
 
 PAIR = ["user1", "user2"]
 
@@ -98,13 +99,16 @@ def common_movies(sized_pairs: DataFrame, links: DataFrame) -> DataFrame:
         renamed = (f"{name} AS {role}_{name}" for name in values)
         return links.selectExpr(f"user_id AS {role}", "movie_id", *renamed)
 
-    probes = spread(sized_pairs, *PAIR).selectExpr(
+    probes = sized_pairs.selectExpr(
         *PAIR,
         "if(n_movies1 <= n_movies2, user1, user2) AS light",
         "if(n_movies1 <= n_movies2, user2, user1) AS heavy",
     )
-    offered = lookup_join(probes, side("light"), "light")
-    shared = lookup_join(offered, side("heavy"), ["heavy", "movie_id"])
+    if not fits_broadcast(links):
+        probes = materialize(probes)
+    shared = spread(probes, *PAIR)
+    for role, keys in (("light", ["light"]), ("heavy", ["heavy", "movie_id"])):
+        shared = lookup_join(shared, side(role), keys, skewed_like=probes.select(role))
     aligned = (
         f"if(light = user{suffix}, light_{name}, heavy_{name}) AS {name}{suffix}"
         for name in values

@@ -8,12 +8,13 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few summary rows that are already at hand."""
-    columns = [pa.array(column) for column in zip(*rows)]
-    return spark.createDataFrame(pa.table(columns, names=list(map(str, range(len(columns))))), schema)
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], names), schema)
 
 
 def each_of(values: Iterable[str | int]) -> Column:

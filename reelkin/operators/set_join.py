@@ -29,15 +29,16 @@ from reelkin.operators.ratings import row_counts
 from reelkin.sources.scratch import materialize
 
 # A movie in at most this many sets is a join key by itself.
-RARE_MOVIE_SETS = 500
+RARE_MOVIE_SETS = 1_500
 
 # Sets at level L have at least MOVIES_PER_CLASS * 2^L movies (level 0: any) and use 2^L classes.
-MOVIES_PER_CLASS = 8
+MOVIES_PER_CLASS = 12
 
-BITMAP_WORDS = 2
+# The 64-bit words of a set's bitmap.
+BITMAP = ("bits_a", "bits_b", "bits_c", "bits_d")
 
-# Below this threshold, similar sets need not share two movies per class.
-MIN_THRESHOLD = Fraction(1, MOVIES_PER_CLASS - 1)
+# From this threshold on, similar sets of five or more movies share two movies for each class.
+MIN_THRESHOLD = Fraction(1, 8)
 
 
 def similar_groups(
@@ -46,49 +47,22 @@ def similar_groups(
     labels: Sequence[str] = (),
     only: str = "true",
 ) -> DataFrame:
-    """Every pair of different rows whose ``movie_ids`` have a Jaccard similarity of `threshold` or more.
+    """Every pair of different rows whose ``movie_ids`` reach a Jaccard similarity of `threshold`.
 
-    `groups` is a stored table with a unique ``group_id`` and sets of two or more movies. Each pair
+    `groups` is a stored table with a unique ``group_id`` and sets of five or more movies. Each pair
     comes once, as ``group1, group2, n_common, jaccard`` and the other columns with the suffixes 1
     and 2. `only` is a condition on the suffixed `labels` columns that limits the search.
     """
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     if not MIN_THRESHOLD <= ratio <= 1:
         raise ValueError(f"The threshold must lie between {MIN_THRESHOLD} and 1.")
-    ordered = materialize(_rarest_first(groups, labels))
-    bitmap = [f"bits{word}_" for word in range(BITMAP_WORDS)]
-    carried = ["group", "size", *bitmap, *labels]
-
-    # The smaller set of a pair fixes the level. The larger one tries each level a partner can have.
-    as_smaller = ordered.selectExpr("*", f"{_level('size')} AS level", "size AS partner_size")
-    fewest = _ceiling(ratio, "size")
-    as_larger = ordered.selectExpr(
-        "*", f"explode(sequence({_level(fewest)}, {_level('size')})) AS level"
-    ).selectExpr(
-        "*", f"greatest({fewest}, if(level = 0, 0, shiftleft({MOVIES_PER_CLASS}, level))) AS partner_size"
-    )
-    smaller, larger = (
-        _join_keys(side, ratio, carried).toDF("key", *(name + suffix for name in carried))
-        for side, suffix in ((as_smaller, "1"), (as_larger, "2"))
-    )
-
-    needed = _ceiling(ratio / (1 + ratio), "size1 + size2")
-    differing = " + ".join(f"bit_count({word}1 ^ {word}2)" for word in bitmap)
-    candidates = (
-        tiled_join(smaller, larger, "key")
-        .where(f"{differing} <= size1 + size2 - 2 * {needed} AND size1 >= {needed}")
-        .where("size1 < size2 OR (size1 = size2 AND group1 < group2)")
-        .where(only)
-        .groupBy("group1", "group2", "size1")
-        .count()
-        .where(f"count >= shiftleft(1, {_level('size1')})")
-        .select("group1", "group2")
-    )
+    candidates = _candidates(materialize(_rarest_first(groups, labels)), ratio, labels, only)
+    sizes = ("size(movie_ids1)", "size(movie_ids2)")
     return (
         attach_to_pairs(spread(candidates, "group1", "group2"), groups, "group_id", "group")
         .withColumn("n_common", n_shared("movie_ids1", "movie_ids2"))
-        .where(f"n_common >= {_ceiling(ratio / (1 + ratio), 'size(movie_ids1) + size(movie_ids2)')}")
-        .withColumn("jaccard", jaccard("n_common", "size(movie_ids1)", "size(movie_ids2)"))
+        .where(f"n_common >= {_needed(ratio, *sizes)}")
+        .withColumn("jaccard", jaccard("n_common", *sizes))
     )
 
 
@@ -97,6 +71,11 @@ def _ceiling(ratio: Fraction, amount: str) -> str:
     return f"(({ratio.numerator}L * ({amount}) + {ratio.denominator - 1}) div {ratio.denominator})"
 
 
+def _needed(ratio: Fraction, size1: str, size2: str) -> str:
+    """SQL for the number of movies that two sets of these sizes must share to be similar."""
+    return _ceiling(ratio / (1 + ratio), f"{size1} + {size2}")
+
+
 def _level(size: str) -> str:
     """SQL for the level of a set of this size."""
     return f"(length(bin({size} div {MOVIES_PER_CLASS})) - 1)"
@@ -104,14 +83,13 @@ def _level(size: str) -> str:
 
 def _rarest_first(groups: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each set's size, bitmap and ``movies`` from the rarest on, of which ``n_rare`` are rare."""
-    links = spread(groups, "group_id").selectExpr(
-        "group_id AS group", *labels, "explode(movie_ids) AS movie_id"
-    )
-    audiences = materialize(row_counts(groups.selectExpr("explode(movie_ids) AS movie_id"), "movie_id"))
-    bit = f"pmod(hash(movie_id), {64 * BITMAP_WORDS})"
-    bitmap = (
-        F.expr(f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0)) AS bits{word}_")
-        for word in range(BITMAP_WORDS)
+    movies = "explode(movie_ids) AS movie_id"
+    audiences = materialize(row_counts(groups.selectExpr(movies), "movie_id"))
+    links = spread(groups, "group_id").selectExpr("group_id AS group", *labels, movies)
+    bit = f"pmod(hash(movie_id), {64 * len(BITMAP)})"
+    words = (
+        F.expr(f"bit_xor(if({bit} div 64 = {index}, shiftleft(1L, {bit} % 64), 0)) AS {word}")
+        for index, word in enumerate(BITMAP)
     )
     return (
         lookup_join(links, audiences, "movie_id")
@@ -120,26 +98,69 @@ def _rarest_first(groups: DataFrame, labels: Sequence[str]) -> DataFrame:
             F.expr("int(count(*)) AS size"),
             F.expr(f"int(count_if(n_rows <= {RARE_MOVIE_SETS})) AS n_rare"),
             F.expr("sort_array(collect_list(struct(n_rows, movie_id))).movie_id AS movies"),
-            *bitmap,
+            *words,
         )
     )
 
 
+def _candidates(sets: DataFrame, ratio: Fraction, labels: Sequence[str], only: str) -> DataFrame:
+    """``group1, group2`` of the pairs that pass all filters, the smaller set first."""
+    # The smaller set of a pair fixes the level. The larger one tries each level a partner can have.
+    as_smaller = sets.selectExpr("*", f"{_level('size')} AS level", "size AS partner_size")
+    fewest = _ceiling(ratio, "size")
+    levels = f"explode(sequence({_level(fewest)}, {_level('size')})) AS level"
+    level_start = f"if(level = 0, 0, shiftleft({MOVIES_PER_CLASS}, level))"
+    as_larger = sets.selectExpr("*", levels).selectExpr(
+        "*", f"greatest({fewest}, {level_start}) AS partner_size"
+    )
+    carried = ["group", "size", "level", *BITMAP, *labels]
+    smaller, larger = (
+        _join_keys(side, ratio, carried).toDF("key", *(name + suffix for name in ["rest", *carried]))
+        for side, suffix in ((as_smaller, "1"), (as_larger, "2"))
+    )
+
+    needed = _needed(ratio, "size1", "size2")
+    differing = " + ".join(f"bit_count({word}1 ^ {word}2)" for word in BITMAP)
+    return (
+        tiled_join(smaller, larger, "key")
+        .where("size1 < size2 OR (size1 = size2 AND group1 < group2)")
+        .where(f"least(size1, least(rest1, rest2) + shiftleft(2, level1)) >= {needed}")
+        .where(f"{differing} <= size1 + size2 - 2 * {needed}")
+        .where(only)
+        .groupBy("group1", "group2")
+        .agg(F.expr("count(*) >= shiftleft(1, min(level1)) AS enough_keys"))
+        .where("enough_keys")
+        .drop("enough_keys")
+    )
+
+
 def _join_keys(sets: DataFrame, ratio: Fraction, carried: Sequence[str]) -> DataFrame:
-    """The keys under which each set meets partners of at least ``partner_size`` at its ``level``."""
-    needed = _ceiling(ratio / (1 + ratio), "size + partner_size")
-    sets = sets.selectExpr("*", f"int(size - {needed} + shiftleft(2, level)) AS depth")
+    """The keys under which each set meets partners of at least ``partner_size`` at its ``level``.
+
+    ``rest`` counts the set's movies that come after those of the ``key``.
+    """
+    depth = f"int(size - {_needed(ratio, 'size', 'partner_size')} + shiftleft(2, level)) AS depth"
+    sets = sets.selectExpr("*", depth)
     singles = sets.selectExpr(
-        *carried, "level", "explode(slice(movies, 1, least(depth, n_rare))) AS movie"
-    ).selectExpr("xxhash64(level, movie) AS key", *carried)
-    in_class = "movie -> pmod(xxhash64(movie), shiftleft(1, level)) = class"
+        *carried, "posexplode(slice(movies, 1, least(depth, n_rare))) AS (index, movie)"
+    ).selectExpr("xxhash64(level, movie) AS key", "size - index - 1 AS rest", *carried)
+
+    in_class = "index -> pmod(xxhash64(movies[index]), shiftleft(1, level)) = class"
     doubles = (
         sets.where("least(depth, size) >= n_rare + 2")
-        .selectExpr(*carried, "level", "slice(movies, n_rare + 1, depth - n_rare) AS movies")
-        .selectExpr("*", "explode(sequence(0, shiftleft(1, level) - 1)) AS class")
-        .selectExpr(*carried, "level", f"filter(movies, {in_class}) AS movies")
-        .selectExpr("*", "posexplode(movies) AS (index, movie)")
-        .selectExpr(*carried, "level", "movie", "explode(slice(movies, 1, index)) AS rarer")
-        .selectExpr("xxhash64(level, rarer, movie) AS key", *carried)
+        .selectExpr("*", "sequence(n_rare, least(depth, size) - 1) AS widely_rated")
+        .selectExpr(
+            *carried,
+            f"""explode(transform(
+                sequence(0, shiftleft(1, level) - 1),
+                class -> transform(
+                    filter(widely_rated, {in_class}), index -> struct(index, movies[index] AS movie))
+            )) AS members""",
+        )
+        .selectExpr("*", "posexplode(members) AS (n_before, later)")
+        .selectExpr(*carried, "later", "explode(slice(members.movie, 1, n_before)) AS rarer")
+        .selectExpr(
+            "xxhash64(level, rarer, later.movie) AS key", "size - later.index - 1 AS rest", *carried
+        )
     )
     return singles.unionByName(doubles)

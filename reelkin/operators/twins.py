@@ -100,37 +100,33 @@ def twin_changes(
     """
     before = old_sets.selectExpr("user_id", "movie_ids AS old_ids")
     after = grown.selectExpr("user_id", "movie_ids AS new_ids")
-    users = before.join(after, "user_id", "full").where(
-        f"size(coalesce(new_ids, old_ids)) >= {min_movies}"
+    users = before.join(after, "user_id", "full").selectExpr(
+        "user_id", "coalesce(old_ids, array()) AS old_ids", "coalesce(new_ids, old_ids) AS new_ids"
     )
-    copies = CopyGroups(materialize(users))
+    copies = CopyGroups(materialize(users.where(f"size(new_ids) >= {min_movies}")))
 
     # A state is -1 for a replaced set, 1 for its replacement and 0 for a set that holds in both.
+    # So two states add up to less than 0 for earlier twins, and to more than 0 for later ones.
+    states = "stack(2, -1, nullif(old_ids, new_ids), int(old_ids <> new_ids), new_ids)"
     versions = materialize(
-        copies.groups.selectExpr(
-            "group_id AS owner",
-            "stack(2, if(new_ids IS NULL, 0, -1), old_ids, 1, new_ids) AS (state, movie_ids)",
-        )
+        copies.groups.selectExpr("group_id AS owner", f"{states} AS (state, movie_ids)")
         .where(f"size(movie_ids) >= {min_movies}")
         .withColumn("group_id", F.monotonically_increasing_id())
     )
     changed = (
         similar_groups(versions, threshold, labels=["state"], only="state1 + state2 <> 0")
-        .groupBy(
-            F.least("owner1", "owner2").alias("group1"), F.greatest("owner1", "owner2").alias("group2")
-        )
+        .groupBy(F.expr("least(owner1, owner2) AS group1"), F.expr("greatest(owner1, owner2) AS group2"))
         .agg(F.expr("sum(sign(state1 + state2)) AS balance"))
         .where("balance <> 0")
     )
-    now = copies.groups.selectExpr("group_id", "group_size", "coalesce(new_ids, old_ids) AS movie_ids")
     across = (
-        attach_to_pairs(changed, now, "group_id", "group")
-        .withColumn("n_common", n_shared("movie_ids1", "movie_ids2"))
+        attach_to_pairs(changed, copies.groups.drop("old_ids"), "group_id", "group")
+        .withColumn("n_common", n_shared("new_ids1", "new_ids2"))
         .select(
             *GROUP_PAIR,
             F.expr("if(balance > 0, 'gained', 'lost') AS change_kind"),
-            jaccard("n_common", "size(movie_ids1)", "size(movie_ids2)").alias("jaccard"),
+            jaccard("n_common", "size(new_ids1)", "size(new_ids2)").alias("jaccard"),
         )
     )
-    within = copies.inner_pairs("'gained' AS change_kind", "coalesce(array_size(old_ids), 0) AS n_old")
-    return copies.user_pairs(across.unionByName(within.where(f"n_old < {min_movies}").drop("n_old")))
+    within = copies.inner_pairs("'gained' AS change_kind", f"size(old_ids) < {min_movies} AS is_new")
+    return copies.user_pairs(across.unionByName(within.where("is_new").drop("is_new")))

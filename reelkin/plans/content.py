@@ -12,10 +12,10 @@ from reelkin.operators.content import (
     recommend_by_content,
     telling_tags,
 )
-from reelkin.operators.feed import rate_events
 from reelkin.operators.movie_neighbours import nearest_movies, recommend_from_movies
 from reelkin.operators.ratings import distinct_links, rows_known_to, rows_new_to, usable_ratings
 from reelkin.operators.segments import cluster_profiles, genre_profiles
+from reelkin.plans.inputs import feed_events, usable_history
 from reelkin.plans.sql_views import LINKS
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import read_table
@@ -102,8 +102,8 @@ FROM scored ANTI JOIN links USING (user_id, movie_id) QUALIFY pos <= 10"""
 
 def cold_movie_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict known users' feed ratings of movies without a history, from content features."""
-    train = usable_ratings(read_table(spark, data_dir, "ratings"))
-    events = usable_ratings(rate_events(read_table(spark, data_dir, "rating_feed"))).drop("ts")
+    train = usable_history(spark, data_dir)
+    events = usable_ratings(feed_events(spark, data_dir)).drop("ts")
     wanted = rows_known_to(rows_new_to(events, train, "movie_id"), train, "user_id")
     content = ContentFeatures(read_table(spark, data_dir, "tag_relevance"))
     return predict_from_content(mean_ratings(interactions_of(train)), content, materialize(wanted))

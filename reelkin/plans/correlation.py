@@ -15,9 +15,10 @@ from reelkin.operators.correlation import (
 )
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.pairs import PAIR, count_listings, distinct_pairs, draw_pairs, users_of_pairs
-from reelkin.operators.ratings import distinct_keys, movie_sets, rows_of_users, usable_ratings
+from reelkin.operators.ratings import distinct_keys, movie_sets, rows_of_users
 from reelkin.operators.reports import union_all
 from reelkin.operators.twins import TwinSearch
+from reelkin.plans.inputs import usable_history
 from reelkin.plans.sql_views import LATEST
 from reelkin.sources.artifacts import write_pairs_csv
 from reelkin.sources.scratch import materialize, scratch_path
@@ -48,7 +49,7 @@ _CORRELATED = f"""{LATEST}, listed AS (
 
 
 def _listed_pairs(spark: SparkSession, data_dir: str) -> PairedRatings:
-    ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
+    ratings = usable_history(spark, data_dir)
     return PairedRatings(read_table(spark, data_dir, "user_pairs"), ratings)
 
 
@@ -100,7 +101,7 @@ PAIR_CORRELATIONS_SQL = f"WITH {_CORRELATED} SELECT * FROM correlated"
 def cohort_correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's mean correlation, and Welch's t against the cohort of strangers."""
     listed = read_table(spark, data_dir, "user_pairs").where("cohort IS NOT NULL")
-    ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
+    ratings = usable_history(spark, data_dir)
     correlated = with_correlations(distinct_pairs(listed, per=["cohort"]), ratings)
     return compare_cohorts(correlated, CONTROL_COHORT)
 
@@ -145,7 +146,7 @@ def random_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_correlation_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean correlation in each of 1,000 control groups: what chance alone produces."""
-    ratings = usable_ratings(read_table(spark, data_dir, "ratings"))
+    ratings = usable_history(spark, data_dir)
     correlated = with_correlations(draw_pairs(ratings, n_draws=BASELINE_DRAWS), ratings)
     totals = correlated.groupBy("draw_no").agg(*correlation_totals())
     draws = spark.range(1, BASELINE_DRAWS + 1).toDF("draw_no")

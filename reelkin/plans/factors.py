@@ -33,7 +33,7 @@ from reelkin.operators.ratings import (
 from reelkin.operators.reports import as_entities
 from reelkin.operators.scoring import as_lists
 from reelkin.operators.splitting import WAITING, label_by_recency
-from reelkin.plans.splits import history_split, stored_history_split
+from reelkin.plans.inputs import feed_events, history_split, stored_history_split, usable_history
 from reelkin.sources.scratch import materialize, scratch_path, store
 from reelkin.sources.tables import read_table, table_path
 
@@ -41,15 +41,7 @@ from reelkin.sources.tables import read_table, table_path
 FULL_MODEL = AlsSettings(rank=50, reg=0.1)
 
 # A model that ranks about as well at a fraction of the cost, for jobs that build on top of one.
-COMPACT_MODEL = AlsSettings(rank=16, reg=1.0, sweeps=6)
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_ratings(read_table(spark, data_dir, "ratings"))
-
-
-def _feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_ratings(rate_events(read_table(spark, data_dir, "rating_feed")))
+COMPACT_MODEL = AlsSettings(rank=20, reg=2.0, sweeps=6)
 
 
 def _train_split(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -59,7 +51,7 @@ def _train_split(spark: SparkSession, data_dir: str) -> TrainingSet:
 def _saved_history_model(spark: SparkSession, data_dir: str) -> FactorModel:
     """A compact model of the whole history, as a later run would load it."""
     path = scratch_path(spark, "model")
-    TrainingSet(interactions_of(_history(spark, data_dir))).fit(COMPACT_MODEL).save(path)
+    TrainingSet(interactions_of(usable_history(spark, data_dir))).fit(COMPACT_MODEL).save(path)
     return FactorModel.load(spark, path)
 
 
@@ -117,7 +109,7 @@ def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to the feed's new users from stored movie factors, holding out their last rating."""
     model = _saved_history_model(spark, data_dir)
-    events = rows_known_to(_feed_ratings(spark, data_dir), model.movies, "movie_id")
+    events = rows_known_to(usable_ratings(feed_events(spark, data_dir)), model.movies, "movie_id")
     events = materialize(rows_new_to(events, model.users, "user_id"))
     labelled = materialize(label_by_recency(events, ("ts", "event_id")))
     used = labelled.where(~F.col("split").isin("test", WAITING))
@@ -128,7 +120,7 @@ def als_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie with five or more raters, the ten such movies nearest in factor space."""
-    training = TrainingSet(interactions_of(_history(spark, data_dir)))
+    training = TrainingSet(interactions_of(usable_history(spark, data_dir)))
     eligible = row_counts(training.interactions, "movie_id").where(f"n_rows >= {MIN_ACTIVITY}")
     nearest = training.fit(COMPACT_MODEL).similar_movies(eligible)
     return nearest.select("movie_id", "pos", "neighbour_id", "cosine")
@@ -141,8 +133,8 @@ def als_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     that was on the old one, and null for a user whom the old model did not know.
     """
     stored = _saved_history_model(spark, data_dir)
-    fresh = materialize(_feed_ratings(spark, data_dir).drop("event_id"))
-    everything = materialize(interactions_of(_history(spark, data_dir).unionByName(fresh)))
+    fresh = materialize(usable_ratings(feed_events(spark, data_dir)).drop("event_id"))
+    everything = materialize(interactions_of(usable_history(spark, data_dir).unionByName(fresh)))
     refreshed = stored.refreshed(everything, changed=fresh).save(scratch_path(spark, "model"))
     return (
         refreshed.recommend()
@@ -174,7 +166,7 @@ def als_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each movie is and how generous each user, as offsets from the overall mean."""
-    return fit_biases(current_ratings(_history(spark, data_dir))).table()
+    return fit_biases(current_ratings(usable_history(spark, data_dir))).table()
 
 
 def blended_reranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.jobs.ingest import ingest_exports, merge_exports
 from reelkin.jobs.updates import merge_feed
-from reelkin.operators.ratings import current_ratings, usable_ratings
+from reelkin.operators.ratings import current_ratings
+from reelkin.plans.inputs import usable_history
 from reelkin.plans.sql_views import FIELDS, USABLE
 from reelkin.sources.ratings_csv import typed_ids
 from reelkin.sources.scratch import scratch_path
@@ -52,7 +53,7 @@ QUALIFY line_id = max(line_id) OVER (PARTITION BY user_id, movie_id)"""
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie, and how many usable rows led up to it."""
-    return current_ratings(usable_ratings(read_table(spark, data_dir, "ratings")))
+    return current_ratings(usable_history(spark, data_dir))
 
 
 LATEST_RATINGS_SQL = f"""WITH {USABLE}

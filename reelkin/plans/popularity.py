@@ -7,18 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.jobs.recommenders import score_popularity
 from reelkin.operators import baselines, popularity
 from reelkin.operators.evaluation import holdout_truth, ranking_summary, restrict_truth_to_list
-from reelkin.operators.ratings import current_ratings, movie_sets, usable_ratings
+from reelkin.operators.ratings import current_ratings, movie_sets
 from reelkin.operators.splitting import Split, label_newest_share
-from reelkin.plans.splits import history_split, stored_history_split
+from reelkin.plans.inputs import history_split, stored_history_split, usable_history
 from reelkin.plans.sql_views import CHART, LATEST, SPLIT, USABLE
 from reelkin.sources.scratch import materialize, scratch_path
 from reelkin.sources.tables import read_table
 
 
-def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_ratings(read_table(spark, data_dir, "ratings"))
-
-
 def top_train_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most-rated movies of the train split, with their counts and mean ratings."""
     return popularity.top_movies(history_split(spark, data_dir).train_totals("movie_id"))
@@ -72,7 +68,7 @@ FROM warm JOIN chart USING (movie_id) GROUP BY split, user_id"""
 
 def unseen_popularity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the 100 most popular movies that they have not rated."""
-    ratings = _usable(spark, data_dir)
+    ratings = usable_history(spark, data_dir)
     sets = movie_sets(ratings, min_movies=1)
     return popularity.recommend_popular_unseen(sets, popularity.movie_totals(ratings))
 
@@ -92,7 +88,7 @@ SELECT user_id, coalesce(movie_ids, []) AS movie_ids FROM users LEFT JOIN unseen
 
 def genre_popularity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the 100 most popular movies of the genre that they rate most."""
-    return popularity.recommend_by_genre(_usable(spark, data_dir), read_table(spark, data_dir, "movies"))
+    return popularity.recommend_by_genre(usable_history(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 GENRE_POPULARITY_RECOMMENDATIONS_SQL = f"""WITH {USABLE}, genres AS (
@@ -135,7 +131,7 @@ FROM scores"""
 
 def proportional_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the popularity baseline on a split that holds out each user's newest fifth."""
-    labelled = materialize(label_newest_share(current_ratings(_usable(spark, data_dir)).drop("n_rows")))
+    labelled = materialize(label_newest_share(current_ratings(usable_history(spark, data_dir)).drop("n_rows")))
     split = Split.from_labelled(labelled, all_users_warm=True)
     return ranking_summary(holdout_truth(split).withColumn("movie_ids", popularity.chart(split.train_movies)))
 
@@ -163,7 +159,7 @@ FROM users"""
 
 def split_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity baseline's scores as the held-out rating moves back in each user's history."""
-    folds = baselines.evaluate_folds(_usable(spark, data_dir))
+    folds = baselines.evaluate_folds(usable_history(spark, data_dir))
     return folds.select("fold", "n_users", "mean_ap", "hit_rate")
 
 
@@ -181,7 +177,7 @@ FROM folds LEFT JOIN scored USING (fold) GROUP BY fold"""
 
 def rolling_popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year by year, whether all-time or last year's popularity better predicts what is rated."""
-    return baselines.backtest_by_year(_usable(spark, data_dir))
+    return baselines.backtest_by_year(usable_history(spark, data_dir))
 
 
 ROLLING_POPULARITY_BACKTEST_SQL = f"""WITH {USABLE}, dated AS (

@@ -12,10 +12,10 @@ from reelkin.operators.ratings import (
     distinct_links,
     newest_rows,
     rows_of_active_users,
-    usable_ratings,
 )
 from reelkin.operators.reports import as_entities
 from reelkin.operators.splitting import TIME_ORDER
+from reelkin.plans.inputs import usable_history
 from reelkin.plans.sql_views import USABLE
 from reelkin.sources.tables import read_table
 
@@ -51,8 +51,7 @@ FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id"""
 
 def movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated movie in order of popularity, with its title, count, audience and mean rating."""
-    ratings, movies = (read_table(spark, data_dir, name) for name in ("ratings", "movies"))
-    return ranked_movies(usable_ratings(ratings), movies)
+    return ranked_movies(usable_history(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 MOVIE_STATS_SQL = f"""WITH {USABLE}
@@ -95,7 +94,7 @@ SELECT * FROM ratings WHERE user_id IS NOT NULL QUALIFY count(*) OVER (PARTITION
 
 def recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 100 newest usable ratings, numbered from the newest."""
-    return newest_rows(usable_ratings(read_table(spark, data_dir, "ratings")), order=TIME_ORDER)
+    return newest_rows(usable_history(spark, data_dir), order=TIME_ORDER)
 
 
 RECENT_RATINGS_SQL = f"""WITH {USABLE}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import serving
 from reelkin.operators.evaluation import ground_truth, with_truth
-from reelkin.operators.feed import rate_events
+from reelkin.plans.inputs import feed_events
 from reelkin.plans.sql_views import RECENT
 from reelkin.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lists_and_truth(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _lists(spark, data_dir), ground_truth(rate_events(read_table(spark, data_dir, "rating_feed")))
+    return _lists(spark, data_dir), ground_truth(feed_events(spark, data_dir))
 
 
 def lists_with_truth(spark: SparkSession, data_dir: str) -> DataFrame:

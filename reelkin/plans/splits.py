@@ -8,27 +8,14 @@ from reelkin.jobs.recommenders import split_by_recency, split_by_time
 from reelkin.jobs.updates import refresh_split
 from reelkin.operators import splitting
 from reelkin.operators.evaluation import ground_truth, holdout_truth
-from reelkin.operators.feed import rate_events
 from reelkin.operators.popularity import most_frequent_movies
-from reelkin.operators.ratings import usable_ratings, with_ids
-from reelkin.operators.splitting import Split
+from reelkin.operators.ratings import with_ids
+from reelkin.plans.inputs import feed_events, history_split
 from reelkin.plans.sql_views import FIELDS, LINKS, RATED, RECENT, SPLIT, SPLIT_NAMES, USABLE
 from reelkin.sources.scratch import scratch_path
 from reelkin.sources.tables import read_table, table_path
 
 
-def history_split(spark: SparkSession, data_dir: str) -> Split:
-    """The usable history with each user's last rating as test and the one before as validation."""
-    return Split.by_recency(usable_ratings(read_table(spark, data_dir, "ratings")))
-
-
-def stored_history_split(spark: SparkSession, data_dir: str) -> str:
-    """Store the rows of `history_split` as three Parquet folders, and return their parent."""
-    splits = scratch_path(spark, "splits")
-    split_by_recency(spark, table_path(data_dir, "ratings"), splits)
-    return splits
-
-
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the exports by time, per user, into stored train, validation and test sets."""
     return split_by_recency(spark, table_path(data_dir, "rating_lines"), scratch_path(spark, "splits"))
@@ -122,7 +109,7 @@ WHERE n.state = 'new'"""
 def warm_start_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's ratings that a model of the history can score: user and movie are both known."""
     train = with_ids(read_table(spark, data_dir, "ratings"))
-    return splitting.warm_rows(rate_events(read_table(spark, data_dir, "rating_feed")), train)
+    return splitting.warm_rows(feed_events(spark, data_dir), train)
 
 
 WARM_START_FILTER_SQL = f"""WITH {LINKS}, {RATED}
@@ -132,7 +119,7 @@ WHERE user_id IN (SELECT user_id FROM links) AND movie_id IN (SELECT movie_id FR
 
 def shared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and movies that the feed shares with the history, with their rows on each side."""
-    holdout = with_ids(rate_events(read_table(spark, data_dir, "rating_feed")))
+    holdout = with_ids(feed_events(spark, data_dir))
     return splitting.shared_key_counts(holdout, with_ids(read_table(spark, data_dir, "ratings")))
 
 
@@ -161,7 +148,7 @@ FROM warm GROUP BY split, user_id"""
 def ground_truth_with_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies of each established user's 100 newest feed events, less the 100 blockbusters."""
     ratings = read_table(spark, data_dir, "ratings")
-    holdout = rate_events(read_table(spark, data_dir, "rating_feed"))
+    holdout = feed_events(spark, data_dir)
     return ground_truth(holdout, active_users=ratings, excluded=most_frequent_movies(ratings))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.plans.sql_views import RATED, RECENT
+from reelkin.plans.sql_views import RATED, RECENT, SETS
 from reelkin.sources.scratch import scratch_path
 from reelkin.sources.tables import read_table
 from reelkin.streaming.charts import DailyTrending, TopMovies
@@ -70,6 +70,9 @@ def stream_user_movie_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(UserSets(spark, scratch_path(spark, "user-sets")), data_dir)
 
 
+STREAM_USER_MOVIE_SETS_SQL = f"WITH {SETS} SELECT * FROM sets"
+
+
 def stream_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 100 newest rating events, kept up from the feed."""
     return _replayed(RecentHistories(spark, scratch_path(spark, "histories")), data_dir)

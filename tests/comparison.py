@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import math
-from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 from reelkin.sources.tables import SCHEMAS, table_path
 
 
-def connect(data_dir) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view of each table in a data folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-    return connection
+def run_sql(sql: str, data_dir) -> pa.Table:
+    """The result of `sql` in an in-process DuckDB that has a view of each table in a data folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(table) -> list[tuple]:
@@ -52,7 +50,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_matches_sql(result, sql: str, data_dir) -> None:
     """A DataFrame has the columns, types and rows that `sql` gives over a data folder."""
-    actual, expected = result.toArrow(), connect(data_dir).execute(sql).to_arrow_table()
+    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     kinds = [
         [getattr(kind, "value_type", kind) for kind in table.schema.types]
