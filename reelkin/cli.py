@@ -80,7 +80,9 @@ COMMANDS: dict[str, Callable] = {
     "score-popularity": recommenders.score_popularity,
     "tune-als": recommenders.tune_factor_model,
     "train-als": recommenders.train_factor_model,
+    "refresh-als": recommenders.refresh_factor_model,
     "recommend": recommenders.recommend_unseen,
+    "recommend-new": recommenders.recommend_to_newcomers,
     "recommender-study": studies.recommender_study,
     "stream": run_stream,
     "query": run_query,

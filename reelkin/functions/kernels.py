@@ -77,27 +77,46 @@ def best_movies(
 
 
 def count_tile(batches: Batches, width: int, floor: int) -> Batches:
-    """Sum the outer products of users' 0/1 vectors ``left`` and ``right`` over one ``tile``.
+    """Add up one tile of a co-occurrence matrix, from each user's ``slots1`` and ``slots2`` in it.
 
-    Yields the cells (``tile, row, col, n_common``) that reach `floor`.
+    Yields the cells (``block1, block2, slot1, slot2, n_common``) that reach `floor`.
     """
     counts = np.zeros(width * width, np.int32)
-    tile = None
     step = max(BLOCK_CELLS // width, 1)
+    blocks = {}
     for batch in batches:
-        tile = batch["tile"][0].as_py()
-        (left, left_bounds), (right, right_bounds) = _flat(batch["left"]), _flat(batch["right"])
-        owner = np.repeat(np.arange(len(batch)), np.diff(left_bounds))
-        ends, runs = right_bounds[1:][owner], np.diff(right_bounds)[owner]
-        for start in range(0, len(left), step):
-            part = slice(start, start + step)
-            partners = np.arange(runs[part].sum()) + np.repeat(ends[part] - runs[part].cumsum(), runs[part])
-            np.add.at(counts, np.repeat(left[part] * width, runs[part]) + right[partners], np.int32(1))
+        blocks = {name: batch[name][0] for name in ("block1", "block2")}
+        (rows, row_bounds), (columns, column_bounds) = _flat(batch["slots1"]), _flat(batch["slots2"])
+        owners = np.repeat(np.arange(len(batch)), np.diff(row_bounds))
+        for start in range(0, len(rows), step):
+            users = owners[start : start + step]
+            ends = column_bounds[users + 1]
+            runs = ends - column_bounds[users]
+            partners = columns[np.arange(runs.sum()) + np.repeat(ends - runs.cumsum(), runs)]
+            np.add.at(counts, np.repeat(rows[start : start + step] * width, runs) + partners, np.int32(1))
     cells = np.flatnonzero(counts >= floor).astype(np.int32)
     for start in range(0, len(cells), BLOCK_CELLS):
         part = cells[start : start + BLOCK_CELLS]
-        columns = [np.full(len(part), tile, np.int32), *np.divmod(part, width), counts[part]]
-        yield pa.RecordBatch.from_arrays(columns, ["tile", "row", "col", "n_common"])
+        tile = {name: pa.repeat(block, len(part)) for name, block in blocks.items()}
+        values = {"slot1": part // width, "slot2": part % width, "n_common": counts[part]}
+        yield pa.RecordBatch.from_pydict(tile | values)
+
+
+def contending_cells(cells: pa.RecordBatch, audiences: np.ndarray, k: int) -> pa.RecordBatch:
+    """The cells of a finished tile whose Jaccard is among the `k` highest of their row or column.
+
+    Ties stay. `audiences` holds the movies' audience sizes by slot and block.
+    """
+    block1, block2, slot1, slot2, n_common = (column.to_numpy() for column in cells.columns)
+    similarity = n_common / (audiences[slot1, block1] + audiences[slot2, block2] - n_common)
+
+    def among_best(slots: np.ndarray) -> np.ndarray:
+        # A similarity is at most 1, so one sort orders the cells by slot and then best first.
+        keys = slots - similarity / 2
+        sizes = np.bincount(slots)
+        return keys <= np.sort(keys)[sizes.cumsum() - sizes + np.minimum(sizes, k) - 1][slots]
+
+    return cells.filter(among_best(slot1) | among_best(slot2))
 
 
 def gram_sums(batches: Batches) -> Batches:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import MIN_ACTIVITY, NUM_HASHES, SEED, TOP_PAIRS, TWIN_THRESHOLD
 from reelkin.functions.similarity import Banding
-from reelkin.operators.correlation import correlation_totals, with_correlations
+from reelkin.operators.correlation import with_correlations
 from reelkin.operators.minhash import signatures_of_sets, top_candidate_pairs
 from reelkin.operators.pairs import PAIR, draw_pairs, smaller_first, users_of_pairs
 from reelkin.operators.ratings import movie_sets
@@ -99,7 +99,7 @@ def validate_twins(
     correlated = with_correlations(cohorts, source.ratings, source.precedence)
     correlated = store(correlated, f"{output}/correlations")
 
-    means = {row.cohort: row.mean_r for row in correlated.groupBy("cohort").agg(*correlation_totals()).collect()}
+    means = dict(correlated.groupBy("cohort").avg("r").collect())
     lines = [
         NO_MEAN_LINE.format(cohort=cohort)
         if means.get(cohort) is None

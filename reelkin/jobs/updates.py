@@ -1,7 +1,8 @@
 """Bringing stored ratings, splits and sets up to date with a batch of the change feed.
 
 Each job fills its table from the history on first use and leaves the history unread afterwards.
-Applying a feed again, or after a stop, leaves the table as one clean run would.
+Applying a feed again, or after a stop, leaves the table as one clean run would. A report of the
+changes is stored before they are committed, so a stop cannot lose it.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import TWIN_THRESHOLD
 from reelkin.operators.feed import rate_deliveries, rate_events, rating_changes
-from reelkin.operators.ratings import LINK, grown_sets, movie_sets, row_counts, usable_ratings
-from reelkin.operators.splitting import HOLDOUTS, TIME_ORDER, label_by_recency, relabel_with
+from reelkin.operators.ratings import LINK, movie_sets, row_counts, usable_ratings
+from reelkin.operators.splitting import HOLDOUTS, label_by_recency, relabel_with
 from reelkin.operators.twins import twin_changes
-from reelkin.sources.artifacts import SETS_SCHEMA
 from reelkin.sources.commits import CommitLog, KeyedTable
-from reelkin.sources.scratch import materialize
-from reelkin.sources.tables import ROW_ADDRESS, SCHEMAS, read_parquet, with_row_address
+from reelkin.sources.rating_source import History
+from reelkin.sources.scratch import materialize, store
+from reelkin.sources.sets_table import SetsTable
+from reelkin.sources.tables import SCHEMAS, read_parquet
 
 # A row that came from the feed has this in place of a source file, and its event id as its row.
 FEED_SOURCE = 0
@@ -41,8 +43,8 @@ def merge_feed(spark: SparkSession, history: str, feed: str, table: str) -> Data
 
 
 def _split_log(spark: SparkSession, table: str) -> CommitLog:
-    address = ", ".join(f"{name} bigint" for name in ROW_ADDRESS)
-    return CommitLog(spark, table, f"{SCHEMAS['ratings']}, {address}, split string")
+    schema = f"{SCHEMAS['ratings']}, source_file bigint, source_row bigint, split string"
+    return CommitLog(spark, table, schema)
 
 
 def read_refreshed_split(spark: SparkSession, table: str) -> DataFrame:
@@ -52,28 +54,30 @@ def read_refreshed_split(spark: SparkSession, table: str) -> DataFrame:
     return train.unionByName(log.latest().where("split <> 'train'"))
 
 
-def refresh_split(spark: SparkSession, history: str, feed: str, table: str) -> DataFrame:
+def refresh_split(spark: SparkSession, history: str, feed: str, table: str, changes: str) -> DataFrame:
     """Add a feed's new ratings to a stored per-user split, and tell whose held-out movies changed.
 
-    Train only ever grows, so each commit appends to it and replaces just the other rows. Returns
-    each user's ``n_train``, held-out movies and ``change_kind``: added, moved or same.
+    Train only ever grows, so each commit appends to it and replaces just the other rows. Stores in
+    CHANGES, and returns, each user's ``n_train``, held-out movies and ``change_kind``: added, moved
+    or same.
     """
     log = _split_log(spark, table)
-    order = (*TIME_ORDER, *ROW_ADDRESS)
     if not log.numbers():
-        ratings = usable_ratings(with_row_address(read_parquet(spark, history, "ratings")))
-        log.append(label_by_recency(ratings, order), partition_by="split")
-
+        labelled = label_by_recency(History(spark, history).ratings, History.time_order)
+        log.append(labelled, partition_by="split")
     before = read_refreshed_split(spark, table)
+
     events = usable_ratings(rate_events(read_parquet(spark, feed, "rating_feed")))
-    address = dict(zip(ROW_ADDRESS, (F.lit(FEED_SOURCE).cast("long"), F.col("event_id"))))
-    applied = before.where(F.col(ROW_ADDRESS[0]) == FEED_SOURCE)
-    new_rows = materialize(
-        events.withColumns(address).drop("event_id").join(applied, list(ROW_ADDRESS), "left_anti")
-    )
+    addressed = events.selectExpr("*", f"{FEED_SOURCE}L AS source_file", "event_id AS source_row")
+    applied = before.where(f"source_file = {FEED_SOURCE}")
+    new_rows = materialize(addressed.drop("event_id").join(applied, "source_row", "left_anti"))
+
+    relabelled = materialize(relabel_with(before.where("split <> 'train'"), new_rows, History.time_order))
+    after = before.where("split = 'train'").unionByName(relabelled)
+    report = store(_holdout_changes(before, after), changes)
     if not new_rows.isEmpty():
-        log.append(relabel_with(before.where("split <> 'train'"), new_rows, order), partition_by="split")
-    return _holdout_changes(before, read_refreshed_split(spark, table))
+        log.append(relabelled, partition_by="split")
+    return report
 
 
 def _holdout_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -91,28 +95,15 @@ def _holdout_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def sets_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table of every user's movie set, however small, that grows by upserts."""
-    return KeyedTable(spark, path, SETS_SCHEMA, ["user_id"])
-
-
-def add_to_sets(sets: KeyedTable, ratings: DataFrame, number: int | None = None) -> DataFrame:
-    """Add the movies in `ratings` to a `sets_table` as commit `number`; returns the changed sets."""
-    additions = materialize(movie_sets(ratings, min_movies=1))
-    known = sets.read(before=number, matching=additions.select("user_id"))
-    grown = materialize(grown_sets(known, additions))
-    if not grown.isEmpty():
-        sets.upsert(grown, number)
-    return grown
-
-
 def update_twins(
-    spark: SparkSession, history: str, feed: str, table: str, threshold: float = TWIN_THRESHOLD
+    spark: SparkSession, history: str, feed: str, table: str, changes: str, threshold: float = TWIN_THRESHOLD
 ) -> DataFrame:
-    """Add a feed's movies to the stored user sets, and list the twins gained and lost by it."""
-    sets = sets_table(spark, table)
+    """Add a feed's movies to a table of user sets; store in CHANGES the twins gained and lost by it."""
+    sets = SetsTable(spark, table)
     if not sets.exists():
         sets.upsert(movie_sets(read_parquet(spark, history, "ratings"), min_movies=1))
-    before = sets.read()
-    grown = add_to_sets(sets, rate_deliveries(read_parquet(spark, feed, "rating_feed")))
-    return twin_changes(before, grown, threshold).select("user1", "user2", "change_kind", "jaccard")
+    grown = sets.grown_by(rate_deliveries(read_parquet(spark, feed, "rating_feed")))
+    report = store(twin_changes(sets.read(), grown, threshold), changes)
+    if not grown.isEmpty():
+        sets.upsert(grown)
+    return report

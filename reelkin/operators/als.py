@@ -1,254 +1,67 @@
-"""Factor models of implicit feedback (Hu, Koren and Volinsky, 2008), with non-negative factors.
-
-A model learns from interactions: one row ``user_id, movie_id, strength`` for each user and movie,
-where the strength is the sum of the user's ratings of it. A rating is no target here. It raises
-the confidence, ``1 + alpha * strength``, that the user cares for the movie.
-"""
+"""Fitting factor models by alternating least squares."""
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, dataclass, replace
-from functools import partial
-
-import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.defaults import LIST_LENGTH, SEED, SHORT_LIST_LENGTH
-from reelkin.functions import kernels
-from reelkin.functions.statistics import DECIMALS
-from reelkin.functions.vectors import unit
+from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors, starting_factors
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.least_squares import gather_observations, gram_matrix, solve_per_key
-from reelkin.operators.ordering import list_in_order, number_rows
-from reelkin.operators.ratings import LINK, distinct_keys, row_counts
-from reelkin.operators.scoring import as_ranked_rows, best_movies
+from reelkin.operators.ordering import number_rows
+from reelkin.operators.ratings import LINK, row_counts
+from reelkin.operators.reports import as_entities
 from reelkin.operators.splitting import Split
-from reelkin.sources import filesystem
-from reelkin.sources.scratch import materialize, store
+from reelkin.sources.scratch import materialize
 
-# Spark ML numbers users and movies with 32 bits and gives all links of one of them to one task.
-# Data beyond either limit is fitted by `solve_per_key`, which has neither.
+# Spark ML numbers users and movies with 32 bits, and gives all interactions of one of them to a
+# single task. Data beyond either limit is fitted with `solve_factors`, which has neither.
 MAX_ML_ENTITIES = 2**31 - 1
 MAX_ML_DEGREE = 2_000_000
 
-# Spark ML blocks: enough for one machine's cores, and more as the interactions grow.
+# Spark ML's blocks: enough for one machine's cores, and more as the interactions grow.
 MIN_BLOCKS = 8
 LINKS_PER_BLOCK = 5_000_000
 
-# Sweeps between two checkpoints of Spark ML's factors.
+# Sweeps between two checkpoints of Spark ML's factors in the shared folder.
 CHECKPOINT_SWEEPS = 3
 
-_OTHER = {"user_id": "movie_id", "movie_id": "user_id"}
-
-
-@dataclass(frozen=True)
-class AlsSettings:
-    """How a factor model is fitted. `reg` is scaled by each user's or movie's number of links."""
-
-    rank: int = 50
-    reg: float = 0.1
-    alpha: float = 15.0
-    sweeps: int = 10
-    seed: int = SEED
-
 
 def interactions_of(ratings: DataFrame) -> DataFrame:
-    """The interactions of usable ratings, each with its ``n_ratings``."""
+    """``user_id, movie_id, n_ratings, strength``: usable ratings summed by user and movie."""
     return ratings.groupBy(LINK).agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("strength"))
 
 
 def train_interactions(split: Split) -> DataFrame:
-    """The interactions of a split's train rows, each with its ``n_ratings``."""
+    """The `interactions_of` a split's train rows."""
     return split.train_totals(*LINK).withColumnRenamed("rating_sum", "strength")
 
 
-def _observations(interactions: DataFrame, settings: AlsSettings) -> DataFrame:
-    extra = f"{settings.alpha}D * strength"
-    return interactions.selectExpr(*LINK, f"{extra} AS weight", f"1 + {extra} AS target")
-
-
-def solve_factors(
-    interactions: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings
-) -> DataFrame:
-    """The best ``factors`` for each `key` while the stored factors of the other side stay `fixed`."""
-    solved = solve_per_key(
-        _observations(interactions, settings),
-        key,
-        fixed.selectExpr(_OTHER[key], "factors AS features"),
-        prior=gram_matrix(fixed, "factors", settings.rank),
-        ridge_per_row=settings.reg,
-        nonnegative=True,
-    )
-    return materialize(solved.withColumnRenamed("solution", "factors"))
-
-
-def _random_factors(movies: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Small positive starting factors that depend only on the movie and the seed."""
-    value = f"float(pmod(xxhash64({settings.seed}, movie_id, i), 1000) / {1000 * settings.rank})"
-    return movies.selectExpr("movie_id", f"transform(sequence(1, {settings.rank}), i -> {value}) AS factors")
-
-
-@dataclass(frozen=True)
-class FactorModel:
-    """Stored ``factors`` by ``user_id`` and by ``movie_id``. A score is the dot product of two."""
-
-    settings: AlsSettings
-    users: DataFrame
-    movies: DataFrame
-
-    def save(self, path: str) -> FactorModel:
-        """Write the model to a folder, replacing an earlier one, and return the stored copy."""
-        users, movies = store(self.users, f"{path}/users"), store(self.movies, f"{path}/movies")
-        lines = [json.dumps(asdict(self.settings))]
-        filesystem.write_lines(users.sparkSession, f"{path}/settings.json", lines)
-        return replace(self, users=users, movies=movies)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> FactorModel:
-        """Read a model that `save` wrote."""
-        settings = AlsSettings(**json.loads(spark.read.text(f"{path}/settings.json").first()[0]))
-        users, movies = (
-            spark.read.schema(f"{kind}_id bigint, factors array<float>").parquet(f"{path}/{kind}s")
-            for kind in ("user", "movie")
-        )
-        return cls(settings, users, movies)
-
-    def recommend(
-        self, users: DataFrame | None = None, k: int = LIST_LENGTH, seen: DataFrame | None = None
-    ) -> DataFrame:
-        """``user_id, movie_ids, scores``: the `k` best-scored movies of each user, best first.
-
-        `users` limits the result to those of its users that the model knows. Movies a user has
-        rated stay in, unless they are among the distinct links in `seen`.
-        """
-        queries = self.users.selectExpr("user_id", "factors AS vector")
-        if users is not None:
-            queries = queries.join(distinct_keys(users, "user_id"), "user_id", "left_semi")
-        if seen is not None:
-            excluded = seen.groupBy("user_id").agg(F.collect_list("movie_id").alias("excluded"))
-            queries = queries.join(excluded, "user_id", "left")
-        return best_movies(queries, self.movies.selectExpr("movie_id", "factors AS vector"), k)
-
-    def similar_movies(self, eligible: DataFrame, k: int = SHORT_LIST_LENGTH) -> DataFrame:
-        """``movie_id, neighbour_id, cosine, pos``: each eligible movie's `k` nearest eligible ones."""
-        movies = self.movies.join(eligible, "movie_id", "left_semi")
-        vectors = materialize(movies.select("movie_id", unit("factors").alias("vector")))
-        nearest = best_movies(vectors.withColumn("excluded", F.array("movie_id")), vectors, k, DECIMALS)
-        rows = as_ranked_rows(nearest, "neighbour_id", "cosine")
-        return rows.withColumn("cosine", F.round("cosine", DECIMALS))
-
-    def fold_in(self, interactions: DataFrame) -> FactorModel:
-        """A model of just the users in `interactions`, with the movie factors left as they are."""
-        return replace(self, users=solve_factors(interactions, "user_id", self.movies, self.settings))
-
-    def refreshed(self, interactions: DataFrame, changed: DataFrame, sweeps: int = 1) -> FactorModel:
-        """Continue training on the stored `interactions`, old and new, from the present factors.
-
-        Only the users and movies named in `changed` are solved again. Everything else keeps its
-        factors, so the factor space does not turn and lists move only as far as the data moved.
-        """
-        touched = {key: materialize(distinct_keys(changed, key)) for key in LINK}
-
-        def resolved(key: str, own: DataFrame, fixed: DataFrame) -> DataFrame:
-            links = lookup_join(interactions, touched[key], key, "left_semi")
-            solved = solve_factors(links, key, fixed, self.settings)
-            return materialize(own.join(solved, key, "left_anti").unionByName(solved))
-
-        unknown = touched["movie_id"].join(self.movies, "movie_id", "left_anti")
-        movies = materialize(self.movies.unionByName(_random_factors(unknown, self.settings)))
-        users = resolved("user_id", self.users, movies)
-        for _ in range(sweeps):
-            movies = resolved("movie_id", movies, users)
-            users = resolved("user_id", users, movies)
-        return replace(self, users=users, movies=movies)
-
-    def explain(self, lists: DataFrame, interactions: DataFrame, n_reasons: int = 3) -> DataFrame:
-        """Name, for each entry of `lists`, the user's movies that add most to its score.
-
-        A score is a sum with one term for each of the `interactions` that the user was fitted on.
-        Gives ``user_id, pos, movie_id, score`` with the movies ``because_of`` the `n_reasons`
-        largest terms, and those terms as ``contributions``.
-        """
-        described = lookup_join(
-            _observations(interactions, self.settings),
-            self.movies.withColumnRenamed("factors", "features"),
-            "movie_id",
-        )
-        offers = (
-            lookup_join(as_ranked_rows(lists), self.movies, "movie_id")
-            .groupBy("user_id")
-            .agg(
-                list_in_order("struct(pos, movie_id, score)").alias("offers"),
-                list_in_order("factors").alias("candidates"),
-            )
-        )
-        cases = gather_observations(described, ["user_id"], "movie_id").join(offers, "user_id")
-        schema = cases.selectExpr(
-            "user_id",
-            "labels",
-            "offers",
-            "CAST(NULL AS array<array<int>>) AS reasons",
-            "CAST(NULL AS array<array<double>>) AS contributions",
-        ).schema
-        split_scores = partial(
-            kernels.explain_scores,
-            prior=gram_matrix(self.movies, "factors", self.settings.rank),
-            ridge_per_row=self.settings.reg,
-            k=n_reasons,
-        )
-        return (
-            cases.join(self.users, "user_id")
-            .mapInArrow(split_scores, schema)
-            .selectExpr("user_id", "labels", "inline(arrays_zip(offers, reasons, contributions))")
-            .selectExpr(
-                "user_id",
-                "offers.*",
-                "transform(reasons, index -> labels[index]) AS because_of",
-                "contributions",
-            )
-        )
-
-
 class TrainingSet:
     """Interactions, stored and numbered once for any number of fits. Ids may have 64 bits."""
 
     def __init__(self, interactions: DataFrame):
         self.interactions = materialize(interactions)
-        self._numbers = {
-            key: number_rows(row_counts(self.interactions, key), [key], f"{key}_number") for key in LINK
-        }
-        sizes = self._numbers["user_id"].toDF("id", "degree", "number").union(self._numbers["movie_id"])
-        n_ends, max_degree, max_number = sizes.selectExpr("sum(degree)", "max(degree)", "max(number)").first()
-        self._n_links = (n_ends or 0) // 2
-        self._suits_spark_ml = (
-            self._n_links > 0 and max_degree <= MAX_ML_DEGREE and max_number <= MAX_ML_ENTITIES
+        self._users, self._movies = (number_rows(row_counts(self.interactions, key), [key]) for key in LINK)
+        self._n_links, max_degree, max_number = (
+            as_entities(self._users, self._movies)
+            .selectExpr("coalesce(sum(n_rows), 0) div 2", "max(n_rows)", "max(pos)")
+            .first()
         )
-        if self._suits_spark_ml:
-            numbered = self.interactions
-            for key, numbers in self._numbers.items():
-                numbered = lookup_join(numbered, numbers.drop("n_rows"), key)
-            self._numbered = materialize(
-                numbered.selectExpr(
-                    "int(user_id_number) AS user", "int(movie_id_number) AS item", "float(strength) AS rating"
-                )
-            )
+        suits_spark_ml = self._n_links > 0 and max_degree <= MAX_ML_DEGREE and max_number <= MAX_ML_ENTITIES
+        self._ml_input = self._with_numbers() if suits_spark_ml else None
 
     def fit(self, settings: AlsSettings) -> FactorModel:
-        """Fit non-negative factors that treat the strengths as implicit feedback."""
-        if self._suits_spark_ml:
-            return self._fit_with_spark_ml(settings, implicit=True)
-        return self._fit_in_pieces(settings, solve_factors)
+        """Fit factors for every user and movie of the interactions."""
+        return self._fit_in_pieces(settings) if self._ml_input is None else self._fit_with_spark_ml(settings)
 
-    def fit_values(self, settings: AlsSettings) -> FactorModel:
-        """Fit unconstrained factors whose scores approximate the strengths themselves."""
-        if self._suits_spark_ml:
-            return self._fit_with_spark_ml(settings, implicit=False)
-        return self._fit_in_pieces(settings, _solve_for_values)
+    def _with_numbers(self) -> DataFrame:
+        rows = self.interactions
+        rows = lookup_join(rows, self._users.selectExpr("user_id", "int(pos) AS user"), "user_id")
+        rows = lookup_join(rows, self._movies.selectExpr("movie_id", "int(pos) AS item"), "movie_id")
+        return materialize(rows.select("user", "item", F.col("strength").cast("float").alias("rating")))
 
-    def _fit_with_spark_ml(self, settings: AlsSettings, implicit: bool) -> FactorModel:
+    def _fit_with_spark_ml(self, settings: AlsSettings) -> FactorModel:
         n_blocks = max(MIN_BLOCKS, self._n_links // LINKS_PER_BLOCK)
         model = ALS(
             rank=settings.rank,
@@ -256,40 +69,24 @@ class TrainingSet:
             alpha=settings.alpha,
             maxIter=settings.sweeps,
             seed=settings.seed,
-            implicitPrefs=implicit,
-            nonnegative=implicit,
+            implicitPrefs=settings.implicit,
+            nonnegative=settings.implicit,
             numUserBlocks=n_blocks,
             numItemBlocks=n_blocks,
             checkpointInterval=CHECKPOINT_SWEEPS,
-        ).fit(self._numbered)
-        users, movies = (
-            materialize(
-                factors.toDF(f"{key}_number", "factors")
-                .join(self._numbers[key], f"{key}_number")
-                .select(key, "factors")
-            )
-            for key, factors in zip(LINK, (model.userFactors, model.itemFactors))
+        ).fit(self._ml_input)
+        users = model.userFactors.toDF("pos", "factors").join(self._users, "pos")
+        movies = model.itemFactors.toDF("pos", "factors").join(self._movies, "pos")
+        return FactorModel(
+            settings,
+            materialize(users.select("user_id", "factors")),
+            materialize(movies.select("movie_id", "factors")),
         )
-        return FactorModel(settings, users, movies)
 
-    def _fit_in_pieces(self, settings: AlsSettings, solve) -> FactorModel:
-        movies = materialize(_random_factors(self._numbers["movie_id"], settings))
-        users = solve(self.interactions, "user_id", movies, settings)
+    def _fit_in_pieces(self, settings: AlsSettings) -> FactorModel:
+        movies = materialize(starting_factors(self._movies, settings))
+        users = solve_factors(self.interactions, "user_id", movies, settings)
         for _ in range(settings.sweeps if self._n_links else 0):
-            movies = solve(self.interactions, "movie_id", users, settings)
-            users = solve(self.interactions, "user_id", movies, settings)
+            movies = solve_factors(self.interactions, "movie_id", users, settings)
+            users = solve_factors(self.interactions, "user_id", movies, settings)
         return FactorModel(settings, users, movies)
-
-
-def _solve_for_values(
-    interactions: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings
-) -> DataFrame:
-    """Like `solve_factors`, for a model whose scores approximate the strengths."""
-    solved = solve_per_key(
-        interactions.selectExpr(*LINK, "1D AS weight", "double(strength) AS target"),
-        key,
-        fixed.selectExpr(_OTHER[key], "factors AS features"),
-        prior=np.zeros((settings.rank, settings.rank)),
-        ridge_per_row=settings.reg,
-    )
-    return materialize(solved.withColumnRenamed("solution", "factors"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.statistics import snap_to_zero
 from reelkin.functions.vectors import dot
-from reelkin.operators.als import AlsSettings, TrainingSet
+from reelkin.operators.als import TrainingSet
+from reelkin.operators.factor_model import AlsSettings
 from reelkin.operators.joins import clustered_by, lookup_join
 from reelkin.operators.ratings import LINK, clip_to_scale
 from reelkin.operators.reports import as_entities
@@ -21,7 +22,7 @@ SHRINKAGE = 10
 # Sweeps after which biases are good enough to centre ratings for another model.
 CENTRING_SWEEPS = 2
 
-RESIDUAL_SETTINGS = AlsSettings(rank=10, reg=0.15)
+RESIDUAL_SETTINGS = AlsSettings(rank=10, reg=0.15, implicit=False)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def predict_with_factors(
     current = materialize(current)
     biases = fit_biases(current, CENTRING_SWEEPS)
     residuals = biases.with_baseline(current).selectExpr(*LINK, "rating - baseline AS strength")
-    model = TrainingSet(residuals).fit_values(settings)
+    model = TrainingSet(residuals).fit(settings)
     rows = biases.with_baseline(wanted)
     for key, factors in zip(LINK, (model.users, model.movies)):
         rows = lookup_join(rows, factors.withColumnRenamed("factors", f"{key}_factors"), key, "left")

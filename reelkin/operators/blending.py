@@ -33,7 +33,7 @@ def blend(sources: Mapping[str, DataFrame], validation: DataFrame, k: int = LIST
         source.selectExpr("user_id", "movie_ids", f"{index} AS source")
         for index, source in enumerate(sources.values())
     )
-    chosen = validation.select(LINK).distinct().selectExpr("user_id", "array(movie_id) AS movie_ids", "-1 AS source")
+    chosen = validation.selectExpr("user_id", "array(movie_id) AS movie_ids", "-1 AS source")
     candidates = materialize(
         spread(lists.unionByName(chosen), "user_id")
         .selectExpr("user_id", "source", "posexplode(movie_ids) AS (index, movie_id)")

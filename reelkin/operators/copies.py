@@ -12,14 +12,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators import joins
 from reelkin.operators.joins import fits_broadcast, lookup_join, spread
 from reelkin.operators.ordering import top_per_group, top_rows
 from reelkin.operators.pairs import PAIR, smaller_first
 from reelkin.sources.scratch import materialize
 
 GROUP_PAIR = ["group1", "group2", "group_size1", "group_size2"]
-_GROUP_COLUMNS = ["group_id", "group_id", "group_size", "group_size"]
+
+# About the most members of a group that are gathered in one row.
+CHUNK_USERS = 500
 
 
 class CopyGroups:
@@ -60,8 +61,14 @@ class CopyGroups:
 
     def inner_pairs(self, *extras: str) -> DataFrame:
         """Each group of two or more paired with itself, with ``jaccard`` 1 and any SQL `extras`."""
-        sides = (f"{name} AS {alias}" for name, alias in zip(_GROUP_COLUMNS, GROUP_PAIR))
-        return self.groups.where("group_size > 1").selectExpr(*sides, "1D AS jaccard", *extras)
+        return self.groups.where("group_size > 1").selectExpr(
+            "group_id AS group1",
+            "group_id AS group2",
+            "group_size AS group_size1",
+            "group_size AS group_size2",
+            "1D AS jaccard",
+            *extras,
+        )
 
     def user_pairs(self, group_pairs: DataFrame) -> DataFrame:
         """Spell distinct pairs of groups out as pairs ``user1 < user2``, keeping other columns.
@@ -70,13 +77,13 @@ class CopyGroups:
         work, so the pairs of a single group are produced all over the cluster.
         """
         carried = [name for name in group_pairs.columns if name not in GROUP_PAIR]
-        chunk = f"pmod(xxhash64(user_id), ceil(group_size / {joins.TILE_ROWS})) AS chunk"
+        chunk = f"pmod(xxhash64(user_id), ceil(group_size / {CHUNK_USERS})) AS chunk"
         chunks = materialize(
             self.copies().groupBy("group_id", F.expr(chunk)).agg(F.collect_list("user_id"))
         )
         units = group_pairs if fits_broadcast(chunks) else materialize(group_pairs)
         for n in "12":
-            numbers = f"explode(sequence(0, ceil(group_size{n} / {joins.TILE_ROWS}) - 1))"
+            numbers = f"explode(sequence(0, ceil(group_size{n} / {CHUNK_USERS}) - 1))"
             units = units.withColumn(f"chunk{n}", F.expr(numbers))
         units = spread(units, "group1", "group2", "chunk1", "chunk2")
         for n in "12":

@@ -36,8 +36,14 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of a step that does much work on few bytes.
 
     Spark sizes partitions by bytes and would otherwise hand such a step to very few tasks.
+    Rows that come from small files get just one partition per core.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_cores = spark.sparkContext.defaultParallelism
+    if n_cores < n_partitions and fits_broadcast(rows):
+        n_partitions = n_cores
+    return rows.repartition(n_partitions, *keys)
 
 
 @contextmanager

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +24,21 @@ TILE_MOVIES = 4_096
 # Beyond this many links in a tile, its users are shared out among several tasks.
 SHARD_LINKS = 20_000_000
 
+# The most movies whose audience sizes are sent to every task, to thin tiles out where they are made.
+MAX_THINNED_MOVIES = 1_000_000
 
-def shared_audiences(links: DataFrame, min_common: int = MIN_ACTIVITY) -> DataFrame:
-    """``movie_id1, movie_id2, n_common, jaccard`` once for each two movies with enough shared users.
+_CELL = ["block1", "block2", "slot1", "slot2"]
+_CELL_SCHEMA = "block1 int, block2 int, slot1 int, slot2 int, n_common int"
 
-    The counts are the product of the user-by-movie matrix of the stored distinct `links` with
-    itself, which is taken in tiles. Movies are dealt into blocks, and a task adds up one tile for
-    one shard of the users. No row is made for a user's pairs of movies, and a task's memory is the
-    same however active a user or popular a movie is.
+
+def nearest_movies(links: DataFrame, k: int = SHORT_LIST_LENGTH, min_common: int = MIN_ACTIVITY) -> DataFrame:
+    """``movie_id, neighbour_id, n_common, jaccard, pos`` of each movie's `k` closest by audience.
+
+    Neighbours share at least `min_common` users. The exact counts are the product of the
+    user-by-movie matrix of the stored distinct `links` with itself, which is taken in tiles: movies
+    are dealt into blocks, and a task adds up the tile of two blocks for one shard of the users. No
+    row is made for a user's pairs of movies, and a task's memory is the same however active a user
+    or popular a movie is.
     """
     audiences = row_counts(links, "movie_id", "audience").where(f"audience >= {min_common}")
     movies = number_rows(audiences, [F.desc("audience"), "movie_id"], "number")
@@ -40,48 +47,59 @@ def shared_audiences(links: DataFrame, min_common: int = MIN_ACTIVITY) -> DataFr
     n_shards = max(math.ceil(2 * n_links / n_blocks / SHARD_LINKS), 1)
     width = max(math.ceil(n_movies / n_blocks), 1)
 
+    inputs = _tile_inputs(links, movies, n_blocks, n_shards)
+    if n_shards == 1 and n_movies <= MAX_THINNED_MOVIES:
+        sizes = movies.select("number", "audience").toArrow().sort_by("number")["audience"].to_numpy()
+        cells = _thinned_cells(inputs, np.resize(sizes, (width, n_blocks)), k, min_common)
+    else:
+        cells = _summed_cells(inputs, width).where(f"n_common >= {min_common}")
+    pairs = cells.where("block1 < block2 OR slot1 < slot2").selectExpr(
+        f"bigint(slot1) * {n_blocks} + block1 + 1 AS number1",
+        f"bigint(slot2) * {n_blocks} + block2 + 1 AS number2",
+        "bigint(n_common) AS n_common",
+    )
+    scored = attach_to_pairs(pairs, movies, "number", "number").select(
+        "movie_id1", "movie_id2", "n_common", jaccard("n_common", "audience1", "audience2").alias("jaccard")
+    )
+    directed = both_directions(scored, "movie_id", ["movie_id", "neighbour_id"])
+    return top_per_group(directed, ["movie_id"], [F.desc("jaccard"), "neighbour_id"], k)
+
+
+def _tile_inputs(links: DataFrame, movies: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
+    """Each user's movies in each two blocks that they use, with one partition per tile and shard."""
     placed = movies.selectExpr(
         "movie_id", f"int((number - 1) % {n_blocks}) AS block", f"int((number - 1) div {n_blocks}) AS slot"
     )
-    strips = (
+    tile = "int(block2 * (block2 + 1) div 2 + block1)"
+    task = F.expr(f"{tile} * {n_shards} + pmod(hash(user_id), {n_shards})")
+    return (
         lookup_join(spread(links, "user_id"), placed, "movie_id")
         .groupBy("user_id", "block")
         .agg(F.collect_list("slot").alias("slots"))
         .groupBy("user_id")
         .agg(F.expr("collect_list(struct(block, slots)) AS strips"))
-    )
-    shard = f"pmod(hash(user_id), {n_shards})"
-    task = F.expr(f"int(b.block * (b.block + 1) div 2 + a.block) * {n_shards} + {shard}")
-    cells = (
-        strips.selectExpr("*", "explode(strips) AS a")
-        .selectExpr("user_id", "a", "explode(strips) AS b")
-        .where("a.block <= b.block")
+        .selectExpr("*", "inline(strips) AS (block1, slots1)")
+        .selectExpr("*", "inline(strips) AS (block2, slots2)")
+        .where("block1 <= block2")
         .repartitionById(n_blocks * (n_blocks + 1) // 2 * n_shards, task)
-        .selectExpr(f"a.block * {n_blocks} + b.block AS tile", "a.slots AS left", "b.slots AS right")
-        .mapInArrow(
-            partial(kernels.count_tile, width=width, floor=min_common if n_shards == 1 else 1),
-            "tile int, row int, col int, n_common int",
-        )
-    )
-    if n_shards > 1:
-        cells = cells.groupBy("tile", "row", "col").agg(F.sum("n_common").alias("n_common"))
-    pairs = cells.selectExpr(
-        f"bigint(row) * {n_blocks} + tile div {n_blocks} + 1 AS number1",
-        f"bigint(col) * {n_blocks} + tile % {n_blocks} + 1 AS number2",
-        "bigint(n_common) AS n_common",
-        f"tile div {n_blocks} <> tile % {n_blocks} OR row < col AS above_diagonal",
-    ).where(f"above_diagonal AND n_common >= {min_common}")
-    return attach_to_pairs(pairs, movies, "number", "number").select(
-        "movie_id1", "movie_id2", "n_common", jaccard("n_common", "audience1", "audience2").alias("jaccard")
+        .select("block1", "block2", "slots1", "slots2")
     )
 
 
-def nearest_movies(
-    links: DataFrame, k: int = SHORT_LIST_LENGTH, min_common: int = MIN_ACTIVITY
-) -> DataFrame:
-    """``movie_id, neighbour_id, n_common, jaccard, pos`` of each movie's `k` closest by audience."""
-    pairs = both_directions(shared_audiences(links, min_common), "movie_id", ["movie_id", "neighbour_id"])
-    return top_per_group(pairs, ["movie_id"], [F.desc("jaccard"), "neighbour_id"], k)
+def _summed_cells(inputs: DataFrame, width: int) -> DataFrame:
+    """All non-zero cells, added up over the shards."""
+    partials = inputs.mapInArrow(lambda batches: kernels.count_tile(batches, width, floor=1), _CELL_SCHEMA)
+    return partials.groupBy(_CELL).agg(F.sum("n_common").alias("n_common"))
+
+
+def _thinned_cells(inputs: DataFrame, audiences: np.ndarray, k: int, min_common: int) -> DataFrame:
+    """The cells of unsharded tiles that can reach a top `k`. One more allows for the movie itself."""
+
+    def count(batches):
+        for cells in kernels.count_tile(batches, len(audiences), floor=min_common):
+            yield kernels.contending_cells(cells, audiences, k + 1)
+
+    return inputs.mapInArrow(count, _CELL_SCHEMA)
 
 
 def recommend_from_movies(
@@ -98,6 +116,7 @@ def recommend_from_movies(
     own = "array(struct(movie_id AS neighbour_id, double(NULL) AS jaccard))"
     scores = (
         lookup_join(spread(links, "user_id"), materialize(ballots), "movie_id", "left")
+        .sortWithinPartitions("user_id")
         .selectExpr("user_id", f"inline(coalesce(concat(votes, {own}), {own}))")
         .groupBy("user_id", F.col("neighbour_id").alias("movie_id"))
         .agg(F.sum("jaccard").alias("score"), F.expr("bool_or(jaccard IS NULL) AS seen"))

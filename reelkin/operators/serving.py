@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.defaults import LIST_LENGTH, SEED, WEEK_SECONDS
+from reelkin.defaults import LIST_LENGTH, SEED
 from reelkin.functions import kernels
 from reelkin.functions.statistics import NOISE
 from reelkin.operators.evaluation import ranking_summary, score_lists, with_truth
@@ -141,58 +141,3 @@ def coverage_report(
         F.expr("try_divide(sum(slots * coalesce(popularity, 0D)), sum(slots)) AS mean_popularity"),
         F.expr("try_divide(sum(if(pos IS NULL, 0, slots)), sum(slots)) AS head_share"),
     )
-
-
-def list_outcomes(lists: DataFrame, events: DataFrame, window: int = WEEK_SECONDS) -> DataFrame:
-    """For each list, the listed movies that its user rated within `window` seconds of seeing it.
-
-    Gives ``list_id, model_name, n_hits, best_pos, first_hit_ts``. Joining lists to events would
-    pair every list of a busy account with every repeat of its ratings. Instead each showing of a
-    movie is matched with just the next rating of it.
-    """
-    showing = ["user_id", "movie_id", "served_ts"]
-    slots = lists.select(
-        "list_id", "user_id", "served_ts", F.posexplode("movie_ids").alias("index", "movie_id")
-    ).dropna()
-    rated = events.select("user_id", "movie_id", "ts").dropna()
-    slots = materialize(
-        lookup_join(slots, materialize(rated.drop("ts").distinct()), showing[:2], "left_semi")
-    )
-    answered = materialize(_next_rating(slots.select(showing), rated, window))
-    hits = (
-        lookup_join(slots, answered, showing)
-        .groupBy("list_id")
-        .agg(
-            F.expr("bigint(size(collect_set(movie_id))) AS n_hits"),
-            F.expr("bigint(min(index) + 1) AS best_pos"),
-            F.expr("min(next_ts) AS first_hit_ts"),
-        )
-    )
-    return lists.select("list_id", "model_name").join(hits, "list_id", "left").fillna(0, ["n_hits"])
-
-
-def period_of(time: str, length: int) -> str:
-    """SQL for the number of the period of `length` seconds that holds a time."""
-    return f"({time} div {length})"
-
-
-def _next_rating(showings: DataFrame, rated: DataFrame, window: int) -> DataFrame:
-    """``next_ts`` for each distinct showing that a rating follows within the window.
-
-    Showings and ratings form one timeline per user, movie and period, and a rating also counts in
-    the period before its own. With one entry per second, a timeline's length is bounded.
-    """
-    own = period_of("ts", window)
-    entries = showings.selectExpr(
-        "user_id", "movie_id", f"{period_of('served_ts', window)} AS period", "served_ts"
-    ).unionByName(
-        rated.selectExpr("user_id", "movie_id", f"explode(array({own}, {own} - 1)) AS period", "ts"),
-        allowMissingColumns=True,
-    )
-    seconds = entries.groupBy(
-        "user_id", "movie_id", "period", F.coalesce("ts", "served_ts").alias("second")
-    ).agg(F.max("served_ts").alias("served_ts"), F.max("ts").alias("ts"))
-    upcoming = "min(ts) OVER (PARTITION BY user_id, movie_id, period ORDER BY second DESC)"
-    return seconds.selectExpr("user_id", "movie_id", "served_ts", f"{upcoming} AS next_ts").where(
-        f"next_ts - served_ts < {window}"
-    )

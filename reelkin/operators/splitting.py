@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from reelkin.defaults import MIN_ACTIVITY
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.ordering import values_at_shares
-from reelkin.operators.ratings import LINK, distinct_keys, newest_rows, rows_known_to
-from reelkin.operators.reports import complete_rows
+from reelkin.operators.ratings import LINK, newest_rows, rows_known_to
 from reelkin.sources.scratch import materialize
 
 HOLDOUTS = ("validation", "test")
@@ -26,7 +25,8 @@ WAITING = "waiting"
 # The order of a user's rows in time. Ratings come in bursts, so the times often tie.
 TIME_ORDER = ("ts", "movie_id", "rating")
 
-_HELD_OUT = f"split IN {HOLDOUTS}"
+_HELD_OUT = "split IN ('validation', 'test')"
+_SPLIT_BY_POS = "CASE pos WHEN 1 THEN 'test' WHEN 2 THEN 'validation' ELSE 'train' END"
 
 
 def history_tails(
@@ -40,12 +40,7 @@ def history_tails(
     """
     if min_rows <= len(HOLDOUTS):
         raise ValueError("A user needs at least three rows to have one in each split.")
-    split = f"""CASE
-        WHEN count(*) OVER (PARTITION BY user_id) < {min_rows} THEN '{WAITING}'
-        WHEN pos = 1 THEN 'test'
-        WHEN pos = 2 THEN 'validation'
-        ELSE 'train'
-    END"""
+    split = f"if(count(*) OVER (PARTITION BY user_id) < {min_rows}, '{WAITING}', {_SPLIT_BY_POS})"
     return newest_rows(ratings, min_rows, order).withColumn("split", F.expr(split))
 
 
@@ -71,14 +66,16 @@ def relabel_with(
 
     More rows can only push a train row further back, so the earlier train rows are not needed.
     """
-    rows = set_aside.unionByName(new_rows, allowMissingColumns=True)
-    settled = materialize(set_aside.where("split = 'test'").select("user_id"))
     identity = ["user_id", *order]
-    tails = history_tails(rows.select(identity), order, min_rows)
-    split = "if(settled, CASE pos WHEN 1 THEN 'test' WHEN 2 THEN 'validation' END, split) AS split"
-    labels = tails.join(settled.withColumn("settled", F.lit(True)), "user_id", "left")
-    labelled = rows.drop("split").join(labels.selectExpr(*identity, split), identity, "left")
-    return labelled.fillna("train", ["split"]).select(set_aside.columns)
+    rows = set_aside.drop("split").unionByName(new_rows)
+    # A user who has been split before has enough rows, although few of them are among these.
+    settled = set_aside.where("split = 'test'").selectExpr("user_id", "true AS settled")
+    labels = (
+        history_tails(rows.select(identity), order, min_rows)
+        .join(settled, "user_id", "left")
+        .selectExpr(*identity, f"if(settled, {_SPLIT_BY_POS}, split) AS split")
+    )
+    return rows.join(labels, identity, "left").fillna("train", ["split"]).select(set_aside.columns)
 
 
 def label_by_time(
@@ -141,7 +138,8 @@ class Split:
 
     Train is kept as a ledger of ``user_id, movie_id, rating, weight`` in which a row of weight -1
     cancels an equal row of weight 1. Totals of "all rows except these few" then take one
-    aggregation and no join.
+    aggregation and no join. `all_users_warm` says that every held-out user has train rows, as in
+    any per-user split, which saves looking them up.
     """
 
     ledger: DataFrame
@@ -183,81 +181,3 @@ class Split:
 
 def _entries(rows: DataFrame, weight: int) -> DataFrame:
     return rows.selectExpr(*LINK, "rating", f"{weight} AS weight")
-
-
-def split_sizes(labelled: DataFrame) -> DataFrame:
-    """``split, n_rows, n_users`` for each of the three splits."""
-    sizes = labelled.groupBy("split").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users")
-    )
-    return complete_rows(sizes, {"split": SPLITS}, zero=["n_rows", "n_users"])
-
-
-def describe_periods(labelled: DataFrame) -> DataFrame:
-    """For each split its rows, users, time span, and rows whose user and movie occur in train."""
-    train_movies = materialize(distinct_keys(labelled.where("split = 'train'"), "movie_id"))
-    marked = lookup_join(labelled, train_movies.withColumn("known", F.lit(1)), "movie_id", "left")
-    per_user = marked.groupBy("user_id", "split").agg(
-        F.count("*").alias("n_rows"),
-        F.count("known").alias("n_known"),
-        F.min("ts").alias("min_ts"),
-        F.max("ts").alias("max_ts"),
-    )
-    periods = (
-        per_user.selectExpr("*", "bool_or(split = 'train') OVER (PARTITION BY user_id) AS warm")
-        .groupBy("split")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_users"),
-            F.expr("sum(if(warm, n_known, 0)) AS n_warm"),
-            F.min("min_ts").alias("min_ts"),
-            F.max("max_ts").alias("max_ts"),
-        )
-    )
-    return complete_rows(periods, {"split": SPLITS}, zero=["n_rows", "n_users", "n_warm"])
-
-
-def audit_split(split: Split) -> DataFrame:
-    """Size and mean rating of each split, and how many of its rows are cold or leaked.
-
-    A held-out row is cold if train lacks its movie, and leaked if its user rated that movie in
-    train as well.
-    """
-    held = split.holdouts.selectExpr(*LINK, "rating", "1 AS weight", "split")
-    entries = split.ledger.withColumn("split", F.lit("train")).unionByName(held)
-    totals = [
-        F.expr(f"sum(if(split = '{name}', {amount}, 0)) AS {name}_{label}")
-        for name in SPLITS
-        for label, amount in (("rows", "weight"), ("sum", "weight * rating"))
-    ]
-    by_split = ", ".join(f"'{name}', {name}_rows, {name}_sum" for name in SPLITS)
-    links = materialize(
-        entries.groupBy(LINK)
-        .agg(*totals)
-        .selectExpr(
-            *LINK,
-            "train_rows > 0 AS in_train",
-            f"stack({len(SPLITS)}, {by_split}) AS (split, n_rows, rating_sum)",
-        )
-        .where("n_rows > 0")
-    )
-    per_movie = links.groupBy("movie_id", "split").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("rating_sum").alias("rating_sum"),
-        F.expr("sum(if(in_train AND split <> 'train', n_rows, 0)) AS n_leaked"),
-    )
-    movie_side = (
-        per_movie.selectExpr("*", "bool_or(split = 'train') OVER (PARTITION BY movie_id) AS warm")
-        .groupBy("split")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(*) AS n_movies"),
-            F.expr("sum(if(warm, 0, n_rows)) AS n_cold"),
-            F.expr("sum(n_leaked) AS n_leaked"),
-            F.expr("sum(rating_sum) / sum(n_rows) AS mean_rating"),
-        )
-    )
-    user_side = links.groupBy("split").agg(F.count_distinct("user_id").alias("n_users"))
-    counts = ["n_rows", "n_users", "n_movies", "n_cold", "n_leaked"]
-    audit = movie_side.join(user_side, "split").select("split", *counts, "mean_rating")
-    return complete_rows(audit, {"split": SPLITS}, zero=counts)

@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH, MIN_ACTIVITY, SHORT_LIST_LENGTH
 from reelkin.jobs import studies
-from reelkin.jobs.recommenders import tune_factor_model
-from reelkin.operators.als import (
-    AlsSettings,
-    FactorModel,
-    TrainingSet,
-    interactions_of,
-    train_interactions,
-)
+from reelkin.jobs.recommenders import refresh_factor_model, tune_factor_model
+from reelkin.operators.als import TrainingSet, interactions_of, train_interactions
 from reelkin.operators.biases import fit_biases, mean_ratings, predict_with_factors
 from reelkin.operators.blending import blend
 from reelkin.operators.evaluation import prefixed_metrics
-from reelkin.operators.feed import rate_events
+from reelkin.operators.factor_model import AlsSettings, FactorModel
 from reelkin.operators.movie_neighbours import nearest_movies, recommend_from_movies
 from reelkin.operators.popularity import recommend_popular_unseen
 from reelkin.operators.ratings import (
@@ -37,7 +31,7 @@ from reelkin.plans.inputs import feed_events, history_split, stored_history_spli
 from reelkin.sources.scratch import materialize, scratch_path, store
 from reelkin.sources.tables import read_table, table_path
 
-# The settings that tuning chooses on a large history.
+# The best known settings for a history of tens of millions of ratings.
 FULL_MODEL = AlsSettings(rank=50, reg=0.1)
 
 # A model that ranks about as well at a fraction of the cost, for jobs that build on top of one.
@@ -48,11 +42,11 @@ def _train_split(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet(train_interactions(history_split(spark, data_dir)))
 
 
-def _saved_history_model(spark: SparkSession, data_dir: str) -> FactorModel:
-    """A compact model of the whole history, as a later run would load it."""
+def _save_history_model(spark: SparkSession, data_dir: str) -> str:
+    """Fit and save a compact model of the whole history, and return its folder."""
     path = scratch_path(spark, "model")
     TrainingSet(interactions_of(usable_history(spark, data_dir))).fit(COMPACT_MODEL).save(path)
-    return FactorModel.load(spark, path)
+    return path
 
 
 def _counted(lists: DataFrame) -> DataFrame:
@@ -108,7 +102,7 @@ def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to the feed's new users from stored movie factors, holding out their last rating."""
-    model = _saved_history_model(spark, data_dir)
+    model = FactorModel.load(spark, _save_history_model(spark, data_dir))
     events = rows_known_to(usable_ratings(feed_events(spark, data_dir)), model.movies, "movie_id")
     events = materialize(rows_new_to(events, model.users, "user_id"))
     labelled = materialize(label_by_recency(events, ("ts", "event_id")))
@@ -132,14 +126,14 @@ def als_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_new_ratings`` counts the user's feed ratings. ``kept_share`` is the share of the new list
     that was on the old one, and null for a user whom the old model did not know.
     """
-    stored = _saved_history_model(spark, data_dir)
-    fresh = materialize(usable_ratings(feed_events(spark, data_dir)).drop("event_id"))
-    everything = materialize(interactions_of(usable_history(spark, data_dir).unionByName(fresh)))
-    refreshed = stored.refreshed(everything, changed=fresh).save(scratch_path(spark, "model"))
+    old_model = _save_history_model(spark, data_dir)
+    history, feed = table_path(data_dir, "ratings"), table_path(data_dir, "rating_feed")
+    refreshed = refresh_factor_model(spark, old_model, history, feed, scratch_path(spark, "model"))
+    old_lists = FactorModel.load(spark, old_model).recommend()
     return (
         refreshed.recommend()
-        .join(stored.recommend().selectExpr("user_id", "movie_ids AS old_ids"), "user_id", "left")
-        .join(row_counts(fresh, "user_id"), "user_id", "left")
+        .join(old_lists.selectExpr("user_id", "movie_ids AS old_ids"), "user_id", "left")
+        .join(row_counts(usable_ratings(feed_events(spark, data_dir)), "user_id"), "user_id", "left")
         .selectExpr(
             "user_id",
             "coalesce(n_rows, 0) AS n_new_ratings",

@@ -88,7 +88,8 @@ SELECT user_id, coalesce(movie_ids, []) AS movie_ids FROM users LEFT JOIN unseen
 
 def genre_popularity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the 100 most popular movies of the genre that they rate most."""
-    return popularity.recommend_by_genre(usable_history(spark, data_dir), read_table(spark, data_dir, "movies"))
+    movies = read_table(spark, data_dir, "movies")
+    return popularity.recommend_by_genre(usable_history(spark, data_dir), movies)
 
 
 GENRE_POPULARITY_RECOMMENDATIONS_SQL = f"""WITH {USABLE}, genres AS (
@@ -131,9 +132,10 @@ FROM scores"""
 
 def proportional_split_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the popularity baseline on a split that holds out each user's newest fifth."""
-    labelled = materialize(label_newest_share(current_ratings(usable_history(spark, data_dir)).drop("n_rows")))
-    split = Split.from_labelled(labelled, all_users_warm=True)
-    return ranking_summary(holdout_truth(split).withColumn("movie_ids", popularity.chart(split.train_movies)))
+    current = current_ratings(usable_history(spark, data_dir)).drop("n_rows")
+    split = Split.from_labelled(materialize(label_newest_share(current)), all_users_warm=True)
+    judged = holdout_truth(split).withColumn("movie_ids", popularity.chart(split.train_movies))
+    return ranking_summary(judged)
 
 
 PROPORTIONAL_SPLIT_EVALUATION_SQL = f"""WITH {LATEST}, aged AS (

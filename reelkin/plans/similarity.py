@@ -12,6 +12,7 @@ from reelkin.operators.copies import CopyGroups
 from reelkin.operators.ratings import distinct_links, movie_sets
 from reelkin.operators.twins import TwinSearch
 from reelkin.plans.sql_views import FIELDS, LINKS, SETS, TWINS
+from reelkin.sources.artifacts import read_pairs_csv
 from reelkin.sources.scratch import materialize, scratch_path, store
 from reelkin.sources.tables import read_table, table_path
 
@@ -36,11 +37,22 @@ FROM typed WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
 GROUP BY user_id HAVING n_movies >= 5"""
 
 
+def _find_twins(spark: SparkSession, data_dir: str, pairs_csv: str) -> DataFrame:
+    sets = scratch_path(spark, "sets")
+    twins.build_sets(spark, table_path(data_dir, "ratings"), sets)
+    return twins.find_twins(spark, sets, scratch_path(spark, "signatures"), pairs_csv)
+
+
 def find_user_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 pairs of users with the most similar sets, by MinHash estimate."""
-    output = scratch_path(spark, "twins")
-    twins.build_sets(spark, table_path(data_dir, "ratings"), f"{output}/sets")
-    return twins.find_twins(spark, f"{output}/sets", f"{output}/signatures", f"{output}/top_pairs.csv")
+    return _find_twins(spark, data_dir, f"{scratch_path(spark, 'twins')}/top_pairs.csv")
+
+
+def published_twin_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of `find_user_twins` as later jobs see them: read back from their CSV file."""
+    pairs_csv = f"{scratch_path(spark, 'twins')}/top_pairs.csv"
+    _find_twins(spark, data_dir, pairs_csv)
+    return read_pairs_csv(spark, pairs_csv)
 
 
 def twin_study_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +164,7 @@ GROUP BY t.user_id, l.movie_id QUALIFY pos <= 100"""
 def incremental_twin_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that the feed's ratings made twins, and those that they drove apart."""
     history, feed = table_path(data_dir, "ratings"), table_path(data_dir, "rating_feed")
-    return update_twins(spark, history, feed, scratch_path(spark, "sets"))
+    return update_twins(spark, history, feed, scratch_path(spark, "sets"), scratch_path(spark, "changes"))
 
 
 INCREMENTAL_TWIN_SEARCH_SQL = f"""WITH {LINKS}, states AS (

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.jobs.recommenders import split_by_recency, split_by_time
 from reelkin.jobs.updates import refresh_split
-from reelkin.operators import splitting
+from reelkin.operators import split_reports, splitting
 from reelkin.operators.evaluation import ground_truth, holdout_truth
 from reelkin.operators.popularity import most_frequent_movies
 from reelkin.operators.ratings import with_ids
 from reelkin.plans.inputs import feed_events, history_split
 from reelkin.plans.sql_views import FIELDS, LINKS, RATED, RECENT, SPLIT, SPLIT_NAMES, USABLE
 from reelkin.sources.scratch import scratch_path
-from reelkin.sources.tables import read_table, table_path
+from reelkin.sources.tables import read_parquet, read_table, table_path
 
 
 def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,20 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 CHRONOLOGICAL_SPLIT_SQL = f"WITH {SPLIT} SELECT * FROM labelled"
 
 
+def stored_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test set of `split_ratings`, read alone from its own folder."""
+    splits = scratch_path(spark, "splits")
+    split_by_recency(spark, table_path(data_dir, "rating_lines"), splits)
+    return read_parquet(spark, f"{splits}/split=test", "ratings")
+
+
+STORED_TEST_SPLIT_SQL = f"""
+SELECT user_id, movie_id, rating, ts FROM ({SPLIT_RATINGS_SQL}) WHERE split = 'test'"""
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and users in each of the stored splits of the exports."""
-    return splitting.split_sizes(split_ratings(spark, data_dir))
+    return split_reports.split_sizes(split_ratings(spark, data_dir))
 
 
 SPLIT_SUMMARY_SQL = f"""WITH {SPLIT_NAMES}
@@ -48,7 +59,7 @@ FROM names LEFT JOIN ({SPLIT_RATINGS_SQL}) USING (split) GROUP BY split"""
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the history's split, and how much of each holdout is cold or known from train."""
-    return splitting.audit_split(history_split(spark, data_dir))
+    return split_reports.audit_split(history_split(spark, data_dir))
 
 
 SPLIT_AUDIT_SQL = f"""WITH {SPLIT}, {SPLIT_NAMES}, marked AS (
@@ -66,7 +77,7 @@ FROM names LEFT JOIN marked USING (split) GROUP BY split"""
 def time_cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a split at two global points in time, so that no model trains on the future; describe it."""
     stored = split_by_time(spark, table_path(data_dir, "ratings"), scratch_path(spark, "splits"))
-    return splitting.describe_periods(stored)
+    return split_reports.describe_periods(stored)
 
 
 TIME_CUTOFF_SPLIT_SQL = f"""WITH {USABLE}, {SPLIT_NAMES}, labelled AS (
@@ -85,7 +96,7 @@ FROM names LEFT JOIN labelled USING (split) GROUP BY split"""
 def refresh_holdouts_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the history's stored split with the feed, and tell whose held-out movies changed."""
     history, feed = table_path(data_dir, "ratings"), table_path(data_dir, "rating_feed")
-    return refresh_split(spark, history, feed, scratch_path(spark, "splits"))
+    return refresh_split(spark, history, feed, scratch_path(spark, "splits"), scratch_path(spark, "changes"))
 
 
 REFRESH_HOLDOUTS_FROM_FEED_SQL = f"""WITH {USABLE}, {RATED}, states AS (

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.ratings import usable_ratings
 from reelkin.operators.splitting import TIME_ORDER
-from reelkin.sources.ratings_csv import accepted_ratings, read_lines, typed_ids
+from reelkin.sources.ratings_csv import accepted_ratings, read_lines, read_unnumbered_lines, typed_ids
 from reelkin.sources.tables import ROW_ADDRESS, holds_parquet, read_parquet, with_row_address
 
 
-@dataclass(frozen=True)
 class RatingSource:
     """Ratings, and the rules by which their kind of source settles ties.
 
@@ -31,15 +30,41 @@ class RatingSource:
     precedence: tuple[str, ...]
 
 
-def open_ratings(spark: SparkSession, path: str) -> RatingSource:
-    """Open CSV exports, a Parquet table of their lines, or a Parquet rating history.
+class History(RatingSource):
+    """A typed Parquet table. Its rows have no order, so their values settle ties."""
 
-    In exports the line read last settles ties. A history has no order, so its values do.
-    """
-    if holds_parquet(spark, path) and "raw_line" not in spark.read.parquet(path).columns:
-        history = read_parquet(spark, path, "ratings")
-        usable = usable_ratings(with_row_address(history))
-        return RatingSource(history, usable, history, (*TIME_ORDER, *ROW_ADDRESS), ("ts", "rating"))
-    lines = read_lines(spark, path)
-    accepted = accepted_ratings(lines).drop("file_name")
-    return RatingSource(typed_ids(lines), accepted, accepted, ("ts", "line_id"), ("line_id",))
+    time_order = (*TIME_ORDER, *ROW_ADDRESS)
+    precedence = ("ts", "rating")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.ids = self.users = read_parquet(spark, path, "ratings")
+        self.ratings = usable_ratings(with_row_address(self.ids))
+
+
+class Exports(RatingSource):
+    """CSV files, or a Parquet table of their lines. The line read last settles ties."""
+
+    time_order = ("ts", "line_id")
+    precedence = ("line_id",)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    @cached_property
+    def ids(self) -> DataFrame:
+        return typed_ids(read_unnumbered_lines(self._spark, self._path))
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        return accepted_ratings(read_lines(self._spark, self._path)).drop("file_name")
+
+    @property
+    def users(self) -> DataFrame:
+        return self.ratings
+
+
+def open_ratings(spark: SparkSession, path: str) -> RatingSource:
+    """Open the ratings at `path` as a `History` or as `Exports`, whichever they are."""
+    is_history = holds_parquet(spark, path) and "raw_line" not in spark.read.parquet(path).columns
+    return History(spark, path) if is_history else Exports(spark, path)

@@ -17,25 +17,32 @@ from reelkin.sources.tables import holds_parquet, read_parquet
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines at `path`: a CSV file, a folder or pattern of them, or a Parquet table of lines."""
+def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines` but sure to have only ``raw_line``, which saves a pass over CSV files."""
     if holds_parquet(spark, path):
         return read_parquet(spark, path, "rating_lines")
-    return _read_text_lines(spark, path)
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "raw_line")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines at `path`: a CSV file, a folder or pattern of them, or a Parquet table of lines."""
+    lines = read_unnumbered_lines(spark, path)
+    return lines if "line_id" in lines.columns else _in_reading_order(lines)
 
 
-def _read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def _in_reading_order(text_scan: DataFrame) -> DataFrame:
     """Number text lines from 1 in reading order, taking files by name.
 
-    Each block of a file is numbered where it is read. Only the blocks' sizes are put in order.
+    Each block of a file is numbered where it is read. Only the blocks' sizes, one row for each
+    input split, are put in order.
     """
     block = ["file_name", "block_start"]
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        text_scan.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("raw_line"),
+            "raw_line",
         )
     )
     blocks = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.defaults import WEEK_SECONDS
+from reelkin.operators.attribution import list_outcomes, period_of
 from reelkin.operators.feed import rate_deliveries
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.ratings import LINK
-from reelkin.operators.serving import list_outcomes, period_of, shown_lists
+from reelkin.operators.serving import shown_lists
 from reelkin.sources.commits import CommitLog, KeyedTable
 from reelkin.sources.scratch import materialize
 from reelkin.streaming.runner import StreamJob

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH, MIN_ACTIVITY, TWIN_THRESHOLD
 from reelkin.functions.similarity import Banding, jaccard, n_shared
-from reelkin.jobs.updates import add_to_sets, sets_table
 from reelkin.operators.copies import CopyGroups
 from reelkin.operators.feed import rate_deliveries, rate_events
 from reelkin.operators.joins import lookup_join
@@ -17,6 +16,7 @@ from reelkin.operators.ratings import distinct_keys, movie_sets, newest_rows
 from reelkin.sources import artifacts, filesystem
 from reelkin.sources.commits import KeyedTable
 from reelkin.sources.scratch import materialize, store
+from reelkin.sources.sets_table import SetsTable
 from reelkin.streaming.runner import StreamJob
 
 # A generous layout: a twin at Jaccard 0.5 is found 94% of the time, one at 0.7 all but always.
@@ -30,10 +30,10 @@ class UserSets(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.sets = sets_table(spark, f"{path}/sets")
+        self.sets = SetsTable(spark, f"{path}/sets")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        add_to_sets(self.sets, batch, number)
+        self.sets.upsert(self.sets.grown_by(batch, before=number), number)
 
     def result(self) -> DataFrame:
         """``user_id, n_movies, movie_ids`` of the users who have enough movies for a twin search."""
@@ -55,8 +55,10 @@ class RecentHistories(StreamJob):
         arrivals = materialize(newest.groupBy("user_id").agg(F.collect_list(F.struct(*order)).alias("new")))
         known = self.histories.read(before=number, matching=arrivals.select("user_id"))
         merged = "sort_array(array_union(new, coalesce(events, array())), false)"
-        histories = arrivals.join(known, "user_id", "left")
-        self.histories.upsert(histories.selectExpr("user_id", f"slice({merged}, 1, {self.k}) AS events"), number)
+        histories = arrivals.join(known, "user_id", "left").selectExpr(
+            "user_id", f"slice({merged}, 1, {self.k}) AS events"
+        )
+        self.histories.upsert(histories, number)
 
     def result(self) -> DataFrame:
         """``user_id, pos, event_id, movie_id, ts`` with ``pos`` 1 for a user's newest event."""
@@ -76,16 +78,19 @@ class TwinMatches(StreamJob):
     def __init__(self, spark: SparkSession, path: str, threshold: float = TWIN_THRESHOLD):
         super().__init__(spark, path)
         self.threshold = threshold
-        self.sets = sets_table(spark, f"{path}/sets")
+        self.sets = SetsTable(spark, f"{path}/sets")
         schema = "user_id bigint, n_movies bigint, twin_id bigint, jaccard double"
         self.matches = KeyedTable(spark, f"{path}/matches", schema, ["user_id"])
         self._known_sets, self._index, self._known_users = (
             f"{path}/established/{name}" for name in ("sets", "index", "users")
         )
 
+    def _is_indexed(self) -> bool:
+        return filesystem.exists(self.spark, f"{self._known_users}/_SUCCESS")
+
     def index_history(self, ratings: DataFrame) -> TwinMatches:
         """Index the established users, unless that is done. Of equal sets only the first is needed."""
-        if not filesystem.exists(self.spark, f"{self._known_users}/_SUCCESS"):
+        if not self._is_indexed():
             groups = CopyGroups(movie_sets(ratings)).groups
             sets = store(groups.selectExpr("group_id AS user_id", "n_movies", "movie_ids"), self._known_sets)
             store(band_buckets(signatures_of_sets(sets.drop("n_movies")), MATCH_BANDING), self._index)
@@ -93,11 +98,14 @@ class TwinMatches(StreamJob):
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        if not self._is_indexed():
+            raise RuntimeError("Twin matches need the rating history before their first start.")
         return rate_deliveries(stream)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         established = self.spark.read.schema("user_id bigint").parquet(self._known_users)
-        grown = add_to_sets(self.sets, lookup_join(batch, established, "user_id", "left_anti"), number)
+        grown = self.sets.grown_by(lookup_join(batch, established, "user_id", "left_anti"), before=number)
+        self.sets.upsert(grown, number)
         self.matches.upsert(self._best_matches(grown.where(f"n_movies >= {MIN_ACTIVITY}")), number)
 
     def _best_matches(self, sets: DataFrame) -> DataFrame:

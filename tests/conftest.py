@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelkin.operators import als, joins, least_squares, movie_neighbours, scoring, set_join
+from reelkin.operators import als, copies, joins, least_squares, movie_neighbours, scoring, set_join
 from reelkin.sources import commits
 from tests import made_up
 
@@ -72,6 +72,7 @@ def as_if_large(monkeypatch):
     """Shrink every size limit, so that small tables take the paths meant for very large ones."""
     limits = {
         joins: {"BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 6, "TILE_ROWS": 3, "PROFILE_SHARE": 1.0},
+        copies: {"CHUNK_USERS": 3},
         set_join: {"RARE_MOVIE_SETS": 4},
         movie_neighbours: {"TILE_MOVIES": 25, "SHARD_LINKS": 300},
         scoring: {"BLOCK_VALUES": 100, "SHARD_QUERIES": 25},

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from reelkin.operators import als
-from reelkin.operators.als import AlsSettings, FactorModel, TrainingSet
+from reelkin.operators.als import TrainingSet
+from reelkin.operators.factor_model import AlsSettings, FactorModel
 from reelkin.plans import content, factors
 from reelkin.plans.sql_views import LATEST
 from reelkin.sources.scratch import materialize
@@ -65,7 +66,8 @@ def test_so_does_the_fit_for_data_beyond_spark_ml(spark, links, monkeypatch):
 def test_values_are_fitted_beyond_spark_ml_too(spark, monkeypatch):
     monkeypatch.setattr(als, "MAX_ML_DEGREE", 3)
     cells = [(user, movie, (user - 2.5) * (movie - 1.5)) for user in range(6) for movie in range(7)]
-    fitted = TrainingSet(spark.createDataFrame(cells, SCHEMA)).fit_values(AlsSettings(2, 1e-4, sweeps=1))
+    settings = AlsSettings(rank=2, reg=1e-4, sweeps=1, implicit=False)
+    fitted = TrainingSet(spark.createDataFrame(cells, SCHEMA)).fit(settings)
     users, movies = vectors(fitted.users), vectors(fitted.movies)
     assert max(abs(users[user] @ movies[movie] - value) for user, movie, value in cells) < 0.05
 

@@ -13,7 +13,7 @@ from reelkin.plans.sql_views import FIELDS
 from reelkin.sources.ratings_csv import read_lines
 from reelkin.sources.tables import table_path
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.made_up import HEADER, write_table, write_tables
+from tests.made_up import GUEST, HEADER, write_table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -88,8 +88,9 @@ def test_merging_a_feed_in_parts_equals_merging_it_once(spark, odd_dir, feed_par
 
 
 def test_refreshing_a_split_equals_splitting_from_scratch(spark, odd_dir, odd_tables, feed_parts, tmp_path):
+    history = table_path(odd_dir, "ratings")
     for feed in feed_parts:
-        changes = updates.refresh_split(spark, table_path(odd_dir, "ratings"), feed, f"{tmp_path}/table")
+        changes = updates.refresh_split(spark, history, feed, f"{tmp_path}/table", f"{tmp_path}/changes")
     assert_same_rows(changes.select("change_kind").distinct(), [("same",)])
     events = {event[0]: event[1:5] for event in odd_tables["rating_feed"] if event[5] == "rate"}
     together = write_tables(tmp_path / "all", ratings=[*odd_tables["ratings"], *events.values()])
@@ -97,13 +98,15 @@ def test_refreshing_a_split_equals_splitting_from_scratch(spark, odd_dir, odd_ta
     assert_matches_sql(stored.drop("source_file", "source_row"), splits.CHRONOLOGICAL_SPLIT_SQL, together)
 
 
-def test_a_repeated_feed_leaves_the_stored_sets_untouched(spark, odd_dir, tmp_path):
-    sets = updates.sets_table(spark, str(tmp_path))
-    feed = spark.read.parquet(table_path(odd_dir, "rating_feed"))
-    assert not updates.add_to_sets(sets, feed).isEmpty()
-    files = sorted(tmp_path.rglob("*"))
-    assert updates.add_to_sets(sets, feed).isEmpty()
-    assert sorted(tmp_path.rglob("*")) == files
+def test_a_repeated_feed_leaves_the_stored_sets_untouched(spark, command, odd_dir, tmp_path):
+    inputs = (table_path(odd_dir, name) for name in ("ratings", "rating_feed"))
+    update = ("update-twins", *inputs, tmp_path / "sets", tmp_path / "changes")
+    command(*update)
+    assert not spark.read.parquet(f"{tmp_path}/changes").isEmpty()
+    files = sorted((tmp_path / "sets").rglob("*"))
+    command(*update)
+    assert spark.read.parquet(f"{tmp_path}/changes").isEmpty()
+    assert sorted((tmp_path / "sets").rglob("*")) == files
 
 
 def test_each_split_can_be_read_alone_even_if_a_rerun_empties_it(spark, command, exports, odd_dir, tmp_path):
@@ -161,8 +164,8 @@ def test_the_twin_study_reports_exact_correlations_and_resumes(spark, command, e
 
 def test_random_pairs_can_come_from_the_twins_and_cohorts_may_lack_a_mean(spark, exports, tmp_path):
     (tmp_path / "pairs.csv").write_text("user1,user2,jaccard\n900,901,1.0\n902,901,0.5\n")
-    correlated = twins.validate_twins(spark, f"{tmp_path}/pairs.csv", str(exports), str(tmp_path), pool="twins")
-    assert twins.cohort_summary(correlated).first() == (2, 0, None, 3, 0, None, ["900:901", "900:902", "901:902"])
+    pairs = twins.validate_twins(spark, f"{tmp_path}/pairs.csv", str(exports), str(tmp_path), pool="twins")
+    assert twins.cohort_summary(pairs).first() == (2, 0, None, 3, 0, None, ["900:901", "900:902", "901:902"])
     assert (tmp_path / "validation_stats.txt").read_text().splitlines() == [
         "No valid twin correlations computed.",
         "No valid random correlations computed.",
@@ -194,6 +197,15 @@ def test_the_recommender_study_picks_the_best_model_and_resumes(spark, command,
     assert offered.count() == offered.join(train, offered.columns, "left_anti").count() > 0
 
 
+def test_a_model_of_a_split_by_time_serves_newcomers(spark, command, odd_dir, tmp_path):
+    command("split-by-time", table_path(odd_dir, "ratings"), tmp_path / "splits")
+    command("train-als", tmp_path / "splits", tmp_path / "model", "--rank", 3)
+    command("recommend-new", tmp_path / "model", table_path(odd_dir, "rating_feed"), tmp_path / "lists")
+    lists = dict(rows_of(spark.read.parquet(f"{tmp_path}/lists").drop("scores")))
+    assert GUEST not in lists
+    assert len(lists[510]) == len(set(lists[511])) == 100
+
+
 def test_tuning_without_users_names_the_first_grid_point_and_no_metrics(spark, empty_dir):
     grid = [(rank, reg) for rank in (10, 20, 50) for reg in (0.01, 0.05, 0.1)]
     expected = [(n, *point, 0, 0, None, n == 1, *[None] * 5) for n, point in enumerate(grid, start=1)]

@@ -68,7 +68,8 @@ def test_factors_score_train_ratings_far_above_the_rest(result_of, sql, split):
         UNION ALL SELECT 'movie', movie_id, count(*) FROM train GROUP BY ALL"""
     assert_same_rows([row[:3] for row in rows], sql(counts))
     assert all(len(values) == 50 and min(values) >= 0 for *_, values in rows)
-    users, movies = ({row[1]: np.array(row[3]) for row in rows if row[0] == kind} for kind in ("user", "movie"))
+    users = {entity: np.array(values) for kind, entity, _, values in rows if kind == "user"}
+    movies = {entity: np.array(values) for kind, entity, _, values in rows if kind == "movie"}
     on_train = np.mean([users[user] @ movies[movie] for user, own in split.seen.items() for movie in own])
     assert on_train > 3 * np.mean([*users.values()], axis=0) @ np.mean([*movies.values()], axis=0)
 
@@ -106,13 +107,16 @@ def test_movies_close_in_factor_space_share_their_audience(result_of, sql):
     audiences = {movie: set(users) for movie, users in sorted(raters) if len(users) >= 5}
 
     def overlap(pairs) -> float:
-        return np.mean([len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b]) for a, b in pairs])
+        sides = ((audiences[first], audiences[second]) for first, second in pairs)
+        return np.mean([len(a & b) / len(a | b) for a, b in sides])
 
     rows = sorted(rows_of(result_of(factors.als_similar_movies)))
     assert [row[:2] for row in rows] == [(movie, pos) for movie in audiences for pos in range(1, 11)]
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3], row[2]))
     cosines = {(movie, neighbour): cosine for movie, _, neighbour, cosine in rows}
-    assert all(a != b and 0 <= cosine == cosines.get((b, a), cosine) <= 1 for (a, b), cosine in cosines.items())
+    for (movie, neighbour), cosine in cosines.items():
+        assert movie != neighbour
+        assert 0 <= cosine == cosines.get((neighbour, movie), cosine) <= 1
     assert overlap(cosines) > 2 * overlap(combinations([*audiences][:: len(audiences) // 300], 2))
 
 
@@ -122,7 +126,8 @@ def test_predicted_stars_beat_the_mean(result_of, sql):
     assert_same_rows([row[:3] for row in rows], wanted)
     *_, actual, predicted = zip(*rows)
     assert 0.5 <= min(predicted) <= max(predicted) <= 5
-    assert rmse(actual, predicted) < 0.95 * rmse(actual, sql(f"WITH {SPLIT} SELECT avg(rating) FROM train")[0])
+    [(train_mean,)] = sql(f"WITH {SPLIT} SELECT avg(rating) FROM train")
+    assert rmse(actual, predicted) < 0.95 * rmse(actual, train_mean)
 
 
 def test_content_predicts_cold_movies_better_than_the_users_mean(result_of, sql):
@@ -136,7 +141,7 @@ def test_content_predicts_cold_movies_better_than_the_users_mean(result_of, sql)
     assert rmse(actual, predicted) < 0.98 * rmse(actual, [means[user] for user in users])
 
 
-def test_taste_segments_are_tight_and_numbered_by_first_user(result_of, sql):
+def test_taste_segments_are_tight_and_numbered_by_first_user(result_of, sample_dir):
     counts = run_sql(
         f"""WITH {SETS}, genres AS (
             SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies)

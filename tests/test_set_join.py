@@ -47,7 +47,8 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, threshold, rare_limit):
     groups = spark.createDataFrame([(n, sorted(s)) for n, s in sets], "group_id long, movie_ids array<long>")
     found = similar_groups(materialize(groups), float(threshold))
     assert len(expected) > 25
-    assert_same_rows(found.selectExpr("least(group1, group2)", "greatest(group1, group2)", "n_common"), expected)
+    ordered = found.selectExpr("least(group1, group2)", "greatest(group1, group2)", "n_common")
+    assert_same_rows(ordered, expected)
 
 
 def test_a_threshold_too_low_for_the_filters_is_refused(spark):

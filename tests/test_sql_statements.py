@@ -65,6 +65,8 @@ def checks(request, side_by_side, odd_dir, empty_dir):
     return started
 
 
-@pytest.mark.parametrize(("name", "tables"), [*product(STATED, ["odd"]), *product(EMPTY_SENSITIVE, ["empty"])])
+@pytest.mark.parametrize(
+    ("name", "tables"), [*product(STATED, ["odd"]), *product(EMPTY_SENSITIVE, ["empty"])]
+)
 def test_on_small_tables(checks, name, tables):
     checks[name, tables].result()
