@@ -66,6 +66,14 @@ class ContentFeatures:
             .agg(list_in_order("coalesce(relevance, 0D)").alias("vector"))
         )
 
+    def regressors(self) -> DataFrame:
+        """Stored ``movie_id, features``: each vector less the mean of all, followed by a constant 1."""
+        means = ", ".join(f"avg(vector[{index}])" for index in range(self.length))
+        centre = self.movies.selectExpr(f"CAST(array({means}) AS array<double>)").scalar()
+        features = "array_append(zip_with(vector, centre, (value, mean) -> float(value - mean)), 1F)"
+        centred = self.movies.withColumn("centre", centre).selectExpr("movie_id", f"{features} AS features")
+        return materialize(centred)
+
 
 def recommend_by_content(
     ratings: DataFrame, content: ContentFeatures, k: int = SHORT_LIST_LENGTH
@@ -92,28 +100,18 @@ def predict_from_content(current: DataFrame, content: ContentFeatures, wanted: D
     """
     current = materialize(current)
     biases = fit_biases(current, CENTRING_SWEEPS)
-    means = ", ".join(f"avg(vector[{index}])" for index in range(content.length))
-    centre = content.movies.selectExpr(f"CAST(array({means}) AS array<double>)").scalar()
-    centred = "array_append(zip_with(vector, centre, (value, mean) -> value - mean), 1D)"
-    features = materialize(
-        content.movies.withColumn("centre", centre).selectExpr(
-            "movie_id", f"CAST({centred} AS array<float>) AS features"
-        )
-    )
+    features = content.regressors()
     identity = np.eye(content.length + 1)
 
     # A shrunk bias is the movie's mean deviation times this weight, so it serves as the target.
     trust = f"n_ratings / (n_ratings + {SHRINKAGE}) AS weight"
-    quality = biases.movies.selectExpr("0L AS everyone", "movie_id", trust, "bias AS target")
+    quality = materialize(biases.movies.selectExpr("0L AS everyone", "movie_id", trust, "bias AS target"))
     shared = solve_per_key(quality, "everyone", features, SHARED_RIDGE * identity)
-    movies = materialize(
-        features.withColumn("weights", shared.select("solution").scalar()).select(
-            "movie_id", "features", dot("features", "weights").alias("appeal")
-        )
-    )
+    weighted = features.withColumn("weights", shared.select("solution").scalar())
+    movies = materialize(weighted.select("movie_id", "features", dot("features", "weights").alias("appeal")))
 
-    history = rows_of_users(current, wanted)
-    residuals = biases.with_baseline(history).selectExpr(*LINK, "1D AS weight", "rating - baseline AS target")
+    history = biases.with_baseline(rows_of_users(current, wanted))
+    residuals = materialize(history.selectExpr(*LINK, "1D AS weight", "rating - baseline AS target"))
     personal = solve_per_key(residuals, "user_id", features, PERSONAL_RIDGE * identity)
     users = materialize(biases.users.join(personal, "user_id", "left"))
 

@@ -19,8 +19,9 @@ from reelkin.sources.scratch import materialize, store
 from reelkin.sources.sets_table import SetsTable
 from reelkin.streaming.runner import StreamJob
 
-# A generous layout: a twin at Jaccard 0.5 is found 94% of the time, one at 0.7 all but always.
-MATCH_BANDING = Banding(21, 3)
+# A generous layout. It finds a twin at Jaccard 0.5 with chance 0.79, and one at 0.7 with 0.999.
+MATCH_BANDING = Banding(24, 4)
+MATCH_HASHES = MATCH_BANDING.n_bands * MATCH_BANDING.band_size
 
 
 class UserSets(StreamJob):
@@ -93,7 +94,8 @@ class TwinMatches(StreamJob):
         if not self._is_indexed():
             groups = CopyGroups(movie_sets(ratings)).groups
             sets = store(groups.selectExpr("group_id AS user_id", "n_movies", "movie_ids"), self._known_sets)
-            store(band_buckets(signatures_of_sets(sets.drop("n_movies")), MATCH_BANDING), self._index)
+            signatures = signatures_of_sets(sets.drop("n_movies"), MATCH_HASHES)
+            store(band_buckets(signatures, MATCH_BANDING), self._index)
             store(distinct_keys(ratings, "user_id"), self._known_users)
         return self
 
@@ -109,7 +111,7 @@ class TwinMatches(StreamJob):
         self.matches.upsert(self._best_matches(grown.where(f"n_movies >= {MIN_ACTIVITY}")), number)
 
     def _best_matches(self, sets: DataFrame) -> DataFrame:
-        signatures = materialize(signatures_of_sets(sets))
+        signatures = materialize(signatures_of_sets(sets, MATCH_HASHES))
         found = look_up(signatures, artifacts.read_index(self.spark, self._index), MATCH_BANDING)
         known = artifacts.read_sets(self.spark, self._known_sets).toDF("match_id", "n_known", "known_ids")
         similar = (
