@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -119,6 +120,45 @@ def contending_cells(cells: pa.RecordBatch, audiences: np.ndarray, k: int) -> pa
     return cells.filter(among_best(slot1) | among_best(slot2))
 
 
+def _membership(movies: np.ndarray, bounds: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """A 0/1 matrix with a row for each set and a column for each of some ascending movies."""
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    wanted = np.isin(movies, columns)
+    members = np.zeros((len(bounds) - 1, len(columns)), np.float32)
+    members[rows[wanted], np.searchsorted(columns, movies[wanted])] = 1
+    return members
+
+
+def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Marks the `k` highest scores of each row, the leftmost on ties."""
+    cut = max(scores.shape[1] - k, 0)
+    floor = np.partition(scores, cut, axis=1)[:, [cut]]
+    above, tied = scores > floor, scores == floor
+    return above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
+
+
+def compare_chunks(batches: Batches, ratio: Fraction, best: int | None) -> Batches:
+    """For each two chunks of ``sets`` with ascending ``ids``, the pairs whose Jaccard reaches `ratio`.
+
+    With `best`, only the pairs that are among that many closest for one of their sets.
+    """
+    for batch in batches:
+        for row in range(len(batch)):
+            ids1, ids2 = (batch[name][row].values.to_numpy() for name in ("ids1", "ids2"))
+            sets1, sets2 = (_flat(batch[name][row].values) for name in ("sets1", "sets2"))
+            shared = np.intersect1d(sets1[0], sets2[0])
+            n_common = (_membership(*sets1, shared) @ _membership(*sets2, shared).T).astype(np.int64)
+            n_union = np.diff(sets1[1])[:, None] + np.diff(sets2[1]) - n_common
+            kept = n_common * ratio.denominator >= n_union * ratio.numerator
+            if best is not None:
+                # One more allows for a set's match with itself.
+                similarity = n_common / n_union
+                kept &= _first_best(similarity, best + 1) | _first_best(similarity.T, best + 1).T
+            first, second = np.nonzero(np.triu(kept, 1) if ids1[0] == ids2[0] else kept)
+            pairs = {"group1": ids1[first], "group2": ids2[second], "n_common": n_common[first, second]}
+            yield pa.RecordBatch.from_pydict(pairs)
+
+
 def gram_sums(batches: Batches) -> Batches:
     """Yields, for each batch, the sum of the outer squares of its ``vector`` rows, as one list."""
     for batch in batches:

@@ -94,7 +94,7 @@ class CopyGroups:
             units = units.selectExpr("*", f"explode({members}) AS user{n}")
         return _once_per_pair(units).select(*PAIR, *carried)
 
-    def top_user_pairs(self, search: Callable[[DataFrame], DataFrame], k: int) -> DataFrame:
+    def top_user_pairs(self, search: Callable[[], DataFrame], k: int) -> DataFrame:
         """``pos, user1, user2, jaccard`` of the `k` most similar pairs, smaller ids first on ties.
 
         `search` finds the similar pairs of different groups. Those score below 1, so it is not
@@ -104,7 +104,7 @@ class CopyGroups:
         group_pairs = self.inner_pairs()
         n_perfect = group_pairs.selectExpr("sum(group_size1 / 2 * (group_size1 - 1))").first()[0]
         if (n_perfect or 0) < k:
-            group_pairs = group_pairs.unionByName(search(self.groups).select(group_pairs.columns))
+            group_pairs = group_pairs.unionByName(search().select(group_pairs.columns))
         groups = ("group1", "group2")
         best = group_pairs.orderBy(F.desc("jaccard"), F.least(*groups), F.greatest(*groups))
         best = materialize(best.limit(k))

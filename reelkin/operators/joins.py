@@ -32,18 +32,19 @@ TILE_ROWS = 1_000
 PROFILE_SHARE = 0.02
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+def spread(rows: DataFrame, *keys: str | Column, growth: int = 1) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of a step that does much work on few bytes.
 
     Spark sizes partitions by bytes and would otherwise hand such a step to very few tasks.
-    Rows that come from small files get just one partition per core.
+    Rows that come from small files get just one partition per core. A step that multiplies the
+    rows gets `growth` times as many partitions, to keep their size.
     """
     spark = rows.sparkSession
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_cores = spark.sparkContext.defaultParallelism
     if n_cores < n_partitions and fits_broadcast(rows):
         n_partitions = n_cores
-    return rows.repartition(n_partitions, *keys)
+    return rows.repartition(n_partitions * growth, *keys)
 
 
 @contextmanager
@@ -66,6 +67,10 @@ def fits_broadcast(table: DataFrame) -> bool:
     return total > 0
 
 
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _estimated_key_rows(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     profile = rows.select(keys).sample(PROFILE_SHARE, seed=SEED).dropna()
     return profile.groupBy(keys).agg((F.count("*") / PROFILE_SHARE).alias(name))
@@ -93,7 +98,7 @@ def lookup_join(
     `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If `facts` is costly to compute,
     `skewed_like` can name a cheaper table, of some of the key columns, in which to find hot keys.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
@@ -115,6 +120,11 @@ def lookup_join(
     return joined
 
 
+def with_suffix(rows: DataFrame, suffix: int, *shared: str) -> DataFrame:
+    """One side of a self-join: every column except the `shared` ones gets the suffix."""
+    return rows.toDF(*(name if name in shared else f"{name}{suffix}" for name in rows.columns))
+
+
 def attach_to_pairs(
     pairs: DataFrame, table: DataFrame, key: str = "user_id", side: str = "user"
 ) -> DataFrame:
@@ -129,29 +139,38 @@ def attach_to_pairs(
         named = pairs.select(F.explode(F.array(*members)).alias(key)).distinct()
         table = materialize(table.join(materialize(named), key, "left_semi"))
     attached = pairs
-    for member, suffix in zip(members, "12"):
-        lookup = table.toDF(*(member if name == key else name + suffix for name in table.columns))
+    for suffix, member in enumerate(members, start=1):
+        lookup = with_suffix(table, suffix, key).withColumnRenamed(key, member)
         attached = lookup_join(attached, lookup, member, skewed_like=pairs.select(member))
     return attached
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner join for keys that may be crowded on both sides, such as the buckets of an index.
-
-    A crowded key is cut into a grid of tiles. Each left row goes to one row of the grid and each
-    right row to one column, so every match is made once and no task gets the whole key.
-    Both sides are read twice, so they should be cheap to compute from stored tables.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
+def crowded_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The stored keys with more than `TILE_ROWS` rows on a side, and the size of each one's grid."""
+    keys = _as_list(on)
     sizes = _estimated_key_rows(left, keys, "_left").unionByName(
         _estimated_key_rows(right, keys, "_right"), allowMissingColumns=True
     )
-    grids = materialize(
+    return materialize(
         sizes.where(F.greatest("_left", "_right") > TILE_ROWS)
         .groupBy(keys)
         .agg(*(F.ceil(F.max(side) / TILE_ROWS).alias(side) for side in ("_left", "_right")))
     )
 
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], grids: DataFrame | None = None
+) -> DataFrame:
+    """Inner join for keys that may be crowded on both sides, such as the buckets of an index.
+
+    A crowded key is cut into a grid of tiles. Each left row goes to one row of the grid and each
+    right row to one column, so every match is made once and no task gets the whole key. Both sides
+    are read once more to find the `crowded_keys`, unless those are passed as `grids`.
+    """
+    keys = _as_list(on)
+    if grids is None:
+        grids = crowded_keys(left, right, keys)
+
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         sized = lookup_join(rows, grids, keys, "left").fillna(1, [own, other])
         placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))

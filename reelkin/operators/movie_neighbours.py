@@ -114,8 +114,9 @@ def recommend_from_movies(
         F.expr("collect_list(struct(neighbour_id, jaccard)) AS votes")
     )
     own = "array(struct(movie_id AS neighbour_id, double(NULL) AS jaccard))"
+    voters = spread(links, "user_id", growth=SHORT_LIST_LENGTH)
     scores = (
-        lookup_join(spread(links, "user_id"), materialize(ballots), "movie_id", "left")
+        lookup_join(voters, materialize(ballots), "movie_id", "left")
         .sortWithinPartitions("user_id")
         .selectExpr("user_id", f"inline(coalesce(concat(votes, {own}), {own}))")
         .groupBy("user_id", F.col("neighbour_id").alias("movie_id"))

@@ -11,7 +11,8 @@ It rests on three filters, none of which can lose a similar pair:
   the sets differ in movies.
 
 ``c`` is set by the size level of the smaller set, which keeps the keys of a set in proportion to
-its size. The pairs that pass are verified on their whole sets.
+its size. The pairs that pass are verified on their whole sets. Large groups of near copies, which no
+filter can thin out, are taken out of the join as `Crowds`.
 """
 
 from __future__ import annotations
@@ -24,7 +25,15 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import TWIN_THRESHOLD
 from reelkin.functions.similarity import jaccard, n_shared
-from reelkin.operators.joins import attach_to_pairs, lookup_join, spread, tiled_join
+from reelkin.operators.crowds import Crowds
+from reelkin.operators.joins import (
+    attach_to_pairs,
+    crowded_keys,
+    lookup_join,
+    spread,
+    tiled_join,
+    with_suffix,
+)
 from reelkin.operators.ratings import row_counts
 from reelkin.sources.scratch import materialize
 
@@ -41,29 +50,90 @@ BITMAP = ("bits_a", "bits_b", "bits_c", "bits_d")
 MIN_THRESHOLD = Fraction(1, 8)
 
 
-def similar_groups(
-    groups: DataFrame,
-    threshold: float = TWIN_THRESHOLD,
-    labels: Sequence[str] = (),
-    only: str = "true",
-) -> DataFrame:
-    """Every pair of different rows whose ``movie_ids`` reach a Jaccard similarity of `threshold`.
+class SetJoin:
+    """The pairs of different rows whose ``movie_ids`` reach a Jaccard similarity of `threshold`.
 
-    `groups` is a stored table with a unique ``group_id`` and sets of five or more movies. Each pair
-    comes once, as ``group1, group2, n_common, jaccard`` and the other columns with the suffixes 1
-    and 2. `only` is a condition on the suffixed `labels` columns that limits the search.
+    `groups` is a stored table with a unique ``group_id`` and sets of five or more movies. `only`
+    limits the search by a symmetric condition on the `labels` columns, with the suffixes 1 and 2.
     """
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    if not MIN_THRESHOLD <= ratio <= 1:
-        raise ValueError(f"The threshold must lie between {MIN_THRESHOLD} and 1.")
-    candidates = _candidates(materialize(_rarest_first(groups, labels)), ratio, labels, only)
-    sizes = ("size(movie_ids1)", "size(movie_ids2)")
-    return (
-        attach_to_pairs(spread(candidates, "group1", "group2"), groups, "group_id", "group")
-        .withColumn("n_common", n_shared("movie_ids1", "movie_ids2"))
-        .where(f"n_common >= {_needed(ratio, *sizes)}")
-        .withColumn("jaccard", jaccard("n_common", *sizes))
-    )
+
+    def __init__(
+        self,
+        groups: DataFrame,
+        threshold: float = TWIN_THRESHOLD,
+        labels: Sequence[str] = (),
+        only: str = "true",
+    ):
+        self._ratio = Fraction(threshold).limit_denominator(1_000_000)
+        if not MIN_THRESHOLD <= self._ratio <= 1:
+            raise ValueError(f"The threshold must lie between {MIN_THRESHOLD} and 1.")
+        self._groups, self._labels, self._only = groups, labels, only
+        ordered = materialize(_rarest_first(groups, labels))
+        self._smaller, self._larger = (
+            _join_keys(role, self._ratio, labels) for role in _roles(ordered, self._ratio)
+        )
+        self._crowded_keys = crowded_keys(self._smaller, self._larger, "key")
+        self._crowds = None if self._crowded_keys.isEmpty() else self._find_crowds()
+
+    def pairs(self, best: int | None = None) -> DataFrame:
+        """Each pair once: ``group1, group2, n_common, jaccard``, and the other columns with suffixes.
+
+        With `best`, a pair may be left out unless it is among that many closest, lower ids first,
+        for one of its sets.
+        """
+        found = self._candidates()
+        if self._crowds:
+            inside = self._crowds.inside_pairs(self._groups, self._ratio, self._labels, self._only, best)
+            found = found.unionByName(inside)
+        return self._verified(found)
+
+    def links(self) -> DataFrame:
+        """``group1, group2`` of enough similar pairs to connect the same sets as all of them do."""
+        links = self._verified(self._candidates()).select("group1", "group2")
+        return links.union(self._crowds.members.select("group_id", "crowd")) if self._crowds else links
+
+    def _candidates(self) -> DataFrame:
+        """The pairs, other than those within a crowd, that pass all filters."""
+        if self._crowds:
+            matches = self._crowds.outside_matches(self._smaller, self._larger)
+        else:
+            sides = with_suffix(self._smaller, 1, "key"), with_suffix(self._larger, 2, "key")
+            matches = tiled_join(*sides, "key", self._crowded_keys)
+        return _unverified(
+            matches.where("size1 < size2 OR (size1 = size2 AND group_id1 < group_id2)")
+            .where(f"least(rest1, rest2) + shiftleft(2, level1) >= {_needed(self._ratio, 'size1', 'size2')}")
+            .where(_may_be_similar(self._ratio))
+            .where(self._only)
+            .groupBy("group_id1", "group_id2")
+            .agg(F.expr("count(*) >= shiftleft(1, min(level1)) AS enough_keys"))
+            .where("enough_keys")
+        )
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The similar ones of some pairs. Where ``n_common`` is null, the sets are intersected."""
+        sizes = ("size(movie_ids1)", "size(movie_ids2)")
+        return (
+            attach_to_pairs(pairs, self._groups, "group_id", "group")
+            .withColumn("n_common", F.coalesce("n_common", n_shared("movie_ids1", "movie_ids2")))
+            .where(f"n_common >= {_needed(self._ratio, *sizes)}")
+            .withColumn("jaccard", jaccard("n_common", *sizes))
+        )
+
+    def _find_crowds(self) -> Crowds | None:
+        """Offer the first set under each crowded key, as a leader, to the similar sets under it."""
+        keyed = lookup_join(self._larger, self._crowded_keys, "key", "left_semi")
+        firsts = keyed.groupBy("key").agg(F.min(F.struct("group_id", "size", *BITMAP)).alias("first"))
+        leaders = materialize(with_suffix(firsts.select("key", "first.*"), 2, "key"))
+        offers = lookup_join(with_suffix(keyed, 1, "key"), leaders, "key").where(_may_be_similar(self._ratio))
+        similar = self._verified(_unverified(offers.select("group_id1", "group_id2").distinct()))
+        crowds = Crowds(similar.selectExpr("group1 AS group_id", "group2 AS leader"))
+        return None if crowds.members.isEmpty() else crowds
+
+
+def _unverified(matches: DataFrame) -> DataFrame:
+    """Distinct matches as pairs whose ``n_common`` is still to be counted, spread out for that work."""
+    pairs = matches.selectExpr("group_id1 AS group1", "group_id2 AS group2", "bigint(NULL) AS n_common")
+    return spread(pairs, "group1", "group2")
 
 
 def _ceiling(ratio: Fraction, amount: str) -> str:
@@ -76,6 +146,13 @@ def _needed(ratio: Fraction, size1: str, size2: str) -> str:
     return _ceiling(ratio / (1 + ratio), f"{size1} + {size2}")
 
 
+def _may_be_similar(ratio: Fraction) -> str:
+    """SQL for whether the sizes and bitmaps of two sets leave room for them to be similar."""
+    differing_bits = " + ".join(f"bit_count({word}1 ^ {word}2)" for word in BITMAP)
+    allowed = f"size1 + size2 - 2 * {_needed(ratio, 'size1', 'size2')}"
+    return f"greatest(abs(size1 - size2), {differing_bits}) <= {allowed}"
+
+
 def _level(size: str) -> str:
     """SQL for the level of a set of this size."""
     return f"(length(bin({size} div {MOVIES_PER_CLASS})) - 1)"
@@ -85,7 +162,7 @@ def _rarest_first(groups: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each set's size, bitmap and ``movies`` from the rarest on, of which ``n_rare`` are rare."""
     movies = "explode(movie_ids) AS movie_id"
     audiences = materialize(row_counts(groups.selectExpr(movies), "movie_id"))
-    links = spread(groups, "group_id").selectExpr("group_id AS group", *labels, movies)
+    links = spread(groups, "group_id").selectExpr("group_id", *labels, movies)
     bit = f"pmod(hash(movie_id), {64 * len(BITMAP)})"
     words = (
         F.expr(f"bit_xor(if({bit} div 64 = {index}, shiftleft(1L, {bit} % 64), 0)) AS {word}")
@@ -93,7 +170,7 @@ def _rarest_first(groups: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
     return (
         lookup_join(links, audiences, "movie_id")
-        .groupBy("group", *labels)
+        .groupBy("group_id", *labels)
         .agg(
             F.expr("int(count(*)) AS size"),
             F.expr(f"int(count_if(n_rows <= {RARE_MOVIE_SETS})) AS n_rare"),
@@ -103,42 +180,24 @@ def _rarest_first(groups: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, ratio: Fraction, labels: Sequence[str], only: str) -> DataFrame:
-    """``group1, group2`` of the pairs that pass all filters, the smaller set first."""
-    # The smaller set of a pair fixes the level. The larger one tries each level a partner can have.
+def _roles(sets: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The sets as the smaller and as the larger of a pair, each with ``level`` and ``partner_size``.
+
+    The smaller set fixes the level. The larger one tries each level that a partner can have.
+    """
     as_smaller = sets.selectExpr("*", f"{_level('size')} AS level", "size AS partner_size")
     fewest = _ceiling(ratio, "size")
     levels = f"explode(sequence({_level(fewest)}, {_level('size')})) AS level"
-    level_start = f"if(level = 0, 0, shiftleft({MOVIES_PER_CLASS}, level))"
-    as_larger = sets.selectExpr("*", levels).selectExpr(
-        "*", f"greatest({fewest}, {level_start}) AS partner_size"
-    )
-    carried = ["group", "size", "level", *BITMAP, *labels]
-    smaller, larger = (
-        _join_keys(side, ratio, carried).toDF("key", *(name + suffix for name in ["rest", *carried]))
-        for side, suffix in ((as_smaller, "1"), (as_larger, "2"))
-    )
-
-    needed = _needed(ratio, "size1", "size2")
-    differing = " + ".join(f"bit_count({word}1 ^ {word}2)" for word in BITMAP)
-    return (
-        tiled_join(smaller, larger, "key")
-        .where("size1 < size2 OR (size1 = size2 AND group1 < group2)")
-        .where(f"least(size1, least(rest1, rest2) + shiftleft(2, level1)) >= {needed}")
-        .where(f"{differing} <= size1 + size2 - 2 * {needed}")
-        .where(only)
-        .groupBy("group1", "group2")
-        .agg(F.expr("count(*) >= shiftleft(1, min(level1)) AS enough_keys"))
-        .where("enough_keys")
-        .drop("enough_keys")
-    )
+    partner_size = f"greatest({fewest}, if(level = 0, 0, shiftleft({MOVIES_PER_CLASS}, level)))"
+    return as_smaller, sets.selectExpr("*", levels).selectExpr("*", f"{partner_size} AS partner_size")
 
 
-def _join_keys(sets: DataFrame, ratio: Fraction, carried: Sequence[str]) -> DataFrame:
+def _join_keys(sets: DataFrame, ratio: Fraction, labels: Sequence[str]) -> DataFrame:
     """The keys under which each set meets partners of at least ``partner_size`` at its ``level``.
 
     ``rest`` counts the set's movies that come after those of the ``key``.
     """
+    carried = ["group_id", "size", "level", *BITMAP, *labels]
     depth = f"int(size - {_needed(ratio, 'size', 'partner_size')} + shiftleft(2, level)) AS depth"
     sets = sets.selectExpr("*", depth)
     singles = sets.selectExpr(

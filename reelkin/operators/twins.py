@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from reelkin.operators.graphs import connected_components
 from reelkin.operators.joins import attach_to_pairs, lookup_join
 from reelkin.operators.ordering import top_per_group
 from reelkin.operators.pairs import both_directions
-from reelkin.operators.set_join import similar_groups
+from reelkin.operators.set_join import SetJoin
 from reelkin.sources.scratch import materialize
 
 
@@ -23,14 +23,15 @@ class TwinSearch:
 
     def __init__(self, sets: DataFrame, threshold: float = TWIN_THRESHOLD):
         self._copies = CopyGroups(sets)
-        self._search = partial(similar_groups, threshold=threshold)
+        self._threshold = threshold
 
-    def _similar_groups(self) -> DataFrame:
-        return self._search(self._copies.groups)
+    @cached_property
+    def _join(self) -> SetJoin:
+        return SetJoin(self._copies.groups, self._threshold)
 
     def pairs(self) -> DataFrame:
         """``user1, user2, n_common, n_union, jaccard`` of every pair of twins."""
-        across = self._similar_groups().selectExpr(
+        across = self._join.pairs().selectExpr(
             *GROUP_PAIR, "n_common", "n_movies1 + n_movies2 - n_common AS n_union", "jaccard"
         )
         within = self._copies.inner_pairs("n_movies AS n_common", "n_movies AS n_union")
@@ -38,14 +39,14 @@ class TwinSearch:
 
     def top_pairs(self, k: int = TOP_PAIRS) -> DataFrame:
         """``pos, user1, user2, jaccard`` of the `k` closest pairs, smaller ids first on ties."""
-        return self._copies.top_user_pairs(self._search, k)
+        return self._copies.top_user_pairs(lambda: self._join.pairs(best=k), k)
 
     def nearest(self, k: int = SHORT_LIST_LENGTH) -> DataFrame:
         """``user_id, neighbour_id, jaccard, pos`` of each user's `k` closest twins.
 
         Copies share one shortlist of `k` + 1 users, from which each strikes out only themselves.
         """
-        similar = self._similar_groups().select("group1", "group2", "jaccard")
+        similar = self._join.pairs(best=k + 1).select("group1", "group2", "jaccard")
         near = both_directions(similar, "group", ["group_id", "other"]).unionByName(
             self._copies.inner_pairs().selectExpr("group1 AS group_id", "group2 AS other", "jaccard")
         )
@@ -58,7 +59,7 @@ class TwinSearch:
 
     def segments(self) -> DataFrame:
         """``user_id, segment_id, segment_size``, where chains of twins make up a segment."""
-        edges = self._similar_groups().selectExpr("group1 AS node1", "group2 AS node2")
+        edges = self._join.links().toDF("node1", "node2")
         components = connected_components(edges).toDF("group_id", "component")
         placed = self._copies.groups.join(components, "group_id", "left").selectExpr(
             "group_id", "group_size", "coalesce(component, group_id) AS component"
@@ -71,7 +72,7 @@ class TwinSearch:
 
     def recommendations(self, k: int = LIST_LENGTH) -> DataFrame:
         """``user_id, movie_id, n_twins, best_jaccard, pos``: what most of a user's twins have seen."""
-        offers = self._similar_groups().selectExpr(
+        offers = self._join.pairs().selectExpr(
             "jaccard",
             """stack(2,
                 group1, group_size2, array_except(movie_ids2, movie_ids1),
@@ -114,7 +115,8 @@ def twin_changes(
         .withColumn("group_id", F.monotonically_increasing_id())
     )
     changed = (
-        similar_groups(versions, threshold, labels=["state"], only="state1 + state2 <> 0")
+        SetJoin(versions, threshold, labels=["state"], only="state1 + state2 <> 0")
+        .pairs()
         .groupBy(F.expr("least(owner1, owner2) AS group1"), F.expr("greatest(owner1, owner2) AS group2"))
         .agg(F.expr("sum(sign(state1 + state2)) AS balance"))
         .where("balance <> 0")

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelkin.operators import als, copies, joins, least_squares, movie_neighbours, scoring, set_join
+from reelkin.operators import als, copies, crowds, joins, least_squares, movie_neighbours, scoring, set_join
 from reelkin.sources import commits
 from tests import made_up
 
@@ -73,6 +73,7 @@ def as_if_large(monkeypatch):
     limits = {
         joins: {"BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 6, "TILE_ROWS": 3, "PROFILE_SHARE": 1.0},
         copies: {"CHUNK_USERS": 3},
+        crowds: {"MIN_CROWD": 2, "CHUNK_SETS": 7},
         set_join: {"RARE_MOVIE_SETS": 4},
         movie_neighbours: {"TILE_MOVIES": 25, "SHARD_LINKS": 300},
         scoring: {"BLOCK_VALUES": 100, "SHARD_QUERIES": 25},

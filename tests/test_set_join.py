@@ -6,12 +6,14 @@ from itertools import combinations
 
 import pytest
 
-from reelkin.operators import set_join
-from reelkin.operators.set_join import similar_groups
+from reelkin.operators import crowds, joins, set_join
+from reelkin.operators.set_join import SetJoin
 from reelkin.operators.twins import TwinSearch
+from reelkin.plans import similarity
 from reelkin.sources.artifacts import SETS_SCHEMA
 from reelkin.sources.scratch import materialize
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.made_up import ratings_of, write_tables
 
 
 def borderline_sets(threshold: Fraction) -> list[set]:
@@ -45,7 +47,7 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, threshold, rare_limit):
         if len(a & b) >= threshold * len(a | b)
     ]
     groups = spark.createDataFrame([(n, sorted(s)) for n, s in sets], "group_id long, movie_ids array<long>")
-    found = similar_groups(materialize(groups), float(threshold))
+    found = SetJoin(materialize(groups), float(threshold)).pairs()
     assert len(expected) > 25
     ordered = found.selectExpr("least(group1, group2)", "greatest(group1, group2)", "n_common")
     assert_same_rows(ordered, expected)
@@ -53,7 +55,7 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, threshold, rare_limit):
 
 def test_a_threshold_too_low_for_the_filters_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
-        similar_groups(spark.range(1), 0.05)
+        SetJoin(spark.range(1), 0.05)
 
 
 def test_a_huge_group_of_copies_is_never_paired_off(spark):
@@ -65,6 +67,34 @@ def test_a_huge_group_of_copies_is_never_paired_off(spark):
     assert_same_rows(nearest, [(1, 0, 1), (1, 2, 2), (199_999, 0, 1), (199_999, 1, 2)])
 
 
+def test_crowds_of_near_copies_change_no_result(spark, monkeypatch, tmp_path):
+    """Three overlapping crowds, with members that are twins of some but not all of the others."""
+    monkeypatch.setattr(joins, "PROFILE_SHARE", 1.0)
+    monkeypatch.setattr(joins, "TILE_ROWS", 10)
+    monkeypatch.setattr(set_join, "RARE_MOVIE_SETS", 30)
+    monkeypatch.setattr(crowds, "MIN_CROWD", 5)
+    monkeypatch.setattr(crowds, "CHUNK_SETS", 30)
+    rng = random.Random(8)
+    sets = {
+        user: {*rng.sample(range(start, start + 14), rng.randint(10, 14)), rng.randrange(100, 140)}
+        for user, start in enumerate([0, 4, 50] * 70)
+    }
+    feed = [(n, rng.randrange(210), rng.randrange(60), 3.0, 1, "rate", 1) for n in range(150)]
+    folder = write_tables(tmp_path, ratings=ratings_of(sets), rating_feed=feed)
+
+    stored = materialize(similarity.user_movie_sets(spark, folder))
+    join = SetJoin(stored.withColumnRenamed("user_id", "group_id"))
+    assert max(join.links().count(), join.pairs(best=1).count()) < join.pairs().count() / 2
+
+    search = TwinSearch(stored)
+    assert_matches_sql(search.pairs(), similarity.SIMILAR_PAIRS_EXACT_SQL, folder)
+    assert_matches_sql(search.top_pairs(), similarity.TOP_EXACT_PAIRS_SQL, folder)
+    assert_matches_sql(search.nearest(), similarity.NEAREST_USERS_SQL, folder)
+    assert_matches_sql(search.segments(), similarity.TWIN_SEGMENTS_SQL, folder)
+    changes = similarity.incremental_twin_search(spark, folder)
+    assert_matches_sql(changes, similarity.INCREMENTAL_TWIN_SEARCH_SQL, folder)
+
+
 def test_top_pairs_reach_across_groups_when_copies_run_out(spark):
     base = [1, 2, 3, 4, 5]
     sets = {9: base, 2: base, 5: [*base, 6], 1: [*base, 6], 3: [*base, 7], 4: [11, 12, 13, 14, 15]}
