@@ -53,10 +53,10 @@ class Banding(NamedTuple):
         )
         return min(layouts, key=lambda b: np.abs(collision_chance(similarity, *b) - step).sum())
 
-    def bucket(self, signature: str, band: str) -> Column:
-        """The bucket of a signature in a band (from 0): a 64-bit digest of the band and its values."""
-        values = (f"{signature}[{band} * {self.band_size} + {offset}]" for offset in range(self.band_size))
-        return F.expr(f"xxhash64({band}, {', '.join(values)})")
+    def buckets(self, signature: str) -> Column:
+        """An array with each band's bucket: a 64-bit digest of the band's number and values."""
+        values = ", ".join(f"{signature}[band * {self.band_size} + {at}]" for at in range(self.band_size))
+        return F.expr(f"transform(sequence(0, {self.n_bands - 1}), band -> xxhash64(band, {values}))")
 
 
 def collision_chance(similarity, n_bands, band_size):

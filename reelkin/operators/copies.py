@@ -19,6 +19,9 @@ from reelkin.sources.scratch import materialize
 
 GROUP_PAIR = ["group1", "group2", "group_size1", "group_size2"]
 
+# SQL for the number of pairs of users that a pair of groups stands for.
+N_USER_PAIRS = "if(group1 = group2, group_size1 * (group_size1 - 1) div 2, group_size1 * group_size2)"
+
 # About the most members of a group that are gathered in one row.
 CHUNK_USERS = 500
 

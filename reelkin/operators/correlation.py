@@ -19,6 +19,7 @@ from reelkin.operators.pairs import (
     users_of_pairs,
 )
 from reelkin.operators.ratings import LINK, current_ratings, rows_of_users
+from reelkin.operators.reports import union_all
 from reelkin.sources.scratch import materialize
 
 
@@ -145,8 +146,7 @@ def _candidates(ratings: DataFrame, mains: DataFrame, minor_edges: DataFrame) ->
         "user_id", "explode(slice(best, 1, depth)) AS movie_id"
     )
     return (
-        votes.unionByName(heads, allowMissingColumns=True)
-        .unionByName(ratings.selectExpr(*LINK, "true AS seen"), allowMissingColumns=True)
+        union_all([votes, heads, ratings.selectExpr(*LINK, "true AS seen")])
         .groupBy(LINK)
         .agg(
             F.expr("count(weight) AS n_votes"),

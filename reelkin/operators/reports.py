@@ -24,8 +24,8 @@ def each_of(values: Iterable[str | int]) -> Column:
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several tables that have the same columns."""
-    return reduce(DataFrame.unionByName, parts)
+    """The rows of several tables, by column name. A column is null in a part that lacks it."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def complete_rows(
