@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from reelkin.jobs import ingest, recommenders, studies, twins, updates
 from reelkin.plans.catalog import all_queries
+from reelkin.sources.outputs import store
 from reelkin.sources.tables import read_parquet
 from reelkin.streaming.charts import DailyTrending, TopMovies
 from reelkin.streaming.landing import FeedLanding
@@ -60,7 +61,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
         raise SystemExit(f"There is no query {name!r}. Choose from: {', '.join(sorted(queries))}")
     result = queries[name](spark, data_dir)
     if output:
-        result.write.parquet(output, mode="overwrite")
+        store(result, output)
     else:
         result.show()
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.ratings import LINK
 from reelkin.sources.commits import KeyedTable
+from reelkin.sources.outputs import store
 from reelkin.sources.ratings_csv import RATING_COLUMNS, accepted_ratings, parse_lines, read_lines
-from reelkin.sources.scratch import materialize, store
+from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import SCHEMAS, holds_parquet
 
 

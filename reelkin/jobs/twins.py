@@ -14,8 +14,9 @@ from reelkin.operators.minhash import signatures_of_sets, top_candidate_pairs
 from reelkin.operators.pairs import PAIR, draw_pairs, smaller_first, users_of_pairs
 from reelkin.operators.ratings import movie_sets
 from reelkin.sources import artifacts
+from reelkin.sources.outputs import store
 from reelkin.sources.rating_source import open_ratings
-from reelkin.sources.scratch import materialize, store
+from reelkin.sources.scratch import materialize
 
 # The correlation report: its lines by cohort, the line for a cohort without a mean, its file names.
 REPORT_LINES = {

@@ -16,8 +16,9 @@ from reelkin.operators.ratings import LINK, movie_sets, row_counts, usable_ratin
 from reelkin.operators.splitting import HOLDOUTS, label_by_recency, relabel_with
 from reelkin.operators.twins import twin_changes
 from reelkin.sources.commits import CommitLog, KeyedTable
+from reelkin.sources.outputs import store
 from reelkin.sources.rating_source import History
-from reelkin.sources.scratch import materialize, store
+from reelkin.sources.scratch import materialize
 from reelkin.sources.sets_table import SetsTable
 from reelkin.sources.tables import SCHEMAS, read_parquet
 

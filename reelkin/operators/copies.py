@@ -111,6 +111,7 @@ class CopyGroups:
         groups = ("group1", "group2")
         best = group_pairs.orderBy(F.desc("jaccard"), F.least(*groups), F.greatest(*groups))
         best = materialize(best.limit(k))
+        # Both broadcasts are bounded by k: at most 2k groups, with k + 1 members each.
         named = best.select(F.explode(F.array(*groups)).alias("group_id"))
         members = self.members(first=k + 1).join(F.broadcast(named), "group_id", "left_semi")
         for n in "12":

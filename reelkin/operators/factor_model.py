@@ -25,7 +25,8 @@ from reelkin.operators.ordering import list_in_order
 from reelkin.operators.ratings import LINK, distinct_keys
 from reelkin.operators.scoring import as_ranked_rows, best_movies
 from reelkin.sources import filesystem
-from reelkin.sources.scratch import materialize, store
+from reelkin.sources.outputs import store
+from reelkin.sources.scratch import materialize
 
 _EXPLAINED_SCHEMA = """
     user_id bigint,

@@ -31,7 +31,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
 
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first `k` rows of a table, numbered from 1 in ``pos``."""
+    """The first `k` rows of a table, numbered from 1 in ``pos``. Only those `k` meet in one task."""
     position = F.row_number().over(Window.orderBy(*order)).cast("long")
     return rows.orderBy(*order).limit(k).withColumn("pos", position)
 

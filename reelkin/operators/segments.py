@@ -64,6 +64,7 @@ def cluster_profiles(profiles: DataFrame, k: int = N_SEGMENTS, seed: int = SEED)
     settled = spread(points, "user_id").sortWithinPartitions("user_id")
     model = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, tol=TOLERANCE).fit(settled)
     assigned = model.transform(points)
+    # One row per cluster, so this is small enough to order in one task and to broadcast.
     segments = (
         assigned.groupBy("prediction")
         .agg(

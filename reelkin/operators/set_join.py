@@ -89,8 +89,10 @@ class SetJoin:
 
     def links(self) -> DataFrame:
         """``group1, group2`` of enough similar pairs to connect the same sets as all of them do."""
-        links = self._verified(self._candidates()).select("group1", "group2")
-        return links.union(self._crowds.members.select("group_id", "crowd")) if self._crowds else links
+        if self._crowds is None or self._labels:
+            return self.pairs().select("group1", "group2")
+        outside = self._verified(self._candidates()).select("group1", "group2")
+        return outside.union(self._crowds.members.select("group_id", "crowd"))
 
     def _candidates(self) -> DataFrame:
         """The pairs, other than those within a crowd, that pass all filters."""

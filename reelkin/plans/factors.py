@@ -28,7 +28,8 @@ from reelkin.operators.reports import as_entities
 from reelkin.operators.scoring import as_lists
 from reelkin.operators.splitting import WAITING, label_by_recency
 from reelkin.plans.inputs import feed_events, history_split, stored_history_split, usable_history
-from reelkin.sources.scratch import materialize, scratch_path, store
+from reelkin.sources.outputs import store
+from reelkin.sources.scratch import materialize, scratch_path
 from reelkin.sources.tables import read_table, table_path
 
 # The best known settings for a history of tens of millions of ratings.

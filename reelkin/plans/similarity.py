@@ -13,7 +13,8 @@ from reelkin.operators.ratings import distinct_links, movie_sets
 from reelkin.operators.twins import TwinSearch
 from reelkin.plans.sql_views import FIELDS, LINKS, SETS, TWINS
 from reelkin.sources.artifacts import read_pairs_csv
-from reelkin.sources.scratch import materialize, scratch_path, store
+from reelkin.sources.outputs import store
+from reelkin.sources.scratch import materialize, scratch_path
 from reelkin.sources.tables import read_table, table_path
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.splitting import SPLITS
 from reelkin.sources import filesystem
+from reelkin.sources.outputs import store
 from reelkin.sources.tables import SCHEMAS
 
 log = logging.getLogger("reelkin")
@@ -54,12 +55,11 @@ def write_splits(labelled: DataFrame, path: str) -> DataFrame:
 
     Each can be read alone from ``path/split=<name>``, even if it is empty.
     """
-    spark = labelled.sparkSession
-    labelled.where(F.col("split").isin(*SPLITS)).write.parquet(path, "overwrite", partitionBy="split")
+    stored = store(labelled.where(F.col("split").isin(*SPLITS)), path, partition_by="split")
     for folder in (f"{path}/split={name}" for name in SPLITS):
-        if not filesystem.exists(spark, folder):
+        if not filesystem.exists(labelled.sparkSession, folder):
             labelled.drop("split").limit(0).write.parquet(folder)
-    return spark.read.schema(labelled.schema).parquet(path)
+    return stored
 
 
 def read_splits(spark: SparkSession, path: str) -> DataFrame:

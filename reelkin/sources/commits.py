@@ -35,16 +35,13 @@ class CommitLog:
         found = sorted(int(marker.split("/")[-2].removeprefix("commit=")) for marker in markers)
         return [number for number in found if before is None or number < before]
 
-    def append(
-        self, rows: DataFrame, number: int | None = None, partition_by: str | None = None
-    ) -> int:
+    def append(self, rows: DataFrame, number: int | None = None, partition_by: str | None = None) -> None:
         """Commit `rows` as `number`, by default the next; a finished commit is never redone."""
         finished = self.numbers()
         if number is None:
             number = max(finished, default=-1) + 1
         if number not in finished:
             rows.write.parquet(self._folder(number), mode="overwrite", partitionBy=partition_by)
-        return number
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of some commits, by default all, each with the number of its ``commit``."""
@@ -87,9 +84,10 @@ class KeyedTable:
         """
         snapshot, changes = self._open_commits(before)
         base, later = self._snapshots.read(snapshot), self._changes.read(changes)
-        if matching is not None:
-            base, later = (rows.join(matching, matching.columns, "left_semi") for rows in (base, later))
-        return self._merged(base, later) if changes else base.drop("commit")
+        if matching is None:
+            return self._merged(base, later) if changes else base.drop("commit")
+        wanted = base.unionByName(later).join(matching, matching.columns, "left_semi")
+        return self._winners(wanted) if changes else wanted.drop("commit")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Offer `rows` as commit `number`, by default the next; a finished one is never redone."""

@@ -43,6 +43,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def first_name_without(spark: SparkSession, path: str, prefixes: tuple[str, ...]) -> str | None:
+    """The name of a file at `path`, or of an entry in it, that has none of the prefixes."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return next((name for name in names if not name.startswith(prefixes)), None)
+
+
 def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
     """Write a short UTF-8 file under exactly this name; readers never see half of it."""
     system, target = _resolve(spark, path)

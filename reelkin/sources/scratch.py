@@ -66,12 +66,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as a Parquet folder, replacing an earlier one, and return the stored copy."""
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into scratch space, and return the stored copy."""
-    return store(rows, scratch_path(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,8 @@ from reelkin.operators.ordering import top_per_group
 from reelkin.operators.ratings import distinct_keys, movie_sets, newest_rows
 from reelkin.sources import artifacts, filesystem
 from reelkin.sources.commits import KeyedTable
-from reelkin.sources.scratch import materialize, store
+from reelkin.sources.outputs import store
+from reelkin.sources.scratch import materialize
 from reelkin.sources.sets_table import SetsTable
 from reelkin.streaming.runner import StreamJob
 
@@ -111,7 +112,7 @@ class TwinMatches(StreamJob):
         self.matches.upsert(self._best_matches(grown.where(f"n_movies >= {MIN_ACTIVITY}")), number)
 
     def _best_matches(self, sets: DataFrame) -> DataFrame:
-        signatures = materialize(signatures_of_sets(sets, MATCH_HASHES))
+        signatures = signatures_of_sets(sets, MATCH_HASHES)
         found = look_up(signatures, artifacts.read_index(self.spark, self._index), MATCH_BANDING)
         known = artifacts.read_sets(self.spark, self._known_sets).toDF("match_id", "n_known", "known_ids")
         similar = (

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelkin.operators import joins
 from reelkin.operators.joins import attach_to_pairs, fits_broadcast, lookup_join, tiled_join
-from reelkin.sources.scratch import materialize, store
+from reelkin.sources.outputs import store
+from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 
 

@@ -67,7 +67,7 @@ def test_a_huge_group_of_copies_is_never_paired_off(spark):
     assert_same_rows(nearest, [(1, 0, 1), (1, 2, 2), (199_999, 0, 1), (199_999, 1, 2)])
 
 
-def test_crowds_of_near_copies_change_no_result(spark, monkeypatch, tmp_path):
+def test_crowds_of_near_copies_change_no_result(spark, side_by_side, monkeypatch, tmp_path):
     """Three overlapping crowds, with members that are twins of some but not all of the others."""
     monkeypatch.setattr(joins, "PROFILE_SHARE", 1.0)
     monkeypatch.setattr(joins, "TILE_ROWS", 10)
@@ -82,17 +82,22 @@ def test_crowds_of_near_copies_change_no_result(spark, monkeypatch, tmp_path):
     feed = [(n, rng.randrange(210), rng.randrange(60), 3.0, 1, "rate", 1) for n in range(150)]
     folder = write_tables(tmp_path, ratings=ratings_of(sets), rating_feed=feed)
 
+    changes = side_by_side(similarity.incremental_twin_search, folder)
     stored = materialize(similarity.user_movie_sets(spark, folder))
-    join = SetJoin(stored.withColumnRenamed("user_id", "group_id"))
-    assert max(join.links().count(), join.pairs(best=1).count()) < join.pairs().count() / 2
 
+    def pair_counts(_) -> list[int]:
+        join = SetJoin(stored.withColumnRenamed("user_id", "group_id"))
+        return [pairs.count() for pairs in (join.pairs(), join.pairs(best=1), join.links())]
+
+    counts = side_by_side(pair_counts)
     search = TwinSearch(stored)
     assert_matches_sql(search.pairs(), similarity.SIMILAR_PAIRS_EXACT_SQL, folder)
     assert_matches_sql(search.top_pairs(), similarity.TOP_EXACT_PAIRS_SQL, folder)
     assert_matches_sql(search.nearest(), similarity.NEAREST_USERS_SQL, folder)
     assert_matches_sql(search.segments(), similarity.TWIN_SEGMENTS_SQL, folder)
-    changes = similarity.incremental_twin_search(spark, folder)
-    assert_matches_sql(changes, similarity.INCREMENTAL_TWIN_SEARCH_SQL, folder)
+    assert_matches_sql(changes.result(), similarity.INCREMENTAL_TWIN_SEARCH_SQL, folder)
+    n_pairs, n_closest, n_links = counts.result()
+    assert max(n_closest, n_links) < n_pairs / 2
 
 
 def test_top_pairs_reach_across_groups_when_copies_run_out(spark):

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from reelkin.sources import commits, filesystem
 from reelkin.sources.commits import KeyedTable
+from reelkin.sources.outputs import store
 from reelkin.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
 from tests.comparison import assert_same_rows
 
@@ -39,6 +40,15 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_an_output_never_replaces_other_files(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for mistaken in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            store(spark.range(1), str(mistaken))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_text_file_is_replaced_whole(spark, tmp_path):
     for lines in (["a long first version"], ["é", "two"]):
         filesystem.write_lines(spark, f"{tmp_path}/new/report.txt", lines)
