@@ -7,8 +7,14 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from reelkin.operators.als import TrainingSet, interactions_of
+from reelkin.operators.evaluation import ground_truth
+from reelkin.operators.ratings import usable_ratings
+from reelkin.operators.tuning import evaluate_model
 from reelkin.plans import content, factors
+from reelkin.plans.inputs import feed_events, usable_history
 from reelkin.plans.sql_views import CHART, RATED, SETS, SPLIT, USABLE
+from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows_of, run_sql
 
 USABLE_EVENTS = f"""{USABLE}, {RATED}, events AS (
@@ -91,6 +97,14 @@ def test_unseen_lists_are_full_personal_and_beat_the_chart(result_of, split, que
     assert gain_over_chart(lists, split.test, split.chart) > 1.1
 
 
+def test_blending_ranks_test_movies_higher_than_factors_alone(result_of, split):
+    def reciprocal_ranks(query) -> float:
+        lists = rows_of(result_of(query).select(["user_id", "movie_ids"]))
+        return sum(1 / (ids.index(split.test[user]) + 1) for user, ids in lists if split.test[user] in ids)
+
+    assert reciprocal_ranks(factors.blended_reranking) > reciprocal_ranks(factors.als_unseen_recommendations)
+
+
 def test_new_users_are_served_better_than_by_the_chart(result_of, sql, split):
     rows = rows_of(result_of(factors.als_fold_in_new_users))
     newcomers = f"""WITH {USABLE_EVENTS}
@@ -172,6 +186,17 @@ def test_a_refresh_takes_up_the_feed_and_keeps_other_lists_steady(result_of, sql
     assert np.mean([movie in result.movie_ids[user] for user, movie in fresh]) > 0.35
 
 
+def test_a_refresh_predicts_later_ratings_better_than_the_stale_model(spark, sample_dir, sql):
+    [(halfway,)] = sql("SELECT median(ts) FROM rating_feed")
+    history = usable_history(spark, sample_dir)
+    events = usable_ratings(feed_events(spark, sample_dir)).drop("event_id")
+    earlier = events.where(f"ts <= {halfway}")
+    truth = materialize(ground_truth(events.where(f"ts > {halfway}"), active_users=history))
+    stale = TrainingSet(interactions_of(history)).fit(factors.COMPACT_MODEL)
+    refreshed = stale.refreshed(materialize(interactions_of(history.unionByName(earlier))), earlier)
+    assert evaluate_model(refreshed, truth).recall_at_k > evaluate_model(stale, truth).recall_at_k
+
+
 def test_explanations_name_the_users_own_movies(result_of, split):
     rows = result_of(factors.als_recommendation_explanations).to_pandas()
     assert len(rows) == 10 * len(split.seen)
