@@ -32,19 +32,21 @@ TILE_ROWS = 1_000
 PROFILE_SHARE = 0.02
 
 
-def spread(rows: DataFrame, *keys: str | Column, growth: int = 1) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that does much work on few bytes.
-
-    Spark sizes partitions by bytes and would otherwise hand such a step to very few tasks.
-    Rows that come from small files get just one partition per core. A step that multiplies the
-    rows gets `growth` times as many partitions, to keep their size.
-    """
+def partitions_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, but at most one per core for rows from small files."""
     spark = rows.sparkSession
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_cores = spark.sparkContext.defaultParallelism
-    if n_cores < n_partitions and fits_broadcast(rows):
-        n_partitions = n_cores
-    return rows.repartition(n_partitions * growth, *keys)
+    return n_cores if n_cores < n_partitions and fits_broadcast(rows) else n_partitions
+
+
+def spread(rows: DataFrame, *keys: str | Column, growth: int = 1) -> DataFrame:
+    """Hash rows over a fixed number of partitions, ahead of a step that does much work on few bytes.
+
+    Spark sizes partitions by bytes and would otherwise hand such a step to very few tasks. A step
+    that multiplies the rows gets `growth` times as many partitions, to keep their size.
+    """
+    return rows.repartition(partitions_for(rows) * growth, *keys)
 
 
 @contextmanager

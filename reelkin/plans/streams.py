@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelkin.operators.joins import partitions_for
 from reelkin.plans.sql_views import RATED, RECENT, SETS
 from reelkin.sources.scratch import scratch_path
 from reelkin.sources.tables import read_table
@@ -15,7 +16,9 @@ from reelkin.streaming.users import RecentHistories, TwinMatches, UserSets
 
 
 def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.catch_up(*(replay(job.spark, data_dir, name) for name in job.inputs))
+    streams = (replay(job.spark, data_dir, name) for name in job.inputs)
+    n_partitions = max(partitions_for(read_table(job.spark, data_dir, name)) for name in job.inputs)
+    return job.catch_up(*streams, state_partitions=n_partitions)
 
 
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:

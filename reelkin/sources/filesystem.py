@@ -54,6 +54,9 @@ def first_name_without(spark: SparkSession, path: str, prefixes: tuple[str, ...]
 def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
     """Write a short UTF-8 file under exactly this name; readers never see half of it."""
     system, target = _resolve(spark, path)
+    if system.getUri().getScheme() == "file":
+        # No checksum file beside it, which an edit by hand would invalidate.
+        system = _java_class(spark, "FileSystem").getLocal(system.getConf()).getRawFileSystem()
     draft = _java_class(spark, "Path")(target.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,8 @@ REPLAY_BATCHES = 3
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_settings_lock = threading.Lock()
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -44,6 +49,23 @@ def replay(
     return read_stream(spark, folder, name, math.ceil(len(table.inputFiles()) / n_batches))
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the moment in which a starting stream takes its own copy of them."""
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint in the folder `path`.
 
@@ -71,8 +93,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume: for the data at hand, or for good with a trigger such as ``1 minute``."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume: for the data at hand, or for good with an `interval` such as ``1 minute``.
+
+        The first start fixes the number of state partitions, by default the session's shuffle partitions.
+        """
 
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
@@ -86,15 +113,13 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(handle)
         )
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-        try:
+        settings = {STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, DISK_STATE_STORE)}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _session_settings(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Work through the data at hand, and return the `result`."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, state_partitions=state_partitions).awaitTermination()
         return self.result()

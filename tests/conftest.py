@@ -14,6 +14,8 @@ from reelkin.operators import als, copies, crowds, joins, least_squares, movie_n
 from reelkin.sources import commits
 from tests import made_up
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -26,7 +28,7 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -50,7 +50,10 @@ def test_a_job_that_stops_within_a_batch_resumes_exactly(spark, odd_dir, odd_tab
 
 def test_a_replay_comes_in_several_batches_and_invalid_events_are_kept_apart(spark, odd_dir, tmp_path):
     job = FeedLanding(spark, str(tmp_path))
-    job.catch_up(replay(spark, odd_dir, "rating_feed"))
+    settings = spark.conf.getAll
+    job.catch_up(replay(spark, odd_dir, "rating_feed"), state_partitions=2)
+    assert spark.conf.getAll == settings
+    assert sorted(path.name for path in (tmp_path / "checkpoint/state/0").glob("[0-9]")) == ["0", "1"]
     assert job.events.numbers() == [0, 1, 2]
     assert_same_rows(job.quarantine.read().select("status").distinct(), [("invalid",)])
     assert_same_rows(job.events.read().select("status").distinct(), [("ok",), ("early",), ("late",)])
