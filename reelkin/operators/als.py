@@ -17,11 +17,11 @@ from reelkin.sources.scratch import materialize
 # Spark ML numbers users and movies with 32 bits, and gives all interactions of one of them to a
 # single task. Data beyond either limit is fitted with `solve_factors`, which has neither.
 MAX_ML_ENTITIES = 2**31 - 1
-MAX_ML_DEGREE = 2_000_000
+MAX_ML_DEGREE = 1_000_000
 
 # Spark ML's blocks: enough for one machine's cores, and more as the interactions grow.
 MIN_BLOCKS = 8
-LINKS_PER_BLOCK = 5_000_000
+LINKS_PER_BLOCK = 2_000_000
 
 # Sweeps between two checkpoints of Spark ML's factors in the shared folder.
 CHECKPOINT_SWEEPS = 3

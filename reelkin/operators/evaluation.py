@@ -60,37 +60,37 @@ def with_truth(lists: DataFrame, truth: DataFrame) -> DataFrame:
     return lists.join(truth, "user_id")
 
 
-def restrict_truth_to_list(judged: DataFrame) -> DataFrame:
+def restrict_truth_to_list(scorable: DataFrame) -> DataFrame:
     """Keep only the true movies that were recommended, and only the users who have one left.
 
     Recall and hit rate are then 1 by construction; the other metrics show how well the list is
     ordered for the users it serves at all.
     """
     return (
-        judged.withColumn("true_movie_ids", F.array_intersect("true_movie_ids", "movie_ids"))
+        scorable.withColumn("true_movie_ids", F.array_intersect("true_movie_ids", "movie_ids"))
         .withColumn("n_true", F.array_size("true_movie_ids").cast("long"))
         .where("n_true > 0")
     )
 
 
-def score_lists(judged: DataFrame, k: str | int = LIST_LENGTH) -> DataFrame:
+def score_lists(scorable: DataFrame, k: str | int = LIST_LENGTH) -> DataFrame:
     """Add ``n_hits``, ``avg_precision``, ``ndcg``, ``precision_at_k`` and ``recall_at_k``.
 
-    `judged` holds a list and a truth in each row. `k` is the cut-off, or a column that holds it.
+    `scorable` holds a list and a truth in each row. `k` is the cut-off, or a column that holds it.
     """
-    hits = judged.where("n_true > 0").withColumn("hits", hit_positions("movie_ids", "true_movie_ids"))
+    hits = scorable.where("n_true > 0").withColumn("hits", hit_positions("movie_ids", "true_movie_ids"))
     return hits.withColumns(list_metrics("hits", "n_true", k)).drop("hits")
 
 
 def ranking_summary(
-    judged: DataFrame, by: Sequence[str] = (), k: str | int = LIST_LENGTH
+    scorable: DataFrame, by: Sequence[str] = (), k: str | int = LIST_LENGTH
 ) -> DataFrame:
     """``n_users`` and the unweighted means of the five `METRICS`, in one pass.
 
     Without `by`, empty input gives 0 users and null metrics.
     """
     return (
-        score_lists(judged, k)
+        score_lists(scorable, k)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_users"),

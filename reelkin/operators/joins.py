@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,8 +61,8 @@ def clustered_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is read from files that total no more than `BROADCAST_BYTES`."""
     total = 0
-    for uri in table.inputFiles():
-        total += filesystem.file_size(table.sparkSession, unquote(uri))
+    for size in filesystem.input_file_sizes(table):
+        total += size
         if total > BROADCAST_BYTES:
             return False
     return total > 0

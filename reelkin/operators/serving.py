@@ -50,8 +50,8 @@ def report_by_cutoff(
     lists: DataFrame, truth: DataFrame, cutoffs: Sequence[int] = CUTOFFS
 ) -> DataFrame:
     """The `ranking_summary` of each model at each cut-off ``k``, also if it reached no one."""
-    judged = with_truth(latest_lists(lists), truth).withColumn("k", each_of(cutoffs))
-    summary = ranking_summary(judged, ["model_name", "k"], "k")
+    scorable = with_truth(latest_lists(lists), truth).withColumn("k", each_of(cutoffs))
+    summary = ranking_summary(scorable, ["model_name", "k"], "k")
     frame = distinct_keys(lists, "model_name").withColumn("k", each_of(cutoffs))
     return frame.join(summary, ["model_name", "k"], "left").fillna(0, ["n_users"])
 
@@ -60,8 +60,8 @@ def report_by_activity(
     lists: DataFrame, truth: DataFrame, ratings: DataFrame, classes: Sequence[int] = ACTIVITY_CLASSES
 ) -> DataFrame:
     """The `ranking_summary` of each model for users with at least ``min_rows`` rating rows."""
-    judged = with_truth(latest_lists(lists), truth)
-    active = judged.join(row_counts(ratings, "user_id"), "user_id", "left").fillna(0, ["n_rows"])
+    scorable = with_truth(latest_lists(lists), truth)
+    active = scorable.join(row_counts(ratings, "user_id"), "user_id", "left").fillna(0, ["n_rows"])
     reached = F.filter(F.lit(list(classes)), lambda bound: bound <= F.col("n_rows"))
     classed = active.withColumn("min_rows", F.array_max(reached).cast("long"))
     return ranking_summary(classed, ["model_name", "min_rows"])

@@ -153,6 +153,13 @@ def random_correlation_baseline(spark: SparkSession, data_dir: str) -> DataFrame
     return draws.join(totals, "draw_no", "left").fillna(0, ["n_pairs", "n_valid"])
 
 
+# Every defined correlation between two users: what the random draws are a sample of.
+ALL_CORRELATIONS_SQL = f"""WITH {LATEST}
+SELECT a.user_id AS user1, b.user_id AS user2, corr(a.rating, b.rating) AS r
+FROM latest a JOIN latest b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
+GROUP BY ALL HAVING min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating)"""
+
+
 def _validate_exact_twins(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     sets = materialize(movie_sets(read_table(spark, data_dir, "ratings")))
     pairs_csv = f"{output}/top_pairs.csv"

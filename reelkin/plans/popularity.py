@@ -57,8 +57,8 @@ GROUP BY holdout, user_scope"""
 def truth_within_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whom the popularity baseline serves, with the held-out movies that it lists."""
     split = history_split(spark, data_dir)
-    judged = holdout_truth(split).withColumn("movie_ids", popularity.chart(split.train_movies))
-    return restrict_truth_to_list(judged).drop("movie_ids")
+    scorable = holdout_truth(split).withColumn("movie_ids", popularity.chart(split.train_movies))
+    return restrict_truth_to_list(scorable).drop("movie_ids")
 
 
 TRUTH_WITHIN_CHART_SQL = f"""WITH {SPLIT}, {CHART}
@@ -134,8 +134,8 @@ def proportional_split_evaluation(spark: SparkSession, data_dir: str) -> DataFra
     """Score the popularity baseline on a split that holds out each user's newest fifth."""
     current = current_ratings(usable_history(spark, data_dir)).drop("n_rows")
     split = Split.from_labelled(materialize(label_newest_share(current)), all_users_warm=True)
-    judged = holdout_truth(split).withColumn("movie_ids", popularity.chart(split.train_movies))
-    return ranking_summary(judged)
+    scorable = holdout_truth(split).withColumn("movie_ids", popularity.chart(split.train_movies))
+    return ranking_summary(scorable)
 
 
 PROPORTIONAL_SPLIT_EVALUATION_SQL = f"""WITH {LATEST}, aged AS (

@@ -67,6 +67,20 @@ def approx_movie_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.audience_estimates(ratings, movies)
 
 
+# The exact counts that `approx_movie_audience` estimates.
+EXACT_AUDIENCES_SQL = """WITH rated AS (
+    FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+), genres AS (
+    SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
+)
+SELECT 'movie' AS group_kind, movie_id::VARCHAR AS group_name, count(*) AS n_rows,
+    count(DISTINCT user_id) AS approx_users
+FROM rated GROUP BY movie_id
+UNION ALL
+SELECT 'genre', genre, count(*), count(DISTINCT user_id)
+FROM rated JOIN genres USING (movie_id) WHERE genre <> '' GROUP BY genre"""
+
+
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of rows per user and per movie, to choose activity minimums by."""
     return profiling.activity_quantiles(read_table(spark, data_dir, "ratings"))

@@ -46,8 +46,8 @@ def _lists_and_truth(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def lists_with_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's latest list for a user, beside the movies that the user rated in the feed."""
     lists, truth = _lists_and_truth(spark, data_dir)
-    judged = with_truth(serving.latest_lists(lists), truth)
-    return judged.select("model_name", "user_id", "movie_ids", "true_movie_ids")
+    scorable = with_truth(serving.latest_lists(lists), truth)
+    return scorable.select("model_name", "user_id", "movie_ids", "true_movie_ids")
 
 
 LISTS_WITH_TRUTH_SQL = f"""WITH {_SCORED}

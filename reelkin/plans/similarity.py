@@ -105,7 +105,7 @@ SIMILAR_PAIRS_EXACT_SQL = f"WITH {TWINS} SELECT * FROM twins"
 
 
 def top_exact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most similar pairs by exact Jaccard, against which the estimated list can be judged."""
+    """The 100 most similar pairs by exact Jaccard, to compare the estimated list with."""
     return _twin_search(spark, data_dir).top_pairs()
 
 

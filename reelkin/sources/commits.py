@@ -37,10 +37,9 @@ class CommitLog:
 
     def append(self, rows: DataFrame, number: int | None = None, partition_by: str | None = None) -> None:
         """Commit `rows` as `number`, by default the next; a finished commit is never redone."""
-        finished = self.numbers()
         if number is None:
-            number = max(finished, default=-1) + 1
-        if number not in finished:
+            number = max(self.numbers(), default=-1) + 1
+        if not filesystem.exists(self.spark, f"{self._folder(number)}/_SUCCESS"):
             rows.write.parquet(self._folder(number), mode="overwrite", partitionBy=partition_by)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Small file operations on any file system that the Spark session can reach."""
+"""Small file operations on any file system that the Spark session can reach.
+
+PySpark has no API for these, so this module, and only this one, calls into the JVM.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -31,10 +35,22 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+def count_input_files(table: DataFrame) -> int:
+    """The number of files that a table is read from."""
+    return len(table._jdf.inputFiles())
+
+
+def input_file_sizes(table: DataFrame) -> Iterator[int]:
+    """The lengths in bytes of the files that a table is read from, fetched only as they are needed."""
+    for uri in table._jdf.inputFiles():
+        system, location = _resolve(table.sparkSession, unquote(uri))
+        yield system.getFileStatus(location).getLen()
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a Hadoop glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

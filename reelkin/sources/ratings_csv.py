@@ -91,9 +91,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         END"""
     )
     fields = _with_fields(lines)
-    judged = _evaluated_once(fields, fields.columns).withColumn("status", status)
+    classified = _evaluated_once(fields, fields.columns).withColumn("status", status)
     values = [f"if(status = 'ok', {name}, NULL) AS {name}" for name in RATING_COLUMNS]
-    return judged.selectExpr(*lines.columns, "status", *values)
+    return classified.selectExpr(*lines.columns, "status", *values)
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether `path` is named like a Parquet file or is a folder of such files."""
-    return path.rstrip("/").endswith(".parquet") or bool(filesystem.glob(spark, f"{path}/*.parquet"))
+    return path.rstrip("/").endswith(".parquet") or filesystem.any_match(spark, f"{path}/*.parquet")
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:

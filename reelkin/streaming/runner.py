@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelkin.sources.filesystem import count_input_files
 from reelkin.sources.scratch import scratch_path, scratch_scope
 from reelkin.sources.tables import SCHEMAS, read_parquet, table_path
 
@@ -42,11 +43,11 @@ def replay(
     """
     folder = table_path(data_dir, name)
     table = read_parquet(spark, folder, name)
-    if len(table.inputFiles()) < n_batches:
+    if count_input_files(table) < n_batches:
         folder = scratch_path(spark, name)
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(folder)
         table = read_parquet(spark, folder, name)
-    return read_stream(spark, folder, name, math.ceil(len(table.inputFiles()) / n_batches))
+    return read_stream(spark, folder, name, math.ceil(count_input_files(table) / n_batches))
 
 
 @contextmanager

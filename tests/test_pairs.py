@@ -14,11 +14,6 @@ from reelkin.plans.sql_views import LATEST
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up import write_tables
 
-ALL_CORRELATIONS = f"""WITH {LATEST}
-SELECT a.user_id, b.user_id, corr(a.rating, b.rating)
-FROM latest a JOIN latest b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
-GROUP BY ALL HAVING min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating)"""
-
 
 def pool(spark, size: int):
     return spark.range(size).selectExpr("id * id - 5 AS user_id")
@@ -52,7 +47,7 @@ def test_draws_depend_on_who_is_in_the_pool_and_on_nothing_else(spark, odd_dir,
 
 
 def test_many_draws_approach_the_correlation_of_all_pairs(spark, odd_dir):
-    defined = [r for *_, r in rows_of(run_sql(ALL_CORRELATIONS, odd_dir))]
+    defined = [r for *_, r in rows_of(run_sql(correlation.ALL_CORRELATIONS_SQL, odd_dir))]
     [(n_users,)] = rows_of(run_sql(f"WITH {LATEST} SELECT count(DISTINCT user_id) FROM latest", odd_dir))
     draws = correlation.random_correlation_baseline(spark, odd_dir).toPandas()
     assert sorted(draws.draw_no) == [*range(1, 1_001)]
@@ -72,7 +67,7 @@ def test_a_constant_side_has_no_correlation_however_it_is_partitioned(spark):
 
 
 def test_twins_and_the_listed_random_pairs_are_averaged_over_defined_correlations(spark, odd_dir):
-    defined = {(a, b): r for a, b, r in rows_of(run_sql(ALL_CORRELATIONS, odd_dir))}
+    defined = {(a, b): r for a, b, r in rows_of(run_sql(correlation.ALL_CORRELATIONS_SQL, odd_dir))}
     summary = correlation.validate_twin_correlation(spark, odd_dir).first()
     cohorts = {
         "twin": {row[1:3] for row in rows_of(run_sql(TOP_EXACT_PAIRS_SQL, odd_dir))},

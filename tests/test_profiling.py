@@ -5,24 +5,12 @@ from collections import Counter
 import pytest
 
 from reelkin.operators.profiling import audience_estimates
-from reelkin.plans.profiles import approx_activity_quantiles, approx_movie_audience
+from reelkin.plans.profiles import EXACT_AUDIENCES_SQL, approx_activity_quantiles, approx_movie_audience
 from tests.comparison import assert_matches_sql, rows_of
 
-EXACT_AUDIENCES = """WITH rated AS (
-    FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
-), genres AS (
-    SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
-)
-SELECT 'movie' AS group_kind, movie_id::VARCHAR AS group_name, count(*) AS n_rows,
-    count(DISTINCT user_id) AS approx_users
-FROM rated GROUP BY movie_id
-UNION ALL
-SELECT 'genre', genre, count(*), count(DISTINCT user_id)
-FROM rated JOIN genres USING (movie_id) WHERE genre <> '' GROUP BY genre"""
-
 
 def test_small_audiences_are_exact(spark, odd_dir):
-    assert_matches_sql(approx_movie_audience(spark, odd_dir), EXACT_AUDIENCES, odd_dir)
+    assert_matches_sql(approx_movie_audience(spark, odd_dir), EXACT_AUDIENCES_SQL, odd_dir)
 
 
 def test_large_audiences_are_close_and_unmoved_by_repeats(spark):
