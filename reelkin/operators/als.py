@@ -14,10 +14,11 @@ from reelkin.operators.reports import as_entities
 from reelkin.operators.splitting import Split
 from reelkin.sources.scratch import materialize
 
-# Spark ML numbers users and movies with 32 bits, and gives all interactions of one of them to a
-# single task. Data beyond either limit is fitted with `solve_factors`, which has neither.
+# Spark ML numbers users and movies with 32 bits. It gives all interactions of one of them to a
+# single task, and its non-negative solver fails on very many. Data beyond either limit is fitted
+# with `solve_factors`, which has neither.
 MAX_ML_ENTITIES = 2**31 - 1
-MAX_ML_DEGREE = 1_000_000
+MAX_ML_DEGREE = 250_000
 
 # Spark ML's blocks: enough for one machine's cores, and more as the interactions grow.
 MIN_BLOCKS = 8
@@ -53,17 +54,27 @@ class TrainingSet:
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit factors for every user and movie of the interactions."""
-        return self._fit_in_pieces(settings) if self._ml_input is None else self._fit_with_spark_ml(settings)
+        if self._ml_input is None:
+            return self._fit_in_pieces(settings)
+        model = self._fit_with_spark_ml(settings)
+        return self._without_collapsed(model) if settings.implicit else model
 
     def _with_numbers(self) -> DataFrame:
         rows = self.interactions
         rows = lookup_join(rows, self._users.selectExpr("user_id", "int(pos) AS user"), "user_id")
-        rows = lookup_join(rows, self._movies.selectExpr("movie_id", "int(pos) AS item"), "movie_id")
-        return materialize(rows.select("user", "item", F.col("strength").cast("float").alias("rating")))
+        rows = lookup_join(rows, self._movies.selectExpr("movie_id", "int(pos) AS movie"), "movie_id")
+        return materialize(rows.select("user", "movie", F.col("strength").cast("float").alias("rating")))
 
     def _fit_with_spark_ml(self, settings: AlsSettings) -> FactorModel:
+        """Fit with movies in the place of Spark ML's users; the model is symmetric in the two.
+
+        Spark ML starts its users at length 1. With many more users than movies that inflates the
+        equations of popular movies beyond 1e7, where its non-negative solver returns only zeros.
+        """
         n_blocks = max(MIN_BLOCKS, self._n_links // LINKS_PER_BLOCK)
         model = ALS(
+            userCol="movie",
+            itemCol="user",
             rank=settings.rank,
             regParam=settings.reg,
             alpha=settings.alpha,
@@ -75,14 +86,22 @@ class TrainingSet:
             numItemBlocks=n_blocks,
             checkpointInterval=CHECKPOINT_SWEEPS,
         ).fit(self._ml_input)
-        users = model.userFactors.toDF("pos", "factors").join(self._users, "pos")
-        movies = model.itemFactors.toDF("pos", "factors").join(self._movies, "pos")
+        users = model.itemFactors.toDF("pos", "factors").join(self._users, "pos")
+        movies = model.userFactors.toDF("pos", "factors").join(self._movies, "pos")
         return FactorModel(
             settings,
             materialize(users.select("user_id", "factors")),
             materialize(movies.select("movie_id", "factors")),
         )
 
+    def _without_collapsed(self, model: FactorModel) -> FactorModel:
+        """Solve exactly for whoever Spark ML still left at zero, such as a shared guest account."""
+        for key in LINK:
+            collapsed = model.factors_of(key).where("array_max(factors) = 0")
+            if not collapsed.isEmpty():
+                model = model.solved_again(key, materialize(collapsed.select(key)), self.interactions)
+        return model
+
     def _fit_in_pieces(self, settings: AlsSettings) -> FactorModel:
         movies = materialize(starting_factors(self._movies, settings))
         users = solve_factors(self.interactions, "user_id", movies, settings)

@@ -8,6 +8,7 @@ the confidence, ``1 + alpha * strength``, that the user cares for the movie.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -28,6 +29,9 @@ from reelkin.sources import filesystem
 from reelkin.sources.outputs import store
 from reelkin.sources.scratch import materialize
 
+# A new movie starts from short factors, which disturb its raters little until it is solved.
+NEW_MOVIE_LENGTH = 0.1
+
 _EXPLAINED_SCHEMA = """
     user_id bigint,
     labels array<bigint>,
@@ -87,9 +91,10 @@ def solve_factors(interactions: DataFrame, key: str, fixed: DataFrame, settings:
     return materialize(solved.withColumnRenamed("solution", "factors"))
 
 
-def starting_factors(movies: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Small random non-negative factors that depend only on the movie and the seed."""
-    value = f"float(pmod(xxhash64({settings.seed}, movie_id, i), 1000) / {1000 * settings.rank})"
+def starting_factors(movies: DataFrame, settings: AlsSettings, length: float = 1.0) -> DataFrame:
+    """Random non-negative factors of about this `length` that depend only on the movie and the seed."""
+    ceiling = length * math.sqrt(3 / settings.rank)
+    value = f"float({ceiling}D * pmod(xxhash64({settings.seed}, movie_id, i), 1000) / 1000)"
     return movies.selectExpr("movie_id", f"transform(sequence(1, {settings.rank}), i -> {value}) AS factors")
 
 
@@ -146,31 +151,40 @@ class FactorModel:
         """A model of just the users in `interactions`, with the movie factors left as they are."""
         return replace(self, users=solve_factors(interactions, "user_id", self.movies, self.settings))
 
+    def factors_of(self, key: str) -> DataFrame:
+        """The users' factors for the key ``user_id``, the movies' for ``movie_id``."""
+        return {"user_id": self.users, "movie_id": self.movies}[key]
+
+    def solved_again(self, key: str, chosen: DataFrame, interactions: DataFrame) -> FactorModel:
+        """The model with the `chosen` (stored) users or movies fitted anew to the other side."""
+        fixed = self.movies if key == "user_id" else self.users
+        links = lookup_join(interactions, chosen.select(key), key, "left_semi")
+        solved = solve_factors(links, key, fixed, self.settings)
+        side = materialize(self.factors_of(key).join(solved, key, "left_anti").unionByName(solved))
+        return replace(self, users=side) if key == "user_id" else replace(self, movies=side)
+
     def refreshed(self, interactions: DataFrame, changed: DataFrame, sweeps: int = 1) -> FactorModel:
         """Continue training on the stored `interactions`, old and new, from the present factors.
 
         Only the users and movies named in `changed` are solved again. Everything else keeps its
         factors, so the factor space does not turn and lists move only as far as the data moved.
         """
-        touched = {key: materialize(distinct_keys(changed, key)) for key in LINK}
-
-        def resolved(key: str, own: DataFrame, fixed: DataFrame) -> DataFrame:
-            links = lookup_join(interactions, touched[key], key, "left_semi")
-            solved = solve_factors(links, key, fixed, self.settings)
-            return materialize(own.join(solved, key, "left_anti").unionByName(solved))
-
-        unknown = touched["movie_id"].join(self.movies, "movie_id", "left_anti")
-        movies = materialize(self.movies.unionByName(starting_factors(unknown, self.settings)))
-        users = resolved("user_id", self.users, movies)
+        users, movies = (materialize(distinct_keys(changed, key)) for key in LINK)
+        unknown = movies.join(self.movies, "movie_id", "left_anti")
+        starts = starting_factors(unknown, self.settings, NEW_MOVIE_LENGTH)
+        model = replace(self, movies=materialize(self.movies.unionByName(starts)))
+        model = model.solved_again("user_id", users, interactions)
         for _ in range(sweeps):
-            movies = resolved("movie_id", movies, users)
-            users = resolved("user_id", users, movies)
-        return replace(self, users=users, movies=movies)
+            model = model.solved_again("movie_id", movies, interactions)
+            model = model.solved_again("user_id", users, interactions)
+        return model
 
     def explain(self, lists: DataFrame, interactions: DataFrame, n_reasons: int = 3) -> DataFrame:
         """Name, for each entry of `lists`, the user's movies that add most to its score.
 
-        A score is a sum with one term for each of the `interactions` that the user was fitted on.
+        A score is a sum with one term for each of the user's `interactions`. The sum is exact if
+        the users were solved last, as they are by `fold_in` and `refreshed`.
+
         Gives ``user_id, pos, movie_id, score`` with the movies ``because_of`` the `n_reasons`
         largest terms, and those terms as ``contributions``.
         """

@@ -147,7 +147,7 @@ def als_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten best unseen movies, with the three of their own that speak most for each."""
     training = _train_split(spark, data_dir)
-    model = training.fit(COMPACT_MODEL)
+    model = training.fit(COMPACT_MODEL).fold_in(training.interactions)
     lists = model.recommend(k=SHORT_LIST_LENGTH, seen=training.interactions)
     return model.explain(lists, training.interactions)
 

@@ -6,7 +6,7 @@ import pytest
 
 from reelkin.operators import als
 from reelkin.operators.als import TrainingSet
-from reelkin.operators.factor_model import AlsSettings, FactorModel
+from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors
 from reelkin.plans import content, factors
 from reelkin.plans.sql_views import LATEST
 from reelkin.sources.scratch import materialize
@@ -90,13 +90,24 @@ def test_a_saved_model_serves_the_requested_known_users(spark, model, tmp_path):
     assert scores == pytest.approx([exact[movie] for movie in movie_ids], abs=1e-5)
 
 
-def test_folding_in_a_known_history_gives_its_trained_factors(training, model):
-    folded = vectors(model.fold_in(training.interactions).users)
-    assert all(folded[user] == pytest.approx(own, abs=1e-3) for user, own in vectors(model.users).items())
+def test_solving_the_last_side_again_gives_the_factors_of_spark_ml(training, model):
+    solved = vectors(solve_factors(training.interactions, "movie_id", model.users, SETTINGS))
+    assert all(solved[movie] == pytest.approx(own, abs=1e-3) for movie, own in vectors(model.movies).items())
+
+
+def test_an_account_of_enormous_strength_keeps_its_taste(spark, links):
+    guest, own_movie = 3, 6
+    block = [movie for movie in range(-WIDE, -WIDE + 30) if taste(movie) == taste(guest)]
+    heavy = [(guest, movie, 1e8) for movie in [*block, own_movie]]
+    fitted = TrainingSet(spark.createDataFrame(links + heavy, SCHEMA)).fit(SETTINGS)
+    users, movies = vectors(fitted.users), vectors(fitted.movies)
+    assert all(values.any() for side in (users, movies) for values in side.values())
+    assert min(users[guest] @ movies[movie] for _, movie, _ in heavy) > 0.5
 
 
 def test_the_contributions_of_a_whole_history_add_up_to_the_score(training, model, links):
-    explained = model.explain(model.recommend(k=2), training.interactions, n_reasons=30).collect()
+    folded = model.fold_in(training.interactions)
+    explained = folded.explain(folded.recommend(k=2), training.interactions, n_reasons=30).collect()
     assert len(explained) == 90
     for row in explained:
         assert sorted(row.because_of) == [movie for user, movie, _ in links if user == row.user_id]
