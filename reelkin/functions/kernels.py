@@ -17,8 +17,9 @@ from pyspark import cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
 
-# Numbers held at once in a block of scores or of linear systems.
+# Numbers held at once in a block of scores or counts, and in a block of linear systems.
 BLOCK_CELLS = 1 << 22
+SYSTEM_CELLS = 1 << 18
 
 # Pivoting swaps all violated bounds this many times, then one at a time, which always ends.
 _BLOCK_PIVOTS = 12
@@ -186,7 +187,7 @@ def _normal_sums(batch: pa.RecordBatch, rank: int, ridge_per_row: float) -> np.n
 
 
 def _blocks(batches: Batches, rank: int) -> Batches:
-    step = max(BLOCK_CELLS // rank**2, 1)
+    step = max(SYSTEM_CELLS // rank**2, 1)
     return (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
 
 
