@@ -67,8 +67,19 @@ def first_name_without(spark: SparkSession, path: str, prefixes: tuple[str, ...]
     return next((name for name in names if not name.startswith(prefixes)), None)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
-    """Write a short UTF-8 file under exactly this name; readers never see half of it."""
+    """Write a short UTF-8 file as `write_bytes` does."""
+    write_bytes(spark, path, "".join(f"{line}\n" for line in lines).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under exactly this name; readers never see half of it."""
     system, target = _resolve(spark, path)
     if system.getUri().getScheme() == "file":
         # No checksum file beside it, which an edit by hand would invalidate.
@@ -76,7 +87,7 @@ def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
     draft = _java_class(spark, "Path")(target.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write("".join(f"{line}\n" for line in lines).encode())
+        stream.write(content)
     finally:
         stream.close()
     rename = _java_class(spark, "Options$Rename")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -66,9 +66,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into scratch space, and return the stored copy."""
-    spark = rows.sparkSession
+    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_in_scope(spark: SparkSession, step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Store the result of ``step(*arguments)``, and free all other scratch space that the step took."""
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored(step(*arguments), path)
