@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from reelkin.operators.factor_model import AlsSettings
 from reelkin.operators.joins import clustered_by, lookup_join
 from reelkin.operators.ratings import LINK, clip_to_scale
 from reelkin.operators.reports import as_entities
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import loop_state, materialize
 
 # Each bias is shrunk as if it had this many more ratings without any deviation.
 SHRINKAGE = 10
@@ -49,24 +50,26 @@ class Biases:
 def fit_biases(current: DataFrame, sweeps: int = 10, shrinkage: float = SHRINKAGE) -> Biases:
     """Fit movie biases and then user biases in turn, `sweeps` times, from zero.
 
-    `current` has one ``rating`` per user and movie. It is laid out by user once. A sweep then
-    works out the user biases where the ratings lie, and shuffles only partial sums by movie.
+    The stored `current` has one ``rating`` per user and movie. It is laid out by user once. A sweep
+    then works out the user biases where the ratings lie, and shuffles only partial sums by movie.
     """
 
     def fitted(rows: DataFrame, key: str, deviation: Column) -> DataFrame:
         bias = F.sum(deviation) / (F.count("*") + shrinkage)
-        return materialize(rows.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias")))
-
-    with clustered_by(current.select(*LINK, "rating"), "user_id") as by_user:
-        mean = by_user.agg(F.avg("rating")).first()[0] or 0.0
-        centred = by_user.withColumn("rating", F.col("rating") - mean)
-        movies = fitted(centred, "movie_id", F.col("rating"))
-        per_user = "OVER (PARTITION BY user_id)"
-        user_bias = F.expr(f"sum(rating - bias) {per_user} / (count(*) {per_user} + {shrinkage}D)")
+        return rows.groupBy(key).agg(F.count("*").alias("n_ratings"), bias.alias("bias"))
+
+    ratings = current.select(*LINK, "rating")
+    with clustered_by(ratings, "user_id") as by_user, loop_state(current.sparkSession) as advance:
+        mean = by_user.rows.agg(F.avg("rating")).first()[0] or 0.0
+        centred = by_user.map(lambda rows: rows.withColumn("rating", F.col("rating") - mean))
+        movies = fitted(centred.rows, "movie_id", F.col("rating"))
         for _ in range(sweeps - 1):
-            rows = lookup_join(centred, movies, "movie_id").withColumn("user_bias", user_bias)
-            movies = fitted(rows, "movie_id", F.expr("rating - user_bias"))
-        users = fitted(lookup_join(centred, movies, "movie_id"), "user_id", F.expr("rating - bias"))
+            biased = centred.map(partial(lookup_join, lookup=advance(movies), on="movie_id"))
+            rows = biased.with_totals(surplus=F.expr("sum(rating - bias)"), n_own=F.count("*"))
+            movies = fitted(rows, "movie_id", F.expr(f"rating - surplus / (n_own + {shrinkage}D)"))
+        movies = materialize(movies)
+        biased = centred.map(partial(lookup_join, lookup=movies, on="movie_id"))
+        users = materialize(biased.map(lambda rows: fitted(rows, "user_id", F.expr("rating - bias"))).rows)
     return Biases(mean, users, movies)
 
 

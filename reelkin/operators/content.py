@@ -11,7 +11,7 @@ from reelkin.functions.statistics import DECIMALS, highest_first
 from reelkin.functions.text import normalized_tag
 from reelkin.functions.vectors import dot, unit, vector_sum
 from reelkin.operators.biases import CENTRING_SWEEPS, SHRINKAGE, fit_biases
-from reelkin.operators.joins import lookup_join, spread
+from reelkin.operators.joins import KeyLayout, lookup_join
 from reelkin.operators.least_squares import solve_per_key
 from reelkin.operators.ordering import list_in_order, number_rows, top_per_group
 from reelkin.operators.ratings import (
@@ -80,13 +80,14 @@ def recommend_by_content(
 ) -> DataFrame:
     """``user_id, movie_id, score, pos``: unseen movies by cosine to the sum of the user's movies."""
     movies = content.movies.where("array_max(vector) > 0")
-    links = distinct_links(lookup_join(ratings, movies, "movie_id", "left_semi"))
-    profiles = (
-        lookup_join(spread(links, "user_id"), movies, "movie_id")
-        .groupBy("user_id")
-        .agg(vector_sum("vector", content.length).alias("sum"), F.collect_list("movie_id").alias("excluded"))
-        .select("user_id", unit("sum").alias("vector"), "excluded")
-    )
+    links = materialize(distinct_links(lookup_join(ratings, movies, "movie_id", "left_semi")))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        totals = vector_sum("vector", content.length).alias("sum"), F.collect_list("movie_id").alias("excluded")
+        return lookup_join(rows, movies, "movie_id").groupBy("user_id").agg(*totals)
+
+    sums = KeyLayout.of(links, "user_id").map(summed).rows
+    profiles = sums.select("user_id", unit("sum").alias("vector"), "excluded")
     candidates = movies.select("movie_id", unit("vector").alias("vector"))
     return as_ranked_rows(best_movies(profiles, candidates, k, DECIMALS))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.defaults import MIN_ACTIVITY
 from reelkin.operators.joins import attach_to_pairs, clustered_by, lookup_join
 from reelkin.operators.ratings import row_counts
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import loop_state, materialize, materialize_in_scope
 
 
 def dense_core(links: DataFrame, minimum: int = MIN_ACTIVITY) -> DataFrame:
@@ -18,23 +18,22 @@ def dense_core(links: DataFrame, minimum: int = MIN_ACTIVITY) -> DataFrame:
     surviving users, so they are the only state: the links are laid out by user once, and each
     step writes just a list of movies.
     """
+    spark = links.sparkSession
 
     def strong_movies(rows: DataFrame) -> DataFrame:
-        degrees = row_counts(rows, "movie_id", "movie_degree")
-        return materialize(degrees.where(f"movie_degree >= {minimum}"))
+        return row_counts(rows, "movie_id", "movie_degree").where(f"movie_degree >= {minimum}")
 
-    with clustered_by(links, "user_id") as by_user:
+    with clustered_by(materialize(links), "user_id") as by_user, loop_state(spark) as advance:
 
         def links_within(movies: DataFrame) -> DataFrame:
-            degree = "count(*) OVER (PARTITION BY user_id) AS user_degree"
-            kept = lookup_join(by_user, movies, "movie_id")
-            kept = kept.selectExpr("user_id", "movie_id", degree, "movie_degree")
-            return kept.where(f"user_degree >= {minimum}")
+            kept = by_user.map(lambda rows: lookup_join(rows, movies, "movie_id"))
+            kept = kept.with_totals(user_degree=F.count("*")).where(f"user_degree >= {minimum}")
+            return kept.select("user_id", "movie_id", "user_degree", "movie_degree")
 
-        movies = strong_movies(by_user)
+        movies = advance(strong_movies(by_user.rows))
         n_before, n_movies = None, movies.count()
         while n_movies != n_before:
-            movies = strong_movies(links_within(movies))
+            movies = advance(strong_movies(links_within(movies)))
             n_before, n_movies = n_movies, movies.count()
         return materialize(links_within(movies))
 
@@ -47,27 +46,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the next graph. That removes a constant share of the nodes on average, so even a long chain
     takes logarithmically many steps (Bögeholz, Brand and Todor, 2020).
     """
+    return materialize_in_scope(edges.sparkSession, lambda: _final_labels(_contractions(edges)))
+
+
+def _contractions(edges: DataFrame) -> list[DataFrame]:
+    """For each step, the stored ``node, component`` that tells where its nodes moved."""
     steps = []
-    edges = materialize(edges.select("node1", "node2"))
-    while not steps or not edges.isEmpty():
-        leaders = materialize(
-            edges.selectExpr("explode(array(node1, node2)) AS node", "array(node1, node2) AS ends")
-            .selectExpr("node", "explode(ends) AS near")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(near, xxhash64({len(steps)}, near)) AS component"))
-        )
-        steps.append(leaders)
-        edges = materialize(
-            attach_to_pairs(edges, leaders, "node", "node")
-            .where("component1 <> component2")
-            .selectExpr(
-                "least(component1, component2) AS node1", "greatest(component1, component2) AS node2"
+    with loop_state(edges.sparkSession) as advance:
+        edges = advance(edges.select("node1", "node2"))
+        while not steps or not edges.isEmpty():
+            leaders = materialize(
+                edges.selectExpr("explode(array(node1, node2)) AS node", "array(node1, node2) AS ends")
+                .selectExpr("node", "explode(ends) AS near")
+                .groupBy("node")
+                .agg(F.expr(f"min_by(near, xxhash64({len(steps)}, near)) AS component"))
             )
-            .distinct()
-        )
+            steps.append(leaders)
+            moved = attach_to_pairs(edges, leaders, "node", "node").where("component1 <> component2")
+            ends = ("least(component1, component2) AS node1", "greatest(component1, component2) AS node2")
+            edges = advance(moved.selectExpr(*ends).distinct())
+    return steps
+
 
-    labels = steps.pop()
-    for earlier in reversed(steps):
-        merged = lookup_join(earlier, labels.toDF("component", "final"), "component", "left")
-        labels = materialize(merged.selectExpr("node", "coalesce(final, component) AS component"))
+def _final_labels(steps: list[DataFrame]) -> DataFrame:
+    labels = steps[-1]
+    for earlier in reversed(steps[:-1]):
+        later = labels if labels is steps[-1] else materialize(labels)
+        merged = lookup_join(earlier, later.toDF("component", "final"), "component", "left")
+        labels = merged.selectExpr("node", "coalesce(final, component) AS component")
     return labels

@@ -1,23 +1,29 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins and per-key layouts that stay balanced when one key holds a large share of the rows.
 
-Both joins return exactly what a plain join would. They look at a sample only to learn which keys
-are crowded, and so how to lay the work out.
+All return exactly what the plain form would. They look at a sample only to learn which keys are
+crowded, and so how to lay the work out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from reelkin.defaults import SEED
 from reelkin.sources import filesystem
 from reelkin.sources.scratch import materialize
 
-# The most stored bytes that are sent to every executor.
+# The most that is sent to every executor: bytes in compressed files, and bytes as rows in memory.
 BROADCAST_BYTES = 10 << 20
+EXPANDED_BYTES = 64 << 20
+
+# The most tasks that share a hot key whose lookup rows are too large to be sent to all.
+MAX_SALTS = 256
 
 # A key with more rows than this is kept out of the shuffle, for at most MAX_HOT_KEYS keys.
 # Every key beyond those holds less than 1 / MAX_HOT_KEYS of the table.
@@ -36,7 +42,7 @@ def partitions_for(rows: DataFrame) -> int:
     spark = rows.sparkSession
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_cores = spark.sparkContext.defaultParallelism
-    return n_cores if n_cores < n_partitions and fits_broadcast(rows) else n_partitions
+    return n_cores if n_cores < n_partitions and _small_file_bytes(rows) else n_partitions
 
 
 def spread(rows: DataFrame, *keys: str | Column, growth: int = 1) -> DataFrame:
@@ -48,24 +54,44 @@ def spread(rows: DataFrame, *keys: str | Column, growth: int = 1) -> DataFrame:
     return rows.repartition(partitions_for(rows) * growth, *keys)
 
 
-@contextmanager
-def clustered_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    """Cache `rows` partitioned and sorted by `key`, for a loop that groups by it in every step."""
-    cached = spread(rows, key).sortWithinPartitions(key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether `table` is read from files that total no more than `BROADCAST_BYTES`."""
+def _small_file_bytes(table: DataFrame) -> int:
+    """The size of the files that `table` is read from, or 0 if that is beyond `BROADCAST_BYTES`."""
     total = 0
     for size in filesystem.input_file_sizes(table):
         total += size
         if total > BROADCAST_BYTES:
-            return False
-    return total > 0
+            return 0
+    return total
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    """About the memory that a value takes in a row; a constant for types of a fixed width."""
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 8)
+    if isinstance(kind, (StringType, BinaryType)):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(kind, ArrayType):
+        empty = F.lit(16).cast("long")
+        filled = F.aggregate(value, empty, lambda total, item: total + _value_bytes(item, kind.elementType))
+        return F.coalesce(filled, empty)
+    return 8
+
+
+def _fits_memory(table: DataFrame, most_rows: int | None = None) -> bool:
+    """Whether the rows take no more than `EXPANDED_BYTES`. They are measured unless a bound settles it."""
+    row_bytes = _value_bytes(F.struct("*"), table.schema)
+    if isinstance(row_bytes, int) and most_rows and most_rows * row_bytes <= EXPANDED_BYTES:
+        return True
+    return (table.select(F.sum(F.lit(row_bytes))).first()[0] or 0) <= EXPANDED_BYTES
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether `table` comes from files of at most `BROADCAST_BYTES`, and stays small when expanded.
+
+    Its rows should be mostly distinct. Each of those takes at least a byte in the files.
+    """
+    stored = _small_file_bytes(table)
+    return stored > 0 and _fits_memory(table, most_rows=stored)
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:
@@ -83,6 +109,69 @@ def _hot_keys(rows: DataFrame) -> DataFrame:
     return materialize(hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).drop("_rows"))
 
 
+@dataclass(frozen=True)
+class KeyLayout:
+    """Rows laid out for work on each key: those of a `usual` key together, the `hot` ones as they lay.
+
+    Grouping by the key then costs the usual rows no further shuffle, while a hot key is aggregated
+    in parts by all the tasks that hold some of it.
+    """
+
+    key: str
+    usual: DataFrame
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, growth: int = 1) -> KeyLayout:
+        """Lay out a stored table. `growth` is as for `spread`."""
+        hot_keys = _hot_keys(rows.select(key))
+        if hot_keys.isEmpty():
+            return cls(key, spread(rows, key, growth=growth), None)
+        usual, hot = (rows.join(F.broadcast(hot_keys), key, how) for how in ("left_anti", "left_semi"))
+        return cls(key, spread(usual, key, growth=growth), hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.usual if self.hot is None else self.usual.unionByName(self.hot)
+
+    def map(self, step: Callable[[DataFrame], DataFrame], hot_step: Callable | None = None) -> KeyLayout:
+        """Apply a step that treats each key by itself, or for the hot keys a `hot_step` in its place."""
+        hot = None if self.hot is None else (hot_step or step)(self.hot)
+        return KeyLayout(self.key, step(self.usual), hot)
+
+    def with_totals(self, **totals: Column) -> DataFrame:
+        """All rows, each with some aggregates over the rows of its key."""
+        same_key = Window.partitionBy(self.key)
+
+        def joined(hot: DataFrame) -> DataFrame:
+            per_key = hot.groupBy(self.key).agg(*(total.alias(name) for name, total in totals.items()))
+            return hot.join(F.broadcast(materialize(per_key)), self.key)
+
+        windows = {name: total.over(same_key) for name, total in totals.items()}
+        return self.map(lambda usual: usual.withColumns(windows), joined).rows
+
+
+@contextmanager
+def clustered_by(rows: DataFrame, key: str) -> Iterator[KeyLayout]:
+    """Cache the `KeyLayout` of a stored table, for a loop that groups by `key` in every step."""
+    cached = KeyLayout.of(rows, key).map(lambda part: part.sortWithinPartitions(key).persist())
+    try:
+        yield cached
+    finally:
+        cached.map(lambda part: part.unpersist())
+
+
+def _join_hot(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join the rows of a few hot keys: where they lie if their lookup rows are small, else by salting."""
+    lookup = materialize(lookup)
+    if _fits_memory(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    n_salts = min(MAX_SALTS, 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salt = F.pmod(F.hash(F.spark_partition_id(), F.struct("*")), F.lit(n_salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return facts.withColumn("_salt", salt).join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -94,7 +183,7 @@ def lookup_join(
 
     `lookup` should be a stored table (see `materialize`), possibly projected or filtered, because
     its files decide the method. A small one is broadcast. Otherwise the rows of hot and null keys
-    stay where they are and meet a broadcast of just their lookup rows, and the rest is shuffled.
+    are kept out of the shuffle by key, and the hot ones meet just their own lookup rows.
 
     `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If `facts` is costly to compute,
     `skewed_like` can name a cheaper table, of some of the key columns, in which to find hot keys.
@@ -105,16 +194,16 @@ def lookup_join(
 
     hot_keys = _hot_keys(facts.select(keys) if skewed_like is None else skewed_like)
     keyed = facts.dropna(subset=keys)
+    # Small files that expand too far would lead the planner to broadcast them by itself.
+    shuffled = lookup.hint("merge") if _small_file_bytes(lookup) else lookup
     if hot_keys.isEmpty():
-        joined = keyed.join(lookup, keys, how)
+        joined = keyed.join(shuffled, keys, how)
     else:
         hot_facts, hot_lookup = (
             rows.join(F.broadcast(hot_keys), hot_keys.columns, "left_semi") for rows in (keyed, lookup)
         )
         others = keyed.join(F.broadcast(hot_keys), hot_keys.columns, "left_anti")
-        joined = others.join(lookup, keys, how).unionByName(
-            hot_facts.join(F.broadcast(hot_lookup), keys, how)
-        )
+        joined = others.join(shuffled, keys, how).unionByName(_join_hot(hot_facts, hot_lookup, keys, how))
     if how in ("left", "left_anti"):
         keyless = facts.where(" OR ".join(f"`{key}` IS NULL" for key in keys))
         joined = joined.unionByName(keyless, allowMissingColumns=True)

@@ -12,10 +12,13 @@ from reelkin.functions.statistics import DECIMALS
 from reelkin.functions.text import genre_list
 from reelkin.operators.joins import lookup_join, spread
 from reelkin.operators.ordering import Order, list_in_order, number_rows, top_per_group, top_rows
-from reelkin.operators.ratings import row_counts
+from reelkin.operators.ratings import LINK, row_counts
 from reelkin.operators.splitting import Split
 from reelkin.sources.scratch import materialize
 
+# A row holds the first 2 ** HEAD_BITS - 1 movies of the ranking at most.
+HEAD_BITS = 15
+
 
 def movie_totals(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_ratings`` and ``rating_sum`` of each movie, within each group of `by`."""
@@ -57,11 +60,19 @@ def most_frequent_movies(rows: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return top_rows(row_counts(rows, "movie_id"), [F.desc("n_rows"), "movie_id"], k)
 
 
+def chart_ids(totals: DataFrame, k: int = LIST_LENGTH) -> tuple[int, ...]:
+    """The ids of the `k` most popular movies in rank order."""
+    return tuple(movie for _, movie in sorted(top_movies(totals, k).select("pos", "movie_id").collect()))
+
+
+def id_array(ids: Sequence[int]) -> Column:
+    """A short list of ids as a constant array."""
+    return F.expr(f"CAST(array({', '.join(map(str, ids))}) AS array<bigint>)")
+
+
 def chart(totals: DataFrame, k: int = LIST_LENGTH) -> Column:
-    """The ids of the `k` most popular movies in rank order, as a constant array."""
-    ranked = sorted(top_movies(totals, k).select("pos", "movie_id").collect())
-    ids = ", ".join(str(movie_id) for _, movie_id in ranked)
-    return F.expr(f"CAST(array({ids}) AS array<bigint>)")
+    """The `chart_ids` as a constant array."""
+    return id_array(chart_ids(totals, k))
 
 
 def charts(
@@ -101,21 +112,38 @@ def recommend_popular_unseen(sets: DataFrame, totals: DataFrame, k: int = LIST_L
 
     A user with n movies is served from the first n + `k` of the ranking. The ranking is therefore
     kept in heads of doubling length, and each user meets the shortest head that is long enough.
+    The few who outgrow every head meet the ranking row by row.
     """
-    ranking = number_rows(totals, by_popularity())
-    n_movies = ranking.count()
-    deepest = n_movies.bit_length()
+    ranking = number_rows(totals, by_popularity()).select("pos", "movie_id")
+    ranking_bits = ranking.count().bit_length()
+    deepest = min(ranking_bits, HEAD_BITS)
 
     def tier(depth: str) -> str:
         return f"least(length(bin({depth})), {deepest})"
 
     tiers = f"explode(sequence({tier(f'greatest(pos, {k})')}, {deepest})) AS tier"
-    heads = ranking.selectExpr("pos", "movie_id", tiers).groupBy("tier")
+    heads = ranking.where(f"pos < {1 << deepest}").selectExpr("*", tiers).groupBy("tier")
     heads = materialize(heads.agg(list_in_order("movie_id").alias("head")))
-    users = spread(sets, "user_id").withColumn("tier", F.expr(tier(f"n_movies + {k}")))
-    return lookup_join(users, heads, "tier").selectExpr(
-        "user_id", f"slice(array_except(head, movie_ids), 1, {k}) AS movie_ids"
-    )
+
+    def from_heads(users: DataFrame) -> DataFrame:
+        users = spread(users, "user_id").withColumn("tier", F.expr(tier(f"n_movies + {k}")))
+        return lookup_join(users, heads, "tier").selectExpr(
+            "user_id", f"slice(array_except(head, movie_ids), 1, {k}) AS movie_ids"
+        )
+
+    if ranking_bits <= HEAD_BITS:
+        return from_heads(sets)
+    sets, outgrows = materialize(sets), F.col("n_movies") + k >= 1 << HEAD_BITS
+    return from_heads(sets.where(~outgrows)).unionByName(_first_unseen(sets.where(outgrows), ranking, k))
+
+
+def _first_unseen(sets: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
+    seen = sets.selectExpr("user_id", "explode(movie_ids) AS movie_id")
+    places = sets.selectExpr("user_id", f"explode(sequence(1L, n_movies + {k})) AS pos")
+    unseen = lookup_join(places, ranking, "pos").join(seen.hint("merge"), LINK, "left_anti")
+    lists = top_per_group(unseen, ["user_id"], ["pos"], k).groupBy("user_id")
+    lists = sets.select("user_id").join(lists.agg(list_in_order("movie_id").alias("ids")), "user_id", "left")
+    return lists.selectExpr("user_id", "coalesce(ids, array()) AS movie_ids")
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

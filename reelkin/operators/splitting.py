@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.defaults import MIN_ACTIVITY
-from reelkin.operators.joins import lookup_join
-from reelkin.operators.ordering import values_at_shares
+from reelkin.operators.joins import KeyLayout, lookup_join
+from reelkin.operators.ordering import number_rows, values_at_shares
 from reelkin.operators.ratings import LINK, newest_rows, rows_known_to
 from reelkin.sources.scratch import materialize
 
@@ -102,11 +102,14 @@ def label_newest_share(
 
     `current` has one row per user and movie. Users with under `min_movies` drop out.
     """
-    user = Window.partitionBy("user_id")
-    age = F.row_number().over(user.orderBy(F.desc("ts"), F.desc("movie_id")))
-    in_test = f"age * {test_share.denominator}L <= n_movies * {test_share.numerator}"
+    newest_first = [F.desc("ts"), F.desc("movie_id")]
+    age = F.row_number().over(Window.partitionBy("user_id").orderBy(*newest_first))
+    numbered = KeyLayout.of(materialize(current), "user_id").map(
+        lambda usual: usual.withColumn("pos", age), lambda hot: number_rows(hot, ["user_id", *newest_first])
+    )
+    in_test = f"(pos - first + 1) * {test_share.denominator}L <= n_movies * {test_share.numerator}"
     return (
-        current.withColumns({"age": age, "n_movies": F.count("*").over(user)})
+        numbered.with_totals(first=F.min("pos"), n_movies=F.count("*"))
         .where(f"n_movies >= {min_movies}")
         .selectExpr(*current.columns, f"if({in_test}, 'test', 'train') AS split")
     )

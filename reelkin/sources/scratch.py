@@ -6,11 +6,14 @@ outlives any executor, and gives the planner its true size.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +28,7 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which Spark's own checkpoints use as well.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -34,6 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="reelkin-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder
@@ -56,7 +60,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that this thread takes within the block once the block ends.
 
-    Meant for long-lived applications. Results must be written or collected inside the block.
+    Results must be written elsewhere, or collected, inside the block.
     """
     with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
         token = _scope_folder.set(folder)
@@ -66,6 +70,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
+def frees_scratch(job: Callable) -> Callable:
+    """Run a job, which takes the session first and stores its results elsewhere, in a `scratch_scope`."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options):
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -81,3 +96,16 @@ def materialize_in_scope(spark: SparkSession, step: Callable[..., DataFrame], *a
     path = scratch_path(spark, "table")
     with scratch_scope(spark):
         return _stored(step(*arguments), path)
+
+
+@contextmanager
+def loop_state(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `materialize` that frees the table it stored before; for one step of a loop."""
+    with ExitStack() as held:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                folder = held.enter_context(filesystem.temporary_folder(spark, shared_folder(spark)))
+                return _stored(rows, f"{folder}/state")
+
+        yield advance

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators import joins
-from reelkin.operators.joins import attach_to_pairs, fits_broadcast, lookup_join, tiled_join
+from reelkin.operators.joins import KeyLayout, attach_to_pairs, fits_broadcast, lookup_join, tiled_join
 from reelkin.sources.outputs import store
 from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows
@@ -32,6 +32,26 @@ def test_lookup_join_of_large_tables_equals_a_plain_join(facts, lookup, as_if_la
     assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_keys_with_too_many_lookup_rows_are_salted(facts, lookup, as_if_large, how, monkeypatch):
+    monkeypatch.setattr(joins, "EXPANDED_BYTES", 0)
+    assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
+
+
+def test_small_files_that_expand_too_far_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "EXPANDED_BYTES", 1 << 20)
+    copies = materialize(spark.range(200).selectExpr("id", "sequence(1L, 1000) AS movies", "repeat('a', 9999) AS text"))
+    assert fits_broadcast(copies.select("id"))
+    assert not fits_broadcast(copies.drop("text")) and not fits_broadcast(copies.drop("movies"))
+
+
+def test_a_layout_gives_each_key_its_totals_and_leaves_a_hot_one_spread(facts, as_if_large):
+    keyed = facts.where("key IS NOT NULL")
+    rows = KeyLayout.of(keyed, "key").with_totals(n=F.count("*"))
+    assert_same_rows(rows, keyed.selectExpr("*", "count(*) OVER (PARTITION BY key)"))
+    assert busiest_share(rows.where("fact = 0")) < 0.5
+
+
 def test_a_hot_key_is_not_gathered_in_one_partition(facts, lookup, as_if_large):
     assert busiest_share(facts.join(lookup.hint("merge"), "key").where("fact = 0")) == 1
     assert busiest_share(lookup_join(facts, lookup, "key").where("fact = 0")) < 0.5
