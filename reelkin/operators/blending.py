@@ -48,23 +48,22 @@ def blend(sources: Mapping[str, DataFrame], validation: DataFrame, k: int = LIST
     heights = [F.coalesce(F.log((k + 1) / F.col(name)), F.lit(0.0)) for name in names]
     features = [*(F.col(name).isNotNull().cast("double") for name in names), *heights]
 
-    intercept, weights = _learn_weights(candidates, features)
+    intercept, weights = _learn_weights(candidates.select("label", *names), features)
     log_odds = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
     scored = candidates.where("label = 0").select(*LINK, (1 / (1 + F.exp(-log_odds))).alias("score"))
     return as_lists(top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k))
 
 
-def _learn_weights(candidates: DataFrame, features: list[Column]) -> tuple[float, list[float]]:
+def _learn_weights(places: DataFrame, features: list[Column]) -> tuple[float, list[float]]:
     """The intercept and feature weights; equal weights if the labels are all the same.
 
-    Candidates whose features agree to one decimal are counted as one weighted example, so the
-    regression runs on a table that stops growing with the users.
+    Candidates with the same label and the same places in all lists are one weighted example. That
+    loses nothing, and the table stops growing with the users.
     """
-    coarse = (F.floor(feature * 10 + 0.5).alias(f"tenths{n}") for n, feature in enumerate(features))
-    examples = materialize(candidates.groupBy("label", *coarse).count())
+    examples = materialize(places.groupBy(places.columns).count())
     if examples.select("label").distinct().count() < 2:
         return -float(len(features)), [1 / len(features)] * len(features)
-    vector = array_to_vector(F.array(*(F.col(f"tenths{n}") / 10 for n in range(len(features)))))
+    vector = array_to_vector(F.array(*features))
     regression = LogisticRegression(weightCol="count", regParam=RIDGE)
     model = regression.fit(examples.withColumn("features", vector))
     return model.intercept, model.coefficients.toArray().tolist()

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.defaults import MIN_ACTIVITY, SEED
 from reelkin.functions.vectors import dot, vector_sum
-from reelkin.operators.joins import lookup_join, spread
+from reelkin.operators.joins import KeyLayout, lookup_join
 from reelkin.operators.ordering import number_rows
 from reelkin.operators.popularity import movie_genres
 from reelkin.operators.ratings import distinct_keys
@@ -21,6 +22,9 @@ N_SEGMENTS = 10
 MAX_STEPS = 50
 TOLERANCE = 1e-3
 
+# The starting centres are fitted to this many users. All later steps take in every user.
+START_USERS = 20_000
+
 
 def genre_profiles(links: DataFrame, movies: DataFrame, min_movies: int = MIN_ACTIVITY) -> DataFrame:
     """``user_id, profile``: each genre's share among a user's distinct movies, genres by name.
@@ -37,45 +41,62 @@ def genre_profiles(links: DataFrame, movies: DataFrame, min_movies: int = MIN_AC
         .agg(F.collect_list("pos").alias("own"))
         .selectExpr("movie_id", flags, "size(own) AS n_genres")
     )
-    return (
-        lookup_join(spread(links, "user_id"), described, "movie_id", "left")
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_movies"),
-            F.sum("n_genres").alias("total"),
-            vector_sum("flags", n_genres).alias("counts"),
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return (
+            lookup_join(rows, described, "movie_id", "left")
+            .groupBy("user_id")
+            .agg(
+                F.count("*").alias("n_movies"),
+                F.sum("n_genres").alias("total"),
+                vector_sum("flags", n_genres).alias("counts"),
+            )
         )
-        .where(f"n_movies >= {min_movies} AND total > 0")
-        .selectExpr("user_id", "transform(counts, count -> count / total) AS profile")
+
+    users = KeyLayout.of(materialize(links), "user_id").map(counted).rows
+    return users.where(f"n_movies >= {min_movies} AND total > 0").selectExpr(
+        "user_id", "transform(counts, count -> count / total) AS profile"
     )
 
 
+def _starting_centres(profiles: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Spark ML's seeded start follows the layout of its rows, so it gets one partition in a fixed order."""
+    drawn = profiles.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(START_USERS)
+    points = drawn.coalesce(1).sortWithinPartitions("user_id").select(array_to_vector("profile").alias("point"))
+    model = KMeans(featuresCol="point", k=k, seed=seed, maxIter=MAX_STEPS, tol=TOLERANCE).fit(points)
+    return np.array(model.clusterCenters())
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number, from 1, of the centre closest to ``profile``. Rounding hides the order of earlier sums."""
+    costs = (
+        " + ".join(f"{value!r}D * ({value / 2!r}D - profile[{at}])" for at, value in enumerate(centre))
+        for centre in centres.round(9).tolist()
+    )
+    numbered = ", ".join(f"struct({cost} AS cost, {n} AS n)" for n, cost in enumerate(costs, start=1))
+    return F.expr(f"array_min(array({numbered})).n")
+
+
 def cluster_profiles(profiles: DataFrame, k: int = N_SEGMENTS, seed: int = SEED) -> DataFrame:
     """``user_id, segment, distance``: up to `k` k-means clusters, numbered by their first user.
 
-    The distance is from the user's profile to the mean profile of their segment.
+    The distance is from the user's profile to the mean profile of their segment. The result depends
+    on the profiles and the seed, and not on partitions or cores.
     """
     profiles = materialize(profiles)
-    example = profiles.first()
-    if example is None:
+    if profiles.isEmpty():
         return profiles.selectExpr("user_id", "1L AS segment", "0D AS distance")
-    # The seeded start depends on how the rows are laid out, so that is fixed by user.
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    settled = spread(points, "user_id").sortWithinPartitions("user_id")
-    model = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, tol=TOLERANCE).fit(settled)
-    assigned = model.transform(points)
-    # One row per cluster, so this is small enough to order in one task and to broadcast.
-    segments = (
-        assigned.groupBy("prediction")
-        .agg(
-            F.min("user_id").alias("first_user"),
-            F.count("*").alias("n_users"),
-            vector_sum("profile", len(example.profile)).alias("sums"),
-        )
-        .withColumn("segment", F.row_number().over(Window.orderBy("first_user")).cast("long"))
-    )
-    return (
-        assigned.join(F.broadcast(segments), "prediction")
-        .selectExpr("user_id", "segment", "zip_with(profile, sums, (own, sum) -> own - sum / n_users) AS gap")
-        .select("user_id", "segment", F.sqrt(dot("gap", "gap")).alias("distance"))
-    )
+    centres = _starting_centres(profiles, k, seed)
+    for _ in range(MAX_STEPS):
+        assigned, previous = profiles.withColumn("cluster", _nearest(centres)), centres.copy()
+        totals = F.min("user_id"), F.count("*"), vector_sum("profile", centres.shape[1])
+        clusters = assigned.groupBy("cluster").agg(*totals).collect()
+        for cluster, _, n_users, sums in clusters:
+            centres[cluster - 1] = np.divide(sums, n_users)
+        if np.linalg.norm(centres - previous, axis=1).max() <= TOLERANCE:
+            break
+    by_first_user = [cluster for cluster, *_ in sorted(clusters, key=lambda row: row[1])]
+    centre = F.element_at(F.lit(centres.tolist()), F.col("cluster"))
+    gaps = assigned.withColumn("gap", F.zip_with("profile", centre, lambda own, mean: own - mean))
+    segment = F.array_position(F.lit(by_first_user), F.col("cluster"))
+    return gaps.select("user_id", segment.alias("segment"), F.sqrt(dot("gap", "gap")).alias("distance"))
