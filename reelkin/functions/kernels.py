@@ -9,11 +9,11 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -24,6 +24,8 @@ SYSTEM_CELLS = 1 << 18
 # Pivoting swaps all violated bounds this many times, then one at a time, which always ends.
 _BLOCK_PIVOTS = 12
 
+_SYSTEM_COLUMNS = ["labels", "features", "weights", "targets", "sums"]
+
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of a list column end to end, and the offset at which each list starts or ends."""
@@ -78,10 +80,10 @@ def best_movies(
     )
 
 
-def count_tile(batches: Batches, width: int, floor: int) -> Batches:
+def count_tile(batches: Batches, width: int) -> Batches:
     """Add up one tile of a co-occurrence matrix, from each user's ``slots1`` and ``slots2`` in it.
 
-    Yields the cells (``block1, block2, slot1, slot2, n_common``) that reach `floor`.
+    Yields its rows that are not all zero: ``block1, block2, slot1`` and the packed 32-bit ``counts``.
     """
     counts = np.zeros(width * width, np.int32)
     step = max(BLOCK_CELLS // width, 1)
@@ -96,16 +98,34 @@ def count_tile(batches: Batches, width: int, floor: int) -> Batches:
             runs = ends - column_bounds[users]
             partners = columns[np.arange(runs.sum()) + np.repeat(ends - runs.cumsum(), runs)]
             np.add.at(counts, np.repeat(rows[start : start + step] * width, runs) + partners, np.int32(1))
-    cells = np.flatnonzero(counts >= floor).astype(np.int32)
-    for start in range(0, len(cells), BLOCK_CELLS):
-        part = cells[start : start + BLOCK_CELLS]
-        tile = {name: pa.repeat(block, len(part)) for name, block in blocks.items()}
-        values = {"slot1": part // width, "slot2": part % width, "n_common": counts[part]}
-        yield pa.RecordBatch.from_pydict(tile | values)
+    counts = counts.reshape(width, width)
+    used = np.flatnonzero(counts.any(axis=1)).astype(np.int32)
+    for start in range(0, len(used), step):
+        slots = used[start : start + step]
+        tile = {name: pa.repeat(block, len(slots)) for name, block in blocks.items()}
+        yield pa.RecordBatch.from_pydict(tile | {"slot1": slots, "counts": [counts[s].tobytes() for s in slots]})
+
+
+def summed_cells(batches: Batches, width: int, floor: int) -> Batches:
+    """Add up rows from `count_tile`, which come tile after tile.
+
+    Yields the cells (``block1, block2, slot1, slot2, n_common``) that reach `floor`.
+    """
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for blocks, tile_rows in groupby(rows, lambda row: row[:2]):
+        counts = np.zeros((width, width), np.int32)
+        for *_, slot, packed in tile_rows:
+            counts[slot] += np.frombuffer(packed, np.int32)
+        cells = np.flatnonzero(counts >= floor).astype(np.int32)
+        for start in range(0, len(cells), BLOCK_CELLS):
+            part = cells[start : start + BLOCK_CELLS]
+            tile = {f"block{n}": np.full(len(part), block, np.int32) for n, block in enumerate(blocks, 1)}
+            values = {"slot1": part // width, "slot2": part % width, "n_common": counts.ravel()[part]}
+            yield pa.RecordBatch.from_pydict(tile | values)
 
 
 def contending_cells(cells: pa.RecordBatch, audiences: np.ndarray, k: int) -> pa.RecordBatch:
-    """The cells of a finished tile whose Jaccard is among the `k` highest of their row or column.
+    """Those of the finished cells of a tile whose Jaccard is among the `k` highest of their row or column.
 
     Ties stay. `audiences` holds the movies' audience sizes by slot and block.
     """
@@ -138,26 +158,64 @@ def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
     return above | (tied & (tied.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
 
 
+def _chunk_pairs(batches: Batches, ratio: Fraction):
+    """For each two chunks of ``sets``: its row, the sets, their overlaps, and Jaccard or 0 below `ratio`."""
+    for batch in batches:
+        for index in range(len(batch)):
+            row = {name: batch[name][index] for name in batch.schema.names}
+            sets1, sets2 = (_flat(row[name].values) for name in ("sets1", "sets2"))
+            shared = np.intersect1d(sets1[0], sets2[0])
+            n_common = (_membership(*sets1, shared) @ _membership(*sets2, shared).T).astype(np.int64)
+            n_union = np.diff(sets1[1])[:, None] + np.diff(sets2[1]) - n_common
+            similar = n_common * ratio.denominator >= n_union * ratio.numerator
+            yield row, (sets1, sets2), n_common, np.where(similar, n_common / n_union, 0)
+
+
 def compare_chunks(batches: Batches, ratio: Fraction, best: int | None) -> Batches:
     """For each two chunks of ``sets`` with ascending ``ids``, the pairs whose Jaccard reaches `ratio`.
 
     With `best`, only the pairs that are among that many closest for one of their sets.
     """
-    for batch in batches:
-        for row in range(len(batch)):
-            ids1, ids2 = (batch[name][row].values.to_numpy() for name in ("ids1", "ids2"))
-            sets1, sets2 = (_flat(batch[name][row].values) for name in ("sets1", "sets2"))
-            shared = np.intersect1d(sets1[0], sets2[0])
-            n_common = (_membership(*sets1, shared) @ _membership(*sets2, shared).T).astype(np.int64)
-            n_union = np.diff(sets1[1])[:, None] + np.diff(sets2[1]) - n_common
-            kept = n_common * ratio.denominator >= n_union * ratio.numerator
-            if best is not None:
-                # One more allows for a set's match with itself.
-                similarity = n_common / n_union
-                kept &= _first_best(similarity, best + 1) | _first_best(similarity.T, best + 1).T
-            first, second = np.nonzero(np.triu(kept, 1) if ids1[0] == ids2[0] else kept)
-            pairs = {"group1": ids1[first], "group2": ids2[second], "n_common": n_common[first, second]}
-            yield pa.RecordBatch.from_pydict(pairs)
+    for row, _, n_common, similarity in _chunk_pairs(batches, ratio):
+        ids1, ids2 = (row[name].values.to_numpy() for name in ("ids1", "ids2"))
+        kept = similarity > 0
+        if best is not None:
+            # One more allows for a set's match with itself.
+            kept &= _first_best(similarity, best + 1) | _first_best(similarity.T, best + 1).T
+        first, second = np.nonzero(np.triu(kept, 1) if ids1[0] == ids2[0] else kept)
+        pairs = {"group1": ids1[first], "group2": ids2[second], "n_common": n_common[first, second]}
+        yield pa.RecordBatch.from_pydict(pairs)
+
+
+def _votes(ids: np.ndarray, own: tuple, others: tuple, weights: np.ndarray, similarity: np.ndarray) -> Batches:
+    """The votes that the `others`, which are the columns of `similarity`, cast for its rows."""
+    held, n_holders = np.unique(own[0], return_counts=True)
+    news = np.flatnonzero(~np.isin(others[0], held[n_holders == len(ids)]))
+    news = news[np.argsort(others[0][news])]
+    voters = np.searchsorted(others[1], news, side="right") - 1
+    movies, firsts = np.unique(others[0][news], return_index=True)
+    step = max(BLOCK_CELLS // max(len(news), 1), 1)
+    for start in range(0, len(ids) if len(news) else 0, step):
+        bounds = own[1][start : start + step + 1]
+        closeness = similarity[start : start + step].take(voters, axis=1)
+        best = np.maximum.reduceat(closeness, firsts, axis=1)
+        totals = np.add.reduceat((closeness > 0) * weights[voters], firsts, axis=1)
+        seen = _membership(own[0][bounds[0] : bounds[-1]], bounds - bounds[0], movies)
+        cells = np.nonzero((best > 0) & (seen == 0))
+        places = {"group_id": ids[start + cells[0]], "movie_id": movies[cells[1]]}
+        yield pa.RecordBatch.from_pydict(places | {"votes": totals[cells], "jaccard": best[cells]})
+
+
+def vote_in_chunks(batches: Batches, ratio: Fraction) -> Batches:
+    """For each two chunks, each set's unseen movies with the ``weights`` of the similar sets that have them.
+
+    Yields ``group_id, movie_id``, those weights' sum as ``votes``, and the highest ``jaccard`` among them.
+    """
+    for row, sets, _, similarity in _chunk_pairs(batches, ratio):
+        ids, weights = ([row[f"{name}{n}"].values.to_numpy() for n in (1, 2)] for name in ("ids", "weights"))
+        yield from _votes(ids[0], *sets, weights[1], similarity)
+        if ids[0][0] != ids[1][0]:
+            yield from _votes(ids[1], *sets[::-1], weights[0], np.ascontiguousarray(similarity.T))
 
 
 def gram_sums(batches: Batches) -> Batches:
@@ -167,18 +225,27 @@ def gram_sums(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pydict({"sums": _lists([(vectors.T @ vectors).ravel()], pa.float64())})
 
 
-def _observations(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The feature matrix, weights and targets in each row of a batch."""
-    features = matrix(batch["features"].flatten()).astype(np.float64)
+def _observations(batch: pa.RecordBatch, table: Broadcast | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """The feature matrix, weights and targets in each row of a batch.
+
+    The features are in the row, unless a `table` of ascending ids and their vectors has them by label.
+    """
     (weights, bounds), (targets, _) = _flat(batch["weights"]), _flat(batch["targets"])
+    if table is None:
+        vectors, rows = matrix(batch["features"].flatten()), np.arange(len(weights))
+    else:
+        ids, vectors = table.value
+        rows = np.searchsorted(ids, _flat(batch["labels"])[0])
     for start, end in pairwise(bounds):
-        yield features[start:end], weights[start:end], targets[start:end]
+        yield vectors[rows[start:end]].astype(np.float64), weights[start:end], targets[start:end]
 
 
-def _normal_sums(batch: pa.RecordBatch, rank: int, ridge_per_row: float) -> np.ndarray:
+def _normal_sums(batch: pa.RecordBatch, table: Broadcast | None, rank: int, ridge_per_row: float) -> np.ndarray:
     """Each row's normal equations: `rank` rows of the matrix, then the right-hand side."""
+    if "sums" in batch.schema.names:
+        return matrix(batch["sums"]).reshape(-1, rank + 1, rank)
     sums = np.empty((len(batch), rank + 1, rank))
-    for system, (features, weights, targets) in zip(sums, _observations(batch)):
+    for system, (features, weights, targets) in zip(sums, _observations(batch, table)):
         system[:rank] = (features.T * weights) @ features
         system[rank] = targets @ features
     diagonal = np.arange(rank)
@@ -191,27 +258,25 @@ def _blocks(batches: Batches, rank: int) -> Batches:
     return (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
 
 
-def partial_systems(batches: Batches, rank: int, ridge_per_row: float) -> Batches:
-    """Replace ``features, weights, targets`` by their share ``sums`` of a key's normal equations."""
-    for block in _blocks(batches, rank):
-        sums = _normal_sums(block, rank, ridge_per_row).reshape(len(block), -1)
-        yield _with_columns(block, ["features", "weights", "targets"], sums=_lists(sums, pa.float64()))
+def partial_systems(
+    batches: Batches, table: Broadcast | None, prior: np.ndarray, ridge_per_row: float
+) -> Batches:
+    """Replace each row's observations by their share ``sums`` of a key's normal equations."""
+    for block in _blocks(batches, len(prior)):
+        sums = _normal_sums(block, table, len(prior), ridge_per_row).reshape(len(block), -1)
+        yield _with_columns(block, _SYSTEM_COLUMNS, sums=_lists(sums, pa.float64()))
 
 
 def solve_systems(
-    batches: Batches, prior: np.ndarray, ridge_per_row: float, nonnegative: bool
+    batches: Batches, table: Broadcast | None, prior: np.ndarray, ridge_per_row: float, nonnegative: bool
 ) -> Batches:
     """Replace each row's observations, or its added-up ``sums``, by the ``solution`` they give."""
     rank = len(prior)
     for block in _blocks(batches, rank):
-        if "sums" in block.schema.names:
-            sums = matrix(block["sums"]).reshape(-1, rank + 1, rank)
-        else:
-            sums = _normal_sums(block, rank, ridge_per_row)
+        sums = _normal_sums(block, table, rank, ridge_per_row)
         solve = solve_nonnegative if nonnegative else _solve
         solutions = solve(sums[:, :rank] + prior, sums[:, rank]).astype(np.float32)
-        inputs = ["features", "weights", "targets", "sums"]
-        yield _with_columns(block, inputs, solution=_lists(solutions, pa.float32()))
+        yield _with_columns(block, _SYSTEM_COLUMNS, solution=_lists(solutions, pa.float32()))
 
 
 def _solve(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -242,28 +307,30 @@ def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return solutions
 
 
-def explain_scores(batches: Batches, prior: np.ndarray, ridge_per_row: float, k: int) -> Batches:
+def explain_scores(
+    batches: Batches, table: Broadcast | None, prior: np.ndarray, ridge_per_row: float, k: int
+) -> Batches:
     """Split the scores of each row's ``candidates`` into one term per observation of the row.
 
     A solution is linear in its targets once it is known which of its ``factors`` are positive.
-    Yields, per candidate, the positions (``reasons``) and ``contributions`` of the `k` largest.
+    Yields, per candidate, the labels (``because_of``) and ``contributions`` of the `k` largest.
     """
-    for batch in batches:
+    rank = len(prior)
+    for block in _blocks(batches, rank):
+        systems = _normal_sums(block, table, rank, ridge_per_row)[:, :rank] + prior
         reasons, contributions = [], []
-        rows = zip(matrix(batch["factors"]) > 0, batch["candidates"], _observations(batch))
-        for active, candidates, (features, weights, targets) in rows:
-            features = features[:, active]
-            system = prior[np.ix_(active, active)] + (features.T * weights) @ features
-            system += ridge_per_row * len(weights) * np.eye(len(system))
-            pulls = np.linalg.solve(system, matrix(candidates.values)[:, active].T)
-            terms = (features @ pulls).T * targets
+        for row, (features, _, targets) in enumerate(_observations(block, table)):
+            active = block["factors"][row].values.to_numpy() > 0
+            candidates = matrix(block["candidates"][row].values)[:, active]
+            pulls = np.linalg.solve(systems[row][np.ix_(active, active)], candidates.T)
+            terms = (features[:, active] @ pulls).T * targets
             best = np.argsort(-terms, axis=1, kind="stable")[:, :k]
-            reasons.append(best.tolist())
+            reasons.append(block["labels"][row].values.to_numpy()[best].tolist())
             contributions.append(np.take_along_axis(terms, best, axis=1).tolist())
         yield _with_columns(
-            batch,
-            ["factors", "candidates", "features", "weights", "targets"],
-            reasons=_lists(reasons, pa.list_(pa.int32())),
+            block,
+            ["factors", "candidates", *_SYSTEM_COLUMNS],
+            because_of=_lists(reasons, pa.list_(pa.int64())),
             contributions=_lists(contributions, pa.list_(pa.float64())),
         )
 

@@ -1,28 +1,30 @@
-"""Fitting factor models by alternating least squares."""
+"""Fitting factor models by alternating least squares, on one schedule for data of any size.
+
+Spark ML runs all sweeps but the last. Its non-negative solver gives up, and returns zeros, for a user
+or movie whose equations exceed about 1e7. The last sweep therefore solves everyone exactly, with the
+same step that folds new users in.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors, starting_factors
+from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.ordering import number_rows
-from reelkin.operators.ratings import LINK, row_counts
-from reelkin.operators.reports import as_entities
+from reelkin.operators.ratings import LINK, distinct_keys
 from reelkin.operators.splitting import Split
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import loop_state, materialize
 
-# Spark ML numbers users and movies with 32 bits. It gives all interactions of one of them to a
-# single task, and its non-negative solver fails on very many. Data beyond either limit is fitted
-# with `solve_factors`, which has neither.
+# Spark ML numbers users and movies with 32 bits.
 MAX_ML_ENTITIES = 2**31 - 1
-MAX_ML_DEGREE = 250_000
 
-# Spark ML's blocks: enough for one machine's cores, and more as the interactions grow.
+# Small machines all use this many blocks, and so get the same model.
 MIN_BLOCKS = 8
-LINKS_PER_BLOCK = 2_000_000
 
 # Sweeps between two checkpoints of Spark ML's factors in the shared folder.
 CHECKPOINT_SWEEPS = 3
@@ -43,21 +45,24 @@ class TrainingSet:
 
     def __init__(self, interactions: DataFrame):
         self.interactions = materialize(interactions)
-        self._users, self._movies = (number_rows(row_counts(self.interactions, key), [key]) for key in LINK)
-        self._n_links, max_degree, max_number = (
-            as_entities(self._users, self._movies)
-            .selectExpr("coalesce(sum(n_rows), 0) div 2", "max(n_rows)", "max(pos)")
-            .first()
-        )
-        suits_spark_ml = self._n_links > 0 and max_degree <= MAX_ML_DEGREE and max_number <= MAX_ML_ENTITIES
-        self._ml_input = self._with_numbers() if suits_spark_ml else None
+        self._users, self._movies = (number_rows(distinct_keys(self.interactions, key), [key]) for key in LINK)
+        n_entities = max(self._users.count(), self._movies.count())
+        if n_entities > MAX_ML_ENTITIES:
+            raise ValueError(f"Spark ML fits at most {MAX_ML_ENTITIES} users or movies, not {n_entities}.")
+        self._ml_input = self._with_numbers() if n_entities else None
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit factors for every user and movie of the interactions."""
+        spark = self.interactions.sparkSession
+        if settings.blocks is None:
+            settings = replace(settings, blocks=max(MIN_BLOCKS, spark.sparkContext.defaultParallelism))
         if self._ml_input is None:
-            return self._fit_in_pieces(settings)
-        model = self._fit_with_spark_ml(settings)
-        return self._without_collapsed(model) if settings.implicit else model
+            nobody = (self.interactions.selectExpr(key, "array(0F) AS factors") for key in LINK)
+            return FactorModel(settings, *nobody)
+        with loop_state(spark) as advance:
+            movies = advance(self._movies_before_last_sweep(settings))
+            users = solve_factors(self.interactions, "user_id", movies, settings)
+        return FactorModel(settings, users, solve_factors(self.interactions, "movie_id", users, settings))
 
     def _with_numbers(self) -> DataFrame:
         rows = self.interactions
@@ -65,47 +70,24 @@ class TrainingSet:
         rows = lookup_join(rows, self._movies.selectExpr("movie_id", "int(pos) AS movie"), "movie_id")
         return materialize(rows.select("user", "movie", F.col("strength").cast("float").alias("rating")))
 
-    def _fit_with_spark_ml(self, settings: AlsSettings) -> FactorModel:
+    def _movies_before_last_sweep(self, settings: AlsSettings) -> DataFrame:
         """Fit with movies in the place of Spark ML's users; the model is symmetric in the two.
 
-        Spark ML starts its users at length 1. With many more users than movies that inflates the
-        equations of popular movies beyond 1e7, where its non-negative solver returns only zeros.
+        Spark ML starts its users at length 1. With many more users than movies that would inflate
+        the equations of popular movies from the first sweep on.
         """
-        n_blocks = max(MIN_BLOCKS, self._n_links // LINKS_PER_BLOCK)
         model = ALS(
             userCol="movie",
             itemCol="user",
             rank=settings.rank,
             regParam=settings.reg,
             alpha=settings.alpha,
-            maxIter=settings.sweeps,
+            maxIter=settings.sweeps - 1,
             seed=settings.seed,
             implicitPrefs=settings.implicit,
             nonnegative=settings.implicit,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=settings.blocks,
+            numItemBlocks=settings.blocks,
             checkpointInterval=CHECKPOINT_SWEEPS,
         ).fit(self._ml_input)
-        users = model.itemFactors.toDF("pos", "factors").join(self._users, "pos")
-        movies = model.userFactors.toDF("pos", "factors").join(self._movies, "pos")
-        return FactorModel(
-            settings,
-            materialize(users.select("user_id", "factors")),
-            materialize(movies.select("movie_id", "factors")),
-        )
-
-    def _without_collapsed(self, model: FactorModel) -> FactorModel:
-        """Solve exactly for whoever Spark ML still left at zero, such as a shared guest account."""
-        for key in LINK:
-            collapsed = model.factors_of(key).where("array_max(factors) = 0")
-            if not collapsed.isEmpty():
-                model = model.solved_again(key, materialize(collapsed.select(key)), self.interactions)
-        return model
-
-    def _fit_in_pieces(self, settings: AlsSettings) -> FactorModel:
-        movies = materialize(starting_factors(self._movies, settings))
-        users = solve_factors(self.interactions, "user_id", movies, settings)
-        for _ in range(settings.sweeps if self._n_links else 0):
-            movies = solve_factors(self.interactions, "movie_id", users, settings)
-            users = solve_factors(self.interactions, "user_id", movies, settings)
-        return FactorModel(settings, users, movies)
+        return model.userFactors.toDF("pos", "factors").join(self._movies, "pos").select("movie_id", "factors")

@@ -62,20 +62,33 @@ class Crowds:
         self, groups: DataFrame, ratio: Fraction, labels: Sequence[str], only: str, best: int | None
     ) -> DataFrame:
         """``group1, group2, n_common`` of the similar pairs within each crowd, as `SetJoin` asks."""
+        return self._tiles(groups, labels, only).mapInArrow(
+            partial(kernels.compare_chunks, ratio=ratio, best=best),
+            "group1 bigint, group2 bigint, n_common bigint",
+        )
+
+    def inside_votes(
+        self, groups: DataFrame, ratio: Fraction, labels: Sequence[str], only: str, weight: str
+    ) -> DataFrame:
+        """What the pairs within each crowd add to `SetJoin.votes`, summed in each tile without listing them."""
+        return self._tiles(groups, labels, only, weights=weight).mapInArrow(
+            partial(kernels.vote_in_chunks, ratio=ratio),
+            "group_id bigint, movie_id bigint, votes bigint, jaccard double",
+        )
+
+    def _tiles(self, groups: DataFrame, labels: Sequence[str], only: str, **arrays: str) -> DataFrame:
+        """Each two chunks of a crowd, with their ``ids``, ``sets`` and further `arrays` of named columns."""
+        arrays |= {"ids": "group_id", "sets": "movie_ids"}
         chunk = F.expr(f"pmod(xxhash64(group_id), ceil(crowd_size / {CHUNK_SETS}))")
         chunks = materialize(
             groups.join(self.members, "group_id")
             .groupBy("crowd", *labels, chunk)
             .agg(
                 F.min("group_id").alias("chunk"),
-                F.sort_array(F.collect_list("group_id")).alias("ids"),
-                list_in_order("movie_ids", by="group_id").alias("sets"),
+                *(list_in_order(column, by="group_id").alias(name) for name, column in arrays.items()),
             )
         )
         names = chunks.select("crowd", "chunk", *labels)
         tiles = tiled_join(with_suffix(names, 1, "crowd"), with_suffix(names, 2, "crowd"), "crowd")
         tiles = spread(tiles.where("chunk1 <= chunk2").where(only), "chunk1", "chunk2")
-        return attach_to_pairs(tiles, chunks.select("chunk", "ids", "sets"), "chunk", "chunk").mapInArrow(
-            partial(kernels.compare_chunks, ratio=ratio, best=best),
-            "group1 bigint, group2 bigint, n_common bigint",
-        )
+        return attach_to_pairs(tiles, chunks.select("chunk", *arrays), "chunk", "chunk")

@@ -7,10 +7,8 @@ the confidence, ``1 + alpha * strength``, that the user cares for the movie.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +19,20 @@ from reelkin.functions import kernels
 from reelkin.functions.statistics import DECIMALS
 from reelkin.functions.vectors import unit
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.least_squares import gather_observations, gram_matrix, solve_per_key
-from reelkin.operators.ordering import list_in_order
+from reelkin.operators.least_squares import NormalEquations, gram_matrix, solve_per_key
+from reelkin.operators.ordering import list_in_order, top_per_group
+from reelkin.operators.popularity import id_array
 from reelkin.operators.ratings import LINK, distinct_keys
 from reelkin.operators.scoring import as_ranked_rows, best_movies
-from reelkin.sources import filesystem
-from reelkin.sources.outputs import store
+from reelkin.sources.outputs import publish, read_published
 from reelkin.sources.scratch import materialize
 
 # A new movie starts from short factors, which disturb its raters little until it is solved.
 NEW_MOVIE_LENGTH = 0.1
 
 _EXPLAINED_SCHEMA = """
-    user_id bigint,
-    labels array<bigint>,
     offers array<struct<pos: bigint, movie_id: bigint, score: float>>,
-    reasons array<array<int>>,
+    because_of array<array<bigint>>,
     contributions array<array<double>>
 """
 
@@ -50,9 +46,11 @@ class AlsSettings:
         reg: The regularisation, which is scaled by each user's or movie's number of interactions.
         alpha: How fast confidence grows with strength.
         sweeps: How often the movies and the users are solved in turn.
-        seed: Fixes the starting factors.
+        seed: Fixes the starting factors, together with `blocks`.
         implicit: Whether strengths are implicit feedback, fitted with non-negative factors. If
             not, the factors are free and their scores approximate the strengths themselves.
+        blocks: Into how many parts Spark ML deals the users, and the movies. By default one for
+            each core of the cluster; a fitted model records the number, so that it can be repeated.
     """
 
     rank: int = 50
@@ -61,6 +59,7 @@ class AlsSettings:
     sweeps: int = 10
     seed: int = SEED
     implicit: bool = True
+    blocks: int | None = None
 
 
 def _observations(interactions: DataFrame, settings: AlsSettings) -> DataFrame:
@@ -100,28 +99,27 @@ def starting_factors(movies: DataFrame, settings: AlsSettings, length: float = 1
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Stored ``factors`` by ``user_id`` and by ``movie_id``. A score is the dot product of two."""
+    """Stored ``factors`` by ``user_id`` and by ``movie_id``. A score is the dot product of two.
+
+    `chart` may hold the most popular movies of the same training data, for users without factors.
+    """
 
     settings: AlsSettings
     users: DataFrame
     movies: DataFrame
+    chart: tuple[int, ...] = ()
 
     def save(self, path: str) -> FactorModel:
-        """Write the model to a folder, replacing an earlier one, and return the stored copy."""
-        users, movies = store(self.users, f"{path}/users"), store(self.movies, f"{path}/movies")
-        lines = [json.dumps(asdict(self.settings))]
-        filesystem.write_lines(users.sparkSession, f"{path}/settings.json", lines)
-        return replace(self, users=users, movies=movies)
+        """Write the model to a folder and return the stored copy. It replaces an earlier one at once."""
+        publish(path, {"users": self.users, "movies": self.movies}, asdict(self.settings) | {"chart": self.chart})
+        return self.load(self.users.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
         """Read a model that `save` wrote."""
-        settings = AlsSettings(**json.loads(spark.read.text(f"{path}/settings.json").first()[0]))
-        users, movies = (
-            spark.read.schema(f"{kind}_id bigint, factors array<float>").parquet(f"{path}/{kind}s")
-            for kind in ("user", "movie")
-        )
-        return cls(settings, users, movies)
+        tables, settings = read_published(spark, path)
+        chart = tuple(settings.pop("chart"))
+        return cls(AlsSettings(**settings), tables["users"], tables["movies"], chart)
 
     def recommend(
         self, users: DataFrame | None = None, k: int = LIST_LENGTH, seen: DataFrame | None = None
@@ -134,10 +132,29 @@ class FactorModel:
         queries = self.users.selectExpr("user_id", "factors AS vector")
         if users is not None:
             queries = queries.join(distinct_keys(users, "user_id"), "user_id", "left_semi")
-        if seen is not None:
-            excluded = seen.groupBy("user_id").agg(F.collect_list("movie_id").alias("excluded"))
-            queries = queries.join(excluded, "user_id", "left")
-        return best_movies(queries, self.movies.selectExpr("movie_id", "factors AS vector"), k)
+        return best_movies(queries, self.movies.selectExpr("movie_id", "factors AS vector"), k, seen=seen)
+
+    def answer(self, requests: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """``user_id, source, movie_ids, scores`` for each distinct user of `requests`.
+
+        The source is ``model`` for a known user. Any other gets the `chart` as ``popularity``, unscored.
+        """
+        wanted = materialize(distinct_keys(requests, "user_id"))
+        known = self.recommend(wanted, k).selectExpr("user_id", "'model' AS source", "movie_ids", "scores")
+        others = wanted.join(self.users, "user_id", "left_anti").withColumns(
+            {"source": F.lit("popularity"), "movie_ids": id_array(self.chart[:k])}
+        )
+        return known.unionByName(others, allowMissingColumns=True)
+
+    def audiences(self, seen: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+        """``movie_id, user_ids, scores``: the `k` best-scored users of each movie that have not `seen` it."""
+        swap = {"user_id": "movie_id", "movie_id": "user_id", "movie_ids": "user_ids"}
+
+        def swapped(rows: DataFrame) -> DataFrame:
+            return rows.toDF(*(swap.get(name, name) for name in rows.columns))
+
+        mirror = replace(self, users=swapped(self.movies), movies=swapped(self.users))
+        return swapped(mirror.recommend(k=k, seen=swapped(seen)))
 
     def similar_movies(self, eligible: DataFrame, k: int = SHORT_LIST_LENGTH) -> DataFrame:
         """``movie_id, neighbour_id, cosine, pos``: each eligible movie's `k` nearest eligible ones."""
@@ -190,34 +207,41 @@ class FactorModel:
         """
         if not self.settings.implicit:
             raise ValueError("Only the scores of an implicit-feedback model can be explained.")
-        described = lookup_join(
+        equations = NormalEquations(
             _observations(interactions, self.settings),
+            "user_id",
             self.movies.withColumnRenamed("factors", "features"),
-            "movie_id",
+            _prior(self.movies, self.settings),
+            self.settings.reg,
         )
-        offers = (
+        cases = (
             lookup_join(as_ranked_rows(lists), self.movies, "movie_id")
             .groupBy("user_id")
             .agg(
                 list_in_order("struct(pos, movie_id, score)").alias("offers"),
                 list_in_order("factors").alias("candidates"),
             )
+            .join(self.users, "user_id")
         )
-        cases = gather_observations(described, ["user_id"], "movie_id").join(offers, "user_id")
-        split_scores = partial(
-            kernels.explain_scores,
-            prior=_prior(self.movies, self.settings),
-            ridge_per_row=self.settings.reg,
-            k=n_reasons,
-        )
-        return (
-            cases.join(self.users, "user_id")
-            .mapInArrow(split_scores, _EXPLAINED_SCHEMA)
-            .selectExpr("user_id", "labels", "inline(arrays_zip(offers, reasons, contributions))")
-            .selectExpr(
-                "user_id",
-                "offers.*",
-                "transform(reasons, index -> labels[index]) AS because_of",
-                "contributions",
-            )
-        )
+
+        def explained(histories: DataFrame) -> DataFrame:
+            rows = equations.run(kernels.explain_scores, histories, _EXPLAINED_SCHEMA, k=n_reasons)
+            return rows.selectExpr("user_id", "inline(arrays_zip(offers, because_of, contributions))")
+
+        if equations.pieces is None:
+            reasons = explained(equations.whole.join(cases, "user_id"))
+        else:
+            cases = materialize(cases)
+            long_cases = materialize(equations.summed_pieces().join(cases, "user_id"))
+            in_pieces = explained(lookup_join(equations.pieces, long_cases, "user_id"))
+            reasons = explained(equations.whole.join(cases, "user_id"))
+            reasons = reasons.unionByName(_strongest_reasons(in_pieces, n_reasons))
+        return reasons.select("user_id", "offers.*", "because_of", "contributions")
+
+
+def _strongest_reasons(in_pieces: DataFrame, n_reasons: int) -> DataFrame:
+    """Merge the reasons that the pieces of a long history give for each offer."""
+    entry = ["user_id", "offers"]
+    terms = in_pieces.selectExpr(*entry, "inline(arrays_zip(because_of, contributions)) AS (reason, term)")
+    strongest = top_per_group(terms, entry, [F.desc("term"), "reason"], n_reasons).groupBy(entry)
+    return strongest.agg(list_in_order("reason").alias("because_of"), list_in_order("term").alias("contributions"))

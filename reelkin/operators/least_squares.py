@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions import kernels
-from reelkin.operators.joins import lookup_join, spread
+from reelkin.operators.joins import fits_broadcast, lookup_join, spread
 from reelkin.operators.ordering import list_in_order
 from reelkin.operators.ratings import row_counts
+from reelkin.operators.reports import union_all
 from reelkin.sources.scratch import materialize
 
 # About the most observations of one key that are gathered in one row.
@@ -37,21 +39,65 @@ def gram_matrix(table: DataFrame, vector: str, rank: int) -> np.ndarray:
     return np.reshape(cells, (rank, rank)) if cells else np.zeros((rank, rank))
 
 
-def gather_observations(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Each group's observations as the arrays ``labels, features, weights, targets``, by `label`."""
-    gathered = F.expr(f"sort_array(collect_list(struct({label}, features, weight, target))) AS all")
-    return (
-        spread(rows, *keys)
-        .groupBy(*keys)
-        .agg(gathered)
-        .selectExpr(
-            *keys,
-            f"all.{label} AS labels",
-            "all.features AS features",
-            "all.weight AS weights",
-            "all.target AS targets",
+class NormalEquations:
+    """The equations that each key's observations make up.
+
+    `features` is a stored table of an id and its vector ``features``; `observations` holds `key`,
+    that id, a ``weight`` and a ``target``, once for each key and id. With f for the vectors::
+
+        (prior + sum(weight * f f' + ridge_per_row * I)) solution = sum(target * f)
+
+    Only ids and numbers are shuffled if the vectors are few enough for every task to hold them. A key
+    with very many observations is cut into pieces, whose sums Spark adds up.
+
+    Attributes:
+        whole: A row with the arrays ``labels, weights, targets`` for each key that is not cut.
+        pieces: Several such rows for each other key; None if there is none.
+    """
+
+    def __init__(
+        self, observations: DataFrame, key: str, features: DataFrame, prior: np.ndarray, ridge_per_row: float
+    ):
+        self._key, self._features = key, features
+        self._label = next(name for name in features.columns if name != "features")
+        self._shared = {"table": self._vector_table(), "prior": prior, "ridge_per_row": ridge_per_row}
+        heavy = materialize(row_counts(observations, key).where(f"n_rows > {PIECE_ROWS}"))
+        self.pieces = None
+        if not heavy.isEmpty():
+            piece = F.expr(f"pmod(xxhash64({self._label}), ceil(n_rows / {PIECE_ROWS}))")
+            self.pieces = self._gathered(lookup_join(observations, heavy, key).withColumn("piece", piece), "piece")
+            observations = lookup_join(observations, heavy, key, "left_anti")
+        self.whole = self._gathered(observations)
+
+    def _vector_table(self) -> Broadcast | None:
+        if not fits_broadcast(self._features):
+            return None
+        table = self._features.toArrow().sort_by(self._label)
+        if not len(table):
+            return None
+        arrays = table[self._label].to_numpy(), kernels.matrix(table["features"].combine_chunks())
+        return self._features.sparkSession.sparkContext.broadcast(arrays)
+
+    def _gathered(self, rows: DataFrame, *within: str) -> DataFrame:
+        arrays = {self._label: "labels", "weight": "weights", "target": "targets"}
+        if self._shared["table"] is None:
+            rows, arrays["features"] = lookup_join(rows, self._features, self._label), "features"
+        else:
+            rows = rows.join(F.broadcast(self._features.select(self._label)), self._label, "left_semi")
+        return (
+            spread(rows, self._key, *within)
+            .groupBy(self._key, *within)
+            .agg(F.sort_array(F.collect_list(F.struct(*arrays))).alias("all"))
+            .selectExpr(self._key, *(f"all.{field} AS {name}" for field, name in arrays.items()))
         )
-    )
+
+    def run(self, kernel: Callable, rows: DataFrame, schema: str, **options) -> DataFrame:
+        """Apply a kernel that takes the vectors, the prior and the ridge to rows of these equations."""
+        return rows.mapInArrow(partial(kernel, **self._shared, **options), f"{self._key} bigint, {schema}")
+
+    def summed_pieces(self) -> DataFrame:
+        """The ``sums`` of each key that is cut into `pieces`."""
+        return _added_up(self.run(kernels.partial_systems, self.pieces, "sums array<double>"), [self._key])
 
 
 def solve_per_key(
@@ -62,33 +108,10 @@ def solve_per_key(
     ridge_per_row: float = 0.0,
     nonnegative: bool = False,
 ) -> DataFrame:
-    """``key, solution`` of the normal equations that each key's observations make up.
-
-    `features` is a stored table of an id and its vector ``features``; `observations` holds `key`,
-    that id, a ``weight`` and a ``target``, once for each key and id. With f for the vectors::
-
-        (prior + sum(weight * f f' + ridge_per_row * I)) solution = sum(target * f)
-
-    A key with very many observations is cut into pieces whose sums are added up by Spark.
-    """
-    label = next(name for name in features.columns if name != "features")
-    heavy = materialize(row_counts(observations, key).where(f"n_rows > {PIECE_ROWS}"))
-    solve = partial(
-        kernels.solve_systems, prior=prior, ridge_per_row=ridge_per_row, nonnegative=nonnegative
-    )
-    schema = f"{key} bigint, solution array<float>"
-
-    def gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
-        described = lookup_join(rows, features, label)
-        return gather_observations(described, keys, label).select(key, "features", "weights", "targets")
-
-    if heavy.isEmpty():
-        return gathered(observations, [key]).mapInArrow(solve, schema)
-    light = gathered(lookup_join(observations, heavy, key, "left_anti"), [key])
-    piece = F.expr(f"pmod(xxhash64({label}), ceil(n_rows / {PIECE_ROWS}))")
-    pieces = gathered(lookup_join(observations, heavy, key).withColumn("piece", piece), [key, "piece"])
-    partials = pieces.mapInArrow(
-        partial(kernels.partial_systems, rank=len(prior), ridge_per_row=ridge_per_row),
-        f"{key} bigint, sums array<double>",
+    """``key, solution`` of each key's `NormalEquations`."""
+    equations = NormalEquations(observations, key, features, prior, ridge_per_row)
+    parts = [equations.whole] if equations.pieces is None else [equations.whole, equations.summed_pieces()]
+    return union_all(
+        equations.run(kernels.solve_systems, part, "solution array<float>", nonnegative=nonnegative)
+        for part in parts
     )
-    return light.mapInArrow(solve, schema).unionByName(_added_up(partials, [key]).mapInArrow(solve, schema))

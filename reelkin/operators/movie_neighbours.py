@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from reelkin.defaults import MIN_ACTIVITY, SHORT_LIST_LENGTH
 from reelkin.functions import kernels
 from reelkin.functions.similarity import jaccard
 from reelkin.functions.statistics import highest_first
-from reelkin.operators.joins import attach_to_pairs, lookup_join, spread
+from reelkin.operators.joins import KeyLayout, attach_to_pairs, lookup_join, spread
 from reelkin.operators.ordering import number_rows, top_per_group
 from reelkin.operators.pairs import both_directions
 from reelkin.operators.ratings import row_counts
@@ -24,10 +25,13 @@ TILE_MOVIES = 4_096
 # Beyond this many links in a tile, its users are shared out among several tasks.
 SHARD_LINKS = 20_000_000
 
-# The most movies whose audience sizes are sent to every task, to thin tiles out where they are made.
+# The shards' rows of a tile are added up in strips that hold about as much as this many tiles.
+SUMMED_TILES = 4
+
+# The most movies whose audience sizes are sent to every task, to thin out cells where they are summed.
 MAX_THINNED_MOVIES = 1_000_000
 
-_CELL = ["block1", "block2", "slot1", "slot2"]
+_ROW_SCHEMA = "block1 int, block2 int, slot1 int, counts binary"
 _CELL_SCHEMA = "block1 int, block2 int, slot1 int, slot2 int, n_common int"
 
 
@@ -47,12 +51,23 @@ def nearest_movies(links: DataFrame, k: int = SHORT_LIST_LENGTH, min_common: int
     n_shards = max(math.ceil(2 * n_links / n_blocks / SHARD_LINKS), 1)
     width = max(math.ceil(n_movies / n_blocks), 1)
 
-    inputs = _tile_inputs(links, movies, n_blocks, n_shards)
-    if n_shards == 1 and n_movies <= MAX_THINNED_MOVIES:
+    sizes = None
+    if n_movies <= MAX_THINNED_MOVIES:
         sizes = movies.select("number", "audience").toArrow().sort_by("number")["audience"].to_numpy()
-        cells = _thinned_cells(inputs, np.resize(sizes, (width, n_blocks)), k, min_common)
+        sizes = np.resize(sizes, (width, n_blocks))
+
+    def finish(tile_rows):
+        # One more than k allows for the movie itself.
+        for cells in kernels.summed_cells(tile_rows, width, min_common):
+            yield cells if sizes is None else kernels.contending_cells(cells, sizes, k + 1)
+
+    inputs, count = _tile_inputs(links, movies, n_blocks, n_shards), partial(kernels.count_tile, width=width)
+    if n_shards == 1:
+        cells = inputs.mapInArrow(lambda batches: finish(count(batches)), _CELL_SCHEMA)
     else:
-        cells = _summed_cells(inputs, width).where(f"n_common >= {min_common}")
+        strip = F.expr(f"slot1 div {math.ceil(SUMMED_TILES * width / n_shards)}")
+        tile_rows = spread(inputs.mapInArrow(count, _ROW_SCHEMA), "block1", "block2", strip)
+        cells = tile_rows.sortWithinPartitions("block1", "block2").mapInArrow(finish, _CELL_SCHEMA)
     pairs = cells.where("block1 < block2 OR slot1 < slot2").selectExpr(
         f"bigint(slot1) * {n_blocks} + block1 + 1 AS number1",
         f"bigint(slot2) * {n_blocks} + block2 + 1 AS number2",
@@ -72,34 +87,32 @@ def _tile_inputs(links: DataFrame, movies: DataFrame, n_blocks: int, n_shards: i
     )
     tile = "int(block2 * (block2 + 1) div 2 + block1)"
     task = F.expr(f"{tile} * {n_shards} + pmod(hash(user_id), {n_shards})")
-    return (
-        lookup_join(spread(links, "user_id"), placed, "movie_id")
-        .groupBy("user_id", "block")
-        .agg(F.collect_list("slot").alias("slots"))
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(struct(block, slots)) AS strips"))
-        .selectExpr("*", "inline(strips) AS (block1, slots1)")
-        .selectExpr("*", "inline(strips) AS (block2, slots2)")
-        .where("block1 <= block2")
-        .repartitionById(n_blocks * (n_blocks + 1) // 2 * n_shards, task)
-        .select("block1", "block2", "slots1", "slots2")
-    )
-
-
-def _summed_cells(inputs: DataFrame, width: int) -> DataFrame:
-    """All non-zero cells, added up over the shards."""
-    partials = inputs.mapInArrow(lambda batches: kernels.count_tile(batches, width, floor=1), _CELL_SCHEMA)
-    return partials.groupBy(_CELL).agg(F.sum("n_common").alias("n_common"))
 
-
-def _thinned_cells(inputs: DataFrame, audiences: np.ndarray, k: int, min_common: int) -> DataFrame:
-    """The cells of unsharded tiles that can reach a top `k`. One more allows for the movie itself."""
-
-    def count(batches):
-        for cells in kernels.count_tile(batches, len(audiences), floor=min_common):
-            yield kernels.contending_cells(cells, audiences, k + 1)
-
-    return inputs.mapInArrow(count, _CELL_SCHEMA)
+    def strips(rows: DataFrame) -> DataFrame:
+        by_block = lookup_join(rows, placed, "movie_id").groupBy("user_id", "block")
+        return by_block.agg(F.collect_list("slot").alias("slots"))
+
+    def paired_in_a_row(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("user_id")
+            .agg(F.expr("collect_list(struct(block, slots)) AS strips"))
+            .selectExpr("*", "inline(strips) AS (block1, slots1)")
+            .selectExpr("user_id", "block1", "slots1", "inline(strips) AS (block2, slots2)")
+            .where("block1 <= block2")
+        )
+
+    def paired_across_tasks(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("other", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+            .withColumns({"block1": F.least("block", "other"), "block2": F.greatest("block", "other")})
+            .groupBy("user_id", "block1", "block2")
+            .agg(*(F.expr(f"max(if(block = block{n}, slots, NULL)) AS slots{n}") for n in (1, 2)))
+            .dropna()
+        )
+
+    paired = KeyLayout.of(links, "user_id").map(strips).map(paired_in_a_row, paired_across_tasks).rows
+    n_tasks = n_blocks * (n_blocks + 1) // 2 * n_shards
+    return paired.repartitionById(n_tasks, task).select("block1", "block2", "slots1", "slots2")
 
 
 def recommend_from_movies(
@@ -107,21 +120,24 @@ def recommend_from_movies(
 ) -> DataFrame:
     """``user_id, movie_id, score, pos``: the unseen movies closest, in sum, to each user's own.
 
-    Each link also casts a null vote for its own movie, which marks the movie as seen. So all the
-    work on a user happens in the partition that holds their links, and no vote is shuffled.
+    Each of the stored `links` also casts a null vote for its own movie, which marks it as seen. So the
+    work on all but the hottest users happens where their links lie, and no vote is shuffled.
     """
-    ballots = neighbours.groupBy("movie_id").agg(
-        F.expr("collect_list(struct(neighbour_id, jaccard)) AS votes")
+    ballots = materialize(
+        neighbours.groupBy("movie_id").agg(F.expr("collect_list(struct(neighbour_id, jaccard)) AS votes"))
     )
     own = "array(struct(movie_id AS neighbour_id, double(NULL) AS jaccard))"
-    voters = spread(links, "user_id", growth=SHORT_LIST_LENGTH)
-    scores = (
-        lookup_join(voters, materialize(ballots), "movie_id", "left")
-        .sortWithinPartitions("user_id")
-        .selectExpr("user_id", f"inline(coalesce(concat(votes, {own}), {own}))")
-        .groupBy("user_id", F.col("neighbour_id").alias("movie_id"))
-        .agg(F.sum("jaccard").alias("score"), F.expr("bool_or(jaccard IS NULL) AS seen"))
-        .where("NOT seen")
-        .drop("seen")
-    )
-    return top_per_group(scores, ["user_id"], [highest_first("score"), "movie_id"], k)
+
+    def best(voters: DataFrame) -> DataFrame:
+        scores = (
+            lookup_join(voters, ballots, "movie_id", "left")
+            .sortWithinPartitions("user_id")
+            .selectExpr("user_id", f"inline(coalesce(concat(votes, {own}), {own}))")
+            .groupBy("user_id", F.col("neighbour_id").alias("movie_id"))
+            .agg(F.sum("jaccard").alias("score"), F.expr("bool_or(jaccard IS NULL) AS seen"))
+            .where("NOT seen")
+            .drop("seen")
+        )
+        return top_per_group(scores, ["user_id"], [highest_first("score"), "movie_id"], k)
+
+    return KeyLayout.of(links, "user_id", growth=SHORT_LIST_LENGTH).map(best).rows

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from reelkin.functions import kernels
 from reelkin.operators.joins import spread
-from reelkin.operators.ordering import list_in_order
+from reelkin.operators.ordering import list_in_order, top_per_group
 from reelkin.sources.scratch import materialize
 
 # The most vector values of movies that one task holds, or that are broadcast.
@@ -23,19 +23,18 @@ SHARD_QUERIES = 20_000
 
 
 def best_movies(
-    queries: DataFrame, movies: DataFrame, k: int, decimals: int | None = None
+    queries: DataFrame, movies: DataFrame, k: int, decimals: int | None = None, seen: DataFrame | None = None
 ) -> DataFrame:
     """For each query, the `k` ``movie_ids`` with the highest dot product, and their ``scores``.
 
-    `queries` has a ``vector``, optionally an array of ``excluded`` movie ids, and other columns
-    that identify the row and are kept. `movies` is a stored table of ``movie_id, vector``. Scores
-    that are equal, at `decimals` places if given, go to the lower id.
+    `queries` has a ``vector``, and other columns that identify the row and are kept. `movies` is a
+    stored table of ``movie_id, vector``. Scores that are equal, at `decimals` places if given, go to
+    the lower id. A few movies to leave out may come as an array ``excluded`` in the query; any number
+    may come instead as rows of `seen`, with the identifying columns and ``movie_id``.
 
     Movies that fit one block are broadcast. Otherwise each shard of queries meets each block, and
     the blocks' winners are merged.
     """
-    if "excluded" not in queries.columns:
-        queries = queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
     identity = [name for name in queries.columns if name not in ("vector", "excluded")]
     schema = (
         StructType([queries.schema[name] for name in identity])
@@ -47,7 +46,7 @@ def best_movies(
         return queries.selectExpr(*identity, "array() AS movie_ids", "array() AS scores").to(schema)
     if n_values > BLOCK_VALUES:
         n_blocks = math.ceil(n_values / BLOCK_VALUES)
-        return _search_in_blocks(materialize(queries), movies, n_blocks, schema, k, decimals)
+        return _search_in_blocks(materialize(queries), movies, seen, n_blocks, schema, k, decimals)
 
     table = movies.select("movie_id", "vector").toArrow().sort_by("movie_id")
     block = (table["movie_id"].to_numpy(), kernels.matrix(table["vector"].combine_chunks()))
@@ -57,12 +56,21 @@ def best_movies(
         for batch in batches:
             yield kernels.best_movies(batch, *shared.value, k, decimals)
 
-    return spread(queries, *identity).mapInArrow(search, schema)
+    return spread(_with_excluded(queries, seen, identity), *identity).mapInArrow(search, schema)
+
+
+def _with_excluded(queries: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFrame:
+    if seen is not None:
+        return queries.join(seen.groupBy(keys).agg(F.collect_list("movie_id").alias("excluded")), keys, "left")
+    if "excluded" in queries.columns:
+        return queries
+    return queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))
 
 
 def _search_in_blocks(
     queries: DataFrame,
     movies: DataFrame,
+    seen: DataFrame | None,
     n_blocks: int,
     schema: StructType,
     k: int,
@@ -72,12 +80,11 @@ def _search_in_blocks(
     n_shards = max(math.ceil(queries.count() / SHARD_QUERIES), 1)
     sharded = queries.withColumn("_shard", F.pmod(F.hash(*identity), n_shards))
     sharded = sharded.withColumn("_block", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
-    blocked = movies.selectExpr(
-        "movie_id",
-        "vector",
-        f"explode(sequence(0, {n_shards - 1})) AS _shard",
-        f"pmod(hash(movie_id), {n_blocks}) AS _block",
-    )
+    block_of_movie = F.expr(f"pmod(hash(movie_id), {n_blocks})")
+    seen = None if seen is None else seen.withColumn("_block", block_of_movie)
+    sharded = _with_excluded(sharded, seen, [*identity, "_block"])
+    blocked = movies.selectExpr("movie_id", "vector", f"explode(sequence(0, {n_shards - 1})) AS _shard")
+    blocked = blocked.withColumn("_block", block_of_movie)
     empty = to_arrow_schema(schema).empty_table()
 
     def search(shard, block):
@@ -91,14 +98,11 @@ def _search_in_blocks(
 
     tile = ["_shard", "_block"]
     winners = sharded.groupBy(tile).cogroup(blocked.groupBy(tile)).applyInArrow(search, schema)
-    rank = "-score" if decimals is None else f"-round(score, {decimals})"
-    entries = f"zip_with(movie_ids, scores, (id, score) -> struct({rank} AS rank, id, score))"
-    merged = f"slice(sort_array(flatten(collect_list({entries}))), 1, {k}) AS best"
-    return (
-        winners.groupBy(identity)
-        .agg(F.expr(merged))
-        .selectExpr(*identity, "best.id AS movie_ids", "best.score AS scores")
-    )
+    entries = winners.selectExpr(*identity, "inline_outer(arrays_zip(movie_ids, scores)) AS (id, score)")
+    score = F.col("score") if decimals is None else F.round("score", decimals)
+    best = top_per_group(entries, identity, [score.desc(), "id"], k).groupBy(identity)
+    ids, scores = (F.array_compact(list_in_order(name)) for name in ("id", "score"))
+    return best.agg(ids.alias("movie_ids"), scores.alias("scores"))
 
 
 def as_ranked_rows(lists: DataFrame, movie: str = "movie_id", score: str = "score") -> DataFrame:

@@ -94,6 +94,23 @@ class SetJoin:
         outside = self._verified(self._candidates()).select("group1", "group2")
         return outside.union(self._crowds.members.select("group_id", "crowd"))
 
+    def votes(self, weight: str) -> DataFrame:
+        """``group_id, movie_id, votes, jaccard`` for each movie that a set lacks and similar sets have.
+
+        ``votes`` sums the `weight` column of those sets, and ``jaccard`` is the highest among them.
+        """
+        offers = f"""stack(2,
+            group1, {weight}2, array_except(movie_ids2, movie_ids1),
+            group2, {weight}1, array_except(movie_ids1, movie_ids2)
+        ) AS (group_id, votes, unseen)"""
+        ballots = self._verified(self._candidates()).selectExpr("jaccard", offers)
+        ballots = ballots.selectExpr("group_id", "explode(unseen) AS movie_id", "votes", "jaccard")
+        if self._crowds:
+            inside = self._crowds.inside_votes(self._groups, self._ratio, self._labels, self._only, weight)
+            ballots = ballots.unionByName(inside)
+        totals = F.sum("votes").alias("votes"), F.max("jaccard").alias("jaccard")
+        return ballots.groupBy("group_id", "movie_id").agg(*totals)
+
     def _candidates(self) -> DataFrame:
         """The pairs, other than those within a crowd, that pass all filters."""
         if self._crowds:

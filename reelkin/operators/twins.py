@@ -72,18 +72,7 @@ class TwinSearch:
 
     def recommendations(self, k: int = LIST_LENGTH) -> DataFrame:
         """``user_id, movie_id, n_twins, best_jaccard, pos``: what most of a user's twins have seen."""
-        offers = self._join.pairs().selectExpr(
-            "jaccard",
-            """stack(2,
-                group1, group_size2, array_except(movie_ids2, movie_ids1),
-                group2, group_size1, array_except(movie_ids1, movie_ids2)
-            ) AS (group_id, n_twins, unseen)""",
-        )
-        candidates = (
-            offers.withColumn("movie_id", F.explode("unseen"))
-            .groupBy("group_id", "movie_id")
-            .agg(F.sum("n_twins").alias("n_twins"), F.max("jaccard").alias("best_jaccard"))
-        )
+        candidates = self._join.votes("group_size").toDF("group_id", "movie_id", "n_twins", "best_jaccard")
         order = [F.desc("n_twins"), F.desc("best_jaccard"), "movie_id"]
         return self._copies.for_members(top_per_group(candidates, ["group_id"], order, k))
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelkin.sources import filesystem
 
@@ -24,3 +29,30 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def publish(path: str, tables: Mapping[str, DataFrame], settings: Mapping) -> None:
+    """Store tables that belong together, such as the two sides of a model, with their `settings`.
+
+    They go into a new version folder, and only the last step, replacing ``settings.json``, makes that
+    current. Until then readers get the earlier version whole. It is left for retention rules to expire.
+    """
+    version = f"version-{uuid.uuid4().hex}"
+    for name, rows in tables.items():
+        rows.write.parquet(f"{path}/{version}/{name}")
+    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+    description = json.dumps({"settings": settings, "version": version, "tables": schemas})
+    filesystem.write_lines(rows.sparkSession, f"{path}/settings.json", [description])
+
+
+def read_published(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame], dict]:
+    """The current tables and settings that `publish` stored."""
+    text = filesystem.read_text(spark, f"{path}/settings.json")
+    if text is None:
+        raise FileNotFoundError(f"Nothing has been saved at {path}.")
+    description = json.loads(text)
+    tables = {
+        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{description['version']}/{name}")
+        for name, schema in description["tables"].items()
+    }
+    return tables, description["settings"]

@@ -10,7 +10,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelkin.operators import als, copies, crowds, joins, least_squares, movie_neighbours, scoring, set_join
+from reelkin.operators import (
+    copies,
+    crowds,
+    joins,
+    least_squares,
+    movie_neighbours,
+    popularity,
+    scoring,
+    set_join,
+)
 from reelkin.sources import commits
 from tests import made_up
 
@@ -80,7 +89,7 @@ def as_if_large(monkeypatch):
         movie_neighbours: {"TILE_MOVIES": 25, "SHARD_LINKS": 300},
         scoring: {"BLOCK_VALUES": 100, "SHARD_QUERIES": 25},
         least_squares: {"PIECE_ROWS": 10},
-        als: {"MAX_ML_DEGREE": 10},
+        popularity: {"HEAD_BITS": 7},
         commits: {"MAX_OPEN_CHANGES": 1},
     }
     for module, values in limits.items():

@@ -95,6 +95,7 @@ def test_crowds_of_near_copies_change_no_result(spark, side_by_side, monkeypatch
     assert_matches_sql(search.top_pairs(), similarity.TOP_EXACT_PAIRS_SQL, folder)
     assert_matches_sql(search.nearest(), similarity.NEAREST_USERS_SQL, folder)
     assert_matches_sql(search.segments(), similarity.TWIN_SEGMENTS_SQL, folder)
+    assert_matches_sql(search.recommendations(), similarity.TWIN_RECOMMENDATIONS_SQL, folder)
     assert_matches_sql(changes.result(), similarity.INCREMENTAL_TWIN_SEARCH_SQL, folder)
     n_pairs, n_closest, n_links = counts.result()
     assert max(n_closest, n_links) < n_pairs / 2

@@ -16,8 +16,10 @@ SIZE_DEPENDENT = [
     "content_recommendations",
     "correlated_neighbour_recommendations",
     "movie_based_recommendations",
+    "proportional_split_evaluation",
     "similar_pairs_exact",
     "stream_top_movies",
+    "twin_recommendations",
     "unseen_popularity_recommendations",
 ]
 
