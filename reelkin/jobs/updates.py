@@ -18,7 +18,7 @@ from reelkin.operators.twins import twin_changes
 from reelkin.sources.commits import CommitLog, KeyedTable
 from reelkin.sources.outputs import store
 from reelkin.sources.rating_source import History
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import frees_scratch, materialize
 from reelkin.sources.sets_table import SetsTable
 from reelkin.sources.tables import SCHEMAS, read_parquet
 
@@ -55,6 +55,7 @@ def read_refreshed_split(spark: SparkSession, table: str) -> DataFrame:
     return train.unionByName(log.latest().where("split <> 'train'"))
 
 
+@frees_scratch
 def refresh_split(spark: SparkSession, history: str, feed: str, table: str, changes: str) -> DataFrame:
     """Add a feed's new ratings to a stored per-user split, and tell whose held-out movies changed.
 
@@ -63,7 +64,7 @@ def refresh_split(spark: SparkSession, history: str, feed: str, table: str, chan
     or same.
     """
     log = _split_log(spark, table)
-    if not log.numbers():
+    if log.last() is None:
         labelled = label_by_recency(History(spark, history).ratings, History.time_order)
         log.append(labelled, partition_by="split")
     before = read_refreshed_split(spark, table)
@@ -96,6 +97,7 @@ def _holdout_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def update_twins(
     spark: SparkSession, history: str, feed: str, table: str, changes: str, threshold: float = TWIN_THRESHOLD
 ) -> DataFrame:

@@ -33,11 +33,6 @@ def read_signatures(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SIGNATURES_SCHEMA).parquet(path)
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder of users' band buckets."""
-    return spark.read.schema(INDEX_SCHEMA).parquet(path)
-
-
 def write_pairs_csv(top_pairs: DataFrame, path: str) -> None:
     """Write a top-k list of pairs as one CSV file with a header, in the order of ``pos``."""
     ranked = sorted(top_pairs.select("pos", F.to_csv(F.struct(*PAIRS_COLUMNS))).collect())

@@ -29,12 +29,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file was last written, in epoch milliseconds; None if it does not exist."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
-
-
 def count_input_files(table: DataFrame) -> int:
     """The number of files that a table is read from."""
     return len(table._jdf.inputFiles())
@@ -73,6 +67,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a short UTF-8 file; None if it does not exist."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
     """Write a short UTF-8 file as `write_bytes` does."""
     write_bytes(spark, path, "".join(f"{line}\n" for line in lines).encode())

@@ -7,21 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.defaults import WEEK_SECONDS
 from reelkin.operators.attribution import list_outcomes, period_of
 from reelkin.operators.feed import rate_deliveries
-from reelkin.operators.joins import lookup_join
 from reelkin.operators.ratings import LINK
 from reelkin.operators.serving import shown_lists
-from reelkin.sources.commits import CommitLog, KeyedTable
+from reelkin.sources.commits import KeyedTable
 from reelkin.sources.scratch import materialize
 from reelkin.streaming.runner import StreamJob
 
-_USER_PERIOD = ["user_id", "period"]
+_LISTS_SCHEMA = (
+    "period bigint, list_id bigint, user_id bigint, model_name string, served_ts bigint,"
+    " movie_ids array<bigint>"
+)
+_EVENTS_SCHEMA = "period bigint, user_id bigint, movie_id bigint, ts bigint"
 
 
 class ListHits(StreamJob):
     """Keep, for each served list, the listed movies that its user rated soon after.
 
-    A list and its ratings may arrive in either order and any time apart, so both are stored. A
-    batch settles anew only the lists of the users and periods that it touches.
+    A list and its ratings may arrive in either order and any time apart, so both are stored, in
+    shards by period. A batch reads and settles anew only the users and periods that it touches.
     """
 
     inputs = ("served_lists", "rating_feed")
@@ -29,12 +32,10 @@ class ListHits(StreamJob):
     def __init__(self, spark: SparkSession, path: str, window: int = WEEK_SECONDS):
         super().__init__(spark, path)
         self.window = window
-        self.lists = CommitLog(
-            spark,
-            f"{path}/lists",
-            "list_id bigint, user_id bigint, model_name string, served_ts bigint, movie_ids array<bigint>",
+        self.lists = KeyedTable(spark, f"{path}/lists", _LISTS_SCHEMA, ["period", "list_id"], shard_by=["period"])
+        self.events = KeyedTable(
+            spark, f"{path}/events", _EVENTS_SCHEMA, ["period", *LINK, "ts"], shard_by=["period"]
         )
-        self.events = CommitLog(spark, f"{path}/events", "user_id bigint, movie_id bigint, ts bigint")
         self.outcomes = KeyedTable(
             spark,
             f"{path}/outcomes",
@@ -47,27 +48,18 @@ class ListHits(StreamJob):
         return shown_lists(served).unionByName(events, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.lists.append(batch.where("list_id IS NOT NULL").drop("movie_id", "ts"), number)
-        self.events.append(batch.where("list_id IS NULL").select(*LINK, "ts"), number)
+        batch = materialize(batch.selectExpr("*", f"{period_of('coalesce(served_ts, ts)', self.window)} AS period"))
+        new_lists = batch.where("list_id IS NOT NULL").drop("movie_id", "ts")
+        self.lists.upsert(new_lists, number)
+        self.events.upsert(batch.where("list_id IS NULL").select("period", *LINK, "ts"), number)
 
         # A list can be hit by ratings from its own period and the next.
-        served, rated = (period_of(time, self.window) for time in ("served_ts", "ts"))
-        touched = materialize(
-            self.events.read([number])
-            .selectExpr("user_id", f"explode(array({rated} - 1, {rated})) AS period")
-            .unionByName(self.lists.read([number]).selectExpr("user_id", f"{served} AS period"))
-            .distinct()
-        )
-        earlier = self.lists.read(self.lists.numbers(before=number)).selectExpr("*", f"{served} AS period")
-        lists = lookup_join(earlier, touched, _USER_PERIOD, "left_semi").drop("period")
+        periods = "explode(sequence(period - int(list_id IS NULL), period)) AS period"
+        touched = materialize(batch.selectExpr("user_id", periods).distinct())
         in_reach = touched.selectExpr("user_id", "explode(array(period, period + 1)) AS period")
-        events = self.events.read().selectExpr("*", f"{rated} AS period")
-        outcomes = list_outcomes(
-            lists.unionByName(self.lists.read([number])),
-            lookup_join(events, in_reach, _USER_PERIOD, "left_semi"),
-            self.window,
-        )
-        self.outcomes.upsert(outcomes, number)
+        lists = self.lists.read(before=number, matching=touched).unionByName(new_lists)
+        events = materialize(self.events.read(matching=in_reach))
+        self.outcomes.upsert(list_outcomes(lists, events, self.window), number)
 
     def result(self) -> DataFrame:
         """``list_id, model_name, n_hits, best_pos, first_hit_ts`` of every list so far."""

@@ -10,13 +10,12 @@ from reelkin.functions.similarity import Banding, jaccard, n_shared
 from reelkin.operators.copies import CopyGroups
 from reelkin.operators.feed import rate_deliveries, rate_events
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.minhash import band_buckets, look_up, signatures_of_sets
+from reelkin.operators.minhash import band_buckets, bucket_matches, signatures_of_sets
 from reelkin.operators.ordering import top_per_group
-from reelkin.operators.ratings import distinct_keys, movie_sets, newest_rows
-from reelkin.sources import artifacts, filesystem
+from reelkin.operators.ratings import distinct_keys, distinct_links, movie_sets, newest_rows
+from reelkin.sources.artifacts import INDEX_SCHEMA
 from reelkin.sources.commits import KeyedTable
-from reelkin.sources.outputs import store
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import materialize, scratch_scope
 from reelkin.sources.sets_table import SetsTable
 from reelkin.streaming.runner import StreamJob
 
@@ -74,7 +73,8 @@ class TwinMatches(StreamJob):
     """As new accounts rate movies, keep the established user whom each most resembles.
 
     Call `index_history` once before the first start. Whenever an account's set grows it is looked
-    up in the index, and its candidates are compared on their exact sets.
+    up in the index, and its candidates are compared on their exact sets. A batch opens only the
+    shards that hold its users, their buckets and their candidates.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = TWIN_THRESHOLD):
@@ -83,38 +83,42 @@ class TwinMatches(StreamJob):
         self.sets = SetsTable(spark, f"{path}/sets")
         schema = "user_id bigint, n_movies bigint, twin_id bigint, jaccard double"
         self.matches = KeyedTable(spark, f"{path}/matches", schema, ["user_id"])
-        self._known_sets, self._index, self._known_users = (
-            f"{path}/established/{name}" for name in ("sets", "index", "users")
+        self._known_sets = SetsTable(spark, f"{path}/established/sets")
+        self._known_users = KeyedTable(spark, f"{path}/established/users", "user_id bigint", ["user_id"])
+        self._index = KeyedTable(
+            spark, f"{path}/established/index", INDEX_SCHEMA, ["bucket", "user_id"], shard_by=["bucket"]
         )
 
-    def _is_indexed(self) -> bool:
-        return filesystem.exists(self.spark, f"{self._known_users}/_SUCCESS")
-
     def index_history(self, ratings: DataFrame) -> TwinMatches:
         """Index the established users, unless that is done. Of equal sets only the first is needed."""
-        if not self._is_indexed():
-            groups = CopyGroups(movie_sets(ratings)).groups
-            sets = store(groups.selectExpr("group_id AS user_id", "n_movies", "movie_ids"), self._known_sets)
-            signatures = signatures_of_sets(sets.drop("n_movies"), MATCH_HASHES)
-            store(band_buckets(signatures, MATCH_BANDING), self._index)
-            store(distinct_keys(ratings, "user_id"), self._known_users)
+        if not self._known_users.exists():
+            with scratch_scope(self.spark):
+                groups = CopyGroups(movie_sets(ratings)).groups
+                self._known_sets.upsert(groups.selectExpr("group_id AS user_id", "n_movies", "movie_ids"), 0)
+                signatures = signatures_of_sets(self._known_sets.read().drop("n_movies"), MATCH_HASHES)
+                self._index.upsert(band_buckets(signatures, MATCH_BANDING), 0)
+                self._known_users.upsert(distinct_keys(ratings, "user_id"), 0)
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self._is_indexed():
+        if not self._known_users.exists():
             raise RuntimeError("Twin matches need the rating history before their first start.")
         return rate_deliveries(stream)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        established = self.spark.read.schema("user_id bigint").parquet(self._known_users)
-        grown = self.sets.grown_by(lookup_join(batch, established, "user_id", "left_anti"), before=number)
+        links = materialize(distinct_links(batch))
+        established = self._known_users.read(matching=materialize(distinct_keys(links, "user_id")))
+        newcomers = lookup_join(links, materialize(established), "user_id", "left_anti")
+        grown = self.sets.grown_by(newcomers, before=number)
         self.sets.upsert(grown, number)
         self.matches.upsert(self._best_matches(grown.where(f"n_movies >= {MIN_ACTIVITY}")), number)
 
     def _best_matches(self, sets: DataFrame) -> DataFrame:
-        signatures = signatures_of_sets(sets, MATCH_HASHES)
-        found = look_up(signatures, artifacts.read_index(self.spark, self._index), MATCH_BANDING)
-        known = artifacts.read_sets(self.spark, self._known_sets).toDF("match_id", "n_known", "known_ids")
+        probes = band_buckets(signatures_of_sets(sets, MATCH_HASHES), MATCH_BANDING)
+        probes = materialize(probes.select("user_id", "bucket"))
+        found = materialize(bucket_matches(probes, self._index.read(matching=distinct_keys(probes, "bucket"))))
+        candidates = distinct_keys(found, "match_id").toDF("user_id")
+        known = materialize(self._known_sets.read(matching=candidates).toDF("match_id", "n_known", "known_ids"))
         similar = (
             lookup_join(lookup_join(found, known, "match_id"), sets, "user_id")
             .withColumn("n_common", n_shared("movie_ids", "known_ids"))

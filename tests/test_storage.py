@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from reelkin.sources import commits, filesystem
 from reelkin.sources.commits import KeyedTable
 from reelkin.sources.outputs import store
-from reelkin.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from reelkin.sources.scratch import CHECKPOINT_SETTING, loop_state, materialize, scratch_scope, shared_folder
 from tests.comparison import assert_same_rows
 
 SCHEMA = "key bigint, version bigint, value string"
@@ -40,6 +40,17 @@ def test_a_scope_frees_its_own_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_holds_only_its_latest_state(spark):
+    with loop_state(spark) as advance:
+        state, files = spark.range(3), []
+        for _ in range(3):
+            state = advance(state.selectExpr("id + 1 AS id"))
+            files.append(Path(urlparse(state.inputFiles()[0]).path))
+        assert [file.exists() for file in files] == [False, False, True]
+        assert_same_rows(state, [(3,), (4,), (5,)])
+    assert not files[-1].exists()
+
+
 def test_an_output_never_replaces_other_files(spark, tmp_path):
     notes = tmp_path / "notes.txt"
     notes.write_text("keep me")
@@ -67,7 +78,7 @@ def test_upserts_follow_precedence_through_a_compaction(spark, table, tmp_path,
     monkeypatch.setattr(commits, "MAX_OPEN_CHANGES", 1)
     for row in [(1, 3, "stale"), (2, 5, "tie"), (4, 1, "new")]:
         table.upsert(spark.createDataFrame([row], SCHEMA))
-    assert (tmp_path / "snapshots/commit=2").is_dir()
+    assert len(table.read().inputFiles()) < len(list(tmp_path.rglob("*.parquet")))
     assert_same_rows(table.read(), [(1, 5, "a"), (2, 5, "tie"), (3, 5, "d"), (4, 1, "new")])
     assert_same_rows(table.read(before=2, matching=spark.range(2, 5).toDF("key")), [(2, 5, "c"), (3, 5, "d")])
 
@@ -77,10 +88,26 @@ def test_a_stopped_upsert_leaves_the_table_as_it_was_and_can_be_repeated(spark,
     change = spark.createDataFrame([(3, 6, "e")], SCHEMA)
     with pytest.raises(PySparkException, match="lost"):
         table.upsert(change.selectExpr("key", "version", "string(raise_error('lost')) AS value"))
-    change.write.parquet(f"{tmp_path}/changes/commit=1", mode="overwrite")
-    (tmp_path / "changes/commit=1/_SUCCESS").unlink()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(filesystem, "write_lines", None)
+        table.upsert(change.selectExpr("key", "version", "'never published' AS value"))
+    assert (tmp_path / "commit=1/_SUCCESS").exists()
     assert_same_rows(table.read(), before)
 
     table.upsert(change, 1)
     table.upsert(spark.createDataFrame([(3, 7, "replayed")], SCHEMA), 1)
     assert_same_rows(table.read(), [(1, 5, "a"), (2, 5, "c"), (3, 6, "e")])
+
+
+def test_small_changes_read_and_rewrite_only_part_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_OPEN_CHANGES", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
+    table.upsert(spark.range(30_000).selectExpr("id AS key", "0L AS version", "'old' AS value"))
+    large_files = set(table.read().inputFiles())
+    for version in range(1, 6):
+        table.upsert(spark.sql(f"SELECT 7L AS key, {version}L AS version, 'new' AS value"))
+    found = table.read(matching=materialize(spark.range(7, 8).selectExpr("int(id) AS key")))
+    assert_same_rows(found, [(7, 5, "new")])
+    assert len(large_files) == 3 and len(large_files.intersection(found.inputFiles())) == 1
+    in_use = set(table.read().inputFiles())
+    assert large_files < in_use and len(in_use) <= len(large_files) + 2

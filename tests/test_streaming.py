@@ -13,7 +13,7 @@ from reelkin.streaming.list_hits import ListHits
 from reelkin.streaming.runner import read_stream, replay
 from reelkin.streaming.users import RecentHistories, TwinMatches, UserSets
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.made_up import sets_of, write_table
+from tests.made_up import ratings_of, sets_of, write_table, write_tables
 
 STATEMENTS = {
     FeedLanding: streams.STREAM_INGEST_FEED_SQL,
@@ -48,6 +48,40 @@ def test_a_job_that_stops_within_a_batch_resumes_exactly(spark, odd_dir, odd_tab
     assert_matches_sql(catch_up().drop("arrived_ts"), STATEMENTS[job_type], odd_dir)
 
 
+def test_a_small_batch_opens_only_some_of_what_a_job_has_stored(spark, odd_dir, tmp_path, monkeypatch):
+    job = UserSets(spark, str(tmp_path))
+    job.apply(spark.read.parquet(table_path(odd_dir, "ratings")), 0)
+    stored, opened, read_folders = set(job.sets.read().inputFiles()), set(), CommitLog.read_folders
+
+    def recording(log, folders):
+        rows = read_folders(log, folders)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(CommitLog, "read_folders", recording)
+    job.apply(spark.sql("SELECT 50L AS user_id, 123456L AS movie_id"), 1)
+    assert len(stored & opened) == 1 < len(stored)
+    assert 123_456 in job.result().where("user_id = 50").first().movie_ids
+
+
+def test_a_list_is_hit_from_the_second_it_is_served_to_just_under_a_week_later(spark, tmp_path):
+    served, week = 1_000_000, 604_800
+    lists = [(1, 5, "chart", served, [{"movie_id": movie, "score": 1.0} for movie in (10, 11, 12, 13)])]
+    delays = {10: -1, 11: week, 12: week - 1, 13: 0}
+    feed = [(movie, 5, movie, 3.0, served + delay, "rate", 1) for movie, delay in delays.items()]
+    data_dir = write_tables(tmp_path, served_lists=lists, rating_feed=feed)
+    assert_same_rows(streams.stream_list_hits(spark, data_dir), [(1, "chart", 2, 3, served)])
+
+
+def test_nine_in_ten_new_accounts_with_a_close_twin_get_their_closest(spark, tmp_path):
+    established = {user: range(100 * user, 100 * user + 17) for user in range(80)}
+    newcomers = {1_000 + user: [*movies[3:], -1, -2, -3] for user, movies in established.items()}
+    feed = [(n, *link, 3.0, 1, "rate", 1) for n, (*link, _, _) in enumerate(ratings_of(newcomers))]
+    data_dir = write_tables(tmp_path, ratings=ratings_of(established), rating_feed=feed)
+    matches = rows_of(streams.stream_twin_matches(spark, data_dir))
+    assert sum(match == (match[0], 17, match[0] - 1_000, 0.7) for match in matches) >= 0.9 * 80
+
+
 def test_a_replay_comes_in_several_batches_and_invalid_events_are_kept_apart(spark, odd_dir, tmp_path):
     job = FeedLanding(spark, str(tmp_path))
     settings = spark.conf.getAll
