@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.operators.ratings import LINK
+from reelkin.operators.reports import union_all
 from reelkin.sources.commits import KeyedTable
 from reelkin.sources.outputs import store
+from reelkin.sources.rating_source import open_ratings
 from reelkin.sources.ratings_csv import RATING_COLUMNS, accepted_ratings, parse_lines, read_lines
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import frees_scratch, materialize
 from reelkin.sources.tables import SCHEMAS, holds_parquet
 
 
+@frees_scratch
 def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     """Load exports into OUTPUT/ratings, and every line that cannot be loaded into OUTPUT/quarantine.
 
-    A rejected line keeps its file name and text and gains a ``reason``. A rerun replaces both
-    folders. Returns every line's ``line_id``, ``status`` and typed values.
+    Every line keeps its file name; a rejected one also its text, and gains a ``reason``. A rerun
+    replaces both folders. Returns every line's ``line_id``, ``status`` and typed values.
     """
     parsed = parse_lines(read_lines(spark, exports))
     parsed = materialize(parsed.withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)")))
-    loaded = store(parsed.where("status = 'ok'").select("line_id", *RATING_COLUMNS), f"{output}/ratings")
+    accepted = parsed.where("status = 'ok'").select("line_id", *RATING_COLUMNS, "file_name")
+    loaded = store(accepted, f"{output}/ratings")
     rejected = store(
         parsed.where("status <> 'ok'").selectExpr("line_id", "file_name", "raw_line", "status AS reason"),
         f"{output}/quarantine",
@@ -31,15 +37,28 @@ def ingest_exports(spark: SparkSession, exports: str, output: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def merge_exports(spark: SparkSession, exports: str, table: str) -> DataFrame:
     """Upsert one load of exports into a table with one rating per user and movie.
 
     The line that comes last in reading order wins, whichever load brings it, so loads may be
     repeated and may come in any order. A table of lines fixes that order with ``line_id``; CSV
-    files are read in order of their names. Returns the table.
+    files are ordered by name, and their lines are numbered within each. Returns the table.
     """
     reading_order = ["line_id"] if holds_parquet(spark, exports) else ["file_name", "line_id"]
     schema = f"{SCHEMAS['ratings']}, line_id bigint, file_name string"
     merged = KeyedTable(spark, table, schema, LINK, reading_order)
     merged.upsert(accepted_ratings(read_lines(spark, exports)))
     return merged.read()
+
+
+@frees_scratch
+def import_ratings(spark: SparkSession, output: str, sources: Sequence[str]) -> DataFrame:
+    """Load the usable ratings of several sources into one typed table, replacing an earlier one.
+
+    A Parquet source may name its columns as the history does or as the exports do, and ``origin``
+    tells which. One that lacks a column is refused. Repeated rows stay.
+    """
+    opened = [open_ratings(spark, path) for path in sources]
+    rows = (source.ratings.select(F.lit(source.origin).alias("origin"), *RATING_COLUMNS) for source in opened)
+    return store(union_all(rows), output)

@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelkin.operators.ratings import usable_ratings
+from reelkin.functions.csv_fields import HEADER
+from reelkin.operators.ratings import LINK, usable_ratings
 from reelkin.operators.splitting import TIME_ORDER
-from reelkin.sources.ratings_csv import accepted_ratings, read_lines, read_unnumbered_lines, typed_ids
-from reelkin.sources.tables import ROW_ADDRESS, holds_parquet, read_parquet, with_row_address
+from reelkin.sources.ratings_csv import (
+    RATING_COLUMNS,
+    accepted_ratings,
+    read_ordered_lines,
+    read_unnumbered_lines,
+    typed_ids,
+)
+from reelkin.sources.scratch import materialize
+from reelkin.sources.tables import ROW_ADDRESS, holds_parquet, with_row_address
+
+EXPORT_NAMES = dict(zip(RATING_COLUMNS, HEADER))
 
 
 class RatingSource:
     """Ratings, and the rules by which their kind of source settles ties.
 
     Attributes:
+        origin: ``export`` if the columns are named as in the exports, else ``history``.
         ids: ``user_id, movie_id`` of every row, however bad its rating or time.
         ratings: The rows that are fit for use.
         users: Rows whose ``user_id`` names the accounts that the source knows.
@@ -23,6 +35,7 @@ class RatingSource:
         precedence: Columns in which the rating that replaces another of the same movie is higher.
     """
 
+    origin: str
     ids: DataFrame
     ratings: DataFrame
     users: DataFrame
@@ -31,19 +44,44 @@ class RatingSource:
 
 
 class History(RatingSource):
-    """A typed Parquet table. Its rows have no order, so their values settle ties."""
+    """A typed Parquet table. Its rows have no order, so their values settle ties.
+
+    Columns are found by name, the history's or the exports', in any order and of any numeric type.
+    A missing one is an error; only the time may be missing as long as just the `ids` are used.
+    """
 
     time_order = (*TIME_ORDER, *ROW_ADDRESS)
     precedence = ("ts", "rating")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ids = self.users = read_parquet(spark, path, "ratings")
-        self.ratings = usable_ratings(with_row_address(self.ids))
+        self._path, self._scan = path, spark.read.parquet(path)
+        self._types = {name.lower(): kind for name, kind in self._scan.dtypes}
+        self.origin = "history" if "user_id" in self._types else "export"
+        self._values = [self._column(name) for name in (*LINK, "rating")]
+        self.ids = self.users = self._scan.select(self._values)
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        rows = with_row_address(self._scan).select(*self._values, self._column("ts"), *ROW_ADDRESS)
+        return usable_ratings(rows)
+
+    def _column(self, name: str) -> Column:
+        stored = next((own for own in (name, EXPORT_NAMES[name]) if own.lower() in self._types), None)
+        if stored is None:
+            raise ValueError(f"{self._path} has no column {name} (or {EXPORT_NAMES[name]}).")
+        kind, wanted = self._types[stored.lower()], "double" if name == "rating" else "bigint"
+        if kind == "timestamp_ntz":
+            return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', `{stored}`) AS {name}")
+        return (F.col(stored) if kind == wanted else F.col(stored).try_cast(wanted)).alias(name)
 
 
 class Exports(RatingSource):
-    """CSV files, or a Parquet table of their lines. The line read last settles ties."""
+    """CSV files, or a Parquet table of their lines. The line read last settles ties.
+
+    Jobs read the `ratings` more than once, so those are parsed once and stored.
+    """
 
+    origin = "export"
     time_order = ("ts", "line_id")
     precedence = ("line_id",)
 
@@ -57,7 +95,7 @@ class Exports(RatingSource):
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return accepted_ratings(read_lines(self._spark, self._path)).drop("file_name")
+        return materialize(accepted_ratings(read_ordered_lines(self._spark, self._path)).drop("file_name"))
 
     @property
     def users(self) -> DataFrame:

@@ -6,11 +6,12 @@ can be told apart, counted and quarantined instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.defaults import MAX_RATING, MIN_RATING
 from reelkin.functions.csv_fields import HEADER, as_decimal, as_integer, field_at
+from reelkin.operators.joins import lookup_join
 from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import holds_parquet, read_parquet
 
@@ -18,37 +19,48 @@ RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 
 
 def read_unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines` but sure to have only ``raw_line``, which saves a pass over CSV files."""
+    """``raw_line`` from `path`: a CSV file, a folder or pattern of them, or a Parquet table of lines."""
     if holds_parquet(spark, path):
         return read_parquet(spark, path, "rating_lines")
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "raw_line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines at `path`: a CSV file, a folder or pattern of them, or a Parquet table of lines."""
-    lines = read_unnumbered_lines(spark, path)
-    return lines if "line_id" in lines.columns else _in_reading_order(lines)
+def _place_in_scan() -> list[Column]:
+    """Columns of a text scan that ascend in reading order, taking files by name."""
+    return [
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("serial"),
+    ]
 
 
-def _in_reading_order(text_scan: DataFrame) -> DataFrame:
-    """Number text lines from 1 in reading order, taking files by name.
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines` in a single pass. For CSV files ``line_id`` is then only a key to sort by.
 
-    Each block of a file is numbered where it is read. Only the blocks' sizes, one row for each
-    input split, are put in order.
+    The key holds across files, and within one evaluation: store the result to use it twice.
     """
+    lines = read_unnumbered_lines(spark, path)
+    if "line_id" in lines.columns:
+        return lines
+    return lines.select(F.struct(*_place_in_scan()).alias("line_id"), _place_in_scan()[0], "raw_line")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, file_name, raw_line``. A table brings its own ids; a CSV file counts its lines from 1."""
+    lines = read_unnumbered_lines(spark, path)
+    return lines if "line_id" in lines.columns else _numbered_within_files(lines)
+
+
+def _numbered_within_files(text_scan: DataFrame) -> DataFrame:
+    """A first pass counts the lines of each block of a file, so the second can number them as it reads."""
     block = ["file_name", "block_start"]
-    lines = materialize(
-        text_scan.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-            "raw_line",
-        )
-    )
+    lines = text_scan.select(*_place_in_scan(), "raw_line")
     blocks = lines.groupBy(block).agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
-    shift = F.sum("n_lines").over(Window.orderBy(block)) - F.col("last")
-    shifts = materialize(blocks.select(*block, shift.alias("shift")))
-    return lines.join(shifts, block).selectExpr("serial + shift AS line_id", "file_name", "raw_line")
+    through = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    line_id = """if(last - serial BETWEEN 0 AND n_lines - 1, through - (last - serial),
+        raise_error('The files, or the way they are split, changed while they were read.')) AS line_id"""
+    counted = materialize(blocks.withColumn("through", through))
+    return lookup_join(lines, counted, block, "left").selectExpr(line_id, "file_name", "raw_line")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -101,6 +113,11 @@ def accepted_ratings(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("status = 'ok'").select("line_id", *RATING_COLUMNS, "file_name")
 
 
+def typed_ratings(lines: DataFrame) -> DataFrame:
+    """The four rating columns of the well-formed lines, which need no number."""
+    return parse_lines(lines.select("raw_line")).where("status = 'ok'").select(*RATING_COLUMNS)
+
+
 def typed_ids(lines: DataFrame) -> DataFrame:
     """``user_id, movie_id`` of every line that starts with two integers, whatever follows."""
     return _evaluated_once(_with_fields(lines), ["user_id", "movie_id"]).dropna()
