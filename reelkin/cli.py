@@ -10,7 +10,7 @@ from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from reelkin.jobs import ingest, recommenders, studies, twins, updates
+from reelkin.jobs import ingest, recommenders, studies, twin_index, twins, updates
 from reelkin.plans.catalog import all_queries
 from reelkin.sources.outputs import store
 from reelkin.sources.tables import read_parquet
@@ -68,12 +68,15 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 COMMANDS: dict[str, Callable] = {
     "ingest": ingest.ingest_exports,
+    "import-ratings": ingest.import_ratings,
     "merge-exports": ingest.merge_exports,
     "merge-feed": updates.merge_feed,
     "build-sets": twins.build_sets,
     "find-twins": twins.find_twins,
     "validate-twins": twins.validate_twins,
     "update-twins": updates.update_twins,
+    "build-index": twin_index.build_index,
+    "look-up": twin_index.look_up_active_users,
     "twin-study": studies.twin_study,
     "split": recommenders.split_by_recency,
     "split-by-time": recommenders.split_by_time,
@@ -82,6 +85,9 @@ COMMANDS: dict[str, Callable] = {
     "tune-als": recommenders.tune_factor_model,
     "train-als": recommenders.train_factor_model,
     "refresh-als": recommenders.refresh_factor_model,
+    "evaluate-als": recommenders.evaluate_on_feed,
+    "serve": recommenders.serve_requests,
+    "audiences": recommenders.choose_audiences,
     "recommend": recommenders.recommend_unseen,
     "recommend-new": recommenders.recommend_to_newcomers,
     "recommender-study": studies.recommender_study,

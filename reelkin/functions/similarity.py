@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import NUM_HASHES, TWIN_THRESHOLD
 
+# Names the hash functions of `minhash`. Signatures are comparable only within one family.
+HASH_FAMILY = "xxhash64(index, movie_id)"
+
 
 def jaccard(n_common: str, size1: str, size2: str) -> Column:
     """The Jaccard similarity of two sets from their sizes and the size of their intersection."""

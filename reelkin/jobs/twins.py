@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from reelkin.operators.ratings import movie_sets
 from reelkin.sources import artifacts
 from reelkin.sources.outputs import store
 from reelkin.sources.rating_source import open_ratings
-from reelkin.sources.scratch import materialize
+from reelkin.sources.scratch import frees_scratch, materialize_in_scope
+
+log = logging.getLogger("reelkin")
 
 # The correlation report: its lines by cohort, the line for a cohort without a mean, its file names.
 REPORT_LINES = {
@@ -59,7 +62,7 @@ def search_signatures(
     stored = artifacts.read_signatures(spark, signatures)
     example = stored.first()
     banding = Banding.for_threshold(threshold, len(example.signature) if example else NUM_HASHES)
-    top = materialize(top_candidate_pairs(stored, banding, n_pairs))
+    top = materialize_in_scope(spark, top_candidate_pairs, stored, banding, n_pairs)
     artifacts.write_pairs_csv(top, pairs_csv)
     return top
 
@@ -78,6 +81,7 @@ def find_twins(
     return search_signatures(spark, signatures, pairs_csv, n_pairs, threshold)
 
 
+@frees_scratch
 def validate_twins(
     spark: SparkSession,
     pairs_csv: str,
@@ -101,6 +105,7 @@ def validate_twins(
     correlated = store(correlated, f"{output}/correlations")
 
     means = dict(correlated.groupBy("cohort").avg("r").collect())
+    log.info("Unrounded mean correlation: twins %r, random pairs %r", means.get("twin"), means.get("random"))
     lines = [
         NO_MEAN_LINE.format(cohort=cohort)
         if means.get(cohort) is None

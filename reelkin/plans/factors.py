@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH, MIN_ACTIVITY, SHORT_LIST_LENGTH
 from reelkin.jobs import studies
-from reelkin.jobs.recommenders import refresh_factor_model, tune_factor_model
+from reelkin.jobs.recommenders import (
+    evaluate_on_feed,
+    refresh_factor_model,
+    save_with_chart,
+    serve_requests,
+    tune_factor_model,
+)
 from reelkin.operators.als import TrainingSet, interactions_of, train_interactions
 from reelkin.operators.biases import fit_biases, mean_ratings, predict_with_factors
 from reelkin.operators.blending import blend
@@ -50,8 +56,17 @@ def _save_history_model(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _save_full_model(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Fit and save the full model of train, and return its folder and its interactions."""
+    split, path = history_split(spark, data_dir), scratch_path(spark, "model")
+    training = TrainingSet(train_interactions(split))
+    save_with_chart(training.fit(FULL_MODEL), split, path)
+    return path, training.interactions
+
+
 def _counted(lists: DataFrame) -> DataFrame:
-    return lists.selectExpr("user_id", "bigint(size(movie_ids)) AS n_recs", "movie_ids", "scores")
+    *identity, movie_ids, scores = lists.columns
+    return lists.selectExpr(*identity, f"bigint(size({movie_ids})) AS n_recs", movie_ids, scores)
 
 
 def als_tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +94,10 @@ def recommender_study_end_to_end(spark: SparkSession, data_dir: str) -> DataFram
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the full factor model on train; its factors for every user and movie."""
-    training = _train_split(spark, data_dir)
-    model = training.fit(FULL_MODEL).save(scratch_path(spark, "model"))
+    path, interactions = _save_full_model(spark, data_dir)
+    model = FactorModel.load(spark, path)
     sides = (
-        training.interactions.groupBy(key).agg(F.sum("n_ratings").alias("n_rows")).join(factors, key)
+        interactions.groupBy(key).agg(F.sum("n_ratings").alias("n_rows")).join(factors, key)
         for key, factors in zip(LINK, (model.users, model.movies))
     )
     return as_entities(*sides)
@@ -94,6 +109,37 @@ def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counted(model.recommend(read_table(spark, data_dir, "rating_feed")))
 
 
+def serve_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer everyone who was served a list from the saved full model, or else with its popularity list."""
+    model, _ = _save_full_model(spark, data_dir)
+    requests = table_path(data_dir, "served_lists")
+    return _counted(serve_requests(spark, model, requests, scratch_path(spark, "lists")))
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved full model still beats popularity on the feed's ratings, in one row."""
+    model, _ = _save_full_model(spark, data_dir)
+    metrics = evaluate_on_feed(spark, model, table_path(data_dir, "rating_feed"), scratch_path(spark, "scores"))
+    popularity, als = (metrics.where(F.col("model") == name) for name in ("popularity", "als"))
+    return popularity.select("n_users", *prefixed_metrics("pop")).join(
+        als.select("n_users", *prefixed_metrics("als")), "n_users"
+    )
+
+
+def als_target_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to promote each train movie to: its 100 best-scored users among all who have not rated it."""
+    training = _train_split(spark, data_dir)
+    model = training.fit(FULL_MODEL)
+    lists = model.audiences(training.interactions)
+    return lists.join(row_counts(training.interactions, "movie_id"), "movie_id").selectExpr(
+        "movie_id",
+        f"{model.users.count()} - n_rows AS n_candidates",
+        "bigint(size(user_ids)) AS n_targets",
+        "user_ids",
+        "scores",
+    )
+
+
 def als_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every train user's 100 best movies that they have not rated, ready to serve."""
     training = _train_split(spark, data_dir)
@@ -161,7 +207,7 @@ def als_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each movie is and how generous each user, as offsets from the overall mean."""
-    return fit_biases(current_ratings(usable_history(spark, data_dir))).table()
+    return fit_biases(materialize(current_ratings(usable_history(spark, data_dir)))).table()
 
 
 def blended_reranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.functions.similarity import Banding
-from reelkin.jobs import studies, twins
+from reelkin.jobs import studies, twin_index, twins
 from reelkin.jobs.updates import update_twins
 from reelkin.operators import minhash
 from reelkin.operators.copies import CopyGroups
@@ -71,9 +71,16 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_bucket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a similarity index of the users, and show how crowded each user's buckets are."""
-    signatures = minhash_signatures(spark, data_dir).drop("n_movies")
-    index = store(minhash.band_buckets(signatures, Banding.for_threshold()), scratch_path(spark, "index"))
-    return minhash.describe_buckets(index)
+    index = twin_index.build_index(spark, table_path(data_dir, "ratings"), scratch_path(spark, "index"))
+    return minhash.describe_buckets(index.buckets)
+
+
+def lsh_index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a similarity index of the history, and find in it the probable twins of the feed's users."""
+    ratings, feed = table_path(data_dir, "ratings"), table_path(data_dir, "rating_feed")
+    index = scratch_path(spark, "index")
+    twin_index.build_index(spark, ratings, index)
+    return twin_index.look_up_active_users(spark, index, ratings, feed, scratch_path(spark, "matches"))
 
 
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

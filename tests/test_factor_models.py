@@ -1,10 +1,14 @@
 """Factor models on small tables: what they compute, checked against dense NumPy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.ml.recommendation import ALS
 
-from reelkin.operators import als
+from reelkin.operators import als, joins, least_squares
 from reelkin.operators.als import TrainingSet
 from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors
 from reelkin.plans import content, factors
@@ -58,13 +62,21 @@ def test_the_model_learns_planted_tastes(model):
     assert_knows_the_tastes(model)
 
 
-def test_so_does_the_fit_for_data_beyond_spark_ml(spark, links, monkeypatch):
-    monkeypatch.setattr(als, "MAX_ML_DEGREE", 3)
-    assert_knows_the_tastes(TrainingSet(spark.createDataFrame(links, SCHEMA)).fit(SETTINGS))
+def test_the_fit_is_the_same_with_the_methods_for_large_tables(spark, links, model, as_if_large):
+    large = TrainingSet(spark.createDataFrame(links, SCHEMA)).fit(SETTINGS)
+    assert_knows_the_tastes(large)
+    for key in ("user_id", "movie_id"):
+        usual, own = vectors(model.factors_of(key)), vectors(large.factors_of(key))
+        assert all(own[entity] == pytest.approx(values, abs=1e-3) for entity, values in usual.items())
+
 
+def test_more_users_than_spark_ml_can_number_are_refused(spark, links, monkeypatch):
+    monkeypatch.setattr(als, "MAX_ML_ENTITIES", 44)
+    with pytest.raises(ValueError, match="not 45"):
+        TrainingSet(spark.createDataFrame(links, SCHEMA))
 
-def test_values_are_fitted_beyond_spark_ml_too(spark, monkeypatch):
-    monkeypatch.setattr(als, "MAX_ML_DEGREE", 3)
+
+def test_the_last_sweep_alone_fits_values(spark):
     cells = [(user, movie, (user - 2.5) * (movie - 1.5)) for user in range(6) for movie in range(7)]
     settings = AlsSettings(rank=2, reg=1e-4, sweeps=1, implicit=False)
     fitted = TrainingSet(spark.createDataFrame(cells, SCHEMA)).fit(settings)
@@ -80,7 +92,7 @@ def test_a_seeded_fit_repeats(training, model):
 def test_a_saved_model_serves_the_requested_known_users(spark, model, tmp_path):
     model.save(str(tmp_path))
     loaded = FactorModel.load(spark, str(tmp_path))
-    assert loaded.settings == SETTINGS
+    assert loaded.settings == model.settings == replace(SETTINGS, blocks=model.settings.blocks)
     requested = spark.createDataFrame([(WIDE,), (WIDE,), (5,), (None,)], "user_id long")
     [(user, movie_ids, scores)] = rows_of(loaded.recommend(requested))
     own = vectors(model.users)[user]
@@ -90,9 +102,45 @@ def test_a_saved_model_serves_the_requested_known_users(spark, model, tmp_path):
     assert scores == pytest.approx([exact[movie] for movie in movie_ids], abs=1e-5)
 
 
-def test_solving_the_last_side_again_gives_the_factors_of_spark_ml(training, model):
-    solved = vectors(solve_factors(training.interactions, "movie_id", model.users, SETTINGS))
-    assert all(solved[movie] == pytest.approx(own, abs=1e-3) for movie, own in vectors(model.movies).items())
+def test_a_save_that_stops_leaves_the_earlier_model_in_use(spark, model, tmp_path):
+    replace(model, chart=(1, 2)).save(str(tmp_path))
+    failing = model.movies.where("assert_true(movie_id = 0, 'lost') IS NULL")
+    with pytest.raises(PySparkException, match="lost"):
+        replace(model, users=model.users.limit(1), movies=failing, chart=(3,)).save(str(tmp_path))
+    loaded = FactorModel.load(spark, str(tmp_path))
+    assert loaded.chart == (1, 2)
+    assert_same_rows(loaded.users, model.users)
+    assert replace(loaded, users=loaded.users.limit(1)).save(str(tmp_path)).users.count() == 1
+
+
+def test_unknown_users_are_answered_with_the_chart(spark, model):
+    requests = spark.createDataFrame([(WIDE,), (5,), (5,), (None,)], "user_id long")
+    answers = sorted(rows_of(replace(model, chart=(WIDE, 2, 3)).answer(requests, k=2)))
+    [(_, *own_list)] = rows_of(model.recommend(requests, k=2))
+    assert answers == [(5, "popularity", [WIDE, 2], None), (WIDE, "model", *own_list)]
+
+
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_audiences_are_the_best_scored_users_who_have_not_rated(training, model, links, size, request):
+    if size == "large":
+        request.getfixturevalue("as_if_large")
+    users, movies, seen = vectors(model.users), vectors(model.movies), {link[:2] for link in links}
+    audiences = rows_of(model.audiences(training.interactions, k=34))
+    assert sorted(row[0] for row in audiences) == sorted(movies)
+    for movie, user_ids, scores in audiences:
+        exact = {user: own @ movies[movie] for user, own in users.items() if (user, movie) not in seen}
+        assert scores == pytest.approx(sorted(exact.values(), reverse=True)[:34], abs=1e-5)
+        assert scores == pytest.approx([exact[user] for user in user_ids], abs=1e-5)
+
+
+def test_solving_the_last_side_again_gives_the_factors_of_spark_ml(spark, links):
+    narrow = spark.createDataFrame([(user - WIDE, movie + WIDE, value) for user, movie, value in links], SCHEMA)
+    options = {"rank": SETTINGS.rank, "regParam": SETTINGS.reg, "alpha": SETTINGS.alpha, "maxIter": 2}
+    columns = {"userCol": "movie_id", "itemCol": "user_id", "ratingCol": "strength"}
+    fitted = ALS(implicitPrefs=True, nonnegative=True, seed=1, **options, **columns).fit(narrow)
+    users = materialize(fitted.itemFactors.selectExpr("bigint(id) AS user_id", "features AS factors"))
+    solved = vectors(solve_factors(narrow, "movie_id", users, SETTINGS))
+    assert all(solved[movie] == pytest.approx(own, abs=1e-3) for movie, own in vectors(fitted.userFactors).items())
 
 
 def test_an_account_of_enormous_strength_keeps_its_taste(spark, links):
@@ -105,8 +153,10 @@ def test_an_account_of_enormous_strength_keeps_its_taste(spark, links):
     assert min(users[guest] @ movies[movie] for _, movie, _ in heavy) > 0.5
 
 
-def test_the_contributions_of_a_whole_history_add_up_to_the_score(training, model, links):
+@pytest.mark.parametrize("piece_rows", [least_squares.PIECE_ROWS, 6])
+def test_the_contributions_of_a_whole_history_add_up_to_the_score(training, model, links, piece_rows, monkeypatch):
     folded = model.fold_in(training.interactions)
+    monkeypatch.setattr(least_squares, "PIECE_ROWS", piece_rows)
     explained = folded.explain(folded.recommend(k=2), training.interactions, n_reasons=30).collect()
     assert len(explained) == 90
     for row in explained:
@@ -129,7 +179,9 @@ def test_a_refresh_learns_new_users_and_movies_and_leaves_the_rest(spark, model,
     assert after[fans[0]] @ vectors(refreshed.movies)[new_movie] > 0.5
 
 
-def test_biases_follow_ten_alternating_sweeps(spark, odd_dir):
+@pytest.mark.parametrize("hot_rows", [joins.HOT_KEY_ROWS, 20])
+def test_biases_follow_ten_alternating_sweeps(spark, odd_dir, hot_rows, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_rows)
     rows = run_sql(f"WITH {LATEST} FROM latest", odd_dir).to_pandas()
     deviation = rows.rating - rows.rating.mean()
     bias = {"user": pd.Series(0.0, rows.index)}
@@ -145,9 +197,25 @@ def test_biases_follow_ten_alternating_sweeps(spark, odd_dir):
     assert_same_rows(factors.bias_baseline(spark, odd_dir), expected)
 
 
+def test_taste_segments_depend_on_neither_partitions_nor_table_size(spark, odd_dir, request):
+    usual = rows_of(content.taste_segments(spark, odd_dir))
+    assert len({segment for _, segment, _ in usual}) > 5
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 7)
+    assert_same_rows(content.taste_segments(session, odd_dir), usual)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(content.taste_segments(spark, odd_dir), usual)
+
+
+def test_a_saved_model_without_users_is_reported_without_metrics(spark, empty_dir):
+    assert_same_rows(factors.evaluate_saved_model(spark, empty_dir), [(0, *[None] * 10)])
+
+
 @pytest.mark.parametrize(
     "query",
     [
+        factors.als_target_audiences,
+        factors.serve_saved_model,
         factors.als_fold_in_new_users,
         factors.als_rating_prediction,
         factors.blended_reranking,

@@ -1,6 +1,8 @@
 """The batch jobs on real files, mostly through the command line: outputs, reruns and resumption."""
 
 import csv
+import logging
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +10,10 @@ import pytest
 
 from reelkin.cli import COMMANDS, build_parser, main
 from reelkin.jobs import ingest, studies, twins, updates
-from reelkin.plans import factors, loading, similarity, splits
+from reelkin.plans import correlation, factors, loading, similarity, splits
 from reelkin.plans.sql_views import FIELDS
-from reelkin.sources.ratings_csv import read_lines
+from reelkin.sources.ratings_csv import read_lines, read_ordered_lines
+from reelkin.sources.scratch import materialize, shared_folder
 from reelkin.sources.tables import table_path
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.made_up import GUEST, HEADER, write_table, write_tables
@@ -42,14 +45,18 @@ def test_every_command_explains_itself(name, capsys):
     assert "usage: reelkin" in capsys.readouterr().out
 
 
-def test_lines_of_split_files_are_numbered_in_reading_order(spark, exports, odd_tables):
+def test_lines_of_split_files_are_numbered_within_their_file(spark, exports, odd_tables):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
     try:
-        lines = sorted(rows_of(read_lines(spark, str(exports))))
+        lines = rows_of(read_lines(spark, str(exports)))
+        ordered = rows_of(materialize(read_ordered_lines(spark, str(exports))).orderBy("line_id"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    expected = [(n, *line[1:]) for n, line in enumerate(sorted(odd_tables["rating_lines"]), start=1)]
-    assert [(n, Path(name).name, text) for n, name, text in lines] == expected
+    in_order = [line[1:] for line in sorted(odd_tables["rating_lines"])]
+    files = groupby(in_order, key=lambda line: line[0])
+    expected = [(n, *line) for _, own in files for n, line in enumerate(own, start=1)]
+    assert_same_rows([(n, Path(name).name, text) for n, name, text in lines], expected)
+    assert [(Path(name).name, text) for _, name, text in ordered] == in_order
 
 
 def test_ingest_quarantines_bad_lines_and_a_rerun_replaces_both_outputs(spark, command, exports, tmp_path):
@@ -57,7 +64,7 @@ def test_ingest_quarantines_bad_lines_and_a_rerun_replaces_both_outputs(spark, c
     (tmp_path / "small.csv").write_text(f"{HEADER}\n1,2,3.5,4\n1,x,3.5,4")
     for source in (exports, tmp_path / "small.csv"):
         command("ingest", source, tmp_path / "out")
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/ratings"), [(2, 1, 2, 3.5, 4)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/ratings"), [(2, 1, 2, 3.5, 4, f"file:{source}")])
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").where("endswith(file_name, 'small.csv')")
     assert_same_rows(quarantine.drop("file_name"), [(1, HEADER, "header"), (3, "1,x,3.5,4", "bad_id")])
 
@@ -73,6 +80,44 @@ def test_loads_may_repeat_and_come_in_any_order(spark, odd_dir, odd_tables, expo
     assert_same_rows(*(merged.drop("line_id", "file_name") for merged in (from_files, from_tables)))
 
 
+def test_a_line_keeps_its_number_in_any_load_and_an_appended_rating_wins(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{HEADER}\n" + "1,10,1.0,9\n" * 10 + "2,10,3.0,9\n")
+    (folder / "b.csv").write_text(f"{HEADER}\n1,10,2.0,5\n")
+
+    def load(path: Path) -> list[tuple]:
+        return sorted(rows_of(ingest.merge_exports(spark, str(path), f"{tmp_path}/table").drop("file_name")))
+
+    assert load(folder / "b.csv") == [(1, 10, 2.0, 5, 2)]
+    assert load(folder) == load(folder / "a.csv") == [(1, 10, 2.0, 5, 2), (2, 10, 3.0, 9, 12)]
+    with open(folder / "b.csv", "a") as file:
+        file.write("1,10,5.0,4\n")
+    assert load(folder / "b.csv")[0] == (1, 10, 5.0, 4, 3)
+
+
+def test_parquet_is_read_under_either_naming_and_a_missing_column_is_named(spark, command, tmp_path):
+    delivery = spark.sql("SELECT 9 AS timestamp, 4.5F AS rating, 8589934592 AS movieId, 1 AS userId")
+    delivery.union(delivery).write.parquet(f"{tmp_path}/delivery")
+    history = write_table(tmp_path / "history.parquet", "ratings", [(1, 2**33, 4.5, 9), (1, 2, 7.0, 9)])
+    command("import-ratings", tmp_path / "out", tmp_path / "delivery", history)
+    expected = [(origin, 1, 2**33, 4.5, 9) for origin in ("export", "export", "history")]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+    for column in delivery.columns:
+        delivery.drop(column).write.parquet(f"{tmp_path}/short", mode="overwrite")
+        with pytest.raises(ValueError, match=f"no column .*{column}"):
+            command("import-ratings", tmp_path / "out", tmp_path / "short")
+
+
+def test_at_equal_times_the_feed_beats_the_history_and_a_later_event_an_earlier_one(spark, tmp_path):
+    history = [(1, 1, 5.0, 100), (1, 2, 5.0, 101), (1, 3, 2.0, 100), (1, 3, 3.0, 100), (1, 4, 5.0, 100)]
+    events = [(1, 1.0, "rate"), (2, 1.0, "rate"), (4, None, "remove"), (5, 4.0, "rate"), (5, 2.0, "rate")]
+    feed = [(n, 1, movie, rating, 100, kind, 100) for n, (movie, rating, kind) in enumerate(events)]
+    merged = loading.merge_rating_feed(spark, write_tables(tmp_path, ratings=history, rating_feed=feed))
+    expected = [(1, 1.0, "feed"), (2, 5.0, "history"), (3, 3.0, "history"), (5, 2.0, "feed")]
+    assert_same_rows(merged.select("movie_id", "rating", "origin"), expected)
+
+
 @pytest.fixture
 def feed_parts(odd_tables, tmp_path) -> list[str]:
     """The odd feed in two parts, of which the first comes again at the end."""
@@ -162,6 +207,35 @@ def test_the_twin_study_reports_exact_correlations_and_resumes(spark, command, e
     assert_same_rows(similarity.twin_study_end_to_end(spark, odd_dir), rows)
 
 
+def test_a_study_follows_a_replaced_input_and_leaves_no_scratch_tables(spark, command, tmp_path, caplog):
+    def study(*users: int) -> list[tuple]:
+        lines = (f"{user},{movie},{movie}.0,1\n" for user in users for movie in range(1, 6))
+        (tmp_path / "ratings.csv").write_text("".join(lines))
+        command("twin-study", tmp_path / "ratings.csv", tmp_path / "out")
+        return rows_of(studies.read_twin_study(spark, f"{tmp_path}/out").select("user1", "user2"))
+
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.rglob("*.parquet"))
+    with caplog.at_level(logging.INFO, "reelkin"):
+        assert study(1, 2) == [(1, 2)]
+    assert study(30, 40) == [(30, 40)]
+    assert set(scratch.rglob("*.parquet")) <= earlier
+    mean = studies.read_twin_study(spark, f"{tmp_path}/out").first().twin_mean_r
+    assert f"Unrounded mean correlation: twins {mean!r}" in caplog.text
+
+
+def test_the_published_list_and_report_say_what_the_searches_found(spark, odd_dir):
+    found = similarity.find_user_twins(spark, odd_dir).drop("pos")
+    assert_same_rows(similarity.published_twin_list(spark, odd_dir), found)
+    summary = correlation.validate_twin_correlation(spark, odd_dir).first()
+    lines = [
+        f"Average correlation for top 100 similar pairs: {summary.twin_mean_r:.4f}",
+        f"Average correlation for 100 random pairs: {summary.random_mean_r:.4f}",
+    ]
+    expected = [(name, line) for name in twins.REPORT_FILES for line in lines]
+    assert_same_rows(correlation.twin_correlation_report(spark, odd_dir), expected)
+
+
 def test_random_pairs_can_come_from_the_twins_and_cohorts_may_lack_a_mean(spark, exports, tmp_path):
     (tmp_path / "pairs.csv").write_text("user1,user2,jaccard\n900,901,1.0\n902,901,0.5\n")
     pairs = twins.validate_twins(spark, f"{tmp_path}/pairs.csv", str(exports), str(tmp_path), pool="twins")
@@ -196,6 +270,14 @@ def test_the_recommender_study_picks_the_best_model_and_resumes(spark, command,
     train = spark.read.parquet(f"{tmp_path}/splits/split=train")
     assert offered.count() == offered.join(train, offered.columns, "left_anti").count() > 0
 
+    command("audiences", tmp_path / "als/model", tmp_path / "splits", tmp_path / "targets", "--k", 3)
+    targets = spark.read.parquet(f"{tmp_path}/targets").selectExpr("movie_id", "explode(user_ids) AS user_id")
+    assert targets.count() == targets.join(train, targets.columns, "left_anti").count() > 0
+
+    command("recommender-study", exports, tmp_path, "--ranks", 3, "--regs", 0.1)
+    assert written_at(tmp_path / "splits/_SUCCESS") == splits_time
+    assert {row.n_factors for row in studies.read_recommender_study(spark, str(tmp_path)).collect()} == {3}
+
 
 def test_a_model_of_a_split_by_time_serves_newcomers(spark, command, odd_dir, tmp_path):
     command("split-by-time", table_path(odd_dir, "ratings"), tmp_path / "splits")

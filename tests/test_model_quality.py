@@ -1,18 +1,20 @@
 """Learned models beat simple baselines on held-out ratings of the sample tables."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from reelkin.jobs import studies
 from reelkin.operators.als import TrainingSet, interactions_of
 from reelkin.operators.evaluation import ground_truth
 from reelkin.operators.ratings import usable_ratings
 from reelkin.operators.tuning import evaluate_model
 from reelkin.plans import content, factors
 from reelkin.plans.inputs import feed_events, usable_history
+from reelkin.plans.splits import SPLIT_RATINGS_SQL
 from reelkin.plans.sql_views import CHART, RATED, SETS, SPLIT, USABLE
 from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -23,6 +25,11 @@ USABLE_EVENTS = f"""{USABLE}, {RATED}, events AS (
 )"""
 
 MODELS = [
+    factors.als_tune_and_evaluate,
+    factors.recommender_study_end_to_end,
+    factors.serve_saved_model,
+    factors.evaluate_saved_model,
+    factors.als_target_audiences,
     factors.als_factors,
     factors.als_recommendations,
     factors.als_unseen_recommendations,
@@ -78,6 +85,78 @@ def test_factors_score_train_ratings_far_above_the_rest(result_of, sql, split):
     movies = {entity: np.array(values) for kind, entity, _, values in rows if kind == "movie"}
     on_train = np.mean([users[user] @ movies[movie] for user, own in split.seen.items() for movie in own])
     assert on_train > 3 * np.mean([*users.values()], axis=0) @ np.mean([*movies.values()], axis=0)
+    assert all(values.any() for side in (users, movies) for values in side.values())
+    ids, matrix = np.array([*movies]), np.array([*movies.values()])
+    lists = {user: ids[np.argsort(-(matrix @ own))[:100]] for user, own in users.items()}
+    assert gain_over_chart(lists, split.test, split.chart) >= 0.8
+
+
+def test_tuning_scores_nine_settings_and_tests_only_the_best(result_of, sql, split):
+    rows = result_of(factors.als_tune_and_evaluate).to_pandas().sort_values("grid_index")
+    grid = [(n, *point) for n, point in enumerate(product((10, 20, 50), (0.01, 0.05, 0.1)), start=1)]
+    assert list(zip(rows.grid_index, rows.n_factors, rows.reg)) == grid
+    assert list(rows.index[rows.is_best]) == [rows.validation_map.idxmax()]
+    assert rows.filter(like="test_").notna().eq(rows.is_best, axis=0).all(axis=None)
+    warm = dict(sql(f"WITH {SPLIT} SELECT split, list(movie_id) FROM warm GROUP BY split"))
+    assert set(zip(rows.n_validation, rows.n_test)) == {(len(warm["validation"]), len(warm["test"]))}
+    best = rows[rows.is_best].iloc[0]
+    assert best.test_recall == pytest.approx(best.test_hit_rate) == 100 * best.test_precision
+    assert best.test_hit_rate >= 0.8 * np.mean([movie in split.chart for movie in warm["test"]])
+
+
+def test_the_study_scores_both_models_on_the_same_users(result_of, sql):
+    expected = sql(
+        f"""WITH labelled AS ({SPLIT_RATINGS_SQL}), train AS (FROM labelled WHERE split = 'train'), {CHART}
+        SELECT split, count(*), avg((movie_id IN (SELECT movie_id FROM chart))::INT) FROM labelled
+        WHERE split <> 'train' AND movie_id IN (SELECT movie_id FROM train) GROUP BY split"""
+    )
+    result = result_of(factors.recommender_study_end_to_end)
+    assert_same_rows(result.select(["holdout", "n_users", "pop_hit_rate"]), expected)
+    rows = result.to_pandas().set_index("holdout")
+    assert len(set(zip(rows.n_factors, rows.reg))) == 1
+    assert rows.als_hit_rate["test"] > 0
+
+
+def test_the_study_reaches_most_of_the_charts_hit_rate_on_enough_ratings(spark, sample_dir, tmp_path):
+    lines = usable_history(spark, sample_dir).selectExpr("concat_ws(',', user_id, movie_id, rating, ts)")
+    lines.write.text(f"{tmp_path}/exports")
+    studies.recommender_study(spark, f"{tmp_path}/exports", f"{tmp_path}/study", ranks=[10], regs=[0.1])
+    test = studies.read_recommender_study(spark, f"{tmp_path}/study").where("holdout = 'test'").first()
+    assert test.als_hit_rate >= 0.8 * test.pop_hit_rate > 0
+
+
+def test_every_request_is_answered_by_the_saved_model_or_its_chart(result_of, sql, split):
+    rows = rows_of(result_of(factors.serve_saved_model))
+    requested = sql("SELECT DISTINCT user_id FROM served_lists WHERE user_id IS NOT NULL")
+    expected = [(user, "model" if user in split.seen else "popularity", 100) for (user,) in requested]
+    assert_same_rows([row[:3] for row in rows], expected)
+    others = {(frozenset(movies), scores) for _, source, _, movies, scores in rows if source == "popularity"}
+    assert others == {(frozenset(split.chart), None)}
+    lists = {user: movies for user, source, _, movies, _ in rows if source == "model"}
+    assert gain_over_chart(lists, split.test, split.chart) >= 0.8
+
+
+def test_the_saved_model_is_scored_beside_popularity_on_the_feed(result_of, sql, split):
+    truths = sql(
+        f"""WITH {SPLIT}, {RATED}, newest AS (
+            FROM rated WHERE ts IS NOT NULL AND user_id IN (SELECT user_id FROM train)
+                AND movie_id IN (SELECT movie_id FROM train)
+            QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, movie_id DESC) <= 100)
+        SELECT list(DISTINCT movie_id) FROM newest GROUP BY user_id"""
+    )
+    [row] = result_of(factors.evaluate_saved_model).to_pylist()
+    recalls = [len(split.chart.intersection(movies)) / len(movies) for (movies,) in truths]
+    assert (row["n_users"], row["pop_recall"]) == (len(truths), pytest.approx(np.mean(recalls)))
+    assert row["als_recall"] >= 0.8 * row["pop_recall"]
+
+
+def test_audiences_reach_more_future_raters_than_one_shared_list_could(result_of, split):
+    rows = rows_of(result_of(factors.als_target_audiences))
+    raters = Counter(movie for movies in split.seen.values() for movie in movies)
+    assert_same_rows([row[:3] for row in rows], [(m, len(split.seen) - n, 100) for m, n in raters.items()])
+    targets = [(user, movie) for movie, _, _, users, _ in rows for user in users]
+    assert not any(movie in split.seen[user] for user, movie in targets)
+    assert sum(split.test[user] == movie for user, movie in targets) >= 150
 
 
 def test_requested_users_get_lists_that_beat_the_chart(result_of, sql, split):

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from reelkin.functions.statistics import pearson
+from reelkin.operators.correlation import compare_cohorts
 from reelkin.operators.pairs import draw_pairs
+from reelkin.operators.serving import compare_models
 from reelkin.plans import correlation
 from reelkin.plans.similarity import TOP_EXACT_PAIRS_SQL
 from reelkin.plans.sql_views import LATEST
@@ -46,6 +48,26 @@ def test_draws_depend_on_who_is_in_the_pool_and_on_nothing_else(spark, odd_dir,
     assert_same_rows(correlation.random_user_pairs(spark, write_tables(tmp_path, **shuffled)), drawn)
 
 
+def test_drawn_users_are_typical_by_id_and_by_activity(spark, sample_dir):
+    counts = "SELECT user_id, count(*) AS n_rows FROM ratings WHERE user_id IS NOT NULL GROUP BY ALL"
+    percentiles = run_sql(counts, sample_dir).to_pandas().set_index("user_id", drop=False).rank(pct=True)
+    drawn = rows_of(correlation.random_user_pairs(spark, sample_dir).where("pool = 'all'"))
+    assert percentiles.loc[[user for row in drawn for user in row[2:]]].mean().between(0.4, 0.6).all()
+
+
+def test_welchs_t_of_a_case_worked_by_hand(spark):
+    rows = [("friend", r) for r in (0.2, 0.5, 0.8, None)] + [("stranger", -0.1), ("stranger", 0.1), ("club", 0.3)]
+    cohorts = compare_cohorts(spark.createDataFrame(rows, "cohort string, r double"), "stranger")
+    expected = [("friend", 0.5 / (0.09 / 3 + 0.02 / 2) ** 0.5), ("stranger", None), ("club", None)]
+    assert_same_rows(cohorts.select("cohort", "welch_t"), expected)
+
+
+def test_the_paired_t_of_a_case_worked_by_hand(spark):
+    rows = [(1, "a", 0.5), (2, "a", 0.7), (3, "a", 0.3), (4, "a", 1.0), (1, "b", 0.4), (2, "b", 0.5), (3, "b", 0.0)]
+    scores = spark.createDataFrame(rows, "user_id long, model_name string, avg_precision double")
+    assert_same_rows(compare_models(scores), [("a", "b", 3, 0.2, 0.2 / (0.1 / 3**0.5))])
+
+
 def test_many_draws_approach_the_correlation_of_all_pairs(spark, odd_dir):
     defined = [r for *_, r in rows_of(run_sql(correlation.ALL_CORRELATIONS_SQL, odd_dir))]
     [(n_users,)] = rows_of(run_sql(f"WITH {LATEST} SELECT count(DISTINCT user_id) FROM latest", odd_dir))
