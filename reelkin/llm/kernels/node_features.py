@@ -22,10 +22,9 @@ def _core_features(forest: Forest, trees: Trees, plain: np.ndarray, marked: np.n
     kinds, parents, nodes = forest.kinds, forest.parents, np.arange(len(plain))
     is_prose = np.isin(kinds, _PROSE_KINDS)
     prose = np.bincount(parents[is_prose], plain[is_prose], len(nodes)) * ~is_prose * (kinds != KIND["item"])
-    prose += np.bincount(parents[kinds == KIND["title"]], minlength=len(nodes)).clip(max=1) * np.minimum(
-        _TITLE_CHARS, 2 * prose
-    )
-    prose *= _MARKED_WEIGHT ** trees.gather_down(marked).clip(max=4)
+    has_title = np.bincount(parents[kinds == KIND["title"]], minlength=len(nodes)) > 0
+    prose = prose + has_title * np.minimum(_TITLE_CHARS, 2 * prose)
+    prose = prose * _MARKED_WEIGHT ** trees.gather_down(marked).clip(max=4)
     relative = prose / np.maximum(np.maximum.reduceat(prose, trees.roots), 1e-9)[forest.pages]
     cores = np.minimum.reduceat(np.where(relative == 1, nodes, len(nodes)), trees.roots)
     core = np.where(cores < len(nodes), cores, trees.roots)[forest.pages]
