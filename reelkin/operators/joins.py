@@ -182,8 +182,7 @@ def lookup_join(
     """Join `facts`, whose keys may be very skewed, to a table with a bounded number of rows per key.
 
     `lookup` should be a stored table (see `materialize`), possibly projected or filtered, because
-    its files decide the method. A small one is broadcast. Otherwise the rows of hot and null keys
-    are kept out of the shuffle by key, and the hot ones meet just their own lookup rows.
+    its files decide the method. A small one is broadcast, and any other takes a `balanced_join`.
 
     `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If `facts` is costly to compute,
     `skewed_like` can name a cheaper table, of some of the key columns, in which to find hot keys.
@@ -191,7 +190,22 @@ def lookup_join(
     keys = _as_list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    return balanced_join(facts, lookup, keys, how, skewed_like)
 
+
+def balanced_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup_join` for a `lookup` that is too large to broadcast, or that grows as fast as `facts`.
+
+    The rows of hot and null keys are kept out of the shuffle by key; the hot ones meet just their
+    own lookup rows.
+    """
+    keys = _as_list(on)
     hot_keys = _hot_keys(facts.select(keys) if skewed_like is None else skewed_like)
     keyed = facts.dropna(subset=keys)
     # Small files that expand too far would lead the planner to broadcast them by itself.
