@@ -7,7 +7,7 @@ distinct word once. Any other kind of tokenizer gets the whole texts.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from reelkin.llm.kernels.arrays import binary_column, flat_bytes, list_column, offsets_of
 from reelkin.llm.kernels.piece_cache import ID_TYPE, PieceCache
 from reelkin.llm.rows import whole_text
-from reelkin.llm.tasks import Slices, map_partitions
+from reelkin.llm.tasks import map_slices
 
 # The file is sent to every executor, so its size is checked.
 MAX_DEFINITION_BYTES = 64 << 20
@@ -59,25 +59,29 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """The tokenizer of one task."""
+    """A tokenizer and the words that it has seen."""
 
-    def __init__(self, definition: str, token_sizes: np.ndarray | None, special_strings_as_text: bool):
+    def __init__(self, definition: str, special_strings_as_text: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_strings_as_text
-        self._token_sizes = token_sizes
+        self._token_sizes = _token_sizes(json.loads(definition))
+        self._cache = PieceCache(self._words)
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and each text's offset."""
+        return self._whole(texts) if self._token_sizes is None else self._cache.ids(*_split_words(texts))
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         lists = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
 
-    def words(self, words: pa.Array) -> pa.Array:
+    def _words(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Words are run together wherever the joint is a safe cut."""
         data, offsets = flat_bytes(words)
         ends_call = ~_safe_cuts(data)[offsets]
         ends_call[::_WORDS_PER_CALL] = True
-        ids, _ = self.whole(binary_column(data, offsets[ends_call]))
+        ids, _ = self._whole(binary_column(data, offsets[ends_call]))
         return binary_column(ids, np.searchsorted(offsets_of(self._token_sizes.take(ids)), offsets))
 
 
@@ -89,28 +93,35 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_column(data, starts), np.searchsorted(starts, offsets)
 
 
+@lru_cache(maxsize=1)
+def _encoder_of_worker(definition: str, special_strings_as_text: bool) -> _Encoder:
+    """A Python worker outlives its tasks, so the next one finds the frequent words already known."""
+    return _Encoder(definition, special_strings_as_text)
+
+
 def tokenize(
-    documents: DataFrame, path: str, end_id: int | None = None, special_strings_as_text: bool = False
+    documents: DataFrame,
+    path: str,
+    end_id: int | None = None,
+    packed: bool = False,
+    special_strings_as_text: bool = False,
 ) -> DataFrame:
     """``doc_id, ids`` for each row of ``doc_id, text``, whatever its id or length, repeats included.
 
     No special tokens are added, except `end_id` after each text. A null text is empty, and other
-    columns are ignored.
+    columns are ignored. The ids are an array or, if `packed`, little-endian 32-bit integers as bytes,
+    which Spark moves several times faster.
     """
     if Path(path).stat().st_size > MAX_DEFINITION_BYTES:
         raise ValueError(f"{path} is larger than {MAX_DEFINITION_BYTES} bytes.")
-    text = Path(path).read_text(encoding="utf-8")
-    shared = documents.sparkSession.sparkContext.broadcast((text, _token_sizes(json.loads(text))))
-
-    def tokenize_partition(parts: Slices) -> Iterator[list[pa.Array]]:
-        definition, token_sizes = shared.value
-        encoder = _Encoder(definition, token_sizes, special_strings_as_text)
-        cache = PieceCache(encoder.words)
-        for doc_ids, texts in parts:
-            ids, offsets = encoder.whole(texts) if token_sizes is None else cache.ids(*_split_words(texts))
-            if end_id is not None:
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            yield [doc_ids, list_column(ids, offsets)]
+    definition = documents.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    as_column, kind = (binary_column, "binary") if packed else (list_column, "array<int>")
+
+    def tokenize_slice(doc_ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
+        ids, offsets = _encoder_of_worker(definition.value, special_strings_as_text).encode(texts)
+        if end_id is not None:
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return [doc_ids, as_column(ids, offsets)]
 
     texts = documents.select("doc_id", whole_text("text"))
-    return map_partitions(texts, tokenize_partition, "doc_id bigint, ids array<int>")
+    return map_slices(texts, tokenize_slice, f"doc_id bigint, ids {kind}")

@@ -78,12 +78,10 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Huffman-coded token files, and report what is read back from them."""
     documents, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
-    token_files.write_token_files(tokenize(documents, vocabulary_path(TOKENIZER_FILE), END_ID), folder)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        F.crc32(packed_ids(spark, "ids")).alias("ids_crc32"),
+    tokens = tokenize(documents, vocabulary_path(TOKENIZER_FILE), END_ID, packed=True)
+    token_files.write_token_files(tokens, folder)
+    return token_files.read_token_files(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

@@ -7,7 +7,7 @@ and a Parquet index of their frames is written last: a folder without it is not
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -41,7 +41,11 @@ _INDEX = "file string, position bigint, n_bytes bigint, n_documents bigint, n_id
 
 def _checked_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids end to end and each list's offset, without the nulls, which arrive as NaN."""
-    ids, offsets = flat_values(lists)
+    if pa.types.is_list(lists.type):
+        ids, offsets = flat_values(lists)
+    else:
+        data, byte_offsets = flat_bytes(lists.fill_null(b"") if lists.null_count else lists)
+        ids, offsets = data.view("<i4"), byte_offsets // 4
     if ids.dtype.kind == "f":
         present = ~np.isnan(ids)
         ids, offsets = ids[present].astype(np.int64), offsets_of(present)[offsets]
@@ -105,9 +109,9 @@ def _with_global_starts(frames: DataFrame) -> DataFrame:
 def write_token_files(tokens: DataFrame, folder: str, max_bits: int = MAX_BITS) -> None:
     """Write each row of ``doc_id, ids`` into the new `folder`, by ascending id with nulls last.
 
-    Repeated rows are all written; rows that share an id are ordered by their content. A null array
-    is an empty document and null elements are skipped. Other columns are ignored, and a table
-    without rows leaves just an empty index.
+    ``ids`` is an array, or bytes that hold little-endian 32-bit integers. Null is an empty document,
+    and null elements are skipped. Repeated rows are all written; rows that share an id are ordered by
+    their content. Other columns are ignored, and a table without rows leaves just an empty index.
     """
     spark = tokens.sparkSession
     folder = files.new_output_folder(spark, folder)
@@ -126,7 +130,7 @@ def write_token_files(tokens: DataFrame, folder: str, max_bits: int = MAX_BITS)
         _with_global_starts(frames).write.parquet(f"{folder}/index")
 
 
-def _read_frames(folder: str, parts: Slices) -> Iterator[list]:
+def _read_frames(folder: str, as_column: Callable, parts: Slices) -> Iterator[list]:
     rows = chain.from_iterable(zip(*(column.to_pylist() for column in part)) for part in parts)
     for name, frames in groupby(rows, itemgetter(0)):
         with files.open_file(f"{folder}/{name}") as file:
@@ -134,13 +138,14 @@ def _read_frames(folder: str, parts: Slices) -> Iterator[list]:
             for _, position, start in frames:
                 file.seek(position)
                 doc_ids, offsets, coded = token_format.read_frame(file)
-                yield [doc_ids, start + offsets[:-1], list_column(code.decode(coded, offsets), offsets)]
+                yield [doc_ids, start + offsets[:-1], as_column(code.decode(coded, offsets), offsets)]
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """``doc_id, start, ids`` of every document, where ``start`` counts the ids of all before it.
 
-    Frames are dealt to tasks whatever file holds them. One whose checksum is wrong fails the job.
+    The ids are an array or, if `packed`, little-endian 32-bit integers as bytes. Frames are dealt to
+    tasks whatever file holds them. One whose checksum is wrong fails the job.
     """
     folder = filesystem.qualified(spark, folder)
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
@@ -148,4 +153,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     n_tasks = max((n_bytes or 0) // TASK_BYTES + 1, min(n_frames, spark.sparkContext.defaultParallelism))
     frames = index.select("file", "position", "start").repartitionByRange(n_tasks, "file", "position")
     frames = frames.sortWithinPartitions("file", "position")
-    return map_partitions(frames, partial(_read_frames, folder), "doc_id long, start long, ids array<int>")
+    as_column, kind = (binary_column, "binary") if packed else (list_column, "array<int>")
+    read = partial(_read_frames, folder, as_column)
+    return map_partitions(frames, read, f"doc_id bigint, start bigint, ids {kind}")
