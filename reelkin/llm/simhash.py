@@ -3,7 +3,7 @@
 Equal fingerprints are merged first. The trie is then cut into subtrees that tasks can join alone:
 of ``max_distance + 1`` blocks of bits, two close fingerprints agree in a whole one, so with each
 block in turn as the top of the trie, they lie under one node at least once. A subtree that is too
-large for a task is cut in the same way on its remaining bits, so no link is lost at any size.
+large for a task is cut again on the bits that vary within it, so no link is lost at any size.
 
 A null text has no words, like a blank one. Their fingerprint is zero, and links like any other.
 """
@@ -11,13 +11,13 @@ A null text has no words, like a blank one. Their fingerprint is zero, and links
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.hamming_trie import spanning_links
@@ -25,6 +25,7 @@ from reelkin.llm.rows import row_key, without_listed
 from reelkin.llm.tasks import Slices, map_partitions, map_slices
 from reelkin.operators.graphs import connected_components
 from reelkin.operators.joins import lookup_join, spread
+from reelkin.operators.reports import union_all
 from reelkin.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -66,31 +67,39 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     return map_slices(keyed, sign, "row_key struct<id: bigint, text_hash: bigint>, fingerprint bigint")
 
 
-def _longer_paths(path: int, n_blocks: int) -> list[int]:
-    """The mask `path` extended by each of `n_blocks` blocks of the bits that it leaves free."""
-    free = [1 << bit for bit in range(63) if not path >> bit & 1] + [-(1 << 63)] * (path >= 0)
-    return sorted({path + sum(free[block::n_blocks]) for block in range(n_blocks)})
+def _longer_paths(n_blocks: int) -> Column:
+    """The mask ``path`` extended by each of `n_blocks` blocks of the bits in the mask ``varying``."""
+    bits = "filter(transform(sequence(0, 63), n -> shiftleft(1L, n)), bit -> (varying & bit) <> 0)"
+    block = f"filter({bits}, (bit, index) -> index % {n_blocks} = block)"
+    longer = f"aggregate({block}, path, (mask, bit) -> mask | bit)"
+    return F.expr(f"transform(sequence(0, {n_blocks - 1}), block -> {longer}) AS paths")
+
+
+def _leaves_by_path(rows: DataFrame) -> DataFrame:
+    exploded = rows.selectExpr("fingerprint", "explode(paths) AS path")
+    return exploded.selectExpr("path", "fingerprint & path AS node", "fingerprint")
 
 
 def _subtrees(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """``path, node, fingerprint``: the leaves under each node, whose `path` bits have the value `node`."""
-    spark = distinct.sparkSession
-    # With no more free bits than the budget, a subtree could not be cut; it is then this small.
+    """``path, node, fingerprint``: the leaves under each node, whose `path` bits have the value `node`.
+
+    A subtree that two series of cuts lead to comes twice.
+    """
+    # With no more varying bits than the budget, a subtree could not be cut; it is then this small.
     limit = max(SUBTREE_LEAVES, 1 << max_distance)
-    crowded_leaves, paths, levels = distinct.withColumn("path", F.lit(0).cast("long")), [0], []
-    while paths:
-        steps = [(path, longer) for path in paths for longer in _longer_paths(path, max_distance + 1)]
-        steps = spark.createDataFrame(pa.table(list(zip(*steps)), ["path", "longer"]))
-        leaves = crowded_leaves.join(F.broadcast(steps), "path").selectExpr(
-            "longer AS path", "fingerprint & longer AS node", "fingerprint"
+    onward = _longer_paths(max_distance + 1)
+    [first_paths] = distinct.sparkSession.sql("SELECT 0L AS path, -1L AS varying").select(onward).first()
+    leaves, levels = _leaves_by_path(distinct.withColumn("paths", F.lit(first_paths).cast("array<long>"))), []
+    while True:
+        nodes = leaves.groupBy("path", "node").agg(
+            F.count("*").alias("size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
         )
-        crowded = materialize(leaves.groupBy("path", "node").count().where(F.col("count") > limit))
-        paths = [row.path for row in crowded.select("path").distinct().collect()]
-        if paths:
-            crowded_leaves = materialize(lookup_join(leaves, crowded, ["path", "node"], "left_semi"))
-            leaves = lookup_join(leaves, crowded, ["path", "node"], "left_anti")
-        levels.append(leaves)
-    return reduce(DataFrame.unionByName, levels)
+        crowded = materialize(nodes.where(F.col("size") > limit).select("path", "node", onward))
+        if crowded.isEmpty():
+            return union_all([*levels, leaves])
+        marked = materialize(lookup_join(leaves, crowded, ["path", "node"], "left"))
+        levels.append(marked.where("paths IS NULL").drop("paths"))
+        leaves = _leaves_by_path(marked).distinct()
 
 
 def _join_subtrees(max_distance: int, parts: Slices) -> Iterator[list[np.ndarray]]:
@@ -102,6 +111,7 @@ def _join_subtrees(max_distance: int, parts: Slices) -> Iterator[list[np.ndarray
     held = np.empty((3, 0), np.int64)
     for part in parts:
         rows = np.hstack([held, np.stack([column.to_numpy() for column in part])])
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))]
         whole, held = np.hsplit(rows, [np.flatnonzero(~continues(rows)).max(initial=-1) + 1])
         yield spanning_links(whole[2].copy(), continues(whole), max_distance)
     yield spanning_links(held[2].copy(), continues(held), max_distance)

@@ -58,7 +58,7 @@ def test_crowded_subtrees_are_cut_without_losing_a_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SUBTREE_LEAVES", 8)
     values = wandering_fingerprints(300) | set(range(40))
     stored = materialize(spark.createDataFrame([(value,) for value in values], "fingerprint long"))
-    sizes = simhash._subtrees(stored, 3).groupBy("path", "node").count()
+    sizes = simhash._subtrees(stored, 3).distinct().groupBy("path", "node").count()
     assert sizes.groupBy().max("count").first()[0] <= 8
     groups = {}
     for value, component in rows_of(simhash.fingerprint_components(stored)):
