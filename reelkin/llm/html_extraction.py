@@ -56,7 +56,8 @@ def _labelled_states(forest: Forest, trees: Trees, main_texts: list[str]) -> np.
     n_main = trees.gather_up(is_main)
     has_all = (n_main == n_main[trees.roots][forest.pages]) & ~is_main
     is_frame = trees.gather_up(has_all) > 1
-    return np.select([n_main == 0, is_frame], [np.where(forest.parents < 0, FRAME, BOILERPLATE), FRAME], CONTENT)
+    without_content = np.where(forest.parents < 0, FRAME, BOILERPLATE)
+    return np.select([n_main == 0, is_frame], [without_content, FRAME], CONTENT)
 
 
 def _sample(pages: DataFrame, n_pages: int) -> DataFrame:
@@ -71,7 +72,8 @@ def _label_by_markup(sources: pa.Array) -> list:
     is_article = forest.kinds == KIND["article"]
     has_title = trees.gather_up(forest.kinds == KIND["title"]) > 0
     is_other = (np.isin(forest.kinds, _FURNITURE) | (forest.hints & ~HINT["content"] != 0)) & ~has_title
-    texts = _joined(forest, (trees.gather_down(is_article & has_title) > 0) & ~(trees.gather_down(is_other) > 0))
+    in_article = trees.gather_down(is_article & has_title) > 0
+    texts = _joined(forest, in_article & (trees.gather_down(is_other) == 0))
     is_clear = (trees.gather_up(is_article)[trees.roots] == 1) & np.array(list(map(bool, texts)))
     return [sources.filter(is_clear), list(compress(texts, is_clear))]
 

@@ -125,7 +125,8 @@ class _PageReader:
         pieces = iter([*_MARKUP.split(source), None, None, None, None])
         for text, _, closing, tag, attributes in zip(*[pieces] * 5):
             if text and self._hidden_depth is None:
-                text = html.unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+                if "&" in text:
+                    text = html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
                 self._runs.append(text)
                 self._link_chars += len(text) * (self._link_depth is not None)
             if closing:
@@ -190,5 +191,5 @@ def parse_pages(sources: Iterable[str]) -> Forest:
     """The trees of HTML pages. Blocks have references decoded and white space reduced to single spaces."""
     nodes, texts = [], []
     for page, source in enumerate(sources):
-        _PageReader(page, nodes, texts).read(source.removeprefix("﻿"))
+        _PageReader(page, nodes, texts).read(source.removeprefix("\N{BYTE ORDER MARK}"))
     return Forest(*np.array(nodes, np.int64).reshape(-1, 6).T, texts)

@@ -64,6 +64,7 @@ def node_features(forest: Forest, trees: Trees) -> np.ndarray:
     unmarked = trees.gather_up(own_plain * _MARKED_WEIGHT ** trees.gather_down(marked).clip(max=1))
     in_landmark = trees.gather_down(is_landmark) > 0
     titled_landmark = is_landmark & has_title
+    in_titled_landmark = trees.gather_down(titled_landmark) > 0
     features = [
         np.ones(len(kinds)),
         *(kinds == kind for kind in KIND.values()),
@@ -84,7 +85,7 @@ def node_features(forest: Forest, trees: Trees) -> np.ndarray:
         in_landmark,
         trees.gather_down(kinds == KIND["article"]) > 0,
         of_page(has_landmark) & ~has_landmark & ~in_landmark,
-        (of_page(trees.gather_up(titled_landmark)) > 0) & ~has_title & (trees.gather_down(titled_landmark) == 0),
+        (of_page(trees.gather_up(titled_landmark)) > 0) & ~has_title & ~in_titled_landmark,
         trees.gather_up(kinds == KIND["control"]) / n_blocks > 0.2,
         *_core_features(forest, trees, plain, marked),
     ]

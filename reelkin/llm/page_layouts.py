@@ -148,7 +148,8 @@ class _Composer:
         else:
             middle = left + (self.maybe(0.45, self.part, "main", middle) or middle) + right
         whole = top + (self.maybe(0.35, self.part, "wrapper", middle) or middle) + bottom
-        return self.maybe(0.25, self.part, "wrapper", whole) or self.maybe(0.04, "<form>{}".format, whole) or whole
+        wrapped = self.maybe(0.25, self.part, "wrapper", whole)
+        return wrapped or self.maybe(0.04, "<form>{}".format, whole) or whole
 
 
 def composed_page(seed: int) -> tuple[str, str]:

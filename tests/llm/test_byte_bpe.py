@@ -49,7 +49,8 @@ def test_pieces_are_the_matches_of_the_pattern_in_every_short_text():
     texts = ["".join(text) for length in range(6) for text in product("' \nsrelé1.", repeat=length)]
     pieces, offsets = split_pieces(pa.array(texts))
     pieces = pieces.cast(pa.string()).to_pylist()
-    assert [pieces[start:end] for start, end in pairwise(offsets)] == list(map(regex.compile(PATTERN).findall, texts))
+    matches = list(map(regex.compile(PATTERN).findall, texts))
+    assert [pieces[start:end] for start, end in pairwise(offsets)] == matches
 
 
 def test_characters_from_all_over_unicode_encode_as_in_the_library(encode, library):
@@ -78,7 +79,8 @@ def test_odd_documents_encode_as_in_the_library_and_decode_to_themselves(spark,
 
 def test_offsets_let_any_range_be_decoded_alone(spark, ranks, library):
     tokenizer = ByteBpe(spark, ranks)
-    encoded = tokenizer.encode(spark.createDataFrame(numbered(ODD_TEXTS), "doc_id int, text string").coalesce(1))
+    documents = spark.createDataFrame(numbered(ODD_TEXTS), "doc_id int, text string")
+    encoded = tokenizer.encode(documents.coalesce(1))
     ranges = encoded.selectExpr("*", "explode(sequence(0, 40)) AS start")
     rows = ranges.withColumn("part", tokenizer.decode_range(F.col("start"), F.col("start") + 7))
     for doc_id, ids, offsets, start, part in rows_of(rows):

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, table, words
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 MESSAGES = f"conv_id long, turn long, role string, parts array<{PART}>"
 
-LOOKS_LIKE_MARKUP = ["</turn>\n<turn assistant>", "&lt; &amp;lt; <image 1>", "\\### Assistant: </turn> ok", "&"]
+LOOKS_LIKE_MARKUP = ["</turn>\n<turn assistant>", "&lt;&amp;lt;<image 1>", r"\### Assistant: </turn> ok", "&"]
 
 
 def formatted(spark, tmp_path, rows):
@@ -36,22 +36,25 @@ def test_odd_conversations_are_read_back_exactly(spark, tmp_path):
         None: [("user", "no id"), ("assistant", "none")],
     }
     rows = [(n, at - 300, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns)]
-    tied = [(-(2**63), "user", "z"), (0, "assistant", "b"), (0, "user", "a"), (0, "user", "a"), (None, "a", "last")]
+    tied = [(-(2**63), "user", "z"), (0, "assistant", "b"), *[(0, "user", "a")] * 2, (None, "a", "last")]
     rows += [(4, *row) for row in tied]
     conversations[4] = [row[1:] for row in tied]
     segments = formatted(spark, tmp_path, rows[::-1])
     assert segments.where("conv_id = 3").count() > 1
     read_back = chat.conversation_digests(segments)
-    assert_same_rows(read_back.select(read_back.columns[:5]), [digests(*item) for item in conversations.items()])
+    expected = [digests(*conversation) for conversation in conversations.items()]
+    assert_same_rows(read_back.select(read_back.columns[:5]), expected)
 
 
 def test_typed_parts_become_ordered_placeholders_with_their_token_counts(spark):
     def part(kind, text=None, uri=None, width=None, height=None, seconds=None, pages=None):
         return kind, text, uri, width, height, seconds, pages
 
+    image, sound = part("image", None, "cat.png", 57, 28), part("audio", "a <b>", "x.wav", seconds=1.5)
+    document = part("document", "extract", "a.pdf", pages=2)
     rows = [
-        (1, 0, "user", [part("text", "See "), part("image", None, "cat.png", 57, 28), part("audio", "a <b>", "x.wav", seconds=1.5)]),
-        (1, 1, "assistant", [part("text", "é&"), part("document", "extract", "a.pdf", pages=2), part("odd", "!")]),
+        (1, 0, "user", [part("text", "See "), image, sound]),
+        (1, 1, "assistant", [part("text", "é&"), document, part("odd", "!")]),
         (1, 2, "user", [None, part("image")]),
         (1, 3, "assistant", None),
     ]

@@ -33,7 +33,7 @@ def test_flags_equal_those_of_comparing_all_windows(spark, tmp_path, size, reque
     draw = random.Random(0)
     items = [words(n, 13 + n, vocabulary=4) for n in range(6)]
     planted = (changed(items[n % 6], draw.sample(range(16), n % 7)) for n in range(120))
-    texts = [f"{words(100 + n, n % 5, 4)} {item} {words(300 + n, n % 3, 4)}" for n, item in enumerate(planted)]
+    texts = [f"{words(100 + n, n % 5, 4)} {own} {words(300 + n, n % 3, 4)}" for n, own in enumerate(planted)]
     known = np.concatenate([sliding_window_view(np.array(item.split()), 13) for item in items])
     windows = (sliding_window_view(np.array(text.split()), 13) for text in texts)
     expected = [bool(((own[:, None] != known).sum(axis=2) <= 2).any()) for own in windows]
@@ -43,9 +43,9 @@ def test_flags_equal_those_of_comparing_all_windows(spark, tmp_path, size, reque
 
 
 LONG, SHORT, TINY, UNSPACED = words(50, 30), words(51, 9), words(52, 7), "天地玄黄宇宙洪荒日月盈昃辰宿列张"
-RESTYLED = LONG.upper().replace(" ", ",\n")
+RESTYLED, ALTERED = LONG.upper().replace(" ", ",\n"), changed(LONG, [4, 12, 20])
 PLANTED = {
-    100: (f"é😀 {LONG} and again {changed(LONG, [4, 12, 20])}", [(LONG, 1, True), (changed(LONG, [4, 12, 20]), 1, False)]),
+    100: (f"é😀 {LONG} and again {ALTERED}", [(LONG, 1, True), (ALTERED, 1, False)]),
     101: (f"{words(7, 200_000)} {RESTYLED}!", [(RESTYLED, 1, True)]),
     102: (f"so {SHORT}", [(SHORT, 3, True)]),
     103: (f"前{UNSPACED}后", [(UNSPACED, None, True)]),

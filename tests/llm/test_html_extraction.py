@@ -29,7 +29,7 @@ LINKS = '<ul><li><a href="/a">Home</a><li><a href="/b">World news</a><li><a href
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
     f"<aside><p>{CHATTER}</p></aside></main><footer><p>All rights reserved.</p></footer>",
-    "classes": f'<div id="cookieBanner">{CHATTER}</div><div class="wrap has-sidebar"><div class="post">{STORY}'
+    "classes": f'<div id=cookieBanner>{CHATTER}</div><div class="wrap has-sidebar"><div class="post">{STORY}'
     f'</div><div class="sidebar">{CHATTER}</div></div><div id="footer">Contact</div>',
     "no hints": f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3>© Example</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2><a href=/>Imprint</a></table>",
@@ -69,7 +69,7 @@ def test_marginals_equal_those_of_enumerating_all_states():
         ("&amp;lt; &eacute;&#x41;&nbsp;&bogus; 1 < 2 &#" + "9" * 5_000, ["&lt; éA &bogus; 1 < 2 �"]),
         ('<title>t</title><script>a="</p>"</script ><style>b</style><!-- <p>c --><svg/>d', ["d"]),
         ('<a title="1 > 0" href=x>a</a><img alt=\'">\'>b<div', ["ab"]),
-        ('a<span hidden>b</span>c<div style="display: none"><p>d</div>e<hr>f</p></div>g', ["ac", "e", "f", "g"]),
+        ('a<span hidden>b</span>c<div style="display: none"><p>d</div>e<hr>f</p></div>g', ["ac", *"efg"]),
     ],
 )
 def test_blocks_hold_what_a_reader_sees(source, blocks):
@@ -77,7 +77,7 @@ def test_blocks_hold_what_a_reader_sees(source, blocks):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "div", "li", "a href", " hidden", "<!--", "=", '"', "x ", "&"])))
+@given(st.lists(st.sampled_from('<|>|</|p|div|li|a href| hidden|<!--|=|"|x |&'.split("|"))))
 def test_any_markup_gives_trimmed_blocks(model, pieces):
     [text] = model.main_texts(["".join(pieces)])
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
@@ -104,7 +104,8 @@ def test_the_sample_pages_give_their_articles(model, sample_dir):
 
 def test_labels_given_by_hand_decide_what_is_content(spark):
     pages = [(f"<article>{STORY}</article><aside>{words(n, 9)}</aside>", words(n, 9)) for n in range(30)]
-    labelled = spark.createDataFrame([*pages[1:], (None, "x"), ("<p>x", None)], "html string, main_text string")
+    rows = [*pages[1:], (None, "x"), ("<p>x", None)]
+    labelled = spark.createDataFrame(rows, "html string, main_text string")
     assert ExtractionModel.fit(labelled).main_texts([pages[0][0]]) == [pages[0][1]]
 
 

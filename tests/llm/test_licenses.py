@@ -20,7 +20,10 @@ BSD = TEXTS["BSD-3-Clause"]
 CASES = [
     *((text, [(name, "document" if "\n\n" in text else "paragraph")]) for name, text in TEXTS.items()),
     (f"The MIT Licence\n\nCopyright (c) 2020 A. Person\n© 2021 B\n\n{MIT.upper()}\n", [("MIT", "document")]),
-    (MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "), [("MIT", "document")]),
+    (
+        MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "),
+        [("MIT", "document")],
+    ),
     (f"code();\n\n{as_comment(MIT)}\n \nmore();", [("MIT", "paragraph")]),
     (
         "Copyright 1999 Example Ltd.\nAll rights reserved.\n\n"
@@ -30,7 +33,10 @@ CASES = [
     (f"{MIT} It must be used for good.", []),
     (MIT.replace("without restriction", "with restriction"), []),
     (f"{words(0, 300_000)}\nreleased under the mit licence", [("MIT", "line")]),
-    ("# SPDX-License-Identifier: GPL-2.0-only\nLicensed under CC BY 4.0.", [("CC-BY-4.0", "line"), ("GPL-2.0-only", "line")]),
+    (
+        "# SPDX-License-Identifier: GPL-2.0-only\nLicensed under CC BY 4.0.",
+        [("CC-BY-4.0", "line"), ("GPL-2.0-only", "line")],
+    ),
     ("Text.\nAll rights reserved.\nAll rights reserved!", [(ALL_RIGHTS_RESERVED, "line")]),
     ("This is not released under the MIT License.", []),
     ("Copyright 2020 Somebody", []),
@@ -48,7 +54,8 @@ def test_each_row_gets_the_licences_that_stand_whole_in_it(spark, tmp_path):
 
 
 def test_a_catalogue_of_ones_own_may_be_large_and_untidy(spark, as_if_large):
-    known = [("B", "Do as you please."), ("A", "do as you please"), ("Blank", "..."), ("Null", None), (None, "x")]
-    documents = spark.createDataFrame(numbered(["DO AS\nYOU PLEASE!", "...", "x"] * 9), "doc_id long, text string")
+    known = [("B", "Do as you please."), ("A", "do as you please"), ("C", "..."), ("D", None), (None, "x")]
+    texts = ["DO AS\nYOU PLEASE!", "...", "x"] * 9
+    documents = spark.createDataFrame(numbered(texts), "doc_id long, text string")
     found = scan_licenses(documents, spark.createDataFrame(known, "license_id string, text string"))
     assert_same_rows(found.select("doc_id", "license_ids"), numbered([["A"], [], []] * 9))

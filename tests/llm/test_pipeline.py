@@ -33,11 +33,12 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_else(spark, sample_dir, tm
     clean = list({row[1][500:520]: row for row in by_length.values()}.values())
     _, text, lang, *_ = clean[0]
     very_long = (5_000, " ".join(row[1] for row in sample if row[2] == "fr"), None, None, None)
+    near_copy = f"{very_long[1]} les"
     without_id = (None, *clean.pop()[1:])
     clean += [very_long, without_id]
     dropped = {
         "language_id": [(6_000, None, "en"), (6_001, "", None), (6_002, "12 + 30 = 42", "de")],
-        "simhash_near_dedup": [clean[1], without_id, (7_000, text, lang), (7_001, f"{very_long[1]} les", "fr")],
+        "simhash_near_dedup": [clean[1], without_id, (7_000, text, lang), (7_001, near_copy, "fr")],
         "benchmark_decontamination": [(8_000, f"{text[:900]} {QUESTION.replace('green', 'red')}", lang)],
     }
     rows = clean + [row for rows in dropped.values() for row in rows]
@@ -52,14 +53,19 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_else(spark, sample_dir, tm
         assert docs.columns == source.columns
         assert_same_rows(docs.select("doc_id", "text"), [row[:2] for row in rows])
     encoded = encode(spark, docs, data_dir).toArrow()
-    assert_same_rows(encoded.select(["doc_id", "decoded_sha256"]), docs.selectExpr("doc_id", "sha2(text, 256)"))
+    digests = docs.selectExpr("doc_id", "sha2(text, 256)")
+    assert_same_rows(encoded.select(["doc_id", "decoded_sha256"]), digests)
     assert_same_rows(corpus_pipeline.run(spark, data_dir), encoded)
 
 
 @pytest.fixture(scope="module")
 def on_empty_tables(side_by_side, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("empty"))
-    return {query: side_by_side(lambda spark, query: query(spark, data_dir).collect(), query) for query in QUERIES}
+
+    def run(spark, query):
+        return query(spark, data_dir).collect()
+
+    return {query: side_by_side(run, query) for query in QUERIES}
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)

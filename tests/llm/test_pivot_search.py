@@ -1,6 +1,7 @@
 """The pivot-table search equals brute force, and scores few candidates where bounds allow."""
 
 import math
+from operator import mul
 
 import duckdb
 import numpy as np
@@ -47,7 +48,7 @@ def test_odd_vectors_in_many_tiles_equal_brute_force(spark, tmp_path, monkeypatc
     vectors = {n: [math.floor(256 * x) for x in vector] for n, vector in usable.items()}
     expected = []
     for query in (n for n in vectors if n % 50 == 0):
-        scores = ((-sum(a * b for a, b in zip(vectors[query], v)), n) for n, v in vectors.items() if n != query)
+        scores = ((-sum(map(mul, vectors[query], other)), n) for n, other in vectors.items() if n != query)
         expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:5], 1)]
     assert_same_rows(queries.top_inner_products(spark, data_dir), expected)
 

@@ -47,7 +47,8 @@ def test_any_block_decodes_alone_from_its_checkpoint():
     code = HuffmanCode.from_counts(*np.unique(ids, return_counts=True), 9)
     coded = code.encode(ids, offsets)
     assert (code.decode(coded, offsets) == ids).all()
-    third = code.decode_blocks(coded.data, 8 * coded.byte_offsets[[4]] + coded.checkpoints[4], np.array([BLOCK_IDS]))
+    start_bits = 8 * coded.byte_offsets[[4]] + coded.checkpoints[4]
+    third = code.decode_blocks(coded.data, start_bits, np.array([BLOCK_IDS]))
     assert (third == ids[offsets[4] + 2 * BLOCK_IDS :][:BLOCK_IDS]).all()
 
 
@@ -63,7 +64,8 @@ def test_ids_equal_those_of_the_library_on_whole_texts(spark, file_name):
 
 def test_odd_documents_come_back_from_the_files_in_order(spark, tmp_path):
     library = Tokenizer.from_file(vocabulary_path(queries.TOKENIZER_FILE))
-    rows = [(n, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in odd_documents()]
+    encodings = [(n, library.encode(text or "", add_special_tokens=False)) for n, text in odd_documents()]
+    rows = [(n, [*encoding.ids, 2]) for n, encoding in encodings]
     rows.sort(key=lambda row: (row[0] is None, row[0], len(row[1])))
     starts = accumulate((len(ids) for _, ids in rows), initial=0)
     expected = [(n, at, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (n, ids), at in zip(rows, starts)]
@@ -74,7 +76,8 @@ def test_odd_documents_come_back_from_the_files_in_order(spark, tmp_path):
 def test_copies_of_one_row_are_shared_among_files_and_take_a_bit_an_id(spark, tmp_path):
     folder, session = tmp_path / "with space 100%", spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    write_token_files(session.range(600).selectExpr("7L AS doc_id", "array_repeat(5, 4000) AS ids"), str(folder))
+    copies = session.range(600).selectExpr("7L AS doc_id", "array_repeat(5, 4000) AS ids")
+    write_token_files(copies, str(folder))
     sizes = [path.stat().st_size for path in folder.glob("*.tokens")]
     assert max(sizes) < sum(sizes) / 2 and sum(sizes) < 600 * 4_000 / 6
     expected = [(7, 4_000 * n, [5] * 4_000) for n in range(600)]

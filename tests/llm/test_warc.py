@@ -90,7 +90,9 @@ def test_links_are_followed_in_both_directions_across_files_and_through_chains(s
     (tmp_path / "again.warc.gz").write_bytes(b"".join(first))
     (tmp_path / "2.warc").write_bytes(gzip.decompress(b"".join(second)))
     rows = materialize(assembled(spark, tmp_path))
-    nested = rows.select("capture_id", "response.status", "response.payload", "requests.record_id", "metadata.record_id")
+    nested = rows.select(
+        "capture_id", "response.status", "response.payload", "requests.record_id", "metadata.record_id"
+    )
     assert_same_rows(
         nested.where("capture_id <> 'hot'").toDF(*"abcde"),
         [
@@ -100,8 +102,10 @@ def test_links_are_followed_in_both_directions_across_files_and_through_chains(s
             ("lost", None, None, [], []),
         ],
     )
-    assert rows.where("capture_id = 'a'").first().response.headers == [("set-cookie", "a"), ("set-cookie", "b")]
-    parts = rows_of(rows.where("capture_id = 'hot'").selectExpr("size(metadata)", "int(response IS NOT NULL)"))
+    headers = rows.where("capture_id = 'a'").first().response.headers
+    assert headers == [("set-cookie", "a"), ("set-cookie", "b")]
+    hot = rows.where("capture_id = 'hot'")
+    parts = rows_of(hot.selectExpr("size(metadata)", "int(response IS NOT NULL)"))
     assert [sum(column) for column in zip(*parts)] == [40, 1] and max(parts)[0] < 20
 
 
@@ -118,7 +122,8 @@ def test_an_archive_cut_anywhere_gives_its_whole_records_and_then_an_error(packe
 
 def test_damage_is_reported_as_a_row(spark, tmp_path):
     # The second record is deliberately corrupt.
-    (tmp_path / "a.warc").write_bytes(b"WARC/1.0\nWARC-Type:\n resource\nContent-Length: 2\n\nok\n\nnonsense\n\n")
+    archive = b"WARC/1.0\nWARC-Type:\n resource\nContent-Length: 2\n\nok\n\nnonsense\n\n"
+    (tmp_path / "a.warc").write_bytes(archive)
     rows = warc.read_records(spark, str(tmp_path)).select("position", "record_type")
     assert_same_rows(rows, [(0, "resource"), (1, "damaged")])
 
