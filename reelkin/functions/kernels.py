@@ -103,7 +103,8 @@ def count_tile(batches: Batches, width: int) -> Batches:
     for start in range(0, len(used), step):
         slots = used[start : start + step]
         tile = {name: pa.repeat(block, len(slots)) for name, block in blocks.items()}
-        yield pa.RecordBatch.from_pydict(tile | {"slot1": slots, "counts": [counts[s].tobytes() for s in slots]})
+        packed = [counts[slot].tobytes() for slot in slots]
+        yield pa.RecordBatch.from_pydict(tile | {"slot1": slots, "counts": packed})
 
 
 def summed_cells(batches: Batches, width: int, floor: int) -> Batches:
@@ -187,7 +188,9 @@ def compare_chunks(batches: Batches, ratio: Fraction, best: int | None) -> Batch
         yield pa.RecordBatch.from_pydict(pairs)
 
 
-def _votes(ids: np.ndarray, own: tuple, others: tuple, weights: np.ndarray, similarity: np.ndarray) -> Batches:
+def _votes(
+    ids: np.ndarray, own: tuple, others: tuple, weights: np.ndarray, similarity: np.ndarray
+) -> Batches:
     """The votes that the `others`, which are the columns of `similarity`, cast for its rows."""
     held, n_holders = np.unique(own[0], return_counts=True)
     news = np.flatnonzero(~np.isin(others[0], held[n_holders == len(ids)]))
@@ -240,7 +243,9 @@ def _observations(batch: pa.RecordBatch, table: Broadcast | None) -> Iterator[tu
         yield vectors[rows[start:end]].astype(np.float64), weights[start:end], targets[start:end]
 
 
-def _normal_sums(batch: pa.RecordBatch, table: Broadcast | None, rank: int, ridge_per_row: float) -> np.ndarray:
+def _normal_sums(
+    batch: pa.RecordBatch, table: Broadcast | None, rank: int, ridge_per_row: float
+) -> np.ndarray:
     """Each row's normal equations: `rank` rows of the matrix, then the right-hand side."""
     if "sums" in batch.schema.names:
         return matrix(batch["sums"]).reshape(-1, rank + 1, rank)

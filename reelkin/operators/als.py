@@ -45,7 +45,9 @@ class TrainingSet:
 
     def __init__(self, interactions: DataFrame):
         self.interactions = materialize(interactions)
-        self._users, self._movies = (number_rows(distinct_keys(self.interactions, key), [key]) for key in LINK)
+        self._users, self._movies = (
+            number_rows(distinct_keys(self.interactions, key), [key]) for key in LINK
+        )
         n_entities = max(self._users.count(), self._movies.count())
         if n_entities > MAX_ML_ENTITIES:
             raise ValueError(f"Spark ML fits at most {MAX_ML_ENTITIES} users or movies, not {n_entities}.")
@@ -90,4 +92,5 @@ class TrainingSet:
             numItemBlocks=settings.blocks,
             checkpointInterval=CHECKPOINT_SWEEPS,
         ).fit(self._ml_input)
-        return model.userFactors.toDF("pos", "factors").join(self._movies, "pos").select("movie_id", "factors")
+        movies = model.userFactors.toDF("pos", "factors").join(self._movies, "pos")
+        return movies.select("movie_id", "factors")

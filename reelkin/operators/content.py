@@ -83,7 +83,10 @@ def recommend_by_content(
     links = materialize(distinct_links(lookup_join(ratings, movies, "movie_id", "left_semi")))
 
     def summed(rows: DataFrame) -> DataFrame:
-        totals = vector_sum("vector", content.length).alias("sum"), F.collect_list("movie_id").alias("excluded")
+        totals = (
+            vector_sum("vector", content.length).alias("sum"),
+            F.collect_list("movie_id").alias("excluded"),
+        )
         return lookup_join(rows, movies, "movie_id").groupBy("user_id").agg(*totals)
 
     sums = KeyLayout.of(links, "user_id").map(summed).rows

@@ -70,7 +70,7 @@ class Crowds:
     def inside_votes(
         self, groups: DataFrame, ratio: Fraction, labels: Sequence[str], only: str, weight: str
     ) -> DataFrame:
-        """What the pairs within each crowd add to `SetJoin.votes`, summed in each tile without listing them."""
+        """What the pairs within each crowd add to `SetJoin.votes`, summed inside each tile."""
         return self._tiles(groups, labels, only, weights=weight).mapInArrow(
             partial(kernels.vote_in_chunks, ratio=ratio),
             "group_id bigint, movie_id bigint, votes bigint, jaccard double",

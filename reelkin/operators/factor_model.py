@@ -111,7 +111,8 @@ class FactorModel:
 
     def save(self, path: str) -> FactorModel:
         """Write the model to a folder and return the stored copy. It replaces an earlier one at once."""
-        publish(path, {"users": self.users, "movies": self.movies}, asdict(self.settings) | {"chart": self.chart})
+        tables = {"users": self.users, "movies": self.movies}
+        publish(path, tables, asdict(self.settings) | {"chart": self.chart})
         return self.load(self.users.sparkSession, path)
 
     @classmethod
@@ -244,4 +245,5 @@ def _strongest_reasons(in_pieces: DataFrame, n_reasons: int) -> DataFrame:
     entry = ["user_id", "offers"]
     terms = in_pieces.selectExpr(*entry, "inline(arrays_zip(because_of, contributions)) AS (reason, term)")
     strongest = top_per_group(terms, entry, [F.desc("term"), "reason"], n_reasons).groupBy(entry)
-    return strongest.agg(list_in_order("reason").alias("because_of"), list_in_order("term").alias("contributions"))
+    reasons, terms = list_in_order("reason"), list_in_order("term")
+    return strongest.agg(reasons.alias("because_of"), terms.alias("contributions"))

@@ -65,7 +65,8 @@ class NormalEquations:
         self.pieces = None
         if not heavy.isEmpty():
             piece = F.expr(f"pmod(xxhash64({self._label}), ceil(n_rows / {PIECE_ROWS}))")
-            self.pieces = self._gathered(lookup_join(observations, heavy, key).withColumn("piece", piece), "piece")
+            cut = lookup_join(observations, heavy, key).withColumn("piece", piece)
+            self.pieces = self._gathered(cut, "piece")
             observations = lookup_join(observations, heavy, key, "left_anti")
         self.whole = self._gathered(observations)
 

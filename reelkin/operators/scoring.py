@@ -61,7 +61,8 @@ def best_movies(
 
 def _with_excluded(queries: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFrame:
     if seen is not None:
-        return queries.join(seen.groupBy(keys).agg(F.collect_list("movie_id").alias("excluded")), keys, "left")
+        excluded = seen.groupBy(keys).agg(F.collect_list("movie_id").alias("excluded"))
+        return queries.join(excluded, keys, "left")
     if "excluded" in queries.columns:
         return queries
     return queries.withColumn("excluded", F.lit(None).cast("array<bigint>"))

@@ -62,7 +62,8 @@ def genre_profiles(links: DataFrame, movies: DataFrame, min_movies: int = MIN_AC
 def _starting_centres(profiles: DataFrame, k: int, seed: int) -> np.ndarray:
     """Spark ML's seeded start follows the layout of its rows, so it gets one partition in a fixed order."""
     drawn = profiles.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(START_USERS)
-    points = drawn.coalesce(1).sortWithinPartitions("user_id").select(array_to_vector("profile").alias("point"))
+    in_order = drawn.coalesce(1).sortWithinPartitions("user_id")
+    points = in_order.select(array_to_vector("profile").alias("point"))
     model = KMeans(featuresCol="point", k=k, seed=seed, maxIter=MAX_STEPS, tol=TOLERANCE).fit(points)
     return np.array(model.clusterCenters())
 

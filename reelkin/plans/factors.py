@@ -119,7 +119,8 @@ def serve_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved full model still beats popularity on the feed's ratings, in one row."""
     model, _ = _save_full_model(spark, data_dir)
-    metrics = evaluate_on_feed(spark, model, table_path(data_dir, "rating_feed"), scratch_path(spark, "scores"))
+    feed = table_path(data_dir, "rating_feed")
+    metrics = evaluate_on_feed(spark, model, feed, scratch_path(spark, "scores"))
     popularity, als = (metrics.where(F.col("model") == name) for name in ("popularity", "als"))
     return popularity.select("n_users", *prefixed_metrics("pop")).join(
         als.select("n_users", *prefixed_metrics("als")), "n_users"

@@ -51,8 +51,9 @@ def read_published(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame]
     if text is None:
         raise FileNotFoundError(f"Nothing has been saved at {path}.")
     description = json.loads(text)
+    version = f"{path}/{description['version']}"
     tables = {
-        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{description['version']}/{name}")
+        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{version}/{name}")
         for name, schema in description["tables"].items()
     }
     return tables, description["settings"]

@@ -32,7 +32,9 @@ class ListHits(StreamJob):
     def __init__(self, spark: SparkSession, path: str, window: int = WEEK_SECONDS):
         super().__init__(spark, path)
         self.window = window
-        self.lists = KeyedTable(spark, f"{path}/lists", _LISTS_SCHEMA, ["period", "list_id"], shard_by=["period"])
+        self.lists = KeyedTable(
+            spark, f"{path}/lists", _LISTS_SCHEMA, ["period", "list_id"], shard_by=["period"]
+        )
         self.events = KeyedTable(
             spark, f"{path}/events", _EVENTS_SCHEMA, ["period", *LINK, "ts"], shard_by=["period"]
         )
@@ -48,7 +50,8 @@ class ListHits(StreamJob):
         return shown_lists(served).unionByName(events, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        batch = materialize(batch.selectExpr("*", f"{period_of('coalesce(served_ts, ts)', self.window)} AS period"))
+        period = period_of("coalesce(served_ts, ts)", self.window)
+        batch = materialize(batch.selectExpr("*", f"{period} AS period"))
         new_lists = batch.where("list_id IS NOT NULL").drop("movie_id", "ts")
         self.lists.upsert(new_lists, number)
         self.events.upsert(batch.where("list_id IS NULL").select("period", *LINK, "ts"), number)

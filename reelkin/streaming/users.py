@@ -116,9 +116,11 @@ class TwinMatches(StreamJob):
     def _best_matches(self, sets: DataFrame) -> DataFrame:
         probes = band_buckets(signatures_of_sets(sets, MATCH_HASHES), MATCH_BANDING)
         probes = materialize(probes.select("user_id", "bucket"))
-        found = materialize(bucket_matches(probes, self._index.read(matching=distinct_keys(probes, "bucket"))))
+        reached = self._index.read(matching=distinct_keys(probes, "bucket"))
+        found = materialize(bucket_matches(probes, reached))
         candidates = distinct_keys(found, "match_id").toDF("user_id")
-        known = materialize(self._known_sets.read(matching=candidates).toDF("match_id", "n_known", "known_ids"))
+        known = self._known_sets.read(matching=candidates)
+        known = materialize(known.toDF("match_id", "n_known", "known_ids"))
         similar = (
             lookup_join(lookup_join(found, known, "match_id"), sets, "user_id")
             .withColumn("n_common", n_shared("movie_ids", "known_ids"))

@@ -134,13 +134,14 @@ def test_audiences_are_the_best_scored_users_who_have_not_rated(training, model,
 
 
 def test_solving_the_last_side_again_gives_the_factors_of_spark_ml(spark, links):
-    narrow = spark.createDataFrame([(user - WIDE, movie + WIDE, value) for user, movie, value in links], SCHEMA)
+    narrow = spark.createDataFrame([(user - WIDE, movie + WIDE, own) for user, movie, own in links], SCHEMA)
     options = {"rank": SETTINGS.rank, "regParam": SETTINGS.reg, "alpha": SETTINGS.alpha, "maxIter": 2}
     columns = {"userCol": "movie_id", "itemCol": "user_id", "ratingCol": "strength"}
     fitted = ALS(implicitPrefs=True, nonnegative=True, seed=1, **options, **columns).fit(narrow)
     users = materialize(fitted.itemFactors.selectExpr("bigint(id) AS user_id", "features AS factors"))
     solved = vectors(solve_factors(narrow, "movie_id", users, SETTINGS))
-    assert all(solved[movie] == pytest.approx(own, abs=1e-3) for movie, own in vectors(fitted.userFactors).items())
+    expected = vectors(fitted.userFactors)
+    assert all(solved[movie] == pytest.approx(own, abs=1e-3) for movie, own in expected.items())
 
 
 def test_an_account_of_enormous_strength_keeps_its_taste(spark, links):
@@ -154,7 +155,9 @@ def test_an_account_of_enormous_strength_keeps_its_taste(spark, links):
 
 
 @pytest.mark.parametrize("piece_rows", [least_squares.PIECE_ROWS, 6])
-def test_the_contributions_of_a_whole_history_add_up_to_the_score(training, model, links, piece_rows, monkeypatch):
+def test_the_contributions_of_a_whole_history_add_up_to_the_score(
+    training, model, links, piece_rows, monkeypatch
+):
     folded = model.fold_in(training.interactions)
     monkeypatch.setattr(least_squares, "PIECE_ROWS", piece_rows)
     explained = folded.explain(folded.recommend(k=2), training.interactions, n_reasons=30).collect()

@@ -40,7 +40,8 @@ def test_hot_keys_with_too_many_lookup_rows_are_salted(facts, lookup, as_if_larg
 
 def test_small_files_that_expand_too_far_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "EXPANDED_BYTES", 1 << 20)
-    copies = materialize(spark.range(200).selectExpr("id", "sequence(1L, 1000) AS movies", "repeat('a', 9999) AS text"))
+    copies = spark.range(200).selectExpr("id", "sequence(1L, 1000) AS movies", "repeat('a', 9999) AS text")
+    copies = materialize(copies)
     assert fits_broadcast(copies.select("id"))
     assert not fits_broadcast(copies.drop("text")) and not fits_broadcast(copies.drop("movies"))
 

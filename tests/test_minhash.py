@@ -68,16 +68,20 @@ def test_hot_users_get_the_same_signatures(spark, odd_dir, stored, as_if_large):
     assert_same_rows(similarity.minhash_signatures(spark, odd_dir), stored)
 
 
-def test_users_are_looked_up_in_an_earlier_index_under_its_own_settings(spark, odd_dir, odd_tables, signatures, tmp_path):
-    ratings, feed, index = table_path(odd_dir, "ratings"), table_path(odd_dir, "rating_feed"), tmp_path / "index"
+def test_users_are_looked_up_in_an_earlier_index_under_its_own_settings(
+    spark, odd_dir, odd_tables, signatures, tmp_path
+):
+    ratings, feed = table_path(odd_dir, "ratings"), table_path(odd_dir, "rating_feed")
+    index = tmp_path / "index"
     main(["build-index", ratings, str(index), "--num-hashes", "32", "--threshold", "0.3"])
     files = {path: path.stat().st_mtime_ns for path in index.rglob("*")}
     main(["look-up", str(index), ratings, feed, f"{tmp_path}/matches"])
     assert {path: path.stat().st_mtime_ns for path in index.rglob("*")} == files
 
-    fresh = [event[1:3] for event in odd_tables["rating_feed"] if event[5] == "rate" and None not in event[1:3]]
+    fresh = [row[1:3] for row in odd_tables["rating_feed"] if row[5] == "rate" and None not in row[1:3]]
     links = fresh + [row[:2] for row in odd_tables["ratings"] if row[0] in dict(fresh)]
-    probes = minhash.signatures_of_links(distinct_links(spark.createDataFrame(links, "user_id long, movie_id long")), 32)
+    links = distinct_links(spark.createDataFrame(links, "user_id long, movie_id long"))
+    probes = minhash.signatures_of_links(links, 32)
     banding = Banding.for_threshold(0.3, 32)
     expected = [
         (user, other, float(np.mean(own == theirs[:32])))
@@ -91,7 +95,8 @@ def test_users_are_looked_up_in_an_earlier_index_under_its_own_settings(spark, o
 
 def test_twins_share_buckets_as_often_as_their_similarity_predicts(spark, sample_dir):
     twins = rows_of(run_sql(f"WITH {TWINS} SELECT user1, user2, jaccard FROM twins", sample_dir))
-    bucket = {(user, band): first for user, band, first, _ in rows_of(similarity.lsh_bucket_index(spark, sample_dir))}
+    entries = rows_of(similarity.lsh_bucket_index(spark, sample_dir))
+    bucket = {(user, band): first for user, band, first, _ in entries}
     shared = mean(bucket[a, band] == bucket[b, band] for a, b, _ in twins for band in range(14))
     assert len(twins) >= 100 and shared == pytest.approx(mean(row[2] ** 4 for row in twins), abs=0.08)
 

@@ -56,14 +56,16 @@ def test_drawn_users_are_typical_by_id_and_by_activity(spark, sample_dir):
 
 
 def test_welchs_t_of_a_case_worked_by_hand(spark):
-    rows = [("friend", r) for r in (0.2, 0.5, 0.8, None)] + [("stranger", -0.1), ("stranger", 0.1), ("club", 0.3)]
+    values = {"friend": [0.2, 0.5, 0.8, None], "stranger": [-0.1, 0.1], "club": [0.3]}
+    rows = [(cohort, r) for cohort, own in values.items() for r in own]
     cohorts = compare_cohorts(spark.createDataFrame(rows, "cohort string, r double"), "stranger")
     expected = [("friend", 0.5 / (0.09 / 3 + 0.02 / 2) ** 0.5), ("stranger", None), ("club", None)]
     assert_same_rows(cohorts.select("cohort", "welch_t"), expected)
 
 
 def test_the_paired_t_of_a_case_worked_by_hand(spark):
-    rows = [(1, "a", 0.5), (2, "a", 0.7), (3, "a", 0.3), (4, "a", 1.0), (1, "b", 0.4), (2, "b", 0.5), (3, "b", 0.0)]
+    values = {"a": [0.5, 0.7, 0.3, 1.0], "b": [0.4, 0.5, 0.0]}
+    rows = [(user, model, score) for model, own in values.items() for user, score in enumerate(own)]
     scores = spark.createDataFrame(rows, "user_id long, model_name string, avg_precision double")
     assert_same_rows(compare_models(scores), [("a", "b", 3, 0.2, 0.2 / (0.1 / 3**0.5))])
 
