@@ -38,7 +38,7 @@ from reelkin.operators.ratings import row_counts
 from reelkin.sources.scratch import materialize
 
 # A movie in at most this many sets is a join key by itself.
-RARE_MOVIE_SETS = 1_500
+RARE_MOVIE_SETS = 100
 
 # Sets at level L have at least MOVIES_PER_CLASS * 2^L movies (level 0: any) and use 2^L classes.
 MOVIES_PER_CLASS = 12
