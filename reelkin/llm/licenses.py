@@ -5,12 +5,14 @@ list numbers, copyright lines and some spellings make no difference, and every o
 match is certain, and a licence with an added clause is not mistaken for the original.
 
 Only entire texts are compared: a document as a whole, each of its paragraphs, and each of its lines.
-Their digests meet the known ones in a hash join, and only the matches are shuffled.
+Their digests meet the known ones in a hash join, and only the matches are shuffled. A text that does
+not even open like a known one cannot match, and is spared the digest.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +42,9 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# No change of spelling reaches into this many first characters of a text.
+_OPENING_CHARS = min(len(commonprefix(pair)) for pair in EQUIVALENT_SPELLINGS.items())
+
 # "Copyright" or its sign, then a year or a stand-in for one. A wrapped sentence that merely starts
 # with the word is no such line. A reservation of rights on the next line belongs to it.
 _COPYRIGHT_LINE = (
@@ -58,17 +63,23 @@ def _squeezed_lines(text: Column) -> Column:
     lower = F.lower(F.concat(F.lit("\n"), F.replace(text, F.lit("\r\n"), F.lit("\n"))))
     lower = F.replace(F.replace(lower, F.lit("\r"), F.lit("\n")), F.lit("&"), F.lit("and"))
     paragraphs = F.regexp_replace(lower, r"\n\s*\n", "\r\n")
-    return F.regexp_replace(F.regexp_replace(paragraphs, _IGNORED_LINE_START, "\n"), r"[^\p{L}\p{N}\r\n]+", "")
+    # Spaces are most of what goes, and a plain replacement removes them far faster than a pattern.
+    unspaced = F.replace(F.regexp_replace(paragraphs, _IGNORED_LINE_START, "\n"), F.lit(" "))
+    return F.regexp_replace(unspaced, r"[^a-z\p{L}\p{N}\r\n]+", "")
+
+
+def _joined(lines: Column) -> Column:
+    return F.replace(F.replace(lines, F.lit("\r")), F.lit("\n"))
 
 
-def _digest(squeezed: Column) -> Column:
-    changes = {"\r": "", "\n": "", **EQUIVALENT_SPELLINGS}.items()
-    return F.sha2(reduce(lambda text, change: F.replace(text, *map(F.lit, change)), changes, squeezed), 256)
+def _opening(joined: Column) -> Column:
+    return F.substring(joined, 1, _OPENING_CHARS).alias("opening")
 
 
-def canonical_digest(text: Column) -> Column:
-    """The SHA-256, in hex, of a text's canonical form."""
-    return _digest(_squeezed_lines(text))
+def _digest(joined: Column) -> Column:
+    changes = EQUIVALENT_SPELLINGS.items()
+    respelled = reduce(lambda text, change: F.replace(text, *map(F.lit, change)), changes, joined)
+    return F.sha2(respelled, 256).alias("digest")
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
@@ -77,14 +88,14 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
-    """The stored ``digest, license_id`` of rows ``license_id, text``, which may be any collection.
+    """The stored ``opening, digest, license_id`` of rows ``license_id, text``, which may be any collection.
 
     Rows with a null, or whose canonical form is empty, name no licence. A wording that is listed
     under several identifiers takes the smallest.
     """
-    digests = licenses.select("license_id", canonical_digest(F.col("text")).alias("digest")).dropna()
-    digests = digests.groupBy("digest").agg(F.min("license_id").alias("license_id"))
-    return materialize(digests).where(F.col("digest") != F.sha2(F.lit(""), 256))
+    texts = licenses.select("license_id", _joined(_squeezed_lines(F.col("text"))).alias("text"))
+    digests = texts.groupBy(_opening(F.col("text")), _digest(F.col("text")))
+    return materialize(digests.agg(F.min("license_id").alias("license_id"))).dropna().where("opening <> ''")
 
 
 def license_matches(documents: DataFrame, digests: DataFrame) -> DataFrame:
@@ -99,9 +110,10 @@ def license_matches(documents: DataFrame, digests: DataFrame) -> DataFrame:
     units = F.array_remove(F.array_distinct(F.concat(F.array("text"), paragraphs, lines)), "")
     unit = F.col("unit")
     scope = F.when(unit.contains("\r"), "document").when(unit.contains("\n"), "paragraph").otherwise("line")
-    candidates = texts.select("row_key", F.explode(units).alias("unit"))
-    candidates = candidates.select("row_key", scope.alias("scope"), _digest(unit).alias("digest"))
-    return lookup_join(candidates, digests, "digest").select("row_key", "license_id", "scope")
+    candidates = texts.select("row_key", F.explode(units).alias("unit")).select("*", _opening(_joined(unit)))
+    candidates = lookup_join(candidates, materialize(digests.select("opening").distinct()), "opening")
+    candidates = candidates.select("row_key", scope.alias("scope"), "opening", _digest(_joined(unit)))
+    return lookup_join(materialize(candidates), digests, ["opening", "digest"]).drop("opening", "digest")
 
 
 def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
