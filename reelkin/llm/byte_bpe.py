@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm.kernels.arrays import binary_column, flat_bytes, flat_values, list_column, offsets_of
+from reelkin.llm.kernels.arrays import binary_column, flat_bytes, list_column, offsets_of
 from reelkin.llm.kernels.pair_merging import MergeTable
 from reelkin.llm.kernels.piece_cache import PieceCache
 from reelkin.llm.kernels.pretokenize import split_pieces
@@ -35,14 +35,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def packed_ids(spark: SparkSession, ids: Column | str) -> Column:
-    """An array of ids without nulls as little-endian unsigned 32-bit integers; null is empty."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = flat_values(lists)
-        return binary_column(values.astype("<u4"), offsets)
-
-    return column_function(spark, pack, "binary")(ids)
+def _spelled(tokens: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each run of ids."""
+    data, token_offsets = flat_bytes(tokens.take(ids))
+    return binary_column(data, token_offsets[offsets])
 
 
 class ByteBpe:
@@ -61,11 +57,14 @@ class ByteBpe:
         self._tokens = spark.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
         self._merges = spark.sparkContext.broadcast(MergeTable(ranks))
 
-    def encode(self, documents: DataFrame) -> DataFrame:
+    def encode(self, documents: DataFrame, round_trip: bool = False) -> DataFrame:
         """``doc_id, ids, offsets`` for each row of ``doc_id, text``, whatever its id or length.
 
         ``offsets`` holds where each token starts among the text's UTF-8 bytes. A null or empty text
         has no tokens, repeated rows are repeated, and other columns are ignored.
+
+        A `round_trip` adds ``packed``, the ids as little-endian 32-bit integers, and ``decoded``, what
+        `decode` makes of them. That spares each task a second Python worker and its memory.
         """
         tokens, merges = self._tokens, self._merges
 
@@ -75,10 +74,14 @@ class ByteBpe:
                 ids, offsets = cache.ids(*split_pieces(texts))
                 starts = offsets_of(token_lengths.take(ids))
                 starts = starts[:-1] - np.repeat(starts[offsets[:-1]], np.diff(offsets))
-                yield [doc_ids, list_column(ids, offsets), list_column(starts.astype(np.int32), offsets)]
+                columns = [doc_ids, list_column(ids, offsets), list_column(starts.astype(np.int32), offsets)]
+                if round_trip:
+                    columns += [binary_column(ids, offsets), _spelled(tokens.value, ids, offsets)]
+                yield columns
 
-        texts = documents.select("doc_id", whole_text("text"))
-        return map_partitions(texts, encode_partition, "doc_id bigint, ids array<int>, offsets array<int>")
+        schema = "doc_id bigint, ids array<int>, offsets array<int>"
+        schema += ", packed binary, decoded binary" if round_trip else ""
+        return map_partitions(documents.select("doc_id", whole_text("text")), encode_partition, schema)
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The bytes that an array of ids stands for. Null is empty; a null or unknown id is U+FFFD."""
@@ -88,9 +91,7 @@ class ByteBpe:
             unknown = len(tokens.value) - 1
             values = lists.flatten().fill_null(unknown).to_numpy()
             values = np.where((values < 0) | (values > unknown), unknown, values)
-            data, token_offsets = flat_bytes(tokens.value.take(values))
-            firsts = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            return binary_column(data, token_offsets[firsts])
+            return _spelled(tokens.value, values, offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
 
         return column_function(self._spark, spell, "binary")(ids)
 

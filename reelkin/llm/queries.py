@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm import captures, token_files, warc
-from reelkin.llm.byte_bpe import ByteBpe, packed_ids, read_ranks
+from reelkin.llm.byte_bpe import ByteBpe, read_ranks
 from reelkin.llm.decontamination import contamination_report
 from reelkin.llm.html_extraction import ExtractionModel, bootstrap_labels, extract_main_text
 from reelkin.llm.json_tokenizer import tokenize
@@ -58,13 +58,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_byte_bpe(documents: DataFrame) -> DataFrame:
     """Each document's ids and offsets, with digests of the ids and of the bytes they decode to."""
-    spark = documents.sparkSession
-    tokenizer = ByteBpe(spark, read_ranks(vocabulary_path(RANKS_FILE)))
-    return tokenizer.encode(documents).select(
+    tokenizer = ByteBpe(documents.sparkSession, read_ranks(vocabulary_path(RANKS_FILE)))
+    return tokenizer.encode(documents, round_trip=True).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(spark, "ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
         "offsets",
     )

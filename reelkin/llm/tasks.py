@@ -65,6 +65,8 @@ def map_partitions(rows: DataFrame, kernel: Callable[[Slices], Iterable[Sequence
         if first := next(parts, None):
             for columns in kernel(chain([first], parts)):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would otherwise keep the peak of every kernel that it has run.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
