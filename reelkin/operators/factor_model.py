@@ -216,7 +216,7 @@ class FactorModel:
             self.settings.reg,
         )
         cases = (
-            lookup_join(as_ranked_rows(lists), self.movies, "movie_id")
+            lookup_join(as_ranked_rows(materialize(lists)), self.movies, "movie_id")
             .groupBy("user_id")
             .agg(
                 list_in_order("struct(pos, movie_id, score)").alias("offers"),
