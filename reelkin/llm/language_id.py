@@ -47,6 +47,9 @@ MAX_MACHINES = 1_000
 # A score below this is hardly better than a guess.
 MIN_SCORE = 0.02
 
+# With this many draws beyond twice the wanted number, the chance of falling short is below 1e-20.
+_SPARE_DRAWS = 60
+
 
 def _family_of(label: str, families: Mapping[str, str]) -> str:
     code = label.lower().replace("_", "-").partition("-")[0]
@@ -68,16 +71,28 @@ def _examples(labels: pa.Array, ranks: pa.Array, texts: pa.Array) -> list[pa.Arr
     return [labels, ranks, *(list_column(flat[by_text], sum(offsets)) for flat in (columns, values))]
 
 
+def _smallest_draws(draws: DataFrame, n_draws: int) -> DataFrame:
+    """Each language's `n_draws` smallest of a stored table of distinct hashes, numbered in ``pos``.
+
+    Hashes are uniform, so a language's count tells the bound below which about twice that many lie.
+    Only those are ranked, however large the language is.
+    """
+    sizes = materialize(draws.groupBy("lang").count())
+    if sizes.count() > MAX_MACHINES:
+        raise ValueError(f"There are more than {MAX_MACHINES} different labels.")
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    near = draws.join(F.broadcast(sizes), "lang").where(expected_rank <= 2 * n_draws + _SPARE_DRAWS)
+    return top_per_group(near.drop("count"), ["lang"], ["draw"], n_draws)
+
+
 def _training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """The features of each language's distinct texts with the smallest hashes, numbered in ``pos``."""
     texts = labelled.select(F.col("lang").cast("string"), whole_text("text"))
     texts = texts.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     texts = texts.withColumn("draw", F.xxhash64("text"))
     # The draw is made on hashes alone, so only the drawn texts are ever shuffled.
-    draws = texts.select("lang", "draw").distinct()
-    drawn = materialize(top_per_group(draws, ["lang"], ["draw"], rows_per_language))
-    if drawn.where("pos = 1").count() > MAX_MACHINES:
-        raise ValueError(f"There are more than {MAX_MACHINES} different labels.")
+    draws = materialize(texts.select("lang", "draw").distinct())
+    drawn = materialize(_smallest_draws(draws, rows_per_language))
     sample = texts.join(F.broadcast(drawn), ["lang", "draw"]).select("lang", "pos", "text").distinct()
     schema = "lang string, pos bigint, columns array<int>, values array<float>"
     return materialize(map_slices(sample, _examples, schema))
