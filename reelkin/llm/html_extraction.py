@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.dom import HINT, KIND, Forest, parse_pages
-from reelkin.llm.kernels.node_features import node_features
+from reelkin.llm.kernels.node_features import FURNITURE_KINDS, node_features
 from reelkin.llm.kernels.tree_crf import Trees, fit_weights
 from reelkin.llm.page_layouts import composed_pages
 from reelkin.llm.rows import whole_text
@@ -31,8 +31,6 @@ BLOCK_SEPARATOR = "\n\n"
 # Longer pages are left out of training samples, which bounds those. They are still extracted whole.
 LONGEST_TRAINING_PAGE = 100_000
 
-_FURNITURE = [KIND[name] for name in ("navigation", "aside", "footer", "form", "control")]
-
 
 def _page_spans(forest: Forest) -> list[slice]:
     """Where each page's blocks lie among all blocks."""
@@ -71,7 +69,7 @@ def _label_by_markup(sources: pa.Array) -> list:
     trees = Trees(forest.parents, forest.depths)
     is_article = forest.kinds == KIND["article"]
     has_title = trees.gather_up(forest.kinds == KIND["title"]) > 0
-    is_other = (np.isin(forest.kinds, _FURNITURE) | (forest.hints & ~HINT["content"] != 0)) & ~has_title
+    is_other = (np.isin(forest.kinds, FURNITURE_KINDS) | (forest.hints & ~HINT["content"] != 0)) & ~has_title
     in_article = trees.gather_down(is_article & has_title) > 0
     texts = _joined(forest, in_article & (trees.gather_down(is_other) == 0))
     is_clear = (trees.gather_up(is_article)[trees.roots] == 1) & np.array(list(map(bool, texts)))

@@ -8,7 +8,7 @@ from reelkin.llm.kernels.dom import HINT, KIND, Forest
 from reelkin.llm.kernels.tree_crf import Trees
 
 _SENTENCE_ENDS = tuple('.!?"”…。')
-_FURNITURE_KINDS = [KIND[name] for name in ("navigation", "aside", "footer", "control")]
+FURNITURE_KINDS = [KIND[name] for name in ("navigation", "aside", "footer", "form", "control")]
 _PROSE_KINDS = [KIND[name] for name in ("block", "title", "heading", "paragraph", "quotation", "list")]
 
 # In the search for a page's core, text that is marked as something else counts by this factor,
@@ -60,7 +60,7 @@ def node_features(forest: Forest, trees: Trees) -> np.ndarray:
     has_landmark = trees.gather_up(is_landmark) > 0
     # A wrapper with a class such as "with-sidebar" holds the title or the main part, and so is no sidebar.
     wraps = trees.gather_up(kinds == KIND["main"]).astype(bool) | has_title & (2 * plain > of_page(plain))
-    marked = (np.isin(kinds, _FURNITURE_KINDS) | (hints & ~HINT["content"] != 0)) & ~wraps
+    marked = (np.isin(kinds, FURNITURE_KINDS) | (hints & ~HINT["content"] != 0)) & ~wraps
     unmarked = trees.gather_up(own_plain * _MARKED_WEIGHT ** trees.gather_down(marked).clip(max=1))
     in_landmark = trees.gather_down(is_landmark) > 0
     titled_landmark = is_landmark & has_title

@@ -91,6 +91,9 @@ class _Composer:
         }
         return self.part(name, inside[name]())
 
+    def stray(self) -> str:
+        return f"<div>{self.blurb(70)}{self.maybe(0.5, self.blurb, 70)}</div>"
+
     def some(self, **chances: float) -> str:
         return "".join(self.maybe(chance, self.furniture, name) for name, chance in chances.items())
 
@@ -140,6 +143,10 @@ class _Composer:
         bottom = self.some(form=0.15, footer=0.9, notice=0.15)
         if layout == "no article":
             return top + bottom
+        if self.style in ("element", "both") and layout != "flat":
+            # Beside an article that is marked as such, even text without any mark is something else.
+            top = self.maybe(0.2, self.stray) + top
+            bottom = self.maybe(0.2, self.stray) + bottom + self.maybe(0.1, self.blurb, 20)
         middle = self.article() if layout == "flat" else self.part("article", self.article())
         middle += self.some(related=0.3, comments=0.4, form=0.1)
         left, right = self.some(sidebar=0.2), self.some(sidebar=0.4, advert=0.15)
