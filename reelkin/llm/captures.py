@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.warc import CONTENT_TYPES
-from reelkin.operators.joins import lookup_join
+from reelkin.operators.joins import balanced_join, lookup_join
 from reelkin.sources.scratch import materialize
 
 ATTACHED_TYPES = ("request", "metadata")
@@ -36,12 +36,12 @@ def _memberships(records: DataFrame) -> DataFrame:
     smallest, steps = F.min("capture_id").alias("capture_id"), []
     while True:
         owners = materialize(members.groupBy("id").agg(smallest))
-        tried = materialize(lookup_join(waiting, owners, "id", "left").groupBy("record_id").agg(smallest))
+        tried = materialize(balanced_join(waiting, owners, "id", "left").groupBy("record_id").agg(smallest))
         joined, left = tried.where("capture_id IS NOT NULL"), tried.where("capture_id IS NULL")
         steps.append(joined)
         if left.isEmpty() or joined.isEmpty():
             return reduce(DataFrame.unionByName, steps, left.withColumn("capture_id", F.col("record_id")))
-        members = lookup_join(waiting, joined, "record_id")
+        members = balanced_join(waiting, joined, "record_id")
         waiting = materialize(lookup_join(waiting, left, "record_id", "left_semi"))
 
 
@@ -106,7 +106,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     crowded = materialize(membership.groupBy("capture_id").count().where(F.col("count") > RECORDS_PER_ROW))
     part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / RECORDS_PER_ROW))
     attached = _nested_records(records.where(F.col("record_type").isin(*ATTACHED_TYPES)))
-    attached = lookup_join(attached, membership, "record_id")
+    attached = balanced_join(attached, membership, "record_id")
     attached = lookup_join(attached, crowded, "capture_id", "left", membership.select("capture_id"))
     attached = attached.withColumn("part", F.coalesce(part, F.lit(0)).cast("int")).drop("count")
     content = _nested_records(_with_revisits_resolved(records))
