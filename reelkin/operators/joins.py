@@ -71,6 +71,8 @@ def _value_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, (StringType, BinaryType)):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
     if isinstance(kind, ArrayType):
+        if isinstance(item_bytes := _value_bytes(value[0], kind.elementType), int):
+            return 16 + item_bytes * F.coalesce(F.array_size(value), F.lit(0)).cast("long")
         empty = F.lit(16).cast("long")
         filled = F.aggregate(value, empty, lambda total, item: total + _value_bytes(item, kind.elementType))
         return F.coalesce(filled, empty)
