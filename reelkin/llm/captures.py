@@ -7,11 +7,16 @@ the payloads move once, when the rows are put together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.llm.kernels.arrays import SLICE_BYTES
+from reelkin.llm.kernels.http_bodies import page_source, plain_body
+from reelkin.llm.tasks import Slices, map_partitions
 from reelkin.llm.warc import CONTENT_TYPES
 from reelkin.operators.joins import balanced_join, lookup_join
 from reelkin.sources.scratch import materialize
@@ -129,3 +134,40 @@ def metadata_field(name: str) -> Column:
     """The first value that the ``metadata`` of a capture has for a field, or null."""
     fields = F.filter(F.flatten("metadata.fields"), lambda field: field["name"] == name.lower())
     return F.get(fields, 0)["value"]
+
+
+def _header(name: str) -> Column:
+    """All values of a response header, joined by commas."""
+    headers = F.filter("response.headers", lambda header: header["name"] == name)
+    return F.concat_ws(",", headers["value"])
+
+
+def _decode_pages(parts: Slices) -> Iterator[Iterator[list]]:
+    rows, n_bytes = [], 0
+    for part in parts:
+        for capture_id, url, body, codings, content_type in zip(*(column.to_pylist() for column in part)):
+            body = plain_body(body, codings)
+            rows.append((capture_id, url, body and page_source(body, content_type)))
+            n_bytes += len(body or b"") + 256
+            if n_bytes >= SLICE_BYTES:
+                yield map(list, zip(*rows))
+                rows, n_bytes = [], 0
+    if rows:
+        yield map(list, zip(*rows))
+
+
+def captured_pages(captures: DataFrame) -> DataFrame:
+    """``page_id, url, html, capture_id`` of each capture with the status 200 and an HTML or unstated type.
+
+    Chunks are joined, gzip and deflate are unpacked, and the page's character encoding is applied.
+    ``html`` is null where the payload is missing, corrupt, under another coding or a decompression
+    bomb. ``page_id`` is a hash of the capture's id. Repeated rows are repeated; nothing is shuffled.
+    """
+    content_type = _header("content-type")
+    wanted = captures.where((F.col("response.status") == 200) & content_type.rlike("(?i)html|^$"))
+    codings = F.concat_ws(",", _header("content-encoding"), _header("transfer-encoding"))
+    bodies = wanted.select(
+        "capture_id", "target_uri", "response.payload", codings.alias("codings"), content_type.alias("type")
+    )
+    pages = map_partitions(bodies, _decode_pages, "capture_id string, url string, html binary")
+    return pages.selectExpr("xxhash64(capture_id) AS page_id", "url", "string(html) AS html", "capture_id")

@@ -4,12 +4,13 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from datetime import UTC, datetime
 
 import pytest
 
 from reelkin.llm import captures, files, queries, warc
-from reelkin.llm.kernels import warc_format
+from reelkin.llm.kernels import http_bodies, warc_format
 from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, table, words, write_tables
@@ -137,3 +138,49 @@ def test_a_failed_attempt_leaves_no_file_and_a_repeated_one_leaves_one(tmp_path)
         with files.publishing(f"file:{tmp_path}/a") as file:
             file.write(b"whole")
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [b"whole"]
+
+
+def chunked(body: bytes) -> bytes:
+    chunks = [body[start : start + 11] for start in range(0, len(body), 11)]
+    return b"".join(b"%x;note\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
+
+
+def test_captured_pages_are_decoded_as_the_server_meant_them(spark, tmp_path):
+    page = "<p>Café for 5 €</p>"
+    sent, declared = page.encode(), f'<meta charset="iso-8859-15">{page}'
+    # Made-up responses; the body of "corrupt" is deliberately broken.
+    cases = {
+        "plain": ("Server: x", sent, page),
+        "both": ("Transfer-Encoding: chunked\r\nContent-Encoding: GZIP", chunked(gzip.compress(sent)), page),
+        "joined": ("Transfer-Encoding: chunked", sent, page),
+        "deflated": ("Content-Encoding: deflate", zlib.compress(sent), page),
+        "bare": ("Content-Encoding: deflate", zlib.compress(sent, wbits=-15), page),
+        "latin": ("Content-Type: text/html; charset=ISO-8859-1", page.encode("cp1252"), page),
+        "declared": ("Content-Type: text/html; charset=hex", declared.encode("iso-8859-15"), declared),
+        "marked": ("Content-Type: text/html; charset=utf-8", page.encode("utf-16"), page),
+        "long": ("Content-Encoding: gzip", gzip.compress(sent * 99_999), page * 99_999),
+        "empty": ("Content-Encoding: gzip", b"", ""),
+        "corrupt": ("Content-Encoding: gzip", b"\x1f\x8b nonsense", None),
+        "unknown": ("Content-Encoding: other", sent, None),
+    }
+    archive = [
+        *(record("response", name, f"HTTP/1.1 200 OK\r\n{head}\r\n\r\n".encode() + body)
+          for name, (head, body, _) in cases.items()),
+        record("response", "image", b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n"),
+        record("response", "gone", b"HTTP/1.1 404 Gone\r\n\r\n"),
+        record("request", "orphan", b"GET / HTTP/1.1\r\n\r\n"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(archive))
+    fetched = materialize(assembled(spark, tmp_path))
+    pages = captures.captured_pages(fetched.selectExpr("*", "1 AS html", "2 AS codings"))
+    assert_same_rows(pages.select("capture_id", "html"), [(name, case[2]) for name, case in cases.items()])
+    assert captures.captured_pages(fetched.limit(0)).collect() == []
+
+
+def test_a_cut_body_gives_its_start_and_a_bomb_gives_nothing(monkeypatch):
+    text = words(0, 2_000).encode()
+    sent = chunked(gzip.compress(text))
+    start = http_bodies.plain_body(sent[: len(sent) // 2], "gzip, chunked")
+    assert start and text.startswith(start)
+    monkeypatch.setattr(http_bodies, "LARGEST_BODY", len(text) - 1)
+    assert http_bodies.plain_body(sent, "gzip, chunked") is None
