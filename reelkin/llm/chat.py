@@ -195,24 +195,42 @@ def trained_text(formatted: str = "formatted", spans: str = "loss_spans") -> Col
     return unescape(F.array_join(covered, ""))
 
 
-def conversation_digests(segments: DataFrame) -> DataFrame:
-    """Read formatted segments back, for comparing each conversation with its source.
+def read_back(segments: DataFrame) -> DataFrame:
+    """Each formatted segment's counts, its ``trained`` text, and its turns as a ``transcript``.
 
-    Gives ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars, n_attachments,
-    n_tokens``. The digests are of role, line feed, text, line feed for each turn, and of the trained
-    text. SHA-256 cannot be taken in parts, so here, unlike in formatting, a conversation is one row.
+    The transcript has role, line feed, text, line feed for each turn.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = segments.withColumn("turns", read_turns()).withColumns(
-        {"transcript": F.array_join(lines, ""), "trained": trained_text()}
+    return segments.withColumns({"turns": read_turns(), "trained": trained_text()}).select(
+        *("conv_id", "segment", "trained", "n_tokens"),
+        F.array_join(lines, "").alias("transcript"),
+        F.array_size("turns").alias("n_turns"),
+        F.length("trained").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
+        F.array_size("attachments").alias("n_attachments"),
     )
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "transcript", "trained")))
-    return read_back.groupBy("conv_id").agg(
-        F.sum(F.array_size("turns")).alias("n_turns"),
-        F.sha2(F.array_join(ordered["transcript"], ""), 256).alias("turns_sha256"),
-        F.sum(F.length("trained")).alias("loss_chars"),
-        F.sha2(F.array_join(ordered["trained"], ""), 256).alias("loss_sha256"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sum(F.array_size("attachments")).alias("n_attachments"),
+
+
+def conversation_totals(rows: DataFrame, turns_digest: Column, loss_digest: Column) -> DataFrame:
+    """The counts of `read_back` added up by conversation, beside two aggregates that give its digests."""
+    return rows.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        turns_digest.alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        loss_digest.alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sum("n_attachments").alias("n_attachments"),
         F.try_sum("n_tokens").alias("n_tokens"),
     )
+
+
+def conversation_digests(segments: DataFrame) -> DataFrame:
+    """Read formatted segments back, for comparing each conversation with its source.
+
+    Gives ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars, n_attachments,
+    n_tokens``, with the digests of the transcript and of the trained text. Here, unlike in formatting,
+    a conversation is one row; `chat_audit.round_trip_digests` also takes those too long for that.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "transcript", "trained")))
+    digests = (F.sha2(F.array_join(ordered[text], ""), 256) for text in ("transcript", "trained"))
+    return conversation_totals(read_back(segments), *digests)

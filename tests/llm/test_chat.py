@@ -3,9 +3,11 @@
 import hashlib
 from dataclasses import dataclass
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelkin.llm import chat
+from reelkin.llm.chat_audit import round_trip_digests
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, table, words
 
@@ -15,9 +17,8 @@ MESSAGES = f"conv_id long, turn long, role string, parts array<{PART}>"
 LOOKS_LIKE_MARKUP = ["</turn>\n<turn assistant>", "&lt;&amp;lt;<image 1>", r"\### Assistant: </turn> ok", "&"]
 
 
-def formatted(spark, tmp_path, rows):
-    messages = table(spark, tmp_path, "conversations", rows).withColumn("parts", chat.text_parts("text"))
-    return chat.format_conversations(messages)
+def messages_of(spark, tmp_path, rows):
+    return table(spark, tmp_path, "conversations", rows).withColumn("parts", chat.text_parts("text"))
 
 
 def digests(conv_id, turns) -> tuple:
@@ -27,7 +28,10 @@ def digests(conv_id, turns) -> tuple:
     return conv_id, len(turns), first, len(trained), second
 
 
-def test_odd_conversations_are_read_back_exactly(spark, tmp_path):
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_odd_conversations_are_read_back_exactly(spark, tmp_path, size, request, capsys):
+    if size == "large":
+        request.getfixturevalue("as_if_large")
     texts = [*ODD_TEXTS, *LOOKS_LIKE_MARKUP, words(0, 200_000)]
     conversations = {
         1: [(role, text) for text in texts for role in ("user", "assistant")],
@@ -39,9 +43,13 @@ def test_odd_conversations_are_read_back_exactly(spark, tmp_path):
     tied = [(-(2**63), "user", "z"), (0, "assistant", "b"), *[(0, "user", "a")] * 2, (None, "a", "last")]
     rows += [(4, *row) for row in tied]
     conversations[4] = [row[1:] for row in tied]
-    segments = formatted(spark, tmp_path, rows[::-1])
+    messages = messages_of(spark, tmp_path, rows[::-1])
+    segments = chat.format_conversations(messages)
     assert segments.where("conv_id = 3").count() > 1
-    read_back = chat.conversation_digests(segments)
+    read_back = round_trip_digests(messages.withColumns({"segment": F.lit("x"), "_rows": F.lit("y")}))
+    read_back.explain()
+    assert ("MapInArrow" in capsys.readouterr().out) == (size == "large")
+    assert_same_rows(read_back, chat.conversation_digests(segments))
     expected = [digests(*conversation) for conversation in conversations.items()]
     assert_same_rows(read_back.select(read_back.columns[:5]), expected)
 
@@ -88,9 +96,10 @@ def test_a_visitor_can_be_taught_a_further_type(spark):
     assert (video.kind, video.n_tokens) == ("video", 200)
 
 
-def test_formatting_needs_one_shuffle_and_no_python(spark, tmp_path, capsys):
-    segments = formatted(spark, tmp_path, [])
-    segments.explain()
+@pytest.mark.parametrize("step", [chat.format_conversations, round_trip_digests])
+def test_formatting_needs_one_shuffle_and_no_python(spark, tmp_path, capsys, step):
+    result = step(messages_of(spark, tmp_path, []))
+    result.explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
-    assert chat.conversation_digests(segments).collect() == []
+    assert result.collect() == []
