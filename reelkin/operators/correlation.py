@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.defaults import SHORT_LIST_LENGTH
 from reelkin.functions.statistics import NOISE, highest_first, pearson, snap_to_zero
 from reelkin.operators.joins import attach_to_pairs, lookup_join, spread
-from reelkin.operators.ordering import list_in_order, top_per_group
+from reelkin.operators.ordering import list_in_order, number_rows, top_per_group
 from reelkin.operators.pairs import (
     PAIR,
     both_directions,
@@ -22,6 +22,9 @@ from reelkin.operators.ratings import LINK, current_ratings, rows_of_users
 from reelkin.operators.reports import union_all
 from reelkin.sources.scratch import materialize
 
+# The movies of a ranking that share one row.
+PAGE_MOVIES = 64
+
 
 class PairedRatings:
     """The distinct pairs of a pair list together with the current ratings of their users.
@@ -130,6 +133,24 @@ def recommend_from_neighbours(paired: PairedRatings, k: int = SHORT_LIST_LENGTH)
     return top_per_group(predictions, ["user_id"], [highest_first("predicted"), "movie_id"], k)
 
 
+def _ranking_heads(rated: DataFrame, mains: DataFrame) -> DataFrame:
+    """``user_id, movie_id``: the ``depth`` movies that each user's main ``neighbour`` rated highest.
+
+    The rankings are laid end to end and cut into pages, so no row or task holds a whole history.
+    """
+    ranked = number_rows(rated, ["neighbour", F.desc("rating"), "movie_id"])
+    page = F.expr(f"(pos - 1) div {PAGE_MOVIES} * {PAGE_MOVIES} AS page")
+    pages = materialize(ranked.groupBy(page).agg(list_in_order("movie_id").alias("movies")))
+    starts = materialize(ranked.groupBy("neighbour").agg(F.expr("min(pos) - 1 AS start")))
+    touched = f"sequence(start - start % {PAGE_MOVIES}, start + depth - 1, {PAGE_MOVIES})"
+    wanted = lookup_join(mains, starts, "neighbour").selectExpr(
+        "user_id", "start", "start + depth AS stop", f"explode({touched}) AS page"
+    )
+    head = "filter(movies, (movie, place) -> page + place >= start AND page + place < stop)"
+    heads = lookup_join(materialize(spread(wanted, "user_id", "page")), pages, "page")
+    return heads.selectExpr("user_id", f"explode({head}) AS movie_id")
+
+
 def _candidates(ratings: DataFrame, mains: DataFrame, minor_edges: DataFrame) -> DataFrame:
     """The unseen movies that can reach a user's list, with the votes of the minor neighbours.
 
@@ -141,12 +162,8 @@ def _candidates(ratings: DataFrame, mains: DataFrame, minor_edges: DataFrame) ->
     votes = lookup_join(spread(minor_edges, "user_id", "neighbour"), rated, "neighbour").selectExpr(
         *LINK, "r AS weight", "r * (rating - mean_rating2) AS lift"
     )
-    rankings = rated.groupBy("neighbour").agg(list_in_order("movie_id", by="-rating").alias("best"))
-    heads = lookup_join(spread(mains, "user_id"), materialize(rankings), "neighbour").selectExpr(
-        "user_id", "explode(slice(best, 1, depth)) AS movie_id"
-    )
     return (
-        union_all([votes, heads, ratings.selectExpr(*LINK, "true AS seen")])
+        union_all([votes, _ranking_heads(rated, mains), ratings.selectExpr(*LINK, "true AS seen")])
         .groupBy(LINK)
         .agg(
             F.expr("count(weight) AS n_votes"),

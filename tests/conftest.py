@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from reelkin.operators import (
     copies,
+    correlation,
     crowds,
     joins,
     least_squares,
@@ -84,6 +85,7 @@ def as_if_large(monkeypatch):
     limits = {
         joins: {"BROADCAST_BYTES": 0, "HOT_KEY_ROWS": 6, "TILE_ROWS": 3, "PROFILE_SHARE": 1.0},
         copies: {"CHUNK_USERS": 3},
+        correlation: {"PAGE_MOVIES": 3},
         crowds: {"MIN_CROWD": 2, "CHUNK_SETS": 7},
         set_join: {"RARE_MOVIE_SETS": 4},
         movie_neighbours: {"TILE_MOVIES": 25, "SHARD_LINKS": 300},
