@@ -12,7 +12,7 @@ from reelkin.defaults import MIN_ACTIVITY, NUM_HASHES, SEED, TOP_PAIRS, TWIN_THR
 from reelkin.functions.similarity import Banding
 from reelkin.operators.correlation import with_correlations
 from reelkin.operators.minhash import signatures_of_sets, top_candidate_pairs
-from reelkin.operators.pairs import PAIR, draw_pairs, smaller_first, users_of_pairs
+from reelkin.operators.pairs import PAIR, control_pairs, smaller_first, users_of_pairs
 from reelkin.operators.ratings import movie_sets
 from reelkin.sources import artifacts
 from reelkin.sources.outputs import store
@@ -99,7 +99,7 @@ def validate_twins(
     source = open_ratings(spark, ratings)
     twins = smaller_first(artifacts.read_pairs_csv(spark, pairs_csv))
     users = {"all": source.users, "twins": users_of_pairs(twins)}[pool]
-    drawn = draw_pairs(users, n_pairs, seed=seed).selectExpr("'random' AS cohort", *PAIR)
+    drawn = control_pairs(users, n_pairs, seed).selectExpr("'random' AS cohort", *PAIR)
     cohorts = twins.selectExpr("'twin' AS cohort", "*").unionByName(drawn, allowMissingColumns=True)
     correlated = with_correlations(cohorts, source.ratings, source.precedence)
     correlated = store(correlated, f"{output}/correlations")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import SEED, TOP_PAIRS
 from reelkin.operators.joins import attach_to_pairs, fits_broadcast, lookup_join, spread
-from reelkin.operators.ordering import number_rows, top_per_group
+from reelkin.operators.ordering import number_rows, top_per_group, top_rows
 from reelkin.operators.ratings import LINK, distinct_keys
 from reelkin.sources.scratch import materialize
 
@@ -86,6 +86,20 @@ def draw_pairs(
     )
 
 
+def control_pairs(users: DataFrame, n_pairs: int = TOP_PAIRS, seed: int = SEED) -> DataFrame:
+    """``user1, user2``: one draw as by `draw_pairs`, without sorting or storing the whole pool.
+
+    The users with the smallest seeded hashes are paired off in that order, so none comes twice unless
+    the pool has too few.
+    """
+    shuffled = [F.xxhash64(F.lit(seed), "user_id"), "user_id"]
+    drawn = materialize(top_rows(distinct_keys(users, "user_id"), shuffled, 2 * n_pairs))
+    if drawn.count() < 2 * n_pairs:
+        return draw_pairs(drawn, n_pairs, seed=seed).select(PAIR)
+    partners = drawn.groupBy(F.expr("(pos + 1) div 2"))
+    return partners.agg(F.min("user_id").alias("user1"), F.max("user_id").alias("user2")).select(PAIR)
+
+
 def common_movies(sized_pairs: DataFrame, links: DataFrame) -> DataFrame:
     """One row for each pair and each movie that both of its users have in the stored `links`.
 

@@ -14,7 +14,14 @@ from reelkin.operators.correlation import (
     with_correlations,
 )
 from reelkin.operators.ordering import top_per_group
-from reelkin.operators.pairs import PAIR, count_listings, distinct_pairs, draw_pairs, users_of_pairs
+from reelkin.operators.pairs import (
+    PAIR,
+    control_pairs,
+    count_listings,
+    distinct_pairs,
+    draw_pairs,
+    users_of_pairs,
+)
 from reelkin.operators.ratings import distinct_keys, movie_sets, rows_of_users
 from reelkin.operators.reports import union_all
 from reelkin.operators.twins import TwinSearch
@@ -139,7 +146,7 @@ def random_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     everyone = materialize(distinct_keys(read_table(spark, data_dir, "ratings"), "user_id"))
     pools = {"all": everyone, "listed": everyone.intersect(pair_users(spark, data_dir))}
     drawn = union_all(
-        draw_pairs(users).selectExpr(f"'{pool}' AS pool", *PAIR) for pool, users in pools.items()
+        control_pairs(users).selectExpr(f"'{pool}' AS pool", *PAIR) for pool, users in pools.items()
     )
     return top_per_group(drawn, ["pool"], PAIR, TOP_PAIRS).select("pool", "pos", *PAIR)
 

@@ -8,7 +8,7 @@ import pytest
 
 from reelkin.functions.statistics import pearson
 from reelkin.operators.correlation import compare_cohorts
-from reelkin.operators.pairs import draw_pairs
+from reelkin.operators.pairs import control_pairs, draw_pairs
 from reelkin.operators.serving import compare_models
 from reelkin.plans import correlation
 from reelkin.plans.similarity import TOP_EXACT_PAIRS_SQL
@@ -28,6 +28,13 @@ def test_a_draw_has_as_many_distinct_pairs_as_the_pool_allows(spark, n_users, n_
     assert set(drawn) <= set(combinations([n * n - 5 for n in range(n_users)], 2))
 
 
+@pytest.mark.parametrize(("n_users", "n_pairs"), [(1, 0), (14, 91), (199, 100), (200, 100), (999, 100)])
+def test_a_control_group_has_as_many_distinct_pairs_as_the_pool_allows(spark, n_users, n_pairs):
+    drawn = rows_of(control_pairs(pool(spark, n_users)))
+    assert len(set(drawn)) == len(drawn) == n_pairs
+    assert set(drawn) <= set(combinations([n * n - 5 for n in range(n_users)], 2))
+
+
 @pytest.mark.parametrize("n_pairs", [2, 20], ids=["by attempts", "by shuffling"])
 def test_every_pair_is_equally_likely(spark, n_pairs):
     counts = Counter(row[1:] for row in rows_of(draw_pairs(pool(spark, 12), n_pairs, n_draws=3_300)))
