@@ -6,7 +6,8 @@ match is certain, and a licence with an added clause is not mistaken for the ori
 
 Only entire texts are compared: a document as a whole, each of its paragraphs, and each of its lines.
 Their digests meet the known ones in a hash join, and only the matches are shuffled. A text that does
-not even open like a known one cannot match, and is spared the digest.
+not even open like a known one cannot match, and is spared the digest. A licence of several paragraphs
+is also found amid other text, where the digests of all its paragraphs follow one another.
 """
 
 from __future__ import annotations
@@ -68,6 +69,10 @@ def _squeezed_lines(text: Column) -> Column:
     return F.regexp_replace(unspaced, r"[^a-z\p{L}\p{N}\r\n]+", "")
 
 
+def _paragraphs(squeezed: Column) -> Column:
+    return F.array_remove(F.transform(F.split(squeezed, "\r"), lambda lines: F.btrim(lines, F.lit("\n"))), "")
+
+
 def _joined(lines: Column) -> Column:
     return F.replace(F.replace(lines, F.lit("\r")), F.lit("\n"))
 
@@ -88,46 +93,78 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
 
 
 def license_digests(licenses: DataFrame) -> DataFrame:
-    """The stored ``opening, digest, license_id`` of rows ``license_id, text``, which may be any collection.
+    """The stored digests of rows ``license_id, text``, which may be any collection.
 
-    Rows with a null, or whose canonical form is empty, name no licence. A wording that is listed
-    under several identifiers takes the smallest.
+    Gives ``license_id, wording, n_parts, part, opening, digest``. Each text is listed whole, as a
+    wording of one part, and again with a part for each paragraph. Rows with a null, or whose canonical
+    form is empty, name no licence. A wording that is listed under several identifiers takes the smallest.
     """
-    texts = licenses.select("license_id", _joined(_squeezed_lines(F.col("text"))).alias("text"))
-    digests = texts.groupBy(_opening(F.col("text")), _digest(F.col("text")))
-    return materialize(digests.agg(F.min("license_id").alias("license_id"))).dropna().where("opening <> ''")
+    paragraphs = F.transform(_paragraphs(_squeezed_lines(F.col("text"))), _joined)
+    texts = licenses.where("license_id IS NOT NULL").select("license_id", paragraphs.alias("paragraphs"))
+    forms = F.array_distinct(F.array(F.array(F.array_join("paragraphs", "")), "paragraphs"))
+    parts = F.transform("form", lambda part: F.struct(_opening(part), _digest(part))).alias("parts")
+    wordings = (
+        texts.select("license_id", F.explode(forms).alias("form"))
+        .groupBy(parts)
+        .agg(F.min("license_id").alias("license_id"))
+        .selectExpr("license_id", "xxhash64(parts) AS wording", "size(parts) AS n_parts", "posexplode(parts)")
+        .selectExpr("license_id", "wording", "n_parts", "pos AS part", "col.*")
+    )
+    return materialize(wordings).where("opening <> ''")
 
 
-def license_matches(documents: DataFrame, digests: DataFrame) -> DataFrame:
-    """``row_key, license_id, scope``: each ``document``, ``paragraph`` and ``line`` that is a licence.
-
-    A paragraph of one line is looked up as a line, and a document of one paragraph as a paragraph.
-    """
+def _candidates(documents: DataFrame, openings: DataFrame) -> DataFrame:
+    """The digests of the texts with a known opening, by ``place``; a row's paragraphs come first."""
     squeezed = F.btrim(_squeezed_lines(F.col("text")), F.lit("\r\n"))
     texts = documents.select(row_key(), whole_text("text")).select("row_key", squeezed.alias("text"))
-    paragraphs = F.transform(F.split("text", "\r"), lambda paragraph: F.btrim(paragraph, F.lit("\n")))
     lines = F.split(F.replace("text", F.lit("\r")), "\n")
-    units = F.array_remove(F.array_distinct(F.concat(F.array("text"), paragraphs, lines)), "")
+    others = F.array_except(F.concat(F.array("text"), lines), "paragraphs")
+    units = texts.withColumn("paragraphs", _paragraphs(F.col("text"))).select(
+        "row_key",
+        F.array_size("paragraphs").alias("n_paragraphs"),
+        F.concat("paragraphs", others).alias("units"),
+    )
+    units = units.selectExpr("row_key", "n_paragraphs", "posexplode_outer(units) AS (place, unit)")
     unit = F.col("unit")
     scope = F.when(unit.contains("\r"), "document").when(unit.contains("\n"), "paragraph").otherwise("line")
-    candidates = texts.select("row_key", F.explode(units).alias("unit")).select("*", _opening(_joined(unit)))
-    candidates = lookup_join(candidates, materialize(digests.select("opening").distinct()), "opening")
-    candidates = candidates.select("row_key", scope.alias("scope"), "opening", _digest(_joined(unit)))
-    return lookup_join(materialize(candidates), digests, ["opening", "digest"]).drop("opening", "digest")
+    return lookup_join(units.select("*", _opening(_joined(unit))), openings, "opening").select(
+        *("row_key", "place", F.expr("place < n_paragraphs AS is_paragraph")),
+        *(scope.alias("scope"), "opening", _digest(_joined(unit))),
+    )
+
+
+def license_matches(documents: DataFrame, digests: DataFrame) -> DataFrame:
+    """``row_key, license_id, scope``: each ``document``, ``paragraph`` and ``line`` that is a licence.
+
+    A paragraph of one line is looked up as a line, and a document of one paragraph as a paragraph.
+    Consecutive paragraphs that are those of a licence, all and in order, are a ``passage``.
+    """
+    candidates = materialize(_candidates(documents, materialize(digests.select("opening").distinct())))
+    return (
+        lookup_join(candidates, digests, ["opening", "digest"])
+        .where("n_parts = 1 OR is_paragraph")
+        .withColumn("scope", F.expr("if(n_parts = 1, scope, 'passage')"))
+        .groupBy("row_key", "license_id", "scope", "wording", "n_parts", F.expr("place - part"))
+        .agg(F.array_size(F.collect_set("part")).alias("n_found"))
+        .where("n_found = n_parts")
+        .select("row_key", "license_id", "scope")
+    )
 
 
 def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     """``doc_id, has_license, license_ids, matches`` for each row of ``doc_id, text``.
 
     `licenses` has ``license_id, text`` and defaults to the built-in ones. ``matches`` holds the distinct
-    ``license_id, scope`` of the row's `license_matches`; both arrays are sorted. A null or empty text
-    has no licence. Null ids pass through, repeated rows are repeated, and other columns are ignored.
+    ``license_id, scope`` of the row's `license_matches`, but no passage of a document that is a licence
+    as a whole; both arrays are sorted. A null or empty text has no licence. Null ids pass through,
+    repeated rows are repeated, and other columns are ignored.
     """
     digests = license_digests(built_in_licenses(documents.sparkSession) if licenses is None else licenses)
     matches = F.sort_array(F.collect_set(F.struct("license_id", "scope"))).alias("matches")
-    found = materialize(license_matches(documents, digests).groupBy("row_key").agg(matches))
+    found = license_matches(documents, digests).groupBy("row_key").agg(matches)
+    telling = "filter(matches, one -> one.scope <> 'passage' OR !array_contains(matches.scope, 'document'))"
     matches = F.coalesce("matches", F.array())
-    return with_findings(documents, found).select(
+    return with_findings(documents, materialize(found.withColumn("matches", F.expr(telling)))).select(
         "doc_id",
         F.col("matches").isNotNull().alias("has_license"),
         F.array_distinct(matches["license_id"]).alias("license_ids"),

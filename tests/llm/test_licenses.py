@@ -30,6 +30,11 @@ CASES = [
         + BSD.replace("1.", "*").replace("2.", "(b)").replace("holder or", "owner\nor"),
         [("BSD-3-Clause", "document")],
     ),
+    (f"# Tool\n\nUse it.\n\nCopyright 2020 B\n\n{MIT}\n\nThanks.\n\n{MIT}", [("MIT", "passage")]),
+    (f"{TEXTS['Apache-2.0']}\n\n{TEXTS['ISC']}", [("Apache-2.0", "passage"), ("ISC", "passage")]),
+    (MIT.replace("\n\nThe above", "\n\nIt must be used for good.\n\nThe above"), []),
+    ("\n\n".join(MIT.split("\n\n")[::-1]), []),
+    ("\n\n".join(MIT.split("\n\n")[:2] * 2), []),
     (f"{MIT} It must be used for good.", []),
     (MIT.replace("without restriction", "with restriction"), []),
     (f"{words(0, 300_000)}\nreleased under the mit licence", [("MIT", "line")]),
@@ -45,7 +50,7 @@ CASES = [
 
 def test_each_row_gets_the_licences_that_stand_whole_in_it(spark, tmp_path):
     rows = [(n, *case) for n, case in numbered(CASES)] + [(*row, []) for row in odd_documents()]
-    rows += [rows[0], (None, *CASES[1])]
+    rows += [*rows[: len(CASES)], (None, *CASES[1])]
     found = rows_of(queries.document_licenses(spark, write_tables(tmp_path, documents=[r[:2] for r in rows])))
     assert_same_rows(
         [(*row[:3], [tuple(match.values()) for match in row[3]]) for row in found],
