@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -108,11 +108,11 @@ def _argument_options(hint) -> dict:
     return {"type": hint}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS, prog: str = "reelkin") -> argparse.ArgumentParser:
     """A job's required parameters become positional arguments, and the others options."""
-    parser = argparse.ArgumentParser(prog="reelkin", description=__doc__)
+    parser = argparse.ArgumentParser(prog=prog, description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -127,10 +127,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(
+    argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS, prog: str = "reelkin"
+) -> None:
+    """Run the one of `jobs` that the arguments name."""
+    arguments = vars(build_parser(jobs, prog).parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelkin").setLevel(logging.INFO)
-    COMMANDS[command](SparkSession.builder.appName(f"reelkin {command}").getOrCreate(), **arguments)
+    jobs[command](SparkSession.builder.appName(f"{prog} {command}").getOrCreate(), **arguments)

@@ -111,9 +111,9 @@ class FactorModel:
 
     def save(self, path: str) -> FactorModel:
         """Write the model to a folder and return the stored copy. It replaces an earlier one at once."""
-        tables = {"users": self.users, "movies": self.movies}
-        publish(path, tables, asdict(self.settings) | {"chart": self.chart})
-        return self.load(self.users.sparkSession, path)
+        spark, tables = self.users.sparkSession, {"users": self.users, "movies": self.movies}
+        publish(spark, path, tables, asdict(self.settings) | {"chart": self.chart})
+        return self.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:

@@ -31,7 +31,7 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def publish(path: str, tables: Mapping[str, DataFrame], settings: Mapping) -> None:
+def publish(spark: SparkSession, path: str, tables: Mapping[str, DataFrame], settings: Mapping) -> None:
     """Store tables that belong together, such as the two sides of a model, with their `settings`.
 
     They go into a new version folder, and only the last step, replacing ``settings.json``, makes that
@@ -42,7 +42,7 @@ def publish(path: str, tables: Mapping[str, DataFrame], settings: Mapping) -> No
         rows.write.parquet(f"{path}/{version}/{name}")
     schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
     description = json.dumps({"settings": settings, "version": version, "tables": schemas})
-    filesystem.write_lines(rows.sparkSession, f"{path}/settings.json", [description])
+    filesystem.write_lines(spark, f"{path}/settings.json", [description])
 
 
 def read_published(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame], dict]:
