@@ -14,7 +14,7 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.dom import HINT, KIND, Forest, parse_pages
@@ -23,6 +23,7 @@ from reelkin.llm.kernels.tree_crf import Trees, fit_weights
 from reelkin.llm.page_layouts import composed_pages
 from reelkin.llm.rows import whole_text
 from reelkin.llm.tasks import map_slices
+from reelkin.sources.outputs import publish, read_published
 
 STATES = FRAME, CONTENT, BOILERPLATE = range(3)
 
@@ -111,6 +112,16 @@ class ExtractionModel:
         features = node_features(forest, trees).astype(np.float64)
         return cls(fit_weights(trees, features, states, len(STATES), ridge, n_steps))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder. An earlier one there stays in use until this one is whole."""
+        publish(spark, path, {}, {"weights": self.weights.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ExtractionModel:
+        """Read a model that `save` wrote."""
+        _, settings = read_published(spark, path)
+        return cls(np.array(settings["weights"]))
+
     def content_marginals(self, forest: Forest) -> np.ndarray:
         """Each node's probability of being content, given its whole page."""
         trees = Trees(forest.parents, forest.depths)

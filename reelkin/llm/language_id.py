@@ -22,6 +22,7 @@ from reelkin.llm.rows import whole_text
 from reelkin.llm.tasks import column_function, map_slices
 from reelkin.operators.joins import spread
 from reelkin.operators.ordering import top_per_group
+from reelkin.sources.outputs import publish, read_published
 from reelkin.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -98,6 +99,12 @@ def _training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     return materialize(map_slices(sample, _examples, schema))
 
 
+def _weight_matrix(machines: DataFrame) -> np.ndarray:
+    """At most `MAX_MACHINES` rows ``machine, weights``, in order."""
+    weights, _ = flat_values(machines.toArrow().sort_by("machine")["weights"].combine_chunks())
+    return weights.reshape(-1, N_FEATURES)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The learned languages by family, and a row of weights for each of their `_contests`."""
@@ -145,8 +152,20 @@ class LanguageModel:
             seats = spark.createDataFrame(seats, "machine bigint, lang string, sign int, quota bigint")
             rows = spread(sample.join(F.broadcast(seats), "lang").where("pos <= quota"), "machine")
             fitted = rows.groupBy("machine").applyInArrow(fit_machine, "machine bigint, weights array<float>")
-            weights, _ = flat_values(fitted.toArrow().sort_by("machine")["weights"].combine_chunks())
-        return cls(list(members.values()), weights.reshape(len(contests), N_FEATURES))
+            return cls(list(members.values()), _weight_matrix(fitted))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder. An earlier one there stays in use until this one is whole."""
+        numbers = np.arange(len(self.machines) + 1)
+        weights = list_column(self.machines.ravel(), numbers * N_FEATURES)
+        machines = spark.createDataFrame(pa.table({"machine": numbers[:-1], "weights": weights}))
+        publish(spark, path, {"machines": machines}, {"families": self.families})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """Read a model that `save` wrote."""
+        tables, settings = read_published(spark, path)
+        return cls(settings["families"], _weight_matrix(tables["machines"]))
 
     def classify(self, texts: pa.Array) -> pa.Array:
         """The ``lang, score`` of each text in a column without nulls."""

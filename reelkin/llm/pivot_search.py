@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.arrays import flat_values, list_column
 from reelkin.llm.kernels.pivots import Shard, choose_pivots, padded_matrix, pivot_distances
 from reelkin.llm.tasks import map_slices
 from reelkin.operators.ordering import top_per_group
+from reelkin.sources.outputs import publish, read_published
 from reelkin.sources.scratch import materialize
 
 # The components, and at most the rows, of the candidates or the queries that one task holds.
@@ -91,6 +92,16 @@ class PivotIndex:
         pivots = choose_pivots(matrix, n_pivots) if len(matrix) else np.zeros((1, 1), np.int64)
         return cls(pivots, _with_distances(vectors, pivots))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the index to a folder. An earlier one there stays in use until this one is whole."""
+        publish(spark, path, {"vectors": self.table}, {"pivots": self.pivots.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PivotIndex:
+        """Read an index that `save` wrote."""
+        tables, settings = read_published(spark, path)
+        return cls(np.array(settings["pivots"], np.int64), tables["vectors"])
+
     def search(self, queries: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
         """``query_id, rank, vec_id, score``: the `k` highest inner products of each query, exactly.
 
