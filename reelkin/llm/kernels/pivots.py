@@ -14,13 +14,15 @@ import pyarrow as pa
 from reelkin.llm.kernels.arrays import flat_values
 
 # Bounds are loosened by this share of the largest distance, several times what float32 can lose.
-_ROUNDING = 1e-6
+ROUNDING = 1e-6
 
 # Below this, sums of products of integers are exact in float32.
 _EXACT_FLOAT32 = 1 << 24
 
 _FIRST_STEP = 32
 
+NO_FLOOR = np.iinfo(np.int64).min
+
 
 def padded_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Integer vectors as the rows of a matrix; shorter ones end in zeros."""
@@ -35,13 +37,23 @@ def _distances(matrix: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
 
+def _as_path(points: np.ndarray) -> np.ndarray:
+    """The points in an order in which each is followed by the nearest of the rest."""
+    path = [0]
+    while len(path) < len(points):
+        steps = _distances(points, points[path[-1]])
+        steps[path] = np.inf
+        path.append(steps.argmin())
+    return points[path]
+
+
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """Rows of `sample`, each as far as can be from those chosen before it."""
+    """Rows of `sample`, each as far as can be from those chosen before it. Near ones come side by side."""
     chosen, nearest = [], np.full(len(sample), np.inf)
     while len(chosen) < n_pivots and nearest.max() > 0:
         chosen.append(nearest.argmax())
         nearest = np.minimum(nearest, _distances(sample, sample[chosen[-1]]))
-    return sample[chosen]
+    return _as_path(sample[chosen])
 
 
 def pivot_distances(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -49,6 +61,17 @@ def pivot_distances(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([_distances(matrix, pivot) for pivot in pivots], axis=1).astype(np.float32)
 
 
+def pivot_cells(table: np.ndarray, depth: int = 6) -> np.ndarray:
+    """For each row of a pivot table, a number whose digits name its `depth` nearest pivots in order."""
+    nearest = np.argsort(table, axis=1, kind="stable")[:, :depth]
+    return nearest @ table.shape[1] ** np.arange(nearest.shape[1])[::-1]
+
+
+def squared_lengths(matrix: np.ndarray) -> np.ndarray:
+    """Each row's inner product with itself."""
+    return np.einsum("ij,ij->i", matrix, matrix).astype(np.float64)
+
+
 class Matches(NamedTuple):
     """A query's best candidates, best first, and how many were scored to find them."""
 
@@ -62,7 +85,7 @@ class Shard:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self.ids = ids
-        self.norms = np.einsum("ij,ij->i", vectors, vectors).astype(np.float64)
+        self.norms = squared_lengths(vectors)
         self.vectors, self.short_vectors = vectors, vectors.astype(np.float32)
         self.by_pivot = np.ascontiguousarray(distances.T)
         self.largest_norm, self.farthest = self.norms.max(), float(distances.max())
@@ -71,27 +94,35 @@ class Shard:
         bounds, gaps = np.zeros((2, len(self.ids)), np.float32)
         for column, distance in zip(self.by_pivot, distances):
             np.maximum(bounds, np.abs(np.subtract(column, distance, out=gaps), out=gaps), out=bounds)
-        slack = _ROUNDING * max(self.farthest, float(distances.max()))
+        slack = ROUNDING * max(self.farthest, float(distances.max()))
         bounds = np.maximum(bounds.astype(np.float64) - slack, 0)
-        return ((norm + self.norms) * (1 + _ROUNDING**2) - bounds**2) / 2
+        return ((norm + self.norms) * (1 + ROUNDING**2) - bounds**2) / 2
+
+    def search(
+        self, query: np.ndarray, distances: np.ndarray, k: int, skip_id: int | None, floor: int = NO_FLOOR
+    ) -> Matches:
+        """Score candidates by falling cap, in doubling steps, until no cap reaches the k-th score.
 
-    def search(self, query: np.ndarray, distances: np.ndarray, k: int, skip_id: int | None) -> Matches:
-        """Score candidates by falling cap, in doubling steps, until no cap reaches the k-th score."""
+        `floor` is a k-th score that is known from other shards; nothing below it is returned.
+        """
         norm = float(query @ query)
         caps = self._score_caps(norm, distances)
-        order = np.argsort(-caps)
+        hopeful = np.flatnonzero(caps >= floor)
+        order = hopeful[np.argsort(-caps[hopeful])]
         if skip_id is not None:
             order = order[self.ids[order] != skip_id]
         vectors = self.short_vectors if max(norm, self.largest_norm) < _EXACT_FLOAT32 else self.vectors
         query = query.astype(vectors.dtype)
 
         ids, scores, done = np.empty(0, np.int64), np.empty(0, np.int64), 0
-        while done < len(order) and (len(ids) < k or caps[order[done]] >= scores[-1]):
+        while done < len(order) and caps[order[done]] >= floor:
             step = order[done : 2 * done + _FIRST_STEP]
             done += len(step)
             found = (vectors.take(step, axis=0) @ query).astype(np.int64)
-            rivals = found >= scores[-1] if len(ids) == k else slice(None)
+            rivals = found >= floor
             ids, scores = np.append(ids, self.ids[step[rivals]]), np.append(scores, found[rivals])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
+            if len(ids) == k:
+                floor = scores[-1]
         return Matches(ids, scores, done)

@@ -1,7 +1,10 @@
 """Exact top-k search by inner product, with candidates eliminated through a pivot table.
 
-The table is computed once and stored. A search lays shards of it against blocks of queries, so a
-task holds one shard and one block however large both sides are, and sends on `k` rows a query.
+The table is stored in shards of vectors that have the same nearest pivots, and queries are cut into
+blocks alike. A task holds one shard and one block, a *tile*, however large both sides are.
+
+Each block first meets the shards of its own region, which gives every query a k-th score to beat. Any
+other tile is shuffled only if its ranges of pivot distances leave room for such a score.
 """
 
 from __future__ import annotations
@@ -15,9 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.arrays import flat_values, list_column
-from reelkin.llm.kernels.pivots import Shard, choose_pivots, padded_matrix, pivot_distances
+from reelkin.llm.kernels.pivots import (
+    NO_FLOOR,
+    ROUNDING,
+    Shard,
+    choose_pivots,
+    padded_matrix,
+    pivot_cells,
+    pivot_distances,
+    squared_lengths,
+)
 from reelkin.llm.tasks import map_slices
-from reelkin.operators.ordering import top_per_group
+from reelkin.operators.joins import lookup_join, spread
+from reelkin.operators.ordering import number_rows, top_per_group
 from reelkin.sources.outputs import publish, read_published
 from reelkin.sources.scratch import materialize
 
@@ -55,15 +68,60 @@ def _width(vectors: DataFrame) -> int:
     return vectors.agg(F.max(F.array_size("vector"))).first()[0] or 1
 
 
-def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    def measure(ids: pa.Array, rows: pa.Array) -> list[pa.Array]:
-        width = max(pivots.shape[1], *rows.value_lengths().to_pylist())
-        padded = np.pad(pivots, ((0, 0), (0, width - pivots.shape[1])))
-        table = pivot_distances(padded_matrix(rows, width), padded)
-        return [ids, rows, list_column(table.ravel(), np.arange(len(ids) + 1) * len(pivots))]
+def _tile_rows(pivots: np.ndarray) -> int:
+    return max(1, min(TILE_ROWS, TILE_VALUES // pivots.shape[1]))
+
+
+def _by_cell(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Store vectors with ``distances``, squared length ``norm`` and ``cell``, numbered by cell in ``pos``."""
+
+    def measure(ids: pa.Array, rows: pa.Array) -> list:
+        matrix = padded_matrix(rows, pivots.shape[1])
+        table = pivot_distances(matrix, pivots)
+        distances = list_column(table.ravel(), np.arange(len(ids) + 1) * len(pivots))
+        return [ids, rows, distances, squared_lengths(matrix), pivot_cells(table)]
 
-    schema = "vec_id bigint, vector array<bigint>, distances array<float>"
-    return materialize(map_slices(vectors, measure, schema))
+    # Components beyond the longest indexed vector add nothing to any score.
+    fitting = vectors.select("vec_id", F.slice("vector", 1, pivots.shape[1]).alias("vector"))
+    schema = "vec_id bigint, vector array<bigint>, distances array<float>, norm double, cell bigint"
+    return number_rows(map_slices(fitting, measure, schema), ["cell", "vec_id"])
+
+
+def _in_parts(numbered: DataFrame, part: str, n_rows: int) -> DataFrame:
+    return numbered.withColumn(part, F.expr(f"(pos - 1) div {n_rows}")).drop("pos")
+
+
+def _regions(rows: DataFrame, part: str, n_pivots: int, name: str) -> DataFrame:
+    """For each part, a struct of its range of cells, its range of distances to each pivot and its norm."""
+    place, columns = F.struct("cell", "vec_id"), [F.col("distances")[n] for n in range(n_pivots)]
+    region = F.struct(
+        F.min(place).alias("first"),
+        F.max(place).alias("last"),
+        F.array(*map(F.min, columns)).alias("lows"),
+        F.array(*map(F.max, columns)).alias("highs"),
+        F.max("norm").alias("norm"),
+    )
+    return rows.groupBy(part).agg(region.alias(name))
+
+
+def _tiles(table: DataFrame, queries: DataFrame, n_blocks: int, n_pivots: int) -> DataFrame:
+    """``shard, block, is_home, remoteness`` of all tiles. The last bounds ``d(q, x)^2 - |x|^2`` below."""
+    shards = spread(_regions(table, "shard", n_pivots, "x"), "shard")
+    shards = shards.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
+    gaps = "zip_with(x.lows || q.lows, q.highs || x.highs, (low, high) -> double(low) - high)"
+    gap = f"greatest(array_max({gaps}) - {ROUNDING}D * array_max(x.highs || q.highs), 0)"
+    return materialize(
+        lookup_join(shards, materialize(_regions(queries, "block", n_pivots, "q")), "block").selectExpr(
+            *("shard", "block", "x.first <= q.last AND q.first <= x.last AS is_home"),
+            f"pow({gap}, 2) - x.norm * (1 + {ROUNDING**2}D) AS remoteness",
+        )
+    )
+
+
+def _within_reach(tiles: DataFrame, queries: DataFrame) -> DataFrame:
+    """The tiles in which some query's ``floor`` may be reached."""
+    reach = F.max(F.expr(f"norm * (1 + {ROUNDING**2}D) - 2D * floor")).alias("reach")
+    return materialize(tiles.join(queries.groupBy("block").agg(reach), "block").where("remoteness <= reach"))
 
 
 def _arrays(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +148,7 @@ class PivotIndex:
         sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
         matrix = padded_matrix(sample.combine_chunks(), _width(vectors))
         pivots = choose_pivots(matrix, n_pivots) if len(matrix) else np.zeros((1, 1), np.int64)
-        return cls(pivots, _with_distances(vectors, pivots))
+        return cls(pivots, _in_parts(_by_cell(vectors, pivots), "shard", _tile_rows(pivots)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the index to a folder. An earlier one there stays in use until this one is whole."""
@@ -110,30 +168,41 @@ class PivotIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1.")
-        queries = _with_distances(_one_per_id(queries), self.pivots)
-        width = max(self.pivots.shape[1], _width(queries))
-        tile_rows = max(1, min(TILE_ROWS, TILE_VALUES // width))
+        queries = _by_cell(_one_per_id(queries), self.pivots)
+        n_queries, tile_rows = max(queries.count(), 1), _tile_rows(self.pivots)
         n_cores = queries.sparkSession.sparkContext.defaultParallelism
         n_shards = self.table.count() // tile_rows + 1
-        n_blocks = max(queries.count() // tile_rows + 1, math.ceil(2 * n_cores / n_shards))
-        n_tasks = min(n_shards * n_blocks, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-        def tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            return copied.repartition(n_tasks, "shard", "block").groupBy("shard", "block")
+        n_blocks = math.ceil(max(n_queries / tile_rows, 2 * n_cores / n_shards))
+        queries = _in_parts(queries, "block", math.ceil(n_queries / n_blocks))
+        tiles = _tiles(self.table, queries, n_blocks, len(self.pivots))
+
+        def best(matches: DataFrame) -> DataFrame:
+            return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+        unbounded = queries.withColumn("floor", F.lit(NO_FLOOR))
+        near = materialize(best(self._matches(tiles.where("is_home"), unbounded, k, skip_own)))
+        floors = near.where(F.col("pos") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        bounded = queries.join(floors, "vec_id", "left")
+        bounded = materialize(bounded.withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR))))
+        far = self._matches(_within_reach(tiles.where("NOT is_home"), bounded), bounded, k, skip_own)
+        ranked = best(near.drop("pos").unionByName(far))
+        return ranked.select("query_id", F.col("pos").cast("int").alias("rank"), "vec_id", "score")
+
+    def _matches(self, tiles: DataFrame, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
+        """In each of the stored `tiles`, every query's `k` best candidates that reach its ``floor``."""
+        width = self.pivots.shape[1]
 
         def search_tile(candidates: pa.Table, block: pa.Table) -> pa.Table:
-            if not len(candidates) or not len(block):
-                return _MATCHES.empty_table()
             shard, rows = Shard(*_arrays(candidates, width)), []
-            for query_id, vector, distances in zip(*_arrays(block, width)):
-                found = shard.search(vector, distances, k, query_id if skip_own else None)
+            for query_id, vector, distances, floor in zip(*_arrays(block, width), block["floor"].to_pylist()):
+                found = shard.search(vector, distances, k, query_id if skip_own else None, floor)
                 rows.append((np.full(len(found.ids), query_id), found.ids, found.scores))
             return pa.table([np.concatenate(column) for column in zip(*rows)], schema=_MATCHES)
 
-        shards = tiles(self.table, "shard", n_shards, "block", n_blocks)
-        blocks = tiles(queries, "block", n_blocks, "shard", n_shards)
-        local = shards.cogroup(blocks).applyInArrow(search_tile, "query_id long, vec_id long, score long")
-        best = top_per_group(local, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", F.col("pos").cast("int").alias("rank"), "vec_id", "score")
+        n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks, tile = max(1, min(n_tasks, tiles.count())), ["shard", "block"]
+        shards, blocks = (
+            lookup_join(rows, tiles.select(tile), part).repartition(n_tasks, *tile).groupBy(tile)
+            for rows, part in zip((self.table, queries), tile)
+        )
+        return shards.cogroup(blocks).applyInArrow(search_tile, "query_id long, vec_id long, score long")

@@ -10,7 +10,8 @@ import pytest
 from reelkin.llm import pivot_search, queries
 from reelkin.llm.kernels.pivots import Shard, choose_pivots, pivot_distances
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import write_tables
+from tests.llm import corpus
+from tests.llm.corpus import numbered, write_tables
 
 
 def shard_of(vectors: np.ndarray) -> tuple[Shard, np.ndarray]:
@@ -53,6 +54,30 @@ def test_odd_vectors_in_many_tiles_equal_brute_force(spark, tmp_path, monkeypatc
     assert_same_rows(queries.top_inner_products(spark, data_dir), expected)
 
 
+def test_tiles_of_distant_clusters_are_never_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pivot_search, "TILE_ROWS", 30)
+    within_reach, counts = pivot_search._within_reach, []
+
+    def counted(tiles, bounded):
+        kept = within_reach(tiles, bounded)
+        counts.extend([tiles.count(), kept.count()])
+        return kept
+
+    monkeypatch.setattr(pivot_search, "_within_reach", counted)
+    centres = 200 * np.eye(6, dtype=int)
+    vectors = centres[np.arange(900) % 6] + np.random.default_rng(3).integers(3, size=(900, 6))
+    embeddings = corpus.table(spark, tmp_path, "embeddings", numbered((vectors / 256).tolist()))
+    index = pivot_search.PivotIndex.build(pivot_search.quantize(embeddings))
+    found = index.search(index.table, 3, skip_own=False)
+
+    expected = []
+    for query, scores in enumerate((vectors @ vectors.T).tolist()):
+        best = sorted(range(len(scores)), key=lambda n: -scores[n])[:3]
+        expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
+    assert_same_rows(found, expected)
+    assert 0 < counts[1] < counts[0] / 5
+
+
 def test_a_query_gets_all_candidates_if_they_are_few(spark, tmp_path):
     data_dir = write_tables(tmp_path, embeddings=[(0, [1.0]), (1, [-1.0])])
     assert_same_rows(queries.top_inner_products(spark, data_dir), [(0, 1, 1, -65_536)])
