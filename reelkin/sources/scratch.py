@@ -81,14 +81,14 @@ def frees_scratch(job: Callable) -> Callable:
     return scoped
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once, into scratch space, and return the stored copy."""
-    return _stored(rows, scratch_path(rows.sparkSession, "table"))
+    return _stored(rows, scratch_path(rows.sparkSession, "table"), compression)
 
 
 def materialize_in_scope(spark: SparkSession, step: Callable[..., DataFrame], *arguments) -> DataFrame:
