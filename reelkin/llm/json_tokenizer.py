@@ -29,7 +29,14 @@ MAX_DEFINITION_BYTES = 64 << 20
 _WORDS_PER_CALL = 200
 
 
-def _token_sizes(definition: dict) -> np.ndarray | None:
+def read_definition(path: str) -> bytes:
+    """The content of a tokenizer's file, unless it is too large to send to every executor."""
+    if Path(path).stat().st_size > MAX_DEFINITION_BYTES:
+        raise ValueError(f"{path} is larger than {MAX_DEFINITION_BYTES} bytes.")
+    return Path(path).read_bytes()
+
+
+def token_sizes(definition: dict) -> np.ndarray | None:
     """By id, the bytes that a token stands for; None unless words can be encoded one by one."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition["added_tokens"]
@@ -58,13 +65,13 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-class _Encoder:
+class WordEncoder:
     """A tokenizer and the words that it has seen."""
 
     def __init__(self, definition: str, special_strings_as_text: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_strings_as_text
-        self._token_sizes = _token_sizes(json.loads(definition))
+        self._token_sizes = token_sizes(json.loads(definition))
         self._cache = PieceCache(self._words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +101,9 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def _encoder_of_worker(definition: str, special_strings_as_text: bool) -> _Encoder:
+def _encoder_of_worker(definition: str, special_strings_as_text: bool) -> WordEncoder:
     """A Python worker outlives its tasks, so the next one finds the frequent words already known."""
-    return _Encoder(definition, special_strings_as_text)
+    return WordEncoder(definition, special_strings_as_text)
 
 
 def tokenize(
@@ -112,9 +119,7 @@ def tokenize(
     columns are ignored. The ids are an array or, if `packed`, little-endian 32-bit integers as bytes,
     which Spark moves several times faster.
     """
-    if Path(path).stat().st_size > MAX_DEFINITION_BYTES:
-        raise ValueError(f"{path} is larger than {MAX_DEFINITION_BYTES} bytes.")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    definition = documents.sparkSession.sparkContext.broadcast(read_definition(path).decode())
     as_column, kind = (binary_column, "binary") if packed else (list_column, "array<int>")
 
     def tokenize_slice(doc_ids: pa.Array, texts: pa.Array) -> list[pa.Array]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm import captures, token_files, warc
+from reelkin.llm import captures, token_alignment, token_files, warc
 from reelkin.llm.byte_bpe import ByteBpe, read_ranks
 from reelkin.llm.decontamination import contamination_report
 from reelkin.llm.html_extraction import ExtractionModel, bootstrap_labels, extract_main_text
@@ -15,12 +15,15 @@ from reelkin.llm.licenses import scan_licenses
 from reelkin.llm.pivot_search import PivotIndex, quantize
 from reelkin.llm.simhash import near_duplicate_groups
 from reelkin.llm.tables import read_table, vocabulary_path
+from reelkin.llm.token_counts import count_prefixes
 from reelkin.operators.joins import lookup_join
 from reelkin.sources.scratch import materialize, scratch_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 END_ID = 2
+TOKEN_LIMIT = 1_024
 
 QUERY_EVERY = 50
 N_NEIGHBOURS = 5
@@ -126,3 +129,20 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences and licence notices in each document."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual their links are."""
+    files = map(vocabulary_path, (TOKENIZER_FILE, PIECES_FILE))
+    aligned = token_alignment.align_tokens(read_table(spark, data_dir, "documents"), *files, positions=False)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), compression="zstd")
+    scored = token_alignment.score_links(stored, materialize(token_alignment.count_pairs(stored)))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return scored.select("doc_id", *counts, "groups_sha256", "is_aligned")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is too long for a model's context."""
+    counted = count_prefixes(read_table(spark, data_dir, "documents"), vocabulary_path(TOKENIZER_FILE))
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {TOKEN_LIMIT} AS over_limit")
