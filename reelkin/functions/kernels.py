@@ -7,16 +7,19 @@ NumPy and PyArrow.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 Batches = Iterator[pa.RecordBatch]
 
+# Ascending ids, and a matrix with the vector of each.
+VectorTable = tuple[np.ndarray, np.ndarray]
+
 # Numbers held at once in a block of scores or counts, and in a block of linear systems.
 BLOCK_CELLS = 1 << 22
 SYSTEM_CELLS = 1 << 18
@@ -24,7 +27,7 @@ SYSTEM_CELLS = 1 << 18
 # Pivoting swaps all violated bounds this many times, then one at a time, which always ends.
 _BLOCK_PIVOTS = 12
 
-_SYSTEM_COLUMNS = ["labels", "features", "weights", "targets", "sums"]
+_SYSTEM_COLUMNS = ["labels", "weights", "targets", "sums"]
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -228,27 +231,41 @@ def gram_sums(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pydict({"sums": _lists([(vectors.T @ vectors).ravel()], pa.float64())})
 
 
-def _observations(batch: pa.RecordBatch, table: Broadcast | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """The feature matrix, weights and targets in each row of a batch.
+def vector_table(ids: pa.ChunkedArray, vectors: pa.ChunkedArray) -> VectorTable:
+    """Two columns of distinct ids and their vectors, ready for looking up."""
+    ids = ids.to_numpy()
+    order = np.argsort(ids)
+    return ids[order], matrix(vectors.combine_chunks())[order] if len(ids) else np.empty((0, 0))
 
-    The features are in the row, unless a `table` of ascending ids and their vectors has them by label.
-    """
-    (weights, bounds), (targets, _) = _flat(batch["weights"]), _flat(batch["targets"])
-    if table is None:
-        vectors, rows = matrix(batch["features"].flatten()), np.arange(len(weights))
-    else:
-        ids, vectors = table.value
-        rows = np.searchsorted(ids, _flat(batch["labels"])[0])
+
+def run_in_block(kernel: Callable, schema: pa.Schema, links: pa.Table, routed: pa.Table) -> pa.Table:
+    """Apply a kernel to the rows of one ``block``, with the ids and vectors that were routed to it."""
+    table = vector_table(*routed.drop_columns("block").columns)
+    results = list(kernel(links.drop_columns("block").to_batches(), table))
+    return pa.Table.from_batches(results) if results else schema.empty_table()
+
+
+def _observations(batch: pa.RecordBatch, table: VectorTable) -> Iterator[tuple[np.ndarray, ...]]:
+    """The vectors of the labels, the weights and the targets in each row of a batch."""
+    (weights, bounds), (targets, _), (ids, vectors) = _flat(batch["weights"]), _flat(batch["targets"]), table
+    rows = np.searchsorted(ids, _flat(batch["labels"])[0])
     for start, end in pairwise(bounds):
         yield vectors[rows[start:end]].astype(np.float64), weights[start:end], targets[start:end]
 
 
+def _packed_cells(rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that ``sums`` holds: the lower half of the symmetric matrix, and the right-hand side."""
+    return np.tril_indices(rank + 1, m=rank)
+
+
 def _normal_sums(
-    batch: pa.RecordBatch, table: Broadcast | None, rank: int, ridge_per_row: float
+    batch: pa.RecordBatch, table: VectorTable | None, rank: int, ridge_per_row: float
 ) -> np.ndarray:
     """Each row's normal equations: `rank` rows of the matrix, then the right-hand side."""
     if "sums" in batch.schema.names:
-        return matrix(batch["sums"]).reshape(-1, rank + 1, rank)
+        (rows, columns), sums = _packed_cells(rank), np.empty((len(batch), rank + 1, rank + 1))
+        sums[:, rows, columns] = sums[:, columns, rows] = matrix(batch["sums"])
+        return sums[:, :, :rank]
     sums = np.empty((len(batch), rank + 1, rank))
     for system, (features, weights, targets) in zip(sums, _observations(batch, table)):
         system[:rank] = (features.T * weights) @ features
@@ -263,17 +280,29 @@ def _blocks(batches: Batches, rank: int) -> Batches:
     return (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
 
 
-def partial_systems(
-    batches: Batches, table: Broadcast | None, prior: np.ndarray, ridge_per_row: float
-) -> Batches:
+def partial_systems(batches: Batches, table: VectorTable, prior: np.ndarray, ridge_per_row: float) -> Batches:
     """Replace each row's observations by their share ``sums`` of a key's normal equations."""
     for block in _blocks(batches, len(prior)):
-        sums = _normal_sums(block, table, len(prior), ridge_per_row).reshape(len(block), -1)
+        sums = _normal_sums(block, table, len(prior), ridge_per_row)[:, *_packed_cells(len(prior))]
         yield _with_columns(block, _SYSTEM_COLUMNS, sums=_lists(sums, pa.float64()))
 
 
+def added_up(batches: Batches) -> Batches:
+    """Add up, cell by cell, the ``sums`` of the rows that follow one another with the same key."""
+    held = []
+    for batch in filter(len, batches):
+        keys, sums = pa.concat_batches([*held, batch]).columns
+        firsts = np.flatnonzero(np.append(True, keys.to_numpy()[1:] != keys.to_numpy()[:-1]))
+        totals = _lists(np.add.reduceat(matrix(sums), firsts), pa.float64())
+        totals = pa.record_batch([keys.take(firsts), totals], schema=batch.schema)
+        if len(totals) > 1:
+            yield totals[:-1]
+        held = [totals[-1:]]
+    yield from held
+
+
 def solve_systems(
-    batches: Batches, table: Broadcast | None, prior: np.ndarray, ridge_per_row: float, nonnegative: bool
+    batches: Batches, table: VectorTable | None, prior: np.ndarray, ridge_per_row: float, nonnegative: bool
 ) -> Batches:
     """Replace each row's observations, or its added-up ``sums``, by the ``solution`` they give."""
     rank = len(prior)
@@ -313,7 +342,7 @@ def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def explain_scores(
-    batches: Batches, table: Broadcast | None, prior: np.ndarray, ridge_per_row: float, k: int
+    batches: Batches, table: VectorTable, prior: np.ndarray, ridge_per_row: float, k: int
 ) -> Batches:
     """Split the scores of each row's ``candidates`` into one term per observation of the row.
 

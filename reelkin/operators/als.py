@@ -2,29 +2,34 @@
 
 Spark ML runs all sweeps but the last. Its non-negative solver gives up, and returns zeros, for a user
 or movie whose equations exceed about 1e7. The last sweep therefore solves everyone exactly, with the
-same step that folds new users in.
+same step that folds new users in. Its links are laid out once for each side, and serve every fit.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors
+from reelkin.operators.factor_model import AlsSettings, FactorModel, strengths, sweep
 from reelkin.operators.joins import lookup_join
+from reelkin.operators.link_blocks import LinkBlocks
 from reelkin.operators.ordering import number_rows
 from reelkin.operators.ratings import LINK, distinct_keys
 from reelkin.operators.splitting import Split
 from reelkin.sources.scratch import loop_state, materialize
 
+log = logging.getLogger("reelkin")
+
 # Spark ML numbers users and movies with 32 bits.
 MAX_ML_ENTITIES = 2**31 - 1
 
-# Small machines all use this many blocks, and so get the same model.
-MIN_BLOCKS = 8
+# The most interactions that one of Spark ML's blocks should hold, since a task keeps them in memory.
+ADVISED_BLOCK_LINKS = 10_000_000
 
 # Sweeps between two checkpoints of Spark ML's factors in the shared folder.
 CHECKPOINT_SWEEPS = 3
@@ -41,7 +46,7 @@ def train_interactions(split: Split) -> DataFrame:
 
 
 class TrainingSet:
-    """Interactions, stored and numbered once for any number of fits. Ids may have 64 bits."""
+    """Interactions, stored, numbered and laid out once for any number of fits. Ids may have 64 bits."""
 
     def __init__(self, interactions: DataFrame):
         self.interactions = materialize(interactions)
@@ -51,20 +56,27 @@ class TrainingSet:
         n_entities = max(self._users.count(), self._movies.count())
         if n_entities > MAX_ML_ENTITIES:
             raise ValueError(f"Spark ML fits at most {MAX_ML_ENTITIES} users or movies, not {n_entities}.")
-        self._ml_input = self._with_numbers() if n_entities else None
+        self._n_links = self.interactions.count()
+        self._ml_input = self._with_numbers()
+        self._by_user = LinkBlocks(strengths(self.interactions), "user_id", "movie_id")
+        self._by_movie = LinkBlocks(strengths(self.interactions), "movie_id", "user_id")
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit factors for every user and movie of the interactions."""
-        spark = self.interactions.sparkSession
-        if settings.blocks is None:
-            settings = replace(settings, blocks=max(MIN_BLOCKS, spark.sparkContext.defaultParallelism))
-        if self._ml_input is None:
+        if not self._n_links:
             nobody = (self.interactions.selectExpr(key, "array(0F) AS factors") for key in LINK)
             return FactorModel(settings, *nobody)
-        with loop_state(spark) as advance:
-            movies = advance(self._movies_before_last_sweep(settings))
-            users = solve_factors(self.interactions, "user_id", movies, settings)
-        return FactorModel(settings, users, solve_factors(self.interactions, "movie_id", users, settings))
+        if (advised := self._n_links // ADVISED_BLOCK_LINKS + 1) > settings.blocks:
+            log.warning("%s interactions need %s blocks, not %s.", self._n_links, advised, settings.blocks)
+        with loop_state(self.interactions.sparkSession) as advance:
+            users = sweep(self._by_user, advance(self._movies_before_last_sweep(settings)), settings)
+        return FactorModel(settings, users, sweep(self._by_movie, users, settings))
+
+    @contextmanager
+    def held_in_place(self) -> Iterator[None]:
+        """For a series of fits: the blocks of links stay with the executors that first used them."""
+        with self._by_user.held_in_place(), self._by_movie.held_in_place():
+            yield
 
     def _with_numbers(self) -> DataFrame:
         rows = self.interactions

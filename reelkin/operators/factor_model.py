@@ -19,7 +19,8 @@ from reelkin.functions import kernels
 from reelkin.functions.statistics import DECIMALS
 from reelkin.functions.vectors import unit
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.least_squares import NormalEquations, gram_matrix, solve_per_key
+from reelkin.operators.least_squares import NormalEquations, blocks_with_vectors, gram_matrix
+from reelkin.operators.link_blocks import LinkBlocks
 from reelkin.operators.ordering import list_in_order, top_per_group
 from reelkin.operators.popularity import id_array
 from reelkin.operators.ratings import LINK, distinct_keys
@@ -49,8 +50,8 @@ class AlsSettings:
         seed: Fixes the starting factors, together with `blocks`.
         implicit: Whether strengths are implicit feedback, fitted with non-negative factors. If
             not, the factors are free and their scores approximate the strengths themselves.
-        blocks: Into how many parts Spark ML deals the users, and the movies. By default one for
-            each core of the cluster; a fitted model records the number, so that it can be repeated.
+        blocks: Into how many parts Spark ML deals the users, and the movies. That many tasks fit
+            at once. It does not follow the cluster, so equal settings give equal models anywhere.
     """
 
     rank: int = 50
@@ -59,37 +60,37 @@ class AlsSettings:
     sweeps: int = 10
     seed: int = SEED
     implicit: bool = True
-    blocks: int | None = None
+    blocks: int = 8
 
 
-def _observations(interactions: DataFrame, settings: AlsSettings) -> DataFrame:
-    """Interactions as the observations of `solve_per_key`."""
-    if not settings.implicit:
-        return interactions.selectExpr(*LINK, "1D AS weight", "double(strength) AS target")
-    extra = f"{settings.alpha}D * strength"
-    return interactions.selectExpr(*LINK, f"{extra} AS weight", f"1 + {extra} AS target")
+def strengths(interactions: DataFrame) -> DataFrame:
+    """Just the columns of interactions that a model learns from."""
+    return interactions.selectExpr(*LINK, "double(strength) AS strength")
 
 
-def _prior(fixed: DataFrame, settings: AlsSettings) -> np.ndarray:
-    """What all equations share. In implicit feedback every combination has confidence 1 at least."""
-    if not settings.implicit:
-        return np.zeros((settings.rank, settings.rank))
-    return gram_matrix(fixed, "factors", settings.rank)
+def _equations(blocks: LinkBlocks, fixed: DataFrame, settings: AlsSettings) -> NormalEquations:
+    """In implicit feedback every combination has confidence 1 at least, which all equations share."""
+    if settings.implicit:
+        prior = gram_matrix(fixed, "factors", settings.rank)
+        terms = f"{settings.alpha}D * s", f"1 + {settings.alpha}D * s"
+    else:
+        prior, terms = np.zeros((settings.rank, settings.rank)), ("1D", "s")
+    arrays = (f"transform(strength, s -> {term})" for term in terms)
+    features = fixed.withColumnRenamed("factors", "features")
+    return NormalEquations(blocks, features, prior, settings.reg, *arrays)
 
 
-def solve_factors(interactions: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    """The best ``factors`` for each `key` while the stored factors of the other side stay `fixed`."""
-    solved = solve_per_key(
-        _observations(interactions, settings),
-        key,
-        fixed.withColumnRenamed("factors", "features"),
-        prior=_prior(fixed, settings),
-        ridge_per_row=settings.reg,
-        nonnegative=settings.implicit,
-    )
+def sweep(blocks: LinkBlocks, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The best ``factors`` for each key of laid-out `strengths`, given the other side's stored ones."""
+    solved = _equations(blocks, fixed, settings).solve(nonnegative=settings.implicit)
     return materialize(solved.withColumnRenamed("solution", "factors"))
 
 
+def solve_factors(interactions: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    """A single `sweep` for each `key`, over the interactions whose other side has `fixed` factors."""
+    return sweep(blocks_with_vectors(strengths(interactions), key, fixed), fixed, settings)
+
+
 def starting_factors(movies: DataFrame, settings: AlsSettings, length: float = 1.0) -> DataFrame:
     """Random non-negative factors of about this `length` that depend only on the movie and the seed."""
     ceiling = length * math.sqrt(3 / settings.rank)
@@ -208,13 +209,8 @@ class FactorModel:
         """
         if not self.settings.implicit:
             raise ValueError("Only the scores of an implicit-feedback model can be explained.")
-        equations = NormalEquations(
-            _observations(interactions, self.settings),
-            "user_id",
-            self.movies.withColumnRenamed("factors", "features"),
-            _prior(self.movies, self.settings),
-            self.settings.reg,
-        )
+        blocks = blocks_with_vectors(strengths(interactions), "user_id", self.movies)
+        equations = _equations(blocks, self.movies, self.settings)
         cases = (
             lookup_join(as_ranked_rows(materialize(lists)), self.movies, "movie_id")
             .groupBy("user_id")

@@ -2,53 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelkin.functions import kernels
-from reelkin.operators.joins import fits_broadcast, lookup_join, spread
+from reelkin.operators.joins import fits_broadcast, lookup_join
+from reelkin.operators.link_blocks import LinkBlocks
 from reelkin.operators.ordering import list_in_order
-from reelkin.operators.ratings import row_counts
-from reelkin.operators.reports import union_all
-from reelkin.sources.scratch import materialize
 
-# About the most observations of one key that are gathered in one row.
-PIECE_ROWS = 20_000
-
-
-def _added_up(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the equally long ``sums`` arrays of each key cell by cell."""
-    return (
-        partials.selectExpr(*keys, "posexplode(sums) AS (pos, part)")
-        .groupBy(*keys, "pos")
-        .agg(F.sum("part").alias("cell"))
-        .groupBy(*keys)
-        .agg(list_in_order("cell").alias("sums"))
-    )
+# The sums of a key's pieces are added up in this many parts first, so no task gets all of them.
+_PARTIAL_TOTALS = 64
 
 
 def gram_matrix(table: DataFrame, vector: str, rank: int) -> np.ndarray:
     """The `rank` by `rank` sum of the outer squares of a vector column."""
     partials = table.selectExpr(f"{vector} AS vector").mapInArrow(kernels.gram_sums, "sums array<double>")
-    cells = _added_up(partials).first()["sums"]
+    by_cell = partials.selectExpr("posexplode(sums) AS (pos, part)").groupBy("pos")
+    [cells] = by_cell.agg(F.sum("part").alias("cell")).agg(list_in_order("cell")).first()
     return np.reshape(cells, (rank, rank)) if cells else np.zeros((rank, rank))
 
 
+def blocks_with_vectors(links: DataFrame, key: str, vectors: DataFrame) -> LinkBlocks:
+    """Lay out those links whose label is in a stored table that has the labels as its first column."""
+    label = vectors.columns[0]
+    return LinkBlocks(lookup_join(links, vectors.select(label), label, "left_semi"), key, label)
+
+
 class NormalEquations:
-    """The equations that each key's observations make up.
+    """The equations that each key's links make up.
 
-    `features` is a stored table of an id and its vector ``features``; `observations` holds `key`,
-    that id, a ``weight`` and a ``target``, once for each key and id. With f for the vectors::
+    `features` is a stored table of each label of the `blocks` and its vector ``features``. `weights`
+    and `targets` are expressions for two arrays over the blocks' rows. With f for the vectors::
 
         (prior + sum(weight * f f' + ridge_per_row * I)) solution = sum(target * f)
 
-    Only ids and numbers are shuffled if the vectors are few enough for every task to hold them. A key
-    with very many observations is cut into pieces, whose sums Spark adds up.
+    If the vectors are few enough for every task to hold them, nothing is shuffled. Otherwise they are
+    routed to the blocks. Either way a task does the same sums in the same order.
 
     Attributes:
         whole: A row with the arrays ``labels, weights, targets`` for each key that is not cut.
@@ -56,63 +51,56 @@ class NormalEquations:
     """
 
     def __init__(
-        self, observations: DataFrame, key: str, features: DataFrame, prior: np.ndarray, ridge_per_row: float
+        self,
+        blocks: LinkBlocks,
+        features: DataFrame,
+        prior: np.ndarray,
+        ridge_per_row: float = 0.0,
+        weights: str = "weight",
+        targets: str = "target",
     ):
-        self._key, self._features = key, features
-        self._label = next(name for name in features.columns if name != "features")
-        self._shared = {"table": self._vector_table(), "prior": prior, "ridge_per_row": ridge_per_row}
-        heavy = materialize(row_counts(observations, key).where(f"n_rows > {PIECE_ROWS}"))
-        self.pieces = None
-        if not heavy.isEmpty():
-            piece = F.expr(f"pmod(xxhash64({self._label}), ceil(n_rows / {PIECE_ROWS}))")
-            cut = lookup_join(observations, heavy, key).withColumn("piece", piece)
-            self.pieces = self._gathered(cut, "piece")
-            observations = lookup_join(observations, heavy, key, "left_anti")
-        self.whole = self._gathered(observations)
-
-    def _vector_table(self) -> Broadcast | None:
-        if not fits_broadcast(self._features):
-            return None
-        table = self._features.toArrow().sort_by(self._label)
-        if not len(table):
-            return None
-        arrays = table[self._label].to_numpy(), kernels.matrix(table["features"].combine_chunks())
-        return self._features.sparkSession.sparkContext.broadcast(arrays)
-
-    def _gathered(self, rows: DataFrame, *within: str) -> DataFrame:
-        arrays = {self._label: "labels", "weight": "weights", "target": "targets"}
-        if self._shared["table"] is None:
-            rows, arrays["features"] = lookup_join(rows, self._features, self._label), "features"
-        else:
-            rows = rows.join(F.broadcast(self._features.select(self._label)), self._label, "left_semi")
-        return (
-            spread(rows, self._key, *within)
-            .groupBy(self._key, *within)
-            .agg(F.sort_array(F.collect_list(F.struct(*arrays))).alias("all"))
-            .selectExpr(self._key, *(f"all.{field} AS {name}" for field, name in arrays.items()))
-        )
-
-    def run(self, kernel: Callable, rows: DataFrame, schema: str, **options) -> DataFrame:
+        self._blocks, self._features = blocks, features.select(blocks.label, "features")
+        self._terms = {"prior": prior, "ridge_per_row": ridge_per_row}
+        self._everywhere = None
+        if fits_broadcast(features):
+            table = kernels.vector_table(*self._features.toArrow().columns)
+            self._everywhere = features.sparkSession.sparkContext.broadcast(table)
+        rows = blocks.by_block if self._everywhere is None else blocks.rows
+        columns = ["block", blocks.key, "labels", f"{weights} AS weights", f"{targets} AS targets"]
+        self.whole = rows.where("is_whole").selectExpr(*columns)
+        self.pieces = rows.where("NOT is_whole").selectExpr(*columns) if blocks.has_pieces else None
+
+    def run(self, kernel: Callable, rows: DataFrame, columns: str, **options) -> DataFrame:
         """Apply a kernel that takes the vectors, the prior and the ridge to rows of these equations."""
-        return rows.mapInArrow(partial(kernel, **self._shared, **options), f"{self._key} bigint, {schema}")
+        kernel, everywhere = partial(kernel, **self._terms, **options), self._everywhere
+        schema = StructType.fromDDL(f"{self._blocks.key} bigint, {columns}")
+        if everywhere is not None:
+            return rows.drop("block").mapInArrow(lambda batches: kernel(batches, everywhere.value), schema)
+        vectors = self._blocks.routed(self._features).select("block", *self._features.columns)
+        in_block = partial(kernels.run_in_block, kernel, to_arrow_schema(schema))
+        together = rows.groupBy("block").cogroup(vectors.groupBy("block"))
+        return together.applyInArrow(lambda links, routed: in_block(links, routed), schema)
 
     def summed_pieces(self) -> DataFrame:
         """The ``sums`` of each key that is cut into `pieces`."""
-        return _added_up(self.run(kernels.partial_systems, self.pieces, "sums array<double>"), [self._key])
+        key, sums = self._blocks.key, self.run(kernels.partial_systems, self.pieces, "sums array<double>")
+        for part in ([key, F.pmod(F.hash("sums"), F.lit(_PARTIAL_TOTALS))], [key]):
+            sums = sums.repartition(*part).sortWithinPartitions(key).mapInArrow(kernels.added_up, sums.schema)
+        return sums
+
+    def solve(self, nonnegative: bool = False) -> DataFrame:
+        """Each key and its ``solution``."""
+        solved = self.run(kernels.solve_systems, self.whole, "solution array<float>", nonnegative=nonnegative)
+        if self.pieces is None:
+            return solved
+        from_sums = partial(kernels.solve_systems, table=None, nonnegative=nonnegative, **self._terms)
+        return solved.unionByName(self.summed_pieces().mapInArrow(from_sums, solved.schema))
 
 
 def solve_per_key(
-    observations: DataFrame,
-    key: str,
-    features: DataFrame,
-    prior: np.ndarray,
-    ridge_per_row: float = 0.0,
-    nonnegative: bool = False,
+    observations: DataFrame, key: str, features: DataFrame, prior: np.ndarray, ridge_per_row: float = 0.0
 ) -> DataFrame:
-    """``key, solution`` of each key's `NormalEquations`."""
-    equations = NormalEquations(observations, key, features, prior, ridge_per_row)
-    parts = [equations.whole] if equations.pieces is None else [equations.whole, equations.summed_pieces()]
-    return union_all(
-        equations.run(kernels.solve_systems, part, "solution array<float>", nonnegative=nonnegative)
-        for part in parts
-    )
+    """``key, solution`` of the `NormalEquations` of rows with a key, a label, ``weight`` and ``target``."""
+    labels = features.drop("features")
+    blocks = blocks_with_vectors(observations.select(key, *labels.columns, "weight", "target"), key, labels)
+    return NormalEquations(blocks, features, prior, ridge_per_row).solve()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS
 
-from reelkin.operators import als, joins, least_squares
+from reelkin.operators import als, joins, link_blocks
 from reelkin.operators.als import TrainingSet
 from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors
 from reelkin.plans import content, factors
@@ -92,7 +92,7 @@ def test_a_seeded_fit_repeats(training, model):
 def test_a_saved_model_serves_the_requested_known_users(spark, model, tmp_path):
     model.save(str(tmp_path))
     loaded = FactorModel.load(spark, str(tmp_path))
-    assert loaded.settings == model.settings == replace(SETTINGS, blocks=model.settings.blocks)
+    assert loaded.settings == model.settings == SETTINGS
     requested = spark.createDataFrame([(WIDE,), (WIDE,), (5,), (None,)], "user_id long")
     [(user, movie_ids, scores)] = rows_of(loaded.recommend(requested))
     own = vectors(model.users)[user]
@@ -154,12 +154,12 @@ def test_an_account_of_enormous_strength_keeps_its_taste(spark, links):
     assert min(users[guest] @ movies[movie] for _, movie, _ in heavy) > 0.5
 
 
-@pytest.mark.parametrize("piece_rows", [least_squares.PIECE_ROWS, 6])
+@pytest.mark.parametrize("piece_rows", [link_blocks.PIECE_ROWS, 6])
 def test_the_contributions_of_a_whole_history_add_up_to_the_score(
     training, model, links, piece_rows, monkeypatch
 ):
     folded = model.fold_in(training.interactions)
-    monkeypatch.setattr(least_squares, "PIECE_ROWS", piece_rows)
+    monkeypatch.setattr(link_blocks, "PIECE_ROWS", piece_rows)
     explained = folded.explain(folded.recommend(k=2), training.interactions, n_reasons=30).collect()
     assert len(explained) == 90
     for row in explained:
