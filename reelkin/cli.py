@@ -83,6 +83,8 @@ COMMANDS: dict[str, Callable] = {
     "refresh-split": updates.refresh_split,
     "score-popularity": recommenders.score_popularity,
     "tune-als": recommenders.tune_factor_model,
+    "score-popularity-on": recommenders.score_popularity_on,
+    "tune-als-on": recommenders.tune_factor_model_on,
     "train-als": recommenders.train_factor_model,
     "refresh-als": recommenders.refresh_factor_model,
     "evaluate-als": recommenders.evaluate_on_feed,
@@ -91,6 +93,7 @@ COMMANDS: dict[str, Callable] = {
     "recommend": recommenders.recommend_unseen,
     "recommend-new": recommenders.recommend_to_newcomers,
     "recommender-study": studies.recommender_study,
+    "study-splits": studies.study_given_splits,
     "stream": run_stream,
     "query": run_query,
 }

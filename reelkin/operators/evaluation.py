@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.defaults import LIST_LENGTH
 from reelkin.functions.ranking import hit_positions, list_metrics
 from reelkin.operators.ratings import newest_rows, rows_new_to, rows_of_users, with_ids
+from reelkin.operators.reports import union_all
 from reelkin.operators.splitting import Split
 
 # The metrics of a summary, and the short names they take when several models share a row.
@@ -52,7 +53,9 @@ def ground_truth(
 def holdout_truth(split: Split, newest: int = LIST_LENGTH) -> DataFrame:
     """The `ground_truth` of a split's warm held-out rows, for each ``holdout``."""
     warm = split.warm_holdouts().withColumnRenamed("split", "holdout")
-    return ground_truth(warm, newest=newest, by=["holdout"])
+    is_untimed = F.col("holdout").isin(*split.untimed)
+    parts = [warm.where(~is_untimed), warm.where(is_untimed).drop("ts")] if split.untimed else [warm]
+    return union_all(ground_truth(part, newest=newest, by=["holdout"]) for part in parts)
 
 
 def with_truth(lists: DataFrame, truth: DataFrame) -> DataFrame:

@@ -142,12 +142,13 @@ class Split:
     Train is kept as a ledger of ``user_id, movie_id, rating, weight`` in which a row of weight -1
     cancels an equal row of weight 1. Totals of "all rows except these few" then take one
     aggregation and no join. `all_users_warm` says that every held-out user has train rows, as in
-    any per-user split, which saves looking them up.
+    any per-user split, which saves looking them up. `untimed` names the holdouts that have no times.
     """
 
     ledger: DataFrame
     holdouts: DataFrame
     all_users_warm: bool = False
+    untimed: tuple[str, ...] = ()
 
     @classmethod
     def from_labelled(cls, rows: DataFrame, all_users_warm: bool = False) -> Split:

@@ -45,6 +45,11 @@ def publish(spark: SparkSession, path: str, tables: Mapping[str, DataFrame], set
     filesystem.write_lines(spark, f"{path}/settings.json", [description])
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a call of `publish` has finished at `path`."""
+    return filesystem.exists(spark, f"{path}/settings.json")
+
+
 def read_published(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame], dict]:
     """The current tables and settings that `publish` stored."""
     text = filesystem.read_text(spark, f"{path}/settings.json")

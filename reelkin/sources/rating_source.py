@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.csv_fields import HEADER
-from reelkin.operators.ratings import LINK, usable_ratings
-from reelkin.operators.splitting import TIME_ORDER
+from reelkin.operators.ratings import LINK, usable_ratings, with_ids
+from reelkin.operators.reports import union_all
+from reelkin.operators.splitting import HOLDOUTS, TIME_ORDER, Split
 from reelkin.sources.ratings_csv import (
     RATING_COLUMNS,
     accepted_ratings,
@@ -43,30 +45,23 @@ class RatingSource:
     precedence: tuple[str, ...]
 
 
-class History(RatingSource):
-    """A typed Parquet table. Its rows have no order, so their values settle ties.
+class TypedTable:
+    """A Parquet table whose columns are found by the history's or the exports' names.
 
-    Columns are found by name, the history's or the exports', in any order and of any numeric type.
-    A missing one is an error; only the time may be missing as long as just the `ids` are used.
+    They may come in any order and be of any numeric type; the time may also be a timestamp.
     """
 
-    time_order = (*TIME_ORDER, *ROW_ADDRESS)
-    precedence = ("ts", "rating")
-
     def __init__(self, spark: SparkSession, path: str):
-        self._path, self._scan = path, spark.read.parquet(path)
-        self._types = {name.lower(): kind for name, kind in self._scan.dtypes}
-        self.origin = "history" if "user_id" in self._types else "export"
-        self._values = [self._column(name) for name in (*LINK, "rating")]
-        self.ids = self.users = self._scan.select(self._values)
+        self._path, self.scan = path, spark.read.parquet(path)
+        self._types = {name.lower(): kind for name, kind in self.scan.dtypes}
 
-    @cached_property
-    def ratings(self) -> DataFrame:
-        rows = with_row_address(self._scan).select(*self._values, self._column("ts"), *ROW_ADDRESS)
-        return usable_ratings(rows)
+    def stored_name(self, name: str) -> str | None:
+        """The name under which the table has one of the history's columns, if it has it."""
+        return next((own for own in (name, EXPORT_NAMES[name]) if own.lower() in self._types), None)
 
-    def _column(self, name: str) -> Column:
-        stored = next((own for own in (name, EXPORT_NAMES[name]) if own.lower() in self._types), None)
+    def column(self, name: str) -> Column:
+        """One of the history's columns, under its name and type. It is an error if the table lacks it."""
+        stored = self.stored_name(name)
         if stored is None:
             raise ValueError(f"{self._path} has no column {name} (or {EXPORT_NAMES[name]}).")
         kind, wanted = self._types[stored.lower()], "double" if name == "rating" else "bigint"
@@ -75,6 +70,27 @@ class History(RatingSource):
         return (F.col(stored) if kind == wanted else F.col(stored).try_cast(wanted)).alias(name)
 
 
+class History(RatingSource):
+    """A `TypedTable`. Its rows have no order, so their values settle ties.
+
+    A missing column is an error; only the time may be missing as long as just the `ids` are used.
+    """
+
+    time_order = (*TIME_ORDER, *ROW_ADDRESS)
+    precedence = ("ts", "rating")
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = TypedTable(spark, path)
+        self.origin = "history" if self._table.stored_name("user_id") == "user_id" else "export"
+        self._values = [self._table.column(name) for name in (*LINK, "rating")]
+        self.ids = self.users = self._table.scan.select(self._values)
+
+    @cached_property
+    def ratings(self) -> DataFrame:
+        rows = with_row_address(self._table.scan)
+        return usable_ratings(rows.select(*self._values, self._table.column("ts"), *ROW_ADDRESS))
+
+
 class Exports(RatingSource):
     """CSV files, or a Parquet table of their lines. The line read last settles ties.
 
@@ -102,7 +118,34 @@ class Exports(RatingSource):
         return self.ratings
 
 
+def _is_typed(spark: SparkSession, path: str) -> bool:
+    return holds_parquet(spark, path) and "raw_line" not in spark.read.parquet(path).columns
+
+
 def open_ratings(spark: SparkSession, path: str) -> RatingSource:
     """Open the ratings at `path` as a `History` or as `Exports`, whichever they are."""
-    is_history = holds_parquet(spark, path) and "raw_line" not in spark.read.parquet(path).columns
-    return History(spark, path) if is_history else Exports(spark, path)
+    return History(spark, path) if _is_typed(spark, path) else Exports(spark, path)
+
+
+def open_split_folder(spark: SparkSession, path: str, all_users_warm: bool = False) -> Split:
+    """Open a `TypedTable` that is partitioned by ``split``, as this library stores its splits."""
+    table = TypedTable(spark, path)
+    return Split.from_labelled(table.scan.select(*map(table.column, RATING_COLUMNS), "split"), all_users_warm)
+
+
+def open_split(spark: SparkSession, train: str, validation: str, test: str) -> Split:
+    """Open a split that was made elsewhere, from three `TypedTable`s. Repeats count, on any rating scale.
+
+    Train needs the user, the movie and the rating, and a holdout the user and the movie. Only rows
+    without both ids, and train rows without a positive, finite rating, are left out. A holdout without
+    a time column has no newest rows, so all of its rows count.
+    """
+    table = TypedTable(spark, train)
+    rated = table.scan.select(*map(table.column, (*LINK, "rating")), F.lit("train").alias("split"))
+    parts, untimed = [rated.where("rating > 0 AND rating < double('inf')")], []
+    for name, path in zip(HOLDOUTS, (validation, test)):
+        table = TypedTable(spark, path)
+        times = [table.column("ts")] if table.stored_name("ts") else []
+        parts.append(table.scan.select(*map(table.column, LINK), *times, F.lit(name).alias("split")))
+        untimed += [] if times else [name]
+    return replace(Split.from_labelled(with_ids(union_all(parts))), untimed=tuple(untimed))
