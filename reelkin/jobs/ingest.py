@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.ratings import LINK
 from reelkin.operators.reports import union_all
-from reelkin.sources.commits import KeyedTable
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.outputs import store
 from reelkin.sources.rating_source import open_ratings
 from reelkin.sources.ratings_csv import RATING_COLUMNS, accepted_ratings, parse_lines, read_lines

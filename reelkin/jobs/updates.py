@@ -15,7 +15,8 @@ from reelkin.operators.feed import rate_deliveries, rate_events, rating_changes
 from reelkin.operators.ratings import LINK, movie_sets, row_counts, usable_ratings
 from reelkin.operators.splitting import HOLDOUTS, label_by_recency, relabel_with
 from reelkin.operators.twins import twin_changes
-from reelkin.sources.commits import CommitLog, KeyedTable
+from reelkin.sources.commits import CommitLog
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.outputs import store
 from reelkin.sources.rating_source import History
 from reelkin.sources.scratch import frees_scratch, materialize
@@ -104,9 +105,9 @@ def update_twins(
     """Add a feed's movies to a table of user sets; store in CHANGES the twins gained and lost by it."""
     sets = SetsTable(spark, table)
     if not sets.exists():
-        sets.upsert(movie_sets(read_parquet(spark, history, "ratings"), min_movies=1))
+        sets.upsert(movie_sets(read_parquet(spark, history, "ratings"), min_movies=1), one_per_key=True)
     grown = sets.grown_by(rate_deliveries(read_parquet(spark, feed, "rating_feed")))
     report = store(twin_changes(sets.read(), grown, threshold), changes)
     if not grown.isEmpty():
-        sets.upsert(grown)
+        sets.upsert(grown, one_per_key=True)
     return report

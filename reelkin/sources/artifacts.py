@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from reelkin.operators.splitting import SPLITS
 from reelkin.sources import filesystem
 from reelkin.sources.outputs import store
-from reelkin.sources.tables import SCHEMAS
 
 log = logging.getLogger("reelkin")
 
 SETS_SCHEMA = "user_id bigint, n_movies bigint, movie_ids array<bigint>"
 SIGNATURES_SCHEMA = "user_id bigint, n_movies bigint, signature array<bigint>"
 INDEX_SCHEMA = "user_id bigint, band int, bucket bigint"
+INDEX_KEYS = ["bucket", "user_id"]
 
 # The columns of a twin list, as its header names them.
 PAIRS_COLUMNS = ("user1", "user2", "jaccard")
@@ -57,11 +57,6 @@ def write_splits(labelled: DataFrame, path: str) -> DataFrame:
     return stored
 
 
-def read_splits(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored splits as one table with a ``split`` column; a filter on it prunes folders."""
-    return spark.read.schema(f"{SCHEMAS['ratings']}, split string").parquet(path)
-
-
 def write_report(spark: SparkSession, lines: list[str], *paths: str) -> None:
     """Log a short text report and save it under each of `paths`."""
     for line in lines:

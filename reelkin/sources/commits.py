@@ -8,19 +8,13 @@ one writer at a time. Superseded folders are left for the storage's retention ru
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators.joins import fits_broadcast, lookup_join, partitions_for
-from reelkin.operators.ordering import top_per_group
 from reelkin.sources import filesystem
 
-# A shard that has more changes than this beside its oldest files is compacted by the next upsert.
-MAX_OPEN_CHANGES = 8
-
 
 class Commit(NamedTuple):
     """A finished step, the number of the one before it, and what its writer noted about it."""
@@ -51,24 +45,24 @@ class CommitLog:
         found = (int(marker.split("/")[-2].removeprefix("commit=")) for marker in markers)
         return sorted(number for number in found if last and number <= last.number)
 
-    def append(
-        self,
-        rows: DataFrame,
-        number: int | None = None,
-        partition_by: str | None = None,
-        take_notes: Callable[[], object] = lambda: None,
-    ) -> None:
-        """Commit `rows` as `number`, by default the next; a finished commit is never redone."""
+    def commit(self, write: Callable[[int], object], number: int | None = None) -> None:
+        """Run `write` as the step `number`, by default the next, and note what it returns.
+
+        A finished step is never redone.
+        """
         previous = last.number if (last := self.last()) else None
         if number is None:
             number = previous + 1 if last else 0
         if last and number <= previous:
             return
-        rows.write.parquet(self.folder(number), mode="overwrite", partitionBy=partition_by)
-        description = [json.dumps(Commit(number, previous, take_notes())._asdict())]
+        description = [json.dumps(Commit(number, previous, write(number))._asdict())]
         filesystem.write_lines(self.spark, f"{self.folder(number)}/_commit.json", description)
         filesystem.write_lines(self.spark, f"{self.path}/_latest.json", description)
 
+    def append(self, rows: DataFrame, number: int | None = None, partition_by: str | None = None) -> None:
+        """Write `rows` as a `commit`."""
+        self.commit(lambda step: rows.write.parquet(self.folder(step), "overwrite", partition_by), number)
+
     def read(self) -> DataFrame:
         """The rows of all commits, each with the number of its ``commit``."""
         return self.read_folders(map(self.folder, self.numbers()))
@@ -89,110 +83,3 @@ class CommitLog:
     def _read_commit(self, path: str) -> Commit | None:
         text = filesystem.read_text(self.spark, path)
         return Commit(**json.loads(text)) if text else None
-
-
-class KeyedTable:
-    """A table with one row per key, whose upserts and look-ups cost what they touch.
-
-    Of the rows offered for a key, the one that is highest in the `precedence` columns wins, and then
-    the one offered last. Rows are dealt to shards by a hash of `shard_by`, some or all of the keys.
-    The first upsert fixes the number of shards at that of the shuffle partitions. Every commit notes
-    for each shard the commits that hold its rows, so shards are read and compacted separately.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        precedence: Sequence[str] = (),
-        shard_by: Sequence[str] | None = None,
-    ):
-        self.keys = list(keys)
-        self._shard_by = list(shard_by or keys)
-        self._order = [*precedence, "commit"]
-        self._log = CommitLog(spark, path, f"{schema}, shard int")
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._log.last() is not None
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it stood `before` a commit.
-
-        `matching` is a stored table that has at least the `shard_by` columns. Only the rows that agree
-        with one of its rows in all its columns are returned, and only their shards are opened.
-        """
-        shards = commit.notes if (commit := self._log.last(before)) else []
-        wanted = range(len(shards))
-        if matching is not None and shards:
-            wanted = [shard for (shard,) in matching.select(self._shard(len(shards))).distinct().collect()]
-        oldest = [(shard, number) for shard in wanted for number, _ in shards[shard][:1]]
-        changes = [(shard, number) for shard in wanted for number, _ in shards[shard][1:]]
-        if matching is None:
-            return self._merged(oldest, changes) if changes else self._rows(oldest).drop("commit")
-        rows = self._rows(oldest + changes)
-        found = lookup_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
-        return self._winners(found) if changes else found.drop("commit")
-
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
-        """Offer `rows` as commit `number`, by default the next; a finished one is never redone."""
-        last = self._log.last()
-        if number is None:
-            number = last.number + 1 if last else 0
-        shards = last.notes if last else [[] for _ in range(partitions_for(rows))]
-        absorbed = [(shard, old) for shard, parts in enumerate(shards) for old in _take_due_parts(parts)]
-        offered = rows.withColumn("commit", F.lit(number).cast("long"))
-        winners = self._winners(offered.unionByName(self._rows(absorbed)) if absorbed else offered)
-
-        def take_notes() -> list:
-            written = self._log.read_folders([self._log.folder(number)])
-            for shard, n_rows in written.groupBy("shard").count().collect():
-                shards[shard].append([number, n_rows])
-            return shards
-
-        sharded = winners.withColumn("shard", self._shard(len(shards)))
-        if self._shard_by == self.keys:
-            # Free while there are as many shards as shuffle partitions: the winners lie that way already.
-            sharded = sharded.repartition(len(shards), *self.keys)
-        else:
-            sharded = sharded.hint("rebalance", "shard")
-        self._log.append(sharded, number, "shard", take_notes)
-
-    def _shard(self, n_shards: int) -> Column:
-        """Keys are integers. They are widened, since an int and a bigint of one value hash apart."""
-        return F.pmod(F.hash(*(F.col(name).cast("long") for name in self._shard_by)), F.lit(n_shards))
-
-    def _rows(self, parts: list[tuple[int, int]]) -> DataFrame:
-        folders = (f"{self._log.folder(number)}/shard={shard}" for shard, number in parts)
-        return self._log.read_folders(folders).drop("shard")
-
-    def _merged(self, oldest: list[tuple[int, int]], changes: list[tuple[int, int]]) -> DataFrame:
-        """Apply changes to the oldest files. If they are few, the rows they miss are not shuffled."""
-        base, later = self._rows(oldest), self._rows(changes)
-        if not fits_broadcast(later.select(self.keys)):
-            return self._winners(base.unionByName(later))
-        touched = F.broadcast(later.select(self.keys))
-        contested = base.join(touched, self.keys, "left_semi").unionByName(later)
-        untouched = base.join(touched, self.keys, "left_anti").drop("commit")
-        return untouched.unionByName(self._winners(contested))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        highest = [F.desc(name) for name in self._order]
-        return top_per_group(rows, self.keys, highest, 1).drop("pos", "commit")
-
-
-def _take_due_parts(parts: list[list[int]]) -> list[int]:
-    """Remove from a shard's ``[commit, rows]`` the newest, if it has too many, and return their commits.
-
-    An older part is taken along only if it is at most twice the size of the newer ones together. So a
-    large shard is rewritten when it has grown by half, and not whenever a few changes have piled up.
-    """
-    taken, n_rows = [], 0
-    if len(parts) > MAX_OPEN_CHANGES:
-        while parts and (len(parts) > MAX_OPEN_CHANGES // 2 or parts[-1][1] <= 2 * n_rows):
-            number, size = parts.pop()
-            taken.append(number)
-            n_rows += size
-    return taken

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.ratings import grown_sets, movie_sets
 from reelkin.sources.artifacts import SETS_SCHEMA
-from reelkin.sources.commits import KeyedTable
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.scratch import materialize
 
 
@@ -16,8 +16,8 @@ class SetsTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, SETS_SCHEMA, ["user_id"])
 
-    def grown_by(self, ratings: DataFrame, before: int | None = None) -> DataFrame:
-        """The sets that `ratings` starts or enlarges, now or as of `before`, ready to be upserted."""
+    def grown_by(self, ratings: DataFrame) -> DataFrame:
+        """The sets that `ratings` starts or enlarges, ready to be upserted."""
         additions = materialize(movie_sets(ratings, min_movies=1))
-        known = self.read(before, matching=additions.select("user_id"))
+        known = self.read(matching=additions.select("user_id"))
         return materialize(grown_sets(known, additions))

@@ -15,13 +15,13 @@ from reelkin.operators import (
     correlation,
     crowds,
     joins,
-    least_squares,
+    link_blocks,
     movie_neighbours,
     popularity,
     scoring,
     set_join,
 )
-from reelkin.sources import commits
+from reelkin.sources import keyed_table, shards
 from tests import made_up
 
 JVM_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
@@ -90,9 +90,10 @@ def as_if_large(monkeypatch):
         set_join: {"RARE_MOVIE_SETS": 4},
         movie_neighbours: {"TILE_MOVIES": 25, "SHARD_LINKS": 300},
         scoring: {"BLOCK_VALUES": 100, "SHARD_QUERIES": 25},
-        least_squares: {"PIECE_ROWS": 10},
+        link_blocks: {"PIECE_ROWS": 10, "BLOCK_LINKS": 64, "BAND_KEYS": 8},
         popularity: {"HEAD_BITS": 7},
-        commits: {"MAX_OPEN_CHANGES": 1},
+        keyed_table: {"MAX_OPEN_CHANGES": 1},
+        shards: {"SHARD_ROWS": 200, "MAX_PUSHED_VALUES": 3},
     }
     for module, values in limits.items():
         for name, value in values.items():

@@ -1,20 +1,16 @@
-"""Scratch space, and tables that survive a stopped update."""
+"""Scratch space, output folders and small files."""
 
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import PySparkException
 
-from reelkin.sources import commits, filesystem
-from reelkin.sources.commits import KeyedTable
+from reelkin.sources import filesystem
 from reelkin.sources.outputs import store
 from reelkin.sources.scratch import CHECKPOINT_SETTING, loop_state, materialize, scratch_scope, shared_folder
 from tests.comparison import assert_same_rows
 
-SCHEMA = "key bigint, version bigint, value string"
-
 
 def stub_session(master: str, settings: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
@@ -65,49 +61,3 @@ def test_a_text_file_is_replaced_whole(spark, tmp_path):
         filesystem.write_lines(spark, f"{tmp_path}/new/report.txt", lines)
     assert (tmp_path / "new/report.txt").read_text(encoding="utf-8") == "é\ntwo\n"
     assert_same_rows(spark.read.text(f"{tmp_path}/new"), [("é",), ("two",)])
-
-
-@pytest.fixture
-def table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
-    table.upsert(spark.createDataFrame([(1, 5, "a"), (1, 4, "b"), (2, 5, "c"), (3, 5, "d")], SCHEMA))
-    return table
-
-
-def test_upserts_follow_precedence_through_a_compaction(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "MAX_OPEN_CHANGES", 1)
-    for row in [(1, 3, "stale"), (2, 5, "tie"), (4, 1, "new")]:
-        table.upsert(spark.createDataFrame([row], SCHEMA))
-    assert len(table.read().inputFiles()) < len(list(tmp_path.rglob("*.parquet")))
-    assert_same_rows(table.read(), [(1, 5, "a"), (2, 5, "tie"), (3, 5, "d"), (4, 1, "new")])
-    assert_same_rows(table.read(before=2, matching=spark.range(2, 5).toDF("key")), [(2, 5, "c"), (3, 5, "d")])
-
-
-def test_a_stopped_upsert_leaves_the_table_as_it_was_and_can_be_repeated(spark, table, tmp_path):
-    before = table.read().collect()
-    change = spark.createDataFrame([(3, 6, "e")], SCHEMA)
-    with pytest.raises(PySparkException, match="lost"):
-        table.upsert(change.selectExpr("key", "version", "string(raise_error('lost')) AS value"))
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(filesystem, "write_lines", None)
-        table.upsert(change.selectExpr("key", "version", "'never published' AS value"))
-    assert (tmp_path / "commit=1/_SUCCESS").exists()
-    assert_same_rows(table.read(), before)
-
-    table.upsert(change, 1)
-    table.upsert(spark.createDataFrame([(3, 7, "replayed")], SCHEMA), 1)
-    assert_same_rows(table.read(), [(1, 5, "a"), (2, 5, "c"), (3, 6, "e")])
-
-
-def test_small_changes_read_and_rewrite_only_part_of_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "MAX_OPEN_CHANGES", 2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], ["version"])
-    table.upsert(spark.range(30_000).selectExpr("id AS key", "0L AS version", "'old' AS value"))
-    large_files = set(table.read().inputFiles())
-    for version in range(1, 6):
-        table.upsert(spark.sql(f"SELECT 7L AS key, {version}L AS version, 'new' AS value"))
-    found = table.read(matching=materialize(spark.range(7, 8).selectExpr("int(id) AS key")))
-    assert_same_rows(found, [(7, 5, "new")])
-    assert len(large_files) == 3 and len(large_files.intersection(found.inputFiles())) == 1
-    in_use = set(table.read().inputFiles())
-    assert large_files < in_use and len(in_use) <= len(large_files) + 2
