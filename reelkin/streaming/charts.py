@@ -9,27 +9,26 @@ from reelkin.defaults import DAY_SECONDS, LIST_LENGTH, SHORT_LIST_LENGTH
 from reelkin.operators.feed import is_on_time, rate_deliveries, rating_changes
 from reelkin.operators.ordering import list_in_order, top_per_group
 from reelkin.operators.popularity import summed_totals, top_movies
-from reelkin.operators.ratings import LINK, current_ratings, distinct_keys, with_ids
-from reelkin.sources.commits import CommitLog, KeyedTable
+from reelkin.operators.ratings import LINK, distinct_keys, with_ids
+from reelkin.sources.commits import CommitLog
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.scratch import materialize
-from reelkin.sources.tables import SCHEMAS
 from reelkin.streaming.runner import StreamJob
-
-_VERSION = ("ts", "event_id")
+from reelkin.streaming.state import rating_corrections
 
 
 class TopMovies(StreamJob):
     """Keep the most-rated movies current while ratings are given, changed and withdrawn.
 
-    The deciding event of each user and movie is stored. An event that replaces it takes the old
-    rating out of the movie's totals and puts the new one in, so the totals are never recounted.
+    The state store turns each event into corrections of its movie's totals. So the totals are never
+    recounted, and a batch reads no rating of a user who is not in it.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str, k: int = LIST_LENGTH):
         super().__init__(spark, path)
         self.k = k
-        schema = f"{SCHEMAS['ratings']}, event_id bigint"
-        self.ratings = KeyedTable(spark, f"{path}/ratings", schema, LINK, _VERSION)
         self.totals = CommitLog(
             spark, f"{path}/totals", "movie_id bigint, n_ratings bigint, rating_sum double"
         )
@@ -38,21 +37,10 @@ class TopMovies(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rating_changes(stream)
+        return rating_corrections(rating_changes(stream))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changes = materialize(current_ratings(batch, _VERSION).drop("n_rows"))
-        version = f"struct({', '.join(_VERSION)})"
-        stored = self.ratings.read(before=number, matching=changes.select(LINK))
-        replaced = stored.selectExpr(*LINK, "rating AS old_rating", f"{version} AS old_version")
-        corrections = (
-            changes.join(replaced, LINK, "left")
-            .where(f"old_version IS NULL OR {version} > old_version")
-            .selectExpr("movie_id", "stack(2, 1L, rating, -1L, -old_rating) AS (n_ratings, rating_sum)")
-            .where("rating_sum IS NOT NULL")
-        )
-        self.totals.append(summed_totals(self.totals.latest(number).unionByName(corrections)), number)
-        self.ratings.upsert(changes, number)
+        self.totals.append(summed_totals(self.totals.latest(number).unionByName(batch)), number)
         self.chart.append(top_movies(self.totals.latest(), self.k), number)
 
     def result(self) -> DataFrame:
@@ -92,7 +80,7 @@ class DailyTrending(StreamJob):
             .agg(F.max("n_users").alias("n_users"))
         )
         movies = list_in_order("struct(movie_id, n_users)").alias("movies")
-        self.days.upsert(self._best(counts).groupBy("day_start").agg(movies), number)
+        self.days.upsert(self._best(counts).groupBy("day_start").agg(movies), number, one_per_key=True)
 
     def _best(self, counts: DataFrame) -> DataFrame:
         return top_per_group(counts, ["day_start"], [F.desc("n_users"), "movie_id"], self.k)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators.feed import with_status
 from reelkin.sources.commits import CommitLog
-from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import SCHEMAS
 from reelkin.streaming.runner import StreamJob
 
@@ -27,9 +26,8 @@ class FeedLanding(StreamJob):
         return with_status(stream.dropDuplicates(["event_id"]))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        fresh = materialize(batch)
-        self.events.append(fresh.where("status <> 'invalid'"), number)
-        self.quarantine.append(fresh.where("status = 'invalid'"), number)
+        self.events.append(batch.where("status <> 'invalid'"), number)
+        self.quarantine.append(batch.where("status = 'invalid'"), number)
 
     def result(self) -> DataFrame:
         """All events, valid or not, each with its ``status``."""

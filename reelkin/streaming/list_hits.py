@@ -9,7 +9,7 @@ from reelkin.operators.attribution import list_outcomes, period_of
 from reelkin.operators.feed import rate_deliveries
 from reelkin.operators.ratings import LINK
 from reelkin.operators.serving import shown_lists
-from reelkin.sources.commits import KeyedTable
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.scratch import materialize
 from reelkin.streaming.runner import StreamJob
 
@@ -23,8 +23,8 @@ _EVENTS_SCHEMA = "period bigint, user_id bigint, movie_id bigint, ts bigint"
 class ListHits(StreamJob):
     """Keep, for each served list, the listed movies that its user rated soon after.
 
-    A list and its ratings may arrive in either order and any time apart, so both are stored, in
-    shards by period. A batch reads and settles anew only the users and periods that it touches.
+    A list and its ratings may arrive in either order and any time apart, so both are stored, in the
+    order of period and user. A batch reads and settles anew only the users and periods that it touches.
     """
 
     inputs = ("served_lists", "rating_feed")
@@ -32,12 +32,8 @@ class ListHits(StreamJob):
     def __init__(self, spark: SparkSession, path: str, window: int = WEEK_SECONDS):
         super().__init__(spark, path)
         self.window = window
-        self.lists = KeyedTable(
-            spark, f"{path}/lists", _LISTS_SCHEMA, ["period", "list_id"], shard_by=["period"]
-        )
-        self.events = KeyedTable(
-            spark, f"{path}/events", _EVENTS_SCHEMA, ["period", *LINK, "ts"], shard_by=["period"]
-        )
+        self.lists = KeyedTable(spark, f"{path}/lists", _LISTS_SCHEMA, ["period", "user_id", "list_id"])
+        self.events = KeyedTable(spark, f"{path}/events", _EVENTS_SCHEMA, ["period", *LINK, "ts"])
         self.outcomes = KeyedTable(
             spark,
             f"{path}/outcomes",
@@ -51,7 +47,7 @@ class ListHits(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         period = period_of("coalesce(served_ts, ts)", self.window)
-        batch = materialize(batch.selectExpr("*", f"{period} AS period"))
+        batch = batch.selectExpr("*", f"{period} AS period")
         new_lists = batch.where("list_id IS NOT NULL").drop("movie_id", "ts")
         self.lists.upsert(new_lists, number)
         self.events.upsert(batch.where("list_id IS NULL").select("period", *LINK, "ts"), number)

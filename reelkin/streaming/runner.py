@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.sources.filesystem import count_input_files
-from reelkin.sources.scratch import scratch_path, scratch_scope
+from reelkin.sources.scratch import materialize, scratch_path, scratch_scope
 from reelkin.sources.tables import SCHEMAS, read_parquet, table_path
 
 REPLAY_BATCHES = 3
 
 # Nothing is ever too late for these jobs, so their state is not bounded and belongs on disk.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A batch checkpoints only what it changed there. A session's own choice of these settings stands.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _settings_lock = threading.Lock()
 
@@ -70,8 +75,9 @@ def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint in the folder `path`.
 
-    After a stop Spark hands over the unfinished batch again, under the same number. A job reads
-    its tables as they stood before that number and commits under it, so each row counts once.
+    After a stop Spark hands over the unfinished batch again, under the same number and from the state
+    before it. A job reads its tables as they stood before that number and commits under it, so each
+    row counts once.
     """
 
     # The tables whose streams the job reads, in the order in which `start` takes them.
@@ -88,7 +94,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch, which is itself stored."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -104,7 +110,7 @@ class StreamJob(ABC):
 
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
-                self.apply(batch, number)
+                self.apply(materialize(batch), number)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
@@ -114,7 +120,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(handle)
         )
-        settings = {STATE_STORE_SETTING: self.spark.conf.get(STATE_STORE_SETTING, DISK_STATE_STORE)}
+        settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with _session_settings(self.spark, settings):

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from reelkin.defaults import LIST_LENGTH, MIN_ACTIVITY, TWIN_THRESHOLD
 from reelkin.functions.similarity import Banding, jaccard, n_shared
 from reelkin.operators.copies import CopyGroups
-from reelkin.operators.feed import rate_deliveries, rate_events
+from reelkin.operators.feed import rate_deliveries
 from reelkin.operators.joins import lookup_join
 from reelkin.operators.minhash import band_buckets, bucket_matches, signatures_of_sets
 from reelkin.operators.ordering import top_per_group
-from reelkin.operators.ratings import distinct_keys, distinct_links, movie_sets, newest_rows
-from reelkin.sources.artifacts import INDEX_SCHEMA
-from reelkin.sources.commits import KeyedTable
+from reelkin.operators.ratings import distinct_keys, movie_sets
+from reelkin.sources.artifacts import INDEX_KEYS, INDEX_SCHEMA
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.scratch import materialize, scratch_scope
 from reelkin.sources.sets_table import SetsTable
 from reelkin.streaming.runner import StreamJob
+from reelkin.streaming.state import growing_sets, newest_events
 
 # A generous layout. It finds a twin at Jaccard 0.5 with chance 0.79, and one at 0.7 with 0.999.
 MATCH_BANDING = Banding(24, 4)
@@ -25,41 +26,42 @@ MATCH_HASHES = MATCH_BANDING.n_bands * MATCH_BANDING.band_size
 
 
 class UserSets(StreamJob):
-    """Keep each user's set of rated movies current. A batch writes only the sets that it changes."""
+    """Keep each user's set of rated movies current. A batch reads and writes only its own users' sets."""
 
     inputs = ("ratings",)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.sets = SetsTable(spark, f"{path}/sets")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return growing_sets(stream).where(f"n_movies >= {MIN_ACTIVITY}")
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.sets.upsert(self.sets.grown_by(batch, before=number), number)
+        self.sets.upsert(batch, number, one_per_key=True)
 
     def result(self) -> DataFrame:
         """``user_id, n_movies, movie_ids`` of the users who have enough movies for a twin search."""
-        return self.sets.read().where(f"n_movies >= {MIN_ACTIVITY}")
+        return self.sets.read()
 
 
 class RecentHistories(StreamJob):
     """Keep each user's newest rating events; a late event takes the place that its time earns."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str, k: int = LIST_LENGTH):
         super().__init__(spark, path)
         self.k = k
         schema = "user_id bigint, events array<struct<ts: bigint, movie_id: bigint, event_id: bigint>>"
         self.histories = KeyedTable(spark, f"{path}/histories", schema, ["user_id"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return newest_events(rate_deliveries(stream), self.k)
+
     def apply(self, batch: DataFrame, number: int) -> None:
-        order = ("ts", "movie_id", "event_id")
-        newest = newest_rows(rate_events(batch).drop("rating").dropna(), self.k, order)
-        arrivals = materialize(newest.groupBy("user_id").agg(F.collect_list(F.struct(*order)).alias("new")))
-        known = self.histories.read(before=number, matching=arrivals.select("user_id"))
-        merged = "sort_array(array_union(new, coalesce(events, array())), false)"
-        histories = arrivals.join(known, "user_id", "left").selectExpr(
-            "user_id", f"slice({merged}, 1, {self.k}) AS events"
-        )
-        self.histories.upsert(histories, number)
+        self.histories.upsert(batch, number, one_per_key=True)
 
     def result(self) -> DataFrame:
         """``user_id, pos, event_id, movie_id, ts`` with ``pos`` 1 for a user's newest event."""
@@ -72,46 +74,43 @@ class RecentHistories(StreamJob):
 class TwinMatches(StreamJob):
     """As new accounts rate movies, keep the established user whom each most resembles.
 
-    Call `index_history` once before the first start. Whenever an account's set grows it is looked
-    up in the index, and its candidates are compared on their exact sets. A batch opens only the
-    shards that hold its users, their buckets and their candidates.
+    Call `index_history` once before the first start. The feed's sets grow in the state store.
+    Whenever an account rates, it is looked up in the index, and its candidates are compared on their
+    exact sets. Users, buckets and candidates are all fetched by key from sorted tables.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str, threshold: float = TWIN_THRESHOLD):
         super().__init__(spark, path)
         self.threshold = threshold
-        self.sets = SetsTable(spark, f"{path}/sets")
         schema = "user_id bigint, n_movies bigint, twin_id bigint, jaccard double"
         self.matches = KeyedTable(spark, f"{path}/matches", schema, ["user_id"])
         self._known_sets = SetsTable(spark, f"{path}/established/sets")
         self._known_users = KeyedTable(spark, f"{path}/established/users", "user_id bigint", ["user_id"])
-        self._index = KeyedTable(
-            spark, f"{path}/established/index", INDEX_SCHEMA, ["bucket", "user_id"], shard_by=["bucket"]
-        )
+        self._index = KeyedTable(spark, f"{path}/established/index", INDEX_SCHEMA, INDEX_KEYS)
 
     def index_history(self, ratings: DataFrame) -> TwinMatches:
         """Index the established users, unless that is done. Of equal sets only the first is needed."""
         if not self._known_users.exists():
             with scratch_scope(self.spark):
                 groups = CopyGroups(movie_sets(ratings)).groups
-                self._known_sets.upsert(groups.selectExpr("group_id AS user_id", "n_movies", "movie_ids"), 0)
+                firsts = groups.selectExpr("group_id AS user_id", "n_movies", "movie_ids")
+                self._known_sets.upsert(firsts, 0, one_per_key=True)
                 signatures = signatures_of_sets(self._known_sets.read().drop("n_movies"), MATCH_HASHES)
-                self._index.upsert(band_buckets(signatures, MATCH_BANDING), 0)
-                self._known_users.upsert(distinct_keys(ratings, "user_id"), 0)
+                self._index.upsert(materialize(band_buckets(signatures, MATCH_BANDING)), 0, one_per_key=True)
+                self._known_users.upsert(distinct_keys(ratings, "user_id"), 0, one_per_key=True)
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self._known_users.exists():
             raise RuntimeError("Twin matches need the rating history before their first start.")
-        return rate_deliveries(stream)
+        return growing_sets(rate_deliveries(stream)).where(f"n_movies >= {MIN_ACTIVITY}")
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        links = materialize(distinct_links(batch))
-        established = self._known_users.read(matching=materialize(distinct_keys(links, "user_id")))
-        newcomers = lookup_join(links, materialize(established), "user_id", "left_anti")
-        grown = self.sets.grown_by(newcomers, before=number)
-        self.sets.upsert(grown, number)
-        self.matches.upsert(self._best_matches(grown.where(f"n_movies >= {MIN_ACTIVITY}")), number)
+        established = materialize(self._known_users.read(matching=batch.select("user_id")))
+        newcomers = materialize(lookup_join(batch, established, "user_id", "left_anti"))
+        self.matches.upsert(self._best_matches(newcomers), number, one_per_key=True)
 
     def _best_matches(self, sets: DataFrame) -> DataFrame:
         probes = band_buckets(signatures_of_sets(sets, MATCH_HASHES), MATCH_BANDING)

@@ -35,35 +35,19 @@ def test_a_job_that_stops_within_a_batch_resumes_exactly(spark, odd_dir, odd_tab
         inboxes = (read_stream(spark, str(tmp_path / name), name) for name in job_type.inputs)
         return job_type(spark, str(tmp_path / "job")).catch_up(*inboxes)
 
-    def append_and_stop(*arguments, append=CommitLog.append):
-        append(*arguments)
+    def commit_and_stop(*arguments, commit=CommitLog.commit):
+        commit(*arguments)
         raise RuntimeError("stopped after the first write")
 
     deliver(1)
     catch_up()
     deliver(0)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(CommitLog, "append", append_and_stop)
+        patch.setattr(CommitLog, "commit", commit_and_stop)
         catch_up()
     assert_matches_sql(catch_up().drop("arrived_ts"), STATEMENTS[job_type], odd_dir)
 
 
-def test_a_small_batch_opens_only_some_of_what_a_job_has_stored(spark, odd_dir, tmp_path, monkeypatch):
-    job = UserSets(spark, str(tmp_path))
-    job.apply(spark.read.parquet(table_path(odd_dir, "ratings")), 0)
-    stored, opened, read_folders = set(job.sets.read().inputFiles()), set(), CommitLog.read_folders
-
-    def recording(log, folders):
-        rows = read_folders(log, folders)
-        opened.update(rows.inputFiles())
-        return rows
-
-    monkeypatch.setattr(CommitLog, "read_folders", recording)
-    job.apply(spark.sql("SELECT 50L AS user_id, 123456L AS movie_id"), 1)
-    assert len(stored & opened) == 1 < len(stored)
-    assert 123_456 in job.result().where("user_id = 50").first().movie_ids
-
-
 def test_a_list_is_hit_from_the_second_it_is_served_to_just_under_a_week_later(spark, tmp_path):
     served, week = 1_000_000, 604_800
     lists = [(1, 5, "chart", served, [{"movie_id": movie, "score": 1.0} for movie in (10, 11, 12, 13)])]
