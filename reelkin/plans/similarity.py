@@ -72,7 +72,7 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def lsh_bucket_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a similarity index of the users, and show how crowded each user's buckets are."""
     index = twin_index.build_index(spark, table_path(data_dir, "ratings"), scratch_path(spark, "index"))
-    return minhash.describe_buckets(index.buckets)
+    return minhash.describe_buckets(index.read("entries"))
 
 
 def lsh_index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ import pytest
 
 from reelkin.cli import main
 from reelkin.functions.similarity import Banding
+from reelkin.jobs import twin_index
 from reelkin.operators import minhash
 from reelkin.operators.ratings import distinct_links
 from reelkin.plans import similarity
 from reelkin.plans.sql_views import TWINS
 from reelkin.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.costs import bytes_read, stored_bytes
 from tests.made_up import GUEST, sets_of
 
 
@@ -153,3 +155,31 @@ def test_the_index_finds_close_twins_and_estimates_them_well(spark, sample_dir):
     errors = [abs(found[a, b] - jaccard) for a, b, jaccard in twins if (a, b) in found]
     assert mean(errors) <= 0.06
     assert np.quantile(errors, 0.99) <= 0.25
+
+
+def test_active_users_find_their_close_twins_and_few_strangers(spark, sample_dir):
+    history = rows_of(run_sql("SELECT user_id, movie_id FROM ratings", sample_dir))
+    rated = "SELECT user_id, movie_id FROM rating_feed WHERE event_kind = 'rate' AND movie_id IS NOT NULL"
+    fresh = rows_of(run_sql(rated, sample_dir))
+    stored, active = sets_of(history), dict(fresh)
+    truth = {
+        (user, other): len(own & theirs) / (len(own) + len(theirs) - len(own & theirs))
+        for user, own in sets_of(fresh + [link for link in history if link[0] in active]).items()
+        for other, theirs in stored.items()
+        if other != user
+    }
+    found = {row[:2]: row[2] for row in rows_of(similarity.lsh_index_lookup(spark, sample_dir))}
+    assert all(found[pair] == 1 for pair, jaccard in truth.items() if jaccard == 1)
+    assert mean(pair in found for pair, jaccard in truth.items() if jaccard >= 0.7) >= 0.9
+    assert np.mean([pair in found for pair, jaccard in truth.items() if jaccard < 0.1]) <= 0.01
+    assert mean(abs(score - truth[pair]) <= 0.25 for pair, score in found.items()) >= 0.99
+
+
+def test_twenty_probes_read_a_small_share_of_a_stored_index(spark, tmp_path):
+    links = spark.range(200_000 * 5).selectExpr("id div 5 AS user_id", "id AS movie_id")
+    links.selectExpr("*", "3D AS rating").write.parquet(f"{tmp_path}/ratings")
+    index = twin_index.build_index(spark, f"{tmp_path}/ratings", f"{tmp_path}/index")
+    probes = links.where("user_id % 10000 = 1").selectExpr("-user_id AS user_id", "movie_id")
+    expected = [(-user, user, 1.0) for user in range(1, 200_000, 10_000)]
+    n_bytes = bytes_read(spark, lambda: assert_same_rows(index.look_up(probes), expected))
+    assert n_bytes < stored_bytes(tmp_path / "index") / 20
