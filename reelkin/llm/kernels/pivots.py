@@ -16,8 +16,10 @@ from reelkin.llm.kernels.arrays import flat_values
 # Bounds are loosened by this share of the largest distance, several times what float32 can lose.
 ROUNDING = 1e-6
 
-# Below this, sums of products of integers are exact in float32.
-_EXACT_FLOAT32 = 1 << 24
+# Below these, sums of products of integers are exact in float32 and in float64.
+_EXACT_FLOAT32, _EXACT_FLOAT64 = 1 << 24, 1 << 52
+
+_unbounded_integers = np.frompyfunc(int, 1, 1)
 
 _FIRST_STEP = 32
 
@@ -27,13 +29,13 @@ NO_FLOOR = np.iinfo(np.int64).min
 def padded_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Integer vectors as the rows of a matrix; shorter ones end in zeros."""
     values, offsets = flat_values(vectors)
-    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
     return matrix
 
 
 def _distances(matrix: np.ndarray, point: np.ndarray) -> np.ndarray:
-    gaps = (matrix - point).astype(np.float64)
+    gaps = matrix - point
     return np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
 
 
@@ -57,8 +59,12 @@ def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
 
 
 def pivot_distances(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The pivot table: a row for each vector and a column for each pivot."""
-    return np.stack([_distances(matrix, pivot) for pivot in pivots], axis=1).astype(np.float32)
+    """The pivot table: a row for each vector and a column for each pivot.
+
+    Distances end at the largest float32. That only brings them closer together, so bounds stay valid.
+    """
+    table = np.stack([_distances(matrix, pivot) for pivot in pivots], axis=1)
+    return table.clip(max=np.finfo(np.float32).max).astype(np.float32)
 
 
 def pivot_cells(table: np.ndarray, depth: int = 6) -> np.ndarray:
@@ -69,7 +75,7 @@ def pivot_cells(table: np.ndarray, depth: int = 6) -> np.ndarray:
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     """Each row's inner product with itself."""
-    return np.einsum("ij,ij->i", matrix, matrix).astype(np.float64)
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
 
 
 class Matches(NamedTuple):
@@ -86,7 +92,7 @@ class Shard:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self.ids = ids
         self.norms = squared_lengths(vectors)
-        self.vectors, self.short_vectors = vectors, vectors.astype(np.float32)
+        self.vectors = vectors.astype(np.float32 if self.norms.max() < _EXACT_FLOAT32 else np.float64)
         self.by_pivot = np.ascontiguousarray(distances.T)
         self.largest_norm, self.farthest = self.norms.max(), float(distances.max())
 
@@ -98,6 +104,15 @@ class Shard:
         bounds = np.maximum(bounds.astype(np.float64) - slack, 0)
         return ((norm + self.norms) * (1 + ROUNDING**2) - bounds**2) / 2
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray, norm: float) -> np.ndarray:
+        """Exact inner products, in the narrowest arithmetic that the vectors' lengths allow."""
+        vectors, largest = self.vectors.take(rows, axis=0), max(norm, self.largest_norm)
+        if largest < _EXACT_FLOAT32:
+            return (vectors @ query.astype(np.float32)).astype(np.int64)
+        if max(norm, self.norms.take(rows).max()) < _EXACT_FLOAT64:
+            return (vectors @ query.astype(np.float64)).astype(np.int64)
+        return _unbounded_integers(vectors) @ _unbounded_integers(query)
+
     def search(
         self, query: np.ndarray, distances: np.ndarray, k: int, skip_id: int | None, floor: int = NO_FLOOR
     ) -> Matches:
@@ -105,24 +120,22 @@ class Shard:
 
         `floor` is a k-th score that is known from other shards; nothing below it is returned.
         """
-        norm = float(query @ query)
+        [norm], floor = squared_lengths(query[None]), -np.inf if floor == NO_FLOOR else floor
         caps = self._score_caps(norm, distances)
         hopeful = np.flatnonzero(caps >= floor)
         order = hopeful[np.argsort(-caps[hopeful])]
         if skip_id is not None:
             order = order[self.ids[order] != skip_id]
-        vectors = self.short_vectors if max(norm, self.largest_norm) < _EXACT_FLOAT32 else self.vectors
-        query = query.astype(vectors.dtype)
 
         ids, scores, done = np.empty(0, np.int64), np.empty(0, np.int64), 0
-        while done < len(order) and caps[order[done]] >= floor:
+        while done < len(order) and caps[order[done]] >= float(floor):
             step = order[done : 2 * done + _FIRST_STEP]
             done += len(step)
-            found = (vectors.take(step, axis=0) @ query).astype(np.int64)
+            found = self._scores(step, query, norm)
             rivals = found >= floor
             ids, scores = np.append(ids, self.ids[step[rivals]]), np.append(scores, found[rivals])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
             if len(ids) == k:
-                floor = scores[-1]
+                floor = int(scores[-1])
         return Matches(ids, scores, done)

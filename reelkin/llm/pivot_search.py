@@ -38,30 +38,26 @@ from reelkin.sources.scratch import materialize
 TILE_VALUES = 1 << 22
 TILE_ROWS = 1 << 14
 
-# Vectors whose squared lengths stay below this have inner products that fit 64 bits.
-MAX_SQUARED_LENGTH = 9e18
-
-_MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+# A score beyond 64 bits is clipped, and has the ``excess`` 1 or -1.
+_MATCHES = "query_id bigint, vec_id bigint, score bigint, excess bigint"
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id, vector``: each component x of ``embedding`` as the integer ``floor(scale * x)``.
 
-    Left out are rows with a null id or vector, a null or non-finite component, or components so
-    large that a score would not fit 64 bits. Other columns are ignored.
+    The integers are held as doubles, which is exact however large they are. Left out are only rows
+    with a null id or vector, or a null or non-finite component. Other columns are ignored.
     """
-    scaled = embeddings.select(
-        F.col("vec_id").cast("long"),
-        F.transform("embedding", lambda x: x.cast("double") * scale).alias("vector"),
+    finite = "forall(embedding, x -> abs(double(x)) < double('inf'))"
+    scaled = f"transform(embedding, x -> double(x) * {scale})"
+    return embeddings.where(f"vec_id IS NOT NULL AND {finite}").selectExpr(
+        "bigint(vec_id) AS vec_id", f"transform({scaled}, x -> rint(x) - int(rint(x) > x)) AS vector"
     )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    usable = scaled.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     whole = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return whole.groupBy("vec_id").agg(F.min(F.col("vector").cast("array<bigint>")).alias("vector"))
+    return whole.groupBy("vec_id").agg(F.min(F.col("vector").cast("array<double>")).alias("vector"))
 
 
 def _width(vectors: DataFrame) -> int:
@@ -83,7 +79,7 @@ def _by_cell(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
     # Components beyond the longest indexed vector add nothing to any score.
     fitting = vectors.select("vec_id", F.slice("vector", 1, pivots.shape[1]).alias("vector"))
-    schema = "vec_id bigint, vector array<bigint>, distances array<float>, norm double, cell bigint"
+    schema = "vec_id bigint, vector array<double>, distances array<float>, norm double, cell bigint"
     return number_rows(map_slices(fitting, measure, schema), ["cell", "vec_id"])
 
 
@@ -147,7 +143,7 @@ class PivotIndex:
         vectors = materialize(_one_per_id(vectors))
         sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
         matrix = padded_matrix(sample.combine_chunks(), _width(vectors))
-        pivots = choose_pivots(matrix, n_pivots) if len(matrix) else np.zeros((1, 1), np.int64)
+        pivots = choose_pivots(matrix, n_pivots) if len(matrix) else np.zeros((1, 1))
         return cls(pivots, _in_parts(_by_cell(vectors, pivots), "shard", _tile_rows(pivots)))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -158,13 +154,14 @@ class PivotIndex:
     def load(cls, spark: SparkSession, path: str) -> PivotIndex:
         """Read an index that `save` wrote."""
         tables, settings = read_published(spark, path)
-        return cls(np.array(settings["pivots"], np.int64), tables["vectors"])
+        return cls(np.array(settings["pivots"], np.float64), tables["vectors"])
 
     def search(self, queries: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
         """``query_id, rank, vec_id, score``: the `k` highest inner products of each query, exactly.
 
         Ties go to the smaller ``vec_id``. With `skip_own`, the row that has the query's id is no
         candidate. A query gets fewer rows if there are fewer candidates, and none if there is none.
+        Reading the result fails if one of its scores does not fit 64 bits.
         """
         if k < 1:
             raise ValueError("k must be at least 1.")
@@ -177,7 +174,7 @@ class PivotIndex:
         tiles = _tiles(self.table, queries, n_blocks, len(self.pivots))
 
         def best(matches: DataFrame) -> DataFrame:
-            return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
+            return top_per_group(matches, ["query_id"], [F.desc("excess"), F.desc("score"), "vec_id"], k)
 
         unbounded = queries.withColumn("floor", F.lit(NO_FLOOR))
         near = materialize(best(self._matches(tiles.where("is_home"), unbounded, k, skip_own)))
@@ -186,7 +183,9 @@ class PivotIndex:
         bounded = materialize(bounded.withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR))))
         far = self._matches(_within_reach(tiles.where("NOT is_home"), bounded), bounded, k, skip_own)
         ranked = best(near.drop("pos").unionByName(far))
-        return ranked.select("query_id", F.col("pos").cast("int").alias("rank"), "vec_id", "score")
+        overflow = "raise_error(printf('The score of %d for %d does not fit 64 bits.', vec_id, query_id))"
+        score = f"if(excess = 0, score, {overflow}) AS score"
+        return ranked.selectExpr("query_id", "int(pos) AS rank", "vec_id", score)
 
     def _matches(self, tiles: DataFrame, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
         """In each of the stored `tiles`, every query's `k` best candidates that reach its ``floor``."""
@@ -197,7 +196,10 @@ class PivotIndex:
             for query_id, vector, distances, floor in zip(*_arrays(block, width), block["floor"].to_pylist()):
                 found = shard.search(vector, distances, k, query_id if skip_own else None, floor)
                 rows.append((np.full(len(found.ids), query_id), found.ids, found.scores))
-            return pa.table([np.concatenate(column) for column in zip(*rows)], schema=_MATCHES)
+            query_ids, ids, exact = map(np.concatenate, zip(*rows))
+            scores = exact.clip(NO_FLOOR, ~NO_FLOOR)
+            columns = [query_ids, ids, scores.astype(np.int64), np.sign(exact - scores).astype(np.int64)]
+            return pa.table(columns, ["query_id", "vec_id", "score", "excess"])
 
         n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tasks, tile = max(1, min(n_tasks, tiles.count())), ["shard", "block"]
@@ -205,4 +207,4 @@ class PivotIndex:
             lookup_join(rows, tiles.select(tile), part).repartition(n_tasks, *tile).groupBy(tile)
             for rows, part in zip((self.table, queries), tile)
         )
-        return shards.cogroup(blocks).applyInArrow(search_tile, "query_id long, vec_id long, score long")
+        return shards.cogroup(blocks).applyInArrow(search_tile, _MATCHES)

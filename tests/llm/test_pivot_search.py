@@ -6,6 +6,7 @@ from operator import mul
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from reelkin.llm import pivot_search, queries
 from reelkin.llm.kernels.pivots import Shard, choose_pivots, pivot_distances
@@ -41,8 +42,8 @@ def test_odd_vectors_in_many_tiles_equal_brute_force(spark, tmp_path, monkeypatc
     monkeypatch.setattr(pivot_search, "TILE_ROWS", 40)
     rng = np.random.default_rng(2)
     usable = {n: (rng.integers(-2, 3, 3) / 4).tolist() for n in range(-100, 101)}
-    usable |= {150: [], 200: [0.5] * 7, 2**62: [-0.001, 4096.0], 201: [0.0, 0.0, 0.0]}
-    unusable = [(250, None), (300, [1.0, None]), (350, [math.nan]), (7000, [math.inf]), (400, [1e30])]
+    usable |= {150: [], 200: [0.5] * 7, 2**62: [-0.001, 4096.0], 201: [0.0, 0.0, 0.0], 400: [2e7]}
+    unusable = [(250, None), (300, [1.0, None]), (350, [math.nan]), (7000, [math.inf])]
     repeats = [(0, usable[0]), (200, [9.0]), (None, [1.0, 1.0])]
     data_dir = write_tables(tmp_path, embeddings=[*usable.items(), *unusable, *repeats])
 
@@ -83,6 +84,17 @@ def test_a_query_gets_all_candidates_if_they_are_few(spark, tmp_path):
     assert_same_rows(queries.top_inner_products(spark, data_dir), [(0, 1, 1, -65_536)])
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_must_fit(spark, tmp_path):
+    huge = 2.0**126
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [huge, 1.0, -huge]), (2, [2e7, 0.0, 0.0]), (3, [-huge, 0.0, 0.0])]
+    embeddings = corpus.table(spark, tmp_path, "embeddings", rows)
+    index = pivot_search.PivotIndex.build(pivot_search.quantize(embeddings))
+    query = index.table.where("vec_id = 0")
+    assert_same_rows(index.search(query, 2), [(0, 1, 2, 65_536 * 20_000_000), (0, 2, 1, 65_536)])
+    with pytest.raises(PySparkException, match="score of 3 for 0 does not fit"):
+        index.search(query, 3).collect()
+
+
 def test_the_sample_embeddings_match_the_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW embeddings AS FROM '{sample_dir}/embeddings.parquet'")
