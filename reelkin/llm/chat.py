@@ -13,11 +13,15 @@ Roles and texts have ``&``, ``<`` and ``>`` escaped, so they can never pass for
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin.operators import joins
+from reelkin.operators.joins import KeyLayout, lookup_join, spread
+from reelkin.sources.scratch import materialize
+
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -31,9 +35,12 @@ PART_FIELDS = {
 TURN_START = "<turn "
 TURN_END = "</turn>\n"
 
-# The turn numbers that one output row covers.
+# The messages in one output row.
 SEGMENT_TURNS = 256
 
+# A conversation with more text than this, or with the rows of a hot key, is shared between tasks.
+LONG_CONVERSATION_BYTES = 16 << 20
+
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 
 
@@ -122,42 +129,68 @@ def _complete_parts(messages: DataFrame) -> Column:
     return F.coalesce(F.transform("parts", complete), F.array())
 
 
-def _ordered_pieces(messages: DataFrame, visitor: PartVisitor) -> DataFrame:
-    """A row for each piece, with its message's number in the segment and its own within the message."""
-    role = F.coalesce("role", F.lit(""))
-    segment = F.expr(f"turn DIV {SEGMENT_TURNS}").alias("segment")
-    messages = messages.select("conv_id", segment, "turn", role.alias("role"), "parts")
-    by_turn = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "parts")
+def _by_conversation(messages: DataFrame) -> KeyLayout:
+    """The messages of each usual conversation in one task, and those of the long ones as they lay."""
+    n_bytes = F.aggregate("parts.text", F.lit(0), lambda n, text: n + F.zeroifnull(F.octet_length(text)))
+    # Unlike the id itself, a struct of it equals itself when the id is null.
+    keyed = messages.withColumn("key", F.struct("conv_id"))
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n_rows"), F.sum(n_bytes).alias("n_bytes"))
+    too_long = f"n_rows > {joins.HOT_KEY_ROWS} OR n_bytes > {LONG_CONVERSATION_BYTES}"
+    long_ones = materialize(sizes.where(too_long).select("key"))
+    if long_ones.isEmpty():
+        return KeyLayout("conv_id", spread(messages, "conv_id"), None)
+    usual, hot = (lookup_join(keyed, long_ones, "key", how).drop("key") for how in ("left_anti", "left_semi"))
+    return KeyLayout("conv_id", spread(usual, "conv_id"), hot)
+
+
+def _reading_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.col("role"), F.col("parts")]
+
+
+def _numbered(visitor: PartVisitor, messages: DataFrame, *within: str) -> DataFrame:
+    """Each message's ``pieces``, its ``position`` from 1, and the ``placeholders`` before it."""
     pieces = F.concat(
-        F.array(_piece("start", F.lit(1), F.concat(F.lit(TURN_START), escape(role), F.lit(">")))),
-        F.flatten(F.transform(_complete_parts(messages), lambda part: visitor.visit(part))),
+        F.array(_piece("start", F.lit(1), F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(">")))),
+        F.flatten(F.transform("parts", lambda part: visitor.visit(part))),
         F.array(_piece("end", F.lit(1), F.lit(TURN_END))),
     )
-    numbered = messages.withColumn("message", F.row_number().over(by_turn))
-    keys = ["conv_id", "segment", "message", "role"]
-    return numbered.select(*keys, F.posexplode(pieces)).select(*keys, "pos", "col.*")
-
+    in_order = Window.partitionBy("conv_id", *within).orderBy(*_reading_order())
+    so_far = F.sum("n_own").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        messages.withColumn("pieces", pieces)
+        .withColumn("n_own", F.expr("size(filter(pieces, piece -> piece.text IS NULL))"))
+        .withColumns({"position": F.row_number().over(in_order), "placeholders": so_far - F.col("n_own")})
+    )
 
-def format_conversations(
-    messages: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant"
-) -> DataFrame:
-    """Format the rows ``conv_id, turn, role, parts`` with one shuffle. Other columns are ignored.
 
-    Gives ``conv_id, segment, n_turns, formatted, loss_spans, attachments, n_tokens``. A segment covers
-    `SEGMENT_TURNS` turn numbers, so most conversations are one row and an endless one is many; its
-    rows in the order of ``segment``, null last, make the whole. ``loss_spans`` mark the text parts of
-    the `trained_role`, and ``attachments`` the placeholders with their ``uri`` and expanded
-    ``n_tokens``. Positions count code points from 0.
+def _numbered_in_ranges(visitor: PartVisitor, messages: DataFrame) -> DataFrame:
+    """`_numbered` across tasks: within ranges of the sorted messages, plus the totals of earlier ranges.
 
-    A null role, text or array of parts is empty. Rows with a null ``conv_id`` are one conversation,
-    and those with a null turn its null segment. Rows that share a turn all stay, by role and content.
+    A serial number tells equal messages apart, so that any number of them spread over ranges too.
     """
-    so_far = Window.partitionBy("conv_id", "segment").orderBy("message", "pos")
+    distinct = materialize(messages.withColumn("serial", F.monotonically_increasing_id()))
+    ranges = distinct.repartitionByRange("conv_id", *_reading_order(), "serial")
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    numbered = materialize(_numbered(visitor, spread(ranges, "range"), "range").drop("parts"))
+
+    totals = {"position": F.count("*"), "placeholders": F.sum("n_own")}
+    by_range, key = Window.partitionBy("conv_id").orderBy("range"), F.struct("conv_id", "range").alias("key")
+    earlier = F.struct(*((F.sum(own).over(by_range) - own).alias(name) for name, own in totals.items()))
+    shifts = numbered.groupBy("conv_id", "range").agg(earlier.alias("earlier")).select(key, "earlier")
+    rows = lookup_join(numbered.select("*", key), materialize(shifts), "key")
+    return rows.withColumns({name: F.col(name) + F.col("earlier")[name] for name in totals})
+
+
+def _segments(trained_role: str, numbered: DataFrame) -> DataFrame:
+    keys = ["conv_id", "position", "placeholders", "role"]
+    so_far = Window.partitionBy("conv_id", "segment").orderBy("position", "pos")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
     is_placeholder = F.col("text").isNull()
+    number = F.first("placeholders").over(so_far) + F.count_if(is_placeholder).over(so_far)
     pieces = (
-        _ordered_pieces(messages, visitor)
-        .withColumn("number", F.when(is_placeholder, F.count_if(is_placeholder).over(so_far)))
+        numbered.select(*keys, F.posexplode_outer("pieces"))
+        .selectExpr(*keys, f"(position - 1) DIV {SEGMENT_TURNS} AS segment", "pos", "col.*")
+        .withColumn("number", F.when(is_placeholder, number))
         .withColumn("text", F.coalesce("text", F.format_string("<%s %d>", "kind", "number")))
         .withColumn("length", F.length("text"))
         .withColumn("start", (F.sum("length").over(so_far) - F.col("length")).cast("int"))
@@ -169,7 +202,7 @@ def format_conversations(
     is_written = F.col("length") > 0
     is_trained = is_written & (F.col("kind") == "text") & (F.col("role") == trained_role)
     return pieces.groupBy("conv_id", "segment").agg(
-        F.max("message").cast("long").alias("n_turns"),
+        F.count_if(F.col("pos") == 0).alias("n_turns"),
         F.array_join(in_order(is_written, "text")["text"], "").alias("formatted"),
         in_order(is_trained, "length").alias("loss_spans"),
         in_order(F.isnotnull("number"), "length", "number", "kind", "uri", "n_tokens").alias("attachments"),
@@ -177,6 +210,34 @@ def format_conversations(
     )
 
 
+def formatted_layout(
+    messages: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant"
+) -> KeyLayout:
+    """The rows of `format_conversations`, with those of the usual conversations still lying together."""
+    role, parts = F.coalesce("role", F.lit("")), _complete_parts(messages)
+    layout = _by_conversation(messages.select("conv_id", "turn", role.alias("role"), parts.alias("parts")))
+    numbered = layout.map(partial(_numbered, visitor), partial(_numbered_in_ranges, visitor))
+    return numbered.map(partial(_segments, trained_role))
+
+
+def format_conversations(
+    messages: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant"
+) -> DataFrame:
+    """Format stored rows ``conv_id, turn, role, parts``. Other columns are ignored.
+
+    Gives ``conv_id, segment, n_turns, formatted, loss_spans, attachments, n_tokens``. A segment holds
+    `SEGMENT_TURNS` messages, whatever their turn numbers, so most conversations are one row. The rows of
+    a longer one, in the order of ``segment``, make the whole, and its placeholders are numbered through.
+    ``loss_spans`` mark the text parts of the `trained_role`, and ``attachments`` the placeholders with
+    their ``uri`` and expanded ``n_tokens``. Positions count a row's code points from 0.
+
+    A null role, text or array of parts is empty. Rows with a null ``conv_id`` are one conversation,
+    and a null turn comes last. Rows that share a turn all stay, by role and content. Usual conversations
+    are shuffled once; a very long one is formatted by many tasks.
+    """
+    return formatted_layout(messages, visitor, trained_role).rows
+
+
 def read_turns(formatted: Column | str = "formatted") -> Column:
     """The ``role, text`` of each turn in a formatted string, unescaped and without the placeholders."""
 
@@ -231,6 +292,6 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     n_tokens``, with the digests of the transcript and of the trained text. Here, unlike in formatting,
     a conversation is one row; `chat_audit.round_trip_digests` also takes those too long for that.
     """
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", "transcript", "trained")))
+    ordered = F.sort_array(F.collect_list(F.struct("segment", "transcript", "trained")))
     digests = (F.sha2(F.array_join(ordered[text], ""), 256) for text in ("transcript", "trained"))
     return conversation_totals(read_back(segments), *digests)

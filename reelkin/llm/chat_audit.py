@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm import chat
 from reelkin.llm.tasks import Slices, map_partitions
-from reelkin.operators.joins import KeyLayout, spread
+from reelkin.operators.joins import spread
 from reelkin.sources.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def _running_digests(parts: Slices) -> Iterator[list]:
 def _streamed_digests(segments: DataFrame) -> DataFrame:
     """`chat.conversation_digests` without ever holding more than a slice of a conversation."""
     read_back = materialize(chat.read_back(segments))
-    in_order = spread(read_back, "conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    in_order = spread(read_back, "conv_id").sortWithinPartitions("conv_id", "segment")
     texts = in_order.selectExpr("conv_id", "binary(transcript) AS transcript", "binary(trained) AS trained")
     id_type = segments.schema["conv_id"].dataType.simpleString()
     digests = map_partitions(texts, _running_digests, f"conv_id {id_type}, turns string, loss string")
@@ -48,5 +48,4 @@ def round_trip_digests(messages: DataFrame) -> DataFrame:
     The messages of a usual conversation are shuffled once, for both steps. Nulls, ties, repeated rows
     and other columns fare as in `chat.format_conversations`, and an empty table gives no rows.
     """
-    layout = KeyLayout.of(messages.select("conv_id", "turn", "role", "parts"), "conv_id")
-    return layout.map(chat.format_conversations).map(chat.conversation_digests, _streamed_digests).rows
+    return chat.formatted_layout(messages).map(chat.conversation_digests, _streamed_digests).rows

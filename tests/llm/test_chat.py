@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm import chat
 from reelkin.llm.chat_audit import round_trip_digests
+from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, table, words
 
@@ -37,6 +38,7 @@ def test_odd_conversations_are_read_back_exactly(spark, tmp_path, size, request,
         1: [(role, text) for text in texts for role in ("user", "assistant")],
         2: [(role, "hello") for role in [None, "", "two\nlines", *LOOKS_LIKE_MARKUP]],
         3: [("assistant", f"turn {n}") for n in range(3 * chat.SEGMENT_TURNS)],
+        -7: [(role, LOOKS_LIKE_MARKUP[2]) for role in ("user", "assistant")],
         None: [("user", "no id"), ("assistant", "none")],
     }
     rows = [(n, at - 300, *turn) for n, turns in conversations.items() for at, turn in enumerate(turns)]
@@ -84,6 +86,31 @@ def test_typed_parts_become_ordered_placeholders_with_their_token_counts(spark):
     assert (row.trained, row.n_turns, row.n_tokens) == ("é&!", 4, markers + texts + 2_090)
 
 
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_segments_follow_positions_and_placeholders_are_numbered_through(spark, size, request):
+    if size == "large":
+        request.getfixturevalue("as_if_large")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    turns = {1: range(600), 2: [0, 1_000, 2_000], 3: [None] * 600, None: [5] * 300}
+    image = [("image", *[None] * 6)]
+    rows = [(conv_id, turn, "user", image * 2) for conv_id, own in turns.items() for turn in own]
+    segments = chat.format_conversations(materialize(session.createDataFrame(rows, MESSAGES)))
+    expected = []
+    for conv_id, own in turns.items():
+        texts = [f"<turn user><image {2 * n + 1}><image {2 * n + 2}></turn>\n" for n in range(len(own))]
+        for start in range(0, len(texts), chat.SEGMENT_TURNS):
+            part = texts[start : start + chat.SEGMENT_TURNS]
+            expected.append((conv_id, start // chat.SEGMENT_TURNS, len(part), "".join(part)))
+    assert_same_rows(segments.select(segments.columns[:4]), expected)
+
+
+def test_few_turns_with_much_text_make_a_conversation_long(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chat, "LONG_CONVERSATION_BYTES", 100)
+    layout = chat.formatted_layout(messages_of(spark, tmp_path, [(1, 0, "user", "é" * 51), (2, 0, "user")]))
+    assert [part.first().conv_id for part in (layout.hot, layout.usual)] == [1, 2]
+
+
 def test_a_visitor_can_be_taught_a_further_type(spark):
     @dataclass(frozen=True)
     class WithVideo(chat.PartVisitor):
