@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.arrays import binary_column, flat_bytes, list_column, offsets_of
 from reelkin.llm.kernels.pair_merging import MergeTable
-from reelkin.llm.kernels.piece_cache import PieceCache
+from reelkin.llm.kernels.piece_cache import ID_TYPE, PieceCache
 from reelkin.llm.kernels.pretokenize import split_pieces
+from reelkin.llm.kernels.sections import Rejoined, sections
 from reelkin.llm.rows import whole_text
 from reelkin.llm.tasks import Slices, column_function, map_partitions
 
@@ -61,7 +62,8 @@ class ByteBpe:
         """``doc_id, ids, offsets`` for each row of ``doc_id, text``, whatever its id or length.
 
         ``offsets`` holds where each token starts among the text's UTF-8 bytes. A null or empty text
-        has no tokens, repeated rows are repeated, and other columns are ignored.
+        has no tokens, repeated rows are repeated, and other columns are ignored. A long text is worked
+        through in sections, so that little but its result takes memory.
 
         A `round_trip` adds ``packed``, the ids as little-endian 32-bit integers, and ``decoded``, what
         `decode` makes of them. That spares each task a second Python worker and its memory.
@@ -71,13 +73,19 @@ class ByteBpe:
         def encode_partition(parts: Slices) -> Iterator[list[pa.Array]]:
             cache, token_lengths = PieceCache(merges.value.merge), pc.binary_length(tokens.value).to_numpy()
             for doc_ids, texts in parts:
-                ids, offsets = cache.ids(*split_pieces(texts))
-                starts = offsets_of(token_lengths.take(ids))
-                starts = starts[:-1] - np.repeat(starts[offsets[:-1]], np.diff(offsets))
-                columns = [doc_ids, list_column(ids, offsets), list_column(starts.astype(np.int32), offsets)]
-                if round_trip:
-                    columns += [binary_column(ids, offsets), _spelled(tokens.value, ids, offsets)]
-                yield columns
+                all_ids, starts, decoded = Rejoined(ID_TYPE), Rejoined(np.int32), Rejoined(np.uint8)
+                bytes_done = np.zeros(len(texts), np.int64)
+                for section in sections(texts):
+                    ids, offsets = cache.ids(*split_pieces(section))
+                    edges = offsets_of(token_lengths.take(ids))
+                    shifts = np.repeat(bytes_done - edges[offsets[:-1]], np.diff(offsets))
+                    bytes_done += np.diff(edges[offsets])
+                    all_ids.add(ids, offsets)
+                    starts.add(edges[:-1] + shifts, offsets)
+                    if round_trip:
+                        decoded.add(*flat_bytes(_spelled(tokens.value, ids, offsets)))
+                checks = [binary_column(*whole.result()) for whole in (all_ids, decoded) if round_trip]
+                yield [doc_ids, list_column(*all_ids.result()), list_column(*starts.result()), *checks]
 
         schema = "doc_id bigint, ids array<int>, offsets array<int>"
         schema += ", packed binary, decoded binary" if round_trip else ""

@@ -8,11 +8,13 @@ bounded size, discards nearly all windows inside the scan. And only *distinct* w
 a passage that a third of all documents repeat is verified once.
 
 Words are runs of letters and numbers, compared without case. A null or empty text has none, on
-either side, and benchmark items shorter than the scheme's ``shortest_item`` prove nothing.
+either side. A long text is worked through in sections, so the working memory does not grow with it.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,10 +26,12 @@ from pyspark.sql import functions as F
 from reelkin.llm.kernels.arrays import list_column, offsets_of
 from reelkin.llm.kernels.spaced_seeds import FILTER_SHIFTS, SeedScheme, Words, passing_filter
 from reelkin.llm.rows import row_key, whole_text, with_findings, without_listed
-from reelkin.llm.tasks import map_slices
+from reelkin.llm.tasks import Slices, map_partitions, map_slices
 from reelkin.operators.joins import lookup_join, tiled_join
 from reelkin.sources.scratch import materialize
 
+log = logging.getLogger("reelkin")
+
 # The filter has at most 2 ** 22 words of 64 bits. A fuller one only lets more windows into the join.
 MAX_FILTER_BITS = 22
 
@@ -45,34 +49,31 @@ def _by_window(hits: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, p
     return firsts, list_column(seeds[np.argsort(places, kind="stable")].view(np.int64), offsets_of(counts))
 
 
-def _item_windows(scheme: SeedScheme, item_ids: pa.Array, texts: pa.Array) -> list:
-    words = Words(texts)
-    full = np.flatnonzero(words.n_left >= scheme.window)
-    lengths = np.diff(words.offsets)
-    short = words.offsets[:-1][(lengths >= scheme.shortest_item) & (lengths < scheme.window)]
-    hits = [(full, seeds[full]) for seeds in words.masked_seeds(scheme)]
-    firsts, seeds = _by_window([*hits, (short, words.seeds_at(range(scheme.shortest_item))[short])])
-    spelled = words.spell(firsts, np.minimum(words.n_left[firsts], scheme.window))
-    return [item_ids.take(words.texts[firsts]), spelled, seeds]
-
-
-def _document_windows(scheme: SeedScheme, bitmap: Broadcast, keys: pa.Array, texts: pa.Array) -> list:
-    words = Words(texts)
-
-    def hits(seeds: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-        places = passing_filter(seeds, bitmap.value)
-        places = places[words.n_left[places] >= span]
-        return places, seeds[places]
-
-    found = [hits(seeds, scheme.window) for seeds in words.masked_seeds(scheme)]
-    found.append(hits(words.seeds_at(range(scheme.shortest_item)), scheme.shortest_item))
-    firsts, seeds = _by_window(found)
-    owners, sizes = words.texts[firsts], np.minimum(words.n_left[firsts], scheme.window)
-    origins, steps = words.text_starts[owners], np.arange(scheme.window)
+def _item_windows(schemes: list[SeedScheme], item_ids: pa.Array, texts: pa.Array) -> list:
+    """The full windows of the longer items, and each shorter item as one. The last scheme is the widest."""
+    words, widest, hits = Words(texts), schemes[-1].window, []
+    sizes = np.diff(words.offsets).clip(max=widest)[words.texts]
+    for scheme in schemes:
+        places = np.flatnonzero((sizes == scheme.window) & (words.n_left >= scheme.window))
+        hits += [(places, seeds[places]) for seeds in words.masked_seeds(scheme)]
+    firsts, seeds = _by_window(hits)
+    return [item_ids.take(words.texts[firsts]), words.spell(firsts, sizes[firsts]), seeds]
+
+
+def _passing_windows(words: Words, schemes: list[SeedScheme], bitmap: np.ndarray, keys: pa.Array) -> list:
+    widest, hits = schemes[-1].window, []
+    for scheme in schemes:
+        for seeds in words.masked_seeds(scheme):
+            places = passing_filter(seeds[: words.n_settled], bitmap)
+            places = places[words.n_left[places] >= scheme.window]
+            hits.append((places, seeds[places]))
+    firsts, seeds = _by_window(hits)
+    owners, sizes = words.texts[firsts], np.minimum(words.n_left[firsts], widest)
+    origins, steps = words.text_starts[owners] - words.chars_before[owners], np.arange(widest)
     ends = words.ends[(firsts[:, None] + steps)[steps < sizes[:, None]]] - np.repeat(origins, sizes)
     return [
         keys.take(owners),
-        firsts - words.offsets[owners],
+        firsts - words.offsets[owners] + words.words_before[owners],
         words.starts[firsts] - origins,
         list_column(ends, offsets_of(sizes)),
         words.spell(firsts, sizes),
@@ -80,6 +81,32 @@ def _document_windows(scheme: SeedScheme, bitmap: Broadcast, keys: pa.Array, tex
     ]
 
 
+def _document_windows(schemes: list[SeedScheme], bitmap: Broadcast, parts: Slices) -> Iterator[list]:
+    for keys, texts in parts:
+        for words in Words.in_sections(texts, schemes[-1].window):
+            yield _passing_windows(words, schemes, bitmap.value, keys)
+
+
+def item_coverage(benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
+    """``item_id, n_words, is_tested`` for each row. Only items below the ``shortest_item`` are not tested."""
+
+    def count_words(item_ids: pa.Array, texts: pa.Array) -> list:
+        return [item_ids, np.diff(Words(texts).offsets)]
+
+    items = benchmark.select("item_id", whole_text("text"))
+    counted = map_slices(items, count_words, "item_id bigint, n_words bigint")
+    return counted.withColumn("is_tested", F.col("n_words") >= scheme.shortest_item)
+
+
+def _schemes_by_length(benchmark: DataFrame, scheme: SeedScheme) -> list[SeedScheme]:
+    """The scheme for each length of window that the benchmark needs, the full one last."""
+    length = F.when(F.col("is_tested"), F.least("n_words", F.lit(scheme.window)))
+    n_items = dict(item_coverage(benchmark, scheme).groupBy(length).count().collect())
+    if n_untested := n_items.pop(None, 0):
+        log.warning("%s benchmark items have too few words to be tested.", n_untested)
+    return [scheme.narrowed(n_words) for n_words in sorted({*n_items, scheme.window})]
+
+
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     """A blocked Bloom filter of all ``seed`` values, with four words or more for each while they fit."""
     n_bits = min(MAX_FILTER_BITS, item_seeds.count().bit_length() + 2)
@@ -93,23 +120,23 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
 
 def _verified_windows(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Each window of a document that matches an item, with the item that it matches best."""
-    items = benchmark.select("item_id", whole_text("text"))
+    items, schemes = benchmark.select("item_id", whole_text("text")), _schemes_by_length(benchmark, scheme)
     item_seeds = materialize(
-        map_slices(items, partial(_item_windows, scheme), _ITEM_WINDOWS)
+        map_slices(items, partial(_item_windows, schemes), _ITEM_WINDOWS)
         .groupBy("item_words", "seeds")
         .agg(F.min("item_id").alias("item_id"))
         .select("item_id", "item_words", F.explode("seeds").alias("seed"))
     )
     bitmap = documents.sparkSession.sparkContext.broadcast(_seed_filter(item_seeds))
-    texts = documents.select(row_key(), whole_text("text"))
-    windows = materialize(map_slices(texts, partial(_document_windows, scheme, bitmap), _DOCUMENT_WINDOWS))
+    texts, scan = documents.select(row_key(), whole_text("text")), partial(_document_windows, schemes, bitmap)
+    windows = materialize(map_partitions(texts, scan, _DOCUMENT_WINDOWS))
     distinct = materialize(windows.select("words", "seeds").distinct())
 
     item_words = F.split("item_words", " ")
     n_words = F.array_size(item_words)
     agreeing = F.zip_with(F.split("words", " "), item_words, lambda own, other: own == other)
     n_agreeing = F.array_size(F.filter(agreeing, lambda agrees: agrees))
-    allowed = F.when(n_words == scheme.window, scheme.max_substitutions).otherwise(0)
+    allowed = F.floor(scheme.max_substitutions * n_words / scheme.window)
     match = F.struct("item_id", n_words.alias("n_words"), (n_words - n_agreeing).alias("substitutions"))
     matches = materialize(
         tiled_join(distinct.select("words", F.explode("seeds").alias("seed")), item_seeds, "seed")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from reelkin.llm.kernels.arrays import binary_column, flat_bytes
 
 SECTION_BYTES = 1 << 19
 
+WHITE_SPACE = " \t\r\n"
+
 _SEARCH_BYTES = 1 << 12
 
 
@@ -32,26 +35,49 @@ def _next_cut(data: np.ndarray, start: int, end: int, before: str) -> int:
     return end
 
 
-def sections(texts: pa.Array, before: str = " \t\r\n") -> Iterator[pa.Array]:
-    """A column of texts without nulls as one or more sections of about `SECTION_BYTES`.
+def section_ends(data: np.ndarray, offsets: np.ndarray, before: str = WHITE_SPACE) -> Iterator[int]:
+    """Where each section of some texts' flat bytes ends. There is always one at least.
 
     A text is cut only between a word and one of the white-space characters `before`. No word, and no
     token of a usual tokenizer, spans such a place.
     """
+    end = 0
+    while len(data) - end > 1.5 * SECTION_BYTES:
+        earliest = end + SECTION_BYTES
+        end = _next_cut(data, earliest, offsets[np.searchsorted(offsets, earliest)], before)
+        if end < len(data):
+            yield end
+    yield len(data)
+
+
+def section(data: np.ndarray, offsets: np.ndarray, start: int, end: int) -> pa.Array:
+    """What lies of each text between two places in the flat bytes."""
+    return binary_column(data, offsets.clip(start, end)).view(pa.large_string())
+
+
+def sections(texts: pa.Array, before: str = WHITE_SPACE) -> Iterator[pa.Array]:
+    """A column of texts without nulls as sections of about `SECTION_BYTES`."""
     data, offsets = flat_bytes(texts)
-    start = 0
-    while True:
-        end = len(data)
-        if end - start > 1.5 * SECTION_BYTES:
-            earliest = start + SECTION_BYTES
-            end = _next_cut(data, earliest, offsets[np.searchsorted(offsets, earliest)], before)
-        yield binary_column(data, offsets.clip(start, end)).view(pa.large_string())
-        if end == len(data):
-            return
-        start = end
-
-
-def rejoined(results: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The flat values and the offsets by row of whole texts, from those of their sections."""
-    values, offsets = zip(*results)
-    return np.concatenate(values), sum(offsets)
+    return (section(data, offsets, *span) for span in pairwise([0, *section_ends(data, offsets, before)]))
+
+
+class Rejoined:
+    """The flat values and the offsets by row of whole texts, which grow in place from section to section."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._content, self._offsets = dtype, bytearray(), 0
+
+    def add(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self._content += memoryview(values.astype(self._dtype, copy=False))
+        self._offsets = self._offsets + offsets
+
+    def result(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(self._content, self._dtype), self._offsets
+
+
+def rejoined(results: Iterable[tuple], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The `Rejoined` results of all sections."""
+    whole = Rejoined(dtype)
+    for result in results:
+        whole.add(*result)
+    return whole.result()

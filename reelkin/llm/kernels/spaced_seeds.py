@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 from reelkin.llm.kernels import characters
-from reelkin.llm.kernels.arrays import owners_of
+from reelkin.llm.kernels.arrays import flat_bytes, owners_of
+from reelkin.llm.kernels.sections import section, section_ends
 
 # Hiragana, katakana and the unified ideographs are written without spaces; each is a word.
 _UNSPACED = (0x3040, 0xA000)
@@ -34,14 +35,17 @@ class SeedScheme:
 
     An overlap is `window` consecutive words of which at most `max_substitutions` differ. Positions
     are dealt to `n_groups` interleaved groups, and there is a mask for each way to ignore
-    `max_substitutions` groups, so some mask ignores every substitution. An item shorter than the
-    window must occur whole and unchanged, and is found by its first `shortest_item` words.
+    `max_substitutions` groups, so some mask ignores every substitution.
+
+    An item with fewer words must occur whole, with its share of the substitutions, rounded down, and
+    has masks for its own length. A benchmark with trivial items, such as "yes", should name a
+    `shortest_item`, since every text that holds one would be flagged.
     """
 
     window: int = 13
     max_substitutions: int = 2
     n_groups: int = 5
-    shortest_item: int = 8
+    shortest_item: int = 1
 
     def __post_init__(self):
         if not 0 <= self.max_substitutions < self.n_groups <= self.window:
@@ -49,6 +53,11 @@ class SeedScheme:
         if not 0 < self.shortest_item <= self.window:
             raise ValueError("shortest_item must lie from 1 to the window.")
 
+    def narrowed(self, n_words: int) -> SeedScheme:
+        """The scheme for windows of `n_words`, which may be fewer than its own."""
+        n_substitutions = self.max_substitutions * n_words // self.window
+        return SeedScheme(n_words, n_substitutions, min(self.n_groups, n_words))
+
     @property
     def groups(self) -> list[range]:
         return [range(first, self.window, self.n_groups) for first in range(self.n_groups)]
@@ -60,7 +69,11 @@ class SeedScheme:
 
 
 class Words:
-    """The words of a column of texts end to end: lower-cased runs of letters and numbers."""
+    """The words of a column of texts end to end: lower-cased runs of letters and numbers.
+
+    If the texts are a section, only the first `n_settled` words have all of their window in it, and
+    `words_before` and `chars_before` tell by row what lay in earlier sections.
+    """
 
     def __init__(self, texts: pa.Array):
         points, self.text_starts = characters.code_points(texts)
@@ -75,6 +88,25 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.texts = owners_of(self.offsets)
         self.n_left = self.offsets[self.texts + 1] - np.arange(len(self.starts))
+        self.n_settled = len(self.starts)
+        self.words_before, self.chars_before = np.zeros((2, len(texts)), np.int64)
+
+    @classmethod
+    def in_sections(cls, texts: pa.Array, window: int) -> Iterator[Words]:
+        """Sections of bounded size. The words of a text that are not settled in one begin the next."""
+        data, offsets = flat_bytes(texts)
+        start, before = 0, np.zeros((2, len(texts)), np.int64)
+        for end in section_ends(data, offsets):
+            words = cls(section(data, offsets, start, end))
+            words.words_before, words.chars_before = before
+            n_chars, last_row = words.text_starts[-1], np.searchsorted(offsets, end) - 1
+            if end < offsets[last_row + 1] and words.offsets[last_row] < len(words.starts):
+                words.n_settled = max(words.offsets[last_row], len(words.starts) - window)
+                n_chars = words.starts[words.n_settled]
+                end = start + characters.character_starts(data[start:end])[n_chars]
+            yield words
+            settled = [words.offsets.clip(max=words.n_settled), words.text_starts.clip(max=n_chars)]
+            start, before = end, before + np.diff(settled)
 
     @cached_property
     def _hashes(self) -> np.ndarray:

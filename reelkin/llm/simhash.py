@@ -10,9 +10,10 @@ A null text has no words, like a blank one. Their fingerprint is zero, and links
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.hamming_trie import spanning_links
+from reelkin.llm.kernels.sections import SECTION_BYTES
 from reelkin.llm.rows import row_key, without_listed
 from reelkin.llm.tasks import Slices, map_partitions, map_slices
 from reelkin.operators.graphs import connected_components
@@ -38,15 +40,30 @@ SUBTREE_LEAVES = 1 << 15
 # Shingles whose bits are counted at once.
 _VOTES_AT_ONCE = (1 << 16) - 1
 
+_WORD_END = re.compile(rb"\s|\Z")
+
+
+def _shingles_by_section(text: bytes, shingle_words: int) -> Iterator[Iterator[bytes]]:
+    """A long text is split a section at a time, and each hands its last words on to the next."""
+    words, n_words, start = [], 0, 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + SECTION_BYTES).end()
+        new_words = text[start:end].lower().split()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + new_words
+        n_words, start = n_words + len(new_words), end
+        yield map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
+    if 0 < n_words < shingle_words:
+        yield iter([b" ".join(words)])
+
 
 def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The unsigned SimHash of UTF-8 text: the bits that are set in over half of its shingles' XXH64.
 
     Only A to Z are lower-cased, and only ASCII white space separates words. Repeated shingles count
-    each time. A text with fewer than `shingle_words` words is one shingle.
+    each time. A text with fewer than `shingle_words` words is one shingle. The working memory does
+    not grow with the text.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
+    shingles = chain.from_iterable(_shingles_by_section(text, shingle_words))
     hashes = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))
     votes, n_shingles = np.zeros(64, np.int64), 0
     while portion := b"".join(islice(hashes, _VOTES_AT_ONCE)):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.alignment import Alignment, Tokens
 from reelkin.llm.kernels.arrays import binary_column, flat_bytes, list_column, offsets_of, owners_of, run_sums
-from reelkin.llm.kernels.sections import rejoined, sections
+from reelkin.llm.kernels.sections import Rejoined, rejoined, sections
 from reelkin.llm.rows import unused_name, whole_text
 from reelkin.llm.tasks import Slices, column_function, map_partitions, map_slices
 from reelkin.llm.vocabularies import Vocabulary, VocabularyFile
@@ -76,11 +76,12 @@ def _packed_pairs(by_section: list[tuple[np.ndarray, np.ndarray]], n_texts: int)
 
 def _positions(parts: list[Tokens], links: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
     """One side's ids, their ends, and the places of its linked tokens, all counted within each text."""
-    ids, offsets = rejoined((part.ids, part.offsets) for part in parts)
+    ids, offsets = rejoined(((part.ids, part.offsets) for part in parts), np.int32)
     edges = offsets_of(np.concatenate([part.sizes for part in parts]))
     ends = edges[1:] - np.repeat(edges[offsets[:-1]], np.diff(offsets))
     earlier = offsets_of([len(part.ids) for part in parts])
-    places, link_offsets = rejoined((own + shift, by_text) for (own, by_text), shift in zip(links, earlier))
+    shifted = ((own + shift, by_text) for (own, by_text), shift in zip(links, earlier))
+    places, link_offsets = rejoined(shifted, np.int64)
     places -= np.repeat(offsets[:-1], np.diff(link_offsets))
     columns = ((ids, offsets), (ends, offsets), (places, link_offsets))
     return [list_column(values.astype(np.int32), by_text) for values, by_text in columns]
@@ -90,19 +91,19 @@ def _align_slice(files: list[VocabularyFile], positions: bool, doc_ids: pa.Array
     vocabularies = [file.open() for file in files]
     if any(len(vocabulary.token_bytes) > 1 << ID_BITS for vocabulary in vocabularies):
         raise ValueError(f"A vocabulary may have {1 << ID_BITS} ids at most.")
-    encoded = [[_encoded(vocabulary, part) for part in sections(texts, " ")] for vocabulary in vocabularies]
-    is_aligned = np.all([is_exact for side in encoded for _, is_exact in side], axis=0)
-    sides = [[_of_texts(tokens, is_aligned) for tokens, _ in side] for side in encoded]
+    sides = [[_encoded(vocabulary, part) for part in sections(texts, " ")] for vocabulary in vocabularies]
+    is_aligned = np.all([is_exact for side in sides for _, is_exact in side], axis=0)
+    sides = [[_of_texts(tokens, is_aligned) for tokens, _ in side] for side in sides]
 
-    counts, groups, pairs, links = 0, [], [], ([], [])
+    counts, groups, pairs, links = 0, Rejoined(np.uint8), [], ([], [])
     for aligned in map(Alignment, *sides):
         counts += np.diff([aligned.a.offsets, aligned.b.offsets, aligned.group_offsets, aligned.link_offsets])
-        groups.append(aligned.spelled_groups())
+        groups.add(*aligned.spelled_groups())
         pairs.append(_linked_pairs(aligned))
         if positions:
             links[0].append((aligned.link_a, aligned.link_offsets))
             links[1].append((aligned.link_b, aligned.link_offsets))
-    groups = pc.binary_slice(binary_column(*rejoined(groups)), 0, -1)
+    groups = pc.binary_slice(binary_column(*groups.result()), 0, -1)
     columns = [doc_ids, is_aligned, *counts, groups, *_packed_pairs(pairs, len(texts))]
     if positions:
         columns += [column for both in zip(*map(_positions, sides, links)) for column in both]

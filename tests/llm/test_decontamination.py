@@ -4,11 +4,13 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from reelkin.llm import decontamination, queries
-from reelkin.llm.kernels.spaced_seeds import SeedScheme
+from reelkin.llm.kernels import sections
+from reelkin.llm.kernels.spaced_seeds import SeedScheme, Words
 from reelkin.llm.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import numbered, odd_documents, words, write_tables
@@ -18,7 +20,10 @@ def changed(text: str, positions) -> str:
     return " ".join("other" if at in positions else word for at, word in enumerate(text.split()))
 
 
-@pytest.mark.parametrize("scheme", [SeedScheme(), SeedScheme(20, 3, 6), SeedScheme(8, 0, 1)])
+SCHEMES = [*map(SeedScheme().narrowed, range(1, 14)), SeedScheme(20, 3, 6), SeedScheme(8, 0, 1)]
+
+
+@pytest.mark.parametrize("scheme", SCHEMES)
 def test_some_mask_ignores_any_allowed_substitutions(scheme):
     looked_at = [{at for group in mask for at in scheme.groups[group]} for mask in scheme.masks]
     for places in combinations(range(scheme.window), scheme.max_substitutions):
@@ -49,7 +54,8 @@ PLANTED = {
     101: (f"{words(7, 200_000)} {RESTYLED}!", [(RESTYLED, 1, True)]),
     102: (f"so {SHORT}", [(SHORT, 3, True)]),
     103: (f"前{UNSPACED}后", [(UNSPACED, None, True)]),
-    104: (f"{changed(SHORT, [8])} {TINY}", []),
+    104: (f"{changed(SHORT, [8])} {TINY}", [(changed(SHORT, [8]), 3, False), (TINY, 4, True)]),
+    107: (f"{changed(SHORT, [0, 8])} {' '.join(TINY.split()[:6])}", []),
     105: (" ".join(LONG.split()[:10]), []),
     106: (" ".join(LONG.split()[10:20]), []),
 }
@@ -89,3 +95,58 @@ def test_clean_rows_stay_unchanged(spark, planted):
 def test_nothing_overlaps_an_empty_benchmark(spark, tmp_path):
     data_dir = write_tables(tmp_path, documents=[(1, LONG), (2, None)])
     assert_same_rows(queries.benchmark_contamination(spark, data_dir), [(1, False, []), (2, False, [])])
+
+
+def plain_overlaps(text: str, items: list[str]) -> list[tuple]:
+    """Give each word the item window that fits best from there, and merge those of an item that touch."""
+    own, merged = text.split(), {}
+    known = [(n, item.split()[at:][:13]) for n, item in enumerate(items) for at in range(len(item.split()))]
+    known = [(n, window) for n, window in known if len(window) == min(13, len(items[n].split()))]
+    for at in range(len(own)):
+        fits = [(-sum(map(str.__eq__, own[at:], window)), n, len(window)) for n, window in known]
+        fits = [fit for fit in fits if at + fit[2] <= len(own) and fit[0] + fit[2] <= 2 * fit[2] // 13]
+        if fits:
+            minus_agreeing, n, size = min(fits)
+            spans = merged.setdefault(n, [])
+            first, _, is_verbatim = spans.pop() if spans and spans[-1][1] >= at else (at, at, True)
+            spans.append((first, at + size, is_verbatim and size == -minus_agreeing))
+    return sorted(
+        (len(" ".join([*own[:first], ""])), len(" ".join(own[:end])), n, end - first, is_verbatim)
+        for n, spans in merged.items()
+        for first, end, is_verbatim in spans
+    )
+
+
+def test_spans_for_items_of_every_length_equal_those_of_comparing_all_windows(spark, tmp_path):
+    draw, items = random.Random(1), [words(n, n, vocabulary=400) for n in range(1, 19)]
+    parts = [[changed(draw.choice(items), draw.sample(range(18), n % 4)) for _ in "ab"] for n in range(150)]
+    texts = [" ".join(f"{a} {words(n, n % 3)} {b}".split()) for n, (a, b) in enumerate(parts)]
+    data_dir = write_tables(tmp_path, documents=numbered(texts), benchmark=numbered(items))
+    report = rows_of(queries.benchmark_contamination(spark, data_dir))
+    found = [(n, [tuple(overlap.values()) for overlap in overlaps]) for n, _, overlaps in report]
+    assert_same_rows(found, numbered([plain_overlaps(text, items) for text in texts]))
+
+
+def test_items_that_are_not_tested_are_counted(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, documents=[(1, "yes")], benchmark=numbered(["Yes!", "...", TINY]))
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    assert_same_rows(decontamination.item_coverage(benchmark), [(0, 1, True), (1, 0, False), (2, 7, True)])
+    assert decontamination.drop_contaminated(documents, benchmark, SeedScheme(shortest_item=3)).count() == 1
+    assert "2 benchmark items" in caplog.text
+
+
+def test_sections_settle_each_word_once_with_its_whole_window(monkeypatch):
+    texts = pa.array(["", words(0, 90), "é 😀 " * 40, "a", " - " * 50 + UNSPACED * 3 + " ß x " * 30, ""])
+
+    def windows() -> list[tuple]:
+        everything, keys = np.full(2, 2**64 - 1, np.uint64), pa.array(range(len(texts)))
+        return [
+            row
+            for part in Words.in_sections(texts, 13)
+            for columns in [decontamination._passing_windows(part, SCHEMES[:13:6], everything, keys)]
+            for row in zip(*(pa.array(column).to_pylist() for column in columns))
+        ]
+
+    whole = windows()
+    monkeypatch.setattr(sections, "SECTION_BYTES", 40)
+    assert windows() == whole and len(whole) == len(Words(texts).starts)
