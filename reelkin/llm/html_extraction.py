@@ -8,29 +8,31 @@ labelled pages. Extraction is a single scan without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from itertools import compress, pairwise
+from itertools import accumulate, compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.llm.kernels.dom import HINT, KIND, Forest, parse_pages
+from reelkin.llm.kernels.arrays import binary_column, flat_bytes, offsets_of
+from reelkin.llm.kernels.dom import HINT, KIND, MARKS, Forest, parse_pages
 from reelkin.llm.kernels.node_features import FURNITURE_KINDS, node_features
 from reelkin.llm.kernels.tree_crf import Trees, fit_weights
 from reelkin.llm.page_layouts import composed_pages
 from reelkin.llm.rows import whole_text
 from reelkin.llm.tasks import map_slices
 from reelkin.sources.outputs import publish, read_published
+from reelkin.sources.scratch import materialize
 
 STATES = FRAME, CONTENT, BOILERPLATE = range(3)
 
 BLOCK_SEPARATOR = "\n\n"
 
-# Longer pages are left out of training samples, which bounds those. They are still extracted whole.
-LONGEST_TRAINING_PAGE = 100_000
+_EXAMPLES = "draw bigint, n_nodes bigint, shape binary, features binary"
 
 
 def _page_spans(forest: Forest) -> list[slice]:
@@ -40,18 +42,31 @@ def _page_spans(forest: Forest) -> list[slice]:
 
 
 def _joined(forest: Forest, kept_nodes: np.ndarray) -> list[str]:
-    kept = kept_nodes[forest.blocks].tolist()
-    return [BLOCK_SEPARATOR.join(compress(forest.texts[span], kept[span])) for span in _page_spans(forest)]
+    """Each page's kept blocks. Those of one line run on, with a space where there was one between them."""
+    kept, n_spaces = kept_nodes[forest.blocks].tolist(), list(accumulate(forest.spaced))
+
+    def line(blocks: Iterable[int]) -> str:
+        touching = groupby(blocks, n_spaces.__getitem__)
+        return " ".join(["".join(map(forest.texts.__getitem__, run)) for _, run in touching])
+
+    def page(span: slice) -> str:
+        by_line = groupby(compress(range(span.start, span.stop), kept[span]), forest.lines.__getitem__)
+        return BLOCK_SEPARATOR.join([line(blocks) for _, blocks in by_line])
+
+    return list(map(page, _page_spans(forest)))
 
 
 def _labelled_states(forest: Forest, trees: Trees, main_texts: list[str]) -> np.ndarray:
     """Blocks are aligned with the main text. The frame is what lies above all that holds it together."""
-    is_main = np.zeros(len(forest.kinds), bool)
-    blocks = forest.blocks
+    is_main, in_marked = np.zeros(len(forest.kinds), bool), forest.hints[forest.parents] & MARKS != 0
+    blocks, is_part_of_line = forest.blocks, np.bincount(forest.lines, minlength=1)[forest.lines] > 1
     for span, main_text in zip(_page_spans(forest), main_texts):
         wanted = [" ".join(block.split()) for block in main_text.split(BLOCK_SEPARATOR)]
         for start, _, size in SequenceMatcher(None, forest.texts[span], wanted).get_matching_blocks():
             is_main[blocks[span][start : start + size]] = True
+        whole = " ".join(wanted)
+        for part in span.start + np.flatnonzero(is_part_of_line[span]):
+            is_main[blocks[part]] = forest.texts[part] in whole and not in_marked[blocks[part]]
     n_main = trees.gather_up(is_main)
     has_all = (n_main == n_main[trees.roots][forest.pages]) & ~is_main
     is_frame = trees.gather_up(has_all) > 1
@@ -60,9 +75,10 @@ def _labelled_states(forest: Forest, trees: Trees, main_texts: list[str]) -> np.
 
 
 def _sample(pages: DataFrame, n_pages: int) -> DataFrame:
-    """The pages with the smallest hashes among those of moderate length."""
-    moderate = pages.where(F.octet_length("html") <= LONGEST_TRAINING_PAGE)
-    return moderate.orderBy(F.xxhash64(*pages.columns)).limit(n_pages)
+    """The distinct pages with the smallest hashes, each after its ``draw``. No other page is moved."""
+    hashed = pages.select(F.xxhash64(*pages.columns).alias("draw"), "*")
+    [last] = hashed.select("draw").distinct().orderBy("draw").limit(n_pages).agg(F.max("draw")).first()
+    return hashed.where(F.col("draw") <= F.lit(last)).distinct()
 
 
 def _label_by_markup(sources: pa.Array) -> list:
@@ -70,13 +86,24 @@ def _label_by_markup(sources: pa.Array) -> list:
     trees = Trees(forest.parents, forest.depths)
     is_article = forest.kinds == KIND["article"]
     has_title = trees.gather_up(forest.kinds == KIND["title"]) > 0
-    is_other = (np.isin(forest.kinds, FURNITURE_KINDS) | (forest.hints & ~HINT["content"] != 0)) & ~has_title
+    is_other = (np.isin(forest.kinds, FURNITURE_KINDS) | (forest.hints & MARKS != 0)) & ~has_title
     in_article = trees.gather_down(is_article & has_title) > 0
     texts = _joined(forest, in_article & (trees.gather_down(is_other) == 0))
     is_clear = (trees.gather_up(is_article)[trees.roots] == 1) & np.array(list(map(bool, texts)))
+    is_clear &= trees.gather_up(in_article & (forest.hints & HINT["faint"] != 0))[trees.roots] == 0
     return [sources.filter(is_clear), list(compress(texts, is_clear))]
 
 
+def _examples(draws: pa.Array, sources: pa.Array, main_texts: pa.Array) -> list:
+    """Each page's nodes, packed: their distance from the parent, depth and state, and their features."""
+    forest = parse_pages(sources.to_pylist())
+    trees = Trees(forest.parents, forest.depths)
+    states, n_nodes = _labelled_states(forest, trees, main_texts.to_pylist()), np.bincount(forest.pages)
+    shape = np.array([np.arange(len(states)) - forest.parents, forest.depths, states], np.int32)
+    by_node, offsets = (shape, node_features(forest, trees).astype(np.float16)), offsets_of(n_nodes)
+    return [draws, n_nodes, *(binary_column(rows.T.ravel(), offsets * len(rows)) for rows in by_node)]
+
+
 def bootstrap_labels(pages: DataFrame, n_sampled: int = 100, n_composed: int = 700) -> DataFrame:
     """``html, main_text`` to train on when no page of a corpus has been labelled by hand.
 
@@ -96,20 +123,31 @@ class ExtractionModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_pages: int = 1_000, ridge: float = 0.3, n_steps: int = 80
+        cls,
+        labelled: DataFrame,
+        max_pages: int = 1_000,
+        max_nodes: int = 400_000,
+        ridge: float = 0.3,
+        n_steps: int = 80,
     ) -> ExtractionModel:
-        """Learn from at most `max_pages` rows ``html, main_text``; those with a null are skipped.
+        """Learn from a sample of the rows ``html, main_text``; those with a null are skipped.
 
-        ``main_text`` has the page's wanted blocks, separated by blank lines.
+        ``main_text`` has the page's wanted blocks, separated by blank lines. Pages of any length are
+        drawn by their hashes, until there are `max_pages` or they hold `max_nodes` together. Tasks parse
+        them, and only the nodes' features are collected.
         """
         labelled = labelled.dropna(subset=["html", "main_text"])
-        sample = _sample(labelled.select(whole_text("html"), whole_text("main_text")), max_pages).toArrow()
-        if not len(sample):
+        sample = _sample(labelled.select(whole_text("html"), whole_text("main_text")), max_pages)
+        examples = materialize(map_slices(sample, _examples, _EXAMPLES))
+        sizes = sorted(examples.select("draw", "n_nodes").collect())
+        if not sizes:
             raise ValueError("There is no labelled page to learn from.")
-        forest = parse_pages(sample["html"].to_pylist())
-        trees = Trees(forest.parents, forest.depths)
-        states = _labelled_states(forest, trees, sample["main_text"].to_pylist())
-        features = node_features(forest, trees).astype(np.float64)
+        last = min(np.searchsorted(np.cumsum([n for _, n in sizes]), max_nodes), len(sizes) - 1)
+        drawn = examples.where(F.col("draw") <= sizes[last].draw).toArrow().sort_by("draw")
+        shape, features = (flat_bytes(drawn[name].combine_chunks())[0] for name in ("shape", "features"))
+        distances, depths, states = shape.view(np.int32).reshape(-1, 3).T
+        trees = Trees(np.where(depths > 0, np.arange(len(depths)) - distances, -1), depths)
+        features = features.view(np.float16).reshape(len(states), -1).T.astype(np.float64, order="C")
         return cls(fit_weights(trees, features, states, len(STATES), ridge, n_steps))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -2,6 +2,9 @@
 
 Nodes are the block-level elements that hold text, and the *blocks* themselves: the runs of text and
 inline markup between them. Scripts, styles, comments and other things that no reader sees are skipped.
+
+An inline element that is named like an advert or a notice, or a custom one with any hint, is a node too.
+It cuts the text around it into several blocks, which still belong to one *line*.
 """
 
 from __future__ import annotations
@@ -52,8 +55,25 @@ HINTS = {
     "related": r"related|recommend\w*|popular|trending|shar(?:e|ing)|social|tags|byline|meta|search|login",
 }
 
+# Those of the words that also name sections and subjects of articles. They give only a *faint* hint.
+_AMBIGUOUS = frozenset(
+    "discussion feedback legal meta popular recommendation recommendations response responses search"
+    " sharing social".split()
+)
+
 KIND = {name: number for number, name in enumerate(KINDS)}
-HINT = {name: 1 << number for number, name in enumerate(HINTS)}
+HINT = {name: 1 << number for number, name in enumerate([*HINTS, "faint"])}
+
+# The hints which say that an element is not content.
+MARKS = ~(HINT["content"] | HINT["faint"])
+
+_INLINE_MARKS = HINT["advert"] | HINT["notice"]
+
+# The id of such an element is usually made from the words of its heading.
+_ANCHORED = frozenset("section h1 h2 h3 h4 h5 h6 span".split())
+
+# Elements that may hold their own kind, and none of whose text is shown as text.
+_UNSEEN = ("svg", "template")
 
 _KIND_OF_TAG = {tag: KIND[name] for name, tags in KINDS.items() for tag in tags.split()}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -69,7 +89,7 @@ _ENDED_BY = {
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (script|style|title|template|textarea|noscript|iframe|svg(?![^<>]*/>))
+           | (script|style|title|textarea|noscript|iframe)(?!(?:[^<>]*["'\s])?/>)
                  (?=[\s/>]).*?(?:</\1\b[^>]*>?|\Z)
            | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)(?:>|\Z)
            | [!?/][^>]*+(?:>|\Z) )""",
@@ -77,13 +97,18 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HINT_WORDS = re.compile("|".join(rf"\b(?P<{name}>{words})\b" for name, words in HINTS.items()))
+_MODIFIER = re.compile(r"(?<!\S)(?:category|tag|topic|format|has|with|no)[-_]\S+", re.IGNORECASE)
 _WORD_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
+_TELLING = re.compile("class|id|hidden|role|itemprop|aria-label|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#\d{20,};?")
 
 
 class Forest(NamedTuple):
-    """The nodes of several pages in document order. A page's root has the parent -1."""
+    """The nodes of several pages in document order. A page's root has the parent -1.
+
+    For each block there are its text, the number of its line, and whether white space lies before it.
+    """
 
     pages: np.ndarray
     parents: np.ndarray
@@ -92,6 +117,8 @@ class Forest(NamedTuple):
     hints: np.ndarray
     link_chars: np.ndarray
     texts: list[str]
+    lines: list[int]
+    spaced: list[bool]
 
     @property
     def blocks(self) -> np.ndarray:
@@ -99,68 +126,90 @@ class Forest(NamedTuple):
         return np.flatnonzero(self.kinds == KIND["block"])
 
 
+def _hints_in(names: str, is_anchor: bool = False) -> int:
+    """The hints in some names. Those of an anchor are faint, unless they speak of content or comments."""
+    hints = 0
+    for word in _HINT_WORDS.finditer(_WORD_BREAK.sub(" ", _MODIFIER.sub("", names)).lower()):
+        is_faint = word[0] in _AMBIGUOUS or is_anchor and word.lastgroup not in ("content", "comments")
+        hints |= HINT["faint" if is_faint else word.lastgroup]
+    return hints
+
+
 @lru_cache(maxsize=4_096)
-def _read_attributes(source: str) -> tuple[int, bool]:
+def _read_element(tag: str, attributes: str) -> tuple[int, bool]:
     """An element's hints, and whether it is hidden."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label"))
-    found = {word.lastgroup for word in _HINT_WORDS.finditer(_WORD_BREAK.sub(" ", names).lower())}
-    return sum(map(HINT.get, found)), "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = [values.get(name, "") for name in ("class", "role", "itemprop", "aria-label")]
+    hints = _hints_in(" ".join(names)) | _hints_in(values.get("id", ""), tag in _ANCHORED)
+    if "-" in tag:
+        hints |= _hints_in(tag)
+    elif tag not in _KIND_OF_TAG:
+        hints &= _INLINE_MARKS
+    return hints, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 
 class _PageReader:
-    """Adds one page to `nodes` and `texts`. An element becomes a node once text turns up inside it."""
+    """Adds one page to `nodes` and `blocks`. An element becomes a node once text turns up inside it."""
 
-    def __init__(self, page: int, nodes: list[tuple], texts: list[str]):
-        self._page, self._nodes, self._texts = page, nodes, texts
+    def __init__(self, page: int, nodes: list[tuple], blocks: list[tuple]):
+        self._page, self._nodes, self._blocks = page, nodes, blocks
         self._open: list[tuple[str, int]] = []
         self._n_open: Counter[str] = Counter()
         self._path = [len(nodes)]
         self._runs: list[str] = []
-        self._link_chars = 0
+        self._line, self._is_spaced = len(blocks), False
+        self._link_chars = self._n_unseen = 0
         self._link_depth = self._hidden_depth = None
         nodes.append((page, -1, 0, KIND["page"], 0, 0))
 
     def read(self, source: str) -> None:
         pieces = iter([*_MARKUP.split(source), None, None, None, None])
         for text, _, closing, tag, attributes in zip(*[pieces] * 5):
-            if text and self._hidden_depth is None:
+            if text and self._hidden_depth is None and not self._n_unseen:
                 if "&" in text:
                     text = html.unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
                 self._runs.append(text)
                 self._link_chars += len(text) * (self._link_depth is not None)
-            if closing:
-                self._end(tag.lower())
-            elif tag:
-                self._start(tag.lower(), attributes)
-        self._end_block()
+            if (tag := tag and tag.lower()) in _UNSEEN:
+                self._n_unseen = max(0, self._n_unseen + (-1 if closing else not attributes.endswith("/")))
+            elif closing and not self._n_unseen:
+                self._end(tag)
+            elif tag and not self._n_unseen:
+                self._start(tag, attributes)
+        self._end_line()
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _KIND_OF_TAG
-        worth_reading = attributes and (is_block or "hidden" in attributes or "none" in attributes)
-        hints, is_hidden = _read_attributes(attributes) if worth_reading else (0, False)
+        worth_reading = "-" in tag or attributes and _TELLING.search(attributes)
+        hints, is_hidden = _read_element(tag, attributes) if worth_reading else (0, False)
         if is_block:
-            self._end_block()
+            self._end_line()
             if self._n_open["p"]:
                 self._end("p")
             while self._open and self._open[-1][0] in _ENDED_BY.get(tag, ()):
                 self._end(self._open[-1][0])
         elif tag == "br":
             self._runs.append(" ")
-        elif tag == "a" and "href" in attributes.lower():
-            self._link_depth = len(self._open)
-        if (is_block or is_hidden) and tag not in _VOID and tag not in ("html", "body"):
-            if is_hidden and self._hidden_depth is None:
+        # An inline element within an open one of its name is tracked too, so that end tags pair up.
+        is_tracked = is_block or (hints or is_hidden or self._n_open[tag]) and not attributes.endswith("/")
+        if is_tracked and tag not in _VOID and tag not in ("html", "body"):
+            if self._hidden_depth is None and is_hidden:
                 self._hidden_depth = len(self._open)
+            elif self._hidden_depth is None:
+                self._end_block()
             self._open.append((tag, hints))
             self._n_open[tag] += 1
+        if tag == "a" and "href" in attributes.lower():
+            self._link_depth = len(self._open)
 
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_depth = None
         if tag in _KIND_OF_TAG:
-            self._end_block()
+            self._end_line()
         if self._n_open[tag]:
+            if self._hidden_depth is None:
+                self._end_block()
             closed = None
             while closed != tag:
                 closed, _ = self._open.pop()
@@ -172,10 +221,15 @@ class _PageReader:
             if self._hidden_depth is not None and depth <= self._hidden_depth:
                 self._hidden_depth = None
 
+    def _end_line(self) -> None:
+        self._end_block()
+        self._line = len(self._blocks)
+
     def _end_block(self) -> None:
         if not self._runs:
             return
-        if text := " ".join("".join(self._runs).split()):
+        raw = "".join(self._runs)
+        if text := " ".join(raw.split()):
             nodes, path = self._nodes, self._path
             for tag, hints in self._open[len(path) - 1 :]:
                 kind = _KIND_OF_TAG.get(tag, KIND["division"])
@@ -183,13 +237,14 @@ class _PageReader:
                 path.append(len(nodes) - 1)
             link_chars = min(self._link_chars, len(text))
             nodes.append((self._page, path[-1], len(path), KIND["block"], 0, link_chars))
-            self._texts.append(text)
-        self._runs, self._link_chars = [], 0
+            self._blocks.append((text, self._line, self._is_spaced or raw[0].isspace()))
+        self._runs, self._link_chars, self._is_spaced = [], 0, raw[-1:].isspace()
 
 
 def parse_pages(sources: Iterable[str]) -> Forest:
     """The trees of HTML pages. Blocks have references decoded and white space reduced to single spaces."""
-    nodes, texts = [], []
+    nodes, blocks = [], []
     for page, source in enumerate(sources):
-        _PageReader(page, nodes, texts).read(source.removeprefix("\N{BYTE ORDER MARK}"))
-    return Forest(*np.array(nodes, np.int64).reshape(-1, 6).T, texts)
+        _PageReader(page, nodes, blocks).read(source.removeprefix("\N{BYTE ORDER MARK}"))
+    of_blocks = ([block[field] for block in blocks] for field in range(3))
+    return Forest(*np.array(nodes, np.int64).reshape(-1, 6).T, *of_blocks)

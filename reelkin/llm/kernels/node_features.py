@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 
-from reelkin.llm.kernels.dom import HINT, KIND, Forest
+from reelkin.llm.kernels.dom import HINT, KIND, MARKS, Forest
 from reelkin.llm.kernels.tree_crf import Trees
 
 _SENTENCE_ENDS = tuple('.!?"”…。')
 FURNITURE_KINDS = [KIND[name] for name in ("navigation", "aside", "footer", "form", "control")]
 _PROSE_KINDS = [KIND[name] for name in ("block", "title", "heading", "paragraph", "quotation", "list")]
+_WRITTEN_KINDS = [KIND[name] for name in ("heading", "paragraph", "quotation", "list", "table", "figure")]
 
 # In the search for a page's core, text that is marked as something else counts by this factor,
 # and a title counts as this many characters.
@@ -60,16 +61,22 @@ def node_features(forest: Forest, trees: Trees) -> np.ndarray:
     has_landmark = trees.gather_up(is_landmark) > 0
     # A wrapper with a class such as "with-sidebar" holds the title or the main part, and so is no sidebar.
     wraps = trees.gather_up(kinds == KIND["main"]).astype(bool) | has_title & (2 * plain > of_page(plain))
-    marked = (np.isin(kinds, FURNITURE_KINDS) | (hints & ~HINT["content"] != 0)) & ~wraps
+    marked = (np.isin(kinds, FURNITURE_KINDS) | (hints & MARKS != 0)) & ~wraps
     unmarked = trees.gather_up(own_plain * _MARKED_WEIGHT ** trees.gather_down(marked).clip(max=1))
     in_landmark = trees.gather_down(is_landmark) > 0
     titled_landmark = is_landmark & has_title
     in_titled_landmark = trees.gather_down(titled_landmark) > 0
+    # An element with a faint hint is judged by whether its text lies right in it, as a section's does.
+    is_faint, is_written = (hints & HINT["faint"] != 0) & ~marked, np.isin(kinds, _WRITTEN_KINDS)
+    in_children = np.bincount(forest.parents[is_written], plain[is_written], len(kinds))
+    is_section = np.where(is_written, plain, in_children) > 0.6 * chars
     features = [
         np.ones(len(kinds)),
         *(kinds == kind for kind in KIND.values()),
         *((hints & hint != 0) & ~wraps for hint in HINT.values()),
         marked,
+        is_faint & is_section,
+        is_faint & ~is_section & ~wraps,
         1 - plain / chars,
         (2 * plain < chars) & (n_blocks > 1),
         np.log(chars) / 10,

@@ -34,6 +34,20 @@ _PARTS = {
     "wrapper": ("div", "page wrapper container row with-sidebar"),
 }
 
+# Names of an article's own sections that sound like the furniture around it.
+_MISLEADING = [
+    *(f'id="{name}"' for name in "discussion cookies menu-design side-effects related-work".split()),
+    *(f'class="{name}"' for name in "discussion social-history feedback".split()),
+]
+
+# Adverts and notices that stand within a line of text.
+_INLINE_FURNITURE = [
+    '<span class="sponsored">{}</span>',
+    '<ins class="adslot">{}</ins>',
+    '<a class="promo" href="/">{}</a>',
+    "<consent-box>{}</consent-box>",
+]
+
 
 class _Composer:
     """Draws one page. A *style* says how its parts are marked: by element, by class, or not at all."""
@@ -97,15 +111,29 @@ class _Composer:
     def some(self, **chances: float) -> str:
         return "".join(self.maybe(chance, self.furniture, name) for name, chance in chances.items())
 
-    def block(self, tag: str, text: str) -> str:
+    def inline_furniture(self) -> str:
+        return self.draw.choice(_INLINE_FURNITURE).format(self.words(25, self.draw.choice([".", ""])))
+
+    def block(self, tag: str, text: str, name: str = "") -> str:
         self.main_blocks.append(re.sub("<[^>]*>", "", text))
-        return f"<{tag}>{text}</{tag}>"
+        if tag == "p" and "<" not in text:
+            text = text.replace(" ", f" {self.maybe(0.06, self.inline_furniture)}", 1)
+        return f"<{tag} {name}>{text}</{tag}>"
+
+    def misnamed_section(self) -> str:
+        name = self.draw.choice(_MISLEADING)
+        on_heading = self.maybe(0.25, str, name)
+        heading = self.maybe(0.7, self.block, "h2", self.words(4), on_heading)
+        lengths = self.draw.choices([8, self.wordiness], k=self.draw.randint(1, 3))
+        inside = heading + "".join(self.block("p", self.words(most, ".")) for most in lengths)
+        return inside if on_heading else f"<section {name}>{inside}</section>"
 
     def passage(self, paragraph_tag: str) -> str:
         kinds = ["p", "short", "linked", "h2", "list", "quote", "pre", "table", "figure", "inset"]
         kind = self.draw.choices(kinds, [20, 3, 3, 3, 2, 1, 1, 1, 1, 4 * (self.style != "bare")])[0]
         if kind == "inset":
-            return self.furniture(self.draw.choice(["advert", "related", "notice", "sidebar", "form"]))
+            name = self.draw.choice(["advert", "related", "notice", "sidebar", "form"])
+            return self.maybe(0.15, self.inline_furniture) or self.furniture(name)
         if kind == "list":
             return "<ul>" + "".join(self.block("li", self.words(12)) for _ in range(3)) + "</ul>"
         if kind == "table":
@@ -131,7 +159,8 @@ class _Composer:
         ]
         body = self.maybe(0.35, "".join, [self.part("body", section) for section in sections])
         after = self.some(related=0.15, footer=0.1, comments=0.15, menu=0.05) if self.style != "bare" else ""
-        return title + (body or "".join(sections)) + after
+        misnamed = "".join(self.maybe(0.15, self.misnamed_section) for _ in range(2))
+        return title + (body or "".join(sections)) + misnamed + after
 
     def page(self) -> str:
         layout = self.draw.choices(["usual", "table", "flat", "fragment", "no article"], [20, 2, 2, 2, 1])[0]

@@ -13,13 +13,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelkin.llm import queries
 from reelkin.llm.html_extraction import ExtractionModel, bootstrap_labels, extract_main_text
 from reelkin.llm.kernels.dom import parse_pages
 from reelkin.llm.kernels.tree_crf import Trees
 from reelkin.llm.page_layouts import composed_page
 from reelkin.llm.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import table, words
+from tests.llm.corpus import table, words, write_tables
 
 FIRST, SECOND, THIRD, CHATTER = (f"{words(seed, 45)}." for seed in range(4))
 STORY = f"<h1>The title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>{THIRD}</p>"
@@ -70,6 +71,8 @@ def test_marginals_equal_those_of_enumerating_all_states():
         ('<title>t</title><script>a="</p>"</script ><style>b</style><!-- <p>c --><svg/>d', ["d"]),
         ('<a title="1 > 0" href=x>a</a><img alt=\'">\'>b<div', ["ab"]),
         ('a<span hidden>b</span>c<div style="display: none"><p>d</div>e<hr>f</p></div>g', ["ac", *"efg"]),
+        ('a<iframe src="x"/>b<svg><svg>c</svg>d</svg>e<template><p>f</p></template>g', ["abeg"]),
+        ("a<span hidden><span>b</span>c</span>d<script src=/x/>e</script>", ["ad"]),
     ],
 )
 def test_blocks_hold_what_a_reader_sees(source, blocks):
@@ -109,6 +112,45 @@ def test_labels_given_by_hand_decide_what_is_content(spark):
     assert ExtractionModel.fit(labelled).main_texts([pages[0][0]]) == [pages[0][1]]
 
 
+def test_long_labelled_pages_teach_as_well_as_short_ones(spark):
+    filler = f"<script>{'x' * 200_000}</script><div>{LINKS}</div>"
+    pages = [(f"{filler}<div>{STORY}<p>{n}.</div>", f"{STORY_TEXT}\n\n{n}.") for n in range(6)]
+    labelled = spark.createDataFrame(pages[1:], "html string, main_text string")
+    assert ExtractionModel.fit(labelled, max_nodes=50).main_texts([pages[0][0]]) == [pages[0][1]]
+
+
+def in_article(markup: str) -> str:
+    return f"<nav>{LINKS}</nav><article>{STORY}{markup}<p>The end.</p></article><footer>Contact</footer>"
+
+
+# Markup within an article, and the blocks of main text that it holds.
+TRAPS = {
+    f'<section id="discussion"><h2>Discussion</h2><p>{CHATTER}</p></section>': ["Discussion", CHATTER],
+    f'<section id="social-history"><p>{CHATTER}</p><p>More.</p></section>': [CHATTER, "More."],
+    f'<div id="search-methods"><h2>Methods</h2><p>{CHATTER}</p></div>': ["Methods", CHATTER],
+    '<h2 id="cookies">Baking</h2>': ["Baking"],
+    f'<section id="comments"><p>{CHATTER}</p></section>': [],
+    f'<div class="social">{LINKS}</div>': [],
+    f'<iframe src="x"/><p>{CHATTER}</p>': [CHATTER],
+    "<p>A <svg><svg><text>inner</text></svg><text>outer</text></svg> chart.</p>": ["A chart."],
+    '<p>One <span class="advert">Buy <span>this</span> now!</span> sentence.</p>': ["One sentence."],
+    '<p>Un<ins class="adsbygoogle">Cheap flights</ins>broken words.</p>': ["Unbroken words."],
+    f'<cookie-banner class="cookie-notice">{CHATTER}</cookie-banner>': [],
+    '<p>A <tool-tip>custom</tool-tip> <story-text>word</story-text>.</p>': ["A custom word."],
+    '<pre>x = 1 <span class="comment"># one</span></pre>': ["x = 1 # one"],
+}
+
+
+def test_misleading_names_and_inline_furniture_do_not_fool_the_query(spark, tmp_path):
+    cases = {in_article(trap): "\n\n".join([STORY_TEXT, *kept, "The end."]) for trap, kept in TRAPS.items()}
+    tagged = f'<div class="post category-social tag-search">{STORY.partition("</h1>")[2]}</div>'
+    tagged = f"<nav>{LINKS}</nav><article><h1>The title</h1>{tagged}"
+    cases |= dict.fromkeys([tagged, *LAYOUTS.values()], STORY_TEXT)
+    data_dir = write_tables(tmp_path, pages=[(n, "u", source) for n, source in enumerate(cases)])
+    expected = [(n, "u", text, len(text)) for n, text in enumerate(cases.values())]
+    assert_same_rows(queries.page_main_texts(spark, data_dir), expected)
+
+
 def test_odd_rows_each_get_a_text(spark, tmp_path, model):
     paragraphs = [f"{words(n, 20)} 😀." for n in range(20_000)]
     cases = [
