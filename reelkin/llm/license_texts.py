@@ -3,108 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
-# The standard wording of short licences, and the standard file headers of long ones.
-_AS_IS = """The software is provided "as is", without warranty of any kind, express or implied, including
-but not limited to the warranties of merchantability, fitness for a particular purpose and
-noninfringement. In no event shall the {} be liable for any claim, damages or other
-liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection
-with the software or the use or other dealings in the software."""
-
-MIT = f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-and associated documentation files (the "Software"), to deal in the Software without restriction,
-including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
-and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
-subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial
-portions of the Software.
-
-{_AS_IS.format("authors or copyright holders")}"""
-
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-fee is hereby granted{}.
-
-The software is provided "as is" and the author disclaims all warranties with regard to this software
-including all implied warranties of merchantability and fitness. In no event shall the author be liable
-for any special, direct, indirect, or consequential damages or any damages whatsoever resulting from
-loss of use, data or profits, whether in an action of contract, negligence or other tortious action,
-arising out of or in connection with the use or performance of this software."""
-
-_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
-
-_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted
-provided that the following conditions are met:
-
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and
-the following disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-and the following disclaimer in the documentation and/or other materials provided with the distribution.
-{}
-
-This software is provided by the copyright holders and contributors "as is" and any express or implied
-warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
-particular purpose are disclaimed. In no event shall the copyright holder or contributors be liable for
-any direct, indirect, incidental, special, exemplary, or consequential damages (including, but not
-limited to, procurement of substitute goods or services; loss of use, data, or profits; or business
-interruption) however caused and on any theory of liability, whether in contract, strict liability, or
-tort (including negligence or otherwise) arising in any way out of the use of this software, even if
-advised of the possibility of such damage."""
-
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be
-used to endorse or promote products derived from this software without specific prior written permission."""
-
-_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the
-authors be held liable for any damages arising from the use of this software.
-
-Permission is granted to anyone to use this software for any purpose, including commercial
-applications, and to alter it and redistribute it freely, subject to the following restrictions:
-
-1. The origin of this software must not be misrepresented; you must not claim that you wrote the
-original software. If you use this software in a product, an acknowledgment in the product
-documentation would be appreciated but is not required.
-2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
-original software.
-3. This notice may not be removed or altered from any source distribution."""
-
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-except in compliance with the License. You may obtain a copy of the License at
-
-http://www.apache.org/licenses/LICENSE-2.0
-
-Unless required by applicable law or agreed to in writing, software distributed under the License is
-distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
-implied. See the License for the specific language governing permissions and limitations under the
-License."""
-
-_GPL_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of
-the {0} as published by the Free Software Foundation, either version 3 of the License, or
-(at your option) any later version.
-
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
-the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details.
-
-You should have received a copy of the {0} along with this program. If not, see
-<https://www.gnu.org/licenses/>."""
-
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
-copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
-
-TEXTS = {
-    "MIT": MIT,
-    "ISC": _ISC.format(_ISC_CONDITION),
-    "0BSD": _ISC.format(""),
-    "BSD-2-Clause": _BSD.format(""),
-    "BSD-3-Clause": _BSD.format(_BSD_THIRD_CLAUSE),
-    "Zlib": _ZLIB,
-    "Apache-2.0": _APACHE_HEADER,
-    "MPL-2.0": _MPL_HEADER,
-    "GPL-3.0-or-later": _GPL_HEADER.format("GNU General Public License"),
-    "LGPL-3.0-or-later": _GPL_HEADER.format("GNU Lesser General Public License"),
-    "AGPL-3.0-or-later": _GPL_HEADER.format("GNU Affero General Public License"),
-}
-
 # What licences are called in titles and in one-line notices.
 _NAMES = {
     "MIT": ["MIT License", "MIT License (MIT)"],
@@ -114,14 +15,16 @@ _NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
     "Zlib": ["zlib License"],
     "Unlicense": [],
+    "Artistic-1.0-Perl": [],
     "CC0-1.0": ["CC0", "CC0 1.0 Universal"],
 }
 _VERSIONED_NAMES = {
     "Apache": ("Apache License", ["2.0"]),
     "MPL": ("Mozilla Public License", ["1.1", "2.0"]),
     "EPL": ("Eclipse Public License", ["1.0", "2.0"]),
-    "GPL": ("GNU General Public License", ["2.0", "3.0"]),
-    "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
+    "GPL": ("GNU General Public License", ["1.0", "2.0", "3.0"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.0", "2.1", "3.0"]),
+    "GFDL": ("GNU Free Documentation License", ["1.2", "1.3"]),
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
 }
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
@@ -136,6 +39,18 @@ _NOTICE_STARTS = (
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Copies of a long licence often leave out the advice that follows this line.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# A licence of up to this many characters has no title of its own, and is often given one.
+_SHORT_LICENSE = 2_000
+
+
+def stored_wordings(kind: str) -> dict[str, str]:
+    """By identifier, the whole licences for the kind ``texts``, or their standard file ``headers``."""
+    files = sorted((resources.files(__package__) / "known_licenses" / kind).iterdir(), key=str)
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+
 
 def _names() -> Iterator[tuple[str, list[str]]]:
     yield from _NAMES.items()
@@ -144,7 +59,7 @@ def _names() -> Iterator[tuple[str, list[str]]]:
             forms = product([name, code], ["version", "v", ""], {version, version.removesuffix(".0")})
             names = sorted(map(" ".join, forms))
             yield f"{code}-{version}", names
-            if code.endswith("GPL"):
+            if name.startswith("GNU"):
                 yield f"{code}-{version}-only", [f"{name} only" for name in names]
                 yield f"{code}-{version}-or-later", [f"{name} or later" for name in names]
     for code, (version, reach) in product(_COMMONS_CODES, [("3.0", "Unported"), ("4.0", "International")]):
@@ -155,9 +70,18 @@ def _names() -> Iterator[tuple[str, list[str]]]:
 def known_texts() -> Iterator[tuple[str, str]]:
     """Each identifier with every wording that is known for it."""
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
+    texts, headers = stored_wordings("texts"), stored_wordings("headers")
+    yield from [*texts.items(), *headers.items()]
+    for license_id, text in texts.items():
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        yield from [(license_id, terms), (license_id, terms + end)] if end else []
+    starts = ["License:", *map(" ".join, product(*_NOTICE_STARTS))]
     for license_id, names in _names():
+        titles = [*names, *(f"The {name}" for name in names)]
         yield license_id, f"SPDX-License-Identifier: {license_id}"
-        for words in product(*_NOTICE_STARTS, [license_id, *names]):
-            yield license_id, " ".join(words)
-        for title in ["", *names, *(f"The {name}" for name in names)] if license_id in TEXTS else []:
-            yield license_id, f"{title}\n\n{TEXTS[license_id]}"
+        yield from ((license_id, title) for title in titles if "License" in title)
+        for start, name in product(starts, [license_id, *names]):
+            yield license_id, f"{start} {name}"
+        for title, text in product(titles, [texts.get(license_id), headers.get(license_id)]):
+            if text and len(text) <= _SHORT_LICENSE:
+                yield license_id, f"{title}\n\n{text}"

@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical form, in Spark's own functions.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, comment marks,
-list numbers, copyright lines and some spellings make no difference, and every other word does. So a
-match is certain, and a licence with an added clause is not mistaken for the original.
+list numbers, copyright statements, the holder's name and some spellings make no difference, and every
+other word does. So a licence with an added clause is not mistaken for the original.
 
 Only entire texts are compared: a document as a whole, each of its paragraphs, and each of its lines.
 Their digests meet the known ones in a hash join, and only the matches are shuffled. A text that does
@@ -24,6 +24,9 @@ from reelkin.llm.rows import row_key, whole_text, with_findings
 from reelkin.operators.joins import lookup_join
 from reelkin.sources.scratch import materialize
 
+# What part of a document a licence may be, from the widest.
+SCOPES = ["document", "paragraph", "passage", "line"]
+
 # Spellings that count as the same, as they read once spaces and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -43,36 +46,60 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# What differs from copy to copy: the holder's name in three clauses, and a publisher's former addresses.
+_REPLACEABLE = (
+    r"(neitherthenameof).{1,80}?(?=northenamesof)|(isprovidedby).{1,80}?(?=asisandany)"
+    r"|(innoeventshall).{1,80}?(?=beliable)"
+    r"|5(?:1franklinst(?:reet)?fifthfloor|9templeplacesuite330)bostonma\d{9}usa"
+)
+
 # No change of spelling reaches into this many first characters of a text.
 _OPENING_CHARS = min(len(commonprefix(pair)) for pair in EQUIVALENT_SPELLINGS.items())
 
 # "Copyright" or its sign, then a year or a stand-in for one. A wrapped sentence that merely starts
-# with the word is no such line. A reservation of rights on the next line belongs to it.
+# with the word is no such statement. It runs to the end of its line or to a clause that is about licensing,
+# and a reservation of rights on the next line belongs to it.
+_LICENSING_CLAUSE = r"[.,;] (?=[^.,;\r\n]{0,60}?(?:licen[cs]| under |permission|redistribut|free software;))"
 _COPYRIGHT_LINE = (
-    r"(?:copyright[: \t]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*\d{4})[^\r\n]*+"
+    r"(?:copyright[: \t]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*\d{4})"
+    rf"[^\r\n]*?(?:{_LICENSING_CLAUSE}|(?![^\r\n]))"
     r"(?:\r?\n[^\p{L}\p{N}\r\n]*+all rights reserved[^\p{L}\p{N}\r\n]*+(?![^\r\n]))?"
 )
 _LIST_MARK = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]+\D)"
-_IGNORED_LINE_START = rf"\n[^\p{{L}}\p{{N}}\r\n©(]*+(?:{_COPYRIGHT_LINE}|\(?{_LIST_MARK})"
+_IGNORED_LINE_START = rf"\n(?:#![^\r\n]*|[^\p{{L}}\p{{N}}\r\n©(]*+(?:{_COPYRIGHT_LINE}|\(?{_LIST_MARK}))"
+
+# A blank line, or the last line of a block of comments.
+_BLOCK_END = r"\n\s*(?=\n)|(\n[ \t]*+(#|//|--|;)[^\n]*+)(?=\n(?![ \t]*+\2))"
+
+# In a line that names several identifiers, one of them and the operator after it.
+_IDENTIFIER_TAG = "spdx-license-identifier:"
+_OPERAND = rf"((?:{_IDENTIFIER_TAG}|\G(?!\A))[ \t(]*[\w.+-]+)[ \t)]+(?:and|or|with)\b"
 
 
 def _squeezed_lines(text: Column) -> Column:
     """The letters and numbers that count, in lower case, with only the line ends between them.
 
-    A carriage return marks where a blank line ended a paragraph. A line of comment marks ends none.
+    A carriage return marks where a blank line or the end of a comment closed a block of lines.
     """
     lower = F.lower(F.concat(F.lit("\n"), F.replace(text, F.lit("\r\n"), F.lit("\n"))))
     lower = F.replace(F.replace(lower, F.lit("\r"), F.lit("\n")), F.lit("&"), F.lit("and"))
-    paragraphs = F.regexp_replace(lower, r"\n\s*\n", "\r\n")
+    blocks = F.regexp_replace(lower, _BLOCK_END, "$1\r")
+    tagged_singly = F.regexp_replace(blocks, _OPERAND, f"$1\n{_IDENTIFIER_TAG}")
+    paragraphs = F.when(text.contains("SPDX-") | text.contains("spdx-"), tagged_singly).otherwise(blocks)
     # Spaces are most of what goes, and a plain replacement removes them far faster than a pattern.
     unspaced = F.replace(F.regexp_replace(paragraphs, _IGNORED_LINE_START, "\n"), F.lit(" "))
     return F.regexp_replace(unspaced, r"[^a-z\p{L}\p{N}\r\n]+", "")
 
 
-def _paragraphs(squeezed: Column) -> Column:
+def _blocks(squeezed: Column) -> Column:
     return F.array_remove(F.transform(F.split(squeezed, "\r"), lambda lines: F.btrim(lines, F.lit("\n"))), "")
 
 
+def _paragraphs(squeezed: Column) -> Column:
+    """Within a block, a line of which nothing counts, such as a lone comment mark, ends a paragraph."""
+    return _blocks(F.replace(squeezed, F.lit("\n\n"), F.lit("\r")))
+
+
 def _joined(lines: Column) -> Column:
     return F.replace(F.replace(lines, F.lit("\r")), F.lit("\n"))
 
@@ -84,7 +111,7 @@ def _opening(joined: Column) -> Column:
 def _digest(joined: Column) -> Column:
     changes = EQUIVALENT_SPELLINGS.items()
     respelled = reduce(lambda text, change: F.replace(text, *map(F.lit, change)), changes, joined)
-    return F.sha2(respelled, 256).alias("digest")
+    return F.sha2(F.regexp_replace(respelled, _REPLACEABLE, "$1$2$3"), 256).alias("digest")
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
@@ -118,7 +145,7 @@ def _candidates(documents: DataFrame, openings: DataFrame) -> DataFrame:
     squeezed = F.btrim(_squeezed_lines(F.col("text")), F.lit("\r\n"))
     texts = documents.select(row_key(), whole_text("text")).select("row_key", squeezed.alias("text"))
     lines = F.split(F.replace("text", F.lit("\r")), "\n")
-    others = F.array_except(F.concat(F.array("text"), lines), "paragraphs")
+    others = F.array_except(F.concat(F.array("text"), _blocks(F.col("text")), lines), "paragraphs")
     units = texts.withColumn("paragraphs", _paragraphs(F.col("text"))).select(
         "row_key",
         F.array_size("paragraphs").alias("n_paragraphs"),
@@ -154,15 +181,21 @@ def license_matches(documents: DataFrame, digests: DataFrame) -> DataFrame:
 def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     """``doc_id, has_license, license_ids, matches`` for each row of ``doc_id, text``.
 
-    `licenses` has ``license_id, text`` and defaults to the built-in ones. ``matches`` holds the distinct
-    ``license_id, scope`` of the row's `license_matches`, but no passage of a document that is a licence
-    as a whole; both arrays are sorted. A null or empty text has no licence. Null ids pass through,
-    repeated rows are repeated, and other columns are ignored.
+    `licenses` has ``license_id, text`` and defaults to the built-in ones. ``matches`` holds each licence
+    among the row's `license_matches` with its widest ``scope``; both arrays are sorted. A document that
+    is a licence as a whole has no other, whatever notices it quotes. A null or empty text has no licence.
+    Null ids pass through, repeated rows are repeated, and other columns are ignored.
     """
     digests = license_digests(built_in_licenses(documents.sparkSession) if licenses is None else licenses)
-    matches = F.sort_array(F.collect_set(F.struct("license_id", "scope"))).alias("matches")
-    found = license_matches(documents, digests).groupBy("row_key").agg(matches)
-    telling = "filter(matches, one -> one.scope <> 'passage' OR !array_contains(matches.scope, 'document'))"
+    widest = F.min_by("scope", F.array_position(F.lit(SCOPES), F.col("scope"))).alias("scope")
+    found = (
+        license_matches(documents, digests)
+        .groupBy("row_key", "license_id")
+        .agg(widest)
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_list(F.struct("license_id", "scope"))).alias("matches"))
+    )
+    telling = "filter(matches, one -> one.scope = 'document' OR !array_contains(matches.scope, 'document'))"
     matches = F.coalesce("matches", F.array())
     return with_findings(documents, materialize(found.withColumn("matches", F.expr(telling)))).select(
         "doc_id",

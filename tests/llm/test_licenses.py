@@ -3,11 +3,16 @@
 The copyright holders and the changed licences here are made up for the tests.
 """
 
+import re
 import textwrap
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from reelkin.llm import queries
-from reelkin.llm.license_texts import ALL_RIGHTS_RESERVED, MIT, TEXTS
-from reelkin.llm.licenses import scan_licenses
+from reelkin.llm.license_texts import ALL_RIGHTS_RESERVED, known_texts, stored_wordings
+from reelkin.llm.licenses import EQUIVALENT_SPELLINGS, scan_licenses
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import numbered, odd_documents, words, write_tables
 
@@ -16,9 +21,23 @@ def as_comment(text: str) -> str:
     return "/*\r\n" + "".join(f" * {line}\r\n" for line in textwrap.wrap(text, 37)) + " */"
 
 
-BSD = TEXTS["BSD-3-Clause"]
+TEXTS, HEADERS = stored_wordings("texts"), stored_wordings("headers")
+MIT, BSD = TEXTS["MIT"].strip(), TEXTS["BSD-3-Clause"]
+COMMENTED = textwrap.indent(HEADERS["Apache-2.0"], "# ", bool)
 CASES = [
-    *((text, [(name, "document" if "\n\n" in text else "paragraph")]) for name, text in TEXTS.items()),
+    *((text, [(name, "document")]) for name, text in TEXTS.items()),
+    *((text, [(name, "document" if "\n\n" in text else "paragraph")]) for name, text in HEADERS.items()),
+    (TEXTS["Apache-2.0"].partition("APPENDIX")[0], [("Apache-2.0", "document")]),
+    (re.sub("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330", TEXTS["GPL-2.0"]),
+     [("GPL-2.0", "document")]),
+    (f"Third-party terms:\n\n{TEXTS['LGPL-3.0']}\nThat is all.", [("LGPL-3.0", "passage")]),
+    (re.sub(r"(?i)the\scopyright\sholders?", "Example, Inc.", BSD), [("BSD-3-Clause", "document")]),
+    (f"#!/usr/bin/env python\n{COMMENTED}import os", [("Apache-2.0", "paragraph")]),
+    (f"#!/bin/sh\n# A tool.\n# Copyright 2020 Acme\n#\n{COMMENTED}\nexit", [("Apache-2.0", "passage")]),
+    *((notice, [("MIT", "line")]) for notice in ("MIT License", "License: MIT", "## The MIT License (MIT)")),
+    ("Copyright 2020 Acme, Inc. Licensed under the MIT License.", [("MIT", "line")]),
+    ("// SPDX-License-Identifier: (MIT OR Apache-2.0) AND Zlib\nMIT or ISC",
+     [("Apache-2.0", "line"), ("MIT", "line"), ("Zlib", "line")]),
     (f"The MIT Licence\n\nCopyright (c) 2020 A. Person\n© 2021 B\n\n{MIT.upper()}\n", [("MIT", "document")]),
     (
         MIT.replace("sublicense", "sub-licence").replace('"', "”").replace(" and ", " & "),
@@ -31,7 +50,7 @@ CASES = [
         [("BSD-3-Clause", "document")],
     ),
     (f"# Tool\n\nUse it.\n\nCopyright 2020 B\n\n{MIT}\n\nThanks.\n\n{MIT}", [("MIT", "passage")]),
-    (f"{TEXTS['Apache-2.0']}\n\n{TEXTS['ISC']}", [("Apache-2.0", "passage"), ("ISC", "passage")]),
+    (f"{HEADERS['Apache-2.0']}\n\n{TEXTS['ISC']}", [("Apache-2.0", "passage"), ("ISC", "passage")]),
     (MIT.replace("\n\nThe above", "\n\nIt must be used for good.\n\nThe above"), []),
     ("\n\n".join(MIT.split("\n\n")[::-1]), []),
     ("\n\n".join(MIT.split("\n\n")[:2] * 2), []),
@@ -64,3 +83,34 @@ def test_a_catalogue_of_ones_own_may_be_large_and_untidy(spark, as_if_large):
     documents = spark.createDataFrame(numbered(texts), "doc_id long, text string")
     found = scan_licenses(documents, spark.createDataFrame(known, "license_id string, text string"))
     assert_same_rows(found.select("doc_id", "license_ids"), numbered([["A"], [], []] * 9))
+
+
+def test_the_licence_files_of_the_system_are_recognised_whole(spark, tmp_path):
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if not file.is_symlink()]
+    if not files:
+        pytest.skip("The system has no folder of licences.")
+    data_dir = write_tables(tmp_path, documents=numbered([file.read_text() for file in files]))
+    for number, _, _, [match] in rows_of(queries.document_licenses(spark, data_dir)):
+        assert match["license_id"].startswith(files[number].name) and match["scope"] == "document"
+
+
+def plain_form(text: str) -> str:
+    lines = (line for line in text.lower().splitlines() if not re.match(r"\W*copyright (\(c\)|\d|\[)", line))
+    unnumbered = (re.sub(r"^\W*(\d\d?|[a-z]|[ivx]{2,4})[.)](?= +\D)", "", line) for line in lines)
+    form = "".join(filter(str.isalnum, "".join(unnumbered).replace("&", "and")))
+    for spelling, usual in EQUIVALENT_SPELLINGS.items():
+        form = form.replace(spelling, usual)
+    return form
+
+
+def test_a_plain_normaliser_finds_the_same_documents_and_lines(spark, sample_dir, tmp_path):
+    known = {plain_form(text): name for name, text in sorted(known_texts(), reverse=True)}
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    texts += [text.upper().replace("LICENS", "LICENC").replace(", ", " ,  ") for text in TEXTS.values()]
+    expected = []
+    for text in texts:
+        units = [text] if plain_form(text) in known else text.splitlines()
+        expected.append(sorted({known[form] for form in map(plain_form, units) if form in known}))
+    found = queries.document_licenses(spark, write_tables(tmp_path, documents=numbered(texts)))
+    assert_same_rows(found.select("doc_id", "license_ids"), numbered(expected))
+    assert sum(map(bool, expected)) > len(TEXTS) + 10
