@@ -8,27 +8,29 @@ the payloads move once, when the rows are put together.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.arrays import SLICE_BYTES
-from reelkin.llm.kernels.http_bodies import page_source, plain_body
+from reelkin.llm.kernels.http_bodies import LARGEST_BODY, UnreadableBody, page_source, plain_body
 from reelkin.llm.tasks import Slices, map_partitions
 from reelkin.llm.warc import CONTENT_TYPES
 from reelkin.operators.joins import balanced_join, lookup_join
+from reelkin.operators.reports import union_all
 from reelkin.sources.scratch import materialize
 
 ATTACHED_TYPES = ("request", "metadata")
 
-# About the most records in one row. A capture that has more continues in further rows.
+# By default, about the most records of one type that are nested in a capture's row.
 RECORDS_PER_ROW = 1_000
 
 
 def _memberships(records: DataFrame) -> DataFrame:
-    """``record_id, capture_id`` of the request and metadata records, found outwards from the content.
+    """``record_id, record_type, capture_id`` of requests and metadata, found outwards from the content.
 
     A record joins a capture when it shares an identifier, its own or one it names, with a member.
     """
@@ -37,16 +39,17 @@ def _memberships(records: DataFrame) -> DataFrame:
     )
     members = handles.where(F.col("record_type").isin(*CONTENT_TYPES))
     members = members.selectExpr("id", "record_id AS capture_id")
-    waiting = handles.where(F.col("record_type").isin(*ATTACHED_TYPES)).drop("record_type")
+    waiting = handles.where(F.col("record_type").isin(*ATTACHED_TYPES))
     smallest, steps = F.min("capture_id").alias("capture_id"), []
     while True:
         owners = materialize(members.groupBy("id").agg(smallest))
-        tried = materialize(balanced_join(waiting, owners, "id", "left").groupBy("record_id").agg(smallest))
+        tried = balanced_join(waiting, owners, "id", "left").groupBy("record_id")
+        tried = materialize(tried.agg(F.min("record_type").alias("record_type"), smallest))
         joined, left = tried.where("capture_id IS NOT NULL"), tried.where("capture_id IS NULL")
         steps.append(joined)
         if left.isEmpty() or joined.isEmpty():
             return reduce(DataFrame.unionByName, steps, left.withColumn("capture_id", F.col("record_id")))
-        members = balanced_join(waiting, joined, "record_id")
+        members = balanced_join(waiting, joined.drop("record_type"), "record_id")
         waiting = materialize(lookup_join(waiting, left, "record_id", "left_semi"))
 
 
@@ -98,36 +101,55 @@ def _with_revisits_resolved(records: DataFrame) -> DataFrame:
     return stored.unionByName(lookup_join(revisits, originals, "refers_to", "left"))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
-    """``capture_id, part, target_uri, date, response, requests, metadata`` from stored `records`.
+class Assembly(NamedTuple):
+    """One row for each capture, and ``capture_id, request, metadata`` of each record that did not fit."""
+
+    captures: DataFrame
+    overflow: DataFrame
+
+
+def assemble(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> Assembly:
+    """``capture_id, target_uri, date, response, requests, metadata, n_overflow`` from stored `records`.
 
     A capture is a response, revisit or resource record, whose id it takes, with all request and
     metadata records that a chain of concurrent-to links ties to it. A record that is equally near
     to several captures goes to the smallest id; one that reaches none is a capture of its own, with
     a null ``response``. Records that occur twice count once, and other record types are left out.
-    ``part`` is 0, unless a capture has over `RECORDS_PER_ROW` records and goes on in further rows.
+
+    A capture is always one row. If it has over `records_per_row` records of a type, about that many
+    are nested; the others are counted in ``n_overflow`` and are the rows of the overflow table.
     """
-    membership = _memberships(records)
-    crowded = materialize(membership.groupBy("capture_id").count().where(F.col("count") > RECORDS_PER_ROW))
-    part = F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / RECORDS_PER_ROW))
+    membership, kind = _memberships(records), ["capture_id", "record_type"]
+    crowded = materialize(membership.groupBy(kind).count().where(F.col("count") > records_per_row))
     attached = _nested_records(records.where(F.col("record_type").isin(*ATTACHED_TYPES)))
     attached = balanced_join(attached, membership, "record_id")
-    attached = lookup_join(attached, crowded, "capture_id", "left", membership.select("capture_id"))
-    attached = attached.withColumn("part", F.coalesce(part, F.lit(0)).cast("int")).drop("count")
-    content = _nested_records(_with_revisits_resolved(records))
-    content = content.withColumns({"capture_id": F.col("record_id"), "part": F.lit(0)})
+    overflow = attached.limit(0)
+    if not crowded.isEmpty():
+        attached = materialize(lookup_join(attached, crowded, kind, "left", membership.select(kind)))
+        fits = F.expr(f"count IS NULL OR pmod(xxhash64(record_id), count) < {records_per_row}")
+        attached, overflow = attached.where(fits), materialize(attached.where(~fits).distinct())
+    content = _nested_records(_with_revisits_resolved(records)).withColumn("capture_id", F.col("record_id"))
     captures = (
-        content.unionByName(attached)
-        .groupBy("capture_id", "part")
+        union_all([content, attached, overflow.selectExpr("capture_id", "1 AS n_overflow")])
+        .groupBy("capture_id")
         .agg(
             F.min("fetch").alias("fetch"),
             F.min("response").alias("response"),
             F.sort_array(F.collect_set("request")).alias("requests"),
             F.sort_array(F.collect_set("metadata")).alias("metadata"),
+            F.count("n_overflow").alias("n_overflow"),
         )
     )
     date = F.try_to_timestamp("fetch.date").alias("date")
-    return captures.select("capture_id", "part", "fetch.target_uri", date, "response", "requests", "metadata")
+    return Assembly(
+        captures.select("capture_id", "fetch.target_uri", date, *captures.columns[2:]),
+        overflow.select("capture_id", "request", "metadata"),
+    )
+
+
+def assemble_captures(records: DataFrame) -> DataFrame:
+    """The one row for each capture that `assemble` gives."""
+    return assemble(records).captures
 
 
 def metadata_field(name: str) -> Column:
@@ -142,13 +164,16 @@ def _header(name: str) -> Column:
     return F.concat_ws(",", headers["value"])
 
 
-def _decode_pages(parts: Slices) -> Iterator[Iterator[list]]:
+def _decode_pages(largest_body: int, parts: Slices) -> Iterator[Iterator[list]]:
     rows, n_bytes = [], 0
     for part in parts:
         for capture_id, url, body, codings, content_type in zip(*(column.to_pylist() for column in part)):
-            body = plain_body(body, codings)
-            rows.append((capture_id, url, body and page_source(body, content_type)))
-            n_bytes += len(body or b"") + 256
+            try:
+                html, problem = page_source(plain_body(body, codings, largest_body), content_type), None
+            except UnreadableBody as error:
+                html, problem = None, str(error)
+            rows.append((capture_id, url, html, problem))
+            n_bytes += len(html or b"") + 256
             if n_bytes >= SLICE_BYTES:
                 yield map(list, zip(*rows))
                 rows, n_bytes = [], 0
@@ -156,12 +181,13 @@ def _decode_pages(parts: Slices) -> Iterator[Iterator[list]]:
         yield map(list, zip(*rows))
 
 
-def captured_pages(captures: DataFrame) -> DataFrame:
-    """``page_id, url, html, capture_id`` of each capture with the status 200 and an HTML or unstated type.
+def captured_pages(captures: DataFrame, largest_body: int = LARGEST_BODY) -> DataFrame:
+    """``page_id, url, html, capture_id, problem`` of each capture with status 200 and an HTML or no type.
 
     Chunks are joined, gzip and deflate are unpacked, and the page's character encoding is applied.
-    ``html`` is null where the payload is missing, corrupt, under another coding or a decompression
-    bomb. ``page_id`` is a hash of the capture's id. Repeated rows are repeated; nothing is shuffled.
+    Where ``html`` is null, ``problem`` says why: ``missing``, ``corrupt``, ``unknown coding``, or
+    ``too large`` for a body that unpacks to over `largest_body` bytes. ``page_id`` is a hash of the
+    capture's id. Repeated rows are repeated; nothing is shuffled.
     """
     content_type = _header("content-type")
     wanted = captures.where((F.col("response.status") == 200) & content_type.rlike("(?i)html|^$"))
@@ -169,5 +195,7 @@ def captured_pages(captures: DataFrame) -> DataFrame:
     bodies = wanted.select(
         "capture_id", "target_uri", "response.payload", codings.alias("codings"), content_type.alias("type")
     )
-    pages = map_partitions(bodies, _decode_pages, "capture_id string, url string, html binary")
-    return pages.selectExpr("xxhash64(capture_id) AS page_id", "url", "string(html) AS html", "capture_id")
+    schema = "capture_id string, url string, html binary, problem string"
+    return map_partitions(bodies, partial(_decode_pages, largest_body), schema).selectExpr(
+        "xxhash64(capture_id) AS page_id", "url", "string(html) AS html", "capture_id", "problem"
+    )

@@ -6,21 +6,30 @@ model or an index may be saved over an earlier one, as a new version.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from reelkin.llm import captures, chat, simhash, warc
+from reelkin.llm import captures, chat, periodic_runs, simhash, token_alignment, token_counts, warc
 from reelkin.llm.byte_bpe import ByteBpe, read_ranks
 from reelkin.llm.decontamination import drop_contaminated
 from reelkin.llm.html_extraction import ExtractionModel, bootstrap_labels, extract_main_text
 from reelkin.llm.json_tokenizer import tokenize
-from reelkin.llm.language_id import MIN_SCORE, LanguageModel, drop_unidentified
+from reelkin.llm.kernels.http_bodies import LARGEST_BODY
+from reelkin.llm.kernels.periods import RunRule
+from reelkin.llm.kernels.spaced_seeds import SeedScheme
+from reelkin.llm.language_id import LanguageModel, drop_unidentified
 from reelkin.llm.licenses import scan_licenses
 from reelkin.llm.pivot_search import PivotIndex, quantize
 from reelkin.llm.token_files import write_token_files
 from reelkin.sources.scratch import frees_scratch, materialize
 
+log = logging.getLogger("reelkin")
+
+# Within a table's folder a report needs a leading underscore, so that readers of the table pass over it.
+DAMAGE_FOLDER = "_damage"
+
 
 @frees_scratch
 def archive_pages(spark: SparkSession, pages: str, archives: str, min_revisit_bytes: int = 0) -> None:
@@ -29,10 +38,17 @@ def archive_pages(spark: SparkSession, pages: str, archives: str, min_revisit_by
 
 
 @frees_scratch
-def read_crawl(spark: SparkSession, archives: str, pages: str) -> None:
-    """Assemble the captures in a folder of WARC files, and store their decoded HTML pages."""
+def read_crawl(spark: SparkSession, archives: str, pages: str, largest_body: int = LARGEST_BODY) -> None:
+    """Assemble the captures in a folder of WARC files, and store their decoded HTML pages.
+
+    Stretches of the files that cannot be read are skipped, and listed in PAGES/_damage.
+    """
     records = materialize(warc.read_records(spark, archives))
-    captures.captured_pages(captures.assemble_captures(records)).write.parquet(pages)
+    captures.captured_pages(captures.assemble_captures(records), largest_body).write.parquet(pages)
+    damage = warc.damage_report(records)
+    damage.write.parquet(f"{pages}/{DAMAGE_FOLDER}")
+    if n_damaged := damage.count():
+        log.warning("Skipped %s damaged stretches; see %s/%s.", n_damaged, pages, DAMAGE_FOLDER)
 
 
 @frees_scratch
@@ -57,7 +73,7 @@ def train_languages(spark: SparkSession, labelled: str, model: str) -> None:
 
 @frees_scratch
 def keep_languages(
-    spark: SparkSession, model: str, documents: str, output: str, min_score: float = MIN_SCORE
+    spark: SparkSession, model: str, documents: str, output: str, min_score: float = 0.0
 ) -> None:
     """Keep the documents that are in a language which a saved model knows."""
     kept = drop_unidentified(spark.read.parquet(documents), LanguageModel.load(spark, model), min_score)
@@ -78,9 +94,19 @@ def deduplicate(
 
 
 @frees_scratch
-def decontaminate(spark: SparkSession, documents: str, benchmark: str, output: str) -> None:
-    """Keep the documents that repeat no passage of a benchmark (item_id, text)."""
-    drop_contaminated(spark.read.parquet(documents), spark.read.parquet(benchmark)).write.parquet(output)
+def decontaminate(
+    spark: SparkSession,
+    documents: str,
+    benchmark: str,
+    output: str,
+    shortest_item: int = SeedScheme.shortest_item,
+) -> None:
+    """Keep the documents that repeat no passage of a benchmark (item_id, text).
+
+    Every item counts, however few words it has, unless a shortest one is named.
+    """
+    tables, scheme = map(spark.read.parquet, (documents, benchmark)), SeedScheme(shortest_item=shortest_item)
+    drop_contaminated(*tables, scheme).write.parquet(output)
 
 
 @frees_scratch
@@ -113,6 +139,59 @@ def write_tokens(
     write_token_files(tokenize(spark.read.parquet(documents), tokenizer_file, end_id, packed=True), output)
 
 
+def find_loops(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    min_length: int = RunRule.min_length,
+    min_repeats: int = RunRule.min_repeats,
+) -> None:
+    """List, for each document, the stretches in which a word or a phrase repeats back to back."""
+    report = periodic_runs.report_runs(spark.read.parquet(documents), RunRule(min_length, min_repeats))
+    report.drop("collapsed").write.parquet(output)
+
+
+def collapse_loops(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    min_length: int = RunRule.min_length,
+    min_repeats: int = RunRule.min_repeats,
+) -> None:
+    """Store the documents with each stretch of back-to-back repeats cut down to its first occurrence."""
+    rule = RunRule(min_length, min_repeats)
+    periodic_runs.collapse_runs(spark.read.parquet(documents), rule).write.parquet(output)
+
+
+@frees_scratch
+def align_tokenizers(spark: SparkSession, documents: str, file_a: str, file_b: str, output: str) -> None:
+    """Align two local tokenizers on documents, into OUTPUT/alignments, OUTPUT/pairs and OUTPUT/scores."""
+    aligned = token_alignment.align_tokens(spark.read.parquet(documents), file_a, file_b).drop("groups")
+    aligned.write.parquet(f"{output}/alignments", compression="zstd")
+    aligned = spark.read.parquet(f"{output}/alignments").select("doc_id", "n_links", "pairs", "pair_links")
+    token_alignment.count_pairs(aligned).write.parquet(f"{output}/pairs")
+    scores = token_alignment.score_links(aligned, spark.read.parquet(f"{output}/pairs"))
+    scores.write.parquet(f"{output}/scores")
+
+
+def count_tokens(spark: SparkSession, documents: str, tokenizer_file: str, counted: str) -> None:
+    """Store each document with the token counts of all its prefixes, by a local tokenizer definition."""
+    rows = token_counts.count_prefixes(spark.read.parquet(documents), tokenizer_file)
+    # Neighbouring counts differ little, so as differences they take a few bits each.
+    as_differences = {"parquet.enable.dictionary": False, "parquet.writer.version": "v2"}
+    rows.write.options(**as_differences).parquet(counted)
+
+
+def truncate_documents(spark: SparkSession, counted: str, budget: int, output: str) -> None:
+    """Cut counted documents to their longest prefixes within a budget of tokens, without encoding them."""
+    token_counts.truncate(spark.read.parquet(counted), budget).drop("counts").write.parquet(output)
+
+
+def compare_budgets(spark: SparkSession, counted: str, output: str, budgets: Sequence[int]) -> None:
+    """Store how many documents, tokens and characters each of some token budgets would cut."""
+    token_counts.budget_report(spark.read.parquet(counted), budgets).write.parquet(output)
+
+
 @frees_scratch
 def index_vectors(spark: SparkSession, embeddings: str, index: str) -> None:
     """Store embeddings (vec_id, embedding) as integers, with their distances to pivots."""
@@ -138,6 +217,12 @@ COMMANDS: dict[str, Callable] = {
     "format-chats": format_chats,
     "encode": encode_documents,
     "write-tokens": write_tokens,
+    "find-loops": find_loops,
+    "collapse-loops": collapse_loops,
+    "align-tokens": align_tokenizers,
+    "count-tokens": count_tokens,
+    "truncate": truncate_documents,
+    "compare-budgets": compare_budgets,
     "index-vectors": index_vectors,
     "search-vectors": search_vectors,
 }

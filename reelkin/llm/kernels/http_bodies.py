@@ -7,7 +7,7 @@ import re
 import zlib
 from contextlib import suppress
 
-# A body that unpacks to more than this is taken for a decompression bomb.
+# By default, a body that unpacks to more than this is taken for a decompression bomb.
 LARGEST_BODY = 1 << 26
 
 # A page must declare its encoding within this many first bytes.
@@ -25,6 +25,10 @@ _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
 
+class UnreadableBody(ValueError):
+    """A body's codings cannot be undone. The message is a short reason."""
+
+
 def _dechunked(body: bytes) -> bytes:
     """The chunks end to end. Many crawlers have joined them already and left the header standing."""
     chunks, place = [], 0
@@ -34,19 +38,24 @@ def _dechunked(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or head else body
 
 
-def _unpacked(body: bytes, coding: str) -> bytes | None:
-    for window in _WINDOWS.get(coding, []):
+def _unpacked(body: bytes, coding: str, largest: int) -> bytes:
+    if coding not in _WINDOWS:
+        raise UnreadableBody("unknown coding")
+    for window in _WINDOWS[coding]:
         with suppress(zlib.error):
-            plain = zlib.decompressobj(window).decompress(body, LARGEST_BODY + 1)
-            return plain if len(plain) <= LARGEST_BODY else None
-    return None
+            if len(plain := zlib.decompressobj(window).decompress(body, largest + 1)) > largest:
+                raise UnreadableBody("too large")
+            return plain
+    raise UnreadableBody("corrupt")
 
 
-def plain_body(body: bytes | None, codings: str) -> bytes | None:
-    """`body` without the comma-separated `codings` that were applied in turn; None if that cannot be."""
+def plain_body(body: bytes | None, codings: str, largest: int = LARGEST_BODY) -> bytes:
+    """`body` without the comma-separated `codings` that were applied in turn."""
+    if body is None:
+        raise UnreadableBody("missing")
     for coding in reversed(codings.lower().replace(",", " ").split()):
         if body and coding != "identity":
-            body = _dechunked(body) if coding == "chunked" else _unpacked(body, coding)
+            body = _dechunked(body) if coding == "chunked" else _unpacked(body, coding, largest)
     return body
 
 

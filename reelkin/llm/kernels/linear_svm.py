@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,8 @@ import pyarrow as pa
 
 from reelkin.defaults import SEED
 from reelkin.llm.kernels import characters
-from reelkin.llm.kernels.arrays import owners_of, run_sums
+from reelkin.llm.kernels.arrays import flat_bytes, offsets_of, owners_of, run_sums
+from reelkin.llm.kernels.sections import SECTION_BYTES, sections
 
 # Each length of n-gram has 2 ** ORDER_BITS features of its own.
 LONGEST_GRAM = 4
@@ -27,6 +29,13 @@ class SparseRows(NamedTuple):
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def stacked(cls, parts: tuple[SparseRows, ...]) -> SparseRows:
+        """The rows of several matrices, one below the other."""
+        columns, values, offsets = zip(*parts)
+        sizes = np.concatenate([np.diff(own) for own in offsets])
+        return cls(np.concatenate(columns), np.concatenate(values), offsets_of(sizes))
+
     def take(self, wanted: np.ndarray) -> SparseRows:
         """The rows for which `wanted` is true."""
         sizes = np.diff(self.offsets)
@@ -49,23 +58,41 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return folded[~needless], offsets - np.searchsorted(np.flatnonzero(needless), offsets)
 
 
-def gram_features(texts: pa.Array) -> Iterator[SparseRows]:
-    """For each length of n-gram, the square roots of their frequencies in each whole text.
-
-    Together the rows of a text have a length of at most 1. A text without letters has no entries.
-    """
+def _gram_slots(letters: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length of n-gram, which of its features the n-gram that starts at each letter is."""
+    hashes = np.zeros(len(letters), np.uint32)
+    for order in range(LONGEST_GRAM):
+        ahead = letters[order:]
+        hashes[: len(ahead)] ^= ahead + np.uint32(1)
+        hashes *= _GOLDEN
+        yield hashes >> np.uint32(32 - ORDER_BITS)
+
+
+def _features_by_section(text: pa.Array) -> Iterator[SparseRows]:
+    """Count the n-grams of one long text. Each section hands its last letters on to the next."""
+    counts, carried = np.zeros((LONGEST_GRAM, 1 << ORDER_BITS), np.int64), np.empty(0, np.uint32)
+    for letters, _ in map(_letters, sections(text)):
+        if len(letters) > 1:
+            letters = np.concatenate([carried[:-1], letters])
+            for order, slots in enumerate(_gram_slots(letters)):
+                new = slots[max(len(carried) - order, 0) : len(letters) - order]
+                counts[order] += np.bincount(new, minlength=1 << ORDER_BITS)
+            carried = letters[1 - LONGEST_GRAM :]
+    for order, own in enumerate(counts):
+        slots = np.flatnonzero(own)
+        values = np.sqrt(own[slots].astype(np.float32) / np.float32(own.sum() * LONGEST_GRAM))
+        yield SparseRows(slots | order << ORDER_BITS, values, np.array([0, len(slots)]))
+
+
+def _features_together(texts: pa.Array) -> Iterator[SparseRows]:
     letters, offsets = _letters(texts)
     sizes = np.diff(offsets)
     owners = owners_of(offsets, np.uint32 if len(texts) < 1 << 32 - ORDER_BITS else np.uint64)
     owners <<= ORDER_BITS
     past_all = owners.dtype.type(len(texts) << ORDER_BITS)
     owners[offsets[:-1][sizes == 1]] = past_all
-    hashes = np.zeros(len(letters), np.uint32)
-    for order in range(LONGEST_GRAM):
-        ahead = letters[order:]
-        hashes[: len(ahead)] ^= ahead + np.uint32(1)
-        hashes *= _GOLDEN
-        keys = np.sort(owners | hashes >> np.uint32(32 - ORDER_BITS))
+    for order, slots in enumerate(_gram_slots(letters)):
+        keys = np.sort(owners | slots)
         keys = keys[: np.searchsorted(keys, past_all)]
         firsts = np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
         counts, keys = np.diff(firsts, append=len(keys)).astype(np.float32), keys.take(firsts)
@@ -77,6 +104,23 @@ def gram_features(texts: pa.Array) -> Iterator[SparseRows]:
         owners[(offsets[1:] - order - 1)[sizes > order]] = past_all
 
 
+def gram_features(texts: pa.Array) -> Iterator[SparseRows]:
+    """For each length of n-gram, the square roots of their frequencies in each whole text.
+
+    Together the rows of a text have a length of at most 1. A text without letters has no entries. The
+    working memory does not grow with the length of a text.
+    """
+    is_long = np.diff(flat_bytes(texts)[1]) > SECTION_BYTES
+    if not is_long.any():
+        return _features_together(texts)
+    cuts = np.flatnonzero(np.append(True, is_long) | np.append(is_long, True))
+    parts = (
+        _features_by_section(texts[start:end]) if is_long[start] else _features_together(texts[start:end])
+        for start, end in pairwise(cuts)
+    )
+    return map(SparseRows.stacked, zip(*parts))
+
+
 def fit_svm(rows: SparseRows, signs: np.ndarray, cost: float, epochs: int) -> np.ndarray:
     """Weights that separate the `signs` under squared hinge loss, with both classes weighing the same.
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 Fields = list[tuple[str, str]]
 
 COMPRESSION_LEVEL = 3
 
+# The type of the record that stands for a stretch which cannot be read.
+DAMAGED = "damaged"
+
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 20
 _FEED_BYTES = 1 << 14
@@ -18,11 +22,13 @@ _LONGEST_HEAD = 1 << 24
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 _RECORD_START = re.compile(rb"[^\r\n]")
+_MEMBER_START = re.compile(rb"\x1f\x8b\x08")
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
-class DamagedArchive(ValueError):
-    """The rest of an archive cannot be read."""
+class _Damage(ValueError):
+    """The record at hand cannot be read."""
 
 
 def field_lines(fields: Iterable[tuple[str, object]]) -> bytes:
@@ -42,26 +48,53 @@ def split_http(block: bytes) -> tuple[str, bytes]:
     return head.decode(errors="replace").rstrip(), b"".join(body)
 
 
-def _plain_chunks(file: BinaryIO) -> Iterator[bytes]:
-    """A file's content, unpacked if it consists of gzip members."""
-    chunk = file.read(_READ_BYTES)
-    packed, member = chunk.startswith(b"\x1f\x8b"), None
-    while chunk and not packed:
-        yield chunk
-        chunk = file.read(_READ_BYTES)
-    while chunk:
-        for start in range(0, len(chunk), _FEED_BYTES):
-            rest = chunk[start : start + _FEED_BYTES]
-            while rest:
-                member = member or zlib.decompressobj(_GZIP_WINDOW)
-                try:
-                    yield member.decompress(rest)
-                except zlib.error as error:
-                    raise DamagedArchive(str(error)) from error
-                rest, member = member.unused_data, None if member.eof else member
-        chunk = file.read(_READ_BYTES)
-    if member:
-        raise DamagedArchive("The last gzip member is cut short.")
+class _Stream:
+    """What a file holds from a position on, unpacked if it consists of gzip members.
+
+    Attributes:
+        held: What has been read and not yet taken.
+        origin: Where in the file that begins, or the member that it begins in.
+    """
+
+    def __init__(self, file: BinaryIO, position: int, is_packed: bool):
+        file.seek(position)
+        self.held, self.origin = bytearray(), position
+        self._file, self._is_packed, self._unread = file, is_packed, memoryview(b"")
+        self._member, self._member_start, self._position = None, position, position
+
+    @property
+    def is_unchecked(self) -> bool:
+        """Whether the checksum of the last bytes is still to come."""
+        return self._member is not None
+
+    def read_on(self) -> bool:
+        """Add to what is held, unless the file has ended."""
+        self._unread = self._unread or memoryview(self._file.read(_READ_BYTES))
+        portion = self._unread[:_FEED_BYTES]
+        n_used = len(portion)
+        if not portion and self._member:
+            raise _Damage("A gzip member is cut short.")
+        if portion and self._is_packed:
+            if not self._member:
+                self._member, self._member_start = zlib.decompressobj(_GZIP_WINDOW), self._position
+            try:
+                portion = self._member.decompress(portion)
+            except zlib.error as error:
+                raise _Damage(f"{error}.") from error
+            n_used -= len(self._member.unused_data)
+            self._member = None if self._member.eof else self._member
+        self.held += portion
+        self._unread, self._position = self._unread[n_used:], self._position + n_used
+        return n_used > 0
+
+    def drop(self, n_bytes: int) -> None:
+        """Forget the first bytes held, and the line ends after them."""
+        following = _RECORD_START.search(self.held, n_bytes)
+        del self.held[: following.start() if following else None]
+        if not self._is_packed:
+            self.origin = self._position - len(self.held)
+        else:
+            self.origin = self._member_start if self.held or self._member else self._position
 
 
 def _parse_head(head: bytes) -> tuple[Fields, int]:
@@ -73,29 +106,62 @@ def _parse_head(head: bytes) -> tuple[Fields, int]:
     fields = [(name.lower(), value.strip()) for name, _, value in (line.partition(":") for line in lines)]
     length = dict(fields).get("content-length", "")
     if not version.startswith("WARC/") or not length.isdecimal():
-        raise DamagedArchive("A record lacks its version line or its length.")
+        raise _Damage("A record lacks its version line or its length.")
     return fields, int(length)
 
 
-def read_records(file: BinaryIO) -> Iterator[tuple[Fields, bytes]]:
-    """The fields and the block of each record. Only one record is held at a time."""
-    chunks, held = _plain_chunks(file), bytearray()
-
-    def read_on() -> bool:
-        chunk = next(chunks, None)
-        held.extend(chunk or b"")
-        return chunk is not None
-
+def _records(stream: _Stream) -> Iterator[tuple[Fields, bytes]]:
+    held = stream.held
     while True:
-        while not (start := _RECORD_START.search(held)):
-            if not read_on():
+        while not held:
+            if not stream.read_on():
                 return
-        while not (gap := _BLANK_LINE.search(held, start.start())):
-            if len(held) > _LONGEST_HEAD or not read_on():
-                raise DamagedArchive("A record's fields do not end.")
-        fields, length = _parse_head(held[start.start() : gap.start()])
-        while len(held) < gap.end() + length:
-            if not read_on():
-                raise DamagedArchive("The last record is cut short.")
-        yield fields, bytes(held[gap.end() : gap.end() + length])
-        del held[: gap.end() + length]
+            stream.drop(0)
+        while not (gap := _BLANK_LINE.search(held)):
+            if len(held) > _LONGEST_HEAD or not stream.read_on():
+                raise _Damage("A record's fields do not end.")
+        fields, length = _parse_head(held[: gap.start()])
+        end = gap.end() + length
+        # Unless the member goes on with another record, its checksum has to confirm this one.
+        while len(held) < end or stream.is_unchecked and not _VERSION_LINE.search(held, end, end + 32):
+            if len(held) > end + _LONGEST_HEAD or not stream.read_on():
+                raise _Damage("A record is cut short.")
+        yield fields, bytes(held[gap.end() : end])
+        stream.drop(end)
+
+
+def _opens_record(member: bytes) -> bool:
+    with suppress(zlib.error):
+        return zlib.decompressobj(_GZIP_WINDOW).decompress(member, 5) == b"WARC/"
+    return False
+
+
+def _next_record(file: BinaryIO, position: int, is_packed: bool) -> int:
+    """Where the first record, or gzip member that opens one, lies from `position` on; else the file's end."""
+    while True:
+        file.seek(position)
+        window = file.read(_READ_BYTES + _FEED_BYTES)
+        for found in (_MEMBER_START if is_packed else _VERSION_LINE).finditer(window):
+            if not is_packed or _opens_record(window[found.start() :][:_FEED_BYTES]):
+                return position + found.start()
+        if len(window) <= _READ_BYTES:
+            return position + len(window)
+        position += _READ_BYTES
+
+
+def read_records(file: BinaryIO, named_as_packed: bool = False) -> Iterator[tuple[Fields, bytes]]:
+    """The fields and the block of each record. Only one record is held at a time.
+
+    A stretch that cannot be read becomes a record of the type `DAMAGED`, whose block says why and
+    which bytes are lost. Reading goes on with the next whole record.
+    """
+    opening = file.read(_FEED_BYTES).lstrip()
+    is_packed = bool(_MEMBER_START.match(opening)) or named_as_packed and not opening.startswith(b"WARC/")
+    position = 0
+    while True:
+        stream = _Stream(file, position, is_packed)
+        try:
+            return (yield from _records(stream))
+        except _Damage as damage:
+            position = _next_record(file, stream.origin + 1, is_packed)
+            yield [("warc-type", DAMAGED)], f"{damage} Bytes {stream.origin} to {position} are lost.".encode()

@@ -3,20 +3,25 @@
 Both steps are decided by one-versus-one linear support vector machines on character n-grams. A
 machine sees only its own two classes, so it spends its weights on what tells close relatives apart.
 Each is fitted in a task of its own on a bounded sample. Predicting reads whole texts and never shuffles.
+
+Machines only choose among the known languages. Whether a text is in any of them is told by its
+*familiarity*: how likely its n-grams are in the chosen one, compared with held-out texts of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.arrays import flat_values, list_column, owners_of
+from reelkin.llm.kernels.language_profiles import familiarity, gram_weights, grouped_by_likeness
 from reelkin.llm.kernels.linear_svm import N_FEATURES, SparseRows, duel, fit_svm, gram_features
 from reelkin.llm.rows import whole_text
 from reelkin.llm.tasks import column_function, map_slices
@@ -27,7 +32,7 @@ from reelkin.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by family. All other labels are taken to be one further family.
+# ISO 639-1 codes by family. Any other label is placed by the likeness of its n-grams.
 FAMILIES = {
     "germanic": "af da de en fo fy is lb nb nl nn no sv",
     "romance": "ca es fr gl it la oc pt ro",
@@ -45,16 +50,20 @@ FAMILIES = {
 # The model is sent to every executor: 256 kB for each machine.
 MAX_MACHINES = 1_000
 
-# A score below this is hardly better than a guess.
-MIN_SCORE = 0.02
+# Of a language's sample, every so many texts stay out of its profile and calibrate its floor instead.
+HELD_OUT_EVERY = 4
+
+# The floor lies this share below the familiarity that all but a few of the held-out texts reach.
+FLOOR_MARGIN = 0.3
+_FEW_TEXTS = 0.02
 
 # With this many draws beyond twice the wanted number, the chance of falling short is below 1e-20.
 _SPARE_DRAWS = 60
 
 
-def _family_of(label: str, families: Mapping[str, str]) -> str:
+def _family_of(label: str, families: Mapping[str, str]) -> str | None:
     code = label.lower().replace("_", "-").partition("-")[0]
-    return next((family for family, codes in families.items() if code in codes.split()), "other")
+    return next((family for family, codes in families.items() if code in codes.split()), None)
 
 
 def _contests(families: list[list[str]]) -> Iterator[tuple[list[str], list[str]]]:
@@ -105,12 +114,68 @@ def _weight_matrix(machines: DataFrame) -> np.ndarray:
     return weights.reshape(-1, N_FEATURES)
 
 
+def _weight_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    numbers = np.arange(len(matrix) + 1)
+    weights = list_column(matrix.ravel(), numbers * N_FEATURES)
+    return spark.createDataFrame(pa.table({"machine": numbers[:-1], "weights": weights}))
+
+
+def _sparse_rows(columns: pa.Array, values: pa.Array) -> SparseRows:
+    columns, offsets = flat_values(columns)
+    return SparseRows(columns, flat_values(values)[0], offsets)
+
+
+def _profiles(sample: DataFrame) -> tuple[list[str], np.ndarray]:
+    """The languages in order, and the mean n-gram frequencies in each one's texts that are not held out."""
+
+    def mean_frequencies(key: tuple, rows: pa.Table) -> pa.Table:
+        features = _sparse_rows(*(rows[name].combine_chunks() for name in ("columns", "values")))
+        means = np.bincount(features.columns, features.values**2, N_FEATURES) / len(rows)
+        return pa.table({"lang": [key[0].as_py()], "means": [means.astype(np.float32)]})
+
+    by_language = spread(sample.where(f"pos % {HELD_OUT_EVERY} > 0"), "lang").groupBy("lang")
+    table = by_language.applyInArrow(mean_frequencies, "lang string, means array<float>").toArrow()
+    languages, means = table.sort_by("lang").columns
+    return languages.to_pylist(), flat_values(means.combine_chunks())[0].reshape(-1, N_FEATURES)
+
+
+def _floors(sample: DataFrame, languages: list[str], weights: np.ndarray) -> dict[str, float]:
+    """The least familiarity of a text in each language that has a held-out text."""
+    by_language = sample.sparkSession.sparkContext.broadcast(dict(zip(languages, weights)))
+
+    def low_familiarity(key: tuple, rows: pa.Table) -> pa.Table:
+        features = _sparse_rows(*(rows[name].combine_chunks() for name in ("columns", "values")))
+        low = np.quantile(familiarity([features], by_language.value[key[0].as_py()]), _FEW_TEXTS)
+        return pa.table({"lang": [key[0].as_py()], "low": [float(low)]})
+
+    held_out = spread(sample.where(f"pos % {HELD_OUT_EVERY} = 0"), "lang").groupBy("lang")
+    lows = held_out.applyInArrow(low_familiarity, "lang string, low double").collect()
+    return {language: low - FLOOR_MARGIN * abs(low) for language, low in lows}
+
+
+def _families(languages: list[str], profiles: np.ndarray, listed: Mapping[str, str]) -> list[list[str]]:
+    known: dict[str, list[int]] = {}
+    for number, language in enumerate(languages):
+        if family := _family_of(language, listed):
+            known.setdefault(family, []).append(number)
+    return [[languages[n] for n in family] for family in grouped_by_likeness(profiles, list(known.values()))]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages by family, and a row of weights for each of their `_contests`."""
+    """The learned languages, and what tells them apart and from others.
+
+    Attributes:
+        families: The languages by family.
+        machines: A row of weights for each of the families' `_contests`.
+        profiles: A row of `gram_weights` for each language, in alphabetical order.
+        floors: The least familiarity of a text in a language. One with too few texts has none.
+    """
 
     families: list[list[str]]
     machines: np.ndarray
+    profiles: np.ndarray
+    floors: dict[str, float]
 
     @classmethod
     def fit(
@@ -125,24 +190,23 @@ class LanguageModel:
 
         Rows without a label or a letter teach nothing, and repeated ones count once. The sample is
         drawn by hashing the texts, so the model does not depend on the order or layout of the rows.
+        Labels may be any strings; those that `families` does not list are grouped by their n-grams.
         """
         spark = labelled.sparkSession
 
         def fit_machine(key: tuple, rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([("lang", "ascending"), ("pos", "ascending")]).combine_chunks()
-            columns, offsets = flat_values(rows["columns"].chunk(0))
-            features = SparseRows(columns, flat_values(rows["values"].chunk(0))[0], offsets)
+            features = _sparse_rows(rows["columns"].chunk(0), rows["values"].chunk(0))
             weights = fit_svm(features, rows["sign"].to_numpy(), cost, epochs)
             return pa.table({"machine": [key[0].as_py()], "weights": [weights]})
 
         with scratch_scope(spark):
             sample = _training_sample(labelled, rows_per_side)
-            members: dict[str, list[str]] = {}
-            for (language,) in sorted(sample.where("pos = 1").select("lang").collect()):
-                members.setdefault(_family_of(language, families), []).append(language)
-            contests = list(_contests(list(members.values())))
+            languages, profiles = _profiles(sample)
+            members = _families(languages, profiles, families)
+            contests = list(_contests(members))
             if len(contests) > MAX_MACHINES:
-                raise ValueError(f"{len(contests)} machines are too many; divide the labels into families.")
+                raise ValueError(f"{len(contests)} machines are too many for one model.")
             seats = [
                 (machine, language, sign, max(1, rows_per_side // len(side)))
                 for machine, sides in enumerate(contests)
@@ -152,54 +216,72 @@ class LanguageModel:
             seats = spark.createDataFrame(seats, "machine bigint, lang string, sign int, quota bigint")
             rows = spread(sample.join(F.broadcast(seats), "lang").where("pos <= quota"), "machine")
             fitted = rows.groupBy("machine").applyInArrow(fit_machine, "machine bigint, weights array<float>")
-            return cls(list(members.values()), _weight_matrix(fitted))
+            weights = gram_weights(profiles)
+            return cls(members, _weight_matrix(fitted), weights, _floors(sample, languages, weights))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a folder. An earlier one there stays in use until this one is whole."""
-        numbers = np.arange(len(self.machines) + 1)
-        weights = list_column(self.machines.ravel(), numbers * N_FEATURES)
-        machines = spark.createDataFrame(pa.table({"machine": numbers[:-1], "weights": weights}))
-        publish(spark, path, {"machines": machines}, {"families": self.families})
+        tables = {name: _weight_table(spark, getattr(self, name)) for name in ("machines", "profiles")}
+        publish(spark, path, tables, {"families": self.families, "floors": self.floors})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
         """Read a model that `save` wrote."""
         tables, settings = read_published(spark, path)
-        return cls(settings["families"], _weight_matrix(tables["machines"]))
+        return cls(**settings, **{name: _weight_matrix(table) for name, table in tables.items()})
 
     def classify(self, texts: pa.Array) -> pa.Array:
-        """The ``lang, score`` of each text in a column without nulls."""
+        """The ``lang, score, is_familiar`` of each text in a column without nulls."""
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        is_familiar = np.zeros(len(texts), bool)
         if self.families:
             features = list(gram_features(texts))
             sizes = [len(self.families), *map(len, self.families)]
             between, *within = np.split(self.machines, np.cumsum([n * (n - 1) // 2 for n in sizes]))
             chosen, family_margins = duel(features, between, len(self.families))
-            for number, (family, machines) in enumerate(zip(self.families, within)):
-                rows = (chosen == number) & (np.diff(features[0].offsets) > 0)
-                winners, margins = duel([part.take(rows) for part in features], machines, len(family))
+            profile_of = dict(zip(sorted(chain(*self.families)), self.profiles))
+            for number in np.unique(chosen):
+                family, rows = self.families[number], (chosen == number) & (np.diff(features[0].offsets) > 0)
+                own = [part.take(rows) for part in features]
+                winners, margins = duel(own, within[number], len(family))
                 languages[rows] = np.array(family, object)[winners]
                 scores[rows] = np.tanh(2 * np.minimum(margins, family_margins[rows]).clip(0))
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores], ["lang", "score"])
+                for language in set(languages[rows]):
+                    reaches = familiarity(own, profile_of[language]) >= self.floors.get(language, -np.inf)
+                    is_familiar[rows] |= reaches & (languages[rows] == language)
+        columns = [pa.array(languages, pa.string()), scores, is_familiar]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "is_familiar"])
 
     def prediction(self, spark: SparkSession, text: str = "text") -> Column:
-        """A struct ``lang, score`` for a text column, from the whole text and nothing else.
+        """A struct ``lang, score, is_familiar`` for a text column, from the whole text and nothing else.
 
         The score runs from 0 to 1 with the narrowest margin by which the language won at either step.
         A text that is null or has no letter is `UNDETERMINED` with a score of 0, as is every text
-        for a model that has learned no language.
+        for a model that has learned no language. Any other text gets the closest known language, and
+        ``is_familiar`` tells whether it reaches that language's floor.
         """
         model = spark.sparkContext.broadcast(self)
-        kind = "struct<lang: string, score: double>"
+        kind = "struct<lang: string, score: double, is_familiar: boolean>"
         return column_function(spark, lambda texts: model.value.classify(texts), kind)(whole_text(text))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for each row of ``doc_id, text``, repeats and null ids included."""
+    """``doc_id, lang_pred, score, is_familiar`` for each row of ``doc_id, text``, whatever its id."""
     found = documents.select("doc_id", model.prediction(documents.sparkSession).alias("found"))
-    return found.selectExpr("doc_id", "found.lang AS lang_pred", "found.score")
+    return found.selectExpr("doc_id", "found.lang AS lang_pred", "found.score", "found.is_familiar")
+
+
+def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = 0.0) -> DataFrame:
+    """The rows, unchanged, whose text is familiar in a known language, with at least `min_score`.
+
+    A model without any language would drop a whole corpus, so it is refused if any text has a letter.
+    """
+    if not model.families and not documents.where(whole_text("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("The model has learned no language, since no text with a letter had a label.")
+    spark, shared = documents.sparkSession, documents.sparkSession.sparkContext.broadcast(model)
 
+    def is_wanted(texts: pa.Array) -> pa.Array:
+        _, score, is_familiar = shared.value.classify(texts).flatten()
+        return pc.and_(is_familiar, pc.greater_equal(score, min_score))
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, in which the model finds a language with a score above `min_score`."""
-    return documents.where(model.prediction(documents.sparkSession)["score"] > min_score)
+    return documents.where(column_function(spark, is_wanted, "boolean")(whole_text("text")))

@@ -174,18 +174,15 @@ def _record_row(path: str, position: int, fields: warc_format.Fields, block: byt
     )
 
 
-def _records_or_damage(path: str) -> Iterator[tuple[warc_format.Fields, bytes]]:
+def _records_of(path: str) -> Iterator[tuple[warc_format.Fields, bytes]]:
     with files.open_file(path) as archive:
-        try:
-            yield from warc_format.read_records(archive)
-        except warc_format.DamagedArchive as damage:
-            yield [("warc-type", "damaged")], str(damage).encode()
+        yield from warc_format.read_records(archive, named_as_packed=path.endswith(".gz"))
 
 
 def _read_archives(payloads: bool, parts: Slices) -> Iterator[Iterator[list]]:
     rows, n_bytes = [], 0
     for path in chain.from_iterable(paths.to_pylist() for (paths,) in parts):
-        for position, (fields, block) in enumerate(_records_or_damage(path)):
+        for position, (fields, block) in enumerate(_records_of(path)):
             rows.append(_record_row(path, position, fields, block, payloads))
             n_bytes += len(block) + 64 * len(fields)
             if n_bytes >= SLICE_BYTES:
@@ -200,10 +197,16 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
     Files are streamed, so their size does not matter. ``payload`` is the block less any HTTP head,
     as stored. For responses and resources ``payload_digest`` is the base32 SHA-1 of the bytes read;
-    without `payloads` they are measured but not kept. Where a file breaks off, a last row of the
-    type ``damaged`` gives the reason as its payload. A record without an id gets one from its place.
+    without `payloads` they are measured but not kept. A stretch that cannot be read becomes a row of
+    the type ``damaged``, and costs no other record. A record without an id gets one from its place.
     """
     reader = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
     return map_partitions(reader.load(path).select("path"), partial(_read_archives, payloads), RECORD_SCHEMA)
+
+
+def damage_report(records: DataFrame) -> DataFrame:
+    """``file, position, reason`` for each stretch that `read_records` could not read."""
+    damaged = records.where(F.col("record_type") == warc_format.DAMAGED)
+    return damaged.selectExpr("file", "position", "string(payload) AS reason")

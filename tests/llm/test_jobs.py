@@ -79,7 +79,25 @@ def test_reports_are_stored_and_never_replace_a_table(spark, tmp_path):
 
 @pytest.mark.parametrize("families, n_machines", [([], 0), ([["de", "en"], ["fr"]], 2)])
 def test_a_language_model_is_loaded_as_it_was_saved(spark, tmp_path, families, n_machines):
-    model = LanguageModel(families, np.random.default_rng(0).random((n_machines, N_FEATURES), np.float32))
+    rng, languages = np.random.default_rng(0), sum(families, [])
+    matrices = (rng.random((n_rows, N_FEATURES), np.float32) for n_rows in (n_machines, len(languages)))
+    model = LanguageModel(families, *matrices, dict.fromkeys(languages, 2.5))
     model.save(spark, str(tmp_path))
     loaded = LanguageModel.load(spark, str(tmp_path))
     assert loaded.families == families and np.array_equal(loaded.machines, model.machines)
+    assert loaded.floors == model.floors and np.array_equal(loaded.profiles, model.profiles)
+
+
+def test_loops_are_collapsed_and_the_rest_is_counted_cut_and_aligned(spark, tmp_path):
+    write_tables(tmp_path, documents=[(1, "so " * 9 + "it ends here"), (2, "short")])
+    files = [vocabulary_path(name) for name in (queries.TOKENIZER_FILE, queries.PIECES_FILE)]
+    run("find-loops", tmp_path / "documents.parquet", tmp_path / "loops")
+    run("collapse-loops", tmp_path / "documents.parquet", tmp_path / "collapsed")
+    run("count-tokens", tmp_path / "collapsed", files[0], tmp_path / "counted")
+    run("truncate", tmp_path / "counted", 3, tmp_path / "cut")
+    run("compare-budgets", tmp_path / "counted", tmp_path / "budgets", 3, 4)
+    run("align-tokens", tmp_path / "cut", *files, tmp_path / "aligned")
+    assert stored(tmp_path / "loops", "doc_id", "n_dropped") == [(1, 8), (2, 0)]
+    assert stored(tmp_path / "cut", "text", "is_truncated") == [("so it ends", True), ("short", False)]
+    assert_same_rows(stored(tmp_path / "budgets", "budget", "tokens_lost"), [(3, 1), (4, 0)])
+    assert_same_rows(stored(tmp_path / "aligned/scores", "doc_id", "n_best"), [(1, 3), (2, 1)])

@@ -1,7 +1,10 @@
 """Language identification by held-out accuracy, and its parts against plain versions."""
 
+import math
+import random
 import re
 from collections import Counter
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -10,11 +13,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelkin.llm import queries
+from reelkin.llm.kernels import linear_svm, sections
 from reelkin.llm.kernels.linear_svm import N_FEATURES, SparseRows, duel, fit_svm, gram_features
 from reelkin.llm.language_id import LanguageModel, drop_unidentified, identify_languages
 from reelkin.llm.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import odd_documents, table, write_tables
+from tests.llm.corpus import ODD_TEXTS, numbered, odd_documents, table, write_tables
 
 
 def sparse(matrix: np.ndarray) -> SparseRows:
@@ -101,3 +105,86 @@ def test_with_one_label_or_none_there_is_nothing_to_choose(spark, tmp_path, labe
     data_dir = write_tables(tmp_path, documents=[(0, "some words", label), (1, None, "en")])
     found = queries.held_out_languages(spark, data_dir).drop("held_out")
     assert_same_rows(found, [(0, *expected), (1, "und", 0.0)])
+
+
+def plain_prediction(model: LanguageModel, text: str) -> tuple[str, float]:
+    points = [0, *map(ord, "\0".join(re.findall(r"[^\W\d_]+", text.lower()))), 0]
+    features = {}
+    for order in range(4):
+        slots = Counter()
+        for gram, count in Counter(zip(*(points[at:] for at in range(order + 1)))).items():
+            value = 0
+            for point in gram:
+                value = (value ^ point + 1) * 0x9E3779B1 % 2**32
+            slots[order << 14 | value >> 18] += count
+        features |= {slot: math.sqrt(count / slots.total() / 4) for slot, count in slots.items()}
+    margins = iter(model.machines[:, list(features)] @ list(features.values()))
+
+    def winner(n_classes: int) -> tuple[int, float]:
+        against = [[math.inf] for _ in range(n_classes)]
+        for first, second in combinations(against, 2):
+            first.append(margin := next(margins))
+            second.append(-margin)
+        best = max(range(n_classes), key=lambda n: (sum(own > 0 for own in against[n]), min(against[n])))
+        return best, min(against[best])
+
+    family, family_margin = winner(len(model.families))
+    member, margin = [winner(len(members)) for members in model.families][family]
+    return model.families[family][member], math.tanh(2 * max(0, min(margin, family_margin)))
+
+
+def test_predictions_equal_those_of_plain_python(model, sample):
+    texts = [text for _, text, _ in sample[:80]] + ODD_TEXTS[3:5]
+    for text, found in zip(texts, model.classify(pa.array(texts)).to_pylist()):
+        language, score = plain_prediction(model, text)
+        assert (found["lang"], found["score"]) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_sections_change_no_feature(sample, monkeypatch):
+    texts = pa.array([sample[0][1], "", "ab", "1 " * 40 + "a " + "2 " * 40 + "é b", "3 " * 40, "x", "y " * 30])
+    whole = list(gram_features(texts))
+    for module in (linear_svm, sections):
+        monkeypatch.setattr(module, "SECTION_BYTES", 10)
+    for expected, found in zip(whole, gram_features(texts), strict=True):
+        assert all(map(np.array_equal, expected, found))
+
+
+# Sentences in languages that the sample lacks, and keyboard junk; all made up for the test.
+FOREIGN = [
+    "Talvella järvi jäätyy, ja lapset luistelevat sen yli kouluun joka aamu.",
+    "Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby łowić ryby.",
+    "ذهب الأطفال إلى المدرسة في الصباح الباكر",
+    "asdf jkl qwer zxcv hjkl sdfg poiu mnbv lkjh wert",
+]
+
+
+def test_unknown_languages_are_dropped_and_known_ones_stay(spark, tmp_path, model, sample):
+    documents = table(spark, tmp_path, "documents", [*sample, *numbered(FOREIGN, first_id=-len(FOREIGN))])
+    kept = [n for (n,) in rows_of(drop_unidentified(documents, model).select("doc_id"))]
+    assert min(kept) >= 0 and len(kept) >= 0.998 * len(sample)
+
+
+def test_a_corpus_without_labels_is_refused_and_not_emptied(spark, tmp_path):
+    documents = table(spark, tmp_path, "documents", [(1, "some words"), (2, "42", "en")])
+    unlearned = LanguageModel.fit(documents)
+    with pytest.raises(ValueError, match="no language"):
+        drop_unidentified(documents, unlearned)
+    assert drop_unidentified(documents.where("doc_id = 2"), unlearned).collect() == []
+
+
+def test_sixty_unlisted_labels_are_grouped_into_their_families(spark, tmp_path):
+    def syllables(seed: str, count: int) -> list[str]:
+        draw = random.Random(seed)
+        return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(count)]
+
+    def made_up_text(label: str, number: int) -> str:
+        draw, own = random.Random(f"{label}{number}"), syllables(label[0], 20) + syllables(label, 8)
+        return " ".join("".join(draw.choices(own, k=2)) for _ in range(30))
+
+    families = [[f"{family}x{member}" for member in "abcde"] for family in "abcdefghijkl"]
+    labels = sum(families, [])
+    rows = [(n, made_up_text(label, n), label) for label in labels for n in range(6)]
+    learned = LanguageModel.fit(table(spark, tmp_path, "documents", rows))
+    assert learned.families == families
+    found = learned.classify(pa.array([made_up_text(label, -1) for label in labels]))
+    assert found.field("lang").to_pylist() == labels

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from reelkin.llm import captures, files, queries, warc
+from reelkin.llm import captures, files, jobs, queries, warc
 from reelkin.llm.kernels import http_bodies, warc_format
 from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows_of
@@ -70,8 +70,7 @@ def test_captures_hold_whole_payloads_and_small_ones_are_never_revisits(spark, t
     assert all(archive.startswith(b"WARC/1.1\r\nWARC-Type: request\r\n") for archive in archives)
 
 
-def test_links_are_followed_in_both_directions_across_files_and_through_chains(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(captures, "RECORDS_PER_ROW", 10)
+def test_links_are_followed_in_both_directions_across_files_and_through_chains(spark, tmp_path):
     get, found = b"GET / HTTP/1.1\r\n\r\n", b"HTTP/1.1 404 Gone\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n\r\nbody"
     first = [
         record("warcinfo", "info", b""),
@@ -85,12 +84,14 @@ def test_links_are_followed_in_both_directions_across_files_and_through_chains(s
         record("request", "a-request", get),
         record("revisit", "b", b"HTTP/1.1 304 Same\r\n\r\n", refers_to="<a>"),
         record("response", "hot", found),
+        record("request", "hot-request", get, "hot"),
         *(record("metadata", f"hot-{n}", b"", "hot") for n in range(40)),
     ]
     (tmp_path / "1.warc.gz").write_bytes(b"".join(first))
     (tmp_path / "again.warc.gz").write_bytes(b"".join(first))
     (tmp_path / "2.warc").write_bytes(gzip.decompress(b"".join(second)))
-    rows = materialize(assembled(spark, tmp_path))
+    records = materialize(warc.read_records(spark, str(tmp_path)))
+    rows, overflow = map(materialize, captures.assemble(records, records_per_row=10))
     nested = rows.select(
         "capture_id", "response.status", "response.payload", "requests.record_id", "metadata.record_id"
     )
@@ -105,20 +106,58 @@ def test_links_are_followed_in_both_directions_across_files_and_through_chains(s
     )
     headers = rows.where("capture_id = 'a'").first().response.headers
     assert headers == [("set-cookie", "a"), ("set-cookie", "b")]
-    hot = rows.where("capture_id = 'hot'")
-    parts = rows_of(hot.selectExpr("size(metadata)", "int(response IS NOT NULL)"))
-    assert [sum(column) for column in zip(*parts)] == [40, 1] and max(parts)[0] < 20
+    [hot] = rows.where("capture_id = 'hot'").collect()
+    assert len(hot.requests) == 1 and 40 - hot.n_overflow == len(hot.metadata) < 20
+    notes = [("hot", note.record_id) for note in hot.metadata]
+    notes += rows_of(overflow.select("capture_id", "metadata.record_id"))
+    assert_same_rows(notes, [("hot", f"hot-{n}") for n in range(40)])
+
+
+def blocks_of(archive: bytes, packed: bool) -> list[bytes | None]:
+    """The block of each record, and None for each damaged stretch."""
+    records = warc_format.read_records(io.BytesIO(archive), packed)
+    return [None if ("warc-type", "damaged") in fields else block for fields, block in records]
 
 
 @pytest.mark.parametrize("packed", [True, False])
-def test_an_archive_cut_anywhere_gives_its_whole_records_and_then_an_error(packed):
+def test_an_archive_cut_anywhere_gives_its_whole_records_and_then_the_damage(packed):
     members = [record("resource", name, b"some content") for name in "ab"]
     members = members if packed else [gzip.decompress(member).rstrip() for member in members]
     for cut in range(1, len(members[1])):
-        records = warc_format.read_records(io.BytesIO(members[0] + members[1][:cut]))
-        assert next(records)[1] == b"some content"
-        with pytest.raises(warc_format.DamagedArchive):
-            list(records)
+        assert blocks_of(members[0] + members[1][:cut], packed) == [b"some content", None]
+
+
+@pytest.mark.parametrize("spoiled", [0, 1, 2])
+def test_any_flipped_byte_costs_one_record_at_most(spoiled, monkeypatch):
+    monkeypatch.setattr(warc_format, "_READ_BYTES", 50)
+    blocks = [words(n, 30).encode() for n in range(3)]
+    members = [record("resource", "a", block) for block in blocks]
+    start, with_damage = sum(map(len, members[:spoiled])), [*blocks[:spoiled], None, *blocks[spoiled + 1 :]]
+    for place in range(start, start + len(members[spoiled])):
+        # The archive is deliberately corrupted. Some bytes of a gzip header mean nothing.
+        archive = bytearray(b"".join(members))
+        archive[place] ^= 0x55
+        assert blocks_of(archive, True) == (blocks if 4 <= place - start < 10 else with_damage)
+
+
+def test_reading_resumes_in_plain_archives_and_handles_those_packed_whole():
+    plain = [gzip.decompress(record("resource", "a", block)) for block in (b"one", b"two", b"three")]
+    assert blocks_of(gzip.compress(b"".join(plain)), True) == [b"one", b"two", b"three"]
+    plain[1] = plain[1].replace(b"Content-Length", b"Deliberately-Broken")
+    assert blocks_of(b"".join(plain), False) == [b"one", None, b"three"]
+
+
+def test_a_crawl_with_one_corrupt_member_gives_the_other_pages_and_a_report(spark, tmp_path, caplog):
+    members = [bytearray(record("response", f"{n}", b"HTTP/1.1 200 OK\r\n\r\n%d" % n)) for n in range(100)]
+    # The second member is deliberately corrupted.
+    members[1][40] ^= 1
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    jobs.read_crawl(spark, str(tmp_path), f"{tmp_path}/pages")
+    pages = spark.read.parquet(f"{tmp_path}/pages").select("html")
+    assert_same_rows(pages, [(f"{n}",) for n in range(100) if n != 1])
+    [damage] = spark.read.parquet(f"{tmp_path}/pages/{jobs.DAMAGE_FOLDER}").collect()
+    assert f"Bytes {len(members[0])} to {len(members[0] + members[1])} are lost" in damage.reason
+    assert "1 damaged" in caplog.text
 
 
 def test_damage_is_reported_as_a_row(spark, tmp_path):
@@ -174,13 +213,17 @@ def test_captured_pages_are_decoded_as_the_server_meant_them(spark, tmp_path):
     fetched = materialize(assembled(spark, tmp_path))
     pages = captures.captured_pages(fetched.selectExpr("*", "1 AS html", "2 AS codings"))
     assert_same_rows(pages.select("capture_id", "html"), [(name, case[2]) for name, case in cases.items()])
+    problems = pages.select("capture_id", "problem").dropna()
+    assert_same_rows(problems, [("corrupt", "corrupt"), ("unknown", "unknown coding")])
+    strict = captures.captured_pages(fetched, largest_body=1_000).where("problem = 'too large'")
+    assert_same_rows(strict.select("capture_id", "html"), [("long", None)])
     assert captures.captured_pages(fetched.limit(0)).collect() == []
 
 
-def test_a_cut_body_gives_its_start_and_a_bomb_gives_nothing(monkeypatch):
+def test_a_cut_body_gives_its_start_and_a_bomb_is_refused():
     text = words(0, 2_000).encode()
     sent = chunked(gzip.compress(text))
     start = http_bodies.plain_body(sent[: len(sent) // 2], "gzip, chunked")
     assert start and text.startswith(start)
-    monkeypatch.setattr(http_bodies, "LARGEST_BODY", len(text) - 1)
-    assert http_bodies.plain_body(sent, "gzip, chunked") is None
+    with pytest.raises(http_bodies.UnreadableBody, match="too large"):
+        http_bodies.plain_body(sent, "gzip, chunked", largest=len(text) - 1)
