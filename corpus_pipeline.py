@@ -20,8 +20,8 @@ from reelkin.sources.scratch import materialize_in_scope
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop every text that is in none of them.
 
-    Null, empty and letterless texts go. A null label is no reason to go, but without any label at
-    all no language is known, and nothing stays.
+    Null, empty and letterless texts go, and so do those whose n-grams are unlike any learned language.
+    A null label is no reason to go. Texts without any label at all are refused with a ``ValueError``.
     """
     return drop_unidentified(docs, LanguageModel.fit(docs))
 
