@@ -73,8 +73,8 @@ class ByteBpe:
         def encode_partition(parts: Slices) -> Iterator[list[pa.Array]]:
             cache, token_lengths = PieceCache(merges.value.merge), pc.binary_length(tokens.value).to_numpy()
             for doc_ids, texts in parts:
-                all_ids, starts, decoded = Rejoined(ID_TYPE), Rejoined(np.int32), Rejoined(np.uint8)
-                bytes_done = np.zeros(len(texts), np.int64)
+                n_bytes, bytes_done = len(flat_bytes(texts)[0]), np.zeros(len(texts), np.int64)
+                all_ids, starts, decoded = (Rejoined(kind, n_bytes) for kind in (ID_TYPE, np.int32, np.uint8))
                 for section in sections(texts):
                     ids, offsets = cache.ids(*split_pieces(section))
                     edges = offsets_of(token_lengths.take(ids))

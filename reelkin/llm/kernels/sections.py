@@ -7,7 +7,7 @@ into the section, so counts by row add up over the sections, and flat results fo
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -62,22 +62,17 @@ def sections(texts: pa.Array, before: str = WHITE_SPACE) -> Iterator[pa.Array]:
 
 
 class Rejoined:
-    """The flat values and the offsets by row of whole texts, which grow in place from section to section."""
+    """The flat values and the offsets by row of whole texts, filled in from section to section.
 
-    def __init__(self, dtype: np.dtype):
-        self._dtype, self._content, self._offsets = dtype, bytearray(), 0
+    There is room for the `most` values that may come. What stays unused takes no memory.
+    """
+
+    def __init__(self, dtype: np.dtype, most: int):
+        self._values, self._offsets = np.empty(most, dtype), np.zeros(1, np.int64)
 
     def add(self, values: np.ndarray, offsets: np.ndarray) -> None:
-        self._content += memoryview(values.astype(self._dtype, copy=False))
+        self._values[self._offsets[-1] :][: len(values)] = values
         self._offsets = self._offsets + offsets
 
     def result(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.frombuffer(self._content, self._dtype), self._offsets
-
-
-def rejoined(results: Iterable[tuple], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The `Rejoined` results of all sections."""
-    whole = Rejoined(dtype)
-    for result in results:
-        whole.add(*result)
-    return whole.result()
+        return self._values[: self._offsets[-1]], self._offsets

@@ -37,24 +37,34 @@ def _outside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(depths[:-1] == 0, np.diff(edges[order]))
 
 
+def _word_edges(data: np.ndarray, text_bytes: np.ndarray) -> np.ndarray:
+    """Where each word of some texts' flat bytes starts and ends, in turn."""
+    inside = (data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[text_bytes] = False
+    starts, lasts = (np.flatnonzero(inside & ~beside) for beside in (continues[:-1], continues[1:]))
+    return np.stack([starts, lasts + 1], axis=1, dtype=np.int32).ravel()
+
+
+def _symbols(words: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """A number for each word. Each text has numbers of its own, so no run reaches into the next."""
+    coded = words.dictionary_encode()
+    kind = np.int32 if len(offsets) * len(coded.dictionary) < 1 << 31 else np.int64
+    return owners_of(offsets, kind) * len(coded.dictionary) + coded.indices.to_numpy()
+
+
 class _Texts:
     """The words of a column of texts end to end, and the runs among them."""
 
     def __init__(self, texts: pa.Array, rule: RunRule):
         self._data, self._text_bytes = flat_bytes(texts)
-        inside = (self._data != ord(" ")) & (self._data - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
-        continues = np.zeros(len(inside) + 1, bool)
-        continues[1:-1] = inside[1:] & inside[:-1]
-        continues[self._text_bytes] = False
-        firsts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
-        edges = np.append(np.stack([firsts, ends], axis=1), len(inside))
-        self._words = binary_column(self._data, edges).take(np.arange(0, len(edges) - 1, 2))
+        edges = _word_edges(self._data, self._text_bytes)
+        firsts, ends = edges[::2], edges[1::2]
+        self._words = binary_column(self._data, np.append(0, edges)).take(np.arange(1, len(edges), 2))
         self.offsets = np.searchsorted(firsts, self._text_bytes)
 
-        # Each text has symbols of its own, so no run reaches from one into the next.
-        coded = self._words.dictionary_encode()
-        symbols = owners_of(self.offsets) * len(coded.dictionary) + coded.indices.to_numpy()
-        self._starts, self._lengths, self._periods = find_runs(symbols, rule)
+        self._starts, self._lengths, self._periods = find_runs(_symbols(self._words, self.offsets), rule)
         self._owners = np.searchsorted(self.offsets, self._starts, side="right") - 1
         self._first_bytes = firsts[self._starts]
         self._repeat_bytes = ends[self._starts + self._periods - 1]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.alignment import Alignment, Tokens
 from reelkin.llm.kernels.arrays import binary_column, flat_bytes, list_column, offsets_of, owners_of, run_sums
-from reelkin.llm.kernels.sections import Rejoined, rejoined, sections
+from reelkin.llm.kernels.sections import Rejoined, sections
 from reelkin.llm.rows import unused_name, whole_text
 from reelkin.llm.tasks import Slices, column_function, map_partitions, map_slices
 from reelkin.llm.vocabularies import Vocabulary, VocabularyFile
@@ -29,6 +29,7 @@ from reelkin.sources.scratch import materialize
 
 # A pair of ids is one number, ``id_a << ID_BITS | id_b``.
 ID_BITS = 21
+_SPELLED_ID_BYTES = len(f"{1 << ID_BITS},")
 
 # The most frequent pairs, which every task holds: 17 bytes each to send. Any others are joined.
 FREQUENT_PAIRS = 1 << 20
@@ -49,10 +50,12 @@ def _encoded(vocabulary: Vocabulary, texts: pa.Array) -> tuple[Tokens, np.ndarra
     ids, offsets = vocabulary.encode(texts)
     spelled, edges = flat_bytes(vocabulary.token_bytes.take(ids))
     is_exact = pc.equal(binary_column(spelled, edges[offsets]), texts.cast(pa.large_binary()))
-    return Tokens(ids, np.diff(edges).astype(np.int32), offsets), is_exact.to_numpy(zero_copy_only=False)
+    return Tokens(ids, np.diff(edges).astype(np.uint16), offsets), is_exact.to_numpy(zero_copy_only=False)
 
 
 def _of_texts(tokens: Tokens, wanted: np.ndarray) -> Tokens:
+    if wanted.all():
+        return tokens
     counts = np.diff(tokens.offsets)
     kept = np.repeat(wanted, counts)
     return Tokens(tokens.ids[kept], tokens.sizes[kept], offsets_of(counts * wanted))
@@ -76,12 +79,12 @@ def _packed_pairs(by_section: list[tuple[np.ndarray, np.ndarray]], n_texts: int)
 
 def _positions(parts: list[Tokens], links: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
     """One side's ids, their ends, and the places of its linked tokens, all counted within each text."""
-    ids, offsets = rejoined(((part.ids, part.offsets) for part in parts), np.int32)
+    ids, offsets = np.concatenate([part.ids for part in parts]), sum(part.offsets for part in parts)
     edges = offsets_of(np.concatenate([part.sizes for part in parts]))
     ends = edges[1:] - np.repeat(edges[offsets[:-1]], np.diff(offsets))
     earlier = offsets_of([len(part.ids) for part in parts])
-    shifted = ((own + shift, by_text) for (own, by_text), shift in zip(links, earlier))
-    places, link_offsets = rejoined(shifted, np.int64)
+    places = np.concatenate([own + shift for (own, _), shift in zip(links, earlier)])
+    link_offsets = sum(by_text for _, by_text in links)
     places -= np.repeat(offsets[:-1], np.diff(link_offsets))
     columns = ((ids, offsets), (ends, offsets), (places, link_offsets))
     return [list_column(values.astype(np.int32), by_text) for values, by_text in columns]
@@ -95,7 +98,8 @@ def _align_slice(files: list[VocabularyFile], positions: bool, doc_ids: pa.Array
     is_aligned = np.all([is_exact for side in sides for _, is_exact in side], axis=0)
     sides = [[_of_texts(tokens, is_aligned) for tokens, _ in side] for side in sides]
 
-    counts, groups, pairs, links = 0, Rejoined(np.uint8), [], ([], [])
+    groups = Rejoined(np.uint8, _SPELLED_ID_BYTES * sum(len(part.ids) for side in sides for part in side))
+    counts, pairs, links = 0, [], ([], [])
     for aligned in map(Alignment, *sides):
         counts += np.diff([aligned.a.offsets, aligned.b.offsets, aligned.group_offsets, aligned.link_offsets])
         groups.add(*aligned.spelled_groups())
@@ -124,6 +128,7 @@ def align_tokens(documents: DataFrame, path_a: str, path_b: str, positions: bool
     ``is_aligned`` is false if the tokens of a side do not spell the text exactly, as when a tokenizer
     normalises it. Such a text has no tokens, like a null or empty one. Strings of special tokens are
     plain text. Every row gets its result, whatever its id or length and however often it repeats.
+    A long text is aligned in sections; with its result it takes about 20 bytes for each of its own.
     Other columns are ignored, and an empty table gives no rows.
     """
     files = [VocabularyFile(documents.sparkSession, path) for path in (path_a, path_b)]
