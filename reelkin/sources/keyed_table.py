@@ -11,16 +11,12 @@ from reelkin.operators.joins import fits_broadcast
 from reelkin.operators.ordering import top_per_group
 from reelkin.sources import shards
 from reelkin.sources.commits import CommitLog
-from reelkin.sources.shards import Run, SortedFiles
+from reelkin.sources.shards import Run, SortedFiles, count_rows
 
 # An upsert that leaves more runs than this beside the oldest merges the newest of them.
 MAX_OPEN_CHANGES = 8
 
 
-def _n_rows(*runs: Run) -> int:
-    return sum(shard.n_rows for run in runs for shard in run)
-
-
 def _n_settled(runs: list[Run]) -> int:
     """How many of the oldest runs stay out of a merge.
 
@@ -28,7 +24,7 @@ def _n_settled(runs: list[Run]) -> int:
     large run is rewritten when the table has grown by half, and not whenever a few changes have piled up.
     """
     count = MAX_OPEN_CHANGES // 2
-    while count and _n_rows(runs[count - 1]) <= 2 * _n_rows(*runs[count:]):
+    while count and count_rows(runs[count - 1]) <= 2 * count_rows(*runs[count:]):
         count -= 1
     return count
 

@@ -47,6 +47,11 @@ def as_run(described: Iterable[Sequence]) -> Run:
     return [Shard(*shard) for shard in described]
 
 
+def count_rows(*runs: Run) -> int:
+    """The rows that some runs hold together."""
+    return sum(shard.n_rows for run in runs for shard in run)
+
+
 def overlapping(shards: Run, lows: Iterable[int], highs: Iterable[int]) -> Run:
     """The shards that have a key in common with any of some ranges, both ends included."""
     lows, highs = sorted(lows), sorted(highs)
@@ -61,10 +66,10 @@ def _any_of(column: str, values: list[int]) -> str:
     return f"({_any_of(column, values[:half])}) OR ({_any_of(column, values[half:])})"
 
 
-def _few_values(rows: DataFrame, column: str) -> list[int] | None:
-    """The distinct values of a column, unless they are more than `MAX_PUSHED_VALUES`."""
-    found = rows.select(column).dropna().distinct().limit(MAX_PUSHED_VALUES + 1).collect()
-    return sorted(value for (value,) in found) if len(found) <= MAX_PUSHED_VALUES else None
+def _few_values(rows: DataFrame, column: str, most: int) -> list[int] | None:
+    """The distinct values of a column, unless they are more than `most`."""
+    found = rows.select(column).dropna().distinct().limit(most + 1).collect()
+    return sorted(value for (value,) in found) if len(found) <= most else None
 
 
 def _smallest_from_each(rows: DataFrame, column: str, starts: list[int]) -> list[int]:
@@ -110,7 +115,9 @@ class SortedFiles:
         if matching is None or not any(runs):
             scans = (self._scan(shard.file for shard in run) for run in runs or [[]])
             return union_all(scan.withColumn("run", F.lit(place)) for place, scan in enumerate(scans))
-        values = {name: _few_values(matching, name) for name in matching.columns}
+        # More values than pages would rule out next to nothing.
+        most = min(MAX_PUSHED_VALUES, count_rows(*runs) // PAGE_ROWS)
+        values = {name: _few_values(matching, name, most) for name in matching.columns}
         probes = values[self._keys[0]]
         if probes is None:
             starts = sorted({shard.low for run in runs for shard in run})
