@@ -16,8 +16,8 @@ from reelkin.operators.joins import fits_broadcast, lookup_join
 from reelkin.operators.link_blocks import LinkBlocks
 from reelkin.operators.ordering import list_in_order
 
-# The sums of a key's pieces are added up in this many parts first, so no task gets all of them.
-_PARTIAL_TOTALS = 64
+# More pieces of a key than this are first added up in this many parts, so that no task gets them all.
+PARTIAL_TOTALS = 64
 
 
 def gram_matrix(table: DataFrame, vector: str, rank: int) -> np.ndarray:
@@ -68,7 +68,7 @@ class NormalEquations:
         rows = blocks.by_block if self._everywhere is None else blocks.rows
         columns = ["block", blocks.key, "labels", f"{weights} AS weights", f"{targets} AS targets"]
         self.whole = rows.where("is_whole").selectExpr(*columns)
-        self.pieces = rows.where("NOT is_whole").selectExpr(*columns) if blocks.has_pieces else None
+        self.pieces = rows.where("NOT is_whole").selectExpr(*columns) if blocks.most_pieces > 1 else None
 
     def run(self, kernel: Callable, rows: DataFrame, columns: str, **options) -> DataFrame:
         """Apply a kernel that takes the vectors, the prior and the ridge to rows of these equations."""
@@ -84,7 +84,8 @@ class NormalEquations:
     def summed_pieces(self) -> DataFrame:
         """The ``sums`` of each key that is cut into `pieces`."""
         key, sums = self._blocks.key, self.run(kernels.partial_systems, self.pieces, "sums array<double>")
-        for part in ([key, F.pmod(F.hash("sums"), F.lit(_PARTIAL_TOTALS))], [key]):
+        salted = [key, F.pmod(F.hash("sums"), F.lit(PARTIAL_TOTALS))]
+        for part in [salted, [key]] if self._blocks.most_pieces > PARTIAL_TOTALS else [[key]]:
             sums = sums.repartition(*part).sortWithinPartitions(key).mapInArrow(kernels.added_up, sums.schema)
         return sums
 

@@ -49,14 +49,14 @@ class LinkBlocks:
         rows: ``block``, the key, ``is_whole``, the ascending ``labels`` and an array for each value.
             A key that is not whole in one row has several, possibly in different blocks.
         by_block: The same rows, partitioned and sorted by block.
-        has_pieces: Whether any key is not whole.
+        most_pieces: The most rows that any key can have.
     """
 
     def __init__(self, links: DataFrame, key: str, label: str):
         self.key, self.label = key, label
         values = [name for name in links.columns if name not in (key, label)]
         row = ["block", key, "is_whole"]
-        placed, self.has_pieces = self._placed(links)
+        placed, self.most_pieces = self._placed(links)
         self.rows = materialize(
             spread(placed, *row, "piece")
             .groupBy(*row, "piece")
@@ -67,8 +67,8 @@ class LinkBlocks:
         self.by_block = self.rows.repartition(n_partitions, "block").sortWithinPartitions("block")
         self._routes, self._routing = None, Lock()
 
-    def _placed(self, links: DataFrame) -> tuple[DataFrame, bool]:
-        """The links with their ``block, piece, is_whole``, and whether any key is cut."""
+    def _placed(self, links: DataFrame) -> tuple[DataFrame, int]:
+        """The links with their ``block, piece, is_whole``, and the most pieces that a key is cut into."""
         light = min(BLOCK_LINKS // BAND_KEYS, PIECE_ROWS)
         tier = F.expr(f"int(ceil(log({_TIER_FACTOR}, n_rows / {light})))")
         heavy = materialize(row_counts(links, self.key).where(f"n_rows > {light}").withColumn("tier", tier))
@@ -90,8 +90,8 @@ class LinkBlocks:
             "is_whole": n_pieces * _by_tier(stripes) == 1,
         }
         sized = lookup_join(links, heavy, self.key, "left").fillna({"n_rows": 1, "tier": 0})
-        is_cut = any(stripes[number] > 1 or most > PIECE_ROWS for number, _, _, most in tiers)
-        return sized.withColumns(places), is_cut
+        cuts = (stripes[n] * math.ceil(most / stripes[n] / PIECE_ROWS) for n, _, _, most in tiers)
+        return sized.withColumns(places), max(cuts, default=1)
 
     @property
     def routes(self) -> DataFrame:

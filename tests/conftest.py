@@ -15,6 +15,7 @@ from reelkin.operators import (
     correlation,
     crowds,
     joins,
+    least_squares,
     link_blocks,
     movie_neighbours,
     popularity,
@@ -90,6 +91,7 @@ def as_if_large(monkeypatch):
         set_join: {"RARE_MOVIE_SETS": 4},
         movie_neighbours: {"TILE_MOVIES": 25, "SHARD_LINKS": 300},
         scoring: {"BLOCK_VALUES": 100, "SHARD_QUERIES": 25},
+        least_squares: {"PARTIAL_TOTALS": 2},
         link_blocks: {"PIECE_ROWS": 10, "BLOCK_LINKS": 64, "BAND_KEYS": 8},
         popularity: {"HEAD_BITS": 7},
         keyed_table: {"MAX_OPEN_CHANGES": 1},

@@ -59,7 +59,7 @@ def test_routed_vectors_give_the_solutions_of_dense_algebra(spark, small_blocks,
         solved = NormalEquations(blocks, materialize(features), np.eye(4), ridge_per_row=0.5).solve()
         solutions = rows_of(solved)
     table = links.toPandas()
-    assert blocks.has_pieces and len(solutions) == table.movie_id.nunique()
+    assert blocks.most_pieces > 1 and len(solutions) == table.movie_id.nunique()
     for movie, solution in solutions:
         own = table[table.movie_id == movie]
         system = (vectors[own.user_id].T * own.weight.values) @ vectors[own.user_id]

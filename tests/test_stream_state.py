@@ -7,8 +7,10 @@ import pytest
 
 from reelkin.functions.keyed_state import Highest
 from reelkin.plans import streams
+from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import table_path
 from reelkin.streaming.charts import TopMovies
+from reelkin.streaming.list_hits import ListHits
 from reelkin.streaming.runner import read_stream
 from reelkin.streaming.users import RecentHistories, TwinMatches, UserSets
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -105,3 +107,18 @@ def test_matching_a_newcomer_reads_a_small_share_of_the_established_users(spark,
     n_bytes = feeder.deliver([rate(movie ^ user, user, movie, 1) for movie in movies for user in (-1, 7)])
     assert_same_rows(feeder.job.result(), [(-1, 6, 12_345, 1.0)])
     assert n_bytes < stored_bytes(tmp_path / "job/established") / 10
+
+
+def test_a_few_ratings_read_a_small_share_of_a_busy_week(spark, tmp_path):
+    job, users = ListHits(spark, str(tmp_path)), spark.range(30_000).selectExpr("id AS user_id", "9L AS ts")
+    recs = "transform(sequence(1, 20), n -> named_struct('movie_id', xxhash64(user_id, n), 'score', 1F))"
+    lists = users.selectExpr(
+        "user_id", "user_id AS list_id", "'a' AS model_name", "ts AS served_ts", f"{recs} AS recs"
+    )
+    feed = users.selectExpr(
+        "*", "user_id AS event_id", "xxhash64(user_id, 3) AS movie_id", "4D AS rating", "'rate' AS event_kind"
+    )
+    job.apply(materialize(job.prepare(lists, feed.limit(0))), 0)
+    batch = materialize(job.prepare(lists.limit(0), feed.where("user_id % 10000 = 7")))
+    assert bytes_read(spark, lambda: job.apply(batch, 1)) < stored_bytes(tmp_path) / 5
+    assert_same_rows(job.result().where("n_hits > 0"), [(n, "a", 1, 3, 9) for n in (7, 10_007, 20_007)])
