@@ -69,15 +69,12 @@ def strengths(interactions: DataFrame) -> DataFrame:
 
 
 def _equations(blocks: LinkBlocks, fixed: DataFrame, settings: AlsSettings) -> NormalEquations:
-    """In implicit feedback every combination has confidence 1 at least, which all equations share."""
-    if settings.implicit:
-        prior = gram_matrix(fixed, "factors", settings.rank)
-        terms = f"{settings.alpha}D * s", f"1 + {settings.alpha}D * s"
-    else:
-        prior, terms = np.zeros((settings.rank, settings.rank)), ("1D", "s")
-    arrays = (f"transform(strength, s -> {term})" for term in terms)
-    features = fixed.withColumnRenamed("factors", "features")
-    return NormalEquations(blocks, features, prior, settings.reg, *arrays)
+    """In implicit feedback every combination has confidence 1, so a link adds only what exceeds that."""
+    extra = f"{settings.alpha}D * s"
+    terms = (extra, f"1 + {extra}") if settings.implicit else ("1D", "s")
+    weights, targets = (f"transform(strength, s -> {term})" for term in terms)
+    features, no_prior = fixed.withColumnRenamed("factors", "features"), np.zeros((settings.rank,) * 2)
+    return NormalEquations(blocks, features, no_prior, settings.reg, weights, targets, settings.implicit)
 
 
 def sweep(blocks: LinkBlocks, fixed: DataFrame, settings: AlsSettings) -> DataFrame:

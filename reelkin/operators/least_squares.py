@@ -42,6 +42,8 @@ class NormalEquations:
 
         (prior + sum(weight * f f' + ridge_per_row * I)) solution = sum(target * f)
 
+    If the equations are `implicit`, every vector also counts with the weight 1, whether linked or not.
+
     If the vectors are few enough for every task to hold them, nothing is shuffled. Otherwise they are
     routed to the blocks. Either way a task does the same sums in the same order.
 
@@ -58,18 +60,26 @@ class NormalEquations:
         ridge_per_row: float = 0.0,
         weights: str = "weight",
         targets: str = "target",
+        implicit: bool = False,
     ):
         self._blocks, self._features = blocks, features.select(blocks.label, "features")
-        self._terms = {"prior": prior, "ridge_per_row": ridge_per_row}
         self._everywhere = None
         if fits_broadcast(features):
             table = kernels.vector_table(*self._features.toArrow().columns)
             self._everywhere = features.sparkSession.sparkContext.broadcast(table)
+        shared = prior + self._gram_matrix(len(prior)) if implicit else prior
+        self._terms = {"prior": shared, "ridge_per_row": ridge_per_row}
         rows = blocks.by_block if self._everywhere is None else blocks.rows
         columns = ["block", blocks.key, "labels", f"{weights} AS weights", f"{targets} AS targets"]
         self.whole = rows.where("is_whole").selectExpr(*columns)
         self.pieces = rows.where("NOT is_whole").selectExpr(*columns) if blocks.most_pieces > 1 else None
 
+    def _gram_matrix(self, rank: int) -> np.ndarray:
+        if self._everywhere is None:
+            return gram_matrix(self._features, "features", rank)
+        vectors = self._everywhere.value[1].reshape(-1, rank).astype(np.float64)
+        return vectors.T @ vectors
+
     def run(self, kernel: Callable, rows: DataFrame, columns: str, **options) -> DataFrame:
         """Apply a kernel that takes the vectors, the prior and the ridge to rows of these equations."""
         kernel, everywhere = partial(kernel, **self._terms, **options), self._everywhere
