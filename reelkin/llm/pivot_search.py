@@ -101,23 +101,25 @@ def _regions(rows: DataFrame, part: str, n_pivots: int, name: str) -> DataFrame:
 
 
 def _tiles(table: DataFrame, queries: DataFrame, n_blocks: int, n_pivots: int) -> DataFrame:
-    """``shard, block, is_home, remoteness`` of all tiles. The last bounds ``d(q, x)^2 - |x|^2`` below."""
-    shards = spread(_regions(table, "shard", n_pivots, "x"), "shard")
+    """``shard, block, is_home, remoteness`` of all tiles. The last bounds ``d(q, x)^2 - |x|^2`` below.
+
+    Only the regions are stored. Tiles are made from them as they are read, and most never leave the task.
+    """
+    shards = spread(materialize(_regions(table, "shard", n_pivots, "x")), "shard")
     shards = shards.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}))"))
     gaps = "zip_with(x.lows || q.lows, q.highs || x.highs, (low, high) -> double(low) - high)"
     gap = f"greatest(array_max({gaps}) - {ROUNDING}D * array_max(x.highs || q.highs), 0)"
-    return materialize(
-        lookup_join(shards, materialize(_regions(queries, "block", n_pivots, "q")), "block").selectExpr(
-            *("shard", "block", "x.first <= q.last AND q.first <= x.last AS is_home"),
-            f"pow({gap}, 2) - x.norm * (1 + {ROUNDING**2}D) AS remoteness",
-        )
+    return lookup_join(shards, materialize(_regions(queries, "block", n_pivots, "q")), "block").selectExpr(
+        *("shard", "block", "x.first <= q.last AND q.first <= x.last AS is_home"),
+        f"pow({gap}, 2) - x.norm * (1 + {ROUNDING**2}D) AS remoteness",
     )
 
 
 def _within_reach(tiles: DataFrame, queries: DataFrame) -> DataFrame:
     """The tiles in which some query's ``floor`` may be reached."""
     reach = F.max(F.expr(f"norm * (1 + {ROUNDING**2}D) - 2D * floor")).alias("reach")
-    return materialize(tiles.join(queries.groupBy("block").agg(reach), "block").where("remoteness <= reach"))
+    reaches = materialize(queries.groupBy("block").agg(reach))
+    return materialize(lookup_join(tiles, reaches, "block").where("remoteness <= reach"))
 
 
 def _arrays(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,7 +179,7 @@ class PivotIndex:
             return top_per_group(matches, ["query_id"], [F.desc("excess"), F.desc("score"), "vec_id"], k)
 
         unbounded = queries.withColumn("floor", F.lit(NO_FLOOR))
-        near = materialize(best(self._matches(tiles.where("is_home"), unbounded, k, skip_own)))
+        near = materialize(best(self._matches(materialize(tiles.where("is_home")), unbounded, k, skip_own)))
         floors = near.where(F.col("pos") == k).selectExpr("query_id AS vec_id", "score AS floor")
         bounded = queries.join(floors, "vec_id", "left")
         bounded = materialize(bounded.withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR))))
