@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
