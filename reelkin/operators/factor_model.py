@@ -19,7 +19,7 @@ from reelkin.functions import kernels
 from reelkin.functions.statistics import DECIMALS
 from reelkin.functions.vectors import unit
 from reelkin.operators.joins import lookup_join
-from reelkin.operators.least_squares import NormalEquations, blocks_with_vectors, gram_matrix
+from reelkin.operators.least_squares import NormalEquations, blocks_with_vectors
 from reelkin.operators.link_blocks import LinkBlocks
 from reelkin.operators.ordering import list_in_order, top_per_group
 from reelkin.operators.popularity import id_array
