@@ -8,7 +8,7 @@ end a run of white space, within a contraction, or within the string of a specia
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,22 @@ from reelkin.llm.kernels.arrays import binary_column, flat_bytes, offsets_of
 from reelkin.llm.kernels.piece_cache import ID_TYPE, PieceCache
 from reelkin.llm.kernels.prefix_bpe import PrefixCoder
 from reelkin.llm.kernels.pretokenize import split_pieces
-from reelkin.llm.kernels.sections import sections
+from reelkin.llm.kernels.sections import WHITE_SPACE, sections
+
+
+def running_counts(
+    texts: pa.Array, steps: Callable[[pa.Array], np.ndarray], cut_before: str = WHITE_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's running sums of what `steps` gives for the characters of a section, and its offset."""
+    offsets = offsets_of(pc.utf8_length(texts).to_numpy())
+    counts, so_far, done = np.empty(offsets[-1], ID_TYPE), np.zeros(len(texts), np.int64), 0
+    for section in sections(texts, cut_before):
+        sums = offsets_of(steps(section))
+        own = offsets.clip(done, done + len(sums) - 1) - done
+        counts[done : done + own[-1]] = sums[1:] + np.repeat(so_far - sums[own[:-1]], np.diff(own))
+        so_far += np.diff(sums[own])
+        done += own[-1]
+    return counts, offsets
 
 
 def _replace_steps(steps: np.ndarray, places: np.ndarray, values: np.ndarray | int) -> None:
@@ -38,15 +53,7 @@ class PrefixCounter:
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The count after each character of a column without nulls, end to end, and each text's offset."""
-        offsets = offsets_of(pc.utf8_length(texts).to_numpy())
-        counts, so_far, done = np.empty(offsets[-1], ID_TYPE), np.zeros(len(texts), np.int64), 0
-        for section in sections(texts):
-            sums = offsets_of(self._steps(section))
-            own = offsets.clip(done, done + len(sums) - 1) - done
-            counts[done : done + own[-1]] = sums[1:] + np.repeat(so_far - sums[own[:-1]], np.diff(own))
-            so_far += np.diff(sums[own])
-            done += own[-1]
-        return counts, offsets
+        return running_counts(texts, self._steps)
 
     def _steps(self, texts: pa.Array) -> np.ndarray:
         """A special string is plain text up to its last character, and a new text starts after it."""

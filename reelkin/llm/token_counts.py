@@ -8,25 +8,31 @@ result can be stored, and the other functions then need only Spark: no tokenizer
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from reelkin.llm.json_tokenizer import read_definition, token_sizes
 from reelkin.llm.kernels.arrays import flat_bytes, list_column
 from reelkin.llm.kernels.prefix_bpe import PrefixCoder
 from reelkin.llm.kernels.prefix_counts import PrefixCounter
+from reelkin.llm.kernels.prefix_pieces import PieceCounter, merged
 from reelkin.llm.rows import unused_name, whole_text
 from reelkin.llm.tasks import Slices, map_partitions
-from reelkin.llm.vocabularies import byte_level_tokens
+from reelkin.llm.vocabularies import SPACE_MARK, byte_level_tokens
 from reelkin.operators.reports import complete_rows
 
 _BUDGET_TOTALS = ["n_documents", "n_over", "tokens_kept", "tokens_lost", "chars_kept", "chars_lost"]
 
+# What normalisers change: spare and unusual white space, capitals, accents and compatibility forms.
+_FRAGILE_TEXT = "  A\t\n\xa0e\N{COMBINING ACUTE ACCENT}  \N{LATIN SMALL LIGATURE FI} "
+
 
 def read_coder(path: str, special_strings_as_text: bool = False) -> tuple[PrefixCoder, list[str]]:
     """The merges of a plain byte-level BPE in a ``.json`` file, and the strings that are single tokens."""
@@ -45,21 +51,51 @@ def read_coder(path: str, special_strings_as_text: bool = False) -> tuple[Prefix
     return PrefixCoder(byte_level_tokens(definition), np.array(merges, np.int64).reshape(-1, 3)), special
 
 
+def read_piece_scores(path: str) -> dict[str, float]:
+    """The pieces of a SentencePiece BPE model that keeps texts as they are and falls back on bytes."""
+    model = SentencePieceProcessor(model_proto=read_definition(path))
+    ids = range(model.get_piece_size())
+    spelled = [n for n in ids if not (model.is_byte(n) or model.is_control(n) or model.is_unknown(n))]
+    scores = {model.id_to_piece(n).replace(SPACE_MARK, " "): model.get_score(n) for n in spelled}
+
+    # A model does not tell its kind. One that is not plain BPE splits some of its own pieces otherwise.
+    def follows_merges(piece: str) -> bool:
+        sizes = (1 if token in scores else len(token.encode()) for token in merged(f" {piece}", scores))
+        return sum(sizes) == len(model.encode(piece))
+
+    if (
+        sum(map(model.is_byte, ids)) != 256
+        or model.normalize(_FRAGILE_TEXT) != f" {_FRAGILE_TEXT}".replace(" ", SPACE_MARK)
+        or any(" " in piece.lstrip(" ") for piece in scores)
+        or not all(map(follows_merges, scores))
+    ):
+        raise ValueError(f"{path} is not a plain SentencePiece BPE model with byte fallback.")
+    return scores
+
+
+def read_counter(path: str, special_strings_as_text: bool = False) -> Callable:
+    """What a task calls to make the counter of a local ``.json`` or ``.model`` file."""
+    if path.endswith(".model"):
+        return partial(PieceCounter, read_piece_scores(path), SPACE_MARK)
+    return partial(PrefixCounter, *read_coder(path, special_strings_as_text))
+
+
 def count_prefixes(documents: DataFrame, path: str, special_strings_as_text: bool = False) -> DataFrame:
     """``doc_id, text, n_bytes, n_tokens, counts`` for each row of ``doc_id, text``, without a shuffle.
 
-    The n-th of the ``counts`` is the number of tokens that the `tokenizers` library gives for the
-    first n code points alone, with none added. A special token's string counts as that token, as it
-    does there by default, unless `special_strings_as_text` is set.
+    The n-th of the ``counts`` is the number of tokens that the file's library gives for the first n
+    code points alone, with none added: `tokenizers` for ``.json`` and `sentencepiece` for ``.model``.
+    Under the former a special token's string counts as that token, as it does there by default,
+    unless `special_strings_as_text` is set. Under the latter it is always plain text.
 
     A null text is empty, with no counts and no tokens. Every row gets its result, whatever its id and
     however often it repeats. A long text is worked through in sections, so that little but its result
     takes memory. Other columns are ignored, and an empty table gives no rows.
     """
-    coder = documents.sparkSession.sparkContext.broadcast(read_coder(path, special_strings_as_text))
+    make_counter = documents.sparkSession.sparkContext.broadcast(read_counter(path, special_strings_as_text))
 
     def count_partition(parts: Slices) -> Iterator[list[pa.Array]]:
-        counter = PrefixCounter(*coder.value)
+        counter = make_counter.value()
         for doc_ids, texts in parts:
             yield [doc_ids, texts, np.diff(flat_bytes(texts)[1]), list_column(*counter.counts(texts))]
 
