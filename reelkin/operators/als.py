@@ -10,6 +10,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -45,8 +48,19 @@ def train_interactions(split: Split) -> DataFrame:
     return split.train_totals(*LINK).withColumnRenamed("rating_sum", "strength")
 
 
+class _Layouts(NamedTuple):
+    """The interactions as Spark ML takes them, and as each half of the last sweep does."""
+
+    numbered: DataFrame
+    by_user: LinkBlocks
+    by_movie: LinkBlocks
+
+
 class TrainingSet:
-    """Interactions, stored, numbered and laid out once for any number of fits. Ids may have 64 bits."""
+    """Interactions, stored, numbered and laid out once for any number of fits. Ids may have 64 bits.
+
+    The layouts wait for the first fit, so a search that finds all its models recorded makes none.
+    """
 
     def __init__(self, interactions: DataFrame):
         self.interactions = materialize(interactions)
@@ -57,9 +71,7 @@ class TrainingSet:
         if n_entities > MAX_ML_ENTITIES:
             raise ValueError(f"Spark ML fits at most {MAX_ML_ENTITIES} users or movies, not {n_entities}.")
         self._n_links = self.interactions.count()
-        self._ml_input = self._with_numbers()
-        self._by_user = LinkBlocks(strengths(self.interactions), "user_id", "movie_id")
-        self._by_movie = LinkBlocks(strengths(self.interactions), "movie_id", "user_id")
+        self._layouts, self._laying_out, self._scratch_context = None, Lock(), copy_context()
 
     def fit(self, settings: AlsSettings) -> FactorModel:
         """Fit factors for every user and movie of the interactions."""
@@ -68,16 +80,29 @@ class TrainingSet:
             return FactorModel(settings, *nobody)
         if (advised := self._n_links // ADVISED_BLOCK_LINKS + 1) > settings.blocks:
             log.warning("%s interactions need %s blocks, not %s.", self._n_links, advised, settings.blocks)
+        _, by_user, by_movie = self._laid_out()
         with loop_state(self.interactions.sparkSession) as advance:
-            users = sweep(self._by_user, advance(self._movies_before_last_sweep(settings)), settings)
-        return FactorModel(settings, users, sweep(self._by_movie, users, settings))
+            users = sweep(by_user, advance(self._movies_before_last_sweep(settings)), settings)
+        return FactorModel(settings, users, sweep(by_movie, users, settings))
 
     @contextmanager
     def held_in_place(self) -> Iterator[None]:
         """For a series of fits: the blocks of links stay with the executors that first used them."""
-        with self._by_user.held_in_place(), self._by_movie.held_in_place():
+        _, by_user, by_movie = self._laid_out()
+        with by_user.held_in_place(), by_movie.held_in_place():
             yield
 
+    def _laid_out(self) -> _Layouts:
+        """The layouts are stored beside the interactions, and so outlast the scratch space of any one fit."""
+
+        def lay_out() -> _Layouts:
+            links = strengths(self.interactions)
+            return _Layouts(self._with_numbers(), LinkBlocks(links, *LINK), LinkBlocks(links, *LINK[::-1]))
+
+        with self._laying_out:
+            self._layouts = self._layouts or self._scratch_context.run(lay_out)
+        return self._layouts
+
     def _with_numbers(self) -> DataFrame:
         rows = self.interactions
         rows = lookup_join(rows, self._users.selectExpr("user_id", "int(pos) AS user"), "user_id")
@@ -103,6 +128,6 @@ class TrainingSet:
             numUserBlocks=settings.blocks,
             numItemBlocks=settings.blocks,
             checkpointInterval=CHECKPOINT_SWEEPS,
-        ).fit(self._ml_input)
+        ).fit(self._laid_out().numbered)
         movies = model.userFactors.toDF("pos", "factors").join(self._movies, "pos")
         return movies.select("movie_id", "factors")
