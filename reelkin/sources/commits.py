@@ -55,9 +55,18 @@ class CommitLog:
             number = previous + 1 if last else 0
         if last and number <= previous:
             return
-        description = [json.dumps(Commit(number, previous, write(number))._asdict())]
-        filesystem.write_lines(self.spark, f"{self.folder(number)}/_commit.json", description)
-        filesystem.write_lines(self.spark, f"{self.path}/_latest.json", description)
+        self._publish(Commit(number, previous, write(number)))
+
+    def amend(self, rewrite: Callable[[object], object]) -> None:
+        """Replace the latest step's notes by what `rewrite` makes of them, using up no number.
+
+        It is for work that leaves the content as it is. A stream can then go on with its next batch.
+        """
+        if last := self.last():
+            notes = rewrite(last.notes)
+            if self.last() != last:
+                raise RuntimeError(f"{self.path} has changed meanwhile. Stop its writer, and try again.")
+            self._publish(last._replace(notes=notes))
 
     def append(self, rows: DataFrame, number: int | None = None, partition_by: str | None = None) -> None:
         """Write `rows` as a `commit`."""
@@ -80,6 +89,11 @@ class CommitLog:
     def folder(self, number: int | None) -> str:
         return f"{self.path}/commit={number}"
 
+    def _publish(self, commit: Commit) -> None:
+        description = [json.dumps(commit._asdict())]
+        filesystem.write_lines(self.spark, f"{self.folder(commit.number)}/_commit.json", description)
+        filesystem.write_lines(self.spark, f"{self.path}/_latest.json", description)
+
     def _read_commit(self, path: str) -> Commit | None:
         text = filesystem.read_text(self.spark, path)
         return Commit(**json.loads(text)) if text else None

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`. Some file systems refuse to look for anything below a file."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def count_input_files(table: DataFrame) -> int:
     """The number of files that a table is read from."""
     return len(table._jdf.inputFiles())

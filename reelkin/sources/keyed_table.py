@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from reelkin.operators.joins import fits_broadcast
 from reelkin.operators.ordering import top_per_group
 from reelkin.sources import shards
 from reelkin.sources.commits import CommitLog
+from reelkin.sources.outputs import fix_settings, fixed_settings
+from reelkin.sources.scratch import materialize
 from reelkin.sources.shards import Run, SortedFiles, count_rows
 
 # An upsert that leaves more runs than this beside the oldest merges the newest of them.
@@ -43,6 +46,8 @@ class KeyedTable:
     the one offered last. An upsert adds its rows as a run of `SortedFiles`, without reading any stored
     row, and now and then merges the newest runs. A merge cuts their key ranges anew, so the number of
     shards follows the size of the table, however small it began. Every commit lists the current runs.
+
+    The first upsert fixes the schema, the keys and the precedence, since they decide what stored rows mean.
     """
 
     def __init__(
@@ -52,6 +57,17 @@ class KeyedTable:
         self._highest = [F.desc(name) for name in (*precedence, "run")]
         self._log = CommitLog(spark, path, schema)
         self._files = SortedFiles(spark, path, schema, keys)
+        self._layout = {"schema": schema, "keys": self.keys, "precedence": list(precedence)}
+
+    @staticmethod
+    def found_at(spark: SparkSession, path: str) -> KeyedTable | None:
+        """The table that some job keeps at `path`; None if that holds anything else."""
+        layout = fixed_settings(spark, path)
+        return KeyedTable(spark, path, **layout) if layout and "keys" in layout else None
+
+    def next_number(self) -> int:
+        """A number above that of every commit so far. Later `changes` are those since it."""
+        return commit.number + 1 if (commit := self._log.last()) else 0
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -80,6 +96,21 @@ class KeyedTable:
         settled = self._files.read(runs[:1]).join(F.broadcast(changed), self.keys, "left_anti")
         return settled.drop("run").unionByName(self._winners(contested)).select(rows.drop("run").columns)
 
+    def changes(self, since: int, before: int | None = None) -> DataFrame:
+        """The rows that the commits from `since` on, and `before` another, have added or altered.
+
+        Each has the row that it replaces as the struct ``previous``, or null there if its key is new.
+        Only the keys in newer shards are looked up. A row that lost, or changed nothing, is left out.
+        """
+        before = self.next_number() if before is None else before
+        since = min(since, before)
+        older = set(chain(*self.runs(since)))
+        newer = self._files.read([[shard for shard in chain(*self.runs(before)) if shard not in older]])
+        offered = materialize(newer.select(self.keys).distinct())
+        old, new = self.read(since, offered), self.read(before, offered)
+        paired = new.join(old.select(*self.keys, F.struct(old.columns).alias("previous")), self.keys, "left")
+        return paired.where(~F.struct(new.columns).eqNullSafe(F.col("previous")))
+
     def upsert(self, rows: DataFrame, number: int | None = None, one_per_key: bool = False) -> None:
         """Offer `rows` as commit `number`, by default the next; a finished one is never redone.
 
@@ -94,8 +125,13 @@ class KeyedTable:
             count = _n_settled(runs)
             return [*runs[:count], self._merged(runs[count:])]
 
+        fix_settings(self._log.spark, self._log.path, self._layout)
         self._log.commit(write, number)
 
+    def compact(self) -> None:
+        """Merge all runs, so that reading the whole table is a plain scan. Its rows stay as they are."""
+        self._log.amend(lambda runs: runs if len(runs) < 2 else [self._merged([*map(shards.as_run, runs)])])
+
     def _merged(self, runs: list[Run]) -> Run:
         kept = {shard for n, run in enumerate(runs) for shard in _untouched(run, runs[:n] + runs[n + 1 :])}
         rewritten = self._files.read([[shard for shard in run if shard not in kept] for run in runs])

@@ -14,6 +14,8 @@ from reelkin.sources import filesystem
 # How the names in a folder that Spark has written, or begun to write, start.
 _SPARK_PREFIXES = ("part-", "_", ".")
 
+_FIXED_SETTINGS = "_fixed.json"
+
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` as a Parquet folder, replacing an earlier one, and return the stored copy.
@@ -31,6 +33,23 @@ def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fixed_settings(spark: SparkSession, folder: str) -> dict | None:
+    """What `fix_settings` recorded for a folder; None if nothing."""
+    text = filesystem.is_folder(spark, folder) and filesystem.read_text(spark, f"{folder}/{_FIXED_SETTINGS}")
+    return json.loads(text) if text else None
+
+
+def fix_settings(spark: SparkSession, folder: str, settings: Mapping) -> None:
+    """Record the settings of an output that grows from run to run, and refuse others from then on."""
+    description = json.dumps(settings)
+    if (fixed := fixed_settings(spark, folder)) is None:
+        filesystem.write_lines(spark, f"{folder}/{_FIXED_SETTINGS}", [description])
+    elif fixed != (given := json.loads(description)):
+        names = [name for name in fixed | given if fixed.get(name) != given.get(name)]
+        conflicts = "; ".join(f"{name} {fixed.get(name)}, not {given.get(name)}" for name in names)
+        raise ValueError(f"{folder} was begun with {conflicts}. Keep to that, or use a new folder.")
+
+
 def publish(spark: SparkSession, path: str, tables: Mapping[str, DataFrame], settings: Mapping) -> None:
     """Store tables that belong together, such as the two sides of a model, with their `settings`.
 

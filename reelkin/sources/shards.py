@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,12 @@ SHARD_ROWS = 4_000_000
 ROW_GROUP_ROWS = 65_536
 PAGE_ROWS = 256
 
-# The most values of a column that the reader is told of. A look-up of more reads its shards whole.
+# The most values of a column that one scan tells the reader of. More first keys take several scans.
 MAX_PUSHED_VALUES = 1_000
 
+# The most first keys that are sought page by page. A look-up of more reads the shards it reaches whole.
+MAX_SOUGHT_KEYS = 32_000
+
 # Of a longer list of values, the reader would only use the smallest and the largest.
 _LIST_VALUES = 10
 
@@ -84,6 +88,10 @@ def _smallest_from_each(rows: DataFrame, column: str, starts: list[int]) -> list
     return [value for _, value in by_start.agg(F.min(column)).collect()]
 
 
+def _numbered(scans: Iterable[DataFrame]) -> DataFrame:
+    return union_all(scan.withColumn("run", F.lit(place)) for place, scan in enumerate(scans))
+
+
 class SortedFiles:
     """Writes and reads runs of rows with a declared `schema`, in the order of `keys`, under a folder."""
 
@@ -113,19 +121,39 @@ class SortedFiles:
         rows that agree with one of its rows in all those columns are returned.
         """
         if matching is None or not any(runs):
-            scans = (self._scan(shard.file for shard in run) for run in runs or [[]])
-            return union_all(scan.withColumn("run", F.lit(place)) for place, scan in enumerate(scans))
+            return _numbered(self._scan(shard.file for shard in run) for run in runs or [[]])
         # More values than pages would rule out next to nothing.
-        most = min(MAX_PUSHED_VALUES, count_rows(*runs) // PAGE_ROWS)
-        values = {name: _few_values(matching, name, most) for name in matching.columns}
-        probes = values[self._keys[0]]
-        if probes is None:
-            starts = sorted({shard.low for run in runs for shard in run})
-            probes = _smallest_from_each(matching, self._keys[0], starts)
-        rows = self.read([overlapping(run, probes, probes) for run in runs])
-        for name, few in values.items():
-            rows = rows if few is None else rows.where(_any_of(name, few))
+        first, n_pages = self._keys[0], count_rows(*runs) // PAGE_ROWS
+        if (wanted := _few_values(matching, first, min(MAX_SOUGHT_KEYS, n_pages))) is not None:
+            rows = _numbered(self._seek(run, wanted) for run in runs)
+        else:
+            reached = _smallest_from_each(matching, first, sorted({shard.low for shard in chain(*runs)}))
+            rows = self.read([overlapping(run, reached, reached) for run in runs])
+        for name in matching.drop(first).columns:
+            if (few := _few_values(matching, name, min(MAX_PUSHED_VALUES, n_pages))) is not None:
+                rows = rows.where(_any_of(name, few))
         return lookup_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
 
+    def _seek(self, run: Run, wanted: list[int]) -> DataFrame:
+        """At least the rows of a run with the ascending first keys `wanted`, each of them once.
+
+        The keys are divided in order among scans, so that each has a short condition and opens only its
+        own shards. A shard with many keys, and more than pages, is read from the first of them to the last.
+        """
+        scans, sparse, sought = [], [], set()
+        for shard in run:
+            own = wanted[bisect_left(wanted, shard.low) : bisect_right(wanted, shard.high)]
+            if len(own) > max(MAX_PUSHED_VALUES, shard.n_rows // PAGE_ROWS):
+                scans.append(self._scan([shard.file]).where(F.col(self._keys[0]).between(own[0], own[-1])))
+            elif own:
+                sparse.append(shard)
+                sought.update(own)
+        keys = sorted(sought)
+        for start in range(0, len(keys), MAX_PUSHED_VALUES):
+            part = keys[start : start + MAX_PUSHED_VALUES]
+            files = (shard.file for shard in overlapping(sparse, part, part))
+            scans.append(self._scan(files).where(_any_of(self._keys[0], part)))
+        return union_all(scans or [self._scan([])])
+
     def _scan(self, files: Iterable[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{file}" for file in files))

@@ -129,3 +129,59 @@ def test_a_look_up_reads_a_small_share_of_a_table_that_began_small(spark, table,
     few_everywhere, many_together = keys_from(spark, 10, 1_000_000, 9_973), keys_from(spark, 10, 30_000, 7)
     assert 0.01 < share_read(few_everywhere) < 0.08
     assert 0.01 < share_read(many_together) < 0.08
+
+
+def test_keys_beyond_one_scan_still_skip_pages(spark, empty_table, tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "MAX_PUSHED_VALUES", 10)
+    empty_table.upsert(keys_from(spark, 0, 600_000), one_per_key=True)
+    expected = keys_from(spark, 5, 600_000, 9_973)
+    wanted = materialize(expected.select("key"))
+    n_bytes = bytes_read(spark, lambda: assert_same_rows(empty_table.read(matching=wanted), expected))
+    assert n_bytes < stored_bytes(tmp_path) / 10
+
+
+def test_scans_return_each_row_once_where_a_key_spans_crowded_and_sparse_shards(spark, tmp_path, monkeypatch):
+    for name, value in {"SHARD_ROWS": 300, "PAGE_ROWS": 20, "MAX_PUSHED_VALUES": 4}.items():
+        monkeypatch.setattr(shards, name, value)
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 1000, id) AS key", "id AS part")
+    files = shards.SortedFiles(spark, str(tmp_path), "key bigint, part bigint", ["key", "part"])
+    runs = [files.write(rows), files.write(rows.where("part % 50 = 0"))]
+    keys = [*range(940, 1_001), *range(1_000, 3_100, 70), -1]
+    wanted = materialize(small_table(spark, [(key,) for key in keys], "key bigint"))
+    expected = [row for row in files.read(runs).collect() if row.key in keys]
+    assert_same_rows(files.read(runs, wanted), expected)
+    monkeypatch.setattr(shards, "MAX_SOUGHT_KEYS", 5)
+    assert_same_rows(files.read(runs, wanted), expected)
+
+
+@pytest.mark.parametrize("open_changes", [1, 8])
+def test_changes_are_the_difference_of_two_states(spark, empty_table, monkeypatch, open_changes):
+    monkeypatch.setattr(keyed_table, "MAX_OPEN_CHANGES", open_changes)
+    draw, states = random.Random(0), [{}]
+    for _ in range(4):
+        rows = [(key, draw.randrange(2), draw.choice(["a", None])) for key in draw.sample(range(40), 25)]
+        empty_table.upsert(small_table(spark, rows, SCHEMA))
+        states.append(states[-1] | {row[0]: row for row in rows if row[1] >= states[-1].get(row[0], row)[1]})
+    for since, before in [(0, 1), (1, 3), (3, 4), (4, 4)]:
+        old, new = states[since], states[before]
+        found = {row[:3]: row.previous for row in empty_table.changes(since, before).collect()}
+        assert found == {row: old.get(key) for key, row in new.items() if row != old.get(key)}
+
+
+def test_a_compacted_table_is_a_plain_scan_and_keeps_its_numbers(spark, table, capsys):
+    table.upsert(small_table(spark, [(1, 3, "stale"), (2, 6, "new")], SCHEMA))
+    table.compact()
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out and table.next_number() == 2
+    assert_same_rows(table.read(), [(1, 5, "a"), (2, 6, "new"), (3, 5, "d")])
+    assert_same_rows(table.changes(1).select("key", "previous.value"), [(2, "c")])
+
+
+def test_compaction_gives_way_to_an_upsert_that_came_meanwhile(spark, table, tmp_path, monkeypatch):
+    table.upsert(small_table(spark, [(2, 6, "new")], SCHEMA))
+    writer, merge = KeyedTable.found_at(spark, str(tmp_path)), table._merged
+    late = small_table(spark, [(9, 1, "late")], SCHEMA)
+    monkeypatch.setattr(table, "_merged", lambda runs: writer.upsert(late) or merge(runs))
+    with pytest.raises(RuntimeError, match="changed meanwhile"):
+        table.compact()
+    assert_same_rows(table.read(), [(1, 5, "a"), (2, 6, "new"), (3, 5, "d"), (9, 1, "late")])
