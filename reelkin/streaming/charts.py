@@ -14,7 +14,7 @@ from reelkin.sources.commits import CommitLog
 from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.scratch import materialize
 from reelkin.streaming.runner import StreamJob
-from reelkin.streaming.state import rating_corrections
+from reelkin.streaming.state import RATING_STRIPES, rating_corrections
 
 
 class TopMovies(StreamJob):
@@ -36,6 +36,9 @@ class TopMovies(StreamJob):
             spark, f"{path}/chart", "movie_id bigint, n_ratings bigint, mean_rating double, pos bigint"
         )
 
+    def state_settings(self) -> dict:
+        return {"stripes": RATING_STRIPES}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rating_corrections(rating_changes(stream))
 
@@ -62,6 +65,9 @@ class DailyTrending(StreamJob):
         schema = "day_start bigint, movies array<struct<movie_id: bigint, n_users: bigint>>"
         self.days = KeyedTable(spark, f"{path}/days", schema, ["day_start"])
 
+    def state_settings(self) -> dict:
+        return {"k": self.k}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         rated = with_ids(rate_deliveries(stream.where(is_on_time())))
         return (

@@ -41,6 +41,9 @@ class ListHits(StreamJob):
             ["list_id"],
         )
 
+    def state_settings(self) -> dict:
+        return {"window": self.window}
+
     def prepare(self, served: DataFrame, feed: DataFrame) -> DataFrame:
         events = rate_deliveries(feed).select(*LINK, "ts").dropna()
         return shown_lists(served).unionByName(events, allowMissingColumns=True)

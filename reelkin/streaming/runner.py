@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.sources.filesystem import count_input_files
+from reelkin.sources.outputs import fix_settings
 from reelkin.sources.scratch import materialize, scratch_path, scratch_scope
 from reelkin.sources.tables import SCHEMAS, read_parquet, table_path
 
@@ -88,6 +89,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
 
+    def state_settings(self) -> dict:
+        """The options that decide what is kept from batch to batch. A restart with others is refused."""
+        return {}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before `apply`."""
         return stream
@@ -105,7 +110,8 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume: for the data at hand, or for good with an `interval` such as ``1 minute``.
 
-        The first start fixes the number of state partitions, by default the session's shuffle partitions.
+        The first start fixes the `state_settings`, and the number of state partitions, by default the
+        session's shuffle partitions.
         """
 
         def handle(batch: DataFrame, number: int) -> None:
@@ -120,6 +126,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(handle)
         )
+        fix_settings(self.spark, self.path, {"job": type(self).__name__, **self.state_settings()})
         settings = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)

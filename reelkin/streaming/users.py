@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.defaults import LIST_LENGTH, MIN_ACTIVITY, TWIN_THRESHOLD
-from reelkin.functions.similarity import Banding, jaccard, n_shared
+from reelkin.functions.similarity import HASH_FAMILY, Banding, jaccard, n_shared
 from reelkin.operators.copies import CopyGroups
 from reelkin.operators.feed import rate_deliveries
 from reelkin.operators.joins import lookup_join
@@ -57,6 +57,9 @@ class RecentHistories(StreamJob):
         schema = "user_id bigint, events array<struct<ts: bigint, movie_id: bigint, event_id: bigint>>"
         self.histories = KeyedTable(spark, f"{path}/histories", schema, ["user_id"])
 
+    def state_settings(self) -> dict:
+        return {"k": self.k}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return newest_events(rate_deliveries(stream), self.k)
 
@@ -102,6 +105,9 @@ class TwinMatches(StreamJob):
                 self._known_users.upsert(distinct_keys(ratings, "user_id"), 0, one_per_key=True)
         return self
 
+    def state_settings(self) -> dict:
+        return {"threshold": self.threshold, "banding": MATCH_BANDING, "hash_family": HASH_FAMILY}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self._known_users.exists():
             raise RuntimeError("Twin matches need the rating history before their first start.")
