@@ -10,7 +10,7 @@ from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from reelkin.jobs import ingest, recommenders, studies, twin_index, twins, updates
+from reelkin.jobs import ingest, kept_tables, recommenders, studies, twin_index, twins, updates
 from reelkin.plans.catalog import all_queries
 from reelkin.sources.outputs import store
 from reelkin.sources.tables import read_parquet
@@ -71,6 +71,8 @@ COMMANDS: dict[str, Callable] = {
     "import-ratings": ingest.import_ratings,
     "merge-exports": ingest.merge_exports,
     "merge-feed": updates.merge_feed,
+    "export-table": kept_tables.export_table,
+    "compact-table": kept_tables.compact_table,
     "build-sets": twins.build_sets,
     "find-twins": twins.find_twins,
     "validate-twins": twins.validate_twins,

@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.defaults import MIN_ACTIVITY
 from reelkin.operators.splitting import SPLITS
 from reelkin.sources import filesystem
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.outputs import store
 
 log = logging.getLogger("reelkin")
@@ -24,7 +26,9 @@ PAIRS_SCHEMA = "user1 bigint, user2 bigint, jaccard double"
 
 
 def read_sets(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet folder of users' movie sets."""
+    """Read users' movie sets: a Parquet folder, or the active users of a table that a job keeps current."""
+    if kept := KeyedTable.found_at(spark, path):
+        return kept.read().select("user_id", "n_movies", "movie_ids").where(f"n_movies >= {MIN_ACTIVITY}")
     return spark.read.schema(SETS_SCHEMA).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""One view of ratings for the jobs, whether they come as raw exports or as a typed history."""
+"""One view of ratings for the jobs, whether they come as raw exports, a typed history or a merged table."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from reelkin.functions.csv_fields import HEADER
 from reelkin.operators.ratings import LINK, usable_ratings, with_ids
 from reelkin.operators.reports import union_all
 from reelkin.operators.splitting import HOLDOUTS, TIME_ORDER, Split
+from reelkin.sources.keyed_table import KeyedTable
 from reelkin.sources.ratings_csv import (
     RATING_COLUMNS,
     accepted_ratings,
@@ -118,12 +119,31 @@ class Exports(RatingSource):
         return self.ratings
 
 
+class MergedRatings(RatingSource):
+    """A table that merges of exports or of the feed keep, as it stands when it is opened.
+
+    It has one row for each user and movie, so the movie settles ties. A withdrawn rating counts nowhere.
+    """
+
+    origin = "history"
+    time_order = TIME_ORDER
+    precedence = History.precedence
+
+    def __init__(self, table: KeyedTable):
+        rows = table.read().select(*RATING_COLUMNS).where("rating IS NOT NULL")
+        # Jobs read ratings more than once, so changes that are not yet compacted are resolved first.
+        self.ids = self.users = materialize(rows) if len(table.runs()) > 1 else rows
+        self.ratings = usable_ratings(self.ids)
+
+
 def _is_typed(spark: SparkSession, path: str) -> bool:
     return holds_parquet(spark, path) and "raw_line" not in spark.read.parquet(path).columns
 
 
 def open_ratings(spark: SparkSession, path: str) -> RatingSource:
-    """Open the ratings at `path` as a `History` or as `Exports`, whichever they are."""
+    """Open the ratings at `path` as a `History`, `Exports` or `MergedRatings`, whichever they are."""
+    if merged := KeyedTable.found_at(spark, path):
+        return MergedRatings(merged)
     return History(spark, path) if _is_typed(spark, path) else Exports(spark, path)
 
 
