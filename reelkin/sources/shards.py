@@ -30,6 +30,9 @@ MAX_PUSHED_VALUES = 1_000
 # The most first keys that are sought page by page. A look-up of more reads the shards it reaches whole.
 MAX_SOUGHT_KEYS = 32_000
 
+# Telling the reader of a key takes about as long as reading this many rows. Further scans must earn that.
+ROWS_PER_SOUGHT_KEY = 16_000
+
 # Of a longer list of values, the reader would only use the smallest and the largest.
 _LIST_VALUES = 10
 
@@ -62,12 +65,24 @@ def overlapping(shards: Run, lows: Iterable[int], highs: Iterable[int]) -> Run:
     return [shard for shard in shards if bisect_right(lows, shard.high) > bisect_left(highs, shard.low)]
 
 
-def _any_of(column: str, values: list[int]) -> str:
-    """The condition that a column has one of the values, as a balanced tree of short lists."""
+def _in_list(column: str, values: list[int]) -> str:
+    return f"{column} IN ({', '.join(f'{value}L' for value in values)})" if values else "false"
+
+
+def _in_short_lists(column: str, values: list[int]) -> str:
     if len(values) <= _LIST_VALUES:
-        return f"{column} IN ({', '.join(f'{value}L' for value in values)})" if values else "false"
+        return _in_list(column, values)
     half = len(values) // 2
-    return f"({_any_of(column, values[:half])}) OR ({_any_of(column, values[half:])})"
+    return f"({_in_short_lists(column, values[:half])}) OR ({_in_short_lists(column, values[half:])})"
+
+
+def _any_of(column: str, values: list[int]) -> str:
+    """The condition that a column has one of the values, stated twice.
+
+    The reader skips pages by the tree of short lists. The long list becomes a hash set, which turns
+    the other rows of a page away before they go through that tree.
+    """
+    return f"{_in_list(column, values)} AND ({_in_short_lists(column, values)})"
 
 
 def _few_values(rows: DataFrame, column: str, most: int) -> list[int] | None:
@@ -122,15 +137,17 @@ class SortedFiles:
         """
         if matching is None or not any(runs):
             return _numbered(self._scan(shard.file for shard in run) for run in runs or [[]])
+        first, n_rows = self._keys[0], count_rows(*runs)
         # More values than pages would rule out next to nothing.
-        first, n_pages = self._keys[0], count_rows(*runs) // PAGE_ROWS
-        if (wanted := _few_values(matching, first, min(MAX_SOUGHT_KEYS, n_pages))) is not None:
+        in_one_scan = min(MAX_PUSHED_VALUES, n_rows // PAGE_ROWS)
+        worth_seeking = min(MAX_SOUGHT_KEYS, max(in_one_scan, n_rows // ROWS_PER_SOUGHT_KEY))
+        if (wanted := _few_values(matching, first, worth_seeking)) is not None:
             rows = _numbered(self._seek(run, wanted) for run in runs)
         else:
             reached = _smallest_from_each(matching, first, sorted({shard.low for shard in chain(*runs)}))
             rows = self.read([overlapping(run, reached, reached) for run in runs])
         for name in matching.drop(first).columns:
-            if (few := _few_values(matching, name, min(MAX_PUSHED_VALUES, n_pages))) is not None:
+            if (few := _few_values(matching, name, in_one_scan)) is not None:
                 rows = rows.where(_any_of(name, few))
         return lookup_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
 

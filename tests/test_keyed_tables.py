@@ -133,6 +133,7 @@ def test_a_look_up_reads_a_small_share_of_a_table_that_began_small(spark, table,
 
 def test_keys_beyond_one_scan_still_skip_pages(spark, empty_table, tmp_path, monkeypatch):
     monkeypatch.setattr(shards, "MAX_PUSHED_VALUES", 10)
+    monkeypatch.setattr(shards, "ROWS_PER_SOUGHT_KEY", 1_000)
     empty_table.upsert(keys_from(spark, 0, 600_000), one_per_key=True)
     expected = keys_from(spark, 5, 600_000, 9_973)
     wanted = materialize(expected.select("key"))
@@ -141,7 +142,8 @@ def test_keys_beyond_one_scan_still_skip_pages(spark, empty_table, tmp_path, mon
 
 
 def test_scans_return_each_row_once_where_a_key_spans_crowded_and_sparse_shards(spark, tmp_path, monkeypatch):
-    for name, value in {"SHARD_ROWS": 300, "PAGE_ROWS": 20, "MAX_PUSHED_VALUES": 4}.items():
+    limits = {"SHARD_ROWS": 300, "PAGE_ROWS": 20, "MAX_PUSHED_VALUES": 4, "ROWS_PER_SOUGHT_KEY": 1}
+    for name, value in limits.items():
         monkeypatch.setattr(shards, name, value)
     rows = spark.range(3_000).selectExpr("if(id % 3 = 0, 1000, id) AS key", "id AS part")
     files = shards.SortedFiles(spark, str(tmp_path), "key bigint, part bigint", ["key", "part"])
