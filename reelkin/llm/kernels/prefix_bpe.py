@@ -8,7 +8,7 @@ apart from the last token before it. The prefix's count is one more than the cou
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -16,11 +16,12 @@ import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
 
-from reelkin.llm.kernels.arrays import binary_column, flat_bytes, offsets_of
+from reelkin.llm.kernels.arrays import binary_column, flat_bytes, offsets_of, slices
 from reelkin.llm.kernels.piece_cache import ID_TYPE
 
-# Pieces up to this many bytes advance side by side. A longer one goes alone, a block at a time.
-SHORT_PIECE = 32
+# Pieces advance side by side, a byte at a time. That pays only while more than this many are left, so
+# the longest go one after the other, in blocks.
+FEW_PIECES = 256
 _BLOCK_BYTES = 1 << 16
 
 # The birth of a token is the rank of the merge that makes it.
@@ -113,12 +114,13 @@ class PrefixCoder:
             places, nodes, depth = places.take(going), children.take(going), depth + 1
         return self._longest_at_node.take(deepest)
 
-    def _count_short(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _count_side_by_side(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         starts = offsets_of(lengths)[:-1]
         last = self._longest_tokens(data, np.arange(len(data)) - np.repeat(starts, lengths))
         counts = np.ones(len(data), ID_TYPE)
         for at in range(1, lengths.max(initial=0)):
-            places = starts[lengths > at] + at
+            starts, lengths = starts[lengths > at], lengths[lengths > at]
+            places = starts + at
             places = places[self._sizes[last[places]] <= at]
             while len(places):
                 before = places - self._sizes[last[places]]
@@ -127,29 +129,44 @@ class PrefixCoder:
                 last[places] = self._next_shorter[last[places]]
         return counts
 
-    def _count_long(self, piece: np.ndarray) -> array:
-        sizes, next_shorter = memoryview(self._sizes), memoryview(self._next_shorter)
-        last, counts = array("i"), array("i")
-        for start in range(0, len(piece), _BLOCK_BYTES):
+    def _longest_in_blocks(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Iterator[tuple]]:
+        """For each byte of each block, how many of its piece come before it, and its longest token."""
+        for start in range(0, len(data), _BLOCK_BYTES):
             lead = min(start, self._sizes.max())
-            block = piece[start - lead : start + _BLOCK_BYTES]
-            longest = self._longest_tokens(block, np.arange(len(block)))[lead:]
-            for at, token in enumerate(longest.tolist(), start):
-                while sizes[token] <= at and not self._pair_stays_apart(last[at - sizes[token]], token):
-                    token = next_shorter[token]
+            places = np.arange(start - lead, min(start + _BLOCK_BYTES, len(data)))
+            n_before = places - offsets.take(np.searchsorted(offsets, places, side="right") - 1)
+            longest = self._longest_tokens(data.take(places), np.minimum(n_before, places - places[0]))
+            yield zip(n_before[lead:].tolist(), longest[lead:].tolist())
+
+    def _count_in_turn(self, data: np.ndarray, lengths: np.ndarray) -> array:
+        """Only one token fits at each byte, so the one that last fitted in a like place is tried early."""
+        sizes, next_shorter = memoryview(self._sizes), memoryview(self._next_shorter)
+        last, counts, stays_apart = array("i"), array("i"), self._pair_stays_apart
+        for block in self._longest_in_blocks(data, offsets_of(lengths)):
+            fitted = {}
+            for n_before, token in block:
+                if sizes[token] <= n_before and not stays_apart(last[-sizes[token]], token):
+                    case, fallback = (last[-1], token), next_shorter[token]
+                    token = fitted.get(case, fallback)
+                    while not stays_apart(last[-sizes[token]], token):
+                        token, fallback = fallback, next_shorter[fallback]
+                    fitted[case] = token
+                counts.append(counts[-sizes[token]] + 1 if sizes[token] <= n_before else 1)
                 last.append(token)
-                counts.append(counts[at - sizes[token]] + 1 if sizes[token] <= at else 1)
         return counts
 
     def steps(self, pieces: pa.Array) -> pa.Array:
         """For each piece of UTF-8, packed, by how much each of its characters changes the token count."""
+        parts = [self._steps_of_slice(*part) for part in slices(pieces)]
+        return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+
+    def _steps_of_slice(self, pieces: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(pieces)
         lengths, counts = np.diff(offsets), np.empty(len(data), ID_TYPE)
-        is_short = lengths <= SHORT_PIECE
+        is_short = lengths <= np.sort(lengths)[:-FEW_PIECES].max(initial=0)
         in_short = np.repeat(is_short, lengths)
-        counts[in_short] = self._count_short(data[in_short], lengths[is_short])
-        for start, end in zip(offsets[:-1][~is_short], offsets[1:][~is_short]):
-            counts[start:end] = self._count_long(data[start:end])
+        counts[in_short] = self._count_side_by_side(data[in_short], lengths[is_short])
+        counts[~in_short] = self._count_in_turn(data[~in_short], lengths[~is_short])
 
         unfinished = np.flatnonzero(data & 0xC0 == 0x80) - 1
         counts, offsets = np.delete(counts, unfinished), offsets - np.searchsorted(unfinished, offsets)

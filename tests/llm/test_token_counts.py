@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from reelkin.llm import queries, token_counts
-from reelkin.llm.kernels import prefix_bpe, sections
+from reelkin.llm.kernels import arrays, prefix_bpe, sections
 from reelkin.llm.kernels.arrays import list_column
 from reelkin.llm.kernels.prefix_counts import PrefixCounter
 from reelkin.llm.tables import vocabulary_path
@@ -68,9 +68,22 @@ def test_long_pieces_and_cuts_between_sections_change_no_count(monkeypatch):
     assert_all_prefixes_agree([*texts, "", "a" * 400, "-" * 400, "<|endo", "ftext|>"], usual_file())
 
 
+@pytest.mark.parametrize("few_pieces", [1, 40, 1_000])
+def test_pieces_count_alike_side_by_side_and_in_turn(monkeypatch, few_pieces):
+    """Scripts without spaces, and ruled lines, have pieces too long for the cache."""
+    monkeypatch.setattr(prefix_bpe, "FEW_PIECES", few_pieces)
+    monkeypatch.setattr(prefix_bpe, "_BLOCK_BYTES", 150)
+    monkeypatch.setattr(arrays, "SLICE_BYTES", 8_000)
+    draw, alphabets = random.Random(few_pieces), ["的一是不了人我在語", "กขคงจ", "etaoins", "-", "=-", "0129"]
+    texts = ["".join(draw.choices(letters, k=draw.randrange(90))) for letters in alphabets * 30]
+    assert_all_prefixes_agree(texts, usual_file())
+
+
+@pytest.mark.parametrize("few_pieces", [1, 1_000])
 @pytest.mark.parametrize("seed", range(6))
-def test_any_order_of_merges_is_followed(tmp_path, seed):
+def test_any_order_of_merges_is_followed(tmp_path, monkeypatch, seed, few_pieces):
     """Made-up merges over few letters, where tokens overlap, recur and are often out of reach."""
+    monkeypatch.setattr(prefix_bpe, "FEW_PIECES", few_pieces)
     draw, made, merges = random.Random(seed), ["a", "l", "'"], []
     for _ in range(60):
         if (merge := draw.choices(made, k=2)) not in merges and len(token := "".join(merge)) < 7:
