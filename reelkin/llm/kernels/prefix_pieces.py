@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
 
@@ -47,7 +47,7 @@ class PieceCounter:
 
     def __init__(self, scores: Mapping[str, float], space_mark: str):
         self._scores, self._space_mark = scores, space_mark
-        self._endings = {piece[start:] for piece in scores for start in range(len(piece))}
+        beginnings = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._longest = max(map(len, scores))
         self._cache = PieceCache(self._packed_steps)
 
@@ -55,7 +55,14 @@ class PieceCounter:
         def may_follow(before: str, token: str) -> bool:
             return merged(before + token, scores) == ([before, token] if before else [token])
 
-        self._may_follow = may_follow
+        @lru_cache(CACHED_PAIRS)
+        def endings(tail: str) -> tuple[str, tuple[str, ...]]:
+            """The longest end that may grow into a piece, and the merged pieces among the ends."""
+            ends = [tail[start:] for start in range(len(tail))]
+            pieces = tuple(end for end in ends[:-1] if end in scores)
+            return next((end for end in ends if end in beginnings), ""), pieces
+
+        self._may_follow, self._endings = may_follow, endings
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The count after each character of a column without nulls, end to end, and each text's offset."""
@@ -74,21 +81,15 @@ class PieceCounter:
 
     def _word_steps(self, word: str) -> bytes:
         """By how much each character changes the count. Only the prefixes within a token's reach are kept."""
-        prefixes, steps = deque([("", 0)], self._longest), array("i")
-        for end in range(1, len(word) + 1):
-            for token in self._tokens_ending_at(word, end):
-                before, count = prefixes[-len(token)]
-                if len(token) == 1 or self._may_follow(before, token):
+        prefixes, steps, tail = deque([("", 0)], self._longest), array("i"), ""
+        for character in word:
+            tail, pieces = self._endings(tail + character)
+            for token in pieces:
+                if self._may_follow(prefixes[-len(token)][0], token):
                     break
-            count += 1 if token in self._scores else len(token.encode())
+            else:
+                token = character
+            count = prefixes[-len(token)][1] + (1 if token in self._scores else len(token.encode()))
             steps.append(count - prefixes[-1][1])
             prefixes.append((token, count))
         return steps.tobytes()
-
-    def _tokens_ending_at(self, word: str, end: int) -> Iterator[str]:
-        """Longest first, down to the last character alone."""
-        earliest = end - 1
-        while earliest and word[earliest - 1 : end] in self._endings:
-            earliest -= 1
-        yield from filter(self._scores.__contains__, (word[start:end] for start in range(earliest, end - 1)))
-        yield word[end - 1]
