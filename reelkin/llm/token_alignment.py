@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import Literal
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelkin.llm.kernels.alignment import Alignment, Tokens
 from reelkin.llm.kernels.arrays import binary_column, flat_bytes, list_column, offsets_of, owners_of, run_sums
+from reelkin.llm.kernels.token_values import POOLINGS, carried
 from reelkin.llm.kernels.sections import Rejoined, sections
 from reelkin.llm.rows import unused_name, whole_text
 from reelkin.llm.tasks import Slices, column_function, map_partitions, map_slices
@@ -138,6 +140,32 @@ def align_tokens(documents: DataFrame, path_a: str, path_b: str, positions: bool
     return map_slices(texts, partial(_align_slice, files, positions), schema)
 
 
+def carry_values(
+    aligned: DataFrame,
+    column: str,
+    pooling: Literal["sum", "mean", "max"] = "sum",
+    to: Literal["a", "b"] = "b",
+) -> DataFrame:
+    """Turn an array `column` with a number for each token of one side into one for the side `to`.
+
+    `aligned` has the positions of `align_tokens`. Each token pools the values of those that it overlaps:
+
+    - ``sum`` shares a value out over its token's bytes. Every group keeps its total, as
+      log-probabilities must.
+    - ``mean`` averages over the receiving token's bytes, which suits scores and weights.
+    - ``max`` takes the highest, so that a mask or a label covers every token that it touches.
+
+    The result holds doubles. It is null where the array is null or has not one value for each token.
+    A null or NaN value makes NaN of just the tokens that it overlaps. All rows and other columns stay,
+    and nothing is shuffled.
+    """
+    if pooling not in POOLINGS or to not in ("a", "b"):
+        raise ValueError(f"Values are carried to side a or b, by one of: {', '.join(POOLINGS)}.")
+    positions = [f"{name}_{side}" for side in ("ab" if to == "b" else "ba") for name in ("ends", "links")]
+    carry = column_function(aligned.sparkSession, partial(carried, pooling), "array<double>")
+    return aligned.withColumn(column, carry(F.col(column).cast("array<double>"), *positions))
+
+
 def _unpacked(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(column)
     return data.view(dtype), offsets // np.dtype(dtype).itemsize

@@ -4,6 +4,8 @@ from collections import Counter
 from functools import cache
 from hashlib import sha256
 from itertools import accumulate, pairwise
+from math import isnan
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +14,10 @@ from tokenizers import Tokenizer
 
 from reelkin.llm import queries, token_alignment
 from reelkin.llm.tables import vocabulary_path
-from reelkin.llm.token_alignment import align_tokens, count_pairs, score_links
+from reelkin.llm.token_alignment import align_tokens, carry_values, count_pairs, score_links
 from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.corpus import numbered, odd_documents, table, write_tables
+from tests.llm.corpus import ODD_TEXTS, numbered, odd_documents, table, words, write_tables
 
 # SentencePiece turns the first text's mark into a space, so its tokens do not spell that text.
 AWKWARD = ["a ▁ mark", " ", "ends in a space ", "  two  spaces  ", "<s> </s> <unk> <0x41>", "\x7f�"]
@@ -109,6 +111,43 @@ def test_one_corpus_is_scored_by_the_counts_of_another(spark, tmp_path):
     assert_same_rows(scored, [(0, "kept", 2, 3), (1, "kept", 2, 4), (2, "kept", 1, 2)])
 
 
+def plain_carry(values: list[int], own_ends: list[int], other_ends: list[int], pooling: str) -> list[float]:
+    """Give every byte its value, and pool the bytes of each receiving token."""
+    sizes = [end - start for start, end in pairwise([0, *own_ends])]
+    by_byte = [value / n if pooling == "sum" else value for value, n in zip(values, sizes) for _ in range(n)]
+    pool = {"sum": sum, "mean": fmean, "max": max}[pooling]
+    return [pool(by_byte[start:end]) for start, end in pairwise([0, *other_ends])]
+
+
+@pytest.fixture(scope="module")
+def odd_alignments(spark, tmp_path_factory):
+    rows = [*numbered([*ODD_TEXTS, *AWKWARD, words(1, 5_000)]), (None, "twice"), (None, "twice")]
+    documents = table(spark, tmp_path_factory.mktemp("aligned"), "documents", rows)
+    return materialize(align_tokens(documents, *files()))
+
+
+@pytest.mark.parametrize(("pooling", "giver", "to"), [("sum", *"ab"), ("mean", *"ba"), ("max", *"ab")])
+def test_carried_values_equal_those_pooled_byte_by_byte(odd_alignments, pooling, giver, to):
+    rows = odd_alignments.selectExpr("*", f"transform(ids_{giver}, id -> id % 7 - 3) AS score")
+    result = carry_values(rows, "score", pooling, to)
+    found = rows_of(result.select("score", f"ids_{giver}", f"ends_{giver}", f"ends_{to}"))
+    assert result.columns == rows.columns and len(found) == odd_alignments.count()
+    for scores, ids, *ends in found:
+        assert scores == pytest.approx(plain_carry([n % 7 - 3 for n in ids], *ends, pooling), abs=1e-9)
+
+
+def test_missing_values_spoil_only_what_they_touch(spark, tmp_path):
+    aligned = align_tokens(table(spark, tmp_path, "documents", numbered(["the 42 cat"] * 4)), *files())
+    given = "array(NULL, array(1, 2), array(1, NULL, 3), array(1, 6, 3))[doc_id] AS score"
+    rows = aligned.selectExpr("*", given)
+    found = dict(rows_of(carry_values(rows, "score").select("doc_id", "score")))
+    assert [found[0], found[1], found[3]] == [None, None, [1, 2, 2, 2, 3]]
+    assert [isnan(value) for value in found[2]] == [False, True, True, True, False]
+    assert carry_values(rows.where("doc_id < 0"), "score").collect() == []
+    with pytest.raises(ValueError, match="sum, mean, max"):
+        carry_values(rows, "score", "median")
+
+
 def test_an_empty_table_has_no_alignments(spark, tmp_path):
     assert queries.tokenizer_alignment(spark, write_tables(tmp_path)).collect() == []
 
