@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -218,8 +219,9 @@ class FactorModel:
             .join(self.users, "user_id")
         )
 
-        def explained(histories: DataFrame) -> DataFrame:
-            rows = equations.run(kernels.explain_scores, histories, _EXPLAINED_SCHEMA, k=n_reasons)
+        def explained(histories: DataFrame, whole: bool = True) -> DataFrame:
+            kernel = partial(kernels.explain_scores, k=n_reasons)
+            rows = equations.run(kernel, histories, _EXPLAINED_SCHEMA, whole=whole)
             return rows.selectExpr("user_id", "inline(arrays_zip(offers, because_of, contributions))")
 
         if equations.pieces is None:
@@ -227,7 +229,7 @@ class FactorModel:
         else:
             cases = materialize(cases)
             long_cases = materialize(equations.summed_pieces().join(cases, "user_id"))
-            in_pieces = explained(lookup_join(equations.pieces, long_cases, "user_id"))
+            in_pieces = explained(lookup_join(equations.pieces, long_cases, "user_id"), whole=False)
             reasons = explained(equations.whole.join(cases, "user_id"))
             reasons = reasons.unionByName(_strongest_reasons(in_pieces, n_reasons))
         return reasons.select("user_id", "offers.*", "because_of", "contributions")

@@ -80,20 +80,21 @@ class NormalEquations:
         vectors = self._everywhere.value[1].reshape(-1, rank).astype(np.float64)
         return vectors.T @ vectors
 
-    def run(self, kernel: Callable, rows: DataFrame, columns: str, **options) -> DataFrame:
-        """Apply a kernel that takes the vectors, the prior and the ridge to rows of these equations."""
+    def run(self, kernel: Callable, rows: DataFrame, columns: str, *, whole: bool, **options) -> DataFrame:
+        """Apply a kernel that takes the vectors, the prior and the ridge to `whole` keys, or to pieces."""
         kernel, everywhere = partial(kernel, **self._terms, **options), self._everywhere
         schema = StructType.fromDDL(f"{self._blocks.key} bigint, {columns}")
         if everywhere is not None:
             return rows.drop("block").mapInArrow(lambda batches: kernel(batches, everywhere.value), schema)
-        vectors = self._blocks.routed(self._features).select("block", *self._features.columns)
+        vectors = self._blocks.routed(self._features, whole)
         in_block = partial(kernels.run_in_block, kernel, to_arrow_schema(schema))
         together = rows.groupBy("block").cogroup(vectors.groupBy("block"))
         return together.applyInArrow(lambda links, routed: in_block(links, routed), schema)
 
     def summed_pieces(self) -> DataFrame:
         """The ``sums`` of each key that is cut into `pieces`."""
-        key, sums = self._blocks.key, self.run(kernels.partial_systems, self.pieces, "sums array<double>")
+        key = self._blocks.key
+        sums = self.run(kernels.partial_systems, self.pieces, "sums array<double>", whole=False)
         salted = [key, F.pmod(F.hash("sums"), F.lit(PARTIAL_TOTALS))]
         for part in [salted, [key]] if self._blocks.most_pieces > PARTIAL_TOTALS else [[key]]:
             sums = sums.repartition(*part).sortWithinPartitions(key).mapInArrow(kernels.added_up, sums.schema)
@@ -101,10 +102,11 @@ class NormalEquations:
 
     def solve(self, nonnegative: bool = False) -> DataFrame:
         """Each key and its ``solution``."""
-        solved = self.run(kernels.solve_systems, self.whole, "solution array<float>", nonnegative=nonnegative)
+        kernel = partial(kernels.solve_systems, nonnegative=nonnegative)
+        solved = self.run(kernel, self.whole, "solution array<float>", whole=True)
         if self.pieces is None:
             return solved
-        from_sums = partial(kernels.solve_systems, table=None, nonnegative=nonnegative, **self._terms)
+        from_sums = partial(kernel, table=None, **self._terms)
         return solved.unionByName(self.summed_pieces().mapInArrow(from_sums, solved.schema))
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +66,7 @@ class LinkBlocks:
         )
         n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.by_block = self.rows.repartition(n_partitions, "block").sortWithinPartitions("block")
-        self._routes, self._routing = None, Lock()
+        self._routes, self._routing, self._scratch_context = None, Lock(), copy_context()
 
     def _placed(self, links: DataFrame) -> tuple[DataFrame, int]:
         """The links with their ``block, piece, is_whole``, and the most pieces that a key is cut into."""
@@ -95,16 +96,22 @@ class LinkBlocks:
 
     @property
     def routes(self) -> DataFrame:
-        """Each label once with each ``block`` that holds a link of it. It is stored when first needed."""
+        """Each label once with each ``block`` that holds a link of it, ``in_whole`` keys or ``in_pieces``.
+
+        It is stored when first needed, but beside the `rows`, so it outlasts the sweep that asked for it.
+        """
         with self._routing:
             if self._routes is None:
-                pairs = self.by_block.select("block", F.explode("labels").alias(self.label))
-                self._routes = materialize(pairs.distinct())
+                links = self.by_block.select("block", "is_whole", F.explode("labels").alias(self.label))
+                uses = F.max("is_whole").alias("in_whole"), (~F.min("is_whole")).alias("in_pieces")
+                routes = links.groupBy("block", self.label).agg(*uses)
+                self._routes = self._scratch_context.run(materialize, routes)
             return self._routes
 
-    def routed(self, vectors: DataFrame) -> DataFrame:
-        """The rows of a table by label, once for each ``block`` that needs them."""
-        return self.routes.join(vectors.hint("merge"), self.label)
+    def routed(self, vectors: DataFrame, whole: bool) -> DataFrame:
+        """The rows of a table by label, once for each ``block`` whose `whole` keys, or pieces, need them."""
+        wanted = self.routes.where("in_whole" if whole else "in_pieces").select("block", self.label)
+        return wanted.join(vectors.hint("merge"), self.label).select("block", *vectors.columns)
 
     @contextmanager
     def held_in_place(self) -> Iterator[None]:

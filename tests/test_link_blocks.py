@@ -42,7 +42,8 @@ def test_more_links_need_hardly_more_routes(spark, small_blocks):
         blocks = LinkBlocks(links, "movie_id", "user_id")
         unpacked = blocks.rows.selectExpr("block", "movie_id", "inline(arrays_zip(labels, weight, target))")
         assert_same_rows(unpacked.select("labels", "movie_id", "weight", "target"), links)
-        assert_same_rows(blocks.routes, unpacked.select("block", "labels").distinct())
+        needed = unpacked.select("block", "labels").distinct()
+        assert_same_rows(blocks.routes.select("block", "user_id"), needed)
         assert unpacked.groupBy("block").count().agg(F.max("count")).first()[0] < 12_000
         assert blocks.rows.agg(F.max(F.size("labels"))).first()[0] < 600
         sizes.append((links.count(), blocks.routes.count()))
@@ -50,6 +51,15 @@ def test_more_links_need_hardly_more_routes(spark, small_blocks):
     assert link_growth > 7 and route_growth < 1.5 and sizes[1][1] <= 4 * N_USERS
 
 
+def test_whole_keys_and_pieces_are_sent_only_their_own_vectors(spark, small_blocks):
+    blocks = LinkBlocks(links_of(spark, 8), "movie_id", "user_id")
+    vectors = spark.range(N_USERS).selectExpr("id AS user_id", "-id AS features")
+    for whole in (True, False):
+        needed = blocks.rows.where(F.col("is_whole") == whole).selectExpr("block", "explode(labels) AS label")
+        assert 0 < needed.distinct().count() < blocks.routes.count()
+        assert_same_rows(blocks.routed(vectors, whole), needed.distinct().selectExpr("*", "-label"))
+
+
 def test_routed_vectors_give_the_solutions_of_dense_algebra(spark, small_blocks, monkeypatch):
     links, vectors = links_of(spark, 30), np.random.default_rng(0).normal(size=(N_USERS, 4))
     features = spark.createDataFrame(enumerate(vectors.tolist()), "user_id long, features array<double>")
