@@ -14,7 +14,7 @@ from reelkin.sources import shards
 from reelkin.sources.commits import CommitLog
 from reelkin.sources.outputs import fix_settings, fixed_settings
 from reelkin.sources.scratch import materialize
-from reelkin.sources.shards import Run, SortedFiles, count_rows
+from reelkin.sources.shards import Run, Shard, SortedFiles, count_rows
 
 # An upsert that leaves more runs than this beside the oldest merges the newest of them.
 MAX_OPEN_CHANGES = 8
@@ -32,11 +32,19 @@ def _n_settled(runs: list[Run]) -> int:
     return count
 
 
-def _untouched(run: Run, others: Sequence[Run]) -> Run:
-    """The shards of a run that are worth keeping as they are: not small, and outside all other ranges."""
-    rivals = [shard for other in others for shard in other]
-    touched = set(shards.overlapping(run, (rival.low for rival in rivals), (rival.high for rival in rivals)))
-    return [shard for shard in run if shard not in touched and 16 * shard.n_rows >= shards.SHARD_ROWS]
+def _unrivalled(runs: list[Run]) -> set[Shard]:
+    """The shards that lie outside the ranges of all other runs, so that each of their rows wins."""
+    alone = set(chain(*runs))
+    for place, run in enumerate(runs):
+        rivals = list(chain(*runs[:place], *runs[place + 1 :]))
+        lows, highs = (rival.low for rival in rivals), (rival.high for rival in rivals)
+        alone.difference_update(shards.overlapping(run, lows, highs))
+    return alone
+
+
+def _without(runs: list[Run], left_out: set[Shard]) -> list[Run]:
+    """The runs that have other shards too, with just those."""
+    return [rest for run in runs if (rest := [shard for shard in run if shard not in left_out])]
 
 
 class KeyedTable:
@@ -79,17 +87,23 @@ class KeyedTable:
         return [shards.as_run(run) for run in commit.notes] if commit else []
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it stood `before` a commit.
+        """The table now, or as it stood `before` a commit. Only shards whose ranges overlap are compared.
 
         `matching` is a stored table of integer columns, the first key among them. Only the rows that
         agree with one of its rows in all those columns are returned, and little else is read.
         """
         runs = self.runs(before)
-        rows = self._files.read(runs, matching)
-        if len(runs) < 2:
-            return rows.drop("run")
-        changed = self._files.read(runs[1:]).select(self.keys)
-        if matching is not None or not fits_broadcast(changed):
+        alone = _unrivalled(runs)
+        rivals = _without(runs, alone)
+        if matching is not None:
+            rows = self._files.read(runs, matching)
+            return self._winners(rows) if rivals else rows.drop("run")
+        rows = self._files.read([sorted(alone)]).drop("run")
+        return rows.unionByName(self._decided(rivals)) if rivals else rows
+
+    def _decided(self, runs: list[Run]) -> DataFrame:
+        rows, changed = self._files.read(runs), self._files.read(runs[1:]).select(self.keys)
+        if not fits_broadcast(changed):
             return self._winners(rows)
         # The changes are few, so the rows that they miss need no shuffle.
         contested = rows.join(F.broadcast(changed), self.keys, "left_semi")
@@ -133,8 +147,9 @@ class KeyedTable:
         self._log.amend(lambda runs: runs if len(runs) < 2 else [self._merged([*map(shards.as_run, runs)])])
 
     def _merged(self, runs: list[Run]) -> Run:
-        kept = {shard for n, run in enumerate(runs) for shard in _untouched(run, runs[:n] + runs[n + 1 :])}
-        rewritten = self._files.read([[shard for shard in run if shard not in kept] for run in runs])
+        """A shard without rivals stays as it is, unless it is small."""
+        kept = {shard for shard in _unrivalled(runs) if 16 * shard.n_rows >= shards.SHARD_ROWS}
+        rewritten = self._files.read(_without(runs, kept))
         merged = [*kept, *self._files.write(self._winners(rewritten))]
         return sorted(merged, key=lambda shard: (shard.low, shard.high))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelkin.jobs.ingest import merge_exports
+from reelkin.operators import joins
 from reelkin.operators.ratings import LINK
 from reelkin.operators.reports import small_table
 from reelkin.sources import filesystem, keyed_table, shards
@@ -70,6 +71,28 @@ def test_nothing_is_found_in_an_empty_table_or_for_no_keys(spark, empty_table):
     assert_same_rows(empty_table.read(matching=wanted), [(-(2**63), 0, "low")])
 
 
+def test_loads_of_separate_key_ranges_are_read_without_a_shuffle(spark, empty_table, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    for start in (100, 0, 200):
+        empty_table.upsert(keys_from(spark, start, start + 100))
+    empty_table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(empty_table.read(), keys_from(spark, 0, 300))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_a_read_compares_only_shards_that_a_change_meets(spark, empty_table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(shards, "SHARD_ROWS", 100)
+    first, change = keys_from(spark, 0, 1_000), keys_from(spark, 299, 401, version=1)
+    for rows in (first, change, keys_from(spark, 400, 401, version=-1)):
+        empty_table.upsert(rows)
+    compared, winners = [], empty_table._winners
+    monkeypatch.setattr(empty_table, "_winners", lambda rows: compared.append(rows.count()) or winners(rows))
+    assert_same_rows(empty_table.read(), first.where("key NOT BETWEEN 299 AND 400").union(change))
+    assert sum(compared) <= 300 + 103
+
+
 def test_exports_that_grow_a_thousandfold_keep_bounded_shards(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(shards, "SHARD_ROWS", 5_000)
     monkeypatch.setattr(keyed_table, "MAX_OPEN_CHANGES", 1)
