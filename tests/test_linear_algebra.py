@@ -1,11 +1,13 @@
 """Top-k scoring and least squares, against dense NumPy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from reelkin.functions import kernels
 from reelkin.functions.kernels import solve_nonnegative
 from reelkin.operators.least_squares import gram_matrix, solve_per_key
 from reelkin.operators.scoring import best_movies
@@ -50,6 +52,31 @@ def test_best_movies_equal_a_full_sort_with_ties_and_exclusions(spark, either_si
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("decimals", [None, 0])
+def test_tiers_give_the_lists_of_a_full_sort(monkeypatch, decimals):
+    monkeypatch.setattr(kernels, "FIRST_TIER", 4)
+    rng = np.random.default_rng(2)
+    ids, vectors = rng.permutation(300), rng.integers(-1, 3, (300, 3)) / 2.0 ** rng.integers(0, 5, (300, 1))
+    probes = rng.integers(-1, 3, (200, 3)).astype(float)
+    excluded = [rng.permutation(300)[:n] for n in [0, 20, 297, 300] * 50]
+    tiers = kernels.tiers_by_length(*pa.table({"id": ids, "vector": list(vectors)}).columns)
+    queries = pa.record_batch({"vector": list(probes), "excluded": excluded})
+    found = kernels.best_movies(queries, tiers, 7, decimals).to_pylist()
+    for row, scores, struck in zip(found, probes @ vectors.T, excluded, strict=True):
+        order = np.lexsort((ids, -scores if decimals is None else -scores.round(decimals)))
+        best = order[~np.isin(ids[order], struck)][:7]
+        assert row == {"movie_ids": ids[best].tolist(), "scores": scores[best].tolist()}
+
+
+def test_a_long_tail_of_short_vectors_is_never_scored():
+    movies = pa.table({"id": range(50_000), "vector": [[1 / n, 2 / n] for n in range(1, 50_001)]})
+    head, *tail = kernels.tiers_by_length(*movies.columns)
+    without_vectors = [(ids, None, longest) for ids, _, longest in tail]
+    queries = pa.record_batch({"vector": [[1.0, 0.0], [3.0, 4.0]], "excluded": [[1], None]})
+    found = kernels.best_movies(queries, [head, *without_vectors], 3, None)
+    assert len(head[0]) < 1_000 and found["movie_ids"].to_pylist() == [[0, 2, 3], [0, 1, 2]]
+
+
 def test_each_key_gets_its_own_ridge_regression(spark, either_size):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(40, 3))
