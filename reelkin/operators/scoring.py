@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from reelkin.functions import kernels
+from reelkin.functions.vectors import dot
 from reelkin.operators.joins import spread
 from reelkin.operators.ordering import list_in_order, top_per_group
 from reelkin.sources.scratch import materialize
@@ -32,8 +34,9 @@ def best_movies(
     the lower id. A few movies to leave out may come as an array ``excluded`` in the query; any number
     may come instead as rows of `seen`, with the identifying columns and ``movie_id``.
 
-    Movies that fit one block are broadcast. Otherwise each shard of queries meets each block, and
-    the blocks' winners are merged.
+    Movies that fit one block are broadcast. Of more, a block of the longest vectors is, which settles
+    every query whose list no shorter vector can reach. Each shard of the remaining queries meets each
+    block, and the blocks' winners are merged.
     """
     identity = [name for name in queries.columns if name not in ("vector", "excluded")]
     schema = (
@@ -44,10 +47,47 @@ def best_movies(
     n_values = movies.selectExpr("coalesce(sum(size(vector)), 0)").first()[0]
     if n_values == 0:
         return queries.selectExpr(*identity, "array() AS movie_ids", "array() AS scores").to(schema)
-    if n_values > BLOCK_VALUES:
-        n_blocks = math.ceil(n_values / BLOCK_VALUES)
-        return _search_in_blocks(materialize(queries), movies, seen, n_blocks, schema, k, decimals)
+    if n_values <= BLOCK_VALUES:
+        return _search_everywhere(_with_excluded(queries, seen, identity), movies, schema, k, decimals)
 
+    settled, remaining = _search_longest(queries, movies, seen, schema, k, decimals)
+    if remaining.isEmpty():
+        return settled
+    seen = None if seen is None else seen.join(remaining.select(identity), identity, "left_semi")
+    n_blocks = math.ceil(n_values / BLOCK_VALUES)
+    return settled.unionByName(_search_in_blocks(remaining, movies, seen, n_blocks, schema, k, decimals))
+
+
+def _search_longest(
+    queries: DataFrame,
+    movies: DataFrame,
+    seen: DataFrame | None,
+    schema: StructType,
+    k: int,
+    decimals: int | None,
+) -> tuple[DataFrame, DataFrame]:
+    """The lists that one block of the longest vectors settles, and the other queries, stored."""
+    length = F.sqrt(dot("vector", "vector"))
+    n_longest = BLOCK_VALUES // len(movies.first().vector)
+    lengths = movies.select(length.alias("length")).orderBy(F.desc("length")).limit(n_longest + 1)
+    [cut] = lengths.agg(F.min("length")).first()
+    longest = movies.where(length > cut)
+    if longest.isEmpty():
+        return queries.sparkSession.createDataFrame([], schema), materialize(queries)
+
+    carried = _with_excluded(queries.withColumn("_query", F.struct("*")), seen, schema.names[:-2])
+    wider = StructType([*schema.fields[:-2], carried.schema["_query"], *schema.fields[-2:]])
+    reach = F.sqrt(dot("_query.vector", "_query.vector")) * cut * kernels.LENGTH_MARGIN
+    slack = float(np.finfo(np.float32).tiny) if decimals is None else 10.0**-decimals
+    is_open = (F.size("scores") < k) | (F.array_min("scores") <= reach + slack)
+    found = _search_everywhere(carried, longest, wider, k, decimals)
+    found = materialize(found.withColumn("_query", F.when(is_open, F.col("_query"))))
+    return found.where("_query IS NULL").drop("_query"), found.where("_query IS NOT NULL").select("_query.*")
+
+
+def _search_everywhere(
+    queries: DataFrame, movies: DataFrame, schema: StructType, k: int, decimals: int | None
+) -> DataFrame:
     tiers = kernels.tiers_by_length(*movies.select("movie_id", "vector").toArrow().columns)
     shared = movies.sparkSession.sparkContext.broadcast(tiers)
 
@@ -55,7 +95,7 @@ def best_movies(
         for batch in batches:
             yield kernels.best_movies(batch, shared.value, k, decimals)
 
-    return spread(_with_excluded(queries, seen, identity), *identity).mapInArrow(search, schema)
+    return spread(queries, *schema.names[:-2]).mapInArrow(search, schema)
 
 
 def _with_excluded(queries: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFrame:

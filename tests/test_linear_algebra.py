@@ -9,6 +9,7 @@ from hypothesis.extra.numpy import arrays
 
 from reelkin.functions import kernels
 from reelkin.functions.kernels import solve_nonnegative
+from reelkin.operators import scoring
 from reelkin.operators.least_squares import gram_matrix, solve_per_key
 from reelkin.operators.scoring import best_movies
 from reelkin.sources.scratch import materialize
@@ -77,6 +78,18 @@ def test_a_long_tail_of_short_vectors_is_never_scored():
     assert len(head[0]) < 1_000 and found["movie_ids"].to_pylist() == [[0, 2, 3], [0, 1, 2]]
 
 
+def test_only_queries_that_short_vectors_can_serve_meet_every_block(spark, monkeypatch):
+    sent, search = [], scoring._search_in_blocks
+    monkeypatch.setattr(scoring, "BLOCK_VALUES", 40)
+    monkeypatch.setattr(scoring, "_search_in_blocks", lambda *given: sent.append(given[0]) or search(*given))
+    movies = materialize(spark.range(1, 100).selectExpr("id AS movie_id", "array(1 / id, 1 / id) AS vector"))
+    queries = spark.range(30).selectExpr("id AS user_id", "array(if(id = 0, -1D, 1D), 0D) AS vector")
+    seen = spark.range(1, 20).selectExpr("1L AS user_id", "id AS movie_id")
+    found = best_movies(queries, movies, 2, seen=seen).drop("scores")
+    assert_same_rows(found, [(0, [99, 98]), (1, [20, 21]), *((user, [1, 2]) for user in range(2, 30))])
+    assert_same_rows(sent[0].select("user_id"), [(0,), (1,)])
+
+
 def test_each_key_gets_its_own_ridge_regression(spark, either_size):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(40, 3))
