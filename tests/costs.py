@@ -1,7 +1,8 @@
-"""Measuring what a piece of work reads."""
+"""Measuring what a piece of work reads and shuffles."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from pathlib import Path
 
@@ -33,6 +34,21 @@ def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
     return so_far() - before
 
 
+def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The bytes that the jobs of this thread write to shuffles while it does some work."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(figures.lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 def stored_bytes(folder: Path) -> int:
     """The size of all Parquet files below a folder."""
     return sum(file.stat().st_size for file in folder.rglob("*.parquet"))

@@ -15,7 +15,7 @@ from reelkin.plans import similarity
 from reelkin.plans.sql_views import TWINS
 from reelkin.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.costs import bytes_read, stored_bytes
+from tests.costs import bytes_read, bytes_shuffled, stored_bytes
 from tests.made_up import GUEST, sets_of
 
 
@@ -70,6 +70,11 @@ def test_hot_users_get_the_same_signatures(spark, odd_dir, stored, as_if_large):
     assert_same_rows(similarity.minhash_signatures(spark, odd_dir), stored)
 
 
+def test_scattered_links_are_not_shuffled_as_a_signature_each(spark):
+    links = spark.range(0, 40_000, 1, 20).selectExpr("id % 2000 AS user_id", "id AS movie_id")
+    assert 0 < bytes_shuffled(spark, minhash.signatures_of_links(links).toArrow) < 30 * 40_000
+
+
 def test_users_are_looked_up_in_an_earlier_index_under_its_own_settings(
     spark, odd_dir, odd_tables, signatures, tmp_path
 ):
