@@ -9,10 +9,11 @@ import pytest
 from reelkin.cli import main
 from reelkin.functions.similarity import Banding
 from reelkin.jobs import twin_index
-from reelkin.operators import minhash
+from reelkin.operators import joins, minhash
 from reelkin.operators.ratings import distinct_links
 from reelkin.plans import similarity
 from reelkin.plans.sql_views import TWINS
+from reelkin.sources.scratch import materialize
 from reelkin.sources.tables import table_path
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.costs import bytes_read, bytes_shuffled, stored_bytes
@@ -188,3 +189,24 @@ def test_twenty_probes_read_a_small_share_of_a_stored_index(spark, tmp_path):
     expected = [(-user, user, 1.0) for user in range(1, 200_000, 10_000)]
     n_bytes = bytes_read(spark, lambda: assert_same_rows(index.look_up(probes), expected))
     assert n_bytes < stored_bytes(tmp_path / "index") / 20
+
+
+def signatures_in_buckets_of(spark, bucket_size: int):
+    """2,000 made-up signatures that agree with some others in their first band, and nowhere else."""
+    values = f"transform(sequence(0, 63), i -> xxhash64(i, if(i < 4, id div {bucket_size}, id)))"
+    return materialize(spark.range(2_000).selectExpr("id AS user_id", f"{values} AS signature"))
+
+
+def test_fuller_buckets_shuffle_no_more_signatures(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+
+    def cost(bucket_size: int) -> int:
+        groups = signatures_in_buckets_of(spark, bucket_size).toDF("group_id", "signature")
+
+        def search():
+            pairs = minhash.candidate_groups(groups.selectExpr("*", "1L AS group_size"), Banding(14, 4))
+            assert_same_rows(pairs.groupBy("jaccard").count(), [(4 / 64, 1_000 * (bucket_size - 1))])
+
+        return bytes_shuffled(spark, search)
+
+    assert cost(200) < 1.2 * cost(2)
