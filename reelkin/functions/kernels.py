@@ -30,13 +30,18 @@ WIDEST_TIER = 4_096
 # A computed dot product stays below this multiple of the product of the two lengths, despite rounding.
 LENGTH_MARGIN = 1.001
 
-# Numbers held at once in a block of scores or counts, and in a block of linear systems.
+# Numbers held at once in a block of scores or counts, of linear systems, and of matching keys.
 BLOCK_CELLS = 1 << 22
 SYSTEM_CELLS = 1 << 18
+MATCH_CELLS = 1 << 15
 
 # Pivoting swaps all violated bounds this many times, then one at a time, which always ends.
 _BLOCK_PIVOTS = 12
 
+# A code in a bundle of join keys holds this many bits of a movie's hash, above those of its index.
+CODE_HASH_BITS = 20
+CODE_INDEX_BITS = 11
+
 _SYSTEM_COLUMNS = ["labels", "weights", "targets", "sums"]
 
 
@@ -278,6 +283,77 @@ def vote_in_chunks(batches: Batches, ratio: Fraction) -> Batches:
             yield from _votes(ids[1], *sets[::-1], weights[0], np.ascontiguousarray(similarity.T))
 
 
+def _whole_runs(batches: Batches, key: str) -> Batches:
+    """Cut batches that are sorted by `key` anew, so that the rows of a key are in one."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or (held and held[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _key_matches(bundles: pa.RecordBatch, level: int, ratio: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
+    """Two row numbers for each key that bundles of one level, in order of size, share early enough."""
+    anchors, sizes, depths, own_depths = (
+        bundles[name].to_numpy().astype(np.int64) for name in ("anchor", "size", "depth", "own_depth")
+    )
+    codes, bounds = _flat(bundles["codes"])
+    rows = np.repeat(np.arange(len(bundles)), np.diff(bounds))
+    hashes, indexes = codes >> CODE_INDEX_BITS, codes & (1 << CODE_INDEX_BITS) - 1
+    in_class = (hashes ^ anchors[rows]) & (1 << min(level, CODE_HASH_BITS)) - 1 == 0
+    kept = np.flatnonzero(in_class & (indexes < depths[rows]))
+    rows, hashes, indexes = rows[kept], hashes[kept], indexes[kept]
+    keys = (np.unique(anchors, return_inverse=True)[1][rows] << CODE_HASH_BITS | hashes) * len(bundles) + rows
+    order = np.argsort(keys)
+    keys, rows, indexes = keys[order], rows[order], indexes[order]
+
+    # The movies that are left after a key limit the overlap, and that limits the size of a partner.
+    overlaps = sizes[rows] - np.maximum(indexes + 1 - (2 << level), 0)
+    largest = overlaps * ratio.denominator // ratio.numerator + overlaps - sizes[rows]
+    row_limits = np.bincount(sizes).cumsum()[largest.clip(0, sizes[-1])]
+    smaller = np.flatnonzero(indexes < own_depths[rows])
+    ends = np.searchsorted(keys, keys[smaller] - rows[smaller] + row_limits[smaller])
+    runs = np.maximum(ends - smaller - 1, 0)
+    cuts = np.flatnonzero(np.diff(runs.cumsum() // MATCH_CELLS)) + 1
+    for own, lengths in zip(np.split(smaller, cuts), np.split(runs, cuts)):
+        partners = np.arange(lengths.sum()) + np.repeat(own + 1 + lengths - lengths.cumsum(), lengths)
+        first = np.repeat(rows[own], lengths)
+        fitting = np.flatnonzero(first < row_limits[partners])
+        yield first[fitting], rows[partners[fitting]]
+
+
+def match_bundles(batches: Batches, ratio: Fraction, carried: list[str]) -> Batches:
+    """A row for each key that two bundles of one ``anchor`` share, unless their sets cannot be similar.
+
+    The bundles come sorted by anchor. Yields the `carried` columns of the smaller set with the suffix 1,
+    and those of the larger with 2. Each ``bitmap`` is folded to the ``n_words`` of the ``level``.
+    """
+    for batch in _whole_runs(batches, "anchor"):
+        levels = batch["level"].to_numpy()
+        order = np.lexsort((batch["group_id"].to_numpy(), batch["size"].to_numpy()))
+        for level in np.unique(levels).tolist():
+            bundles = batch.take(order[levels[order] == level])
+            sizes, n_words = bundles["size"].to_numpy().astype(np.int64), bundles["n_words"][0].as_py()
+            words, bounds = _flat(bundles["bitmap"])
+            words = words.view(np.uint64).reshape(-1, n_words)
+            words = np.bitwise_xor.reduceat(words, bounds[:-1] // n_words).T.copy()
+            for first, second in _key_matches(bundles, level, ratio):
+                differing = np.zeros(len(first), np.int64)
+                for word in words:
+                    differing += np.bitwise_count(word[first] ^ word[second])
+                total = sizes[first] + sizes[second]
+                close = (total - differing) * ratio.denominator >= (total + differing) * ratio.numerator
+                if close.any():
+                    sides = enumerate((first[close], second[close]), 1)
+                    pairs = {f"{name}{n}": bundles[name].take(rows) for n, rows in sides for name in carried}
+                    yield pa.RecordBatch.from_pydict(pairs)
+
+
 def gram_sums(batches: Batches) -> Batches:
     """Yields, for each batch, the sum of the outer squares of its ``vector`` rows, as one list."""
     for batch in batches:

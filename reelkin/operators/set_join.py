@@ -13,23 +13,32 @@ It rests on three filters, none of which can lose a similar pair:
 ``c`` is set by the size level of the smaller set, which keeps the keys of a set in proportion to
 its size. The pairs that pass are verified on their whole sets. Large groups of near copies, which no
 filter can thin out, are taken out of the join as `Crowds`.
+
+A set has about ten keys for each movie. So the keys with the same rarer movie, their *anchor*, travel as
+one bundle for all levels, and the task that receives an anchor unpacks and matches them. Only the keys
+of an anchor that is too heavy for one task are joined one by one, in tiles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelkin.defaults import TWIN_THRESHOLD
+from reelkin.functions import kernels
 from reelkin.functions.similarity import jaccard, n_shared
 from reelkin.operators.crowds import Crowds
 from reelkin.operators.joins import (
     attach_to_pairs,
     crowded_keys,
     lookup_join,
+    partitions_for,
     spread,
     tiled_join,
     with_suffix,
@@ -46,6 +55,16 @@ MOVIES_PER_CLASS = 12
 # The 64-bit words of a set's bitmap.
 BITMAP = ("bits_a", "bits_b", "bits_c", "bits_d")
 
+# In a bundle, the bitmap of a large set has a word for each class, up to this many.
+MAX_BITMAP_WORDS = 64
+
+# An anchor is too heavy for one task with more bundles than this, or more tiles of crowded keys.
+ANCHOR_BUNDLES = 250_000
+ANCHOR_TILES = 200
+
+# About the most bundles that a task sorts.
+TASK_BUNDLES = 500_000
+
 # From this threshold on, similar sets of five or more movies share two movies for each class.
 MIN_THRESHOLD = Fraction(1, 8)
 
@@ -68,12 +87,14 @@ class SetJoin:
         if not MIN_THRESHOLD <= self._ratio <= 1:
             raise ValueError(f"The threshold must lie between {MIN_THRESHOLD} and 1.")
         self._groups, self._labels, self._only = groups, labels, only
-        ordered = materialize(_rarest_first(groups, labels))
+        self._ordered = materialize(_rarest_first(groups, labels))
         self._smaller, self._larger = (
-            _join_keys(role, self._ratio, labels) for role in _roles(ordered, self._ratio)
+            _join_keys(role, self._ratio, labels) for role in _roles(self._ordered, self._ratio)
         )
-        self._crowded_keys = crowded_keys(self._smaller, self._larger, "key")
-        self._crowds = None if self._crowded_keys.isEmpty() else self._find_crowds()
+        grids = crowded_keys(self._smaller, self._larger, ["anchor", "key"])
+        self._crowded_keys = grids.drop("anchor")
+        self._crowds = None if grids.isEmpty() else self._find_crowds()
+        self._heavy_anchors, self._n_bundles = _weigh_anchors(self._ordered, self._ratio, grids)
 
     def pairs(self, best: int | None = None) -> DataFrame:
         """Each pair once: ``group1, group2, n_common, jaccard``, and the other columns with suffixes.
@@ -113,19 +134,58 @@ class SetJoin:
 
     def _candidates(self) -> DataFrame:
         """The pairs, other than those within a crowd, that pass all filters."""
+        matches = self._matches_in_bundles()
+        if not self._heavy_anchors.isEmpty():
+            matches = matches.unionByName(self._matches_in_tiles().select(matches.columns))
+        return _unverified(
+            matches.where(self._only)
+            .groupBy("group_id1", "group_id2")
+            .agg(F.expr("count(*) >= shiftleft(1, min(level1)) AS enough_keys"))
+            .where("enough_keys")
+        )
+
+    def _matches_in_bundles(self) -> DataFrame:
+        """A row for each key, other than those of heavy anchors, that two possibly similar sets share."""
+        sets, labels = self._ordered, list(self._labels)
         if self._crowds:
-            matches = self._crowds.outside_matches(self._smaller, self._larger)
+            sets = lookup_join(sets, self._crowds.members.select("group_id", "crowd"), "group_id", "left")
+            labels.append("crowd")
+        bundles = _bundles(sets, self._ratio, labels)
+        if not self._heavy_anchors.isEmpty():
+            bundles = lookup_join(bundles, self._heavy_anchors, "anchor", "left_anti")
+        growth = max(math.ceil(self._n_bundles / TASK_BUNDLES / partitions_for(bundles)), 1)
+        bundles = spread(bundles, "anchor", growth=growth).sortWithinPartitions("anchor")
+        _, by_level = _roles(bundles, self._ratio)
+        carried = ["group_id", "level", *labels]
+        unpacked = by_level.selectExpr(
+            *carried,
+            *("anchor", "size", "bitmap", "codes"),
+            f"{_bitmap_words('level')} AS n_words",
+            f"{_depth(self._ratio, 'partner_size')} AS depth",
+            f"if(level = {_level('size')}, {_depth(self._ratio, 'size')}, 0) AS own_depth",
+        )
+        schema = StructType([field for n in (1, 2) for field in with_suffix(unpacked[carried], n).schema])
+        match = partial(kernels.match_bundles, ratio=self._ratio, carried=carried)
+        matches = unpacked.mapInArrow(match, schema)
+        if self._crowds:
+            return matches.where("(crowd1 = crowd2) IS NOT TRUE").drop("crowd1", "crowd2")
+        return matches
+
+    def _matches_in_tiles(self) -> DataFrame:
+        """A row for each key of a heavy anchor that two possibly similar sets share."""
+        smaller, larger = (
+            lookup_join(keys, self._heavy_anchors, "anchor", "left_semi").drop("anchor")
+            for keys in (self._smaller, self._larger)
+        )
+        if self._crowds:
+            matches = self._crowds.outside_matches(smaller, larger)
         else:
-            sides = with_suffix(self._smaller, 1, "key"), with_suffix(self._larger, 2, "key")
+            sides = with_suffix(smaller, 1, "key"), with_suffix(larger, 2, "key")
             matches = tiled_join(*sides, "key", self._crowded_keys)
-        return _unverified(
+        return (
             matches.where("size1 < size2 OR (size1 = size2 AND group_id1 < group_id2)")
             .where(f"least(rest1, rest2) + shiftleft(2, level1) >= {_needed(self._ratio, 'size1', 'size2')}")
             .where(_may_be_similar(self._ratio))
-            .where(self._only)
-            .groupBy("group_id1", "group_id2")
-            .agg(F.expr("count(*) >= shiftleft(1, min(level1)) AS enough_keys"))
-            .where("enough_keys")
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
@@ -177,6 +237,32 @@ def _level(size: str) -> str:
     return f"(length(bin({size} div {MOVIES_PER_CLASS})) - 1)"
 
 
+def _partner_levels(ratio: Fraction) -> str:
+    """SQL for the ascending levels that the smaller partners of a set can have."""
+    return f"sequence({_level(_ceiling(ratio, 'size'))}, {_level('size')})"
+
+
+def _smallest_partner(ratio: Fraction) -> str:
+    """SQL for the size of a set's smallest possible partner at a ``level``."""
+    return f"greatest({_ceiling(ratio, 'size')}, if(level = 0, 0, shiftleft({MOVIES_PER_CLASS}, level)))"
+
+
+def _depth(ratio: Fraction, partner_size: str) -> str:
+    """SQL for how many of a set's rarest movies make up its keys at a ``level``."""
+    return f"int(size - {_needed(ratio, 'size', partner_size)} + shiftleft(2, level))"
+
+
+def _keyed_hashes(ratio: Fraction) -> str:
+    """SQL for the hashes of those of a set's ``movies`` that are part of its keys at any level."""
+    depths = f"transform({_partner_levels(ratio)}, level -> {_depth(ratio, _smallest_partner(ratio))})"
+    return f"transform(slice(movies, 1, array_max({depths})), movie -> xxhash64(movie))"
+
+
+def _bitmap_words(level: str) -> str:
+    """SQL for the words of a bitmap that is wide enough to tell sets of this level apart."""
+    return f"least(greatest(shiftleft(1, {level}), {len(BITMAP)}), {MAX_BITMAP_WORDS})"
+
+
 def _rarest_first(groups: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each set's size, bitmap and ``movies`` from the rarest on, of which ``n_rare`` are rare."""
     movies = "explode(movie_ids) AS movie_id"
@@ -205,10 +291,8 @@ def _roles(sets: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
     The smaller set fixes the level. The larger one tries each level that a partner can have.
     """
     as_smaller = sets.selectExpr("*", f"{_level('size')} AS level", "size AS partner_size")
-    fewest = _ceiling(ratio, "size")
-    levels = f"explode(sequence({_level(fewest)}, {_level('size')})) AS level"
-    partner_size = f"greatest({fewest}, if(level = 0, 0, shiftleft({MOVIES_PER_CLASS}, level)))"
-    return as_smaller, sets.selectExpr("*", levels).selectExpr("*", f"{partner_size} AS partner_size")
+    by_level = sets.selectExpr("*", f"explode({_partner_levels(ratio)}) AS level")
+    return as_smaller, by_level.selectExpr("*", f"{_smallest_partner(ratio)} AS partner_size")
 
 
 def _join_keys(sets: DataFrame, ratio: Fraction, labels: Sequence[str]) -> DataFrame:
@@ -217,11 +301,12 @@ def _join_keys(sets: DataFrame, ratio: Fraction, labels: Sequence[str]) -> DataF
     ``rest`` counts the set's movies that come after those of the ``key``.
     """
     carried = ["group_id", "size", "level", *BITMAP, *labels]
-    depth = f"int(size - {_needed(ratio, 'size', 'partner_size')} + shiftleft(2, level)) AS depth"
-    sets = sets.selectExpr("*", depth)
+    sets = sets.selectExpr("*", f"{_depth(ratio, 'partner_size')} AS depth")
     singles = sets.selectExpr(
         *carried, "posexplode(slice(movies, 1, least(depth, n_rare))) AS (index, movie)"
-    ).selectExpr("xxhash64(level, movie) AS key", "size - index - 1 AS rest", *carried)
+    ).selectExpr(
+        "xxhash64(movie) AS anchor", "xxhash64(level, movie) AS key", "size - index - 1 AS rest", *carried
+    )
 
     in_class = "index -> pmod(xxhash64(movies[index]), shiftleft(1, level)) = class"
     doubles = (
@@ -238,7 +323,54 @@ def _join_keys(sets: DataFrame, ratio: Fraction, labels: Sequence[str]) -> DataF
         .selectExpr("*", "posexplode(members) AS (n_before, later)")
         .selectExpr(*carried, "later", "explode(slice(members.movie, 1, n_before)) AS rarer")
         .selectExpr(
-            "xxhash64(level, rarer, later.movie) AS key", "size - later.index - 1 AS rest", *carried
+            "xxhash64(rarer) AS anchor",
+            "xxhash64(level, rarer, later.movie) AS key",
+            "size - later.index - 1 AS rest",
+            *carried,
         )
     )
     return singles.unionByName(doubles)
+
+
+def _weigh_anchors(sets: DataFrame, ratio: Fraction, grids: DataFrame) -> tuple[DataFrame, int]:
+    """The stored anchors that are too heavy for one task, and the most bundles that there can be."""
+    counts = materialize(row_counts(sets.selectExpr(f"explode({_keyed_hashes(ratio)}) AS anchor"), "anchor"))
+    tiles = grids.fillna(1).groupBy("anchor").agg(F.expr("sum(_left * _right) AS n_tiles"))
+    frequent, tiled = counts.where(f"n_rows > {ANCHOR_BUNDLES}"), tiles.where(f"n_tiles > {ANCHOR_TILES}")
+    heavy = materialize(frequent.select("anchor").union(tiled.select("anchor")).distinct())
+    return heavy, counts.agg(F.sum("n_rows")).first()[0] or 0
+
+
+def _bundles(sets: DataFrame, ratio: Fraction, labels: Sequence[str]) -> DataFrame:
+    """For each set and ``anchor``, the ``codes`` of the movies that end its keys at any level.
+
+    Those are the later movies of its class at the lowest level, or for a rare movie itself. A code holds
+    part of the hash and an index that stops at a maximum; either can only add matches, never lose one.
+    """
+    carried = ["group_id", "size", *labels]
+    sets = sets.selectExpr(
+        "*",
+        f"{_bitmap_words(_level('size'))} AS n_words",
+        f"shiftleft(1, {_level(_ceiling(ratio, 'size'))}) AS n_classes",
+    )
+    # Coming out of a generator, the two arrays are computed once, and not again for each word or class.
+    arrays = f"""inline(array(struct(
+        transform(movies, movie -> pmod(hash(movie), 64 * n_words)),
+        transform({_keyed_hashes(ratio)}, (anchor, index) -> struct(
+            anchor,
+            if(index < n_rare, -1, int(pmod(anchor, n_classes))) AS class,
+            shiftleft(int(pmod(anchor, {2**kernels.CODE_HASH_BITS})), {kernels.CODE_INDEX_BITS})
+                + least(index, {2**kernels.CODE_INDEX_BITS - 1}) AS code))
+    ))) AS (bits, keyed)"""
+    word = "aggregate(bits, 0L, (word, bit) -> if(bit div 64 = n, word ^ shiftleft(1L, bit % 64), word))"
+    classes = "transform(sequence(-1, n_classes - 1), class -> filter(keyed, movie -> movie.class = class))"
+    codes = "if(first.class < 0, array(first.code), slice(codes, n_before + 2, size(codes))) AS codes"
+    return (
+        sets.selectExpr(*carried, "n_words", "n_classes", arrays)
+        .selectExpr("*", f"transform(sequence(0, n_words - 1), n -> {word}) AS bitmap")
+        .selectExpr(*carried, "bitmap", f"explode({classes}) AS members")
+        .selectExpr("*", "members.code AS codes")
+        .selectExpr(*carried, "bitmap", "codes", "posexplode(members) AS (n_before, first)")
+        .selectExpr("first.anchor", *carried, "bitmap", codes)
+        .where("size(codes) > 0")
+    )

@@ -13,6 +13,7 @@ from reelkin.plans import similarity
 from reelkin.sources.artifacts import SETS_SCHEMA
 from reelkin.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.costs import bytes_shuffled
 from tests.made_up import ratings_of, write_tables
 
 
@@ -107,3 +108,34 @@ def test_top_pairs_reach_across_groups_when_copies_run_out(spark):
     stored = materialize(spark.createDataFrame([(u, len(s), s) for u, s in sets.items()], SETS_SCHEMA))
     expected = [(1, 1, 5, 1.0), (2, 2, 9, 1.0), (3, 1, 2, 5 / 6), (4, 1, 9, 5 / 6), (5, 2, 3, 5 / 6)]
     assert_same_rows(TwinSearch(stored).top_pairs(5), expected)
+
+
+def stored_groups(spark, sets: list[set]):
+    rows = [(n, sorted(movies)) for n, movies in enumerate(sets)]
+    return materialize(spark.createDataFrame(rows, "group_id long, movie_ids array<long>"))
+
+
+def assert_finds_all_pairs(spark, sets: list[set]) -> None:
+    expected = [(m, n) for (m, a), (n, b) in combinations(enumerate(sets), 2) if 2 * len(a & b) >= len(a | b)]
+    found = SetJoin(stored_groups(spark, sets)).pairs()
+    assert expected
+    assert_same_rows(found.selectExpr("least(group1, group2)", "greatest(group1, group2)"), expected)
+
+
+@pytest.mark.parametrize("anchor_bundles", [0, 8])
+def test_keys_in_bundles_and_in_tiles_add_up(spark, monkeypatch, anchor_bundles):
+    monkeypatch.setattr(set_join, "RARE_MOVIE_SETS", 1)
+    monkeypatch.setattr(set_join, "ANCHOR_BUNDLES", anchor_bundles)
+    assert_finds_all_pairs(spark, borderline_sets(Fraction(1, 2)))
+
+
+def test_sets_longer_than_the_index_in_a_code_are_matched(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "RARE_MOVIE_SETS", 1)
+    assert_finds_all_pairs(spark, [set(range(start, start + 6_600)) for start in (0, 2_200, 4_401)])
+
+
+def test_the_keys_of_a_movie_are_shuffled_together(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "RARE_MOVIE_SETS", 0)
+    rng = random.Random(5)
+    groups = stored_groups(spark, [set(rng.sample(range(3_000), 40)) for _ in range(1_000)])
+    assert 0 < bytes_shuffled(spark, lambda: SetJoin(groups).pairs().count()) < 80 * 40_000
