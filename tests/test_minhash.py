@@ -5,6 +5,7 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelkin.cli import main
 from reelkin.functions.similarity import Banding
@@ -210,3 +211,17 @@ def test_fuller_buckets_shuffle_no_more_signatures(spark, monkeypatch):
         return bytes_shuffled(spark, search)
 
     assert cost(200) < 1.2 * cost(2)
+
+
+def test_a_look_up_shuffles_no_signature_with_a_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    signed = signatures_in_buckets_of(spark, 200)
+    entries = materialize(minhash.band_buckets(signed, Banding(14, 4)).drop("band"))
+    found = minhash.bucket_meetings(entries, entries).where("user_id < match_id")
+    found = materialize(found.orderBy(F.xxhash64("user_id", "match_id")))
+
+    def score():
+        scores = minhash.score_matches(found, signed, signed)
+        assert_same_rows(scores.groupBy("jaccard").count(), [(4 / 64, 199_000)])
+
+    assert 0 < bytes_shuffled(spark, score) < 60 * 199_000
