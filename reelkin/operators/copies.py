@@ -43,8 +43,17 @@ class CopyGroups:
         )
 
     def copies(self) -> DataFrame:
-        """The users who are not alone in their group, each with the columns of `groups`."""
-        return lookup_join(self._users, self.groups.where("group_size > 1"), self._content)
+        """The users who are not alone in their group, each with the columns of `groups`.
+
+        Where the join needs a shuffle, digests of the repeated contents keep the other users out of it.
+        """
+        users, repeated = self._users, self.groups.where("group_size > 1")
+        if not fits_broadcast(repeated):
+            digest = F.xxhash64(*self._content)
+            digests = materialize(repeated.select(digest.alias("_digest")))
+            if fits_broadcast(digests):
+                users = users.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+        return lookup_join(users, repeated, self._content)
 
     @cached_property
     def _copy_ids(self) -> DataFrame:

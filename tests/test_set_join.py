@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from reelkin.operators import crowds, joins, set_join
+from reelkin.operators.copies import CopyGroups
 from reelkin.operators.set_join import SetJoin
 from reelkin.operators.twins import TwinSearch
 from reelkin.plans import similarity
@@ -139,3 +140,15 @@ def test_the_keys_of_a_movie_are_shuffled_together(spark, monkeypatch):
     rng = random.Random(5)
     groups = stored_groups(spark, [set(rng.sample(range(3_000), 40)) for _ in range(1_000)])
     assert 0 < bytes_shuffled(spark, lambda: SetJoin(groups).pairs().count()) < 80 * 40_000
+
+
+def test_users_without_a_copy_are_not_shuffled_to_find_the_copies(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
+    monkeypatch.setattr(joins, "PROFILE_SHARE", 1.0)
+    movies = "transform(sequence(1, 50), n -> xxhash64(n, greatest(id, 1))) AS movie_ids"
+    groups = CopyGroups(materialize(spark.range(2_000).selectExpr("id AS user_id", movies)))
+
+    def find():
+        assert_same_rows(groups.copies().select("user_id", "group_id"), [(0, 0), (1, 0)])
+
+    assert bytes_shuffled(spark, find) < 20_000
