@@ -108,3 +108,14 @@ def test_each_key_gets_its_own_ridge_regression(spark, either_size):
         own = vectors[:size]
         system = prior + own.T @ np.diag(weights) @ own + 0.5 * size * np.eye(3)
         assert solutions[size] == pytest.approx(np.linalg.solve(system, own.T @ targets), rel=1e-5)
+
+
+def test_sparse_solutions_are_found_without_factorising_whole_systems(monkeypatch):
+    rng = np.random.default_rng(3)
+    features = rng.normal(size=(50, 120, 40))
+    matrices, expected = features.mT @ features, rng.random((50, 40)) * (rng.random((50, 40)) < 0.2)
+    targets = np.einsum("nij,nj->ni", matrices, expected) - 20 * (expected == 0)
+    cells, solve = [], kernels._solve
+    monkeypatch.setattr(kernels, "_solve", lambda parts, own: cells.append(parts.size) or solve(parts, own))
+    assert solve_nonnegative(matrices, targets) == pytest.approx(expected, abs=1e-10)
+    assert sum(cells) < matrices.size / 4
