@@ -119,3 +119,15 @@ def test_sparse_solutions_are_found_without_factorising_whole_systems(monkeypatc
     monkeypatch.setattr(kernels, "_solve", lambda parts, own: cells.append(parts.size) or solve(parts, own))
     assert solve_nonnegative(matrices, targets) == pytest.approx(expected, abs=1e-10)
     assert sum(cells) < matrices.size / 4
+
+
+def test_lists_are_ordered_together_and_not_one_by_one(monkeypatch):
+    rng = np.random.default_rng(4)
+    vectors, probes = rng.random((60, 3)), rng.random((500, 3))
+    tiers = kernels.tiers_by_length(*pa.table({"id": range(60), "vector": list(vectors)}).columns)
+    queries = pa.record_batch({"vector": list(probes), "excluded": [[-1]] * 500})
+    sorts, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorts.append(keys) or lexsort(keys))
+    found = kernels.best_movies(queries, tiers, 9, None)
+    assert found["movie_ids"].to_pylist() == np.argsort(-probes @ vectors.T)[:, :9].tolist()
+    assert len(sorts) <= 1
