@@ -105,3 +105,13 @@ def test_a_session_with_other_cores_fits_the_same_model(spark, odd_dir, tmp_path
         here, there = (dict(rows_of(model.factors_of(key))) for model in models)
         assert here.keys() == there.keys()
         assert all(there[entity] == pytest.approx(values, abs=1e-5) for entity, values in here.items())
+
+
+def test_more_links_are_packed_by_more_tasks_into_the_same_rows(spark, small_blocks, monkeypatch):
+    links = links_of(spark, 60)
+    usual = LinkBlocks(links, "movie_id", "user_id").rows
+    monkeypatch.setattr(joins, "TASK_ROWS", 5_000)
+    shared_out = LinkBlocks(links, "movie_id", "user_id").rows
+    assert len(shared_out.inputFiles()) > 2 * len(usual.inputFiles())
+    assert shared_out.where("labels <> sort_array(labels)").isEmpty()
+    assert_same_rows(shared_out, usual)
