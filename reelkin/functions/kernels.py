@@ -391,7 +391,8 @@ def run_in_block(kernel: Callable, schema: pa.Schema, links: pa.Table, routed: p
     """Apply a kernel to the rows of one ``block``, with the ids and vectors that were routed to it."""
     table = vector_table(*routed.drop_columns("block").columns)
     results = list(kernel(links.drop_columns("block").to_batches(), table))
-    return pa.Table.from_batches(results) if results else schema.empty_table()
+    # Spark refuses nested fields that are marked as never null where the schema does not say so.
+    return pa.Table.from_batches(results).cast(schema) if results else schema.empty_table()
 
 
 def _observations(batch: pa.RecordBatch, table: VectorTable) -> Iterator[tuple]:
@@ -518,32 +519,46 @@ def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return solutions
 
 
+def _pulls(block: pa.RecordBatch, table: VectorTable, systems: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Each row's system, within its positive ``factors``, solved for the vector of each of its offers."""
+    pulls, (ids, vectors) = np.zeros((*offered.shape, systems.shape[1])), table
+    if "candidates" in block.schema.names:
+        pulls[offered] = matrix(block["candidates"].flatten())
+    else:
+        pulls[offered] = vectors[np.searchsorted(ids, block["offers"].flatten().field("movie_id").to_numpy())]
+    active = matrix(block["factors"]) > 0
+    for rows, columns, parts in _free_parts(systems, active):
+        pulls.mT[rows, columns] = np.linalg.solve(parts, pulls.mT[rows, columns])
+    return np.where(active[:, None], pulls, 0)
+
+
 def explain_scores(
     batches: Batches, table: VectorTable, prior: np.ndarray, ridge_per_row: float, k: int
 ) -> Batches:
-    """Split the scores of each row's ``candidates`` into one term per observation of the row.
+    """Split the scores of each row's ``offers`` into one term per observation of the row.
 
-    A solution is linear in its targets once it is known which of its ``factors`` are positive.
-    Yields, per candidate, the labels (``because_of``) and ``contributions`` of the `k` largest.
+    A solution is linear in its targets once it is known which of its ``factors`` are positive. The
+    offers' vectors come as ``candidates``, unless the `table` has them all.
+    Yields, per offer, the labels (``because_of``) and ``contributions`` of the `k` largest.
     """
     rank = len(prior)
     for block in _blocks(batches, rank):
+        n_offers, (labels, bounds) = block["offers"].value_lengths().to_numpy(), _flat(block["labels"])
+        offered = np.arange(n_offers.max()) < n_offers[:, None]
         systems = _normal_sums(block, table, rank, ridge_per_row)[:, :rank] + prior
-        reasons, contributions = [], []
-        histories = (own for _, *stacks in _observations(block, table) for own in zip(*stacks))
-        for row, (features, _, targets) in enumerate(histories):
-            active = block["factors"][row].values.to_numpy() > 0
-            candidates = matrix(block["candidates"][row].values)[:, active]
-            pulls = np.linalg.solve(systems[row][np.ix_(active, active)], candidates.T)
-            terms = (features[:, active] @ pulls).T * targets
+        pulls, found = _pulls(block, table, systems, offered), []
+        for rows, features, _, targets in _observations(block, table):
+            terms = (pulls[rows] @ features.mT * targets[:, None])[offered[rows]]
             best = np.argsort(-terms, axis=1, kind="stable")[:, :k]
-            reasons.append(block["labels"][row].values.to_numpy()[best].tolist())
-            contributions.append(np.take_along_axis(terms, best, axis=1).tolist())
+            starts = np.repeat(bounds[rows], n_offers[rows])[:, None]
+            found.append((labels[starts + best].ravel(), np.take_along_axis(terms, best, axis=1).ravel()))
+        n_reasons = np.repeat(np.minimum(np.diff(bounds), k), n_offers)
+        reasons, contributions = map(np.concatenate, zip(*found))
         yield _with_columns(
             block,
             ["factors", "candidates", *_SYSTEM_COLUMNS],
-            because_of=_lists(reasons, pa.list_(pa.int64())),
-            contributions=_lists(contributions, pa.list_(pa.float64())),
+            because_of=_cut(_cut(reasons.astype(np.int64), n_reasons), n_offers),
+            contributions=_cut(_cut(contributions, n_reasons), n_offers),
         )
 
 

@@ -209,13 +209,11 @@ class FactorModel:
             raise ValueError("Only the scores of an implicit-feedback model can be explained.")
         blocks = blocks_with_vectors(strengths(interactions), "user_id", self.movies)
         equations = _equations(blocks, self.movies, self.settings)
+        vectors = [list_in_order("factors").alias("candidates")] if equations.is_routed else []
         cases = (
             lookup_join(as_ranked_rows(materialize(lists)), self.movies, "movie_id")
             .groupBy("user_id")
-            .agg(
-                list_in_order("struct(pos, movie_id, score)").alias("offers"),
-                list_in_order("factors").alias("candidates"),
-            )
+            .agg(list_in_order("struct(pos, movie_id, score)").alias("offers"), *vectors)
             .join(self.users, "user_id")
         )
 

@@ -74,6 +74,11 @@ class NormalEquations:
         self.whole = rows.where("is_whole").selectExpr(*columns)
         self.pieces = rows.where("NOT is_whole").selectExpr(*columns) if blocks.most_pieces > 1 else None
 
+    @property
+    def is_routed(self) -> bool:
+        """Whether a task holds only the vectors of its own links."""
+        return self._everywhere is None
+
     def _gram_matrix(self, rank: int) -> np.ndarray:
         if self._everywhere is None:
             return gram_matrix(self._features, "features", rank)

@@ -10,11 +10,12 @@ from pyspark.ml.recommendation import ALS
 
 from reelkin.operators import als, joins, link_blocks
 from reelkin.operators.als import TrainingSet
-from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors
+from reelkin.operators.factor_model import AlsSettings, FactorModel, solve_factors, starting_factors
 from reelkin.plans import content, factors
 from reelkin.plans.sql_views import LATEST
 from reelkin.sources.scratch import materialize
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.costs import bytes_shuffled
 
 SETTINGS = AlsSettings(rank=6, reg=0.5, sweeps=4)
 SCHEMA = "user_id long, movie_id long, strength double"
@@ -228,3 +229,16 @@ def test_a_saved_model_without_users_is_reported_without_metrics(spark, empty_di
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_explanations_shuffle_no_vectors_that_every_task_holds(spark, monkeypatch):
+    settings = AlsSettings(rank=40)
+    movies = materialize(starting_factors(spark.range(3_000).toDF("movie_id"), settings))
+    seen = spark.range(900).selectExpr("id % 300 AS user_id", "id AS movie_id", "1D + id % 7 AS strength")
+    folded = FactorModel(settings, movies, movies).fold_in(seen)
+    offers = "sequence(10 * id + id % 2, 10 * id + 9) AS movie_ids", "array_repeat(1F, 9) AS scores"
+    lists = spark.range(300).selectExpr("id AS user_id", *offers)
+    explained = folded.explain(lists, seen)
+    assert bytes_shuffled(spark, explained.toArrow) < 60 * 3_000
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(folded.explain(lists, seen), explained)
