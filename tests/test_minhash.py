@@ -225,3 +225,13 @@ def test_a_look_up_shuffles_no_signature_with_a_match(spark, monkeypatch):
         assert_same_rows(scores.groupBy("jaccard").count(), [(4 / 64, 199_000)])
 
     assert 0 < bytes_shuffled(spark, score) < 60 * 199_000
+
+
+def test_entries_that_are_alone_in_their_bucket_are_shuffled_once(spark):
+    signature = "transform(sequence(0, 63), n -> xxhash64(if(n < 4, greatest(id, 1), id), n)) AS signature"
+    groups = materialize(spark.range(5_000).selectExpr("id AS group_id", "1L AS group_size", signature))
+
+    def search():
+        assert_same_rows(minhash.candidate_groups(groups, Banding(16, 4)), [(0, 1, 1, 1, 4 / 64)])
+
+    assert 0 < bytes_shuffled(spark, search) < 20 * 16 * 5_000
