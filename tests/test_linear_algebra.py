@@ -131,3 +131,11 @@ def test_lists_are_ordered_together_and_not_one_by_one(monkeypatch):
     found = kernels.best_movies(queries, tiers, 9, None)
     assert found["movie_ids"].to_pylist() == np.argsort(-probes @ vectors.T)[:, :9].tolist()
     assert len(sorts) <= 1
+
+
+def test_a_block_reports_only_movies_that_reach_the_list_so_far():
+    movies = pa.table({"id": range(9), "vector": [[n / 2] for n in range(9)]})
+    tiers = kernels.tiers_by_length(*movies.columns)
+    queries = pa.record_batch({"vector": [[2.0]] * 3, "excluded": [[0]] * 3, "_floor": [None, 7.0, 9.0]})
+    assert kernels.best_movies(queries, tiers, 3, None)["movie_ids"].to_pylist() == [[8, 7, 6], [8, 7], []]
+    assert kernels.best_movies(queries[2:], tiers, 3, None).to_pylist() == [{"movie_ids": [], "scores": []}]
