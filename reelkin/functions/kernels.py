@@ -565,6 +565,50 @@ def explain_scores(
         )
 
 
+def _list_places(lists: pa.RecordBatch, n_sources: int) -> tuple[np.ndarray, ...]:
+    """A row of the user, the movie, its label and its place in each ``source`` (or 0) for each candidate.
+
+    The lists come by user, and the candidates go by user and movie. A negative source holds the labels.
+    """
+    (movies, bounds), users = _flat(lists["movie_ids"]), lists["user_id"].to_numpy()
+    rows = np.repeat(np.arange(len(lists)), np.diff(bounds))
+    ids, slots = np.unique(movies, return_inverse=True)
+    links, candidates = np.unique(np.searchsorted(users, users)[rows] * len(ids) + slots, return_inverse=True)
+    unlisted = len(movies) + 1
+    places = np.full((n_sources + 1) * len(links), unlisted)
+    cells = (lists["source"].to_numpy().astype(np.int64)[rows] + 1) * len(links) + candidates
+    np.minimum.at(places, cells, np.arange(1, unlisted) - bounds[rows])
+    places = np.where(places < unlisted, places, 0).reshape(n_sources + 1, len(links))
+    listed = places[1:].any(axis=0)
+    rows, slots = np.divmod(links[listed], len(ids))
+    return rows, ids[slots], places[0, listed] > 0, places[1:, listed]
+
+
+def placed_candidates(batches: Batches, names: list[str]) -> Batches:
+    """For each movie in any of a user's lists, its ``label`` and its place in each named list, or null."""
+    for lists in _whole_runs(batches, "user_id"):
+        _, _, labels, places = _list_places(lists, len(names))
+        columns = (pa.array(own.astype(np.int32), mask=own == 0) for own in places)
+        yield pa.record_batch([labels.astype(np.int32), *columns], names=["label", *names])
+
+
+def blended_lists(batches: Batches, intercept: float, weights: list[float], k: int) -> Batches:
+    """Each user's `k` unlabelled candidates with the highest logistic ``scores``, lower ids first on ties.
+
+    The `weights` are those of being in each list, and then those of the height in each on a log scale.
+    """
+    for lists in _whole_runs(batches, "user_id"):
+        rows, movies, labels, places = _list_places(lists, len(weights) // 2)
+        rows, movies, places = rows[~labels], movies[~labels], places[:, ~labels]
+        heights = np.append(0, np.log((k + 1) / np.arange(1, places.max(initial=0) + 1)))[places]
+        log_odds = sum((weight * own for weight, own in zip(weights, [*(places > 0), *heights])), intercept)
+        scores = 1 / (1 + np.exp(-log_odds))
+        firsts, sizes = np.unique(rows, return_counts=True)
+        best = _best_first(np.repeat(np.arange(len(sizes)), sizes), movies, scores, k)
+        chosen = (_cut(values[best], np.minimum(sizes, k)) for values in (movies, scores))
+        yield pa.record_batch([lists["user_id"].take(firsts), *chosen], ["user_id", "movie_ids", "scores"])
+
+
 def bootstrap_means(batches: Batches, n_resamples: int, confidence: float, seed: int) -> Batches:
     """Replace each histogram (``values, counts``) by percentile bounds on its resampled mean."""
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]

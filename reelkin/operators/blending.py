@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelkin.defaults import LIST_LENGTH
+from reelkin.functions import kernels
 from reelkin.operators.joins import spread
-from reelkin.operators.ordering import top_per_group
-from reelkin.operators.ratings import LINK
+from reelkin.operators.ratings import with_ids
 from reelkin.operators.reports import union_all
-from reelkin.operators.scoring import as_lists
 from reelkin.sources.scratch import materialize
 
 # A slight ridge penalty keeps the weights finite when few held-out movies are among the candidates.
@@ -27,31 +28,26 @@ def blend(sources: Mapping[str, DataFrame], validation: DataFrame, k: int = LIST
     Each source holds one list ``movie_ids`` of up to `k` per user. A logistic regression learns
     from a candidate's places in those lists whether it is among the user's `validation` links,
     and the score is that chance. The validation movies are left out, as the user has seen them.
+
+    Lists are stored and shuffled whole. Only the task that gets a user takes theirs apart.
     """
     names = list(sources)
     lists = union_all(
         source.selectExpr("user_id", "movie_ids", f"{index} AS source")
         for index, source in enumerate(sources.values())
     )
-    chosen = validation.selectExpr("user_id", "array(movie_id) AS movie_ids", "-1 AS source")
-    candidates = materialize(
-        spread(lists.unionByName(chosen), "user_id")
-        .selectExpr("user_id", "source", "posexplode(movie_ids) AS (index, movie_id)")
-        .groupBy(LINK)
-        .agg(
-            F.expr("max(int(source < 0)) AS label"),
-            *(F.expr(f"min(if(source = {n}, index + 1, NULL))").alias(name) for n, name in enumerate(names)),
-        )
-        .dropna(how="all", subset=names)
-    )
+    chosen = with_ids(validation).selectExpr("user_id", "array(movie_id) AS movie_ids", "-1 AS source")
+    stored = materialize(lists.unionByName(chosen).where("user_id IS NOT NULL"))
+    by_user = spread(stored, "user_id").sortWithinPartitions("user_id")
+    schema = StructType([StructField(name, IntegerType()) for name in ("label", *names)])
+    places = by_user.mapInArrow(partial(kernels.placed_candidates, names=names), schema)
     # Each source gives two features: whether it lists the movie, and how high on a log scale.
     heights = [F.coalesce(F.log((k + 1) / F.col(name)), F.lit(0.0)) for name in names]
     features = [*(F.col(name).isNotNull().cast("double") for name in names), *heights]
 
-    intercept, weights = _learn_weights(candidates.select("label", *names), features)
-    log_odds = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
-    scored = candidates.where("label = 0").select(*LINK, (1 / (1 + F.exp(-log_odds))).alias("score"))
-    return as_lists(top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k))
+    intercept, weights = _learn_weights(places, features)
+    merge = partial(kernels.blended_lists, intercept=intercept, weights=weights, k=k)
+    return by_user.mapInArrow(merge, stored.selectExpr("user_id", "movie_ids", "array(0D) AS scores").schema)
 
 
 def _learn_weights(places: DataFrame, features: list[Column]) -> tuple[float, list[float]]:
