@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelkin.defaults import TWIN_THRESHOLD
 from reelkin.operators.feed import rate_deliveries, rate_events, rating_changes
-from reelkin.operators.ratings import LINK, movie_sets, row_counts, usable_ratings
+from reelkin.operators.ratings import LINK, row_counts, sets_of_stored, usable_ratings
 from reelkin.operators.splitting import HOLDOUTS, label_by_recency, relabel_with
 from reelkin.operators.twins import twin_changes
 from reelkin.sources.commits import CommitLog
@@ -105,7 +105,7 @@ def update_twins(
     """Add a feed's movies to a table of user sets; store in CHANGES the twins gained and lost by it."""
     sets = SetsTable(spark, table)
     if not sets.exists():
-        sets.upsert(movie_sets(read_parquet(spark, history, "ratings"), min_movies=1), one_per_key=True)
+        sets.upsert(sets_of_stored(read_parquet(spark, history, "ratings"), min_movies=1), one_per_key=True)
     grown = sets.grown_by(rate_deliveries(read_parquet(spark, feed, "rating_feed")))
     report = store(twin_changes(sets.read(), grown, threshold), changes)
     if not grown.isEmpty():
