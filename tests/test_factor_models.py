@@ -241,4 +241,5 @@ def test_explanations_shuffle_no_vectors_that_every_task_holds(spark, monkeypatc
     explained = folded.explain(lists, seen)
     assert bytes_shuffled(spark, explained.toArrow) < 60 * 3_000
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    assert_same_rows(folded.explain(lists, seen), explained)
+    terms = "user_id", "pos", "movie_id", "score", "inline(arrays_zip(because_of, contributions))"
+    assert_same_rows(*(rows.selectExpr(*terms) for rows in (folded.explain(lists, seen), explained)))
