@@ -10,7 +10,7 @@ import pickle
 import sys
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +57,10 @@ _MIN_STEP = 1e-7
 CODE_HASH_BITS = 20
 CODE_INDEX_BITS = 11
 
+# About the most bundles that a task gathers before it packs them, and that it matches at once.
+PACKED_BUNDLES = 1 << 20
+MATCH_BUNDLES = 1 << 12
+
 _SYSTEM_COLUMNS = ["labels", "weights", "targets", "sums"]
 
 
@@ -385,6 +389,106 @@ def match_bundles(batches: Batches, ratio: Fraction, carried: list[str]) -> Batc
                     yield pa.RecordBatch.from_pydict(pairs)
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of consecutive numbers with these starts and lengths, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - lengths.cumsum(), lengths)
+
+
+def _bitmaps(sets: pa.RecordBatch) -> pa.Array:
+    """For each set, ``n_words`` words in which each of its hashed ``bits`` flips one."""
+    (bits, bounds), n_words = _flat(sets["bits"]), sets["n_words"].to_numpy()
+    bits = bits % np.repeat(64 * n_words, np.diff(bounds))
+    words, firsts = np.zeros(n_words.sum(), np.int64), np.repeat(n_words.cumsum() - n_words, np.diff(bounds))
+    np.bitwise_xor.at(words, firsts + (bits >> 6), np.int64(1) << (bits & 63))
+    return _cut(words, n_words)
+
+
+def _bundles_by_shard(sets: pa.RecordBatch, n_shards: int, skipped: np.ndarray) -> Iterator[tuple]:
+    """Each shard, and a row for each of its anchors in each set, with the ``codes`` that end its keys.
+
+    Those are the later movies of its class at the lowest level, or for a rare movie itself. A code holds
+    part of the hash and an index that stops at a maximum; either can only add matches, never lose one.
+    """
+    anchors, bounds = _flat(sets["anchors"])
+    owners = np.repeat(np.arange(len(sets)), np.diff(bounds))
+    indexes, n_classes = np.arange(len(anchors)) - bounds[owners], sets["n_classes"].to_numpy()
+    is_rare = indexes < sets["n_rare"].to_numpy()[owners]
+    classes = owners * (n_classes.max() + 1) + np.where(is_rare, 0, (anchors & n_classes[owners] - 1) + 1)
+    order = np.argsort(classes, kind="stable")
+    anchors, indexes, classes = anchors[order], indexes[order], classes[order]
+    codes = (anchors & (1 << CODE_HASH_BITS) - 1) << CODE_INDEX_BITS
+    codes = (codes | indexes.clip(max=(1 << CODE_INDEX_BITS) - 1)).astype(np.int32)
+    starts = np.arange(len(anchors)) + ~is_rare
+    lengths = np.where(is_rare, 1, np.searchsorted(classes, classes, side="right") - starts)
+
+    shards = (anchors >> CODE_HASH_BITS) % n_shards
+    kept = np.flatnonzero((lengths > 0) & ~np.isin(anchors, skipped))
+    kept = kept[np.argsort(shards[kept] << 32 | anchors[kept] & 0xFFFFFFFF)]
+    sets = _with_columns(sets, ["anchors", "bits", "n_rare", "n_classes", "n_words"], bitmap=_bitmaps(sets))
+    for own in filter(len, np.split(kept, np.flatnonzero(np.diff(shards[kept])) + 1)):
+        ends = _cut(codes[_spans(starts[own], lengths[own])], lengths[own])
+        yield shards[own[0]], _with_columns(sets.take(owners[own]), [], anchor=anchors[own], codes=ends)
+
+
+def packed_bundles(batches: Batches, n_shards: int, skipped: np.ndarray) -> Batches:
+    """Turn sets into rows of a ``shard`` and compressed columns of ``bundles``, but for `skipped` anchors."""
+    held, n_held, options = [], 0, pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch, following in pairwise(chain(filter(len, batches), [None])):
+        held, n_held = [*held, batch], n_held + len(batch["anchors"].flatten())
+        if following is None or n_held >= PACKED_BUNDLES:
+            shards, parcels = [], []
+            for shard, bundles in _bundles_by_shard(pa.concat_batches(held), n_shards, skipped):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, bundles.schema, options=options) as stream:
+                    stream.write_batch(bundles)
+                shards.append(shard)
+                parcels.append(sink.getvalue().to_pybytes())
+            if shards:
+                yield pa.record_batch({"shard": pa.array(shards, pa.int32()), "bundles": parcels})
+            held, n_held = [], 0
+
+
+def _by_level(
+    bundles: pa.RecordBatch, ratio: Fraction, floors: np.ndarray, words: np.ndarray
+) -> pa.RecordBatch:
+    """Each bundle once for each ``level`` that a smaller partner can have, with the depths of its keys."""
+    sizes = bundles["size"].to_numpy().astype(np.int64)
+    smallest = -(-sizes * ratio.numerator // ratio.denominator)
+    lowest, own = (np.searchsorted(floors, size, side="right") - 1 for size in (smallest, sizes))
+    rows, levels = np.repeat(np.arange(len(sizes)), own - lowest + 1), _spans(lowest, own - lowest + 1)
+
+    def depths(partners: np.ndarray) -> np.ndarray:
+        needed = -(-(sizes[rows] + partners) * ratio.numerator // (ratio.numerator + ratio.denominator))
+        return sizes[rows] - needed + (2 << levels)
+
+    return _with_columns(
+        bundles.take(rows),
+        [],
+        level=levels.astype(np.int32),
+        n_words=words[levels],
+        depth=depths(np.maximum(smallest[rows], floors[levels])),
+        own_depth=np.where(levels == own[rows], depths(sizes[rows]), 0),
+    )
+
+
+def match_packed(
+    batches: Batches, ratio: Fraction, carried: list[str], floors: np.ndarray, words: np.ndarray
+) -> Batches:
+    """`match_bundles` for `packed_bundles` that come sorted by shard.
+
+    `floors` holds the smallest size of a set at each level, and `words` the width of its bitmap.
+    """
+    for batch in _whole_runs(batches, "shard"):
+        cuts = np.flatnonzero(np.diff(batch["shard"].to_numpy())) + 1
+        for first, last in pairwise([0, *cuts.tolist(), len(batch)]):
+            parcels = (pa.ipc.open_stream(parcel.as_buffer()) for parcel in batch["bundles"][first:last])
+            bundles = pa.concat_batches([parcel.read_next_batch() for parcel in parcels])
+            by_anchor = np.argsort(bundles["anchor"].to_numpy())
+            parts = np.array_split(by_anchor, len(bundles) // MATCH_BUNDLES + 1)
+            by_level = (_by_level(bundles.take(part), ratio, floors, words) for part in parts)
+            yield from match_bundles(by_level, ratio, carried)
+
+
 def gram_sums(batches: Batches) -> Batches:
     """Yields, for each batch, the sum of the outer squares of its ``vector`` rows, as one list."""
     for batch in batches:

@@ -16,7 +16,8 @@ filter can thin out, are taken out of the join as `Crowds`.
 
 A set has about ten keys for each movie. So the keys with the same rarer movie, their *anchor*, travel as
 one bundle for all levels, and the task that receives an anchor unpacks and matches them. Only the keys
-of an anchor that is too heavy for one task are joined one by one, in tiles.
+of an anchor that is too heavy for one task are joined one by one, in tiles. The bundles for one *shard*
+of the anchors are shuffled as compressed columns, since rows compress ever less over more partitions.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,8 +64,9 @@ MAX_BITMAP_WORDS = 64
 ANCHOR_BUNDLES = 250_000
 ANCHOR_TILES = 200
 
-# About the most bundles that a task sorts.
+# About the most bundles that a task receives, and that it unpacks at once.
 TASK_BUNDLES = 500_000
+SHARD_BUNDLES = 200_000
 
 # From this threshold on, similar sets of five or more movies share two movies for each class.
 MIN_THRESHOLD = Fraction(1, 8)
@@ -150,23 +153,21 @@ class SetJoin:
         if self._crowds:
             sets = lookup_join(sets, self._crowds.members.select("group_id", "crowd"), "group_id", "left")
             labels.append("crowd")
-        bundles = _bundles(sets, self._ratio, labels)
-        if not self._heavy_anchors.isEmpty():
-            bundles = lookup_join(bundles, self._heavy_anchors, "anchor", "left_anti")
-        growth = max(math.ceil(self._n_bundles / TASK_BUNDLES / partitions_for(bundles)), 1)
-        bundles = spread(bundles, "anchor", growth=growth).sortWithinPartitions("anchor")
-        _, by_level = _roles(bundles, self._ratio)
-        carried = ["group_id", "level", *labels]
-        unpacked = by_level.selectExpr(
-            *carried,
-            *("anchor", "size", "bitmap", "codes"),
-            f"{_bitmap_words('level')} AS n_words",
-            f"{_depth(self._ratio, 'partner_size')} AS depth",
-            f"if(level = {_level('size')}, {_depth(self._ratio, 'size')}, 0) AS own_depth",
-        )
-        schema = StructType([field for n in (1, 2) for field in with_suffix(unpacked[carried], n).schema])
-        match = partial(kernels.match_bundles, ratio=self._ratio, carried=carried)
-        matches = unpacked.mapInArrow(match, schema)
+        n_tasks = max(math.ceil(self._n_bundles / TASK_BUNDLES), partitions_for(sets))
+        n_shards = n_tasks * max(math.ceil(self._n_bundles / SHARD_BUNDLES / n_tasks), 1)
+        # Each heavy anchor stands for many thousands of keys, so they are few.
+        heavy = np.array([row.anchor for row in self._heavy_anchors.collect()], np.int64)
+        pack = partial(kernels.packed_bundles, n_shards=n_shards, skipped=heavy)
+        parcels = _hashed_sets(sets, self._ratio, labels).mapInArrow(pack, "shard int, bundles binary")
+
+        carried, levels = ["group_id", "level", *labels], np.arange(32)
+        columns = sets.withColumn("level", F.lit(0))[carried]
+        schema = StructType([field for n in (1, 2) for field in with_suffix(columns, n).schema]).toNullable()
+        floors = np.where(levels == 0, 0, MOVIES_PER_CLASS << levels)
+        words = (1 << levels).clip(len(BITMAP), MAX_BITMAP_WORDS)
+        match = partial(kernels.match_packed, ratio=self._ratio, carried=carried, floors=floors, words=words)
+        by_shard = parcels.repartitionById(n_tasks, "shard").sortWithinPartitions("shard")
+        matches = by_shard.mapInArrow(match, schema)
         if self._crowds:
             return matches.where("(crowd1 = crowd2) IS NOT TRUE").drop("crowd1", "crowd2")
         return matches
@@ -341,36 +342,12 @@ def _weigh_anchors(sets: DataFrame, ratio: Fraction, grids: DataFrame) -> tuple[
     return heavy, counts.agg(F.sum("n_rows")).first()[0] or 0
 
 
-def _bundles(sets: DataFrame, ratio: Fraction, labels: Sequence[str]) -> DataFrame:
-    """For each set and ``anchor``, the ``codes`` of the movies that end its keys at any level.
-
-    Those are the later movies of its class at the lowest level, or for a rare movie itself. A code holds
-    part of the hash and an index that stops at a maximum; either can only add matches, never lose one.
-    """
-    carried = ["group_id", "size", *labels]
-    sets = sets.selectExpr(
-        "*",
+def _hashed_sets(sets: DataFrame, ratio: Fraction, labels: Sequence[str]) -> DataFrame:
+    """What bundles are made of: hashes of all movies as ``bits``, and of the keyed ones as ``anchors``."""
+    return sets.selectExpr(
+        *("group_id", "size", "n_rare", *labels),
         f"{_bitmap_words(_level('size'))} AS n_words",
         f"shiftleft(1, {_level(_ceiling(ratio, 'size'))}) AS n_classes",
-    )
-    # Coming out of a generator, the two arrays are computed once, and not again for each word or class.
-    arrays = f"""inline(array(struct(
-        transform(movies, movie -> pmod(hash(movie), 64 * n_words)),
-        transform({_keyed_hashes(ratio)}, (anchor, index) -> struct(
-            anchor,
-            if(index < n_rare, -1, int(pmod(anchor, n_classes))) AS class,
-            shiftleft(int(pmod(anchor, {2**kernels.CODE_HASH_BITS})), {kernels.CODE_INDEX_BITS})
-                + least(index, {2**kernels.CODE_INDEX_BITS - 1}) AS code))
-    ))) AS (bits, keyed)"""
-    word = "aggregate(bits, 0L, (word, bit) -> if(bit div 64 = n, word ^ shiftleft(1L, bit % 64), word))"
-    classes = "transform(sequence(-1, n_classes - 1), class -> filter(keyed, movie -> movie.class = class))"
-    codes = "if(first.class < 0, array(first.code), slice(codes, n_before + 2, size(codes))) AS codes"
-    return (
-        sets.selectExpr(*carried, "n_words", "n_classes", arrays)
-        .selectExpr("*", f"transform(sequence(0, n_words - 1), n -> {word}) AS bitmap")
-        .selectExpr(*carried, "bitmap", f"explode({classes}) AS members")
-        .selectExpr("*", "members.code AS codes")
-        .selectExpr(*carried, "bitmap", "codes", "posexplode(members) AS (n_before, first)")
-        .selectExpr("first.anchor", *carried, "bitmap", codes)
-        .where("size(codes) > 0")
+        "transform(movies, movie -> hash(movie)) AS bits",
+        f"{_keyed_hashes(ratio)} AS anchors",
     )

@@ -152,3 +152,11 @@ def test_users_without_a_copy_are_not_shuffled_to_find_the_copies(spark, monkeyp
         assert_same_rows(groups.copies().select("user_id", "group_id"), [(0, 0), (1, 0)])
 
     assert bytes_shuffled(spark, find) < 20_000
+
+
+def test_bundles_stay_small_when_many_tasks_share_them(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "RARE_MOVIE_SETS", 0)
+    monkeypatch.setattr(set_join, "TASK_BUNDLES", 3_000)
+    rng = random.Random(6)
+    join = SetJoin(stored_groups(spark, [set(rng.sample(range(9_000), 40)) for _ in range(6_000)]))
+    assert 0 < bytes_shuffled(spark, lambda: join.pairs().count()) < 65 * join._n_bundles
