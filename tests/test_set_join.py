@@ -160,3 +160,11 @@ def test_bundles_stay_small_when_many_tasks_share_them(spark, monkeypatch):
     rng = random.Random(6)
     join = SetJoin(stored_groups(spark, [set(rng.sample(range(9_000), 40)) for _ in range(6_000)]))
     assert 0 < bytes_shuffled(spark, lambda: join.pairs().count()) < 65 * join._n_bundles
+
+
+def test_tasks_with_several_shards_give_the_same_recommendations(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(set_join, "RARE_MOVIE_SETS", 3)
+    monkeypatch.setattr(set_join, "SHARD_BUNDLES", 200)
+    folder = write_tables(tmp_path, ratings=ratings_of(dict(enumerate(borderline_sets(Fraction(1, 2))))))
+    found = similarity.twin_recommendations(spark, folder)
+    assert_matches_sql(found, similarity.TWIN_RECOMMENDATIONS_SQL, folder)
