@@ -1,5 +1,7 @@
 """Sweeps over packed links give the factors of Spark ML, however the links are laid out."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from reelkin.operators.als import TrainingSet
 from reelkin.operators.factor_model import AlsSettings, solve_factors
 from reelkin.sources.scratch import materialize
 from tests.comparison import rows_of
+from tests.costs import bytes_shuffled
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +48,24 @@ def test_links_are_gathered_across_batches_and_under_a_null_key():
     links = pa.record_batch({"key": [2**40, None] * 2, "label": [9, 4, -1, 2], "value": [1, 2, 3, 4]})
     [rows] = kernels.gathered_links([links[:1], links[:0], links[1:]], ["key"], ["label", "value"])
     assert rows.to_pydict() == {"key": [2**40, None], "label": [[-1, 9], [2, 4]], "value": [[3, 1], [4, 2]]}
+
+
+def test_links_reach_their_blocks_in_a_few_bytes_each(spark):
+    cells = spark.range(400_000).selectExpr("id div 40 AS user_id", "pmod(xxhash64(id), 3000) AS movie_id")
+    training = TrainingSet(cells.distinct().selectExpr("*", "1D + pmod(hash(*), 5) AS strength"))
+    assert 0 < bytes_shuffled(spark, training.held_in_place) < 2 * 7 * 400_000
+
+
+def test_a_block_is_packed_alike_however_its_links_arrive(monkeypatch):
+    columns = {"block": [5, 5, 6, 5, 5, 5], "key": [2**40, 3, 8, 3, 2**40, 3], "piece": [-1, 1, -1, 0, -1, 1]}
+    links = pa.record_batch(columns | {"label": [9, 4, 1, 2, -1, 0], "strength": np.arange(6.0)})
+    for most in (1, 100):
+        monkeypatch.setattr(kernels, "DEALT_LINKS", most)
+        dealt = pa.Table.from_batches(kernels.dealt_links([links[:2], links[:0], links[2:]]))
+        [content] = kernels.packed_links(dealt.filter(dealt["block"].to_numpy() == 5), 2)["content"]
+        wanted, *parts = pickle.loads(content.as_py())
+        found = [
+            [own.tolist() for own in (keys, lengths, np.concatenate(wanted)[slots], levels[codes])]
+            for keys, lengths, slots, levels, codes in parts
+        ]
+        assert found == [[[2**40], [2], [-1, 9], [4, 0]], [[3, 3], [1, 2], [2, 0, 4], [3, 5, 1]]]
