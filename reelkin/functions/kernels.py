@@ -10,6 +10,7 @@ import pickle
 import sys
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
@@ -58,6 +59,11 @@ SHORT_RANK = 32
 SHORT_LINKS = 2
 SHORT_CELLS = 1 << 19
 
+# From this many on, systems are solved side by side. So many are transposed, and solved, within the cache.
+_MANY_SYSTEMS = 100
+_TURNED_SYSTEMS = 64
+_SOLVED_SYSTEMS = 512
+
 # Before the last sweep, a descent ends at a step below this, as it does in Spark ML's fit.
 _MIN_STEP = 1e-7
 
@@ -651,18 +657,66 @@ def _free_parts(matrices: np.ndarray, free: np.ndarray) -> Iterator[tuple[np.nda
 
 
 def _likely_positive(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """A guess needs only single precision. The rows that one step reads are laid side by side."""
+    """A guess needs only single precision. The rows that one step reads are laid side by side.
+
+    Rows that are too short for a fast dot product are interleaved, so that loops run along the systems.
+    """
     n, rank = targets.shape
-    guess = np.zeros((n, rank + -rank % _DOT_LANES), np.float32)
-    rows, (step, zeros) = np.zeros((rank, *guess.shape), np.float32), np.zeros((2, n), np.float32)
+    if rank < _DOT_LANES:
+        cells, dot = np.zeros((rank + 1, rank, n), np.float32).mT, partial(np.einsum, "nj,nj->n")
+    else:
+        cells, dot = np.zeros((rank + 1, n, rank + -rank % _DOT_LANES), np.float32), np.vecdot
+    rows, guess, (step, zeros) = cells[:rank], cells[rank], np.zeros((2, n), np.float32)
     with np.errstate(all="ignore"):
-        rows[:, :, :rank], diagonals = matrices.swapaxes(0, 1), np.einsum("ini->in", rows[:, :, :rank])
+        for at in range(0, n, _TURNED_SYSTEMS):
+            rows[:, at : at + _TURNED_SYSTEMS, :rank] = matrices[at : at + _TURNED_SYSTEMS].swapaxes(0, 1)
+        diagonals = np.einsum("ini->in", rows[:, :, :rank])
         steps = list(zip(rows, targets.T.astype(np.float32, order="C"), 1 / diagonals, guess.T))
         diagonals[:] = 0
         for row, target, scale, unknown in steps * _GUESS_PASSES:
-            np.subtract(target, np.vecdot(row, guess, out=step), out=step)
+            np.subtract(target, dot(row, guess, out=step), out=step)
             np.multiply(np.maximum(step, zeros, out=step), scale, out=unknown)
-    return guess[:, :rank] > 0
+    return np.ascontiguousarray(guess[:, :rank] > 0)
+
+
+def _solve_side_by_side(cells: np.ndarray) -> np.ndarray:
+    """Solve positive definite systems that run along the last axis, by L D L' and in place.
+
+    `cells` holds the lower half of the matrix, and the right-hand side as a further row.
+    """
+    size = cells.shape[1]
+    pivots, x = np.einsum("iin->in", cells[:size]), cells[size]
+    for at in range(size):
+        cells[at:, at] -= np.einsum("ikn,kn->in", cells[at:, :at], cells[at, :at] / pivots[:at])
+        if not pivots[at].all():
+            raise np.linalg.LinAlgError("Singular matrix")
+    for at in reversed(range(size)):
+        x[at] /= pivots[at]
+        x[:at] -= cells[at, :at] * x[at]
+    return x
+
+
+def _solve_free(matrices: np.ndarray, targets: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Solve systems for their `free` unknowns, with all others at 0.
+
+    Of many, those with about as many unknowns go together, which saves a call of LAPACK for each.
+    """
+    x, sizes = np.zeros_like(targets), free.sum(axis=1)
+    if len(x) < _MANY_SYSTEMS:
+        for rows, columns, parts in _free_parts(matrices, free):
+            x[rows, columns] = _solve(parts, targets[rows, columns])
+        return x
+    values, rank, free_first = matrices.ravel(), x.shape[1], np.argsort(~free, axis=1, kind="stable")
+    for rows in np.array_split(np.argsort(sizes, kind="stable"), len(x) // _SOLVED_SYSTEMS + 1):
+        size = sizes[rows[-1]]
+        columns, used = free_first[rows, :size].T.copy(), np.arange(size)[:, None] < sizes[rows]
+        starts, cells = (rows * rank + columns) * rank, np.empty((size + 1, size, len(rows)))
+        for at in range(size):
+            np.multiply(values.take(starts[at] + columns[: at + 1]), used[at], out=cells[at, : at + 1])
+        np.einsum("iin->in", cells[:size])[~used] = 1
+        cells[size] = targets[rows, columns] * used
+        x[rows, columns] = _solve_side_by_side(cells)
+    return np.where(free, x, 0)
 
 
 def _pivoted(free: np.ndarray, targets: np.ndarray, attempt: Callable) -> np.ndarray:
@@ -694,9 +748,8 @@ def solve_nonnegative(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """
 
     def attempt(systems: np.ndarray | slice, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        a, b, x = matrices[systems], targets[systems], np.zeros(free.shape, targets.dtype)
-        for rows, columns, parts in _free_parts(a, free):
-            x[rows, columns] = _solve(parts, b[rows, columns])
+        a = matrices[systems]
+        x = _solve_free(a, targets[systems], free)
         return x, (a @ x[..., None])[..., 0]
 
     return _pivoted(_likely_positive(matrices, targets), targets, attempt)
@@ -878,8 +931,7 @@ def _descended(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 def _solved_factors(sums: np.ndarray, prior: np.ndarray, terms: SweepTerms) -> np.ndarray:
     """Exact solutions, except that enormous equations only get a descent before the last sweep."""
-    matrices, targets = sums[:, : terms.rank], sums[:, terms.rank].copy()
-    matrices += prior
+    matrices, targets = sums[:, : terms.rank] + prior, sums[:, terms.rank].copy()
     if not terms.implicit:
         return _solve(matrices, targets).astype(np.float32)
     solutions = solve_nonnegative(matrices, targets)

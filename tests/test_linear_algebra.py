@@ -139,3 +139,20 @@ def test_a_block_reports_only_movies_that_reach_the_list_so_far():
     queries = pa.record_batch({"vector": [[2.0]] * 3, "excluded": [[0]] * 3, "_floor": [None, 7.0, 9.0]})
     assert kernels.best_movies(queries, tiers, 3, None)["movie_ids"].to_pylist() == [[8, 7, 6], [8, 7], []]
     assert kernels.best_movies(queries[2:], tiers, 3, None).to_pylist() == [{"movie_ids": [], "scores": []}]
+
+
+@pytest.mark.parametrize("share", [0.0, 0.4, 1.0])
+def test_many_small_systems_are_solved_side_by_side(monkeypatch, share):
+    rng = np.random.default_rng(5)
+    features = rng.normal(size=(1_500, 80, 20))
+    matrices, expected = features.mT @ features, rng.random((1_500, 20)) * (rng.random((1_500, 20)) < share)
+    targets = np.einsum("nij,nj->ni", matrices, expected) - 20 * (expected == 0)
+    alone, solve = [], kernels._solve
+    monkeypatch.setattr(kernels, "_solve", lambda parts, own: alone.append(len(parts)) or solve(parts, own))
+    assert solve_nonnegative(matrices, targets) == pytest.approx(expected, abs=1e-10)
+    assert sum(alone) < 150
+
+
+def test_a_singular_system_among_many_is_refused():
+    with pytest.raises(np.linalg.LinAlgError):
+        kernels._solve_free(np.ones((200, 2, 2)), np.ones((200, 2)), np.ones((200, 2), bool))
