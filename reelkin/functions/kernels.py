@@ -143,9 +143,9 @@ def _contenders(queries: pa.RecordBatch, tiers: Tiers, k: int, decimals: int | N
         if not len(rows):
             break
         scores = probes[rows] @ vectors.T
-        slots = np.searchsorted(ids, excluded).clip(max=len(ids) - 1)
-        struck = (ids[slots] == excluded) & is_open[owners]
-        scores[np.searchsorted(rows, owners[struck]), slots[struck]] = -np.inf
+        slots = pc.index_in(excluded, pa.array(ids)).fill_null(-1).to_numpy()
+        struck = np.flatnonzero((slots >= 0) & is_open[owners])
+        scores[(is_open.cumsum() - 1)[owners[struck]], slots[struck]] = -np.inf
         if (beaten := scores.max(axis=1) < floors[rows]).any():
             rows, scores = rows[~beaten], scores[~beaten]
         merged = np.hstack([scores, leaders[rows]])

@@ -7,8 +7,10 @@ last sweep solves everyone exactly. The links are laid out once for each side, a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from contextvars import copy_context
+from dataclasses import replace
 from threading import Lock
 
 from pyspark.ml.recommendation import ALS
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.alternation import Alternation
 from reelkin.operators.factor_model import AlsSettings, FactorModel, strengths
+from reelkin.operators.joins import KeyLayout, growth_for
 from reelkin.operators.link_blocks import LinkBlocks
 from reelkin.operators.ordering import number_rows
 from reelkin.operators.ratings import LINK, distinct_keys
@@ -33,14 +36,24 @@ SWEEP_BLOCKS = 20
 CHECKPOINT_SWEEPS = 3
 
 
+def _user_by_user(rows: DataFrame, totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Total stored rows where each user's lie together. Only the hottest users repeat enough to total first.
+
+    That also keeps a user's links together for every later step that counts or gathers them.
+    """
+    return KeyLayout.of(rows, "user_id", growth_for(rows, rows.count())).map(totals).rows
+
+
 def interactions_of(ratings: DataFrame) -> DataFrame:
     """``user_id, movie_id, n_ratings, strength``: usable ratings summed by user and movie."""
-    return ratings.groupBy(LINK).agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("strength"))
+    totals = F.count("*").alias("n_ratings"), F.sum("rating").alias("strength")
+    return _user_by_user(ratings, lambda rows: rows.groupBy(LINK).agg(*totals))
 
 
 def train_interactions(split: Split) -> DataFrame:
     """The `interactions_of` a split's train rows."""
-    return split.train_totals(*LINK).withColumnRenamed("rating_sum", "strength")
+    totals = _user_by_user(split.ledger, lambda rows: replace(split, ledger=rows).train_totals(*LINK))
+    return totals.withColumnRenamed("rating_sum", "strength")
 
 
 class TrainingSet:
