@@ -420,6 +420,20 @@ def _bitmaps(sets: pa.RecordBatch) -> pa.Array:
     return _cut(words, n_words)
 
 
+def _split_codes(codes: np.ndarray) -> pa.StructArray:
+    """A column for each byte of the codes, the lowest as steps. Among hash bits, indexes do not compress."""
+    columns = codes.view(np.uint8).reshape(-1, 4).T.copy()
+    columns[0, 1:] = np.diff(columns[0])
+    return pa.StructArray.from_arrays(list(columns), list("abcd"))
+
+
+def _joined_codes(lists: pa.ListArray) -> pa.Array:
+    """All lists that were cut from one result of `_split_codes`, as lists of codes."""
+    steps, *others = (column.to_numpy() for column in lists.flatten().flatten())
+    codes = np.column_stack([steps.cumsum(dtype=np.uint8), *others]).view(np.int32)
+    return _cut(codes.ravel(), lists.value_lengths().to_numpy())
+
+
 def _bundles_by_shard(sets: pa.RecordBatch, n_shards: int, skipped: np.ndarray) -> Iterator[tuple]:
     """Each shard, and a row for each of its anchors in each set, with the ``codes`` that end its keys.
 
@@ -443,7 +457,7 @@ def _bundles_by_shard(sets: pa.RecordBatch, n_shards: int, skipped: np.ndarray)
     kept = kept[np.argsort(shards[kept] << 32 | anchors[kept] & 0xFFFFFFFF)]
     sets = _with_columns(sets, ["anchors", "bits", "n_rare", "n_classes", "n_words"], bitmap=_bitmaps(sets))
     for own in filter(len, np.split(kept, np.flatnonzero(np.diff(shards[kept])) + 1)):
-        ends = _cut(codes[_spans(starts[own], lengths[own])], lengths[own])
+        ends = _cut(_split_codes(codes[_spans(starts[own], lengths[own])]), lengths[own])
         yield shards[own[0]], _with_columns(sets.take(owners[own]), [], anchor=anchors[own], codes=ends)
 
 
@@ -508,7 +522,8 @@ def match_packed(
         cuts = np.flatnonzero(np.diff(batch["shard"].to_numpy())) + 1
         for first, last in pairwise([0, *cuts.tolist(), len(batch)]):
             parcels = _expanded(batch["bundles"][first:last])
-            bundles = pa.concat_batches(list(parcels))
+            joined = (_with_columns(parcel, [], codes=_joined_codes(parcel["codes"])) for parcel in parcels)
+            bundles = pa.concat_batches(list(joined))
             by_anchor = np.argsort(bundles["anchor"].to_numpy())
             parts = np.array_split(by_anchor, len(bundles) // MATCH_BUNDLES + 1)
             by_level = (_by_level(bundles.take(part), ratio, floors, words) for part in parts)

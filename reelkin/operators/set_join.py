@@ -39,6 +39,7 @@ from reelkin.operators.crowds import Crowds
 from reelkin.operators.joins import (
     attach_to_pairs,
     crowded_keys,
+    growth_for,
     lookup_join,
     partitions_for,
     spread,
@@ -268,7 +269,8 @@ def _rarest_first(groups: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Each set's size, bitmap and ``movies`` from the rarest on, of which ``n_rare`` are rare."""
     movies = "explode(movie_ids) AS movie_id"
     audiences = materialize(row_counts(groups.selectExpr(movies), "movie_id"))
-    links = spread(groups, "group_id").selectExpr("group_id", *labels, movies)
+    growth = growth_for(groups, audiences.agg(F.sum("n_rows")).first()[0] or 0)
+    links = spread(groups, "group_id", growth=growth).selectExpr("group_id", *labels, movies)
     bit = f"pmod(hash(movie_id), {64 * len(BITMAP)})"
     words = (
         F.expr(f"bit_xor(if({bit} div 64 = {index}, shiftleft(1L, {bit} % 64), 0)) AS {word}")

@@ -168,3 +168,22 @@ def test_tasks_with_several_shards_give_the_same_recommendations(spark, monkeypa
     folder = write_tables(tmp_path, ratings=ratings_of(dict(enumerate(borderline_sets(Fraction(1, 2))))))
     found = similarity.twin_recommendations(spark, folder)
     assert_matches_sql(found, similarity.TWIN_RECOMMENDATIONS_SQL, folder)
+
+
+def test_more_links_are_ordered_by_more_tasks(spark, monkeypatch):
+    rng = random.Random(7)
+    groups = stored_groups(spark, [set(rng.sample(range(500), 30)) for _ in range(400)])
+    usual = set_join._rarest_first(groups, ())
+    monkeypatch.setattr(joins, "TASK_ROWS", 1_000)
+    shared_out = set_join._rarest_first(groups, ())
+    by_task = shared_out.selectExpr("spark_partition_id() AS task", "size").groupBy("task").sum("size")
+    assert max(n_links for _, n_links in by_task.collect()) < 2_000
+    assert_same_rows(shared_out, usual)
+
+
+def test_the_indexes_of_keys_take_little_room_beside_their_hashes(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "RARE_MOVIE_SETS", 0)
+    rng = random.Random(9)
+    join = SetJoin(stored_groups(spark, [set(rng.sample(range(9_000), 46)) for _ in range(20_000)]))
+    monkeypatch.setattr(set_join, "SHARD_BUNDLES", join._n_bundles // 100)
+    assert 0 < bytes_shuffled(spark, lambda: join.pairs().count()) < 64 * join._n_bundles
